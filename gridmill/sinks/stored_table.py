@@ -1,0 +1,96 @@
+"""A Parquet table that takes appends and keyed replacements atomically, with no table format installed."""
+
+import json
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gridmill.filesystem import Folder
+
+
+class StoredTable:
+    """A folder of Parquet parts and of numbered commit files, the latest of which lists the live parts.
+
+    A change writes new parts and then one commit file, so a reader sees all of it or none, and a
+    crash leaves only parts that nobody reads. Replacing costs as much as the change, not the table:
+    the replaced keys are stored, and hide older rows until ``compact`` rewrites them. No file is ever
+    modified or removed. There must be one writer at a time.
+
+    A change that names a stream's ``batch_id`` is skipped if that batch was already committed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str] = ()):
+        self._spark = spark
+        self._location = location
+        self._folder = Folder.at(spark, location)
+        self._stored_schema = StructType.fromDDL(f"{schema}, _commit bigint")
+        self._columns = self._stored_schema.names[:-1]
+        self._key = list(key)
+
+    def read(self) -> DataFrame:
+        """The table's rows as of its latest commit."""
+        state = self._state()
+        rows = self._scan(state["rows"])
+        if state["replaced"]:
+            replaced = self._scan(state["replaced"]).select(*self._key, "_commit").alias("replaced")
+            same_key = [F.col(f"rows.{name}") == F.col(f"replaced.{name}") for name in self._key]
+            # Both sides are plain scans, so adaptive execution can split a key that has many rows.
+            rows = rows.alias("rows").join(replaced, [*same_key, F.expr("rows._commit < replaced._commit")], "anti")
+        return rows.select(self._columns)
+
+    def is_new(self) -> bool:
+        """Whether nothing was ever committed."""
+        return self._state()["commit"] == 0
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the change of a stream's batch is already in the table."""
+        return batch_id is not None and batch_id <= self._state()["batch"]
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows."""
+        if not self.has_batch(batch_id):
+            state = self._next_state(batch_id)
+            state["rows"].append(self._write_part(rows.select(self._columns), state))
+            self._commit(state)
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Remove the rows that have one of ``keys`` and add ``rows``, in one step.
+
+        Leave ``keys`` out if ``rows`` has exactly one row for each key to be replaced.
+        """
+        if not self.has_batch(batch_id):
+            state = self._next_state(batch_id)
+            part = self._write_part(rows.select(self._columns), state)
+            if state["rows"]:
+                state["replaced"].append(part if keys is None else self._write_part(keys.select(self._key), state))
+            state["rows"].append(part)
+            self._commit(state)
+
+    def compact(self) -> None:
+        """Rewrite the table as one part. Parts that the latest commit does not list can then be expired."""
+        state = self._next_state(None)
+        self._commit(state | {"rows": [self._write_part(self.read(), state)], "replaced": []})
+
+    def _state(self) -> dict:
+        commits = self._folder.entries("commits") if self._folder.exists("commits") else []
+        if not commits:
+            return {"commit": 0, "batch": -1, "rows": [], "replaced": []}
+        return json.loads(self._folder.read(max(path for path, _ in commits)))
+
+    def _next_state(self, batch_id: int | None) -> dict:
+        state = self._state()
+        return state | {"commit": state["commit"] + 1, "batch": state["batch"] if batch_id is None else batch_id}
+
+    def _write_part(self, rows: DataFrame, state: dict) -> str:
+        part = f"parts/{uuid4().hex}"
+        rows.withColumn("_commit", F.lit(state["commit"]).cast("bigint")).write.parquet(f"{self._location}/{part}")
+        return part
+
+    def _commit(self, state: dict) -> None:
+        self._folder.write(f"commits/{state['commit']:012d}.json", [json.dumps(state).encode()], drafts="drafts")
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._location}/{part}" for part in parts))
