@@ -86,7 +86,7 @@ def _restore_digits(summary: DataFrame, amounts: DataFrame, shares: list[float])
         amounts.join(targets, "label")
         .where("double(amount) <= estimate")
         .groupBy("label", "slot", "n_amounts", F.expr("if(double(amount) = estimate, amount, NULL) AS amount"))
-        .agg(F.sum("count").alias("count"))
+        .count()
     )
     rank = F.sum("count").over(Window.partitionBy("label", "slot").orderBy("amount"))
     chosen = (
