@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, count_where
+from gridmill.functions.arrays import bind, count_where, record
 from gridmill.functions.numbers import is_amount, is_iso_date
 from gridmill.functions.text import filled
 from gridmill.operators.fragments import column_values
@@ -23,7 +23,7 @@ def infer_column_types(tables: DataFrame) -> DataFrame:
 
     def counted(rows: Column) -> Column:
         def column(label: Column, i: Column) -> Column:
-            return F.struct(i.alias("col_idx"), label.alias("label"), bind(column_values(rows, i), _type_counts).alias("counts"))
+            return record(col_idx=i, label=label, counts=bind(column_values(rows, i), _type_counts))
 
         return F.transform("labels", column)
 
@@ -45,7 +45,7 @@ def approx_column_cardinality(tables: DataFrame, sketch_bits: int = 13) -> DataF
     """
 
     def columns(rows: Column) -> Column:
-        return F.transform("labels", lambda label, i: F.struct(F.lower(label).alias("label"), column_values(rows, i).alias("values")))
+        return F.transform("labels", lambda label, i: record(label=F.lower(label), values=column_values(rows, i)))
 
     values = tables.select(F.inline(bind("records", columns))).selectExpr("label", "explode(values) AS value")
     return values.groupBy("label").agg(
@@ -55,11 +55,11 @@ def approx_column_cardinality(tables: DataFrame, sketch_bits: int = 13) -> DataF
 
 def _type_counts(values: Column) -> Column:
     def with_amounts(amounts: Column) -> Column:
-        return F.struct(
-            F.size(values).alias("n_values"),
-            count_where(amounts, lambda amount: ~amount.contains(".")).alias("n_integers"),
-            F.size(amounts).alias("n_amounts"),
-            count_where(values, is_iso_date).alias("n_dates"),
+        return record(
+            n_values=F.size(values),
+            n_integers=count_where(amounts, lambda amount: ~amount.contains(".")),
+            n_amounts=F.size(amounts),
+            n_dates=count_where(values, is_iso_date),
         )
 
     return bind(F.filter(values, is_amount), with_amounts)

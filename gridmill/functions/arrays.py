@@ -1,10 +1,13 @@
 """Building blocks for expressions over arrays."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PairFunction = Callable[[Column, Column], Column]
+
 
 def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
@@ -15,6 +18,11 @@ def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
+def record(**fields: Column | str | int | bool) -> Column:
+    """A struct with the given fields, in order. Plain Python values become literals."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def unpack(struct: Column) -> Column:
     """Select the fields of a costly struct as columns, evaluating it once per row.
 
@@ -56,7 +64,12 @@ def resized(items: Column, length: Column) -> Column:
     )
 
 
-def map_runs(items: Column, starts_run: Callable[[Column, Column], Column], body: Callable[[Column, Column], Column]) -> Column:
+def items_between(items: Column, first: Column, last: Column) -> Column:
+    """The elements from index ``first`` to ``last``. Unlike ``slice`` it does not read the whole array."""
+    return F.transform(F.sequence(first, last), lambda i: F.get(items, i))
+
+
+def map_runs(items: Column, starts_run: PairFunction, body: PairFunction) -> Column:
     """Cut an array into runs of neighbours and call ``body`` with each run's first and last index.
 
     A run starts at index 0 and wherever ``starts_run(item, index)`` holds. ``items`` must be cheap
@@ -73,14 +86,24 @@ def map_runs(items: Column, starts_run: Callable[[Column, Column], Column], body
     return bind(F.array_compact(starts), each_run)
 
 
-def runs(items: Column | str, breaks: Callable[[Column, Column], Column]) -> Column:
+def runs(items: Column | str, breaks: PairFunction) -> Column:
     """Cut an array into runs of neighbours, starting a new one wherever ``breaks(previous, current)``."""
 
     def cut(values: Column) -> Column:
-        # ``slice`` reads the whole array on every call, which would make this quadratic.
-        def run(first: Column, last: Column) -> Column:
-            return F.transform(F.sequence(first, last), lambda i: F.get(values, i))
-
-        return map_runs(values, lambda value, i: breaks(F.get(values, i - 1), value), run)
+        return map_runs(values, lambda value, i: breaks(F.get(values, i - 1), value), partial(items_between, values))
 
     return bind(items, cut)
+
+
+def first_of_runs(items: Column | str, key: Callable[[Column], Column]) -> Column:
+    """Drop every element whose ``key`` equals that of the element before it."""
+
+    def firsts(values: Column) -> Column:
+        return F.filter(values, lambda value, i: ~key(value).eqNullSafe(key(F.get(values, i - 1))))
+
+    return bind(items, firsts)
+
+
+def sorted_set(items: Column) -> Column:
+    """The distinct non-null elements in order. For structs ``array_distinct`` would take quadratic time."""
+    return first_of_runs(F.sort_array(F.array_compact(items)), lambda item: item)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridmill.functions.arrays import record
+from gridmill.schemas import CORNERS
+
 # The share of the page height within which a table touches the top or bottom of its page.
 PAGE_MARGIN = 0.12
 
@@ -15,6 +18,12 @@ def is_finite(*values: Column | str) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
+def enclosing_box(boxes: Column) -> Column:
+    """The smallest box around an array of boxes."""
+    x0, y0, x1, y1 = (boxes[side] for side in CORNERS)
+    return record(x0=F.array_min(x0), y0=F.array_min(y0), x1=F.array_max(x1), y1=F.array_max(y1))
+
+
 def is_page_height(page_height: Column) -> Column:
     """Whether a height is finite and above 0."""
     return is_finite(page_height) & (page_height > 0)

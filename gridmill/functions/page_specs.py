@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind
+from gridmill.functions.arrays import bind, record
 
 _ITEM = r"[0-9]{1,9}(?:-[0-9]{1,9})?"
 EVERY_PAGE = (-(2**31), 2**31 - 1)
@@ -16,7 +16,7 @@ def page_ranges(spec: Column) -> Column:
     """
 
     def span(first: Column, last: Column) -> Column:
-        return F.struct(first.try_cast("int").alias("first"), last.try_cast("int").alias("last"))
+        return record(first=first.try_cast("int"), last=last.try_cast("int"))
 
     def item_span(item: Column) -> Column:
         return span(F.substring_index(item, "-", 1), F.substring_index(item, "-", -1))

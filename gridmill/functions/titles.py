@@ -43,6 +43,11 @@ def row_title(row: Column) -> Column:
     return bind(filled(row), sole_title)
 
 
+def is_title_row(row: Column, position: Column, title: Column) -> Column:
+    """Whether a row holds exactly ``title`` at ``position`` and is otherwise blank; false without a row."""
+    return F.get(row, position).eqNullSafe(title) & (F.size(filled(row)) == 1)
+
+
 def shortest_title_ending(normalized: Column) -> Column:
     """The shortest numbered title that ends the text and follows a space; ``''`` without one."""
     return F.regexp_extract(normalized, rf" ((?:[A-Za-z]{{2,}}+|[A-Za-z]++ [A-Za-z]) {NUMERAL})\z", 1)

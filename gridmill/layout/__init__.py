@@ -1,7 +1,10 @@
 """Finding tables in the lines and words of a page.
 
 Ruled tables are found from edges, their crossings and the cells these enclose, after Nurminen,
-*Algorithmic Extraction of Data in Tables in PDF Documents* (2013). Pages never affect each other,
-so each input is partitioned by page once and every later step reuses that partitioning. The unit
-of work is a page, however long its document is.
+*Algorithmic Extraction of Data in Tables in PDF Documents* (2013).
+
+Pages never affect each other, and what fits on one is bounded however long its document is. Each
+input is therefore shuffled once, into one row per page, with repeated marks removed on the way.
+Every later step adds an array column to that row: ``edges``, ``clusters``, ``rules``, ``cells``
+and ``tables``.
 """

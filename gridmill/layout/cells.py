@@ -1,187 +1,181 @@
 """From the rules of a page to the cells they enclose, and from touching cells to tables."""
 
-from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, runs, unpack
+from gridmill.functions.arrays import bind, first_of_runs, first_where, items_between, map_runs, record, runs
+from gridmill.functions.geometry import enclosing_box
 from gridmill.options import DetectionSettings
 from gridmill.schemas import CORNERS, PAGE_KEY
 
-# Rules are only compared within square tiles of this side. PDF allows pages of up to 14,400 points;
-# whatever lies off the page falls into the outermost tiles.
-_TILE = 256
-_LARGEST_PAGE = 14_400
+# Horizontal rules are taken in bands of this many. A band first picks out the rules that reach it,
+# so on a crowded page rules that are far apart are never compared.
+_RULES_PER_BAND = 32
 
 
-def find_cells(
-    rules: DataFrame, slack: float = DetectionSettings.intersection_tolerance, page: Sequence[str] = PAGE_KEY
-) -> DataFrame:
-    """One row per page with its ``cells``: at every crossing, the smallest closed rectangle.
+def find_cells(pages: DataFrame, slack: float = DetectionSettings.intersection_tolerance) -> DataFrame:
+    """Add ``cells``: at every crossing of ``rules``, the smallest rectangle that they close.
 
-    Cells have a ``cell_no`` and a box, and are listed from the top, then from the left. A missing
-    inner rule gives one larger cell.
+    Rules cross if they come within ``slack`` of it. A missing inner rule gives one larger cell. Cells
+    are listed from the top, then from the left; each has a ``cell_no``, a box and its four ``corners``
+    as numbers that grow in the same order.
     """
-    passed = (Window.unboundedPreceding, -1)
-    from_right = Window.partitionBy(*page, "h.pos", "h.start").orderBy(F.desc("v.pos")).rowsBetween(*passed)
-    from_below = Window.partitionBy(*page, "v.pos", "v.start").orderBy(F.desc("h.pos")).rowsBetween(*passed)
-    corners = _crossings(rules, slack, page).select(
-        *page,
-        F.expr("v.pos AS x0"),
-        F.expr("h.pos AS y0"),
-        F.collect_list(F.struct("v.pos", "v.end")).over(from_right).alias("rights"),
-        F.collect_list(F.struct("h.pos", "h.end")).over(from_below).alias("bottoms"),
-    )
-    rectangles = corners.groupBy(*page).agg(F.collect_list(_smallest_rectangle()).alias("rectangles"))
-    return rectangles.select(*page, _numbered_cells().alias("cells"))
+    return pages.withColumn("cells", _cells(slack))
 
 
 def group_cells(pages: DataFrame) -> DataFrame:
-    """Add each page's ``tables``: the largest sets of two or more cells linked by shared corners.
+    """Add ``tables``: the largest sets of two or more ``cells`` linked by shared corners.
 
     A table has a ``table_no``, a ``bbox``, ``n_cells``, the left side of each of its ``columns``,
     and its ``rows``, each with its ``top``, its lowest ``bottom`` and its ``cells``.
     """
-    return pages.select(F.expr("* EXCEPT (cells)"), unpack(_cells_and_tables()))
+    return pages.withColumn("tables", _tables())
 
 
 def list_cells(pages: DataFrame) -> DataFrame:
     """One row per cell of ``find_cells``."""
-    return pages.select(*PAGE_KEY, F.inline_outer("cells")).dropna(subset="cell_no")
+    return pages.select(*PAGE_KEY, F.inline_outer("cells")).where("cell_no IS NOT NULL").drop("corners")
 
 
 def list_tables(pages: DataFrame) -> DataFrame:
     """One row per table of ``group_cells``, with its box and size."""
-    return pages.select(*PAGE_KEY, F.inline("tables")).selectExpr(
-        *PAGE_KEY, "table_no", "bbox.*", "n_cells", "size(rows) AS n_rows", "size(columns) AS n_cols"
-    )
+    tables = pages.select(*PAGE_KEY, F.inline_outer("tables")).where("table_no IS NOT NULL")
+    return tables.selectExpr(*PAGE_KEY, "table_no", "bbox.*", "n_cells", "size(rows) AS n_rows", "size(columns) AS n_cols")
 
 
-def _crossings(rules: DataFrame, slack: float, page: Sequence[str]) -> DataFrame:
-    """One row per horizontal rule ``h`` and vertical rule ``v`` that cross, each lengthened by ``slack``.
+@cache
+def _cells(slack: float) -> Column:
+    def on_page(rules: Column) -> Column:
+        horizontals, verticals = rules["h"], rules["v"]
 
-    A rule goes to every tile it passes through. A crossing lies in exactly one tile, so it is found
-    once, and rules that are far apart never meet.
-    """
+        def in_band(first: Column, last: Column) -> Column:
+            highest, lowest = F.get(horizontals, first)["pos"], F.get(horizontals, last)["pos"]
 
-    def tile(coordinate: str) -> str:
-        return f"floor(least(greatest({coordinate}, 0), {_LARGEST_PAGE}) / {_TILE})"
+            def under_each(sides: Column) -> Column:
+                def within(reach: Column) -> Column:
+                    return F.filter(horizontals, lambda rule: rule["pos"].between(highest, reach))
 
-    def crosses(v: Column) -> Column:
-        h = F.col("h")
-        return v["pos"].between(h["start"], h["end"]) & h["pos"].between(v["start"], v["end"])
+                def rectangles(bottoms: Column) -> Column:
+                    tops = items_between(horizontals, first, last)
+                    return F.flatten(F.transform(tops, lambda top: _rectangles_under(top, sides, bottoms)))
 
-    rule = F.struct("pos", (F.col("lo") - slack).alias("start"), (F.col("hi") + slack).alias("end"))
-    tiled = rules.select(*page, "axis", rule.alias("rule")).selectExpr(
-        "*", f"{tile('rule.pos')} AS across", f"explode(sequence({tile('rule.start')}, {tile('rule.end')})) AS along"
-    )
-    tiles = tiled.groupBy(*page, F.expr("if(axis = 'h', along, across)"), F.expr("if(axis = 'h', across, along)")).agg(
-        F.expr("collect_list(if(axis = 'h', rule, NULL)) AS horizontals"),
-        F.expr("collect_list(if(axis = 'v', rule, NULL)) AS verticals"),
-    )
-    return tiles.select(*page, "verticals", F.explode("horizontals").alias("h")).select(
-        *page, "h", F.explode(F.filter("verticals", crosses)).alias("v")
-    )
+                return bind(bind(F.array_max(sides["hi"]), within), rectangles)
 
+            return bind(F.filter(verticals, lambda rule: (rule["lo"] <= lowest) & (rule["hi"] >= highest)), under_each)
 
-@cache
-def _smallest_rectangle() -> Column:
-    """The smallest rectangle that a corner's ``rights`` and ``bottoms``, nearest last, close; or null."""
-    x0, y0 = F.col("x0"), F.col("y0")
+        return F.flatten(map_runs(horizontals, lambda _, i: i % _RULES_PER_BAND == 0, in_band))
 
-    def if_closed(right: Column, bottom: Column) -> Column:
-        x1, y1 = right["pos"], bottom["pos"]
-        closed = (x0 < x1) & (y0 < y1) & (x1 <= bottom["end"]) & (y1 <= right["end"])
-        return F.when(closed, F.struct(y0, x0, ((x1 - x0) * (y1 - y0)).alias("area"), y1.alias("y1"), x1.alias("x1")))
+    def by_axis(rules: Column) -> Column:
+        return record(h=F.filter(rules, lambda rule: rule["level"]), v=F.filter(rules, lambda rule: ~rule["level"]))
 
-    def best_with(bottom: Column) -> Column:
-        return F.array_min(F.transform("rights", lambda right: if_closed(right, bottom)))
+    def lengthened(rule: Column) -> Column:
+        extent = {"lo": rule["lo"] - slack, "hi": rule["hi"] + slack}
+        return record(level=rule["axis"] == "h", line=rule["line"].cast("bigint"), pos=rule["pos"], **extent)
 
-    # In a full lattice the two nearest rules close the cell; only spanning cells need the search.
-    nearest = if_closed(F.expr("try_element_at(rights, -1)"), F.expr("try_element_at(bottoms, -1)"))
-    return F.when(F.size("rights") > 0, F.coalesce(nearest, F.array_min(F.transform("bottoms", best_with))))
+    def numbered(rectangle: Column, i: Column) -> Column:
+        return record(cell_no=i + 1, **{name: rectangle[name] for name in (*CORNERS, "corners")})
 
+    candidates = F.sort_array(bind(bind(F.transform("rules", lengthened), by_axis), on_page))
+    return F.transform(first_of_runs(candidates, lambda rectangle: rectangle["corner"]), numbered)
 
-@cache
-def _numbered_cells() -> Column:
-    """A page's rectangles in reading order. Where rules end close together a corner can have several."""
 
-    def smallest_per_corner(ordered: Column) -> Column:
-        def is_first(rectangle: Column, i: Column) -> Column:
-            before = F.get(ordered, i - 1)
-            return (i == 0) | (before["y0"] != rectangle["y0"]) | (before["x0"] != rectangle["x0"])
+def _rectangles_under(top: Column, verticals: Column, horizontals: Column) -> Column:
+    """The rectangles under one horizontal rule that could be the smallest at their corner.
 
-        return F.filter(ordered, is_first)
+    The search down ends at the first rule that closes all its sides, which in a full lattice is the
+    very next one.
+    """
 
-    def numbered(rectangle: Column, i: Column) -> Column:
-        return F.struct((i + 1).alias("cell_no"), *(rectangle[side].alias(side) for side in CORNERS))
+    def with_sides(sides: Column) -> Column:
+        def with_lower(lower: Column) -> Column:
+            def closes_all(bottom: Column) -> Column:
+                return F.forall(sides, lambda side: _cross(bottom, side) | (side["hi"] < F.get(lower, 0)["pos"]))
 
-    return F.transform(bind(F.sort_array("rectangles"), smallest_per_corner), numbered)
+            def down_to(last: Column) -> Column:
+                return F.filter(lower, lambda rule: last.isNull() | (rule["pos"] <= last["pos"]))
 
+            nearest = F.slice(lower, 1, 1)
+            bottoms = F.when(F.forall(nearest, closes_all), nearest).otherwise(bind(first_where(lower, closes_all), down_to))
+            return F.flatten(F.transform(bottoms, lambda bottom: _rectangles_between(top, bottom, sides)))
 
-@cache
-def _cells_and_tables() -> Column:
-    def tables(cells: Column) -> Column:
-        def placed(members: Column) -> Column:
-            own = F.transform(F.sort_array(members), lambda cell_no: F.element_at(cells, cell_no))
-            return bind(own, _sortable_table)
+        def is_under(rule: Column) -> Column:
+            return (rule["pos"] > top["pos"]) & (rule["lo"] <= top["hi"]) & (rule["hi"] >= top["lo"])
 
-        groups = F.filter(_linked_groups(cells), lambda members: F.size(members) > 1)
-        return F.transform(F.sort_array(F.transform(groups, placed)), _numbered_table)
+        return F.when(F.size(sides) > 1, bind(F.filter(horizontals, is_under), with_lower)).otherwise(F.array())
 
-    return bind("cells", lambda cells: F.struct(cells.alias("cells"), tables(cells).alias("tables")))
+    return bind(F.filter(verticals, lambda side: _cross(top, side)), with_sides)
 
 
-def _linked_groups(cells: Column) -> Column:
-    """The cell numbers of each connected set of cells, found in one sweep down the page.
+def _rectangles_between(top: Column, bottom: Column, sides: Column) -> Column:
+    """The rectangles between neighbouring ``sides`` that reach ``bottom``. They sort by corner, then by size."""
 
-    Every cell merges the groups that share a corner with it. Corners are numbered in reading order,
-    so a group can forget those that the sweep has passed.
-    """
+    def pairs(closed: Column) -> Column:
+        def rectangle(left: Column, i: Column) -> Column:
+            right = F.get(closed, i + 1)
+            x0, y0, x1, y1 = left["pos"], top["pos"], right["pos"], bottom["pos"]
+            corners = [F.shiftleft(h["line"], 32) + v["line"] for h in (top, bottom) for v in (left, right)]
+            size = {"area": (x1 - x0) * (y1 - y0), "y1": y1, "x1": x1}
+            return F.when(x0 < x1, record(corner=corners[0], **size, x0=x0, y0=y0, corners=F.array(*corners)))
 
-    def with_corners(grid: Column) -> Column:
-        def corner(x: Column, y: Column) -> Column:
-            return F.array_position(grid["ys"], y) * F.size(grid["xs"]) + F.array_position(grid["xs"], x)
+        return F.array_compact(F.transform(closed, rectangle))
 
-        def group_of_one(cell: Column) -> Column:
-            corners = F.array(*(corner(cell[x], cell[y]) for y in ("y0", "y1") for x in ("x0", "x1")))
-            return F.struct(F.array(cell["cell_no"]).alias("members"), corners.alias("corners"))
+    return bind(F.filter(sides, lambda side: _cross(bottom, side)), pairs)
 
-        return F.transform(cells, group_of_one)
 
-    def add(groups: Column, cell: Column) -> Column:
+def _cross(h: Column, v: Column) -> Column:
+    return v["pos"].between(h["lo"], h["hi"]) & h["pos"].between(v["lo"], v["hi"])
+
+
+@cache
+def _tables() -> Column:
+    def of_strips(strips: Column) -> Column:
+        def gathered(members: Column) -> Column:
+            return F.flatten(F.transform(F.sort_array(members), lambda i: F.get(strips, i)))
+
+        def sortable(cells: Column) -> Column:
+            return record(y0=F.array_min(cells["y0"]), x0=F.array_min(cells["x0"]), cells=cells)
+
+        groups = F.filter(F.transform(_linked_strips(strips), gathered), lambda cells: F.size(cells) > 1)
+        return F.transform(F.sort_array(F.transform(groups, sortable)), _numbered_table)
+
+    # Cells side by side in a row are linked anyway, so the search works on whole strips of them.
+    return bind(runs("cells", lambda left, cell: (left["x1"] != cell["x0"]) | (left["y0"] != cell["y0"])), of_strips)
+
+
+def _linked_strips(strips: Column) -> Column:
+    """The indices of each connected set of strips, found in one sweep down the page.
+
+    Every strip merges the groups that share a corner with it, and the merged group forgets the
+    corners that the sweep has passed.
+    """
+
+    def add(groups: Column, strip: Column) -> Column:
         def touches(group: Column) -> Column:
-            return F.arrays_overlap(group["corners"], cell["corners"])
+            return F.arrays_overlap(group["corners"], strip["corners"])
 
         def merged(linked: Column) -> Column:
-            ahead = F.filter(F.flatten(linked["corners"]), lambda corner: corner > F.get(cell["corners"], 0))
-            return F.struct(F.flatten(linked["members"]).alias("members"), ahead.alias("corners"))
+            ahead = F.filter(F.flatten(linked["corners"]), lambda corner: corner > F.get(strip["corners"], 0))
+            return record(members=F.flatten(linked["members"]), corners=ahead)
 
-        linked = F.array_append(F.filter(groups, touches), cell)
+        linked = F.array_append(F.filter(groups, touches), strip)
         return F.array_append(F.filter(groups, lambda group: ~touches(group)), bind(linked, merged))
 
-    xs, ys = (F.sort_array(F.array_union(cells[low], cells[high])) for low, high in (("x0", "x1"), ("y0", "y1")))
-    singles = bind(F.struct(xs.alias("xs"), ys.alias("ys")), with_corners)
+    singles = F.transform(strips, lambda cells, i: record(members=F.array(i), corners=F.flatten(cells["corners"])))
     no_groups = F.array().cast("array<struct<members: array<int>, corners: array<bigint>>>")
     return F.aggregate(singles, no_groups, add)["members"]
 
 
-def _sortable_table(cells: Column) -> Column:
-    return F.struct(F.array_min(cells["y0"]).alias("y0"), F.array_min(cells["x0"]).alias("x0"), cells.alias("cells"))
-
-
 def _numbered_table(table: Column, i: Column) -> Column:
     def row(cells: Column) -> Column:
-        return F.struct(F.get(cells, 0)["y0"].alias("top"), F.array_max(cells["y1"]).alias("bottom"), cells.alias("cells"))
+        return record(top=F.get(cells, 0)["y0"], bottom=F.array_max(cells["y1"]), cells=cells)
 
     cells = table["cells"]
-    far_sides = (F.array_max(cells[side]).alias(side) for side in ("x1", "y1"))
-    return F.struct(
-        (i + 1).alias("table_no"),
-        F.struct(table["x0"].alias("x0"), table["y0"].alias("y0"), *far_sides).alias("bbox"),
-        F.size(cells).alias("n_cells"),
-        F.sort_array(F.array_distinct(cells["x0"])).alias("columns"),
-        F.transform(runs(cells, lambda left, cell: left["y0"] != cell["y0"]), row).alias("rows"),
+    return record(
+        table_no=i + 1,
+        bbox=enclosing_box(cells),
+        n_cells=F.size(cells),
+        columns=F.sort_array(F.array_distinct(cells["x0"])),
+        rows=F.transform(runs(cells, lambda left, cell: left["y0"] != cell["y0"]), row),
     )

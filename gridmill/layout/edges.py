@@ -1,81 +1,112 @@
 """From drawn segments to clean horizontal and vertical rules.
 
 An edge has an ``axis`` (``h`` or ``v``), its position ``pos`` across that axis and its extent from
-``lo`` to ``hi`` along it. ``page`` names the columns that identify a page; a sweep over settings
-adds its own to them.
+``lo`` to ``hi`` along it. Tolerances may be columns, so that one job can try several.
 """
 
-from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmill.functions.arrays import bind, map_runs, record, runs
 from gridmill.functions.geometry import is_finite
 from gridmill.options import DetectionSettings
 from gridmill.schemas import CORNERS, PAGE_KEY
-from gridmill.workspace import spread
 
 
-def find_rules(segments: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """The rules of every page: its edges, snapped and joined."""
-    snapped = snap_edges(ruling_edges(segments), settings.snap_tolerance)
-    return join_edges(snapped, settings.join_tolerance, settings.edge_min_length)
+def as_edge(segment: Column) -> Column:
+    """A segment as an edge; null if it is slanted, a point, or not finite."""
+    x0, y0, x1, y1 = (segment[side] for side in CORNERS)
+
+    def edge(axis: str, pos: Column, *ends: Column) -> Column:
+        # Adding 0 turns -0.0 into 0.0, which a set would keep apart.
+        return record(axis=axis, pos=pos + 0, lo=F.least(*ends) + 0, hi=F.greatest(*ends) + 0)
+
+    level, plumb = y0 == y1, x0 == x1
+    straight = F.when(level, edge("h", y0, x0, x1)).otherwise(edge("v", x0, y0, y1))
+    return F.when((level != plumb) & is_finite(x0, y0, x1, y1), straight)
 
 
 def ruling_edges(segments: DataFrame) -> DataFrame:
-    """The distinct horizontal and vertical lines, and how many segments drew each."""
-    straight = segments.where(is_finite(*CORNERS) & F.expr("(y0 = y1) != (x0 = x1)"))
-    edges = straight.selectExpr(
-        *PAGE_KEY,
-        "if(y0 = y1, 'h', 'v') AS axis",
-        "if(y0 = y1, y0, x0) AS pos",
-        "if(y0 = y1, least(x0, x1), least(y0, y1)) AS lo",
-        "if(y0 = y1, greatest(x0, x1), greatest(y0, y1)) AS hi",
-    )
-    return edges.groupBy(edges.columns).agg(F.expr("count(*) AS n_segments"))
+    """One row per distinct edge of a page, with the number of segments that drew it."""
+    edges = segments.select(*PAGE_KEY, _edge_of_row().alias("edge")).where("edge IS NOT NULL").select(*PAGE_KEY, "edge.*")
+    return edges.groupBy(edges.columns).agg(F.count("*").alias("n_segments"))
 
 
-def snap_edges(
-    edges: DataFrame, tolerance: Column | float = DetectionSettings.snap_tolerance, page: Sequence[str] = PAGE_KEY
-) -> DataFrame:
-    """Move each chain of parallel edges at most ``tolerance`` apart to its mean position.
-
-    ``raw_pos`` keeps the position as drawn; ``cluster_no`` numbers the chains of a page and axis.
-    """
-    across = Window.partitionBy(*page, "axis").orderBy("raw_pos")
-    gap = F.col("raw_pos") - F.lag("raw_pos").over(across)
-    # A fixed order of summation makes the mean independent of how the input was stored.
-    cluster = _along_cluster(page).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        spread(edges, *page)
-        .withColumnRenamed("pos", "raw_pos")
-        .withColumn("cluster_no", (F.count_if(gap > tolerance).over(across) + 1).cast("int"))
-        .withColumn("pos", F.avg("raw_pos").over(cluster))
-    )
+def edges_by_page(segments: DataFrame) -> DataFrame:
+    """One row per page with its ``page_height`` and its distinct ``edges``, sorted."""
+    edges = F.sort_array(F.collect_set(_edge_of_row()))
+    return segments.groupBy(PAGE_KEY).agg(F.max("page_height").alias("page_height"), edges.alias("edges"))
+
+
+def snap_edges(pages: DataFrame, tolerance: Column | float = DetectionSettings.snap_tolerance) -> DataFrame:
+    """Add ``clusters``: the chains of parallel ``edges`` at most ``tolerance`` apart, each with their mean ``pos``."""
+    return pages.withColumn("tolerance", F.lit(tolerance)).withColumn("clusters", _clusters()).drop("tolerance")
 
 
 def join_edges(
-    snapped: DataFrame,
+    pages: DataFrame,
     tolerance: Column | float = DetectionSettings.join_tolerance,
     min_length: float = DetectionSettings.edge_min_length,
-    page: Sequence[str] = PAGE_KEY,
 ) -> DataFrame:
-    """Fuse snapped edges across gaps of at most ``tolerance``, then drop those below ``min_length``."""
-    along = _along_cluster(page)
-    gap = F.col("lo") - F.max("hi").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    """Add ``rules``: each cluster's edges fused across gaps up to ``tolerance``, if then at least ``min_length``."""
+    return pages.withColumn("tolerance", F.lit(tolerance)).withColumn("rules", _rules(min_length)).drop("tolerance")
+
+
+def list_snapped_edges(pages: DataFrame) -> DataFrame:
+    """One row per edge of ``snap_edges``: its ``raw_pos``, and the number and ``pos`` of its cluster."""
+    edges = _by_axis(pages, "clusters").selectExpr("*", "explode(item.edges) AS edge")
+    return edges.selectExpr(*PAGE_KEY, "axis", "edge.pos AS raw_pos", "edge.lo", "edge.hi", "number AS cluster_no", "item.pos")
+
+
+def list_rules(pages: DataFrame) -> DataFrame:
+    """One row per rule of ``join_edges``, numbered per page and axis by position."""
+    rules = _by_axis(pages, "rules")
+    return rules.selectExpr(*PAGE_KEY, "axis", "number AS edge_no", "item.pos", "item.lo", "item.hi", "item.n_pieces")
+
+
+def _by_axis(pages: DataFrame, items: str) -> DataFrame:
+    """One row per ``item`` of an array column, with its ``axis`` and its ``number`` among those of that axis."""
     return (
-        snapped.withColumn("stretch", F.count_if(gap > tolerance).over(along))
-        .groupBy(*page, "axis", "pos", "stretch")
-        .agg(F.expr("min(lo) AS lo"), F.expr("max(hi) AS hi"), F.expr("int(count(*)) AS n_pieces"))
-        .where(F.expr("hi - lo") >= min_length)
-        .drop("stretch")
+        pages.selectExpr(*PAGE_KEY, items, "explode(array('h', 'v')) AS axis")
+        .selectExpr("*", f"posexplode(filter({items}, each -> each.axis = axis)) AS (position, item)")
+        .selectExpr(*PAGE_KEY, "axis", "position + 1 AS number", "item")
     )
 
 
-def number_edges(rules: DataFrame) -> DataFrame:
-    """Add ``edge_no``, counting the rules of each page and axis by position."""
-    return rules.withColumn("edge_no", F.row_number().over(Window.partitionBy(*PAGE_KEY, "axis").orderBy("pos", "lo")))
+@cache
+def _edge_of_row() -> Column:
+    return as_edge(F.struct(*CORNERS))
+
+
+@cache
+def _clusters() -> Column:
+    def apart(previous: Column, edge: Column) -> Column:
+        return (edge["pos"] - previous["pos"] > F.col("tolerance")) | (edge["axis"] != previous["axis"])
+
+    def cluster(edges: Column) -> Column:
+        mean = F.aggregate(edges["pos"], F.lit(0.0), lambda so_far, pos: so_far + pos) / F.size(edges)
+        return record(axis=F.get(edges, 0)["axis"], pos=mean, edges=edges)
+
+    return F.transform(runs("edges", apart), cluster)
+
+
+@cache
+def _rules(min_length: float) -> Column:
+    """With starts and ends sorted apart, a gap lies before the i-th start if i edges end well before it."""
+
+    def fused(cluster: Column, line: Column) -> Column:
+        def between_gaps(sorted_ends: Column) -> Column:
+            starts, ends = sorted_ends["lo"], sorted_ends["hi"]
+
+            def rule(first: Column, last: Column) -> Column:
+                extent = {"lo": F.get(starts, first), "hi": F.get(ends, last)}
+                return record(axis=cluster["axis"], line=line, pos=cluster["pos"], **extent, n_pieces=last - first + 1)
+
+            return map_runs(starts, lambda lo, i: lo - F.get(ends, i - 1) > F.col("tolerance"), rule)
 
+        edges = cluster["edges"]
+        return bind(record(lo=F.sort_array(edges["lo"]), hi=F.sort_array(edges["hi"])), between_gaps)
 
-def _along_cluster(page: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*page, "axis", "cluster_no").orderBy("lo", "raw_pos")
+    return F.filter(F.flatten(F.transform("clusters", fused)), lambda rule: rule["hi"] - rule["lo"] >= min_length)

@@ -1,18 +1,17 @@
-"""Table detection from end to end, and the reports that help to tune it."""
+"""Table detection from end to end."""
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, count_where, or_empty, total, unpack
+from gridmill.functions.arrays import bind, or_empty, record, sorted_set
+from gridmill.functions.geometry import enclosing_box
 from gridmill.layout import words as text
 from gridmill.layout.cells import find_cells, group_cells
-from gridmill.layout.edges import find_rules, join_edges, ruling_edges, snap_edges
+from gridmill.layout.edges import as_edge, edges_by_page, join_edges, snap_edges
 from gridmill.options import DetectionSettings
 from gridmill.schemas import PAGE_KEY
-from gridmill.workspace import materialize, spread
 
 # ``lines`` follows drawn rules, ``text`` the gaps between words, and ``auto`` takes ``text`` on the
 # pages where ``lines`` finds nothing.
@@ -22,132 +21,89 @@ STRATEGIES = ("lines", "text", "auto")
 CAPTION_HEIGHT = 20.0
 
 
-def detect_tables(
-    segments: DataFrame, words: DataFrame, settings: DetectionSettings = DetectionSettings(), strategy: str = "lines"
-) -> DataFrame:
-    """One fragment per table found: its key, ``page_height``, ``strategy``, ``bbox`` and ``cell_rows``."""
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    if strategy == "text":
-        return detect_unruled_tables(words, settings)
-    found = _ruled_fragments(settings.text_tolerance)
-    if strategy == "auto":
-        found = F.when(F.size("tables") > 0, found).otherwise(_unruled_fragments(settings.text_tolerance))
-    return page_layouts(segments, words, settings).select(*PAGE_KEY, "page_height", F.inline(found))
+def page_geometry(segments: DataFrame, words: DataFrame) -> DataFrame:
+    """One row per page of either table, with its ``page_height``, ``edges`` and ``words``."""
+    drawn = edges_by_page(segments).withColumnRenamed("page_height", "drawn_height")
+    return drawn.join(text.words_by_page(words), PAGE_KEY, "full").select(
+        *PAGE_KEY,
+        F.greatest("page_height", "drawn_height").alias("page_height"),
+        or_empty("edges").alias("edges"),
+        or_empty("words").alias("words"),
+    )
 
 
-def detect_unruled_tables(words: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """One fragment per page with words, its rows and columns inferred from white space."""
-    found = _unruled_fragments(settings.text_tolerance)
-    return text.words_by_page(words).select(*PAGE_KEY, "page_height", F.inline(found))
+def geometry_of_marks(pages: DataFrame) -> DataFrame:
+    """Like ``page_geometry`` for pages that already hold their lines and words, as one array ``marks``."""
+    return pages.withColumns(_sorted_marks()).drop("marks")
 
 
-def ruled_pages(segments: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """One row per page with crossing rules, with its ``cells`` and ``tables``."""
-    return group_cells(find_cells(find_rules(segments, settings), settings.intersection_tolerance))
+def with_ruled_tables(pages: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """Take pages with ``edges`` through every step up to their ``tables``."""
+    rules = join_edges(snap_edges(pages, settings.snap_tolerance), settings.join_tolerance, settings.edge_min_length)
+    return group_cells(find_cells(rules, settings.intersection_tolerance))
 
 
-def page_layouts(segments: DataFrame, words: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """One row per page of either input, with its ``page_height``, ``words`` and ruled ``tables``."""
-    marks = words.unionByName(segments.select(*PAGE_KEY, "page_height").distinct(), allowMissingColumns=True)
-    tables = ruled_pages(segments, settings).drop("cells")
-    return text.words_by_page(marks).join(tables, PAGE_KEY, "left").withColumn("tables", or_empty("tables"))
+def detect_tables(pages: DataFrame, settings: DetectionSettings = DetectionSettings(), strategy: str = "lines") -> DataFrame:
+    """One fragment per table found on pages: its ``table_no``, ``strategy``, ``bbox`` and ``cell_rows``."""
+    return detect_tables_outer(pages, settings, strategy).where("table_no IS NOT NULL")
 
 
-def table_captions(layouts: DataFrame, settings: DetectionSettings = DetectionSettings(), height: float = CAPTION_HEIGHT) -> DataFrame:
-    """The text printed just above each ruled table of ``page_layouts``, outside any cell."""
+def detect_tables_outer(pages: DataFrame, settings: DetectionSettings, strategy: str) -> DataFrame:
+    """Like ``detect_tables``, but a page without tables keeps one row, with a null ``table_no``."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
+    kept = pages.drop("edges", "words").columns
+    if strategy == "text":
+        return pages.select(*kept, F.inline_outer(_unruled_fragments(settings.text_tolerance)))
+    found = _ruled_fragments(settings.text_tolerance)
+    if strategy == "auto":
+        found = F.when(F.size("tables") > 0, found).otherwise(_unruled_fragments(settings.text_tolerance))
+    return with_ruled_tables(pages, settings).select(*kept, F.inline_outer(found))
+
+
+def table_captions(pages: DataFrame, settings: DetectionSettings = DetectionSettings(), height: float = CAPTION_HEIGHT) -> DataFrame:
+    """The text printed just above each ruled table, outside any cell."""
 
     def captions(loose_words: Column) -> Column:
         def caption(table: Column) -> Column:
             def described(words: Column) -> Column:
                 printed = F.when(F.size(words) > 0, text.read_text(words, settings.text_tolerance))
-                return F.struct(table["table_no"].alias("table_no"), printed.alias("caption"), F.size(words).alias("n_words"))
+                return record(table_no=table["table_no"], caption=printed, n_words=F.size(words))
 
             return bind(text.words_above(table, loose_words, height), described)
 
         return F.transform("tables", caption)
 
-    loose = F.filter(_placed_words(), lambda item: item["cell_no"].isNull())["word"]
-    return layouts.select(*PAGE_KEY, F.inline(bind(F.sort_array(loose), captions)))
-
+    loose = F.filter(placed_words(), lambda item: item["cell_no"].isNull())["word"]
+    return with_ruled_tables(pages, settings).select(*PAGE_KEY, F.inline(bind(loose, captions)))
 
-def compare_strategies(layouts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """What detection by lines and by white space each find on every page of ``page_layouts``."""
 
-    def grid_size(grid: Column) -> Column:
-        return F.struct(F.size(grid).alias("unruled_rows"), F.size(or_empty(F.get(grid, 0))).alias("unruled_cols"))
-
-    unruled = bind(text.upright(F.col("words")), lambda words: text.unruled_grid(words, settings.text_tolerance))
-    return layouts.select(
-        *PAGE_KEY,
-        F.size("words").alias("n_words"),
-        count_where(_placed_words()["cell_no"], F.isnotnull).alias("n_words_in_cells"),
-        F.size("tables").alias("ruled_tables"),
-        total("tables.rows", F.size).cast("int").alias("ruled_rows"),
-        F.greatest(F.array_max(F.transform("tables.columns", F.size)), F.lit(0)).alias("ruled_cols"),
-        unpack(bind(unruled, grid_size)),
-    )
-
-
-def tolerance_sweep(
-    segments: DataFrame,
-    snap_tolerances: Sequence[float] = (0, 3),
-    join_tolerances: Sequence[float] = (0, 3, 9),
-    settings: DetectionSettings = DetectionSettings(),
-) -> DataFrame:
-    """Count each document's rules, cells and tables under every pair of tolerances, in one job.
-
-    The tolerances travel as columns, so the segments are read once and each snapping serves all the
-    join tolerances.
-    """
-
-    def for_each(frame: DataFrame, name: str, values: Sequence[float]) -> DataFrame:
-        return frame.withColumn(name, F.explode(F.lit(sorted(set(values)))))
-
-    trial = ["snap_tolerance", "join_tolerance"]
-    page = [*PAGE_KEY, *trial]
-    edges = for_each(ruling_edges(segments), "snap_tolerance", snap_tolerances)
-    snapped = snap_edges(edges, F.col("snap_tolerance"), [*PAGE_KEY, "snap_tolerance"])
-    rules = materialize(
-        join_edges(for_each(snapped, "join_tolerance", join_tolerances), F.col("join_tolerance"), settings.edge_min_length, page)
-    )
-    pages = group_cells(find_cells(spread(rules, *page), settings.intersection_tolerance, page))
-
-    documents = for_each(segments.select("doc_id").distinct(), "snap_tolerance", snap_tolerances)
-    counts = (
-        for_each(documents, "join_tolerance", join_tolerances)
-        .unionByName(rules.selectExpr("doc_id", *trial, "1 AS n_edges"), allowMissingColumns=True)
-        .unionByName(
-            pages.selectExpr("doc_id", *trial, "size(cells) AS n_cells", "size(tables) AS n_tables"), allowMissingColumns=True
-        )
-    )
-    sums = (F.sum(count).alias(count) for count in ("n_edges", "n_cells", "n_tables"))
-    return counts.groupBy("doc_id", *trial).agg(*sums).fillna(0)
+@cache
+def placed_words() -> Column:
+    """A page's ``words``, each with the cell of its ``tables`` that it lies in."""
+    return text.place_words(F.col("words"), F.col("tables"))
 
 
 @cache
-def _placed_words() -> Column:
-    return text.place_words(F.col("words"), F.col("tables"))
+def _sorted_marks() -> dict[str, Column]:
+    return {"edges": sorted_set(F.transform("marks", as_edge)), "words": sorted_set(F.transform("marks", text.as_word))}
 
 
 @cache
 def _ruled_fragments(tolerance: float) -> Column:
     def fragments(texts: Column) -> Column:
-        return F.transform(
-            "tables", lambda table: _fragment(table["table_no"], "lines", table["bbox"], text.ruled_grid(table, texts))
-        )
+        def fragment(table: Column) -> Column:
+            return record(table_no=table["table_no"], strategy="lines", bbox=table["bbox"], cell_rows=text.ruled_grid(table, texts))
+
+        return F.transform("tables", fragment)
 
-    return bind(text.cell_texts(_placed_words(), tolerance), fragments)
+    return bind(text.cell_texts(placed_words(), tolerance), fragments)
 
 
 @cache
 def _unruled_fragments(tolerance: float) -> Column:
     def fragments(words: Column) -> Column:
-        whole_page = _fragment(F.lit(1), "text", text.enclosing_box(words), text.unruled_grid(words, tolerance))
+        whole_page = record(table_no=1, strategy="text", bbox=enclosing_box(words), cell_rows=text.unruled_grid(words, tolerance))
         return F.when(F.size(words) > 0, F.array(whole_page))
 
-    return bind(text.upright(F.col("words")), fragments)
-
-
-def _fragment(table_no: Column, strategy: str, bbox: Column, grid: Column) -> Column:
-    return F.struct(table_no.alias("table_no"), F.lit(strategy).alias("strategy"), bbox.alias("bbox"), grid.alias("cell_rows"))
+    return bind(text.upright("words"), fragments)

@@ -1,28 +1,31 @@
 """Arranging the positioned words of a page into the text of cells.
 
-The functions here take and return arrays that belong to one page: its words, as ``words_by_page``
-gathers them, and its tables, as ``group_cells`` finds them.
+The expressions here take arrays that belong to one page: its words, sorted from the top as
+``words_by_page`` gathers them, and its tables as ``group_cells`` finds them.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, runs
+from gridmill.functions.arrays import bind, record, runs
 from gridmill.functions.geometry import is_finite
 from gridmill.schemas import CORNERS, PAGE_KEY
 
 
-def words_by_page(words: DataFrame) -> DataFrame:
-    """One row per page with its ``page_height`` and its distinct, usable ``words``.
+def as_word(mark: Column) -> Column:
+    """A mark as a word that sorts from the top, then from the left; null without text or a finite box."""
+    x0, y0, x1, y1 = (mark[side] for side in CORNERS)
+    # Adding 0 turns -0.0 into 0.0, which a set would keep apart.
+    word = record(y0=y0 + 0, x0=x0 + 0, word=mark["word"], x1=x1 + 0, y1=y1 + 0)
+    return F.when(mark["word"].isNotNull() & is_finite(x0, y0, x1, y1), word)
 
-    Words printed many times over are reduced to one before the shuffle.
-    """
-    # Adding 0 turns -0.0 into 0.0, which a set would keep apart. Words sort from the top.
-    word = F.expr("struct(y0 + 0 AS y0, x0 + 0 AS x0, word, x1 + 0 AS x1, y1 + 0 AS y1)")
-    usable = F.isnotnull("word") & is_finite(*CORNERS)
-    return words.groupBy(PAGE_KEY).agg(
-        F.max("page_height").alias("page_height"), F.collect_set(F.when(usable, word)).alias("words")
-    )
+
+def words_by_page(words: DataFrame) -> DataFrame:
+    """One row per page with its ``page_height`` and its distinct ``words``, sorted."""
+    distinct = F.sort_array(F.collect_set(_word_of_row()))
+    return words.groupBy(PAGE_KEY).agg(F.max("page_height").alias("page_height"), distinct.alias("words"))
 
 
 def place_words(words: Column, tables: Column) -> Column:
@@ -32,16 +35,13 @@ def place_words(words: Column, tables: Column) -> Column:
     """
 
     def among(rows: Column) -> Column:
-        def placed(word: Column) -> Column:
-            def owner(centre: Column) -> Column:
-                x, y = centre["x"], centre["y"]
-                level = F.flatten(F.filter(rows, lambda row: (row["top"] <= y) & (y < row["bottom"]))["cells"])
-                around = F.filter(level, lambda cell: (cell["x0"] <= x) & (x < cell["x1"]) & (y < cell["y1"]))
-                return F.array_max(around["cell_no"])
-
-            return F.struct(bind(_centre(word), owner).alias("cell_no"), word.alias("word"))
+        def owner(centre: Column) -> Column:
+            x, y = centre["x"], centre["y"]
+            level = F.flatten(F.filter(rows, lambda row: (row["top"] <= y) & (y < row["bottom"]))["cells"])
+            around = F.filter(level, lambda cell: (cell["x0"] <= x) & (x < cell["x1"]) & (y < cell["y1"]))
+            return F.array_max(around["cell_no"])
 
-        return F.transform(words, placed)
+        return F.transform(words, lambda word: record(cell_no=bind(_centre(word), owner), word=word))
 
     return bind(F.flatten(tables["rows"]), among)
 
@@ -60,12 +60,16 @@ def cell_texts(placed: Column, tolerance: float) -> Column:
 def ruled_grid(table: Column, texts: Column) -> Column:
     """A table's grid: the text of each cell where it starts, and null where a cell spans on."""
 
-    def grid_row(row: Column) -> Column:
-        own = F.transform(row["cells"]["cell_no"], lambda cell_no: F.coalesce(F.try_element_at(texts, cell_no), F.lit("")))
-        by_left_side = F.map_from_arrays(row["cells"]["x0"], own)
-        return bind(by_left_side, lambda lookup: F.transform(table["columns"], lambda x: F.try_element_at(lookup, x)))
+    def text_of(cell_no: Column) -> Column:
+        return F.coalesce(F.try_element_at(texts, cell_no), F.lit(""))
+
+    def in_columns(by_left_side: Column) -> Column:
+        return F.transform(table["columns"], lambda x0: F.try_element_at(by_left_side, x0))
+
+    def grid_row(cells: Column) -> Column:
+        return bind(F.map_from_arrays(cells["x0"], F.transform(cells["cell_no"], text_of)), in_columns)
 
-    return F.transform(table["rows"], grid_row)
+    return F.transform(table["rows"]["cells"], grid_row)
 
 
 def words_above(table: Column, words: Column, height: float) -> Column:
@@ -79,12 +83,12 @@ def words_above(table: Column, words: Column, height: float) -> Column:
 
 
 def read_text(words: Column, tolerance: float) -> Column:
-    """Words sorted from the top as text: spaces within a line, line feeds between lines."""
+    """Words as text: spaces within a line, line feeds between lines."""
     lines = F.transform(_lines(words, tolerance), lambda line: F.array_join(line["word"], " "))
     return F.when(F.size(words) == 1, F.get(words, 0)["word"]).otherwise(F.array_join(lines, "\n"))
 
 
-def upright(words: Column) -> Column:
+def upright(words: Column | str) -> Column:
     """The words whose box is not inverted; only these can form columns."""
     return F.filter(words, lambda word: word["x0"] <= word["x1"])
 
@@ -96,19 +100,19 @@ def unruled_grid(words: Column, tolerance: float) -> Column:
         def grid_row(line: Column) -> Column:
             def cell(left: Column, k: Column) -> Column:
                 right = F.coalesce(F.get(lefts, k + 1), F.lit(float("inf")))
-                return F.array_join(F.filter(line, lambda word: (left <= word["x0"]) & (word["x0"] < right))["word"], " ")
+                inside = F.filter(line, lambda word: (left <= word["x0"]) & (word["x0"] < right))
+                return F.array_join(inside["word"], " ")
 
             return F.transform(lefts, cell)
 
-        return F.transform(_lines(F.sort_array(words), tolerance), grid_row)
+        return F.transform(_lines(words, tolerance), grid_row)
 
     return bind(_column_lefts(words, tolerance), with_columns)
 
 
-def enclosing_box(words: Column) -> Column:
-    """The smallest box around some words."""
-    near, far = CORNERS[:2], CORNERS[2:]
-    return F.struct(*(F.array_min(words[side]).alias(side) for side in near), *(F.array_max(words[side]).alias(side) for side in far))
+@cache
+def _word_of_row() -> Column:
+    return as_word(F.struct(*CORNERS, "word"))
 
 
 def _column_lefts(words: Column, tolerance: float) -> Column:
@@ -121,13 +125,13 @@ def _column_lefts(words: Column, tolerance: float) -> Column:
 
 
 def _lines(words: Column, tolerance: float) -> Column:
-    """Words sorted from the top, cut into lines that are each sorted from the left."""
+    """Words cut into lines, each sorted from the left."""
 
     def from_left(line: Column) -> Column:
-        return F.sort_array(F.transform(line, lambda word: F.struct(word["x0"].alias("x0"), word["word"].alias("word"))))
+        return F.sort_array(F.transform(line, lambda word: record(x0=word["x0"], word=word["word"])))
 
     return F.transform(runs(words, lambda above, word: word["y0"] - above["y0"] > tolerance), from_left)
 
 
 def _centre(word: Column) -> Column:
-    return F.struct(((word["x0"] + word["x1"]) / 2).alias("x"), ((word["y0"] + word["y1"]) / 2).alias("y"))
+    return record(x=(word["x0"] + word["x1"]) / 2, y=(word["y0"] + word["y1"]) / 2)

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, count_where, total
+from gridmill.functions.arrays import bind, count_where, record, total
 from gridmill.functions.numbers import parse_amount
 from gridmill.learning.classifier import Classifier
 from gridmill.operators.fragments import column_values, explode_positions
@@ -75,14 +75,14 @@ def _column_profile(values: Column) -> Column:
 
     def with_amounts(amounts: Column) -> Column:
         log_sum = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + F.log1p(F.abs(amount)))
-        return F.struct(
-            share(F.size(amounts)).alias("amounts"),
-            share(count_where(values, lambda value: value.contains("."))).alias("decimals"),
-            matching(r"^\p{L}").alias("letters"),
-            matching(r"^\p{L}++ \p{Lu}").alias("capitalised"),
-            matching(r"^\p{Lu}++-\p{Nd}").alias("codes"),
-            share(total(values, F.length)).alias("length"),
-            F.try_divide(log_sum, F.size(amounts)).alias("scale"),
+        return record(
+            amounts=share(F.size(amounts)),
+            decimals=share(count_where(values, lambda value: value.contains("."))),
+            letters=matching(r"^\p{L}"),
+            capitalised=matching(r"^\p{L}++ \p{Lu}"),
+            codes=matching(r"^\p{Lu}++-\p{Nd}"),
+            length=share(total(values, F.length)),
+            scale=F.try_divide(log_sum, F.size(amounts)),
         )
 
     return bind(F.array_compact(F.transform(values, parse_amount)), with_amounts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.analysis.amounts import TOTAL_WORDS
-from gridmill.functions.arrays import bind, or_empty, unpack
+from gridmill.functions.arrays import bind, or_empty, record, unpack
 from gridmill.functions.geometry import near_top
 from gridmill.functions.text import filled
 from gridmill.learning.classifier import Classifier
@@ -123,7 +123,7 @@ def _header_features() -> Column:
             at_top = near_top(F.col("bbox"), F.col("page_height"))
             shape = F.array(rule.cast("int"), at_top.cast("int"), F.size(rows), grid_width(rows))
             features = F.concat(shape, F.flatten(top))
-            return F.struct((F.size(rows) > 0).alias("has_rows"), rule.alias("rule_header"), features.alias("features"))
+            return record(has_rows=F.size(rows) > 0, rule_header=rule, features=features)
 
         return bind(starts_with_header(rows), with_rule)
 

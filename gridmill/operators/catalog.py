@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import or_empty
+from gridmill.functions.arrays import or_empty, record
 from gridmill.functions.naming import combined_file_name, table_file_name
 from gridmill.operators.blocks import join_by_document
 from gridmill.operators.fragments import grid_width, is_fragment, to_records
@@ -43,8 +43,8 @@ def table_widths(raw_tables: DataFrame) -> DataFrame:
 def output_names(raw_tables: DataFrame) -> DataFrame:
     """Every file name that an export would use, with the number of documents that would use it."""
     files = F.array(
-        F.struct(table_file_name().alias("file_name"), F.lit("table").alias("kind")),
-        F.struct(combined_file_name().alias("file_name"), F.lit("combined").alias("kind")),
+        record(file_name=table_file_name(), kind="table"),
+        record(file_name=combined_file_name(), kind="combined"),
     )
     names = raw_tables.where(is_fragment()).select("doc_id", F.inline(files)).distinct()
     clashes = names.groupBy("file_name").agg(F.count("*").alias("n_docs")).where("n_docs > 1").hint("rebalance")

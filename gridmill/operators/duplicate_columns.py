@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, first_where, or_empty, unpack
+from gridmill.functions.arrays import bind, first_where, or_empty, record, unpack
 from gridmill.functions.labels import lower_labels
 from gridmill.functions.text import is_blank
 from gridmill.operators.fragments import grid_rows
@@ -24,7 +24,7 @@ def find_marker_header(cleaned: DataFrame, markers: Markers = GAMING_MARKERS) ->
     """Each fragment's first row that holds all ``markers`` as whole cells, and how many such rows it has."""
 
     def if_marker_row(row: Column, i: Column) -> Column:
-        return F.when(_is_marker_row(row, markers), F.struct(i.alias("row_idx"), row.alias("cells")))
+        return F.when(_is_marker_row(row, markers), record(row_idx=i, cells=row))
 
     def first_with_count(found: Column) -> Column:
         return F.transform(F.slice(found, 1, 1), lambda first: first.withField("n_marker_rows", F.size(found)))
@@ -37,7 +37,7 @@ def dropped_values(cleaned: DataFrame, markers: Markers = GAMING_MARKERS) -> Dat
     """The values that ``drop_duplicate_columns`` loses: those that the kept column does not repeat."""
 
     def with_duplicates(rows: Column) -> Column:
-        return F.struct(rows.alias("cell_rows"), duplicate_columns(rows, markers).alias("duplicates"))
+        return record(cell_rows=rows, duplicates=duplicate_columns(rows, markers))
 
     affected = cleaned.select(*FRAGMENT_KEY, unpack(bind("cell_rows", with_duplicates))).where("size(duplicates) > 0")
     pairs = grid_rows(affected, "duplicates").select(*FRAGMENT_KEY, "row_idx", "cells", F.inline("duplicates"))
@@ -53,7 +53,7 @@ def duplicate_columns(rows: Column, markers: Markers) -> Column:
     def repeats(labels: Column) -> Column:
         def if_repeat(label: Column, i: Column) -> Column:
             twin = F.array_position(labels, label).cast("int") - 1
-            repeat = F.struct(i.alias("col_idx"), label.alias("label"), twin.alias("twin_idx"))
+            repeat = record(col_idx=i, label=label, twin_idx=twin)
             return F.when(~is_blank(label) & (twin < i), repeat)
 
         return F.array_compact(F.transform(labels, if_repeat))

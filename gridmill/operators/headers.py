@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, count_where, or_empty, resized, unpack
+from gridmill.functions.arrays import bind, count_where, or_empty, record, resized, unpack
 from gridmill.functions.labels import column_names, default_labels, positional_labels, unique_labels
 from gridmill.functions.numbers import is_number
 from gridmill.functions.text import filled
@@ -54,7 +54,7 @@ def promote_header(cleaned: DataFrame, mode: Column | str = "auto") -> DataFrame
 
 def first_row_tables(fragments: DataFrame) -> DataFrame:
     """The raw job: every later row as a record under row 0 verbatim, with tables indexed from 0."""
-    split = bind("cell_rows", lambda rows: F.struct(F.get(rows, 0).alias("labels"), _body(rows).alias("records")))
+    split = bind("cell_rows", lambda rows: record(labels=F.get(rows, 0), records=_body(rows)))
     records = to_records(pad_rows(fragments).select(*FRAGMENT_KEY, unpack(split)))
     return records.selectExpr("doc_id", "page", "table_no - 1 AS table_index", "row_number", "labels", "cells")
 
@@ -75,10 +75,10 @@ def first_row_names(cleaned: DataFrame) -> DataFrame:
 @cache
 def _header_verdict() -> Column:
     def verdict(rows: Column) -> Column:
-        return F.struct(
-            grid_width(rows).alias("n_cols"),
-            text_count(rows).alias("n_text"),
-            starts_with_header(rows).alias("has_header"),
+        return record(
+            n_cols=grid_width(rows),
+            n_text=text_count(rows),
+            has_header=starts_with_header(rows),
         )
 
     return bind("cell_rows", verdict)
@@ -95,7 +95,7 @@ def _padded_grid() -> Column:
 @cache
 def _labelled_table() -> Column:
     def table(has_header: bool, labels: Column, records: Column) -> Column:
-        return F.struct(F.lit(has_header).alias("has_header"), labels.alias("labels"), records.alias("records"))
+        return record(has_header=has_header, labels=labels, records=records)
 
     def labelled(rows: Column) -> Column:
         mode = F.col("header_mode")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmill.functions.arrays import record
 from gridmill.functions.page_specs import in_page_ranges, page_ranges
 from gridmill.operators.blocks import join_by_document
 from gridmill.operators.repair import repair_each
@@ -26,7 +27,7 @@ def select_pages(rows: DataFrame, register: DataFrame, profiles: DataFrame) -> D
 
     A document without a profile keeps every page; one with an invalid spec keeps none.
     """
-    ranges = profiles.select("profile_id", F.struct(page_ranges(F.col("page_spec")).alias("ranges")).alias("selection"))
+    ranges = profiles.select("profile_id", record(ranges=page_ranges(F.col("page_spec"))).alias("selection"))
     wanted = F.isnull("selection") | in_page_ranges(F.col("page"), F.col("selection.ranges"))
     return join_by_document(rows, _by_document(register, ranges)).where(wanted).drop("selection")
 

@@ -11,10 +11,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, first_result, runs, unpack
+from gridmill.functions.arrays import bind, first_result, record, runs, unpack
 from gridmill.functions.numbers import NUMBER_TOKEN
 from gridmill.functions.text import is_blank, normalize_space
-from gridmill.functions.titles import NUMERAL, longest_title_ending, shortest_title_ending, text_before
+from gridmill.functions.titles import NUMERAL, is_title_row, longest_title_ending, shortest_title_ending, text_before
 from gridmill.operators.title_dictionary import glued_title, known_titles
 from gridmill.options import RepairOptions
 from gridmill.schemas import FRAGMENT_KEY
@@ -22,7 +22,7 @@ from gridmill.schemas import FRAGMENT_KEY
 # A cleaned cell holds no line feed. These patterns treat one as a cell boundary, so they match a
 # single cell as well as a whole row joined by line feeds, which rules most rows out in one search.
 _INNER_SPACE = r"[ \t\x0b-\r\x1c-\x1f\x85\p{Z}]"
-_ENDS_IN_NUMERAL = rf"(?md){_INNER_SPACE}{NUMERAL}$"
+_MAY_END_IN_NUMERAL = rf"(?md)[^!-~](?<!\n){NUMERAL}$"
 _LEADING_NUMBER = rf"({NUMBER_TOKEN}){_INNER_SPACE}++"
 _NUMBER_THEN_TEXT = rf"(?md)^{_LEADING_NUMBER}(.*?\p{{L}}.*)"
 
@@ -61,7 +61,7 @@ def trace_pieces(cleaned: DataFrame, pieces: Column, *keep: str) -> DataFrame:
     """One row per row that a pass produces, with the ``source_idx`` of the row it came from."""
 
     def traced(piece: Column, source: Column) -> Column:
-        return F.transform(piece, lambda row: F.struct(source.alias("source_idx"), row.alias("cells")))
+        return F.transform(piece, lambda row: record(source_idx=source, cells=row))
 
     rows = F.posexplode(F.flatten(F.transform(pieces, traced))).alias("row_idx", "row")
     return cleaned.select(*FRAGMENT_KEY, *keep, rows).select(
@@ -73,7 +73,7 @@ def blank_run_length(cleaned: DataFrame) -> DataFrame:
     """For every row, whether its first cell is blank and how many such rows lie directly above."""
 
     def numbered(run: Column) -> Column:
-        return F.transform(run, lambda blank, i: F.struct(blank.alias("first_blank"), i.alias("blank_run")))
+        return F.transform(run, lambda blank, i: record(first_blank=blank, blank_run=i))
 
     # A stretch ends with its first non-blank row, so a row's place in it counts the blanks above.
     stretches = runs(F.transform("cell_rows", _starts_blank), lambda previous_blank, _: ~previous_blank)
@@ -116,43 +116,35 @@ def numeric_suffix_pieces() -> Column:
 
     def piece(row: Column) -> Column:
         split = bind(first_result(row, _numeric_cut), lambda cut: _move_below(row, cut, column=0))
-        return F.when(_any_cell(row, _NUMBER_THEN_TEXT), split).otherwise(F.array(row))
+        return F.when(_row_text(row).rlike(_NUMBER_THEN_TEXT), split).otherwise(F.array(row))
 
     return F.transform("cell_rows", piece)
 
 
 def _title_pieces(rows: Column, titles: Column) -> Column:
     def cell_cut(cell: Column, column: Column) -> Column:
-        title = glued_title(cell, titles)
-        return F.when(title.isNotNull(), _cut(column, text_before(cell, title), title)).when(
-            cell.rlike(_ENDS_IN_NUMERAL), _numbered_title_cut(cell, column, longest_title_ending)
-        )
+        known = bind(glued_title(cell, titles), lambda title: _title_cut(cell, column, title))
+        numbered = F.when(cell.rlike(_MAY_END_IN_NUMERAL), _numbered_title_cut(cell, column, longest_title_ending))
+        return F.coalesce(known, numbered)
 
     def row_cut(row: Column) -> Column:
-        has_known_ending = F.exists(titles, lambda title: F.exists(row, lambda cell: cell.endswith(title)))
-        return F.when(has_known_ending | _any_cell(row, _ENDS_IN_NUMERAL), first_result(row, cell_cut))
+        def may_hold_title(text: Column) -> Column:
+            return F.exists(titles, text.contains) | text.rlike(_MAY_END_IN_NUMERAL)
+
+        return F.when(bind(_row_text(row), may_hold_title), first_result(row, cell_cut))
 
     def pieces(cuts: Column) -> Column:
-        def piece(cut: Column, i: Column) -> Column:
-            row = F.get(rows, i)
-            above, cut_above = F.get(rows, i - 1), F.get(cuts, i - 1)
-            above = F.when(cut_above.isNull(), above).otherwise(_what_stays(above, cut_above))
-            stays = _what_stays(row, cut)
-            return (
-                F.when(cut.isNull(), F.array(row))
-                .when(bind(above, lambda previous: _already_titled(previous, cut)), F.array(stays))
-                .otherwise(F.array(_lone_row(row, cut["column"], cut["moves"]), stays))
-            )
-
-        return F.transform(cuts, piece)
+        def around(kept: Column) -> Column:
+            def piece(cut: Column, i: Column) -> Column:
+                row = F.get(kept, i)
+                is_new = cut.isNotNull() & ~is_title_row(F.get(kept, i - 1), cut["column"], cut["moves"])
+                return F.when(is_new, F.array(_lone_row(row, cut["column"], cut["moves"]), row)).otherwise(F.array(row))
 
-    return bind(F.transform(rows, row_cut), pieces)
+            return F.transform(cuts, piece)
 
+        return bind(F.zip_with(rows, cuts, lambda row, cut: F.when(cut.isNull(), row).otherwise(_what_stays(row, cut))), around)
 
-def _already_titled(previous: Column, cut: Column) -> Column:
-    """Whether the row above is the very title row that a cut would add."""
-    elsewhere = F.filter(previous, lambda cell, i: (i != cut["column"]) & ~is_blank(cell))
-    return (F.get(previous, cut["column"]) == cut["moves"]) & (F.size(elsewhere) == 0)
+    return bind(F.transform(rows, row_cut), pieces)
 
 
 @cache
@@ -168,33 +160,30 @@ def _stable_pieces() -> Column:
             stays = F.transform(row, lambda cell: F.regexp_replace(cell, _NUMBER_THEN_TEXT, "$1"))
             moved = F.transform(F.flatten(F.reverse(chains)), lambda text: _lone_row(row, F.lit(0), text))
             repeats = F.array_max(F.transform(chains, lambda chain, k: k + F.size(chain)))
-            return F.struct(F.concat(F.array(stays), moved).alias("piece"), repeats.alias("repeats"))
+            return record(piece=F.concat(F.array(stays), moved), repeats=repeats)
 
         chains = F.transform(F.array_compact(F.transform(row, _numeric_cut)), shed)
-        untouched = F.struct(F.array(row).alias("piece"), F.lit(0).alias("repeats"))
-        return F.when(_any_cell(row, _NUMBER_THEN_TEXT), bind(chains, outcome)).otherwise(untouched)
+        untouched = record(piece=F.array(row), repeats=0)
+        return F.when(_row_text(row).rlike(_NUMBER_THEN_TEXT), bind(chains, outcome)).otherwise(untouched)
 
     def gather(rows: Column) -> Column:
         repeats = F.coalesce(F.array_max(rows["repeats"]), F.lit(0))
-        return F.struct(rows["piece"].alias("pieces"), repeats.alias("n_rounds"))
+        return record(pieces=rows["piece"], n_rounds=repeats)
 
     return bind(F.transform("cell_rows", settle), gather)
 
 
 def _numeric_cut(cell: Column, column: Column) -> Column:
     number, text = (F.regexp_extract(cell, _NUMBER_THEN_TEXT, group) for group in (1, 2))
-    return F.when(cell.rlike(_NUMBER_THEN_TEXT), _cut(column, number, text))
+    return F.when(cell.rlike(_NUMBER_THEN_TEXT), record(column=column, stays=number, moves=text))
 
 
 def _numbered_title_cut(cell: Column, column: Column, ending: Callable[[Column], Column]) -> Column:
-    def cut(text: Column) -> Column:
-        return bind(ending(text), lambda title: F.when(title != "", _cut(column, text_before(text, title), title)))
-
-    return bind(normalize_space(cell), cut)
+    return bind(normalize_space(cell), lambda text: bind(ending(text), lambda title: _title_cut(text, column, title)))
 
 
-def _cut(column: Column, stays: Column, moves: Column) -> Column:
-    return F.struct(column.alias("column"), stays.alias("stays"), moves.alias("moves"))
+def _title_cut(text: Column, column: Column, title: Column) -> Column:
+    return F.when(title != "", record(column=column, stays=text_before(text, title), moves=title))
 
 
 def _move_below(row: Column, cut: Column, column: int) -> Column:
@@ -215,5 +204,5 @@ def _starts_blank(row: Column) -> Column:
     return is_blank(F.get(row, 0))
 
 
-def _any_cell(row: Column, pattern: str) -> Column:
-    return F.array_join(row, "\n").rlike(pattern)
+def _row_text(row: Column) -> Column:
+    return F.array_join(row, "\n")

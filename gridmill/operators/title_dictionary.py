@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, first_where, runs, unpack
+from gridmill.functions.arrays import bind, first_where, record, runs, unpack
 from gridmill.functions.text import SPACE, filled, is_blank
 from gridmill.functions.titles import ends_with_title, follows_space, text_before
 from gridmill.operators.blocks import join_by_document
@@ -75,13 +75,13 @@ def _cells_with_titles(cleaned: DataFrame) -> DataFrame:
 
 @cache
 def _grid_with_titles() -> Column:
-    return bind("cell_rows", lambda rows: F.struct(rows.alias("cell_rows"), known_titles(rows).alias("titles")))
+    return bind("cell_rows", lambda rows: record(cell_rows=rows, titles=known_titles(rows)))
 
 
 @cache
 def _matched_cells() -> Column:
     def matched(cell: Column, i: Column) -> Column:
-        return F.struct(i.alias("col_idx"), cell.alias("cell"), glued_title(cell, F.col("titles")).alias("title"))
+        return record(col_idx=i, cell=cell, title=glued_title(cell, F.col("titles")))
 
     return F.transform("cells", matched)
 
@@ -90,7 +90,7 @@ def _matched_cells() -> Column:
 def _dictionary_entries() -> Column:
     def entry(repeats: Column, i: Column) -> Column:
         title = F.get(repeats, 0)["title"]
-        return F.struct(title.alias("title"), F.size(repeats).alias("n_rows"), (i + 1).alias("title_rank"))
+        return record(title=title, n_rows=F.size(repeats), title_rank=i + 1)
 
     ordered = _longest_first(_lone_values(F.col("cell_rows")))
     return F.transform(runs(ordered, lambda previous, current: previous["title"] != current["title"]), entry)
@@ -109,6 +109,6 @@ def _lone_values(rows: Column) -> Column:
 
 def _longest_first(titles: Column) -> Column:
     def sortable(title: Column) -> Column:
-        return F.struct(F.negative(F.length(title)).alias("shortness"), title.alias("title"))
+        return record(shortness=F.negative(F.length(title)), title=title)
 
     return F.sort_array(F.transform(titles, sortable))

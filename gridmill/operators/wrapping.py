@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, map_runs
+from gridmill.functions.arrays import bind, map_runs, record
 from gridmill.functions.text import blank_to_null, filled, is_blank
 from gridmill.functions.titles import is_title
 from gridmill.options import RepairOptions
@@ -72,4 +72,4 @@ def _take_row(anchors: Column, row: Column, row_idx: Column) -> Column:
 
 
 def _anchor(source_idx: Column, n_absorbed: Column, cells: Column) -> Column:
-    return F.struct(source_idx.alias("source_idx"), n_absorbed.alias("n_absorbed"), cells.alias("cells"))
+    return record(source_idx=source_idx, n_absorbed=n_absorbed, cells=cells)

@@ -2,20 +2,20 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import total
-from gridmill.functions.page_specs import EVERY_PAGE, in_page_ranges, page_ranges
+from gridmill.functions.arrays import record, total
+from gridmill.functions.page_specs import EVERY_PAGE, page_ranges
 from gridmill.functions.text import filled, normalize_space
-from gridmill.layout.tables import STRATEGIES, detect_tables
+from gridmill.layout.tables import STRATEGIES, detect_tables_outer, geometry_of_marks
 from gridmill.operators.fragments import as_fragments, as_raw_tables, is_fragment
 from gridmill.options import DetectionSettings
 from gridmill.schemas import PAGE_KEY
 from gridmill.sources.backends import BACKENDS, Backend, Settings, run_backend
-from gridmill.sources.pdf import segments_and_words, unpack_pages
-from gridmill.workspace import materialize
+from gridmill.sources.pdf import unpack_pages, with_marks
 
 Decoder = str | Backend
 
@@ -39,10 +39,12 @@ def extract_tables(
     if decoder not in STRATEGIES:
         raise ValueError(f"decoder must be one of {[*STRATEGIES, *BACKENDS]} or a function, not {decoder!r}")
 
-    unpacked = materialize(unpack_pages(files))
-    selected = unpacked if pages is None else unpacked.where(in_page_ranges(F.col("page"), page_ranges(F.lit(pages))))
-    tables = detect_tables(*segments_and_words(selected), DetectionSettings(**keywords), decoder)
-    return as_raw_tables(tables).unionByName(as_raw_tables(unpacked.where("decode_error IS NOT NULL")))
+    failed = F.isnotnull("decode_error")
+    unpacked = unpack_pages(files)
+    if pages is not None:
+        unpacked = unpacked.where(reduce(or_, (F.col("page").between(*span) for span in ranges), failed))
+    found = detect_tables_outer(geometry_of_marks(with_marks(unpacked)), DetectionSettings(**keywords), decoder)
+    return as_raw_tables(found.where(F.isnotnull("table_no") | failed))
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
@@ -66,11 +68,11 @@ def compare_backends(extracted: DataFrame, backends: list[str]) -> DataFrame:
     values = F.transform("cell_rows", lambda row: filled(F.transform(row, normalize_space)))
     tables = as_fragments(extracted.where(is_fragment())).select(*PAGE_KEY, "table_no", "backend", values.alias("rows"))
     findings = tables.groupBy(*PAGE_KEY, "backend").agg(
-        F.struct(
-            F.count("*").alias("n_tables"),
-            F.sum(F.size("rows")).alias("n_rows"),
-            F.sum(total("rows", F.size)).alias("n_values"),
-            F.bit_xor(F.xxhash64("table_no", F.to_json("rows"))).alias("digest"),
+        record(
+            n_tables=F.count("*"),
+            n_rows=F.sum(F.size("rows")),
+            n_values=F.sum(total("rows", F.size)),
+            digest=F.bit_xor(F.xxhash64("table_no", F.to_json("rows"))),
         ).alias("finding")
     )
     pages = findings.groupBy(PAGE_KEY).agg(F.expr("map_from_entries(collect_list((backend, finding))) AS found"))

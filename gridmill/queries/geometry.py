@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmill.layout import cells, edges, tables
+from gridmill.layout import cells, edges, tables, tuning
+from gridmill.layout.words import words_by_page
 from gridmill.operators.fragments import as_raw_tables, grid_rows, to_records
 from gridmill.operators.repair import repair_tables
-from gridmill.queries.inputs import output_folder
+from gridmill.queries.inputs import output_folder, pages
 from gridmill.schemas import PAGE_KEY, RECORD_KEY
 from gridmill.sources.tables import read_table
 from gridmill.workspace import write_table
@@ -13,66 +14,65 @@ from gridmill.workspace import write_table
 
 def ruling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct horizontal and vertical lines of each page."""
-    return edges.ruling_edges(_segments(spark, data_dir))
+    return edges.ruling_edges(read_table(spark, data_dir, "page_segments"))
 
 
 def snap_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges moved onto common positions, so that shaky or doubled rules count as one."""
-    snapped = edges.snap_edges(ruling_edges(spark, data_dir))
-    return snapped.select(*PAGE_KEY, "axis", "raw_pos", "lo", "hi", "cluster_no", "pos")
+    return edges.list_snapped_edges(edges.snap_edges(_edges(spark, data_dir)))
 
 
 def join_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of each page: broken ones fused, and marks too short to be rules dropped."""
-    rules = edges.number_edges(edges.find_rules(_segments(spark, data_dir)))
-    return rules.select(*PAGE_KEY, "axis", "edge_no", "pos", "lo", "hi", "n_pieces")
+    return edges.list_rules(_rules(spark, data_dir))
 
 
 def find_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the rules of each page enclose, spanning cells included."""
-    return cells.list_cells(cells.find_cells(edges.find_rules(_segments(spark, data_dir))))
+    return cells.list_cells(cells.find_cells(_rules(spark, data_dir)))
 
 
 def group_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that touching cells form, with their boxes and sizes."""
-    return cells.list_tables(tables.ruled_pages(_segments(spark, data_dir)))
+    return cells.list_tables(tables.with_ruled_tables(_edges(spark, data_dir)))
 
 
 def fill_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every ruled table, with each word put into its cell."""
-    return grid_rows(tables.detect_tables(_segments(spark, data_dir), _words(spark, data_dir)))
+    return grid_rows(tables.detect_tables(pages(spark, data_dir)))
 
 
 def detect_unruled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of one table per page, inferred from the gaps between words."""
-    return grid_rows(tables.detect_unruled_tables(_words(spark, data_dir))).drop("table_no")
+    worded = words_by_page(read_table(spark, data_dir, "page_words"))
+    return grid_rows(tables.detect_tables(worded, strategy="text")).drop("table_no")
 
 
 def layout_to_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repaired records from rules where a page has them, else from white space. The grids go to ``raw_tables.parquet``."""
-    detected = tables.detect_tables(_segments(spark, data_dir), _words(spark, data_dir), strategy="auto")
+    detected = tables.detect_tables(pages(spark, data_dir), strategy="auto")
     stored = write_table(as_raw_tables(detected, "strategy"), f"{output_folder(spark, output)}/raw_tables.parquet")
     return to_records(repair_tables(stored), "strategy").select(*RECORD_KEY, "strategy", "labels", "cells")
 
 
 def table_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caption or outside header printed just above each ruled table."""
-    return tables.table_captions(tables.page_layouts(_segments(spark, data_dir), _words(spark, data_dir)))
+    return tables.table_captions(pages(spark, data_dir))
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, what detection by lines and by white space each find, and how many words tables miss."""
-    return tables.compare_strategies(tables.page_layouts(_segments(spark, data_dir), _words(spark, data_dir)))
+    return tuning.compare_strategies(pages(spark, data_dir))
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the rules, cells and tables found under six pairs of snap and join tolerances."""
-    return tables.tolerance_sweep(_segments(spark, data_dir))
+    return tuning.tolerance_sweep(_edges(spark, data_dir))
 
 
-def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_segments")
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return edges.edges_by_page(read_table(spark, data_dir, "page_segments"))
 
 
-def _words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_words")
+def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return edges.join_edges(edges.snap_edges(_edges(spark, data_dir)))

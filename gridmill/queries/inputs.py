@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmill.layout.tables import page_geometry
 from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.fragments import accepted_fragments
 from gridmill.operators.repair import repair_tables
@@ -33,6 +34,11 @@ def register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_docs")
 
 
+def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per page with its edges and words."""
+    return page_geometry(read_table(spark, data_dir, "page_segments"), read_table(spark, data_dir, "page_words"))
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose for a query's files, or else a new one."""
     folder = output or new_folder(spark, "output")

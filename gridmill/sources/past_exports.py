@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, unpack
+from gridmill.functions.arrays import bind, record, unpack
 from gridmill.functions.csv_text import csv_fields, csv_records, first_record, has_sound_quoting, without_byte_order_mark
 from gridmill.functions.text import matches
 from gridmill.operators.blocks import join_by_document
@@ -112,7 +112,7 @@ def _file_records(files: DataFrame, leading: Sequence[str]) -> DataFrame:
                 .when(~F.slice(header, 1, len(leading)).eqNullSafe(F.lit(list(leading))), "bad_header")
             )
             labels = F.slice(header, len(leading) + 1, F.size(header))
-            return F.struct(reason.alias("file_reason"), labels.alias("labels"), text.alias("text"))
+            return record(file_reason=reason, labels=labels, text=text)
 
         return bind(csv_fields(first_record(text)), with_header)
 

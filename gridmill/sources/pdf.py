@@ -9,20 +9,23 @@ file does not hold up one task. For other PDFs see ``gridmill.sources.backends``
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.schemas import CORNERS, PAGE_KEY
+from gridmill.functions.arrays import bind, record
+from gridmill.operators.fragments import explode_positions
+from gridmill.schemas import PAGE_KEY
 from gridmill.sources.documents import decode_each
 from gridmill.workspace import spread
 
 # The width of every Courier character, in font sizes.
 _CHARACTER_WIDTH = 0.6
 
-_NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
+_NUMBER = r"[-+]?+(?=\.?[0-9])[0-9]*+\.?+[0-9]*+"
 _POINT = f"{_NUMBER} {_NUMBER}"
-_COMMAND = rf"{_POINT} m {_POINT} l S|BT /\w+ {_NUMBER} Tf {_POINT} Td \((?:[^\\\n]|\\.)*\) Tj ET"
+_COMMAND = rf"{_POINT} m {_POINT} l S|BT /\w+ {_NUMBER} Tf {_POINT} Td \(.*\) Tj ET"
 _CONTENT = re.compile(rf"(?:(?:{_COMMAND})?\r?\n)*+")
 _OBJECT = re.compile(r"(?P<number>\d+) \d+ obj(?P<entries>.*?)(?:stream\r?\n|endobj)", re.DOTALL)
 
@@ -35,49 +38,50 @@ def unpack_pages(files: DataFrame) -> DataFrame:
     return decode_each(files, _pages, "page int, page_height double, content string")
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """One row per line (``word`` is null) or word of ``unpack_pages``, numbered in drawing order."""
-    drawing_order = Window.partitionBy(PAGE_KEY).orderBy("command_no", "word_no")
-    return _marks(pages).select(*PAGE_KEY, F.row_number().over(drawing_order).alias("item_no"), "page_height", *CORNERS, "word")
-
-
-def segments_and_words(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The marks of ``unpack_pages`` in the shape of the tables ``page_segments`` and ``page_words``."""
-    marks = _marks(pages)
-    placed = [*PAGE_KEY, "page_height", *CORNERS]
-    return marks.where("NOT is_text").select(placed), marks.where("is_text").select(*placed, "word")
-
-
-def _marks(pages: DataFrame) -> DataFrame:
-    """Read ``x y m x y l S`` and ``BT /F1 size Tf x y Td (string) Tj ET``, turning y to grow downward."""
-    commands = spread(pages.where("decode_error IS NULL"), *PAGE_KEY).select(
-        *PAGE_KEY, "page_height", F.posexplode(F.split("content", r"\r?\n")).alias("command_no", "command")
-    )
-    operands = commands.where("command != ''").selectExpr(
-        "* EXCEPT (command)", "startswith(command, 'BT') AS is_text", "split(command, ' ', 8) AS part"
-    )
-    shown = F.expr("substring(part[7], 2, length(part[7]) - length('() Tj ET'))")
-    placed = operands.withColumn("text", F.when(F.col("is_text"), _unescaped(shown))).selectExpr(
-        "* EXCEPT (part)",
-        "double(if(is_text, part[4], part[0])) AS x",
-        "page_height - double(if(is_text, part[5], part[1])) AS y",
-        "double(if(is_text, part[2], NULL)) AS font_size",
-        "double(if(is_text, NULL, part[3])) AS to_x",
-        "page_height - double(if(is_text, NULL, part[4])) AS to_y",
-    )
-    pitch = f"({_CHARACTER_WIDTH}D * font_size)"
-    return (
-        placed.selectExpr("*", "posexplode_outer(split(text, ' ')) AS (word_no, word)")
-        .where("word IS NULL OR word != ''")
-        .selectExpr("*", "length(substring_index(text, ' ', word_no + 1)) AS word_end")
-        .selectExpr(
-            "*",
-            f"if(is_text, x + {pitch} * (word_end - length(word)), x) AS x0",
-            "if(is_text, y - font_size, y) AS y0",
-            f"if(is_text, x + {pitch} * word_end, to_x) AS x1",
-            "if(is_text, y, to_y) AS y1",
-        )
-    )
+def with_marks(unpacked: DataFrame) -> DataFrame:
+    """Replace each page's ``content`` by ``marks``: its lines (``word`` is null) and words in drawing order."""
+    return spread(unpacked, *PAGE_KEY).withColumn("marks", _marks()).drop("content")
+
+
+def decode_pages(unpacked: DataFrame) -> DataFrame:
+    """One row per line or word of ``unpack_pages``, numbered per page in drawing order."""
+    marks = explode_positions(with_marks(unpacked), "marks", "position", "mark", *PAGE_KEY, "page_height")
+    return marks.selectExpr(*PAGE_KEY, "position + 1 AS item_no", "page_height", "mark.*")
+
+
+@cache
+def _marks() -> Column:
+    def marks(command: Column) -> Column:
+        return bind(F.split(command, " ", 8), lambda part: F.when(part[0] == "BT", _words(part)).otherwise(_line(part)))
+
+    commands = F.regexp_extract_all("content", F.lit(r"[^\r\n][^\n]*(?<!\r)"), 0)
+    return F.flatten(F.transform(commands, marks))
+
+
+def _line(part: Column) -> Column:
+    """The line that ``x y m x y l S`` draws."""
+    x0, y0, x1, y1 = (part[i].cast("double") for i in (0, 1, 3, 4))
+    return F.array(record(x0=x0, y0=_from_top(y0), x1=x1, y1=_from_top(y1), word=F.lit(None).cast("string")))
+
+
+def _words(part: Column) -> Column:
+    """The words that ``BT /F1 size Tf x y Td (string) Tj ET`` shows."""
+
+    def placed(shown: Column) -> Column:
+        def word_box(word: Column, i: Column) -> Column:
+            end = F.length(F.call_function("substring_index", shown["text"], F.lit(" "), i + 1))
+            x0, x1 = (shown["x"] + shown["size"] * _CHARACTER_WIDTH * offset for offset in (end - F.length(word), end))
+            return F.when(word != "", record(x0=x0, y0=shown["y"] - shown["size"], x1=x1, y1=shown["y"], word=word))
+
+        return F.array_compact(F.transform(F.split(shown["text"], " "), word_box))
+
+    size, x, y = (part[i].cast("double") for i in (2, 4, 5))
+    string = F.substring(part[7], 2, F.length(part[7]) - len("() Tj ET"))
+    return bind(record(size=size, x=x, y=_from_top(y), text=bind(string, _unescaped)), placed)
+
+
+def _from_top(y: Column) -> Column:
+    return F.col("page_height") - y
 
 
 def _unescaped(shown: Column) -> Column:

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, or_empty, total, unpack
+from gridmill.functions.arrays import bind, or_empty, record, total, unpack
 from gridmill.operators.fragments import as_raw_tables
 from gridmill.schemas import BOX, GRID
 from gridmill.workspace import spread
@@ -72,7 +72,7 @@ def _verdict() -> Column:
             .when(F.size(F.array_distinct(F.array_compact(keys))) < F.size(fragments), "bad_key")
             .otherwise("ok")
         )
-        return bind(status, lambda found: F.struct(found.alias("status"), F.when(found == "ok", fragments).alias("fragments")))
+        return bind(status, lambda found: record(status=found, fragments=F.when(found == "ok", fragments)))
 
     return bind(F.when(kind == "replace", _parse_payload(F.col("payload"))), judge)
 
