@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.analysis.components import connected_components
-from gridmill.functions.arrays import bind, runs
+from gridmill.functions.arrays import record, runs
 from gridmill.functions.labels import is_positional
+from gridmill.functions.numbers import is_amount
 from gridmill.functions.text import normalize_space
 from gridmill.operators.blocks import join_by_document
 from gridmill.operators.fragments import column_values
@@ -63,7 +64,9 @@ def _described_columns(tables: DataFrame, register: DataFrame) -> DataFrame:
     """One row per labelled column, with the typical shape of its values and of its neighbours' values."""
     names = F.transform("labels", lambda label: normalize_space(F.lower(label)))
     shapes = F.transform("labels", lambda _, i: _typical_shape(column_values("records", i)))
-    headed = materialize(tables.where("has_header AND size(records) > 0").select(*PAGE_KEY, names.alias("names"), shapes.alias("shapes")))
+    # A header that holds an amount is most likely a data row that passed for one.
+    trusted = tables.where(F.expr("has_header AND size(records) > 0") & ~F.exists("labels", is_amount))
+    headed = materialize(trusted.select(*PAGE_KEY, names.alias("names"), shapes.alias("shapes")))
     senders = register.select("doc_id", "series", "sender_id").dropna()
     columns = join_by_document(headed, senders, "inner").selectExpr("*", "posexplode(names) AS (position, label)")
     return materialize(
@@ -85,7 +88,7 @@ def _typical_shape(values: Column) -> Column:
         return value
 
     groups = runs(F.sort_array(F.transform(values, shape)), lambda previous, current: previous != current)
-    counted = F.transform(groups, lambda same: F.struct(F.size(same), F.get(same, 0).alias("shape")))
+    counted = F.transform(groups, lambda same: record(count=F.size(same), shape=F.get(same, 0)))
     return F.coalesce(F.array_max(counted)["shape"], F.lit(""))
 
 

@@ -10,6 +10,7 @@ from gridmill.filesystem import Folder
 from gridmill.functions.naming import run_stamp
 from gridmill.operators.fragments import as_fragments, is_fragment, rejected_rows
 from gridmill.operators.repair import repair_tables
+from gridmill.operators.stitching import chain_outlines, with_outline
 from gridmill.options import DetectionSettings, RepairOptions
 from gridmill.plans.extraction import Decoder, extract_tables
 from gridmill.sinks import csv_files
@@ -24,12 +25,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExportOptions:
-    """How documents are decoded (see ``extract_tables``) and repaired on their way to CSV."""
+    """How documents are decoded (see ``extract_tables``) and repaired on their way to CSV.
+
+    With ``merge_across_pages`` a table that runs over several pages gets one file instead of one per page.
+    """
 
     decoder: Decoder = "lines"
     settings: DetectionSettings | Settings | None = None
     pages: str | None = None
     repair: RepairOptions = RepairOptions()
+    merge_across_pages: bool = False
 
 
 @dataclass(frozen=True)
@@ -69,13 +74,14 @@ def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -
     """Extract, repair and write the tables of PDFs; gives the manifest and the unreadable files."""
     raw_tables = materialize(extract_tables(files, options.decoder, options.settings, options.pages))
     without_tables = files.where(is_pdf_name()).select("doc_id").join(raw_tables.select("doc_id").distinct(), "doc_id", "anti")
-    parts = both_csv_files(as_fragments(raw_tables.where(is_fragment())), options.repair)
+    parts = both_csv_files(as_fragments(raw_tables.where(is_fragment())), options.repair, options.merge_across_pages)
     manifest = write_files(parts.unionByName(csv_files.empty_combined_files(without_tables)), folder)
     return manifest, rejected_rows(raw_tables).selectExpr("doc_id", "ifnull(error, problem) AS reason")
 
 
-def both_csv_files(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
+def both_csv_files(fragments: DataFrame, options: RepairOptions, merge_across_pages: bool = False) -> DataFrame:
     """The table files and combined files of fragments, which are repaired and rendered once for both."""
-    rendered = materialize(csv_files.render_records(repair_tables(fragments, options)))
-    tables = csv_files.table_files(rendered).drop("page", "table_no")
-    return tables.unionByName(csv_files.combined_files(rendered).drop("n_cols"))
+    tables = repair_tables(fragments, options)
+    rendered = materialize(csv_files.render_records(with_outline(tables) if merge_across_pages else tables))
+    single = csv_files.stitched_files(chain_outlines(rendered)) if merge_across_pages else csv_files.table_files(rendered)
+    return single.select(csv_files.PART_COLUMNS).union(csv_files.combined_files(rendered).select(csv_files.PART_COLUMNS))

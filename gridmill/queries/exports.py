@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmill.operators import catalog, combining
 from gridmill.operators.headers import first_row_tables
-from gridmill.operators.stitching import chain_tables
+from gridmill.operators.stitching import chain_outlines, with_outline
 from gridmill.queries.inputs import fragments, output_folder, repaired
 from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY, RECORD_KEY
 from gridmill.sinks import catalog as catalog_sink
@@ -37,7 +37,8 @@ def write_combined_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 def write_stitched_csvs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each page-spanning table as one CSV file, and list the files as read back."""
-    files = csv_files.stitched_files(chain_tables(repaired(spark, data_dir)))
+    rendered = materialize(csv_files.render_records(with_outline(repaired(spark, data_dir))))
+    files = csv_files.stitched_files(chain_outlines(rendered))
     return _written(files, output).select(*LOGICAL_TABLE_KEY, "file_name", "n_records", "csv_text")
 
 

@@ -16,13 +16,14 @@ from gridmill.operators.blocks import BLOCK_KEY, page_block, per_block
 from gridmill.operators.combining import document_widths
 from gridmill.schemas import FRAGMENT_KEY
 
-# The columns that the manifests of table files and of combined files have in common.
+# What all kinds of file have in common, before and after they are written.
+PART_COLUMNS = ["doc_id", "file_name", "kind", "part", "n_records", "text"]
 MANIFEST = "doc_id string, file_name string, kind string, n_records bigint, path string, size_bytes bigint"
 
 
 def render_records(tables: DataFrame) -> DataFrame:
-    """Reduce repaired tables to their key, ``labels`` and ``rendered`` records, which every file is made of."""
-    return tables.select(*FRAGMENT_KEY, "labels", _rendered().alias("rendered"))
+    """Replace the ``records`` of repaired tables by their ``rendered`` fields, which every file is made of."""
+    return tables.withColumn("rendered", _rendered()).drop("records")
 
 
 def table_files(rendered: DataFrame) -> DataFrame:
@@ -68,17 +69,16 @@ def empty_combined_files(documents: DataFrame) -> DataFrame:
 
 
 def stitched_files(chained: DataFrame) -> DataFrame:
-    """One file per logical table of ``chain_tables``, named after its first fragment."""
+    """One file per logical table of rendered and chained fragments, named after its first fragment."""
     lines = _lines("page", skipped="n_dropped")
-    pieces = _gather(
-        chained.withColumn("rendered", _rendered()), lines, "logical_table", "first_page", "first_table_no", "labels"
-    )
+    pieces = _gather(chained, lines, "logical_table", "first_page", "first_table_no", "labels")
     # A table that reaches the last page of a block may go on in the next one.
     is_last = F.col("block") == page_block("piece_end + 1L")
     return pieces.select(
         "doc_id",
         "logical_table",
         table_file_name("doc_id", "first_page", "first_table_no").alias("file_name"),
+        F.lit("table").alias("kind"),
         *_piece_columns(_labelled_header(), is_last),
     )
 

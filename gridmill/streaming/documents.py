@@ -5,13 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmill.filesystem import Folder
 from gridmill.options import RepairOptions
 from gridmill.plans.export import ExportOptions, write_document_csvs
 from gridmill.plans.reissues import PublishedRecords
 from gridmill.sinks.csv_files import MANIFEST
 from gridmill.sinks.stored_table import StoredTable
 from gridmill.sources.folder import watch_folder
-from gridmill.streaming.job import StreamJob
+from gridmill.streaming.job import StreamJob, await_all
 
 
 class ExportStream(StreamJob):
@@ -38,7 +39,11 @@ class ExportStream(StreamJob):
 
     def watch(self, drop_folder: str, options: ExportOptions = ExportOptions()) -> list[StreamingQuery]:
         """Start on the files that are, or later appear, in a folder and its subfolders."""
-        return self.start(watch_folder(self.spark, drop_folder, f"{self.location}/checkpoints/seen"), options)
+        files = watch_folder(self.spark, drop_folder, f"{self.location}/checkpoints/seen")
+        if not self.interval and Folder.at(self.spark, self.location).exists("checkpoints"):
+            # Spark gives a Python source one batch per start, which after a crash goes to the replay.
+            await_all(self.start(files, options))
+        return self.start(files, options)
 
     def start(self, files: DataFrame, options: ExportOptions = ExportOptions()) -> list[StreamingQuery]:
         """Start on any stream that delivers each ``doc_id`` once, with its ``file_bytes``."""

@@ -19,10 +19,11 @@ class StreamJob:
     def __init__(self, spark: SparkSession, location: str, interval: str | None = None):
         self.spark = spark
         self.location = location
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self.interval = interval
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        return stream.writeStream.option("checkpointLocation", f"{self.location}/checkpoints/{name}").trigger(**self._trigger)
+        writer = stream.writeStream.option("checkpointLocation", f"{self.location}/checkpoints/{name}")
+        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
     def _for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"

@@ -35,3 +35,11 @@ def write_corpus(folder, **tables):
     for name in INPUT_TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def write_files(folder, contents):
+    """Write files by relative path; no content gives an empty file."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content or b"")
+    return str(folder)

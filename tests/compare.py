@@ -21,8 +21,13 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def assert_same(found, expected):
+    """Assert that two collections hold the same rows, repeats included."""
+    found, expected = Counter(map(plain, found)), Counter(map(plain, expected))
+    surplus, missing = (sorted(rows, key=repr) for rows in (found - expected, expected - found))
+    assert found == expected, f"{len(surplus)} unexpected: {surplus[:2]}; {len(missing)} missing: {missing[:2]}"
+
+
 def assert_rows(frame, expected):
-    """Assert that a DataFrame has exactly the expected rows, repeats included."""
-    found, wanted = Counter(map(plain, rows_of(frame))), Counter(map(plain, expected))
-    surplus, missing = (sorted(rows, key=repr) for rows in (found - wanted, wanted - found))
-    assert not (surplus or missing), f"{len(surplus)} unexpected, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
+    """Assert that a DataFrame has exactly the expected rows."""
+    assert_same(rows_of(frame), expected)
