@@ -24,7 +24,11 @@ _EXACT_AS_DOUBLE = 1e11
 def parse_amounts(tables: DataFrame) -> DataFrame:
     """One row per cell that is an amount, with its origin, ``label`` and exact ``amount``."""
     cell = F.col("cell")
-    return labelled_cells(tables).where(is_amount(cell)).select(*RECORD_KEY, "col_idx", "label", amount_value(cell).alias("amount"))
+    return (
+        labelled_cells(tables)
+        .where(is_amount(cell))
+        .select(*RECORD_KEY, "col_idx", "label", amount_value(cell).alias("amount"))
+    )
 
 
 def reconcile_totals(tables: DataFrame) -> DataFrame:
@@ -37,8 +41,12 @@ def reconcile_totals(tables: DataFrame) -> DataFrame:
     def is_total(row: Column) -> Column:
         return F.coalesce(F.lower(F.get(row, 0)).isin(*TOTAL_WORDS), F.lit(False))
 
-    chained = chain_tables(tables, sums={"totals_before": count_where("records", is_total)})
-    rows = stitched_records(chained, "totals_before", "block").drop("labels").withColumn("is_total", is_total(F.col("cells")))
+    chained = chain_tables(tables, sums={"totals_before": lambda records: count_where(records, is_total)})
+    rows = (
+        stitched_records(chained, "totals_before", "block")
+        .drop("labels")
+        .withColumn("is_total", is_total(F.col("cells")))
+    )
     cells = rows.withColumn("span", F.col("totals_before") + F.count_if("is_total").over(rows_above())).select(
         *LOGICAL_TABLE_KEY, "logical_row", "span", "is_total", F.posexplode("cells").alias("col_idx", "cell")
     )
@@ -54,7 +62,9 @@ def reconcile_totals(tables: DataFrame) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(amounts: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 2_000) -> DataFrame:
+def approx_amount_quantiles(
+    amounts: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 2_000
+) -> DataFrame:
     """Count, range and estimated quantiles of the ``parse_amounts`` under each lower-case label.
 
     Every estimate is one of the label's amounts, with a rank that is off by about ``1 / accuracy`` of

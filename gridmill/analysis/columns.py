@@ -49,7 +49,8 @@ def approx_column_cardinality(tables: DataFrame, sketch_bits: int = 13) -> DataF
 
     values = tables.select(F.inline(bind("records", columns))).selectExpr("label", "explode(values) AS value")
     return values.groupBy("label").agg(
-        F.count("*").alias("n_values"), F.hll_sketch_estimate(F.hll_sketch_agg("value", sketch_bits)).alias("approx_distinct")
+        F.count("*").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", sketch_bits)).alias("approx_distinct"),
     )
 
 

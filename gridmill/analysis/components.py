@@ -31,7 +31,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of these."""
     attached = edges.join(_least_neighbour(edges), "node").selectExpr(
-        "if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour", "moved OR neighbour != lowest AS moved"
+        "if(neighbour = lowest, node, neighbour) AS node",
+        "lowest AS neighbour",
+        "moved OR neighbour != lowest AS moved",
     )
     return attached.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
 

@@ -52,11 +52,17 @@ def _with_win_rank(themes: DataFrame) -> DataFrame:
         .count()
         .selectExpr("*", f"floor(sign(net_win) * log1p(abs(net_win)) * {_BANDS_PER_E}) AS band")
     )
-    in_band = F.sum("count").over(Window.partitionBy("report_month", "band").orderBy(F.desc("net_win")).rowsBetween(*above))
+    in_band = F.sum("count").over(
+        Window.partitionBy("report_month", "band").orderBy(F.desc("net_win")).rowsBetween(*above)
+    )
     in_month = F.sum("size").over(Window.partitionBy("report_month").orderBy(F.desc("band")).rowsBetween(*above))
     # Inside a struct, the null month is a join key like any other.
     month = F.struct("report_month").alias("month")
-    bands = wins.groupBy("report_month", "band").agg(F.sum("count").alias("size")).select(month, "band", in_month.alias("offset"))
+    bands = (
+        wins.groupBy("report_month", "band")
+        .agg(F.sum("count").alias("size"))
+        .select(month, "band", in_month.alias("offset"))
+    )
     ranks = (
         wins.select(month, "band", "net_win", in_band.alias("ahead"))
         .join(bands, ["month", "band"])

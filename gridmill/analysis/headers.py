@@ -16,9 +16,13 @@ _SOURCE = ["sender_id", "series"]
 
 def schema_census(tables: DataFrame) -> DataFrame:
     """Every distinct printed header, in lower case, with the fragments, documents and records under it."""
-    headers = tables.where("has_header").select("doc_id", lower_labels("labels").alias("labels"), F.size("records").alias("height"))
+    headers = tables.where("has_header").select(
+        "doc_id", lower_labels("labels").alias("labels"), F.size("records").alias("height")
+    )
     return headers.groupBy("labels").agg(
-        F.expr("count(*) AS n_fragments"), F.expr("count(DISTINCT doc_id) AS n_docs"), F.expr("sum(height) AS n_records")
+        F.expr("count(*) AS n_fragments"),
+        F.expr("count(DISTINCT doc_id) AS n_docs"),
+        F.expr("sum(height) AS n_records"),
     )
 
 
@@ -57,7 +61,9 @@ def schema_families(tables: DataFrame, min_labels: int = MIN_FAMILY_LABELS) -> D
     ).where("size(label_set) > 0")
     # The identifiers are arbitrary; storing them is what makes them stable.
     sets = materialize(
-        members.groupBy("label_set").agg(F.min(F.struct(*FRAGMENT_KEY)).alias("first")).withColumn("node", F.monotonically_increasing_id())
+        members.groupBy("label_set")
+        .agg(F.min(F.struct(*FRAGMENT_KEY)).alias("first"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     reduced = sets.where(F.size("label_set") > min_labels).select(
         F.col("node").alias("larger"),
@@ -65,7 +71,9 @@ def schema_families(tables: DataFrame, min_labels: int = MIN_FAMILY_LABELS) -> D
     )
     roots = connected_components(reduced.join(sets, "label_set").select("larger", "node"))
     placed = sets.join(roots, "node", "left").selectExpr("label_set", "first", "ifnull(root, node) AS family")
-    families = placed.groupBy("family").agg(F.min("first").alias("head"), F.count("*").alias("n_sets")).hint("rebalance")
+    families = (
+        placed.groupBy("family").agg(F.min("first").alias("head"), F.count("*").alias("n_sets")).hint("rebalance")
+    )
     return members.join(placed.join(families, "family"), "label_set").selectExpr(
         *FRAGMENT_KEY, *(f"head.{name} AS family_{name}" for name in FRAGMENT_KEY), "n_sets"
     )

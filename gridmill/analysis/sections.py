@@ -1,6 +1,6 @@
 """Section titles: which records stand under them, and which are common in a corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.titles import row_title
@@ -11,11 +11,18 @@ from gridmill.schemas import LOGICAL_TABLE_KEY
 
 def section_records(tables: DataFrame) -> DataFrame:
     """Every stitched record that is no title, with the ``section`` it stands under on whatever page."""
-    titles = F.array_compact(F.transform("records", row_title))
+
+    def titles(records: Column) -> Column:
+        return F.array_compact(F.transform(records, row_title))
+
     chained = chain_tables(
-        tables, sums={"titles_before": F.size(titles)}, latest={"title_before": F.try_element_at(titles, F.lit(-1))}
+        tables,
+        sums={"titles_before": lambda records: F.size(titles(records))},
+        latest={"title_before": lambda records: F.try_element_at(titles(records), F.lit(-1))},
+    )
+    rows = stitched_records(chained, "titles_before", "title_before", "block").withColumn(
+        "title", row_title(F.col("cells"))
     )
-    rows = stitched_records(chained, "titles_before", "title_before", "block").withColumn("title", row_title(F.col("cells")))
     placed = rows.withColumns(
         {
             "section_no": F.col("titles_before") + F.count("title").over(rows_above()),

@@ -122,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, *parents: argparse.ArgumentParser, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__
+        )
         if names:
             added.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
         added.add_argument("input", metavar="INPUT")

@@ -42,7 +42,9 @@ def list_cells(pages: DataFrame) -> DataFrame:
 def list_tables(pages: DataFrame) -> DataFrame:
     """One row per table of ``group_cells``, with its box and size."""
     tables = pages.select(*PAGE_KEY, F.inline_outer("tables")).where("table_no IS NOT NULL")
-    return tables.selectExpr(*PAGE_KEY, "table_no", "bbox.*", "n_cells", "size(rows) AS n_rows", "size(columns) AS n_cols")
+    return tables.selectExpr(
+        *PAGE_KEY, "table_no", "bbox.*", "n_cells", "size(rows) AS n_rows", "size(columns) AS n_cols"
+    )
 
 
 @cache
@@ -97,7 +99,9 @@ def _rectangles_under(top: Column, verticals: Column, horizontals: Column) -> Co
                 return F.filter(lower, lambda rule: last.isNull() | (rule["pos"] <= last["pos"]))
 
             nearest = F.slice(lower, 1, 1)
-            bottoms = F.when(F.forall(nearest, closes_all), nearest).otherwise(bind(first_where(lower, closes_all), down_to))
+            bottoms = F.when(F.forall(nearest, closes_all), nearest).otherwise(
+                bind(first_where(lower, closes_all), down_to)
+            )
             return F.flatten(F.transform(bottoms, lambda bottom: _rectangles_between(top, bottom, sides)))
 
         def is_under(rule: Column) -> Column:

@@ -30,7 +30,9 @@ def as_edge(segment: Column) -> Column:
 
 def ruling_edges(segments: DataFrame) -> DataFrame:
     """One row per distinct edge of a page, with the number of segments that drew it."""
-    edges = segments.select(*PAGE_KEY, _edge_of_row().alias("edge")).where("edge IS NOT NULL").select(*PAGE_KEY, "edge.*")
+    edges = (
+        segments.select(*PAGE_KEY, _edge_of_row().alias("edge")).where("edge IS NOT NULL").select(*PAGE_KEY, "edge.*")
+    )
     return edges.groupBy(edges.columns).agg(F.count("*").alias("n_segments"))
 
 
@@ -57,7 +59,9 @@ def join_edges(
 def list_snapped_edges(pages: DataFrame) -> DataFrame:
     """One row per edge of ``snap_edges``: its ``raw_pos``, and the number and ``pos`` of its cluster."""
     edges = _by_axis(pages, "clusters").selectExpr("*", "explode(item.edges) AS edge")
-    return edges.selectExpr(*PAGE_KEY, "axis", "edge.pos AS raw_pos", "edge.lo", "edge.hi", "number AS cluster_no", "item.pos")
+    return edges.selectExpr(
+        *PAGE_KEY, "axis", "edge.pos AS raw_pos", "edge.lo", "edge.hi", "number AS cluster_no", "item.pos"
+    )
 
 
 def list_rules(pages: DataFrame) -> DataFrame:

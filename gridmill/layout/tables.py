@@ -43,7 +43,9 @@ def with_ruled_tables(pages: DataFrame, settings: DetectionSettings = DetectionS
     return group_cells(find_cells(rules, settings.intersection_tolerance))
 
 
-def detect_tables(pages: DataFrame, settings: DetectionSettings = DetectionSettings(), strategy: str = "lines") -> DataFrame:
+def detect_tables(
+    pages: DataFrame, settings: DetectionSettings = DetectionSettings(), strategy: str = "lines"
+) -> DataFrame:
     """One fragment per table found on pages: its ``table_no``, ``strategy``, ``bbox`` and ``cell_rows``."""
     return detect_tables_outer(pages, settings, strategy).where("table_no IS NOT NULL")
 
@@ -61,7 +63,9 @@ def detect_tables_outer(pages: DataFrame, settings: DetectionSettings, strategy:
     return with_ruled_tables(pages, settings).select(*kept, F.inline_outer(found))
 
 
-def table_captions(pages: DataFrame, settings: DetectionSettings = DetectionSettings(), height: float = CAPTION_HEIGHT) -> DataFrame:
+def table_captions(
+    pages: DataFrame, settings: DetectionSettings = DetectionSettings(), height: float = CAPTION_HEIGHT
+) -> DataFrame:
     """The text printed just above each ruled table, outside any cell."""
 
     def captions(loose_words: Column) -> Column:
@@ -93,7 +97,12 @@ def _sorted_marks() -> dict[str, Column]:
 def _ruled_fragments(tolerance: float) -> Column:
     def fragments(texts: Column) -> Column:
         def fragment(table: Column) -> Column:
-            return record(table_no=table["table_no"], strategy="lines", bbox=table["bbox"], cell_rows=text.ruled_grid(table, texts))
+            return record(
+                table_no=table["table_no"],
+                strategy="lines",
+                bbox=table["bbox"],
+                cell_rows=text.ruled_grid(table, texts),
+            )
 
         return F.transform("tables", fragment)
 
@@ -103,7 +112,9 @@ def _ruled_fragments(tolerance: float) -> Column:
 @cache
 def _unruled_fragments(tolerance: float) -> Column:
     def fragments(words: Column) -> Column:
-        whole_page = record(table_no=1, strategy="text", bbox=enclosing_box(words), cell_rows=text.unruled_grid(words, tolerance))
+        whole_page = record(
+            table_no=1, strategy="text", bbox=enclosing_box(words), cell_rows=text.unruled_grid(words, tolerance)
+        )
         return F.when(F.size(words) > 0, F.array(whole_page))
 
     return bind(text.upright("words"), fragments)

@@ -68,7 +68,12 @@ class Classifier:
             F.get(F.lit(weights), index).alias("weight"),
         )
         tree = DecisionTreeClassifier(
-            featuresCol="vector", weightCol="weight", maxDepth=self.max_depth, minInstancesPerNode=3, impurity="entropy", seed=0
+            featuresCol="vector",
+            weightCol="weight",
+            maxDepth=self.max_depth,
+            minInstancesPerNode=3,
+            impurity="entropy",
+            seed=0,
         )
         tree.fit(training).save(f"{self.folder}/model")
         return True
@@ -86,7 +91,9 @@ class Classifier:
     def report(self, scored: DataFrame) -> DataFrame:
         """Save and log, per class, how many examples of held-out documents were predicted rightly."""
         held_out = scored.where(F.isnotnull("known") & is_held_out())
-        quality = held_out.groupBy("known").agg(F.expr("count(*) AS n_examples"), F.expr("count_if(predicted = known) AS n_right"))
+        quality = held_out.groupBy("known").agg(
+            F.expr("count(*) AS n_examples"), F.expr("count_if(predicted = known) AS n_right")
+        )
         saved = write_table(quality, f"{self.folder}/quality")
         for name, n_examples, n_right in saved.collect():
             logger.info("held out: %d of %d right for %r", n_right, n_examples, name)

@@ -35,7 +35,9 @@ def learn_column_labels(tables: DataFrame, folder: str) -> DataFrame:
     scored = Classifier(COLUMN_LABELS, folder, balanced=True).learn(examples)
     if scored is None:
         scored = examples.withColumns({"predicted": F.lit("other"), "confidence": F.lit(0.0)})
-    return scored.selectExpr(*FRAGMENT_KEY, "col_idx", "known AS known_label", "predicted AS predicted_label", "confidence")
+    return scored.selectExpr(
+        *FRAGMENT_KEY, "col_idx", "known AS known_label", "predicted AS predicted_label", "confidence"
+    )
 
 
 @cache

@@ -64,13 +64,17 @@ def learn_header_rows(cleaned: DataFrame, reviews: DataFrame, folder: str) -> Da
     The model, saved in ``folder`` with its held-out quality, is used only if it agrees with the
     reviews at least as often as the rule and a constant answer do; otherwise the best of those is.
     """
-    first_rows = reviewed_roles(reviews.where("row_idx = 0")).selectExpr(*FRAGMENT_KEY, "if(known = 'header', known, 'other') AS known")
+    first_rows = reviewed_roles(reviews.where("row_idx = 0")).selectExpr(
+        *FRAGMENT_KEY, "if(known = 'header', known, 'other') AS known"
+    )
     examples = materialize(header_examples(cleaned).join(first_rows, FRAGMENT_KEY, "left"))
     scored = Classifier(("header", "other"), folder, max_depth=6).learn(examples)
     probability = "double(rule_header)"
     if scored is not None:
         contenders = ["probabilities[0]", probability, "1D", "0D"]
-        agreement = scored.selectExpr(*(f"count_if(({answer} >= 0.5) = (known = 'header'))" for answer in contenders)).first()
+        agreement = scored.selectExpr(
+            *(f"count_if(({answer} >= 0.5) = (known = 'header'))" for answer in contenders)
+        ).first()
         examples, probability = scored, contenders[agreement.index(max(agreement))]
     return examples.selectExpr(
         *FRAGMENT_KEY,

@@ -25,6 +25,9 @@ _LABEL = ["series", "label"]
 _ASPECT_WEIGHTS = {"values": 0.5, "left": 0.25, "right": 0.25}
 _SPELLING_BONUS = 0.25
 
+# From a value to its shape: words and digits become symbols, signs go, and thousands are not counted.
+_SHAPE_STEPS = ((r"\p{L}+", "a"), (r"\p{Nd}", "9"), (r"^[-−(]?[$£€]? ?|\)$", ""), (r"(?<!9)9++(?:,999)++", "9,9"))
+
 
 def match_label_synonyms(
     tables: DataFrame, register: DataFrame, min_similarity: float = 0.75, min_share: float = 0.05, min_docs: int = 2
@@ -83,7 +86,7 @@ def _typical_shape(values: Column) -> Column:
     """The commonest shape among values: ``a a`` for two words, ``a-999`` for a code, ``9,9.99`` for money."""
 
     def shape(value: Column) -> Column:
-        for pattern, symbol in ((r"\p{L}+", "a"), (r"\p{Nd}", "9"), (r"^[-−(]?[$£€]? ?|\)$", ""), (r"9+(,999)+", "9,9")):
+        for pattern, symbol in _SHAPE_STEPS:
             value = F.regexp_replace(value, pattern, symbol)
         return value
 
@@ -97,9 +100,15 @@ def _label_usage(columns: DataFrame, min_share: float, min_docs: int) -> DataFra
     counts = (
         columns.where(~is_positional(F.col("label")) & F.col("label").rlike(r"\p{L}"))
         .groupBy(_LABEL)
-        .agg(F.expr("count(DISTINCT sender_id) AS n_senders"), F.expr("count(DISTINCT doc_id) AS n_docs"), F.expr("count(*) AS n_tables"))
+        .agg(
+            F.expr("count(DISTINCT sender_id) AS n_senders"),
+            F.expr("count(DISTINCT doc_id) AS n_docs"),
+            F.expr("count(*) AS n_tables"),
+        )
+    )
+    series_sizes = (
+        columns.where("position = 0").groupBy("series").agg(F.count("*").alias("series_size")).hint("rebalance")
     )
-    series_sizes = columns.where("position = 0").groupBy("series").agg(F.count("*").alias("series_size")).hint("rebalance")
     return materialize(
         counts.where(F.col("n_docs") >= min_docs)
         .join(series_sizes, "series")
@@ -111,7 +120,9 @@ def _label_usage(columns: DataFrame, min_share: float, min_docs: int) -> DataFra
 def _best_matches(columns: DataFrame, labels: DataFrame) -> DataFrame:
     """For each label's ``usage``, the most similar established and more used ``match_usage``."""
     aspects = list(_ASPECT_WEIGHTS)
-    weight = F.element_at(F.create_map(*(F.lit(part) for item in _ASPECT_WEIGHTS.items() for part in item)), F.col("aspect"))
+    weight = F.element_at(
+        F.create_map(*(F.lit(part) for item in _ASPECT_WEIGHTS.items() for part in item)), F.col("aspect")
+    )
     # With square roots of shares, the dot product of two profiles is their Bhattacharyya coefficient.
     profiles = (
         columns.unpivot(_LABEL, aspects, "aspect", "shape")
@@ -120,7 +131,9 @@ def _best_matches(columns: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, _LABEL)
         .withColumn("loading", F.sqrt(weight * F.col("count") / F.col("n_tables")))
     )
-    established = profiles.where("established").selectExpr("series", "aspect", "shape", "usage AS match_usage", "loading AS match_loading")
+    established = profiles.where("established").selectExpr(
+        "series", "aspect", "shape", "usage AS match_usage", "loading AS match_loading"
+    )
     alike = (
         profiles.join(established, ["series", "aspect", "shape"])
         .where("match_usage < usage")
@@ -133,5 +146,8 @@ def _best_matches(columns: DataFrame, labels: DataFrame) -> DataFrame:
         alike.join(side_by_side, [*_LABEL, "other"], "anti")
         .selectExpr("*", f"round(overlap + (1 - overlap) * {_SPELLING_BONUS} * ({spelling}), 6) AS similarity")
         .groupBy("usage")
-        .agg(F.expr("min_by(match_usage, (-similarity, match_usage)) AS match_usage"), F.expr("max(similarity) AS similarity"))
+        .agg(
+            F.expr("min_by(match_usage, (-similarity, match_usage)) AS match_usage"),
+            F.expr("max(similarity) AS similarity"),
+        )
     )

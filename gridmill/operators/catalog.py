@@ -31,7 +31,11 @@ def table_catalog(fragments: DataFrame, options: RepairOptions = RepairOptions()
 def fragment_sizes(raw_tables: DataFrame) -> DataFrame:
     """Each fragment's ``n_rows`` and ``n_cols`` as decoded. Only the sizes are shuffled, not the grids."""
     height = F.size(or_empty("cell_rows"))
-    return raw_tables.where(is_fragment()).select(*FRAGMENT_KEY, height.alias("n_rows"), grid_width().alias("n_cols")).distinct()
+    return (
+        raw_tables.where(is_fragment())
+        .select(*FRAGMENT_KEY, height.alias("n_rows"), grid_width().alias("n_cols"))
+        .distinct()
+    )
 
 
 def table_widths(raw_tables: DataFrame) -> DataFrame:
@@ -48,14 +52,19 @@ def output_names(raw_tables: DataFrame) -> DataFrame:
     )
     names = raw_tables.where(is_fragment()).select("doc_id", F.inline(files)).distinct()
     clashes = names.groupBy("file_name").agg(F.count("*").alias("n_docs")).where("n_docs > 1").hint("rebalance")
-    return names.join(clashes, "file_name", "left").selectExpr("doc_id", "file_name", "kind", "ifnull(n_docs, 1) AS n_docs")
+    return names.join(clashes, "file_name", "left").selectExpr(
+        "doc_id", "file_name", "kind", "ifnull(n_docs, 1) AS n_docs"
+    )
 
 
 def count_tables(raw_tables: DataFrame, register: DataFrame) -> DataFrame:
     """Tables, pages and widest row of every document that is registered or was decoded."""
     # Reduce the grids to their widths before the shuffle that removes repeated deliveries.
     deliveries = raw_tables.select(
-        *FRAGMENT_KEY, is_fragment().alias("sound"), F.isnotnull("decode_error").alias("failed"), grid_width().alias("width")
+        *FRAGMENT_KEY,
+        is_fragment().alias("sound"),
+        F.isnotnull("decode_error").alias("failed"),
+        grid_width().alias("width"),
     ).distinct()
     decoded = deliveries.groupBy("doc_id").agg(
         F.expr("count_if(sound) AS n_tables"),
@@ -69,5 +78,7 @@ def count_tables(raw_tables: DataFrame, register: DataFrame) -> DataFrame:
 
 def preview_tables(tables: DataFrame, rows: int = 5) -> DataFrame:
     """The first ``rows`` records of every repaired table, with the number of all its records."""
-    shortened = tables.withColumns({"n_records": F.size("records").cast("bigint"), "records": F.slice("records", 1, rows)})
+    shortened = tables.withColumns(
+        {"n_records": F.size("records").cast("bigint"), "records": F.slice("records", 1, rows)}
+    )
     return to_records(shortened, "n_records")

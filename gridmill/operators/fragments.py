@@ -9,8 +9,8 @@ from gridmill.schemas import FRAGMENT_KEY, RAW_TABLE_COLUMNS, RECORD_KEY
 
 
 def is_fragment() -> Column:
-    """Whether a row of decoder output is a table: it has a position and no error."""
-    return F.expr("page IS NOT NULL AND table_no IS NOT NULL AND decode_error IS NULL")
+    """Whether a row of decoder output is a table: it has a whole key and no error."""
+    return F.expr("doc_id IS NOT NULL AND page IS NOT NULL AND table_no IS NOT NULL AND decode_error IS NULL")
 
 
 def rejection() -> Column:

@@ -142,7 +142,8 @@ def _title_pieces(rows: Column, titles: Column) -> Column:
 
             return F.transform(cuts, piece)
 
-        return bind(F.zip_with(rows, cuts, lambda row, cut: F.when(cut.isNull(), row).otherwise(_what_stays(row, cut))), around)
+        trimmed = F.zip_with(rows, cuts, lambda row, cut: F.when(cut.isNull(), row).otherwise(_what_stays(row, cut)))
+        return bind(trimmed, around)
 
     return bind(F.transform(rows, row_cut), pieces)
 

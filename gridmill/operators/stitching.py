@@ -1,6 +1,6 @@
 """Joining the fragments of a table that runs over several pages into one *logical table*."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +13,8 @@ from gridmill.operators.fragments import explode_positions, to_records
 from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY, RECORD_KEY
 from gridmill.workspace import materialize
 
+Measure = Callable[[Column], Column]
+
 # All that linking needs to know about a repaired fragment.
 OUTLINE = (
     "doc_id string, page int, table_no int, labels array<string>, near_top boolean, near_bottom boolean, "
@@ -29,11 +31,23 @@ def chain_tables(
     tables: DataFrame,
     margin: float = PAGE_MARGIN,
     only_if: Column | None = None,
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
+    sums: Mapping[str, Measure] | None = None,
+    latest: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
-    """Compute the repaired ``tables`` once and place each in its logical table; see ``chain_outlines``."""
-    return chain_outlines(materialize(with_outline(tables, margin)), only_if, sums, latest)
+    """Compute the repaired ``tables`` once and place each in its logical table; see ``chain_outlines``.
+
+    The measures in ``sums`` and ``latest`` are taken of each fragment's records. That happens up front,
+    with and without a header that may get dropped, so that carrying them along reads no records.
+    """
+    sums, latest = sums or {}, latest or {}
+    versions = F.expr("if(repeats_header, array(records, slice(records, 2, size(records))), array(records))")
+    measured = {f"own_{name}": F.transform(versions, measure) for name, measure in {**sums, **latest}.items()}
+
+    def applicable(names: Iterable[str]) -> dict[str, Column]:
+        return {name: F.get(f"own_{name}", "n_dropped") for name in names}
+
+    outlines = materialize(with_outline(tables, margin).withColumns(measured))
+    return chain_outlines(outlines, only_if, applicable(sums), applicable(latest)).drop(*measured)
 
 
 def with_outline(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:

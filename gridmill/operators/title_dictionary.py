@@ -11,6 +11,7 @@ from gridmill.functions.titles import ends_with_title, follows_space, text_befor
 from gridmill.operators.blocks import join_by_document
 from gridmill.operators.fragments import grid_rows
 from gridmill.schemas import FRAGMENT_KEY
+from gridmill.workspace import materialize
 
 _CELL_KEY = [*FRAGMENT_KEY, "row_idx", "col_idx"]
 
@@ -49,7 +50,7 @@ def match_document_titles(cleaned: DataFrame) -> DataFrame:
     just those endings that are as long as one of the document's titles, and an equi-join looks
     them up. The set of lengths stays small however many titles there are.
     """
-    titles = stand_alone_titles(cleaned).groupBy("doc_id", "title").agg(F.min("page").alias("title_page"))
+    titles = materialize(stand_alone_titles(cleaned).groupBy("doc_id", "title").agg(F.min("page").alias("title_page")))
     lengths = titles.groupBy("doc_id").agg(F.collect_set(F.length("title")).alias("lengths"))
 
     cell = F.col("cell")
@@ -60,7 +61,7 @@ def match_document_titles(cleaned: DataFrame) -> DataFrame:
     )
     match = F.struct(text_before(cell, F.col("title")).alias("prefix"), "title", "title_page")
     return (
-        endings.join(titles.hint("rebalance"), ["doc_id", "title"])
+        endings.join(titles, ["doc_id", "title"])
         .groupBy(_CELL_KEY)
         .agg(F.max_by(match, F.length("title")).alias("longest"))
         .select(*_CELL_KEY, "longest.*")

@@ -20,7 +20,9 @@ def validate_fragments(raw_tables: DataFrame, register: DataFrame) -> DataFrame:
     problems = F.when(is_fragment(), _table_problems()).otherwise(F.array(rejection()))
     found = as_fragments(raw_tables).select(*FRAGMENT_KEY, F.explode(problems).alias("problem"))
     keys = raw_tables.where(is_fragment()).select(*FRAGMENT_KEY)
-    unregistered = join_by_document(keys, register.select("doc_id"), "anti").withColumn("problem", F.lit("unregistered"))
+    unregistered = join_by_document(keys, register.select("doc_id"), "anti").withColumn(
+        "problem", F.lit("unregistered")
+    )
     return found.unionByName(unregistered).distinct()
 
 

@@ -46,7 +46,9 @@ class ExportRun:
     quarantine: DataFrame
 
 
-def export_corpus(spark: SparkSession, input_folder: str, output_folder: str, options: ExportOptions = ExportOptions()) -> ExportRun:
+def export_corpus(
+    spark: SparkSession, input_folder: str, output_folder: str, options: ExportOptions = ExportOptions()
+) -> ExportRun:
     """Export every PDF in ``input_folder`` and its subfolders; see ``export_documents``."""
     started_at = datetime.now(UTC)
     return export_documents(read_folder(spark, input_folder), output_folder, options, started_at)
@@ -65,7 +67,9 @@ def export_documents(
         raise FileExistsError(f"another run already uses {stamp} in {output_folder}")
     folder = f"{output_folder}/{stamp}"
     manifest, unreadable = write_document_csvs(files, folder, options)
-    run = ExportRun(folder, write_table(manifest, f"{folder}/manifest"), write_table(unreadable, f"{folder}/quarantine"))
+    run = ExportRun(
+        folder, write_table(manifest, f"{folder}/manifest"), write_table(unreadable, f"{folder}/quarantine")
+    )
     logger.info("exported to %s", folder)
     return run
 
@@ -73,7 +77,9 @@ def export_documents(
 def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -> tuple[DataFrame, DataFrame]:
     """Extract, repair and write the tables of PDFs; gives the manifest and the unreadable files."""
     raw_tables = materialize(extract_tables(files, options.decoder, options.settings, options.pages))
-    without_tables = files.where(is_pdf_name()).select("doc_id").join(raw_tables.select("doc_id").distinct(), "doc_id", "anti")
+    without_tables = (
+        files.where(is_pdf_name()).select("doc_id").join(raw_tables.select("doc_id").distinct(), "doc_id", "anti")
+    )
     parts = both_csv_files(as_fragments(raw_tables.where(is_fragment())), options.repair, options.merge_across_pages)
     manifest = write_files(parts.unionByName(csv_files.empty_combined_files(without_tables)), folder)
     return manifest, rejected_rows(raw_tables).selectExpr("doc_id", "ifnull(error, problem) AS reason")
@@ -83,5 +89,9 @@ def both_csv_files(fragments: DataFrame, options: RepairOptions, merge_across_pa
     """The table files and combined files of fragments, which are repaired and rendered once for both."""
     tables = repair_tables(fragments, options)
     rendered = materialize(csv_files.render_records(with_outline(tables) if merge_across_pages else tables))
-    single = csv_files.stitched_files(chain_outlines(rendered)) if merge_across_pages else csv_files.table_files(rendered)
-    return single.select(csv_files.PART_COLUMNS).union(csv_files.combined_files(rendered).select(csv_files.PART_COLUMNS))
+    single = (
+        csv_files.stitched_files(chain_outlines(rendered)) if merge_across_pages else csv_files.table_files(rendered)
+    )
+    return single.select(csv_files.PART_COLUMNS).union(
+        csv_files.combined_files(rendered).select(csv_files.PART_COLUMNS)
+    )

@@ -21,7 +21,10 @@ Decoder = str | Backend
 
 
 def extract_tables(
-    files: DataFrame, decoder: Decoder = "lines", settings: DetectionSettings | Settings | None = None, pages: str | None = None
+    files: DataFrame,
+    decoder: Decoder = "lines",
+    settings: DetectionSettings | Settings | None = None,
+    pages: str | None = None,
 ) -> DataFrame:
     """Every table of every PDF in the shape of ``raw_tables``; a bad file gives one ``decode_error``.
 
@@ -52,9 +55,14 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("decode_error IS NOT NULL").selectExpr("doc_id", "decode_error AS reason")
 
 
-def extract_with_backends(files: DataFrame, decoders: Mapping[str, Decoder], settings: Settings | None = None, pages: str | None = None) -> DataFrame:
+def extract_with_backends(
+    files: DataFrame, decoders: Mapping[str, Decoder], settings: Settings | None = None, pages: str | None = None
+) -> DataFrame:
     """``extract_tables`` with each of several decoders, told apart by the column ``backend``."""
-    runs = (extract_tables(files, decoder, settings, pages).withColumn("backend", F.lit(name)) for name, decoder in decoders.items())
+    runs = (
+        extract_tables(files, decoder, settings, pages).withColumn("backend", F.lit(name))
+        for name, decoder in decoders.items()
+    )
     return reduce(lambda earlier, run: earlier.unionByName(run), runs)
 
 
@@ -77,9 +85,13 @@ def compare_backends(extracted: DataFrame, backends: list[str]) -> DataFrame:
     )
     pages = findings.groupBy(PAGE_KEY).agg(F.expr("map_from_entries(collect_list((backend, finding))) AS found"))
     nothing = F.expr("struct(0L AS n_tables, 0L AS n_rows, 0L AS n_values, 0L AS digest)")
-    every = F.transform(F.lit(backends), lambda name: F.coalesce(F.try_element_at("found", name), nothing).withField("backend", name))
+    every = F.transform(
+        F.lit(backends), lambda name: F.coalesce(F.try_element_at("found", name), nothing).withField("backend", name)
+    )
     measures = {"tables": "n_tables", "rows": "n_rows", "values": "n_values", "text": "digest"}
-    disagreement = F.coalesce(*(F.when(F.expr(f"size(array_distinct(every.{field})) > 1"), kind) for kind, field in measures.items()))
+    disagreement = F.coalesce(
+        *(F.when(F.expr(f"size(array_distinct(every.{field})) > 1"), kind) for kind, field in measures.items())
+    )
     return (
         pages.withColumn("every", every)
         .select(*PAGE_KEY, "every", disagreement.alias("disagreement"), F.inline("every"))

@@ -12,7 +12,9 @@ from gridmill.sinks.stored_table import StoredTable
 from gridmill.sources.reissues import check_reissues, latest_reissues, reissued_tables, rejected_reissues
 from gridmill.workspace import materialize, materialize_counting, scratch_scope
 
-_VERSIONS = "doc_id string, reissue_id bigint, issued_at timestamp, withdrawn boolean, n_fragments int, n_records bigint"
+_VERSIONS = (
+    "doc_id string, reissue_id bigint, issued_at timestamp, withdrawn boolean, n_fragments int, n_records bigint"
+)
 
 
 class PublishedRecords:
@@ -94,5 +96,7 @@ def reissue_diff(fragments: DataFrame, reissues: DataFrame, options: RepairOptio
 
 
 def _with_sizes(winners: DataFrame, tables: DataFrame) -> DataFrame:
-    sizes = tables.groupBy("doc_id").agg(F.expr("int(count(*)) AS n_fragments"), F.expr("sum(size(records)) AS n_records"))
+    sizes = tables.groupBy("doc_id").agg(
+        F.expr("int(count(*)) AS n_fragments"), F.expr("sum(size(records)) AS n_records")
+    )
     return winners.join(sizes, "doc_id", "left").fillna(0, ["n_fragments", "n_records"])

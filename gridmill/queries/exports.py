@@ -42,15 +42,21 @@ def write_stitched_csvs(spark: SparkSession, data_dir: str, output: str | None =
     return _written(files, output).select(*LOGICAL_TABLE_KEY, "file_name", "n_records", "csv_text")
 
 
-def save_as_table(spark: SparkSession, data_dir: str, output: str | None = None, name: str = "extracted_records") -> DataFrame:
+def save_as_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, name: str = "extracted_records"
+) -> DataFrame:
     """Replace the catalog table ``name`` by the untouched records of all tables, and read it back."""
     records = first_row_tables(fragments(spark, data_dir))
     return catalog_sink.save_as_table(records, name, location=output_folder(spark, output))
 
 
-def to_named_table(spark: SparkSession, data_dir: str, output: str | None = None, labels: Sequence[str] | None = None) -> DataFrame:
+def to_named_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, labels: Sequence[str] | None = None
+) -> DataFrame:
     """Write all tables under ``labels``, by default the commonest header, to ``named_table``; list its cells."""
-    tables = materialize(repaired(spark, data_dir).where("has_header").select(*FRAGMENT_KEY, "has_header", "labels", "records"))
+    tables = materialize(
+        repaired(spark, data_dir).where("has_header").select(*FRAGMENT_KEY, "has_header", "labels", "records")
+    )
     labels = list(combining.commonest_labels(tables) if labels is None else labels)
     stored = write_table(combining.to_named_table(tables, labels), f"{output_folder(spark, output)}/named_table")
 

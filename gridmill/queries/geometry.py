@@ -7,7 +7,7 @@ from gridmill.layout.words import words_by_page
 from gridmill.operators.fragments import as_raw_tables, grid_rows, to_records
 from gridmill.operators.repair import repair_tables
 from gridmill.queries.inputs import output_folder, pages
-from gridmill.schemas import PAGE_KEY, RECORD_KEY
+from gridmill.schemas import RECORD_KEY
 from gridmill.sources.tables import read_table
 from gridmill.workspace import write_table
 
@@ -49,7 +49,7 @@ def detect_unruled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_to_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Repaired records from rules where a page has them, else from white space. The grids go to ``raw_tables.parquet``."""
+    """Repaired records from a page's rules or else its white space. The grids go to ``raw_tables.parquet``."""
     detected = tables.detect_tables(pages(spark, data_dir), strategy="auto")
     stored = write_table(as_raw_tables(detected, "strategy"), f"{output_folder(spark, output)}/raw_tables.parquet")
     return to_records(repair_tables(stored), "strategy").select(*RECORD_KEY, "strategy", "labels", "cells")

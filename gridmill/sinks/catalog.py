@@ -5,7 +5,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 
-def save_as_table(records: DataFrame, name: str, table_format: str = "parquet", location: str | None = None) -> DataFrame:
+def save_as_table(
+    records: DataFrame, name: str, table_format: str = "parquet", location: str | None = None
+) -> DataFrame:
     """Create the catalog table ``name`` or replace its content, and return it as read by name.
 
     ``table_format`` is any format the session knows, such as ``delta`` where that is installed.

@@ -89,7 +89,11 @@ def _gather(fragments: DataFrame, lines: Column, *file_columns: str) -> DataFram
     return (
         fragments.withColumn("lines", lines)
         .groupBy(*BLOCK_KEY, *file_columns)
-        .agg(F.array_join(in_order, "").alias("lines"), F.expr("sum(size(rendered)) AS n_records"), F.expr("max(page) AS piece_end"))
+        .agg(
+            F.array_join(in_order, "").alias("lines"),
+            F.expr("sum(size(rendered)) AS n_records"),
+            F.expr("max(page) AS piece_end"),
+        )
     )
 
 

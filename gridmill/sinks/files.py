@@ -30,7 +30,9 @@ def write_files(parts: DataFrame, location: str) -> DataFrame:
 
         @F.arrow_udf("bigint")
         def store(paths: pa.Array, contents: pa.Array) -> pa.Array:
-            return pa.array([folder.write(path.as_py(), [text.as_buffer()], drafts) for path, text in zip(paths, contents)])
+            return pa.array(
+                [folder.write(path.as_py(), [text.as_buffer()], drafts) for path, text in zip(paths, contents)]
+            )
 
         @F.arrow_udf("bigint")
         def assemble(paths: pa.Array, pieces: pa.Array) -> pa.Array:

@@ -72,7 +72,9 @@ def installed_backends() -> list[str]:
     return [name for name in BACKENDS if find_spec(name)]
 
 
-def run_backend(files: DataFrame, backend: Backend, settings: Settings, page_ranges: Sequence[tuple[int, int]]) -> DataFrame:
+def run_backend(
+    files: DataFrame, backend: Backend, settings: Settings, page_ranges: Sequence[tuple[int, int]]
+) -> DataFrame:
     """One row per table that a backend finds, numbered from 1 per page, or one ``decode_error`` per bad file."""
 
     def wanted(page: int) -> bool:

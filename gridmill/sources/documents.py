@@ -49,7 +49,9 @@ def decode_each(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], col
     def decode_file(doc_id: str, file_bytes: bytes | None, error: str | None) -> pa.RecordBatch:
         if error is None:
             try:
-                return pa.RecordBatch.from_pylist([{"doc_id": doc_id, **row} for row in decode(file_bytes)], arrow_schema)
+                return pa.RecordBatch.from_pylist(
+                    [{"doc_id": doc_id, **row} for row in decode(file_bytes)], arrow_schema
+                )
             except (ImportError, MemoryError):
                 # These are faults of the executor, not of the file.
                 raise
@@ -67,4 +69,6 @@ def decode_each(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], col
 def _screened(files: DataFrame) -> DataFrame:
     """The files named like PDFs, each with the ``error`` that rules out decoding it, if any."""
     rated = files.where(is_pdf_name()).select("doc_id", "file_bytes", document_status().alias("status"))
-    return rated.selectExpr("doc_id", "if(status = 'ok', file_bytes, NULL) AS file_bytes", "nullif(status, 'ok') AS error")
+    return rated.selectExpr(
+        "doc_id", "if(status = 'ok', file_bytes, NULL) AS file_bytes", "nullif(status, 'ok') AS error"
+    )

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, record, unpack
-from gridmill.functions.csv_text import csv_fields, csv_records, first_record, has_sound_quoting, without_byte_order_mark
+from gridmill.functions.csv_text import (
+    csv_fields,
+    csv_records,
+    first_record,
+    has_sound_quoting,
+    without_byte_order_mark,
+)
 from gridmill.functions.text import matches
 from gridmill.operators.blocks import join_by_document
 from gridmill.workspace import materialize, spread
@@ -28,7 +34,9 @@ class LoadedCsvs:
 
 def load_table_csvs(exports: DataFrame) -> LoadedCsvs:
     """Load the per-table files of each document's newest run, keeping each file's labels."""
-    files = _named_like(exports, _TABLE_FILE).withColumn("page", F.regexp_extract("file_path", _TABLE_FILE, 3).try_cast("int"))
+    files = _named_like(exports, _TABLE_FILE).withColumn(
+        "page", F.regexp_extract("file_path", _TABLE_FILE, 3).try_cast("int")
+    )
     newest = join_by_document(files, _newest_runs(files), "inner", key="stem").where("run = newest_run")
     lines = _checked_lines(newest, ("page", "row_number"))
     records = _accepted(lines).select(

@@ -15,7 +15,11 @@ from gridmill.workspace import spread
 PAYLOAD = f"array<struct<page: int, table_no: int, bbox: {BOX}, page_height: double, cell_rows: variant>>"
 
 _GRID_VARIANTS = ("VOID", "ARRAY<VOID>", "ARRAY<ARRAY<VOID>>", "ARRAY<ARRAY<STRING>>")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
 
 def check_reissues(reissues: DataFrame) -> DataFrame:
@@ -64,7 +68,10 @@ def _verdict() -> Column:
     kind = F.col("change_kind")
 
     def judge(fragments: Column) -> Column:
-        keys = F.transform(fragments, lambda fragment: F.concat(fragment["page"].cast("string"), F.lit(" "), fragment["table_no"].cast("string")))
+        keys = F.transform(
+            fragments,
+            lambda fragment: F.concat(fragment["page"].cast("string"), F.lit(" "), fragment["table_no"].cast("string")),
+        )
         status = (
             F.when(kind == "withdraw", "ok")
             .when(~kind.eqNullSafe("replace"), "bad_kind")
@@ -93,6 +100,8 @@ def _parse_payload(payload: Column) -> Column:
     def fragments_of(parsed: Column) -> Column:
         fragments, tail = F.get(parsed["parts"], 0), F.get(parsed["parts"], 1)
         sound = parsed["malformed"].isNull() & (F.get(tail, 0)["page"] == seal) & F.forall(fragments, is_well_typed)
-        return F.when(sound, F.transform(fragments, lambda item: item.withField("cell_rows", item["cell_rows"].cast(GRID))))
+        return F.when(
+            sound, F.transform(fragments, lambda item: item.withField("cell_rows", item["cell_rows"].cast(GRID)))
+        )
 
     return bind(F.from_json(wrapped, f"parts array<{PAYLOAD}>, malformed string", _STRICT_JSON), fragments_of)

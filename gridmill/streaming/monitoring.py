@@ -81,7 +81,9 @@ class OverdueStream(StreamJob):
             F.when(is_fragment(), F.unix_micros("extracted_at")).alias("decoded_at"),
             F.isnotnull("decode_error").alias("failed"),
         ).dropDuplicates(FRAGMENT_KEY)
-        matched = results.join(deadlines, ["doc_id", "salt"]).selectExpr("doc_id", "decoded_at <= deadline AS on_time", "failed")
+        matched = results.join(deadlines, ["doc_id", "salt"]).selectExpr(
+            "doc_id", "decoded_at <= deadline AS on_time", "failed"
+        )
         registered = register.selectExpr("doc_id", "boolean(NULL) AS on_time", "false AS failed")
         return self._for_each_batch(matched.unionByName(registered), self._tally)
 
@@ -100,10 +102,14 @@ class OverdueStream(StreamJob):
 
     def _tally(self, batch: DataFrame, batch_id: int) -> None:
         tallies = batch.groupBy("doc_id").agg(
-            F.expr("count_if(on_time) AS n_on_time"), F.expr("count_if(NOT on_time) AS n_late"), F.expr("bool_or(failed) AS failed")
+            F.expr("count_if(on_time) AS n_on_time"),
+            F.expr("count_if(NOT on_time) AS n_late"),
+            F.expr("bool_or(failed) AS failed"),
         )
         self._tallies.append(self._settled(tallies), batch_id)
 
     @cached_property
     def _tallies(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/tallies", "doc_id string, n_on_time bigint, n_late bigint, failed boolean")
+        return StoredTable(
+            self.spark, f"{self.location}/tallies", "doc_id string, n_on_time bigint, n_late bigint, failed boolean"
+        )

@@ -12,10 +12,27 @@ from tests.builders.tables import FULL_PAGE, NOON, fragment, write_corpus
 NAN, INFINITY = float("nan"), float("inf")
 BOLD_A, BOLD_1 = "\N{MATHEMATICAL BOLD CAPITAL A}", "\N{MATHEMATICAL BOLD DIGIT ONE}"
 
-NUMBERS = "1 42 007 1,200.50 (7.25) -3 -0 5. .5 1e3 1_000 1__0 nan -Inf 1.234,56 12,34 $5 £1,000 (€2.5) −17 5% () - 1-2 1.2.3 )5( ٣٤".split()
-NUMBERS += ["€ 9", "$-5", "1.23456", "999999999999999999.9999", "1234567890123456789", "2024-02-29", "2023-02-29", "0000-01-01", BOLD_1]
-WORDS = "Deck Pier Ocean Star Total A b UK IV X XL T-9 é Réf. ΟΔΟΣ İ N/A _ ² ½ a.* col_2 page 😀".split() + [BOLD_A, 'say "hi"', "x,y"]
-GAPS = [" "] * 14 + ["", "", "  ", "\t", "\r", "\n", "\n_", "\n_ _", "\n\n_ __", "\x1f", "\x85", "\xa0", "\N{LINE SEPARATOR}"]
+NUMBERS = "1 42 007 1,200.50 (7.25) -3 -0 5. .5 1e3 1_000 1__0 nan -Inf 1.234,56 12,34".split()
+NUMBERS += "$5 £1,000 (€2.5) −17 5% () - 1-2 1.2.3 )5( ٣٤".split()
+NUMBERS += [
+    "€ 9",
+    "$-5",
+    "1.23456",
+    "999999999999999999.9999",
+    "1234567890123456789",
+    "2024-02-29",
+    "2023-02-29",
+    "0000-01-01",
+    BOLD_1,
+]
+WORDS = (
+    "Deck Pier Ocean Star Total A b UK IV X XL T-9 é Réf. ΟΔΟΣ İ N/A _ ² ½ a.* col_2 page 😀".split()
+    + [BOLD_A, 'say "hi"', "x,y"]
+)
+GAPS = (
+    [" "] * 14
+    + ["", "", "  ", "\t", "\r", "\n", "\n_", "\n_ _", "\n\n_ __", "\x1f", "\x85", "\xa0", "\N{LINE SEPARATOR}"]
+)
 BLANKS = [None, None, "", " ", "  ", "\n"]
 TITLES = ["Ocean Star", "Star", "UK", "Deck 5", "Red  Kite Pier IV", "a.*"]
 HEADERS = [
@@ -26,8 +43,28 @@ HEADERS = [
     ["page", "Row_Number", "a", "A", "a", "a_1", None],
     ["Item", "Qty"],
 ]
-BOXES = [FULL_PAGE] * 14 + [None, (50, 96, 550, 704), (50, 97, 550, 703), (9, None, 9, NAN), (1, -INFINITY, 2, INFINITY), (5, -1, 9, 801), (9, 9, 1, 1)]
-DOCUMENTS = ["a/b.pdf", "a_b.pdf", "a:b.pdf.pdf", "R:\\x 100% #2?.PDF", "_é.p.pdfdf", ".pdf", "x" * 300 + ".pdf", *(f"r{i}.pdf" for i in range(20))]
+BOXES = (
+    [FULL_PAGE] * 14
+    + [
+        None,
+        (50, 96, 550, 704),
+        (50, 97, 550, 703),
+        (9, None, 9, NAN),
+        (1, -INFINITY, 2, INFINITY),
+        (5, -1, 9, 801),
+        (9, 9, 1, 1),
+    ]
+)
+DOCUMENTS = [
+    "a/b.pdf",
+    "a_b.pdf",
+    "a:b.pdf.pdf",
+    "R:\\x 100% #2?.PDF",
+    "_é.p.pdfdf",
+    ".pdf",
+    "x" * 300 + ".pdf",
+    *(f"r{i}.pdf" for i in range(20)),
+]
 LEDGER = "ledger.pdf"
 
 
@@ -61,11 +98,15 @@ def _cell(rng):
 def _row(rng, header):
     width = max(0, len(header) + rng.choice([0] * 10 + [-2, -1, 1, 2]))
     row = [rng.choice(BLANKS) for _ in range(width)]
-    kind = rng.choice(["amounts"] * 5 + ["mixed"] * 3 + ["sparse"] * 3 + ["title"] * 2 + ["total", "header", "blank", "null"])
+    kind = rng.choice(
+        ["amounts"] * 5 + ["mixed"] * 3 + ["sparse"] * 3 + ["title"] * 2 + ["total", "header", "blank", "null"]
+    )
     if kind in ("amounts", "total"):
         first = rng.choice(["Total", "SUBTOTAL"] if kind == "total" else ["Keno", "keno", "Big  Keno", None, ""])
         return [first, *rng.choices(NUMBERS[:7] * 5 + NUMBERS, k=width)][:width]
-    for position in rng.sample(range(width), min(width, {"mixed": width, "sparse": rng.randint(1, 2), "title": 1}.get(kind, 0))):
+    for position in rng.sample(
+        range(width), min(width, {"mixed": width, "sparse": rng.randint(1, 2), "title": 1}.get(kind, 0))
+    ):
         row[position] = rng.choice(TITLES) if kind == "title" else _cell(rng)
     return {"header": header, "null": None}.get(kind, row)
 
@@ -98,10 +139,25 @@ def _raw_tables(rng):
                     "page_height": rng.choice([800.0] * 20 + [None, 0.0, -1.0, NAN, INFINITY]),
                     "decoder_labels": rng.choice([None, [], [_cell(rng), None, " "]]),
                     "decode_error": rng.choice([None] * 30 + ["", "timed out"]),
-                    "extracted_at": NOON + timedelta(hours=rng.choice([-13, 11, 12, 24, 25, 900]), microseconds=rng.choice([-1, 0, 1])),
+                    "extracted_at": NOON + timedelta(
+                        hours=rng.choice([-13, 11, 12, 24, 25, 900]), microseconds=rng.choice([-1, 0, 1])
+                    ),
                 }
-                rows.append(fragment(_grid(rng, rng.choice([header] * 9 + HEADERS[:4])), page, table_no, doc_id, rng.choice(BOXES), **other))
-    rows += [fragment(None, None, None, "failed.pdf", decode_error="not a PDF"), fragment([["x"]], None, 1, "r0.pdf"), fragment([["x"]], 1, None, "keyless.pdf")]
+                rows.append(
+                    fragment(
+                        _grid(rng, rng.choice([header] * 9 + HEADERS[:4])),
+                        page,
+                        table_no,
+                        doc_id,
+                        rng.choice(BOXES),
+                        **other,
+                    )
+                )
+    rows += [
+        fragment(None, None, None, "failed.pdf", decode_error="not a PDF"),
+        fragment([["x"]], None, 1, "r0.pdf"),
+        fragment([["x"]], 1, None, "keyless.pdf"),
+    ]
     rows += rng.sample(rows, 30) + rows[-3:]
     return rng.sample(rows, len(rows))
 
@@ -125,7 +181,13 @@ def _profiles():
     specs = ["all", " A ll", None, "1, 3-4,4-255", "2,257", "0-3", "5-2", "", "1,", "1\n", "1234567890"]
     modes, switches = ["auto", "first", "Auto", None, "none"], [True, False, None]
     return [
-        {"profile_id": i, "header_mode": modes[i % 5], "merge_wrapped_rows": switches[i % 3], "merge_across_pages": switches[i // 2 % 3], "page_spec": spec}
+        {
+            "profile_id": i,
+            "header_mode": modes[i % 5],
+            "merge_wrapped_rows": switches[i % 3],
+            "merge_across_pages": switches[i // 2 % 3],
+            "page_spec": spec,
+        }
         for i, spec in enumerate(specs)
     ]
 
@@ -135,18 +197,83 @@ def _reissues(rng):
         return f'[{{"page": 1, "table_no": 1, {fields}}}]'
 
     def dump():
-        return json.dumps([{"page": page, "table_no": 1, "cell_rows": _grid(rng, HEADERS[0])} for page in range(1, rng.randint(2, 5))])
+        return json.dumps(
+            [{"page": page, "table_no": 1, "cell_rows": _grid(rng, HEADERS[0])} for page in range(1, rng.randint(2, 5))]
+        )
 
     # Deliberately malformed and unusual payloads.
-    odd = [None, "", " ", "null", "[]", " [ ] ", "[]x", "[],[]", '[]],"x":[[]', "[{}", "{}", '{"page": 1, "table_no": 1}', "[null]", "[1]", "[[]]", "[{}]", '[""]']
-    odd += ["[{'page': 1, 'table_no': 1}]", '[{"page": 1, "table_no": 1},]', '[{"page": 1, "table_no": 1}, {"page": 1, "table_no": 1}]']
-    odd += [f'[{{"page": {page}, "table_no": 1}}]' for page in ('"1"', '""', "1.5", "true", "2147483648", "-5", "null", "01")]
-    odd += [one(f'"cell_rows": {rows}') for rows in ("[[1]]", '[["a", true]]', '["a"]', '"a"', "{}", '[[["a"]]]', "[[{}]]", "[null, [], [null]]", "null", "[]")]
-    odd += [one(fields) for fields in ('"bbox": [1]', '"bbox": ""', '"bbox": {"x0": "1"}', '"bbox": {"x0": 1, "z": []}', '"page_height": "NaN"', '"page_height": NaN', '"PAGE": "x"')]
+    odd = [
+        None,
+        "",
+        " ",
+        "null",
+        "[]",
+        " [ ] ",
+        "[]x",
+        "[],[]",
+        '[]],"x":[[]',
+        "[{}",
+        "{}",
+        '{"page": 1, "table_no": 1}',
+        "[null]",
+        "[1]",
+        "[[]]",
+        "[{}]",
+        '[""]',
+    ]
+    odd += [
+        "[{'page': 1, 'table_no': 1}]",
+        '[{"page": 1, "table_no": 1},]',
+        '[{"page": 1, "table_no": 1}, {"page": 1, "table_no": 1}]',
+    ]
+    odd += [
+        f'[{{"page": {page}, "table_no": 1}}]'
+        for page in ('"1"', '""', "1.5", "true", "2147483648", "-5", "null", "01")
+    ]
+    odd += [
+        one(f'"cell_rows": {rows}')
+        for rows in (
+            "[[1]]",
+            '[["a", true]]',
+            '["a"]',
+            '"a"',
+            "{}",
+            '[[["a"]]]',
+            "[[{}]]",
+            "[null, [], [null]]",
+            "null",
+            "[]",
+        )
+    ]
+    odd += [
+        one(fields)
+        for fields in (
+            '"bbox": [1]',
+            '"bbox": ""',
+            '"bbox": {"x0": "1"}',
+            '"bbox": {"x0": 1, "z": []}',
+            '"page_height": "NaN"',
+            '"page_height": NaN',
+            '"PAGE": "x"',
+        )
+    ]
     changes = [("replace", payload, f"new{i}.pdf") for i, payload in enumerate(odd)]
-    changes += [(rng.choice(["replace"] * 4 + ["withdraw", "Replace", None]), dump(), rng.choice([*DOCUMENTS[:9], "unknown.pdf"])) for _ in range(30)]
+    changes += [
+        (
+            rng.choice(["replace"] * 4 + ["withdraw", "Replace", None]),
+            dump(),
+            rng.choice([*DOCUMENTS[:9], "unknown.pdf"]),
+        )
+        for _ in range(30)
+    ]
     rows = [
-        {"reissue_id": i, "doc_id": doc_id, "change_kind": kind, "issued_at": NOON + timedelta(days=rng.randint(0, 2)), "payload": payload}
+        {
+            "reissue_id": i,
+            "doc_id": doc_id,
+            "change_kind": kind,
+            "issued_at": NOON + timedelta(days=rng.randint(0, 2)),
+            "payload": payload,
+        }
         for i, (kind, payload, doc_id) in enumerate([*changes, ("withdraw", "{", DOCUMENTS[10])])
     ]
     return rng.sample(rows + rows[::5], len(rows + rows[::5]))
@@ -157,7 +284,11 @@ def _reviews(rng, raw_tables):
     roles = ["header", "title", "data", "data", "wrap", "total", "blank", "Data", None]
     verdicts = [
         {name: row[name] for name in ("doc_id", "page", "table_no")}
-        | {"row_idx": rng.choice([0, 0, 1, 99]), "row_role": rng.choice(roles), "reviewed_at": NOON + timedelta(days=rng.randint(0, 1))}
+        | {
+            "row_idx": rng.choice([0, 0, 1, 99]),
+            "row_role": rng.choice(roles),
+            "reviewed_at": NOON + timedelta(days=rng.randint(0, 1)),
+        }
         for row in rng.sample(placed, 60) * 3
     ]
     rows = [verdict | {"review_id": i} for i, verdict in enumerate(verdicts)]
@@ -165,8 +296,15 @@ def _reviews(rng, raw_tables):
 
 
 def _files():
-    rows = [["Game Theme", "Coin-In", "Coin-Out"], ["Café (new) a\\b", "€1,200.50", '5 "Aft"  Salon'], ["", "T-900", ""], ["x\ty\\051", " 2 ", "—"]]
-    table, letter = pdf.ruled_table(rows), [pdf.text(50, 50, "Dear sender"), pdf.text(50, 70, ""), pdf.text(50, 90, "  ")]
+    rows = [
+        ["Game Theme", "Coin-In", "Coin-Out"],
+        ["Café (new) a\\b", "€1,200.50", '5 "Aft"  Salon'],
+        ["", "T-900", ""],
+        ["x\ty\\051", " 2 ", "—"],
+    ]
+    table, letter = (
+        pdf.ruled_table(rows), [pdf.text(50, 50, "Dear sender"), pdf.text(50, 70, ""), pdf.text(50, 90, "  ")]
+    )
     sound = pdf.pdf([table + pdf.ruled_table(rows[:1], top=400), [], letter])
     # Deliberately damaged files beside sound ones.
     files = {
@@ -186,7 +324,10 @@ def _files():
         "garbled.pdf": sound.replace(b"stream\nx", b"stream\n\0", 1),
         "strange.pdf": pdf.pdf([table, ["q 1 0 0 1 cm"]]),
     }
-    return [{"doc_id": doc_id, "modified_at": NOON - timedelta(days=40 * i), "file_bytes": content} for i, (doc_id, content) in enumerate(files.items())]
+    return [
+        {"doc_id": doc_id, "modified_at": NOON - timedelta(days=40 * i), "file_bytes": content}
+        for i, (doc_id, content) in enumerate(files.items())
+    ]
 
 
 def _drawn_page(rng):
@@ -194,11 +335,27 @@ def _drawn_page(rng):
     xs, ys = (sorted(rng.sample(range(-20, 600, 4), rng.randint(2, 9))) for _ in "xy")
     keep = rng.choice([0.5, 0.75, 0.9, 1])
     for positions, stops, vertical in ((ys, xs, False), (xs, ys, True)):
-        for pos, (lo, hi) in ((pos, span) for pos in positions for span in zip(stops, stops[1:]) if rng.random() < keep):
+        for pos, (lo, hi) in (
+            (pos, span) for pos in positions for span in zip(stops, stops[1:]) if rng.random() < keep
+        ):
             pos += rng.choice([0] * 6 + [0.25, -1, 3])
-            ends = rng.sample([lo + rng.choice([0] * 6 + [1.5, 2, 3, 3.25, -5]), hi - rng.choice([0] * 6 + [1.5, 2, 3, 6])], 2)
+            ends = rng.sample(
+                [lo + rng.choice([0] * 6 + [1.5, 2, 3, 3.25, -5]), hi - rng.choice([0] * 6 + [1.5, 2, 3, 6])], 2
+            )
             yield (pos, ends[0], pos, ends[1]) if vertical else (ends[0], pos, ends[1], pos)
-    yield from rng.sample([(1, 1, 9, 9), (5, 5, 5, 5), (700, 9, 702, 9), (700, 19, 703, 19), (NAN, 1, NAN, 9), (0, 1, INFINITY, 1), (-1e300, 900, 1e300, 900), (-0.0, 7, 0.0, 99)], 3)
+    yield from rng.sample(
+        [
+            (1, 1, 9, 9),
+            (5, 5, 5, 5),
+            (700, 9, 702, 9),
+            (700, 19, 703, 19),
+            (NAN, 1, NAN, 9),
+            (0, 1, INFINITY, 1),
+            (-1e300, 900, 1e300, 900),
+            (-0.0, 7, 0.0, 99),
+        ],
+        3,
+    )
 
 
 def _geometry(rng):
@@ -211,28 +368,47 @@ def _geometry(rng):
         for x, y in rng.choices(anchors, k=25) * rng.choice([0, 1, 3, 3]):
             x0, y0 = x + rng.choice([-4, -4, 0, 1, 7, 12]), y + rng.choice([-24, -25, -4, -4, 0, 3, 6, 6.25])
             box = (x0, y0, x0 + rng.choice([8] * 12 + [0, -2, NAN]), y0 + 8)
-            words += [place | dict(zip(CORNERS, box)) | {"word": rng.choice([*WORDS, *NUMBERS, None, ""])}] * rng.choice([1, 1, 2])
+            words += [
+                place | dict(zip(CORNERS, box)) | {"word": rng.choice([*WORDS, *NUMBERS, None, ""])}
+            ] * rng.choice([1, 1, 2])
     segments.append({"doc_id": "diagonal.pdf", "page": 1, "page_height": 800.0} | dict(zip(CORNERS, (0, 0, 9, 9))))
     return rng.sample(segments, len(segments)), rng.sample(words, len(words))
 
 
 def _past_exports(rng):
     # Deliberately damaged CSV text beside sound files.
-    fields = ["", "x", " y ", '""', '"a,b"', '"say ""hi"""', '"two\r\nlines\n\n"', "é\r!", '","'] * 12 + ['"open', 'in"side', '"shut"x']
+    fields = (
+        ["", "x", " y ", '""', '"a,b"', '"say ""hi"""', '"two\r\nlines\n\n"', "é\r!", '","'] * 12
+        + ['"open', 'in"side', '"shut"x']
+    )
     numbers = ["1", "2", "007", '"3"'] * 6 + ["", "-1", "1.0", " 1", "1234567890", "page"]
 
     def content(leading):
         width, line_end = rng.randint(0, 3), rng.choice(["\n", "\r\n"])
         header = ",".join([*rng.choice([leading] * 9 + [leading[::-1], leading[:1]]), *rng.choices(fields, k=width)])
-        records = [",".join([*rng.choices(numbers, k=len(leading)), *rng.choices(fields, k=rng.choice([width] * 6 + [0, 4]))]) for _ in range(4)]
+        records = [
+            ",".join([*rng.choices(numbers, k=len(leading)), *rng.choices(fields, k=rng.choice([width] * 6 + [0, 4]))])
+            for _ in range(4)
+        ]
         body = line_end.join([header, *rng.sample([*records, "", '""', " ", header], 7)])
-        return rng.choice([rng.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]) + body + rng.choice(["", line_end])] * 12 + [None, "", "\n", header])
+        return rng.choice(
+            [rng.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]) + body + rng.choice(["", line_end])] * 12
+            + [None, "", "\n", header]
+        )
 
     files = {}
     for stem in ("a", "a_page_1_table_1", "b_combined", "", "é 100%", *(f"s{i}" for i in range(15))):
         for run in rng.sample(["outputs_20240101_000000", "outputs_20240101_000001", "outputs_20251231_235959"], 2):
             files[f"{run}/{stem}_combined.csv"] = content(["table", "page", "row_number"])
-            files |= {f"{run}/{stem}_page_{page}_table_0{page % 3}.csv": content(["page", "row_number"]) for page in rng.sample([1, 2, 300, 900], 2)}
-    for other in ("outputs_20990101_000000/a_combined.csv.bak", "outputs_2099_0/a_combined.csv", "a_page_1_table_1.csv", "outputs_20990101_000000/a_page_x_table_1.csv"):
+            files |= {
+                f"{run}/{stem}_page_{page}_table_0{page % 3}.csv": content(["page", "row_number"])
+                for page in rng.sample([1, 2, 300, 900], 2)
+            }
+    for other in (
+        "outputs_20990101_000000/a_combined.csv.bak",
+        "outputs_2099_0/a_combined.csv",
+        "a_page_1_table_1.csv",
+        "outputs_20990101_000000/a_page_x_table_1.csv",
+    ):
         files[other] = "page,row_number\n1,1\n"
     return [{"file_path": path, "csv_text": text} for path, text in files.items()]

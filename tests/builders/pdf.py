@@ -12,15 +12,23 @@ def line(x0, y0, x1, y1):
 
 def text(x, baseline, shown, size=10):
     """The command that shows a string, with brackets, backslashes and non-ASCII characters escaped."""
-    escaped = "".join(f"\\{chr(code)}" if code in b"()\\" else chr(code) if 32 <= code < 127 else f"\\{code:03o}" for code in shown.encode("cp1252"))
+    escaped = "".join(
+        f"\\{chr(code)}" if code in b"()\\" else chr(code) if 32 <= code < 127 else f"\\{code:03o}"
+        for code in shown.encode("cp1252")
+    )
     return f"BT /F1 {size} Tf {x} {PAGE_HEIGHT - baseline} Td ({escaped}) Tj ET"
 
 
 def ruled_table(rows, top=50, ruled=True):
     """The commands for a grid of 150 by 20 points per cell."""
     right, bottom = 50 + 150 * len(rows[0]), top + 20 * len(rows)
-    rules = [line(50, y, right, y) for y in range(top, bottom + 1, 20)] + [line(x, top, x, bottom) for x in range(50, right + 1, 150)]
-    words = [text(55 + 150 * k, top + 20 * i + 15, cell) for i, row in enumerate(rows) for k, cell in enumerate(row) if cell]
+    rules = (
+        [line(50, y, right, y) for y in range(top, bottom + 1, 20)]
+        + [line(x, top, x, bottom) for x in range(50, right + 1, 150)]
+    )
+    words = [
+        text(55 + 150 * k, top + 20 * i + 15, cell) for i, row in enumerate(rows) for k, cell in enumerate(row) if cell
+    ]
     return rules + words if ruled else words
 
 
@@ -31,7 +39,9 @@ def pdf(pages, compress=True):
     for commands in pages:
         content = "\n".join(commands).encode("latin-1")
         stream, flate = (zlib.compress(content), b" /Filter /FlateDecode") if compress else (content, b"")
-        objects.append(b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 600 %d] /Contents %d 0 R >>" % (PAGE_HEIGHT, len(objects) + 2))
+        objects.append(
+            b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 600 %d] /Contents %d 0 R >>" % (PAGE_HEIGHT, len(objects) + 2)
+        )
         objects.append(b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(stream), flate, stream))
 
     data, offsets = b"%PDF-1.4\n", {}
@@ -40,4 +50,12 @@ def pdf(pages, compress=True):
         data += b"%d 0 obj\n%s\nendobj\n" % (number, body)
     entries = b"".join(b"%010d 00000 n \n" % offsets[number] for number in sorted(offsets))
     size = len(objects) + 1
-    return data + b"xref\n0 %d\n0000000000 65535 f \n%strailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (size, entries, size, len(data))
+    return (
+        data
+        + b"xref\n0 %d\n0000000000 65535 f \n%strailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (
+            size,
+            entries,
+            size,
+            len(data),
+        )
+    )

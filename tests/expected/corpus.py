@@ -69,7 +69,10 @@ class Chain:
         ]
 
     def records(self):
-        return [(*self.key, i, *fragment.key[1:], number, self.labels, cells) for i, (fragment, number, cells) in enumerate(self.rows, 1)]
+        return [
+            (*self.key, i, *fragment.key[1:], number, self.labels, cells)
+            for i, (fragment, number, cells) in enumerate(self.rows, 1)
+        ]
 
 
 def chains(fragments, link=True):
@@ -93,7 +96,9 @@ class Corpus:
 
     @cached_property
     def fragments(self):
-        sound = [row for row in self.deliveries if None not in (row["page"], row["table_no"]) and row["decode_error"] is None]
+        sound = [
+            row for row in self.deliveries if None not in (row["page"], row["table_no"]) and row["decode_error"] is None
+        ]
         return sorted(map(Fragment, sound), key=lambda fragment: fragment.key)
 
     @cached_property
@@ -117,7 +122,14 @@ class Corpus:
 
     def option(self, doc_id, name, default):
         wanted = self.registered(doc_id, "profile_id")
-        return next((row[name] for row in self.table("parse_profiles") if row["profile_id"] == wanted and row[name] is not None), default)
+        return next(
+            (
+                row[name]
+                for row in self.table("parse_profiles")
+                if row["profile_id"] == wanted and row[name] is not None
+            ),
+            default,
+        )
 
     @cached_property
     def reissues(self):
@@ -129,13 +141,22 @@ class Corpus:
         """Per reissued document, the reissue in force and its fragments."""
         accepted = [(row, items) for row, status, items in self.reissues if status == "ok"]
         accepted.sort(key=lambda entry: (entry[0]["issued_at"], entry[0]["reissue_id"]))
-        return {row["doc_id"]: (row, [Fragment(item | {"doc_id": row["doc_id"]}) for item in items or []]) for row, items in accepted}
+        return {
+            row["doc_id"]: (row, [Fragment(item | {"doc_id": row["doc_id"]}) for item in items or []])
+            for row, items in accepted
+        }
 
     @cached_property
     def pages(self):
-        segments, words = (grouped(self.table(name), lambda row: (row["doc_id"], row["page"])) for name in ("page_segments", "page_words"))
+        segments, words = (
+            grouped(self.table(name), lambda row: (row["doc_id"], row["page"]))
+            for name in ("page_segments", "page_words")
+        )
         return {
-            key: pages.Page([tuple(map(row.get, SIDES)) for row in segments[key]], [tuple(map(row.get, (*SIDES, "word"))) for row in words[key]])
+            key: pages.Page(
+                [tuple(map(row.get, SIDES)) for row in segments[key]],
+                [tuple(map(row.get, (*SIDES, "word"))) for row in words[key]],
+            )
             for key in {*segments, *words}
         }
 
@@ -143,7 +164,11 @@ class Corpus:
     def pdfs(self):
         """The pages of every file named like a PDF; ``None`` for an unreadable one."""
         rated = [(row, formats.file_status(row["doc_id"], row["file_bytes"])) for row in self.table("report_files")]
-        return {row["doc_id"]: formats.pdf_pages(row["file_bytes"]) if status == "ok" else None for row, status in rated if status != "ignored"}
+        return {
+            row["doc_id"]: formats.pdf_pages(row["file_bytes"]) if status == "ok" else None
+            for row, status in rated
+            if status != "ignored"
+        }
 
     @cached_property
     def extracted(self):
@@ -154,5 +179,7 @@ class Corpus:
                 page = pages.Page([mark[:4] for mark in marks if mark[4] is None], marks)
                 for table_no, table in enumerate(page.tables, 1):
                     place = {"doc_id": doc_id, "page": number, "table_no": table_no, "page_height": height}
-                    fragments.append(Fragment(place | {"bbox": dict(zip(SIDES, pages.box(table))), "cell_rows": page.grid(table)}))
+                    fragments.append(
+                        Fragment(place | {"bbox": dict(zip(SIDES, pages.box(table))), "cell_rows": page.grid(table)})
+                    )
         return found

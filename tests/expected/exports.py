@@ -21,13 +21,25 @@ def _fragment_file(fragment):
 def _combined_file(doc_id, fragments):
     width = max((len(fragment.table.labels) for fragment in fragments), default=0)
     header = ["table", "page", "row_number", *(f"col_{i + 1}" for i in range(width))]
-    lines = [[f.table_no, f.page, number, *cells] for f in fragments for number, cells in enumerate(grids.padded(f.table.records, width), 1)]
-    return f"{formats.stem(doc_id)}_combined.csv", width, len(lines), formats.csv_text([header, *lines]) if fragments else "\n"
+    lines = [
+        [f.table_no, f.page, number, *cells]
+        for f in fragments
+        for number, cells in enumerate(grids.padded(f.table.records, width), 1)
+    ]
+    return (
+        f"{formats.stem(doc_id)}_combined.csv",
+        width,
+        len(lines),
+        formats.csv_text([header, *lines]) if fragments else "\n",
+    )
 
 
 def _loaded(corpus, ending, leading):
     """``(path match, header, numbered records)`` of every accepted file."""
-    paths = [(re.fullmatch(rf"(outputs_\d{{8}}_\d{{6}})/([^/]*){ending}\.csv", row["file_path"], re.ASCII), row) for row in corpus.table("past_exports")]
+    paths = [
+        (re.fullmatch(rf"(outputs_\d{{8}}_\d{{6}})/([^/]*){ending}\.csv", row["file_path"], re.ASCII), row)
+        for row in corpus.table("past_exports")
+    ]
     for files in grouped((entry for entry in paths if entry[0]), lambda entry: entry[0][2]).values():
         for path, row in files:
             header, *records = formats.csv_records(row["csv_text"] or "") or [[]]
@@ -35,7 +47,9 @@ def _loaded(corpus, ending, leading):
                 yield path, header, [
                     (number, record)
                     for number, record in enumerate(records, 1)
-                    if len(record) == len(header) and all(re.fullmatch("[0-9]{1,9}", field or "") for field in record[: len(leading)])
+                    if len(record) == len(header) and all(
+                        re.fullmatch("[0-9]{1,9}", field or "") for field in record[: len(leading)]
+                    )
                 ]
 
 
@@ -61,7 +75,9 @@ def write_stitched_csvs(corpus):
 def exported_files(documents):
     """``(doc_id, file_name, kind, n_records, csv_text)`` of both kinds of file, for fragments by document."""
     for doc_id, fragments in documents.items():
-        yield from ((doc_id, name, "table", n_records, text) for name, n_records, text in map(_fragment_file, fragments))
+        yield from (
+            (doc_id, name, "table", n_records, text) for name, n_records, text in map(_fragment_file, fragments)
+        )
         name, _, n_records, text = _combined_file(doc_id, fragments)
         yield doc_id, name, "combined", n_records, text
 

@@ -80,7 +80,9 @@ def _marks(command, height):
         return [(float(x0), height - float(y0), float(x1), height - float(y1), None)]
     operands, _, shown = command.removesuffix(b") Tj ET").partition(b" Td (")
     size, x, y = (float(operands.split()[i]) for i in (2, 4, 5))
-    words = re.finditer("[^ ]+", codecs.escape_decode(re.sub(rb"\\([()\\])", lambda m: b"\\%03o" % m[1][0], shown))[0].decode("cp1252"))
+    words = re.finditer(
+        "[^ ]+", codecs.escape_decode(re.sub(rb"\\([()\\])", lambda m: b"\\%03o" % m[1][0], shown))[0].decode("cp1252")
+    )
     return [(x + 0.6 * size * w.start(), height - y - size, x + 0.6 * size * w.end(), height - y, w[0]) for w in words]
 
 
@@ -98,7 +100,13 @@ def reissue_status(kind, payload):
     return ("bad_key", None) if len(keys) < len(fragments) or any(None in key for key in keys) else ("ok", fragments)
 
 
-_FRAGMENT = {"page": int, "table_no": int, "bbox": dict.fromkeys(["x0", "y0", "x1", "y1"], float), "page_height": float, "cell_rows": [[str]]}
+_FRAGMENT = {
+    "page": int,
+    "table_no": int,
+    "bbox": dict.fromkeys(["x0", "y0", "x1", "y1"], float),
+    "page_height": float,
+    "cell_rows": [[str]],
+}
 
 
 def _fits(value, shape):

@@ -7,16 +7,24 @@ from tests.expected.corpus import grouped
 
 
 def _tables(corpus):
-    return [((*key, number), table, page) for key, page in corpus.pages.items() for number, table in enumerate(page.tables, 1)]
+    return [
+        ((*key, number), table, page)
+        for key, page in corpus.pages.items()
+        for number, table in enumerate(page.tables, 1)
+    ]
 
 
 def ruling_edges(corpus):
-    return [(*key, *edge, count) for key, page in corpus.pages.items() for edge, count in pages.edges(page.segments).items()]
+    return [
+        (*key, *edge, count) for key, page in corpus.pages.items() for edge, count in pages.edges(page.segments).items()
+    ]
 
 
 def snap_edges(corpus):
     for key, page in corpus.pages.items():
-        yield from ((*key, *edge, number, pos) for _, number, pos, members in pages.clusters(page.segments) for edge in members)
+        yield from (
+            (*key, *edge, number, pos) for _, number, pos, members in pages.clusters(page.segments) for edge in members
+        )
 
 
 def join_edges(corpus):
@@ -30,7 +38,10 @@ def find_cells(corpus):
 
 
 def group_cells(corpus):
-    return [(*key, *pages.box(table), len(table), len({c.y0 for c in table}), len({c.x0 for c in table})) for key, table, _ in _tables(corpus)]
+    return [
+        (*key, *pages.box(table), len(table), len({c.y0 for c in table}), len({c.x0 for c in table}))
+        for key, table, _ in _tables(corpus)
+    ]
 
 
 def fill_cells(corpus):
@@ -45,7 +56,9 @@ def layout_to_records(corpus):
     for key, page in corpus.pages.items():
         strategy = "lines" if page.tables else "text"
         for table_no, table in enumerate(map(grids.repaired, list(map(page.grid, page.tables)) or [page.unruled()]), 1):
-            yield from ((*key, table_no, number, strategy, table.labels, row) for number, row in enumerate(table.records, 1))
+            yield from (
+                (*key, table_no, number, strategy, table.labels, row) for number, row in enumerate(table.records, 1)
+            )
 
 
 def table_captions(corpus):

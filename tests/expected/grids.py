@@ -3,7 +3,17 @@
 from collections import Counter
 from dataclasses import dataclass, field
 
-from tests.expected.cells import at, blank, clean, known_ending, number, number_then_text, title_endings, title_like, values
+from tests.expected.cells import (
+    at,
+    blank,
+    clean,
+    known_ending,
+    number,
+    number_then_text,
+    title_endings,
+    title_like,
+    values,
+)
 
 MARKERS = ("game theme", "coin-in", "coin-out")
 
@@ -104,7 +114,9 @@ def unwrapped(grid):
     groups = []
     for i, row in enumerate(grid):
         own = values(row)
-        if not groups or len(own) >= 3 or (len(own) == 1 and title_like(own[0])) or values(row[len(groups[-1][1][0]) :]):
+        if not groups or len(own) >= 3 or (
+            len(own) == 1 and title_like(own[0])
+        ) or values(row[len(groups[-1][1][0]) :]):
             groups.append((i, []))
         groups[-1][1].append(row)
     return [
@@ -144,5 +156,12 @@ def repaired(raw, mode="auto", merge=True):
     merged = rows_of(unwrapped(without_twins(third))) if merge else without_twins(third)
     table = promoted(merged, mode)
     added = [len(first) - len(raw), len(second) - len(first), len(third) - len(second)]
-    table.audit = [len(raw), *added, len(twins(third)), len(third) - len(merged), int(table.has_header), len(table.records)]
+    table.audit = [
+        len(raw),
+        *added,
+        len(twins(third)),
+        len(third) - len(merged),
+        int(table.has_header),
+        len(table.records),
+    ]
     return table

@@ -61,7 +61,10 @@ def cells(page_rules):
 
 
 def box(items):
-    return tuple(pick(getattr(item, side) for item in items) for pick, side in ((min, "x0"), (min, "y0"), (max, "x1"), (max, "y1")))
+    return tuple(
+        pick(getattr(item, side) for item in items)
+        for pick, side in ((min, "x0"), (min, "y0"), (max, "x1"), (max, "y1"))
+    )
 
 
 def tables(page_cells):
@@ -77,7 +80,9 @@ def tables(page_cells):
             reached = {cell for cell in remaining if corners(cell) & touched}
             remaining -= reached
         groups.append(sorted(group))
-    return sorted((group for group in groups if len(group) > 1), key=lambda group: (box(group)[1], box(group)[0], group[0]))
+    return sorted(
+        (group for group in groups if len(group) > 1), key=lambda group: (box(group)[1], box(group)[0], group[0])
+    )
 
 
 def centre(word):
@@ -102,12 +107,17 @@ class Page:
         self.words_in = {}
         for word in self.words:
             x, y = centre(word)
-            around = [cell for table in self.tables for cell in table if cell.x0 <= x < cell.x1 and cell.y0 <= y < cell.y1]
+            around = [
+                cell for table in self.tables for cell in table if cell.x0 <= x < cell.x1 and cell.y0 <= y < cell.y1
+            ]
             self.words_in.setdefault(max(around, default=None), []).append(word)
 
     def grid(self, table):
         texts = {(cell.y0, cell.x0): text(self.words_in.get(cell, [])) for cell in table}
-        return [[texts.get((y, x)) for x in sorted({cell.x0 for cell in table})] for y in sorted({cell.y0 for cell in table})]
+        return [
+            [texts.get((y, x)) for x in sorted({cell.x0 for cell in table})]
+            for y in sorted({cell.y0 for cell in table})
+        ]
 
     def unruled(self):
         words = [word for word in self.words if word.x0 <= word.x1]
@@ -116,4 +126,8 @@ class Page:
 
     def caption_words(self, table):
         x0, y0, x1, _ = box(table)
-        return [word for word in self.words_in.get(None, []) if x0 <= centre(word)[0] <= x1 and y0 - 20 <= centre(word)[1] <= y0]
+        return [
+            word
+            for word in self.words_in.get(None, [])
+            if x0 <= centre(word)[0] <= x1 and y0 - 20 <= centre(word)[1] <= y0
+        ]

@@ -41,7 +41,10 @@ def blank_run_length(corpus):
     def starts_blank(row):
         return cells.blank(cells.at(row, 0))
 
-    return [(*key, starts_blank(row), len(list(takewhile(starts_blank, reversed(f.grid[: key[-1]]))))) for key, row, f in _rows(corpus)]
+    return [
+        (*key, starts_blank(row), len(list(takewhile(starts_blank, reversed(f.grid[: key[-1]])))))
+        for key, row, f in _rows(corpus)
+    ]
 
 
 def split_titles_after_blank_run(corpus):

@@ -13,7 +13,9 @@ def repair_tables(corpus):
 def first_row_tables(corpus):
     for fragment in corpus.fragments:
         rows = grids.padded(fragment.raw)
-        yield from ((fragment.doc_id, fragment.page, fragment.table_no - 1, i, rows[0], rows[i]) for i in range(1, len(rows)))
+        yield from (
+            (fragment.doc_id, fragment.page, fragment.table_no - 1, i, rows[0], rows[i]) for i in range(1, len(rows))
+        )
 
 
 def clean_tables(corpus):
@@ -27,7 +29,9 @@ def repair_by_profile(corpus):
         fragments = [Fragment(original.row) for original in originals]
         for fragment in fragments:
             fragment.table = grids.repaired(
-                fragment.raw, corpus.option(doc_id, "header_mode", "auto"), corpus.option(doc_id, "merge_wrapped_rows", True)
+                fragment.raw,
+                corpus.option(doc_id, "header_mode", "auto"),
+                corpus.option(doc_id, "merge_wrapped_rows", True),
             )
         for chain in chains(fragments, corpus.option(doc_id, "merge_across_pages", True)):
             yield from chain.records()
@@ -40,7 +44,11 @@ def select_pages(corpus):
         valid = all(items) and all(1 <= first <= last for first, last in spans)
         return spec.lower() == "all" or (valid and any(first <= page <= last for first, last in spans))
 
-    return [(*f.key, len(f.raw)) for f in corpus.fragments if selects(corpus.option(f.doc_id, "page_spec", "all").replace(" ", ""), f.page)]
+    return [
+        (*f.key, len(f.raw))
+        for f in corpus.fragments
+        if selects(corpus.option(f.doc_id, "page_spec", "all").replace(" ", ""), f.page)
+    ]
 
 
 def validate_fragments(corpus):
@@ -64,12 +72,23 @@ def validate_fragments(corpus):
 
 
 def repair_audit(corpus):
-    return [(doc_id, *map(sum, zip(*(f.table.audit for f in fragments)))) for doc_id, fragments in corpus.documents.items()]
+    return [
+        (doc_id, *map(sum, zip(*(f.table.audit for f in fragments)))) for doc_id, fragments in corpus.documents.items()
+    ]
 
 
 def table_catalog(corpus):
     return [
-        (*f.key, *f.box, f.height, len(f.raw), f.table.has_header, f.table.labels, len(f.table.labels), len(f.table.records))
+        (
+            *f.key,
+            *f.box,
+            f.height,
+            len(f.raw),
+            f.table.has_header,
+            f.table.labels,
+            len(f.table.labels),
+            len(f.table.records),
+        )
         for f in corpus.fragments
     ]
 
@@ -85,11 +104,15 @@ def count_tables(corpus):
     for doc_id in {*corpus.register, *(row["doc_id"] for row in corpus.deliveries)}:
         found = corpus.documents.get(doc_id, [])
         widest = max((grids.width(fragment.raw) for fragment in found), default=0)
-        yield doc_id, len(found), len({fragment.page for fragment in found}), widest, doc_id in failed, doc_id in corpus.register
+        yield doc_id, len(found), len(
+            {fragment.page for fragment in found}
+        ), widest, doc_id in failed, doc_id in corpus.register
 
 
 def preview_tables(corpus):
-    return [(*record, len(fragment.table.records)) for fragment in corpus.fragments for record in fragment.records()[:5]]
+    return [
+        (*record, len(fragment.table.records)) for fragment in corpus.fragments for record in fragment.records()[:5]
+    ]
 
 
 def repeated_header_rows(corpus):
@@ -97,7 +120,9 @@ def repeated_header_rows(corpus):
 
 
 def link_continuations(corpus):
-    return [(*f.key, f.near_top, f.near_bottom, f is not chain.head) for chain in corpus.chains for f in chain.fragments]
+    return [
+        (*f.key, f.near_top, f.near_bottom, f is not chain.head) for chain in corpus.chains for f in chain.fragments
+    ]
 
 
 def stitch_pages(corpus):
@@ -107,7 +132,9 @@ def stitch_pages(corpus):
 def logical_table_catalog(corpus):
     for chain in corpus.chains:
         dropped = sum(len(fragment.table.records) for fragment in chain.fragments) - len(chain.rows)
-        yield *chain.key, *chain.head.key[1:], chain.fragments[-1].page, chain.labels, len(chain.fragments), len(chain.rows), dropped
+        yield *chain.key, *chain.head.key[1:], chain.fragments[-1].page, chain.labels, len(chain.fragments), len(
+            chain.rows
+        ), dropped
 
 
 def inherit_labels(corpus):

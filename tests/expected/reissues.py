@@ -16,7 +16,11 @@ def upsert_reissues(corpus):
 
 
 def reissue_diff(corpus):
-    old, new = ({record[:4]: record[5] for record in records} for records in (repair_tables(corpus), upsert_reissues(corpus)))
+    old, new = (
+        {record[:4]: record[5] for record in records} for records in (repair_tables(corpus), upsert_reissues(corpus))
+    )
     for key in {*old, *new}:
         if old.get(key) != new.get(key):
-            yield *key, "added" if key not in old else "removed" if key not in new else "changed", old.get(key), new.get(key)
+            yield *key, "added" if key not in old else "removed" if key not in new else "changed", old.get(
+                key
+            ), new.get(key)

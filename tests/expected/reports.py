@@ -29,7 +29,9 @@ def reconcile_totals(corpus):
             for i, printed in enumerate(amounts):
                 column = [above[i] for above in covered if above[i] is not None]
                 if printed is not None:
-                    yield *chain.key, logical_row, i, printed, sum(column, Decimal()), len(column), printed == sum(column)
+                    yield *chain.key, logical_row, i, printed, sum(column, Decimal()), len(column), printed == sum(
+                        column
+                    )
             covered = []
 
 
@@ -54,7 +56,11 @@ def infer_column_types(corpus):
         for i, label in enumerate(chain.labels):
             values = cells.values([row[i] for row in rows])
             amounts = [value for value in values if cells.amount(value) is not None]
-            counts = {"integer": sum("." not in value for value in amounts), "decimal": len(amounts), "date": sum(map(cells.iso_date, values))}
+            counts = {
+                "integer": sum("." not in value for value in amounts),
+                "decimal": len(amounts),
+                "date": sum(map(cells.iso_date, values)),
+            }
             kind = next((name for name, count in counts.items() if 10 * count >= 9 * len(values)), "text")
             yield *chain.key, i, label, len(values), *counts.values(), kind if values else "empty"
 
@@ -73,11 +79,16 @@ def schema_drift(corpus):
     issues = sorted(labels)
     for before, issue in zip(issues, issues[1:]):
         if before[:2] == issue[:2]:
-            yield from ((*issue, label, before[2], "added" if label in labels[issue] else "removed") for label in labels[before] ^ labels[issue])
+            yield from (
+                (*issue, label, before[2], "added" if label in labels[issue] else "removed")
+                for label in labels[before] ^ labels[issue]
+            )
 
 
 def schema_families(corpus):
-    members = grouped(corpus.headed, lambda f: frozenset(label for label in _lowered(f) if not re.fullmatch("col_[0-9]+", label)))
+    members = grouped(
+        corpus.headed, lambda f: frozenset(label for label in _lowered(f) if not re.fullmatch("col_[0-9]+", label))
+    )
     remaining = set(members) - {frozenset()}
     while remaining:
         family, reached = set(), {remaining.pop()}

@@ -31,12 +31,17 @@ def stream_daily_intake(corpus):
     for day, rows in grouped(corpus.deliveries, lambda row: row["extracted_at"].date()).items():
         own = [fragment.grid for fragment in fragments[day]]
         n_errors = sum(row["decode_error"] is not None for row in rows)
-        yield day, len({row["doc_id"] for row in rows}), n_errors, len(own), sum(map(len, own)), len(own) - sum(map(grids.has_header, own))
+        yield day, len(
+            {row["doc_id"] for row in rows}
+        ), n_errors, len(own), sum(map(len, own)), len(own) - sum(map(grids.has_header, own))
 
 
 def stream_overdue_documents(corpus):
     failed = {row["doc_id"] for row in corpus.deliveries if row["decode_error"] is not None}
     for doc_id, entry in corpus.register.items():
-        late = [f.row["extracted_at"] > entry["registered_at"] + timedelta(hours=24) for f in corpus.documents.get(doc_id, [])]
+        late = [
+            f.row["extracted_at"] > entry["registered_at"] + timedelta(hours=24)
+            for f in corpus.documents.get(doc_id, [])
+        ]
         status = "failed" if doc_id in failed else "nothing" if not late else "late" if any(late) else "on_time"
         yield doc_id, late.count(False), late.count(True), status

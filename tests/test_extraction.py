@@ -128,7 +128,9 @@ def test_the_adapters_translate_what_their_libraries_return(monkeypatch):
     monkeypatch.setitem(sys.modules, "pdfplumber", library(lambda given: noting(given, [table])))
     monkeypatch.setitem(sys.modules, "tabula", SimpleNamespace(read_pdf=read_pdf))
 
-    found = {name: list(backend(b"", {"x": name}, lambda page: page == 2)) for name, backend in backends.BACKENDS.items()}
+    found = {
+        name: list(backend(b"", {"x": name}, lambda page: page == 2)) for name, backend in backends.BACKENDS.items()
+    }
 
     assert seen == list(backends.BACKENDS)
     assert found == {
@@ -140,7 +142,12 @@ def test_the_adapters_translate_what_their_libraries_return(monkeypatch):
 
 def test_comparison_names_the_coarsest_disagreement_of_each_page(spark):
     table = pdf.ruled_table(ROWS)
-    pages = [table, pdf.ruled_table(ROWS, ruled=False), [*table, pdf.text(55, 700, "foot")], [*table, pdf.text(500, 65, "*")]]
+    pages = [
+        table,
+        pdf.ruled_table(ROWS, ruled=False),
+        [*table, pdf.text(55, 700, "foot")],
+        [*table, pdf.text(500, 65, "*")],
+    ]
     extracted = extract_with_backends(files_of(spark, {"a.pdf": pdf.pdf(pages)}), {"ruled": "lines", "gaps": "text"})
 
     compared = compare_backends(extracted, ["ruled", "gaps"]).where("backend = 'ruled'")

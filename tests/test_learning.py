@@ -53,10 +53,14 @@ def test_the_header_verdict_is_never_worse_than_the_rule_or_a_constant(spark, co
     rows, roles = rows_of(models.learn_header_rows(spark, corpus.folder)), latest_roles(corpus)
 
     verdicts = {key[:3]: role == "header" for key, role in roles.items() if key[3] == 0}
-    expected = [(*item.key, verdicts.get(item.key), grids.has_header(item.grid)) for item in corpus.fragments if item.raw]
+    expected = [
+        (*item.key, verdicts.get(item.key), grids.has_header(item.grid)) for item in corpus.fragments if item.raw
+    ]
     assert_same([row[:5] for row in rows], expected)
     assert all(0 <= probability <= 1 and predicted == (probability >= 0.5) for *_, probability, predicted in rows)
-    rivals = [sum(row[3] == answer for row in rows) for answer in (True, False)] + [sum(row[3] == row[4] for row in rows)]
+    rivals = (
+        [sum(row[3] == answer for row in rows) for answer in (True, False)] + [sum(row[3] == row[4] for row in rows)]
+    )
     assert sum(row[3] == row[6] for row in rows) >= max(rivals)
 
 
@@ -79,7 +83,9 @@ def test_every_column_with_records_gets_a_suggestion(spark, awkward):
         return (label.lower() if label.lower() in grids.MARKERS else "other") if table.has_header else None
 
     filled = [item for item in awkward.fragments if item.table.records]
-    expected = [(*item.key, i, known(item.table, label)) for item in filled for i, label in enumerate(item.table.labels)]
+    expected = [
+        (*item.key, i, known(item.table, label)) for item in filled for i, label in enumerate(item.table.labels)
+    ]
     assert_same([row[:5] for row in rows], expected)
     assert all(predicted in (*grids.MARKERS, "other") and 0 <= confidence <= 1 for *_, predicted, confidence in rows)
 

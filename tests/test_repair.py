@@ -137,7 +137,9 @@ def test_column_names_are_distinct_and_stay_close_to_the_labels(spark, corpus):
         assert list(labels) == first_rows[key]
         assert list(unique) == [f"{base}_{n}" if (n := bases[:i].count(base)) else base for i, base in enumerate(bases)]
         assert len({name.lower() for name in names} - {"page", "row_number"}) == len(names)
-        assert all(name.startswith(own) and (name == own or claims[own.lower()] > 1) for name, own in zip(names, unique))
+        assert all(
+            name.startswith(own) and (name == own or claims[own.lower()] > 1) for name, own in zip(names, unique)
+        )
 
 
 def test_side_outputs_account_for_what_the_records_leave_out(spark, tmp_path):

@@ -26,7 +26,12 @@ def pairs(spark, *rows):
 
 
 def test_pieces_are_joined_in_order_and_equal_names_kept_apart(spark, tmp_path):
-    parts = [("a", "f.csv", 10, 1, "3"), ("a", "f.csv", -1, 1, "é"), ("a", "f.csv", 9, 2, "2"), ("b", "f.csv", None, 0, "")]
+    parts = [
+        ("a", "f.csv", 10, 1, "3"),
+        ("a", "f.csv", -1, 1, "é"),
+        ("a", "f.csv", 9, 2, "2"),
+        ("b", "f.csv", None, 0, ""),
+    ]
     schema = "doc_id string, file_name string, part bigint, n_records bigint, text string"
 
     manifest = write_files(spark.createDataFrame(parts, schema), f"{tmp_path}/new")
@@ -153,6 +158,8 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "s3a://b/c/"})) == "s3a://b/c"
+    assert shared_root(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "s3a://b/c/"})
+    ) == "s3a://b/c"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
