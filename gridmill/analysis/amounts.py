@@ -2,19 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import count_where
 from gridmill.functions.numbers import AMOUNT_TYPE, amount_value, is_amount, sum_amounts
+from gridmill.functions.titles import is_total_row
 from gridmill.operators.fragments import labelled_cells
 from gridmill.operators.stitching import chain_tables, rows_above, stitched_records
 from gridmill.schemas import LOGICAL_TABLE_KEY, RECORD_KEY
 from gridmill.workspace import materialize_counting
 
-# What the first cell of a row of sums says, in lower case.
-TOTAL_WORDS = ("total", "subtotal")
-
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 # Below this magnitude an amount has at most 15 digits and comes back from a double unchanged.
@@ -37,16 +35,8 @@ def reconcile_totals(tables: DataFrame) -> DataFrame:
     Totals are followed across page breaks. Each row is tagged with the number of totals above it in
     its logical table, which turns the check into a plain aggregation however long the table is.
     """
-
-    def is_total(row: Column) -> Column:
-        return F.coalesce(F.lower(F.get(row, 0)).isin(*TOTAL_WORDS), F.lit(False))
-
-    chained = chain_tables(tables, sums={"totals_before": lambda records: count_where(records, is_total)})
-    rows = (
-        stitched_records(chained, "totals_before", "block")
-        .drop("labels")
-        .withColumn("is_total", is_total(F.col("cells")))
-    )
+    chained = chain_tables(tables, sums={"totals_before": lambda records: count_where(records, is_total_row)})
+    rows = stitched_records(chained, "totals_before", "block").withColumn("is_total", is_total_row(F.col("cells")))
     cells = rows.withColumn("span", F.col("totals_before") + F.count_if("is_total").over(rows_above())).select(
         *LOGICAL_TABLE_KEY, "logical_row", "span", "is_total", F.posexplode("cells").alias("col_idx", "cell")
     )

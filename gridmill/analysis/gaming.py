@@ -1,13 +1,17 @@
-"""The monthly performance of game themes, over all extracted gaming reports."""
+"""Reports and checks on the tables of gaming reports."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.functions.numbers import amount_value, is_amount, sum_amounts
 from gridmill.functions.text import normalize_space
-from gridmill.operators.combining import align_by_label
+from gridmill.operators.combining import GAMING_COLUMNS, align_by_label
+from gridmill.schemas import RECORD_KEY
 from gridmill.workspace import materialize
 
+# The labels under which reports print coin-in minus coin-out.
+WIN_LABELS = ("win", "net win")
+
 # Ranking works within bands of net win, this many for each factor of e.
 _BANDS_PER_E = 256
 
@@ -40,6 +44,18 @@ def theme_performance(tables: DataFrame, register: DataFrame) -> DataFrame:
     return _with_win_rank(materialize(won.selectExpr("*", "try_divide(double(net_win), double(coin_in)) AS hold")))
 
 
+def check_net_win(tables: DataFrame) -> DataFrame:
+    """Set every printed win beside coin-in minus coin-out; where they differ, a cell was misread or shifted."""
+    aligned = align_by_label(tables, {**GAMING_COLUMNS, "printed": WIN_LABELS})
+    coin_in, coin_out, printed = F.col("coin_in"), F.col("coin_out"), F.col("printed")
+    checked = aligned.where(is_amount(coin_in) & is_amount(coin_out) & is_amount(printed)).select(
+        *RECORD_KEY,
+        amount_value(printed).alias("printed"),
+        (amount_value(coin_in) - amount_value(coin_out)).alias("computed"),
+    )
+    return checked.withColumn("agrees", F.expr("printed = computed"))
+
+
 def _with_win_rank(themes: DataFrame) -> DataFrame:
     """Rank each month's themes without sorting a whole month in one task.
 

@@ -1,9 +1,10 @@
-"""Section titles: which records stand under them, and which are common in a corpus."""
+"""What applies to many records but is printed once: section titles and cells that span rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.titles import row_title
+from gridmill.functions.text import blank_to_null
+from gridmill.functions.titles import is_total_row, row_title
 from gridmill.operators.stitching import chain_tables, rows_above, stitched_records
 from gridmill.operators.title_dictionary import stand_alone_titles
 from gridmill.schemas import LOGICAL_TABLE_KEY
@@ -32,6 +33,31 @@ def section_records(tables: DataFrame) -> DataFrame:
     return placed.where("title IS NULL").select(*LOGICAL_TABLE_KEY, "logical_row", "section_no", "section", "cells")
 
 
+def fill_spanned_cells(tables: DataFrame) -> DataFrame:
+    """Every stitched record, with a first cell that spans several rows repeated in each of them.
+
+    A blank first cell takes the nearest value above it, on whatever page, unless a title or a total
+    lies between. ``filled`` tells whether it did.
+    """
+
+    def handed_down(row: Column) -> Column:
+        """What a row leaves for those below: its first cell, ``''`` to end a span, or null to go on."""
+        return F.when(row_title(row).isNotNull() | is_total_row(row), "").otherwise(blank_to_null(F.get(row, 0)))
+
+    def last_handed_down(records: Column) -> Column:
+        return F.try_element_at(F.array_compact(F.transform(records, handed_down)), F.lit(-1))
+
+    chained = chain_tables(tables, latest={"span_before": last_handed_down})
+    rows = stitched_records(chained, "span_before", "block").withColumn("own", handed_down(F.col("cells")))
+    spanned = rows.withColumn("span", F.coalesce(F.last("own", ignorenulls=True).over(rows_above()), "span_before"))
+    return spanned.selectExpr(
+        *LOGICAL_TABLE_KEY,
+        "logical_row",
+        "own IS NULL AND ifnull(span, '') != '' AS filled",
+        "if(filled, array_prepend(slice(cells, 2, size(cells)), span), cells) AS cells",
+    )
+
+
 def frequent_titles(cleaned: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The stand-alone titles that make up at least ``min_share`` of all, counted once per fragment.
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from gridmill.functions.arrays import bind
 from gridmill.functions.text import SPACE_CHARACTERS, filled, matches, normalize_space
 
+# What the first cell of a row of sums says, in lower case.
+TOTAL_WORDS = ("total", "subtotal")
+
 NUMERAL = r"(?:\p{Nd}++|[IVX]++)"
 _NUMBERED_TITLE = rf"[A-Za-z][A-Za-z ]+ {NUMERAL}"
 _WORD_CHARACTER = r"\p{L}\p{N}_"
@@ -43,6 +46,11 @@ def row_title(row: Column) -> Column:
     return bind(filled(row), sole_title)
 
 
+def is_total_row(row: Column) -> Column:
+    """Whether a row's first cell says that it holds sums."""
+    return F.coalesce(F.lower(F.get(row, 0)).isin(*TOTAL_WORDS), F.lit(False))
+
+
 def is_title_row(row: Column, position: Column, title: Column) -> Column:
     """Whether a row holds exactly ``title`` at ``position`` and is otherwise blank; false without a row."""
     return F.get(row, position).eqNullSafe(title) & (F.size(filled(row)) == 1)

@@ -5,10 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.analysis.amounts import TOTAL_WORDS
 from gridmill.functions.arrays import bind, or_empty, record, unpack
 from gridmill.functions.geometry import near_top
 from gridmill.functions.text import filled
+from gridmill.functions.titles import TOTAL_WORDS
 from gridmill.learning.classifier import Classifier
 from gridmill.operators.fragments import explode_positions, grid_width
 from gridmill.operators.headers import starts_with_header

@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import resized
-from gridmill.functions.labels import column_names, lower_labels
+from gridmill.functions.labels import column_names
 from gridmill.functions.text import blank_to_null
 from gridmill.operators.blocks import join_by_document, running_totals
 from gridmill.operators.fragments import grid_rows, to_records
 from gridmill.schemas import FRAGMENT_KEY, RECORD_KEY
 
-# The columns that every gaming table has, by the name they get and the label they are found under.
-GAMING_COLUMNS = {"game_theme": "game theme", "coin_in": "coin-in", "coin_out": "coin-out"}
+# The columns that every gaming table has, by the name they get and the labels they are found under.
+GAMING_COLUMNS = {"game_theme": ["game theme"], "coin_in": ["coin-in"], "coin_out": ["coin-out"]}
 
 
 def document_order(fragments: DataFrame) -> DataFrame:
@@ -58,14 +58,17 @@ def flat_table(tables: DataFrame) -> DataFrame:
     return align_by_position(records, width)
 
 
-def align_by_label(tables: DataFrame, columns: Mapping[str, str] = GAMING_COLUMNS) -> DataFrame:
-    """The records of all tables that have the given lower-case labels, with one column per label.
+def align_by_label(tables: DataFrame, columns: Mapping[str, Sequence[str]] = GAMING_COLUMNS) -> DataFrame:
+    """The records of all tables that have the wanted columns, wherever these stand.
 
-    ``columns`` maps each output name to its label. The leftmost of repeated labels counts, and blank
-    cells become null.
+    ``columns`` maps each output name to the lower-case labels it may be printed under. Where a table
+    has several of them the leftmost counts. Blank cells become null.
     """
-    labels = lower_labels("labels")
-    found = F.array(*(F.array_position(labels, label).cast("int") for label in columns.values()))
+
+    def position(spellings: Sequence[str]) -> Column:
+        return F.array_position(F.transform("labels", lambda label: F.lower(label).isin(*spellings)), True)
+
+    found = F.array(*map(position, columns.values())).cast("array<int>")
     complete = tables.withColumn("found", found).where("array_min(found) > 0")
     values = (blank_to_null(F.expr(f"element_at(cells, found[{i}])")).alias(name) for i, name in enumerate(columns))
     return to_records(complete, "found").select(*RECORD_KEY, *values)

@@ -87,7 +87,11 @@ def _header_verdict() -> Column:
 @cache
 def _padded_grid() -> Column:
     def padded(rows: Column) -> Column:
-        return bind(grid_width(rows), lambda width: F.transform(rows, lambda row: resized(row, width)))
+        def to(width: Column) -> Column:
+            is_ragged = F.exists(rows, lambda row: F.size(row) < width)
+            return F.when(is_ragged, F.transform(rows, lambda row: resized(row, width))).otherwise(rows)
+
+        return bind(grid_width(rows), to)
 
     return bind("cell_rows", padded)
 

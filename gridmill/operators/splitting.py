@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, first_result, record, runs, unpack
 from gridmill.functions.numbers import NUMBER_TOKEN
-from gridmill.functions.text import is_blank, normalize_space
+from gridmill.functions.text import SPACE, is_blank, normalize_space
 from gridmill.functions.titles import NUMERAL, is_title_row, longest_title_ending, shortest_title_ending, text_before
 from gridmill.operators.title_dictionary import glued_title, known_titles
 from gridmill.options import RepairOptions
 from gridmill.schemas import FRAGMENT_KEY
 
-# A cleaned cell holds no line feed. These patterns treat one as a cell boundary, so they match a
-# single cell as well as a whole row joined by line feeds, which rules most rows out in one search.
-_INNER_SPACE = r"[ \t\x0b-\r\x1c-\x1f\x85\p{Z}]"
+_LEADING_NUMBER = rf"({NUMBER_TOKEN}){SPACE}++"
+_NUMBER_THEN_TEXT = rf"(?s)^{_LEADING_NUMBER}(\P{{L}}*+\p{{L}}.*)"
+
+# Cheap tests that rule most rows out in one search. They see a row as its cells joined by line feeds,
+# which cleaned cells never hold, and take any other character outside visible ASCII for white space.
 _MAY_END_IN_NUMERAL = rf"(?md)[^!-~](?<!\n){NUMERAL}$"
-_LEADING_NUMBER = rf"({NUMBER_TOKEN}){_INNER_SPACE}++"
-_NUMBER_THEN_TEXT = rf"(?md)^{_LEADING_NUMBER}(.*?\p{{L}}.*)"
+_MAY_START_WITH_NUMBER = r"(?md)^[(-9]*+[^!-~](?<!\n)"
 
 
 def split_titles_after_blank_run(cleaned: DataFrame, min_run: int = RepairOptions.min_blank_run) -> DataFrame:
@@ -116,7 +117,7 @@ def numeric_suffix_pieces() -> Column:
 
     def piece(row: Column) -> Column:
         split = bind(first_result(row, _numeric_cut), lambda cut: _move_below(row, cut, column=0))
-        return F.when(_row_text(row).rlike(_NUMBER_THEN_TEXT), split).otherwise(F.array(row))
+        return F.when(_row_text(row).rlike(_MAY_START_WITH_NUMBER), split).otherwise(F.array(row))
 
     return F.transform("cell_rows", piece)
 
@@ -165,7 +166,7 @@ def _stable_pieces() -> Column:
 
         chains = F.transform(F.array_compact(F.transform(row, _numeric_cut)), shed)
         untouched = record(piece=F.array(row), repeats=0)
-        return F.when(_row_text(row).rlike(_NUMBER_THEN_TEXT), bind(chains, outcome)).otherwise(untouched)
+        return F.when(_row_text(row).rlike(_MAY_START_WITH_NUMBER), bind(chains, outcome)).otherwise(untouched)
 
     def gather(rows: Column) -> Column:
         repeats = F.coalesce(F.array_max(rows["repeats"]), F.lit(0))

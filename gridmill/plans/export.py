@@ -1,16 +1,16 @@
 """The main job: from a folder of PDF reports to one CSV per table and one per document."""
 
-import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmill.filesystem import Folder
 from gridmill.functions.naming import run_stamp
-from gridmill.operators.fragments import as_fragments, is_fragment, rejected_rows
+from gridmill.operators.fragments import as_fragments, is_fragment, rejection
 from gridmill.operators.repair import repair_tables
-from gridmill.operators.stitching import chain_outlines, with_outline
+from gridmill.operators.stitching import with_outline
 from gridmill.options import DetectionSettings, RepairOptions
 from gridmill.plans.extraction import Decoder, extract_tables
 from gridmill.sinks import csv_files
@@ -20,8 +20,6 @@ from gridmill.sources.documents import is_pdf_name
 from gridmill.sources.folder import read_folder
 from gridmill.workspace import materialize, write_table
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ExportOptions:
@@ -59,39 +57,31 @@ def export_documents(
 ) -> ExportRun:
     """Export PDFs into a new run folder ``outputs_YYYYMMDD_HHMMSS``, named after the start in UTC.
 
-    Beside the CSV files it holds two Parquet tables: ``manifest`` lists every file with its document,
-    and ``quarantine`` lists the unreadable documents with the reason.
+    Beside the CSV files it holds two Parquet tables: ``quarantine`` lists the unreadable documents with
+    the reason, and ``manifest``, which is written last, lists every file with its document.
     """
     stamp = run_stamp(started_at or datetime.now(UTC))
     if Folder.at(files.sparkSession, output_folder).exists(stamp):
         raise FileExistsError(f"another run already uses {stamp} in {output_folder}")
     folder = f"{output_folder}/{stamp}"
     manifest, unreadable = write_document_csvs(files, folder, options)
-    run = ExportRun(
-        folder, write_table(manifest, f"{folder}/manifest"), write_table(unreadable, f"{folder}/quarantine")
-    )
-    logger.info("exported to %s", folder)
-    return run
+    quarantine = write_table(unreadable, f"{folder}/quarantine")
+    return ExportRun(folder, write_table(manifest, f"{folder}/manifest"), quarantine)
 
 
 def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -> tuple[DataFrame, DataFrame]:
-    """Extract, repair and write the tables of PDFs; gives the manifest and the unreadable files."""
-    raw_tables = materialize(extract_tables(files, options.decoder, options.settings, options.pages))
-    without_tables = (
-        files.where(is_pdf_name()).select("doc_id").join(raw_tables.select("doc_id").distinct(), "doc_id", "anti")
-    )
-    parts = both_csv_files(as_fragments(raw_tables.where(is_fragment())), options.repair, options.merge_across_pages)
+    """Extract, repair and write the tables of PDFs; gives the manifest and the unreadable files.
+
+    Failed files pass through repair as empty grids, so one pass over the PDFs serves every output.
+    """
+    extracted = as_fragments(extract_tables(files, options.decoder, options.settings, options.pages))
+    tables = repair_tables(extracted, options.repair)
+    rendered = materialize(csv_files.render_records(with_outline(tables) if options.merge_across_pages else tables))
+
+    with_outcome = rendered.select("doc_id").distinct()
+    without_tables = files.where(is_pdf_name()).select("doc_id").join(with_outcome, "doc_id", "anti")
+    parts = csv_files.table_and_combined_files(rendered.where(is_fragment()), options.merge_across_pages)
     manifest = write_files(parts.unionByName(csv_files.empty_combined_files(without_tables)), folder)
-    return manifest, rejected_rows(raw_tables).selectExpr("doc_id", "ifnull(error, problem) AS reason")
-
-
-def both_csv_files(fragments: DataFrame, options: RepairOptions, merge_across_pages: bool = False) -> DataFrame:
-    """The table files and combined files of fragments, which are repaired and rendered once for both."""
-    tables = repair_tables(fragments, options)
-    rendered = materialize(csv_files.render_records(with_outline(tables) if merge_across_pages else tables))
-    single = (
-        csv_files.stitched_files(chain_outlines(rendered)) if merge_across_pages else csv_files.table_files(rendered)
-    )
-    return single.select(csv_files.PART_COLUMNS).union(
-        csv_files.combined_files(rendered).select(csv_files.PART_COLUMNS)
-    )
+
+    reason = F.coalesce("decode_error", rejection()).alias("reason")
+    return manifest, rendered.where(~is_fragment()).select("doc_id", reason).distinct()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.operators.blocks import join_by_document
+from gridmill.operators.repair import repair_tables
 from gridmill.options import RepairOptions
-from gridmill.plans.export import both_csv_files
 from gridmill.schemas import FRAGMENT_KEY
-from gridmill.sinks.csv_files import MANIFEST
+from gridmill.sinks.csv_files import MANIFEST, render_records, table_and_combined_files
 from gridmill.sinks.files import write_files
 from gridmill.sinks.stored_table import StoredTable
 from gridmill.workspace import materialize, scratch_scope
@@ -39,7 +39,8 @@ class ResumableExport:
             attempt = finished.agg(F.max("attempt")).first()[0] + 1
         with scratch_scope(self._spark):
             for wave in _split_into_waves(pending, waves)[:stop_after]:
-                manifest = write_files(both_csv_files(wave, self._options), self._run_folder)
+                rendered = materialize(render_records(repair_tables(wave, self._options)))
+                manifest = write_files(table_and_combined_files(rendered), self._run_folder)
                 self._ledger.append(manifest.withColumn("attempt", F.lit(attempt)))
 
 

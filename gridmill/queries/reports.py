@@ -27,6 +27,11 @@ def theme_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaming.theme_performance(repaired(spark, data_dir), register(spark, data_dir))
 
 
+def check_net_win(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every printed win beside coin-in minus coin-out, to find the single rows that were misread."""
+    return gaming.check_net_win(repaired(spark, data_dir))
+
+
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type for every column of every stitched table."""
     return columns.infer_column_types(repaired(spark, data_dir))
@@ -57,6 +62,11 @@ def section_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.section_records(repaired(spark, data_dir))
 
 
+def fill_spanned_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stitched records with a row-spanning first cell repeated, so that every record has its key."""
+    return sections.fill_spanned_cells(repaired(spark, data_dir))
+
+
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The section titles that are common across the corpus, as the start of a shared dictionary."""
     return sections.frequent_titles(cleaned(spark, data_dir))

@@ -9,7 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Repair and detection cost much CPU per byte, so even small shuffles are worth spreading.
+    # Repair and detection cost much CPU per byte, so even small files and shuffles are worth spreading.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every operator makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -14,10 +14,10 @@ from gridmill.functions.labels import positional_labels
 from gridmill.functions.naming import combined_file_name, table_file_name
 from gridmill.operators.blocks import BLOCK_KEY, page_block, per_block
 from gridmill.operators.combining import document_widths
+from gridmill.operators.stitching import chain_outlines
 from gridmill.schemas import FRAGMENT_KEY
 
-# What all kinds of file have in common, before and after they are written.
-PART_COLUMNS = ["doc_id", "file_name", "kind", "part", "n_records", "text"]
+# The manifest of ``table_and_combined_files`` once they are written.
 MANIFEST = "doc_id string, file_name string, kind string, n_records bigint, path string, size_bytes bigint"
 
 
@@ -26,6 +26,13 @@ def render_records(tables: DataFrame) -> DataFrame:
     return tables.withColumn("rendered", _rendered()).drop("records")
 
 
+def table_and_combined_files(rendered: DataFrame, merge_across_pages: bool = False) -> DataFrame:
+    """A file per table and one per document. Merging across pages needs fragments ``with_outline``."""
+    tables = stitched_files(chain_outlines(rendered)) if merge_across_pages else table_files(rendered)
+    shared = ["doc_id", "file_name", "kind", "part", "n_records", "text"]
+    return tables.select(shared).union(combined_files(rendered).select(shared))
+
+
 def table_files(rendered: DataFrame) -> DataFrame:
     """One file per fragment: ``page``, ``row_number`` and the cells, under the fragment's own labels."""
     return rendered.select(
@@ -71,7 +78,8 @@ def empty_combined_files(documents: DataFrame) -> DataFrame:
 def stitched_files(chained: DataFrame) -> DataFrame:
     """One file per logical table of rendered and chained fragments, named after its first fragment."""
     lines = _lines("page", skipped="n_dropped")
-    pieces = _gather(chained, lines, "logical_table", "first_page", "first_table_no", "labels")
+    remaining = chained.withColumn("rendered", F.expr("slice(rendered, n_dropped + 1, n_records)"))
+    pieces = _gather(remaining, lines, "logical_table", "first_page", "first_table_no", "labels")
     # A table that reaches the last page of a block may go on in the next one.
     is_last = F.col("block") == page_block("piece_end + 1L")
     return pieces.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmill.functions.arrays import bind
+from gridmill.operators.blocks import page_block
 from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.fragments import as_fragments, is_fragment
 from gridmill.operators.headers import starts_with_header
@@ -16,6 +17,7 @@ from gridmill.sinks.stored_table import StoredTable
 from gridmill.streaming.job import StreamJob
 
 _MICROSECOND = timedelta(microseconds=1)
+_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(extracted_at) / 86400)))"
 _DAILY_COUNTS = ("n_docs", "n_errors", "n_fragments", "n_rows", "n_headerless")
 
 
@@ -24,28 +26,24 @@ class DailyIntakeStream(StreamJob):
 
     def start(self, raw_tables: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of ``raw_tables`` rows. A late row counts on the day it was extracted."""
-        day = f"date_from_unix_date(int(floor(unix_micros(extracted_at) / {timedelta(days=1) // _MICROSECOND}BD)))"
-        deliveries = clean_cells(as_fragments(raw_tables)).select(
+        dated = raw_tables.withColumn("intake_day", F.expr(_UTC_DAY))
+        sound = is_fragment()
+        deliveries = clean_cells(as_fragments(dated)).select(
             *FRAGMENT_KEY,
-            F.expr(day).alias("intake_day"),
-            F.isnotnull("decode_error").alias("failed"),
-            is_fragment().alias("sound"),
-            F.size("cell_rows").alias("height"),
-            bind("cell_rows", starts_with_header).alias("has_header"),
-        )
-        # A row is news twice over, as a delivery and as a sighting of its document on that day. Giving
-        # the sighting no position lets one deduplication serve the distinct counts of both.
-        facts = (
-            deliveries.selectExpr("*", "explode(array(struct(page, table_no), NULL)) AS position")
-            .dropDuplicates(["doc_id", "intake_day", "position"])
-            .selectExpr("*", "position IS NOT NULL AS is_delivery")
+            "intake_day",
+            F.when(F.isnotnull("decode_error"), 1).alias("n_errors"),
+            F.when(sound, 1).alias("n_fragments"),
+            F.when(sound, F.size("cell_rows")).alias("n_rows"),
+            F.when(sound & ~bind("cell_rows", starts_with_header), 1).alias("n_headerless"),
         )
-        days = facts.groupBy("intake_day").agg(
-            F.expr("count_if(NOT is_delivery) AS n_docs"),
-            F.expr("count_if(is_delivery AND failed) AS n_errors"),
-            F.expr("count_if(is_delivery AND sound) AS n_fragments"),
-            F.expr("sum(if(is_delivery AND sound, height, 0)) AS n_rows"),
-            F.expr("count_if(is_delivery AND sound AND NOT has_header) AS n_headerless"),
+        # Going by page block first keeps the rows of a long document from meeting in one task.
+        blocks = dated.select("doc_id", "intake_day", page_block().alias("block")).dropDuplicates()
+        documents = blocks.drop("block").dropDuplicates().withColumn("n_docs", F.lit(1))
+        days = (
+            deliveries.dropDuplicates(FRAGMENT_KEY)
+            .unionByName(documents, allowMissingColumns=True)
+            .groupBy("intake_day")
+            .agg(*(F.expr(f"sum(ifnull({name}, 0)) AS {name}") for name in _DAILY_COUNTS))
         )
         return self._for_each_batch(days, lambda changed, _: self._figures.replace(changed), "update")
 

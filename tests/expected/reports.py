@@ -109,3 +109,22 @@ def section_records(corpus):
                 titles.append(cells.normalize(values[0]))
             else:
                 yield *chain.key, logical_row, len(titles), titles[-1] if titles else None, row
+
+
+def check_net_win(corpus):
+    for *key, labels, row in repair_tables(corpus):
+        names = ["win" if label == "net win" else label for label in map(str.lower, labels)]
+        if set(names) >= {"game theme", "coin-in", "coin-out", "win"}:
+            coin_in, coin_out, win = (cells.amount(row[names.index(name)]) for name in ("coin-in", "coin-out", "win"))
+            if None not in (coin_in, coin_out, win):
+                yield *key, win, coin_in - coin_out, win == coin_in - coin_out
+
+
+def fill_spanned_cells(corpus):
+    for chain in corpus.chains:
+        span = None
+        for logical_row, (_, _, row) in enumerate(chain.rows, 1):
+            first, values = cells.at(row, 0) or "", cells.values(row)
+            interrupts = first.lower() in ("total", "subtotal") or (len(values) == 1 and cells.title_like(values[0]))
+            span = None if interrupts else first or span
+            yield *chain.key, logical_row, bool(span and not first), [span, *row[1:]] if span else row

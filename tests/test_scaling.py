@@ -9,8 +9,8 @@ from gridmill.cli import QUERIES
 
 @pytest.fixture
 def plan_of(spark, sample, capsys):
-    def explain(name):
-        QUERIES[name](spark, sample.folder).explain()
+    def explain(name, mode="simple"):
+        QUERIES[name](spark, sample.folder).explain(mode)
         return capsys.readouterr().out
 
     spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
@@ -28,8 +28,8 @@ def test_repair_is_one_shuffle_and_one_evaluation_inside_the_jvm(plan_of, name):
 
 @pytest.mark.parametrize(("name", "shuffles"), [("group_cells", 1), ("fill_cells", 2), ("tolerance_sweep", 2)])
 def test_detection_shuffles_each_input_once_after_removing_repeats(plan_of, name, shuffles):
-    plan = plan_of(name)
-    assert plan.count("Exchange") == shuffles
+    plan = plan_of(name, "formatted")
+    assert plan.count(") Exchange") == shuffles
     assert "partial_collect_set" in plan
     assert plan.count("arrays_overlap") == 2, "the sweep that groups cells uses this twice and must run once"
 
