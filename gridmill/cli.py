@@ -79,9 +79,10 @@ def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder and write its rows to OUTPUT/result."""
     query = QUERIES[arguments.name]
-    side_outputs = {"output": arguments.output} if "output" in inspect.signature(query).parameters else {}
+    offered = {"output": arguments.output, "name": arguments.table_name, "labels": arguments.labels}
+    taken = {name: value for name, value in offered.items() if value and name in inspect.signature(query).parameters}
     with scratch_scope(spark):
-        query(spark, arguments.input, **side_outputs).write.parquet(f"{arguments.output}/result")
+        query(spark, arguments.input, **taken).write.parquet(f"{arguments.output}/result")
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -135,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, decoding, repair)
     command(_watch, decoding, repair, streaming)
     command(_scan)
-    command(_query, names=list(QUERIES))
+    query = command(_query, names=list(QUERIES))
+    query.add_argument("--table-name", help="the catalog table that save_as_table replaces")
+    query.add_argument("--labels", nargs="+", help="the header that to_named_table publishes")
     command(_stream, streaming, names=list(STREAMS)).add_argument("--files-per-batch", type=int)
     resume = command(_resume, repair)
     resume.add_argument("--waves", type=int, default=8, help="how many times progress is recorded")

@@ -67,11 +67,12 @@ def reissued_tables(reissues: DataFrame) -> DataFrame:
 def _verdict() -> Column:
     kind = F.col("change_kind")
 
+    def key(fragment: Column) -> Column:
+        """Page and table number in one value, null if either is."""
+        return F.concat(fragment["page"].cast("string"), F.lit(" "), fragment["table_no"].cast("string"))
+
     def judge(fragments: Column) -> Column:
-        keys = F.transform(
-            fragments,
-            lambda fragment: F.concat(fragment["page"].cast("string"), F.lit(" "), fragment["table_no"].cast("string")),
-        )
+        keys = F.transform(fragments, key)
         status = (
             F.when(kind == "withdraw", "ok")
             .when(~kind.eqNullSafe("replace"), "bad_kind")
@@ -100,8 +101,7 @@ def _parse_payload(payload: Column) -> Column:
     def fragments_of(parsed: Column) -> Column:
         fragments, tail = F.get(parsed["parts"], 0), F.get(parsed["parts"], 1)
         sound = parsed["malformed"].isNull() & (F.get(tail, 0)["page"] == seal) & F.forall(fragments, is_well_typed)
-        return F.when(
-            sound, F.transform(fragments, lambda item: item.withField("cell_rows", item["cell_rows"].cast(GRID)))
-        )
+        typed = F.transform(fragments, lambda item: item.withField("cell_rows", item["cell_rows"].cast(GRID)))
+        return F.when(sound, typed)
 
     return bind(F.from_json(wrapped, f"parts array<{PAYLOAD}>, malformed string", _STRICT_JSON), fragments_of)

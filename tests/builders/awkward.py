@@ -14,25 +14,12 @@ BOLD_A, BOLD_1 = "\N{MATHEMATICAL BOLD CAPITAL A}", "\N{MATHEMATICAL BOLD DIGIT
 
 NUMBERS = "1 42 007 1,200.50 (7.25) -3 -0 5. .5 1e3 1_000 1__0 nan -Inf 1.234,56 12,34".split()
 NUMBERS += "$5 £1,000 (€2.5) −17 5% () - 1-2 1.2.3 )5( ٣٤".split()
-NUMBERS += [
-    "€ 9",
-    "$-5",
-    "1.23456",
-    "999999999999999999.9999",
-    "1234567890123456789",
-    "2024-02-29",
-    "2023-02-29",
-    "0000-01-01",
-    BOLD_1,
-]
-WORDS = (
-    "Deck Pier Ocean Star Total A b UK IV X XL T-9 é Réf. ΟΔΟΣ İ N/A _ ² ½ a.* col_2 page 😀".split()
-    + [BOLD_A, 'say "hi"', "x,y"]
-)
-GAPS = (
-    [" "] * 14
-    + ["", "", "  ", "\t", "\r", "\n", "\n_", "\n_ _", "\n\n_ __", "\x1f", "\x85", "\xa0", "\N{LINE SEPARATOR}"]
-)
+NUMBERS += "$-5 1.23456 999999999999999999.9999 1234567890123456789 2024-02-29 2023-02-29 0000-01-01".split()
+NUMBERS += ["€ 9", BOLD_1]
+WORDS = "Deck Pier Ocean Star Total A b UK IV X XL T-9 é Réf. ΟΔΟΣ İ N/A _ ² ½ a.* col_2 page 😀".split()
+WORDS += [BOLD_A, 'say "hi"', "x,y"]
+GAPS = ["", "", "  ", "\t", "\r", "\n", "\n_", "\n_ _", "\n\n_ __", "\x1f", "\x85", "\xa0", "\N{LINE SEPARATOR}"]
+GAPS += [" "] * 14
 BLANKS = [None, None, "", " ", "  ", "\n"]
 TITLES = ["Ocean Star", "Star", "UK", "Deck 5", "Red  Kite Pier IV", "a.*"]
 HEADERS = [
@@ -43,30 +30,15 @@ HEADERS = [
     ["page", "Row_Number", "a", "A", "a", "a_1", None],
     ["Item", "Qty"],
 ]
-BOXES = (
-    [FULL_PAGE] * 14
-    + [
-        None,
-        (50, 96, 550, 704),
-        (50, 97, 550, 703),
-        (9, None, 9, NAN),
-        (1, -INFINITY, 2, INFINITY),
-        (5, -1, 9, 801),
-        (9, 9, 1, 1),
-    ]
-)
-DOCUMENTS = [
-    "a/b.pdf",
-    "a_b.pdf",
-    "a:b.pdf.pdf",
-    "R:\\x 100% #2?.PDF",
-    "_é.p.pdfdf",
-    ".pdf",
-    "x" * 300 + ".pdf",
-    *(f"r{i}.pdf" for i in range(20)),
-]
+BOXES = [FULL_PAGE] * 14 + [(50, 96, 550, 704), (50, 97, 550, 703)]
+BOXES += [None, (9, None, 9, NAN), (1, -INFINITY, 2, INFINITY), (5, -1, 9, 801), (9, 9, 1, 1)]
+DOCUMENTS = ["a/b.pdf", "a_b.pdf", "a:b.pdf.pdf", "R:\\x 100% #2?.PDF", "_é.p.pdfdf", ".pdf", "x" * 300 + ".pdf"]
+DOCUMENTS += [f"r{i}.pdf" for i in range(20)]
 LEDGER = "ledger.pdf"
 
+# Identifiers start here so that these rows can be added to a real corpus.
+FIRST_ID = 10**12
+
 
 def write_awkward_corpus(folder, seed=0):
     """Write all input tables to a folder."""
@@ -104,9 +76,8 @@ def _row(rng, header):
     if kind in ("amounts", "total"):
         first = rng.choice(["Total", "SUBTOTAL"] if kind == "total" else ["Keno", "keno", "Big  Keno", None, ""])
         return [first, *rng.choices(NUMBERS[:7] * 5 + NUMBERS, k=width)][:width]
-    for position in rng.sample(
-        range(width), min(width, {"mixed": width, "sparse": rng.randint(1, 2), "title": 1}.get(kind, 0))
-    ):
+    n_values = {"mixed": width, "sparse": rng.randint(1, 2), "title": 1}.get(kind, 0)
+    for position in rng.sample(range(width), min(width, n_values)):
         row[position] = rng.choice(TITLES) if kind == "title" else _cell(rng)
     return {"header": header, "null": None}.get(kind, row)
 
@@ -114,7 +85,10 @@ def _row(rng, header):
 def _grid(rng, header):
     if rng.random() < 0.08:
         return rng.choice([None, [], [None], [[]], [[], []], [header], [[None]]])
-    return [header] * rng.choice([0, 1, 1, 1, 1, 2]) + [_row(rng, header) for _ in range(rng.randint(1, 12))]
+    rows = [_row(rng, header) for _ in range(rng.randint(1, 12))]
+    if rng.random() < 0.3:
+        rows += [[None, "x", "1", "2"]] * rng.randint(1, 3) + [["7", f"{_cell(rng)} {rng.choice(TITLES)}", "3"]]
+    return [header] * rng.choice([0, 1, 1, 1, 1, 2]) + rows
 
 
 def _ledger(rng):
@@ -129,30 +103,26 @@ def _ledger(rng):
         yield fragment([header, ["Keno Ocean Star", "2", "1"]], page, doc_id=LEDGER)
 
 
+def _delivery(rng):
+    """All about a fragment but its key and its grid."""
+    delay = timedelta(hours=rng.choice([-13, 11, 12, 24, 25, 900]), microseconds=rng.choice([-1, 0, 1]))
+    return {
+        "box": rng.choice(BOXES),
+        "page_height": rng.choice([800.0] * 20 + [None, 0.0, -1.0, NAN, INFINITY]),
+        "decoder_labels": rng.choice([None, [], [_cell(rng), None, " "]]),
+        "decode_error": rng.choice([None] * 30 + ["", "timed out"]),
+        "extracted_at": NOON + delay,
+    }
+
+
 def _raw_tables(rng):
     rows = list(_ledger(rng))
     for doc_id in DOCUMENTS:
         header, first_page = rng.choice(HEADERS), rng.choice([1, 1, PAGES_PER_BLOCK - 2])
         for page in rng.sample(range(first_page, first_page + 8), 7):
             for table_no in rng.choice([[1]] * 4 + [[1, 2], [3, 7]]):
-                other = {
-                    "page_height": rng.choice([800.0] * 20 + [None, 0.0, -1.0, NAN, INFINITY]),
-                    "decoder_labels": rng.choice([None, [], [_cell(rng), None, " "]]),
-                    "decode_error": rng.choice([None] * 30 + ["", "timed out"]),
-                    "extracted_at": NOON + timedelta(
-                        hours=rng.choice([-13, 11, 12, 24, 25, 900]), microseconds=rng.choice([-1, 0, 1])
-                    ),
-                }
-                rows.append(
-                    fragment(
-                        _grid(rng, rng.choice([header] * 9 + HEADERS[:4])),
-                        page,
-                        table_no,
-                        doc_id,
-                        rng.choice(BOXES),
-                        **other,
-                    )
-                )
+                grid = _grid(rng, rng.choice([header] * 9 + HEADERS[:4]))
+                rows.append(fragment(grid, page, table_no, doc_id, **_delivery(rng)))
     rows += [
         fragment(None, None, None, "failed.pdf", decode_error="not a PDF"),
         fragment([["x"]], None, 1, "r0.pdf"),
@@ -170,7 +140,7 @@ def _register(rng):
             "sender_id": rng.choice([1, 1, 2, 2, None]),
             "series": rng.choice(["slots"] * 4 + ["fees", None]),
             "report_month": rng.choice(months),
-            "profile_id": rng.choice([None, *range(12)]),
+            "profile_id": rng.choice([None, *range(FIRST_ID, FIRST_ID + 12)]),
             "registered_at": NOON + timedelta(days=rng.choice([0, 0, 50])),
         }
         for doc_id in [*DOCUMENTS[:-3], "failed.pdf", "keyless.pdf", "silent.pdf"]
@@ -182,7 +152,7 @@ def _profiles():
     modes, switches = ["auto", "first", "Auto", None, "none"], [True, False, None]
     return [
         {
-            "profile_id": i,
+            "profile_id": FIRST_ID + i,
             "header_mode": modes[i % 5],
             "merge_wrapped_rows": switches[i % 3],
             "merge_across_pages": switches[i // 2 % 3],
@@ -202,61 +172,15 @@ def _reissues(rng):
         )
 
     # Deliberately malformed and unusual payloads.
-    odd = [
-        None,
-        "",
-        " ",
-        "null",
-        "[]",
-        " [ ] ",
-        "[]x",
-        "[],[]",
-        '[]],"x":[[]',
-        "[{}",
-        "{}",
-        '{"page": 1, "table_no": 1}',
-        "[null]",
-        "[1]",
-        "[[]]",
-        "[{}]",
-        '[""]',
-    ]
-    odd += [
-        "[{'page': 1, 'table_no': 1}]",
-        '[{"page": 1, "table_no": 1},]',
-        '[{"page": 1, "table_no": 1}, {"page": 1, "table_no": 1}]',
-    ]
-    odd += [
-        f'[{{"page": {page}, "table_no": 1}}]'
-        for page in ('"1"', '""', "1.5", "true", "2147483648", "-5", "null", "01")
-    ]
-    odd += [
-        one(f'"cell_rows": {rows}')
-        for rows in (
-            "[[1]]",
-            '[["a", true]]',
-            '["a"]',
-            '"a"',
-            "{}",
-            '[[["a"]]]',
-            "[[{}]]",
-            "[null, [], [null]]",
-            "null",
-            "[]",
-        )
-    ]
-    odd += [
-        one(fields)
-        for fields in (
-            '"bbox": [1]',
-            '"bbox": ""',
-            '"bbox": {"x0": "1"}',
-            '"bbox": {"x0": 1, "z": []}',
-            '"page_height": "NaN"',
-            '"page_height": NaN',
-            '"PAGE": "x"',
-        )
-    ]
+    key = '{"page": 1, "table_no": 1}'
+    pages = ['"1"', '""', "1.5", "true", "2147483648", "-5", "null", "01"]
+    grids = ["[[1]]", '[["a", true]]', '["a"]', '"a"', "{}", '[[["a"]]]', "[[{}]]", "[null, [], [null]]", "null", "[]"]
+    odd = [None, "", " ", "null", "[]", " [ ] ", "[]x", "[],[]", '[]],"x":[[]', "[{}", "{}", "[null]", "[1]", "[[]]"]
+    odd += ["[{}]", '[""]', key, f"[{key},]", f"[{key}, {key}]", f"[{key}]".replace('"', "'"), one('"PAGE": "x"')]
+    odd += [f'[{{"page": {page}, "table_no": 1}}]' for page in pages]
+    odd += [one(f'"cell_rows": {grid}') for grid in grids]
+    odd += [one(f'"bbox": {box}') for box in ("[1]", '""', '{"x0": "1"}', '{"x0": 1, "z": []}')]
+    odd += [one(f'"page_height": {height}') for height in ('"NaN"', "NaN")]
     changes = [("replace", payload, f"new{i}.pdf") for i, payload in enumerate(odd)]
     changes += [
         (
@@ -268,7 +192,7 @@ def _reissues(rng):
     ]
     rows = [
         {
-            "reissue_id": i,
+            "reissue_id": FIRST_ID + i,
             "doc_id": doc_id,
             "change_kind": kind,
             "issued_at": NOON + timedelta(days=rng.randint(0, 2)),
@@ -291,7 +215,7 @@ def _reviews(rng, raw_tables):
         }
         for row in rng.sample(placed, 60) * 3
     ]
-    rows = [verdict | {"review_id": i} for i, verdict in enumerate(verdicts)]
+    rows = [verdict | {"review_id": FIRST_ID + i} for i, verdict in enumerate(verdicts)]
     return rows + rows[::7]
 
 

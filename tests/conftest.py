@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from gridmill.schemas import INPUT_TABLES
 from gridmill.session import build_session
 from tests.builders.awkward import write_awkward_corpus
 from tests.builders.tables import write_corpus
@@ -41,6 +42,8 @@ def empty(spark, tmp_path_factory):
     return Corpus(write_corpus(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def corpus(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def corpus(sample, awkward, tmp_path_factory):
+    """The realistic reports and the edge cases together."""
+    tables = {name: sample.table(name) + awkward.table(name) for name in INPUT_TABLES}
+    return Corpus(write_corpus(tmp_path_factory.mktemp("corpus"), **tables))

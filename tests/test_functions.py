@@ -95,6 +95,22 @@ def test_agrees_with_brute_force_on_random_text(spark, function, brute_force):
     assert [(value, result) for value, result in zip(values, found) if result != brute_force(value)] == []
 
 
+def test_title_endings_agree_with_brute_force_on_random_text(spark):
+    rng = random.Random(2)
+    words = ["A", "b", "Deck", "Pier", "IV", "X", "5", "12", "T-9", "é", "éa", "x5", "٣", "."]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 6))) for _ in range(20_000)]
+
+    def expected(text):
+        readings = cells.title_endings(text)
+        after_space = [title for before, title in readings if before.endswith(" ")]
+        return ["".join(after_space[-1:]), "".join(title for before, title in readings[:1] if before)]
+
+    def both(text):
+        return F.array(titles.shortest_title_ending(text), titles.longest_title_ending(text))
+
+    assert [text for text, found in zip(texts, evaluate(spark, both, texts)) if found != expected(text)] == []
+
+
 def test_a_huge_note_is_searched_to_its_end_in_linear_time(spark):
     note = "1 " + "word " * 200_000
     started = time.monotonic()

@@ -64,6 +64,18 @@ def test_the_header_verdict_is_never_worse_than_the_rule_or_a_constant(spark, co
     assert sum(row[3] == row[6] for row in rows) >= max(rivals)
 
 
+def test_a_model_that_agrees_less_with_the_reviews_than_a_constant_is_not_used(spark, tmp_path):
+    names = [f"{i}.pdf" for i in range(40)]
+    unseen = {doc_id for (doc_id,) in held_out(zip(names))}
+    trained_on = next(doc_id for doc_id in names if doc_id not in unseen)
+    roles = dict.fromkeys(unseen, "header") | {trained_on: "data"}
+    first_row = {"page": 1, "table_no": 1, "row_idx": 0, "reviewed_at": NOON}
+    reviews = [first_row | {"review_id": i, "doc_id": name, "row_role": roles[name]} for i, name in enumerate(roles)]
+    data = write_corpus(tmp_path, raw_tables=[fragment([["7"]], doc_id=name) for name in roles], row_reviews=reviews)
+
+    assert_rows(models.learn_header_rows(spark, data).select("predicted_header"), [(True,)] * len(roles))
+
+
 def test_the_header_model_beats_the_rule_on_held_out_documents(spark, sample):
     rows = held_out(rows_of(models.learn_header_rows(spark, sample.folder)))
     assert sum(row[3] == row[6] for row in rows) > sum(row[3] == row[4] for row in rows)
