@@ -96,3 +96,13 @@ def to_named_table(tables: DataFrame, labels: Sequence[str]) -> DataFrame:
     wanted = F.col("has_header") & (F.col("labels") == F.lit(list(labels)).cast("array<string>"))
     records = to_records(tables.where(wanted)).drop("labels")
     return align_by_position(records, len(labels)).toDF(*RECORD_KEY, *named_columns(tables.sparkSession, labels))
+
+
+def named_table_cells(named: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """A table of ``to_named_table`` as one row per record and column, with its ``label`` and ``column_name``."""
+    names = named.columns[len(RECORD_KEY) :]
+    positions = [f"col_{i}" for i in range(len(names))]
+    fields = {"label": F.lit(list(labels)), "column_name": F.lit(names), "cell": F.array(*positions)}
+    zipped = F.arrays_zip(*(values.cast("array<string>").alias(name) for name, values in fields.items()))
+    cells = named.toDF(*RECORD_KEY, *positions).select(*RECORD_KEY, F.posexplode(zipped).alias("col_idx", "entry"))
+    return cells.select(*RECORD_KEY, "col_idx", "entry.*")

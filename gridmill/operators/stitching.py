@@ -15,12 +15,6 @@ from gridmill.workspace import materialize
 
 Measure = Callable[[Column], Column]
 
-# All that linking needs to know about a repaired fragment.
-OUTLINE = (
-    "doc_id string, page int, table_no int, labels array<string>, near_top boolean, near_bottom boolean, "
-    "n_records int, repeats_header boolean"
-)
-
 
 def stitch_pages(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
     """The records of repaired fragments, numbered through their logical tables."""
@@ -51,7 +45,10 @@ def chain_tables(
 
 
 def with_outline(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
-    """Add the ``OUTLINE`` columns to repaired fragments, so that linking need not read their records."""
+    """Add all that linking needs besides key and labels, so that it need not read any records.
+
+    These are ``near_top``, ``near_bottom``, ``n_records`` and whether the first record ``repeats_header``.
+    """
     return tables.withColumns(_outline_columns(margin))
 
 

@@ -12,6 +12,7 @@ from gridmill.sinks.stored_table import StoredTable
 from gridmill.sources.reissues import check_reissues, latest_reissues, reissued_tables, rejected_reissues
 from gridmill.workspace import materialize, materialize_counting, scratch_scope
 
+_RECORDS = f"{RECORDS}, reissue_id bigint"
 _VERSIONS = (
     "doc_id string, reissue_id bigint, issued_at timestamp, withdrawn boolean, n_fragments int, n_records bigint"
 )
@@ -30,7 +31,7 @@ class PublishedRecords:
     def __init__(self, spark: SparkSession, location: str, options: RepairOptions = RepairOptions()):
         self._spark = spark
         self._options = options
-        self.records = StoredTable(spark, f"{location}/records", f"{RECORDS}, reissue_id bigint", ["doc_id"])
+        self.records = StoredTable(spark, f"{location}/records", _RECORDS, ["doc_id"], max_parts=None)
         self.versions = StoredTable(spark, f"{location}/versions", _VERSIONS, ["doc_id"])
         rejected = f"{INPUT_TABLES['report_reissues']}, status string"
         self.quarantine = StoredTable(spark, f"{location}/quarantine", rejected, ["reissue_id"])

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmill.operators import catalog, combining
 from gridmill.operators.headers import first_row_tables
 from gridmill.operators.stitching import chain_outlines, with_outline
 from gridmill.queries.inputs import fragments, output_folder, repaired
-from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY, RECORD_KEY
+from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY
 from gridmill.sinks import catalog as catalog_sink
 from gridmill.sinks import csv_files
 from gridmill.sinks.files import with_text, write_files
@@ -59,13 +58,7 @@ def to_named_table(
     )
     labels = list(combining.commonest_labels(tables) if labels is None else labels)
     stored = write_table(combining.to_named_table(tables, labels), f"{output_folder(spark, output)}/named_table")
-
-    names = stored.columns[len(RECORD_KEY) :]
-    positions = [f"col_{i}" for i in range(len(names))]
-    columns = {"label": F.lit(labels), "column_name": F.lit(names), "cell": F.array(*positions)}
-    zipped = F.arrays_zip(*(values.cast("array<string>").alias(name) for name, values in columns.items()))
-    cells = stored.toDF(*RECORD_KEY, *positions).select(*RECORD_KEY, F.posexplode(zipped).alias("col_idx", "entry"))
-    return cells.select(*RECORD_KEY, "col_idx", "entry.*")
+    return combining.named_table_cells(stored, labels)
 
 
 def load_table_csvs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

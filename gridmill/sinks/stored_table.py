@@ -19,16 +19,21 @@ class StoredTable:
     the replaced keys are stored, and hide older rows until ``compact`` rewrites them. No file is ever
     modified or removed. There must be one writer at a time.
 
-    A change that names a stream's ``batch_id`` is skipped if that batch was already committed.
+    A change that names a stream's ``batch_id`` is skipped if that batch was already committed. The
+    table compacts itself when it has more than ``max_parts`` parts; pass ``None`` for a large table
+    whose rewriting should be scheduled.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str] = (), max_parts: int | None = 100
+    ):
         self._spark = spark
         self._location = location
         self._folder = Folder.at(spark, location)
         self._stored_schema = StructType.fromDDL(f"{schema}, _commit bigint")
         self._columns = self._stored_schema.names[:-1]
         self._key = list(key)
+        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The table's rows as of its latest commit."""
@@ -91,6 +96,8 @@ class StoredTable:
 
     def _commit(self, state: dict) -> None:
         self._folder.write(f"commits/{state['commit']:012d}.json", [json.dumps(state).encode()], drafts="drafts")
+        if self._max_parts and len(state["rows"]) > self._max_parts:
+            self.compact()
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._location}/{part}" for part in parts))

@@ -13,7 +13,7 @@ class StreamJob:
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without one it takes what has
     arrived and ends. Decoded pages can come days late and none may be lost, so no job sets a
-    watermark. State holds keys and counts, never grids.
+    watermark. State holds keys, counts and labels, never grids.
     """
 
     def __init__(self, spark: SparkSession, location: str, interval: str | None = None):

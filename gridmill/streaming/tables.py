@@ -1,22 +1,15 @@
-"""Repairing and stitching decoded tables as they arrive."""
+"""Repairing decoded tables as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmill.operators.blocks import join_by_document
 from gridmill.operators.fragments import accepted_fragments, rejected_rows, to_records
 from gridmill.operators.repair import repair_tables
-from gridmill.operators.stitching import OUTLINE, chain_outlines, logical_tables, with_outline
 from gridmill.options import RepairOptions
 from gridmill.schemas import GRID, RECORDS
-from gridmill.sinks.stored_table import StoredTable
 from gridmill.streaming.job import StreamJob
 
 _REJECTED_ROWS = f"doc_id string, page int, table_no int, problem string, error string, cell_rows {GRID}"
-_LOGICAL_TABLES = (
-    "doc_id string, first_page int, first_table_no int, last_page int, labels array<string>, "
-    "n_fragments int, n_records bigint"
-)
 
 
 class RepairStream(StreamJob):
@@ -37,32 +30,3 @@ class RepairStream(StreamJob):
     def quarantine(self) -> DataFrame:
         """The failed and keyless rows seen so far."""
         return self.spark.read.schema(_REJECTED_ROWS).parquet(f"{self.location}/quarantine")
-
-
-class StitchStream(StreamJob):
-    """Keeps the list of logical tables current while pages arrive late and out of order.
-
-    A late fragment can extend a table, join two, or part two that seemed linked. Each fragment is
-    repaired once and stored as a small outline; a batch links the outlines of the documents it
-    touches anew and replaces their entries.
-    """
-
-    def start(self, raw_tables: DataFrame, options: RepairOptions = RepairOptions()) -> list[StreamingQuery]:
-        """Start on a stream of ``raw_tables`` rows."""
-        outlines = with_outline(repair_tables(accepted_fragments(raw_tables), options))
-        return self._for_each_batch(outlines.drop("records"), self._relink)
-
-    def logical_tables(self) -> DataFrame:
-        """The logical tables of the fragments seen so far, each identified by its first fragment."""
-        return self._tables().read()
-
-    def _relink(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._settled(batch)
-        outlines = StoredTable(self.spark, f"{self.location}/outlines", OUTLINE)
-        outlines.append(arrived, batch_id)
-        documents = arrived.select("doc_id").distinct()
-        touched = join_by_document(outlines.read(), documents, "semi")
-        self._tables().replace(logical_tables(chain_outlines(touched)), documents, batch_id)
-
-    def _tables(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/logical_tables", _LOGICAL_TABLES, ["doc_id"])

@@ -125,6 +125,15 @@ def test_a_stored_table_appends_replaces_and_compacts(spark, tmp_path):
     assert before.count() == 4
 
 
+def test_a_stored_table_keeps_its_number_of_parts_bounded(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], max_parts=2)
+    for value in range(3):
+        table.replace(pairs(spark, ("a", value)), batch_id=value)
+    assert_rows(table.read(), [("a", 2)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert table.has_batch(2)
+
+
 def test_a_stored_table_ignores_failed_changes_and_replayed_batches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
     table.append(pairs(spark, ("a", 1)), batch_id=0)

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from gridmill.operators.blocks import PAGES_PER_BLOCK
 from gridmill.sinks.files import with_text
 from gridmill.sources.tables import stream_table
 from gridmill.streaming.documents import ExportStream, ReissueStream
 from gridmill.streaming.job import await_all
 from gridmill.streaming.monitoring import DailyIntakeStream, OverdueStream
-from gridmill.streaming.tables import RepairStream, StitchStream
+from gridmill.streaming.stitching import StitchStream
+from gridmill.streaming.tables import RepairStream
 from tests.builders.tables import arrow_table, fragment, write_files
 from tests.compare import assert_rows
 from tests.expected import streams as expected
@@ -56,14 +58,19 @@ def test_logical_tables_end_up_as_in_batch(spark, awkward, tmp_path):
     assert_rows(job.logical_tables(), expected.stream_stitch_pages(awkward))
 
 
-def test_late_fragments_join_and_part_tables(spark, tmp_path):
-    def after(*raw_tables):
-        tables = deliver_and_run(spark, StitchStream, tmp_path, raw_tables=raw_tables).logical_tables()
-        return tables.select("first_page", "first_table_no", "last_page")
+def test_late_fragments_join_and_part_tables_within_and_across_page_blocks(spark, tmp_path):
+    # The same story is told at three places, so that each link lies on a block border once.
+    offsets = {"inside": 0, "joined on border": PAGES_PER_BLOCK - 2, "parted on border": PAGES_PER_BLOCK - 4}
+
+    def check(arriving, tables):
+        rows = [fragment(grid, at + page, no, name) for name, at in offsets.items() for grid, page, no in arriving]
+        found = deliver_and_run(spark, StitchStream, tmp_path, raw_tables=rows).logical_tables()
+        wanted = [(name, at + first, no, at + last) for name, at in offsets.items() for first, no, last in tables]
+        assert_rows(found.select("doc_id", "first_page", "first_table_no", "last_page"), wanted)
 
     grid = [["1", "2", "3"]]
-    assert_rows(after(*(fragment(grid, page) for page in (1, 3, 4))), [(1, 1, 1), (3, 1, 4)])
-    assert_rows(after(fragment(grid, 2), fragment([], 3, 2)), [(1, 1, 3), (3, 2, 3), (4, 1, 4)])
+    check([(grid, 1, 1), (grid, 3, 1), (grid, 4, 1)], [(1, 1, 1), (3, 1, 4)])
+    check([(grid, 2, 1), ([], 3, 2)], [(1, 1, 3), (3, 2, 3), (4, 1, 4)])
 
 
 def test_daily_figures_count_late_rows_on_their_own_day_and_repeats_once(spark, awkward, tmp_path):
