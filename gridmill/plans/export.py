@@ -17,7 +17,7 @@ from gridmill.sinks import csv_files
 from gridmill.sinks.files import write_files
 from gridmill.sources.backends import Settings
 from gridmill.sources.documents import is_pdf_name
-from gridmill.sources.folder import read_folder
+from gridmill.sources.folder import list_files, read_files
 from gridmill.workspace import materialize, write_table
 
 
@@ -49,7 +49,8 @@ def export_corpus(
 ) -> ExportRun:
     """Export every PDF in ``input_folder`` and its subfolders; see ``export_documents``."""
     started_at = datetime.now(UTC)
-    return export_documents(read_folder(spark, input_folder), output_folder, options, started_at)
+    files = read_files(list_files(spark, input_folder).where(is_pdf_name()), input_folder)
+    return export_documents(files, output_folder, options, started_at)
 
 
 def export_documents(

@@ -20,7 +20,13 @@ from gridmill.workspace import materialize_counting, spread
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every file in a folder and its subfolders. Files are opened only if their bytes are used."""
-    return _with_bytes(list_files(spark, location), Folder.at(spark, location))
+    return read_files(list_files(spark, location), location)
+
+
+def read_files(listing: DataFrame, location: str) -> DataFrame:
+    """Add ``file_bytes`` to a list of ``doc_id`` values, which are paths relative to ``location``."""
+    content = file_bytes(Folder.at(listing.sparkSession, location), "doc_id")
+    return spread(listing, "doc_id").withColumn("file_bytes", content)
 
 
 def watch_folder(spark: SparkSession, location: str, state: str) -> DataFrame:
@@ -33,7 +39,7 @@ def watch_folder(spark: SparkSession, location: str, state: str) -> DataFrame:
     arrivals = spark.readStream.format(_ArrivalsSource.name()).load(
         folder=qualified(spark, location), state=qualified(spark, state)
     )
-    return _with_bytes(arrivals, Folder.at(spark, location))
+    return read_files(arrivals, location)
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
@@ -74,10 +80,6 @@ def file_bytes(folder: Folder, path: Column | str) -> Column:
     return read_files.asNondeterministic()(path)
 
 
-def _with_bytes(files: DataFrame, folder: Folder) -> DataFrame:
-    return spread(files, "doc_id").withColumn("file_bytes", file_bytes(folder, "doc_id"))
-
-
 class _ArrivalsSource(DataSource):
     """The paths that appear in a folder."""
 

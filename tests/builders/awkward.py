@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, timedelta
+from itertools import pairwise, product
 
 from gridmill.operators.blocks import PAGES_PER_BLOCK
 from gridmill.schemas import CORNERS
@@ -259,32 +260,21 @@ def _drawn_page(rng):
     xs, ys = (sorted(rng.sample(range(-20, 600, 4), rng.randint(2, 9))) for _ in "xy")
     keep = rng.choice([0.5, 0.75, 0.9, 1])
     for positions, stops, vertical in ((ys, xs, False), (xs, ys, True)):
-        for pos, (lo, hi) in (
-            (pos, span) for pos in positions for span in zip(stops, stops[1:]) if rng.random() < keep
-        ):
+        for pos, (lo, hi) in product(positions, pairwise(stops)):
             pos += rng.choice([0] * 6 + [0.25, -1, 3])
-            ends = rng.sample(
-                [lo + rng.choice([0] * 6 + [1.5, 2, 3, 3.25, -5]), hi - rng.choice([0] * 6 + [1.5, 2, 3, 6])], 2
-            )
-            yield (pos, ends[0], pos, ends[1]) if vertical else (ends[0], pos, ends[1], pos)
-    yield from rng.sample(
-        [
-            (1, 1, 9, 9),
-            (5, 5, 5, 5),
-            (700, 9, 702, 9),
-            (700, 19, 703, 19),
-            (NAN, 1, NAN, 9),
-            (0, 1, INFINITY, 1),
-            (-1e300, 900, 1e300, 900),
-            (-0.0, 7, 0.0, 99),
-        ],
-        3,
-    )
+            lo += rng.choice([0] * 6 + [1.5, 2, 3, 3.25, -5])
+            hi -= rng.choice([0] * 6 + [1.5, 2, 3, 6])
+            start, end = rng.sample([lo, hi], 2)
+            if rng.random() < keep:
+                yield (pos, start, pos, end) if vertical else (start, pos, end, pos)
+    noise = [(1, 1, 9, 9), (5, 5, 5, 5), (700, 9, 702, 9), (700, 19, 703, 19)]
+    extremes = [(NAN, 1, NAN, 9), (0, 1, INFINITY, 1), (-1e300, 900, 1e300, 900), (-0.0, 7, 0.0, 99)]
+    yield from rng.sample(noise + extremes, 3)
 
 
 def _geometry(rng):
     segments, words = [], []
-    for doc_id, page in ((doc_id, page) for doc_id in DOCUMENTS[:6] for page in range(1, 11)):
+    for doc_id, page in product(DOCUMENTS[:6], range(1, 11)):
         place = {"doc_id": doc_id, "page": page, "page_height": 800.0}
         drawn = list(_drawn_page(rng)) if page > 1 else []
         segments += [place | dict(zip(CORNERS, segment)) for segment in drawn + drawn[::6]]
@@ -292,9 +282,8 @@ def _geometry(rng):
         for x, y in rng.choices(anchors, k=25) * rng.choice([0, 1, 3, 3]):
             x0, y0 = x + rng.choice([-4, -4, 0, 1, 7, 12]), y + rng.choice([-24, -25, -4, -4, 0, 3, 6, 6.25])
             box = (x0, y0, x0 + rng.choice([8] * 12 + [0, -2, NAN]), y0 + 8)
-            words += [
-                place | dict(zip(CORNERS, box)) | {"word": rng.choice([*WORDS, *NUMBERS, None, ""])}
-            ] * rng.choice([1, 1, 2])
+            word = place | dict(zip(CORNERS, box)) | {"word": rng.choice([*WORDS, *NUMBERS, None, ""])}
+            words += [word] * rng.choice([1, 1, 2])
     segments.append({"doc_id": "diagonal.pdf", "page": 1, "page_height": 800.0} | dict(zip(CORNERS, (0, 0, 9, 9))))
     return rng.sample(segments, len(segments)), rng.sample(words, len(words))
 

@@ -50,12 +50,6 @@ def pdf(pages, compress=True):
         data += b"%d 0 obj\n%s\nendobj\n" % (number, body)
     entries = b"".join(b"%010d 00000 n \n" % offsets[number] for number in sorted(offsets))
     size = len(objects) + 1
-    return (
-        data
-        + b"xref\n0 %d\n0000000000 65535 f \n%strailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (
-            size,
-            entries,
-            size,
-            len(data),
-        )
-    )
+    table = b"xref\n0 %d\n0000000000 65535 f \n%s" % (size, entries)
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n" % (size, len(data))
+    return data + table + trailer + b"%%EOF\n"

@@ -114,9 +114,8 @@ def unwrapped(grid):
     groups = []
     for i, row in enumerate(grid):
         own = values(row)
-        if not groups or len(own) >= 3 or (
-            len(own) == 1 and title_like(own[0])
-        ) or values(row[len(groups[-1][1][0]) :]):
+        stands_alone = len(own) >= 3 or (len(own) == 1 and title_like(own[0]))
+        if not groups or stands_alone or values(row[len(grid[groups[-1][0]]) :]):
             groups.append((i, []))
         groups[-1][1].append(row)
     return [

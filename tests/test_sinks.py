@@ -167,8 +167,7 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(
-        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "s3a://b/c/"})
-    ) == "s3a://b/c"
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "s3a://b/c/"})
+    assert shared_root(named) == "s3a://b/c"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
