@@ -7,8 +7,9 @@ from gridmill.functions.arrays import bind, count_where, record
 from gridmill.functions.numbers import is_amount, is_iso_date
 from gridmill.functions.text import filled
 from gridmill.operators.fragments import column_values
-from gridmill.operators.stitching import chain_tables
+from gridmill.operators.stitching import chain_outlines, measured, with_measures, with_outline
 from gridmill.schemas import LOGICAL_TABLE_KEY
+from gridmill.workspace import materialize
 
 # A column has the first of these types whose count reaches ``TYPED_PERCENT`` of its values.
 TYPE_COUNTS = {"integer": "n_integers", "decimal": "n_amounts", "date": "n_dates"}
@@ -18,18 +19,14 @@ TYPED_PERCENT = 90
 def infer_column_types(tables: DataFrame) -> DataFrame:
     """A type for every column of every logical table, with the counts behind it.
 
-    Rows with a single value are titles or notes and are left out.
+    Rows with a single value are titles or notes and are left out. Cells are counted per fragment
+    first, so only the counts are stored and shuffled.
     """
-
-    def counted(rows: Column) -> Column:
-        def column(label: Column, i: Column) -> Column:
-            return record(col_idx=i, label=label, counts=bind(column_values(rows, i), _type_counts))
-
-        return F.transform("labels", column)
-
-    data_rows = F.filter("records", lambda row: F.size(filled(row)) >= 2)
-    per_fragment = chain_tables(tables).select(*LOGICAL_TABLE_KEY, F.inline(bind(data_rows, counted)))
-    counts = per_fragment.groupBy(*LOGICAL_TABLE_KEY, "col_idx", "label").agg(
+    counted = with_measures(with_outline(tables), {"counts": _counts_by_column}).drop("records")
+    per_fragment = chain_outlines(materialize(counted)).select(
+        *LOGICAL_TABLE_KEY, "labels", F.posexplode(measured("counts")).alias("col_idx", "counts")
+    )
+    counts = per_fragment.groupBy(*LOGICAL_TABLE_KEY, "col_idx", F.get("labels", "col_idx").alias("label")).agg(
         *(F.sum(f"counts.{name}").alias(name) for name in ("n_values", *TYPE_COUNTS.values()))
     )
     column_type = F.when(F.col("n_values") == 0, "empty")
@@ -43,17 +40,21 @@ def approx_column_cardinality(tables: DataFrame, sketch_bits: int = 13) -> DataF
 
     The estimate is a HyperLogLog sketch of ``2 ** sketch_bits`` buckets, by default good to about 1%.
     """
-
-    def columns(rows: Column) -> Column:
-        return F.transform("labels", lambda label, i: record(label=F.lower(label), values=column_values(rows, i)))
-
-    values = tables.select(F.inline(bind("records", columns))).selectExpr("label", "explode(values) AS value")
+    columns = F.transform("labels", lambda label, i: record(label=F.lower(label), values=column_values("records", i)))
+    values = tables.select(F.inline(columns)).selectExpr("label", "explode(values) AS value")
     return values.groupBy("label").agg(
         F.count("*").alias("n_values"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", sketch_bits)).alias("approx_distinct"),
     )
 
 
+def _counts_by_column(records: Column) -> Column:
+    def each_column(rows: Column) -> Column:
+        return F.transform("labels", lambda _, i: bind(column_values(rows, i), _type_counts))
+
+    return bind(F.filter(records, lambda row: F.size(filled(row)) >= 2), each_column)
+
+
 def _type_counts(values: Column) -> Column:
     def with_amounts(amounts: Column) -> Column:
         return record(

@@ -1,4 +1,7 @@
-"""Which headers a corpus has, how they are related, and how they change from month to month."""
+"""Which headers a corpus has, how they are related, and how they change from month to month.
+
+All three reports work on ``table_outlines``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,22 +17,19 @@ MIN_FAMILY_LABELS = 3
 _SOURCE = ["sender_id", "series"]
 
 
-def schema_census(tables: DataFrame) -> DataFrame:
+def schema_census(outlines: DataFrame) -> DataFrame:
     """Every distinct printed header, in lower case, with the fragments, documents and records under it."""
-    headers = tables.where("has_header").select(
-        "doc_id", lower_labels("labels").alias("labels"), F.size("records").alias("height")
-    )
-    return headers.groupBy("labels").agg(
+    return outlines.where("has_header").groupBy(lower_labels("labels").alias("labels")).agg(
         F.expr("count(*) AS n_fragments"),
         F.expr("count(DISTINCT doc_id) AS n_docs"),
-        F.expr("sum(height) AS n_records"),
+        F.expr("sum(n_records) AS n_records"),
     )
 
 
-def schema_drift(tables: DataFrame, register: DataFrame) -> DataFrame:
+def schema_drift(outlines: DataFrame, register: DataFrame) -> DataFrame:
     """The labels ``added`` or ``removed`` since the same sender's previous month of the same series."""
     issue = [*_SOURCE, "report_month"]
-    printed = tables.where("has_header").select("doc_id", F.explode(lower_labels("labels")).alias("label")).distinct()
+    printed = outlines.where("has_header").select("doc_id", F.explode(lower_labels("labels")).alias("label")).distinct()
     labels = materialize(printed.join(register.dropna(subset=issue), "doc_id").select(*issue, "label").distinct())
 
     by_month = Window.partitionBy(_SOURCE).orderBy("report_month")
@@ -49,7 +49,7 @@ def schema_drift(tables: DataFrame, register: DataFrame) -> DataFrame:
     return history.selectExpr(*_SOURCE, f"inline(array_compact({changes}))")
 
 
-def schema_families(tables: DataFrame, min_labels: int = MIN_FAMILY_LABELS) -> DataFrame:
+def schema_families(outlines: DataFrame, min_labels: int = MIN_FAMILY_LABELS) -> DataFrame:
     """Group fragments whose label sets differ by columns added or removed one at a time.
 
     A family is named after its first fragment. Sets are never compared in pairs: each looks up the
@@ -57,7 +57,7 @@ def schema_families(tables: DataFrame, min_labels: int = MIN_FAMILY_LABELS) -> D
     """
     named = F.filter(lower_labels("labels"), lambda label: ~is_positional(label))
     members = materialize(
-        tables.where("has_header").select(*FRAGMENT_KEY, F.sort_array(F.array_distinct(named)).alias("label_set"))
+        outlines.where("has_header").select(*FRAGMENT_KEY, F.sort_array(F.array_distinct(named)).alias("label_set"))
     ).where("size(label_set) > 0")
     # The identifiers are arbitrary; storing them is what makes them stable.
     sets = materialize(

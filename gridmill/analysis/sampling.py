@@ -9,16 +9,15 @@ from gridmill.workspace import materialize
 
 
 def review_sample(
-    tables: DataFrame, register: DataFrame, reviews: DataFrame, per_stratum: int = 20, seed: int = 0
+    outlines: DataFrame, register: DataFrame, reviews: DataFrame, per_stratum: int = 20, seed: int = 0
 ) -> DataFrame:
     """Up to ``per_stratum`` unreviewed fragments of every series, with a header and without.
 
     The draw orders fragments by a seeded hash of their key, so it does not depend on the input's
     order. Spark keeps only each task's best candidates before it shuffles a stratum.
     """
-    unreviewed = tables.select(*FRAGMENT_KEY, "has_header").join(
-        reviews.select(FRAGMENT_KEY).distinct(), FRAGMENT_KEY, "anti"
-    )
+    reviewed = reviews.select(FRAGMENT_KEY).distinct()
+    unreviewed = outlines.select(*FRAGMENT_KEY, "has_header").join(reviewed, FRAGMENT_KEY, "anti")
     # Inside a struct, the null series is a join key like any other.
     candidates = join_by_document(materialize(unreviewed), register.select("doc_id", "series")).select(
         F.struct("series", "has_header").alias("stratum"), *FRAGMENT_KEY

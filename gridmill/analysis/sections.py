@@ -63,5 +63,5 @@ def frequent_titles(cleaned: DataFrame, min_share: float = 0.004) -> DataFrame:
 
     Counts are summed within each task before the shuffle, which makes exact ones cheap enough.
     """
-    counts = stand_alone_titles(cleaned).groupBy("title").agg(F.count("*").alias("approx_count"))
+    counts = stand_alone_titles(cleaned).distinct().groupBy("title").agg(F.count("*").alias("approx_count"))
     return counts.where(F.col("approx_count") >= counts.agg(F.sum("approx_count")).scalar() * min_share)

@@ -39,7 +39,7 @@ class Folder:
         scheme, authority, path = _URI.fullmatch(uri).groups(default="")
         # Only the part before the path is parsed as a URI, so names may hold "%", "#" and "?".
         self._filesystem, bucket = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        self._root = f"{bucket.rstrip('/')}{path}".rstrip("/")
+        self._root = re.sub("/+", "/", bucket + path).rstrip("/")
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Folder":

@@ -37,6 +37,11 @@ def or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
+def flat_map(items: Column | str, expand: Callable[..., Column]) -> Column:
+    """The arrays that ``expand`` makes of the elements, end to end."""
+    return F.flatten(F.transform(items, expand))
+
+
 def count_where(items: Column | str, test: Callable[..., Column]) -> Column:
     """How many elements pass ``test``."""
     return F.size(F.filter(items, test))

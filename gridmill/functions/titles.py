@@ -30,10 +30,10 @@ def has_numbered_title(normalized: Column) -> Column:
 def is_title(cell: Column) -> Column:
     """Whether a cell of three or more characters holds a numbered title, or letters and no digit."""
 
-    def judge(text: Column) -> Column:
+    def reads_as_title(text: Column) -> Column:
         return (F.length(text) >= 3) & (~text.rlike(r"\p{Nd}") | has_numbered_title(text))
 
-    return matches(cell, "[A-Za-z]") & bind(normalize_space(cell), judge)
+    return matches(cell, "[A-Za-z]") & bind(normalize_space(cell), reads_as_title)
 
 
 def row_title(row: Column) -> Column:

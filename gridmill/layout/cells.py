@@ -1,12 +1,11 @@
 """From the rules of a page to the cells they enclose, and from touching cells to tables."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, first_of_runs, first_where, items_between, map_runs, record, runs
+from gridmill.functions.arrays import bind, first_of_runs, first_where, flat_map, items_between, map_runs, record, runs
 from gridmill.functions.geometry import enclosing_box
+from gridmill.functions.reuse import built_once
 from gridmill.options import DetectionSettings
 from gridmill.schemas import CORNERS, PAGE_KEY
 
@@ -47,69 +46,69 @@ def list_tables(pages: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _cells(slack: float) -> Column:
-    def on_page(rules: Column) -> Column:
-        horizontals, verticals = rules["h"], rules["v"]
+    def lengthened(rule: Column) -> Column:
+        return record(line=rule["line"].cast("bigint"), pos=rule["pos"], lo=rule["lo"] - slack, hi=rule["hi"] + slack)
 
-        def in_band(first: Column, last: Column) -> Column:
-            highest, lowest = F.get(horizontals, first)["pos"], F.get(horizontals, last)["pos"]
+    def along(rules: Column, axis: str) -> Column:
+        return F.transform(F.filter(rules, lambda rule: rule["axis"] == axis), lengthened)
 
-            def under_each(sides: Column) -> Column:
-                def within(reach: Column) -> Column:
-                    return F.filter(horizontals, lambda rule: rule["pos"].between(highest, reach))
+    def numbered(rectangle: Column, i: Column) -> Column:
+        return record(cell_no=i + 1, **{name: rectangle[name] for name in (*CORNERS, "corners")})
 
-                def rectangles(bottoms: Column) -> Column:
-                    tops = items_between(horizontals, first, last)
-                    return F.flatten(F.transform(tops, lambda top: _rectangles_under(top, sides, bottoms)))
+    by_axis = bind("rules", lambda rules: record(h=along(rules, "h"), v=along(rules, "v")))
+    candidates = F.sort_array(bind(by_axis, lambda rules: _rectangles(rules["h"], rules["v"])))
+    return F.transform(first_of_runs(candidates, lambda rectangle: rectangle["corner"]), numbered)
 
-                return bind(bind(F.array_max(sides["hi"]), within), rectangles)
 
-            return bind(F.filter(verticals, lambda rule: (rule["lo"] <= lowest) & (rule["hi"] >= highest)), under_each)
+def _rectangles(horizontals: Column, verticals: Column) -> Column:
+    """The closed rectangles of a page that could be the smallest at their corner, band by band."""
 
-        return F.flatten(map_runs(horizontals, lambda _, i: i % _RULES_PER_BAND == 0, in_band))
+    def in_band(first: Column, last: Column) -> Column:
+        tops = items_between(horizontals, first, last)
+        highest, lowest = F.get(horizontals, first)["pos"], F.get(horizontals, last)["pos"]
 
-    def by_axis(rules: Column) -> Column:
-        return record(h=F.filter(rules, lambda rule: rule["level"]), v=F.filter(rules, lambda rule: ~rule["level"]))
+        def down_to(reach: Column) -> Column:
+            return F.filter(horizontals, lambda rule: rule["pos"].between(highest, reach))
 
-    def lengthened(rule: Column) -> Column:
-        extent = {"lo": rule["lo"] - slack, "hi": rule["hi"] + slack}
-        return record(level=rule["axis"] == "h", line=rule["line"].cast("bigint"), pos=rule["pos"], **extent)
+        def with_sides(sides: Column) -> Column:
+            nearby = bind(F.array_max(sides["hi"]), down_to)
+            return bind(nearby, lambda bottoms: flat_map(tops, lambda top: _rectangles_under(top, sides, bottoms)))
 
-    def numbered(rectangle: Column, i: Column) -> Column:
-        return record(cell_no=i + 1, **{name: rectangle[name] for name in (*CORNERS, "corners")})
+        return bind(F.filter(verticals, lambda rule: (rule["lo"] <= lowest) & (rule["hi"] >= highest)), with_sides)
 
-    candidates = F.sort_array(bind(bind(F.transform("rules", lengthened), by_axis), on_page))
-    return F.transform(first_of_runs(candidates, lambda rectangle: rectangle["corner"]), numbered)
+    return F.flatten(map_runs(horizontals, lambda _, i: i % _RULES_PER_BAND == 0, in_band))
 
 
 def _rectangles_under(top: Column, verticals: Column, horizontals: Column) -> Column:
-    """The rectangles under one horizontal rule that could be the smallest at their corner.
+    """The candidate rectangles whose upper side is the rule ``top``."""
 
-    The search down ends at the first rule that closes all its sides, which in a full lattice is the
-    very next one.
-    """
+    def is_under(rule: Column) -> Column:
+        return (rule["pos"] > top["pos"]) & (rule["lo"] <= top["hi"]) & (rule["hi"] >= top["lo"])
 
     def with_sides(sides: Column) -> Column:
-        def with_lower(lower: Column) -> Column:
-            def closes_all(bottom: Column) -> Column:
-                return F.forall(sides, lambda side: _cross(bottom, side) | (side["hi"] < F.get(lower, 0)["pos"]))
+        bottoms = bind(F.filter(horizontals, is_under), lambda lower: _until_closed(lower, sides))
+        rectangles = flat_map(bottoms, lambda bottom: _rectangles_between(top, bottom, sides))
+        return F.when(F.size(sides) > 1, rectangles).otherwise(F.array())
 
-            def down_to(last: Column) -> Column:
-                return F.filter(lower, lambda rule: last.isNull() | (rule["pos"] <= last["pos"]))
+    return bind(F.filter(verticals, lambda side: _cross(top, side)), with_sides)
 
-            nearest = F.slice(lower, 1, 1)
-            bottoms = F.when(F.forall(nearest, closes_all), nearest).otherwise(
-                bind(first_where(lower, closes_all), down_to)
-            )
-            return F.flatten(F.transform(bottoms, lambda bottom: _rectangles_between(top, bottom, sides)))
 
-        def is_under(rule: Column) -> Column:
-            return (rule["pos"] > top["pos"]) & (rule["lo"] <= top["hi"]) & (rule["hi"] >= top["lo"])
+def _until_closed(lower: Column, sides: Column) -> Column:
+    """The ``lower`` rules as far as the first that closes all ``sides`` leading down.
 
-        return F.when(F.size(sides) > 1, bind(F.filter(horizontals, is_under), with_lower)).otherwise(F.array())
+    Any rule beyond it only gives larger rectangles. In a full lattice it is the very first.
+    """
 
-    return bind(F.filter(verticals, lambda side: _cross(top, side)), with_sides)
+    def closes_all(bottom: Column) -> Column:
+        return F.forall(sides, lambda side: _cross(bottom, side) | (side["hi"] < F.get(lower, 0)["pos"]))
+
+    def as_far_as(last: Column) -> Column:
+        return F.filter(lower, lambda rule: last.isNull() | (rule["pos"] <= last["pos"]))
+
+    nearest = F.slice(lower, 1, 1)
+    return F.when(F.forall(nearest, closes_all), nearest).otherwise(bind(first_where(lower, closes_all), as_far_as))
 
 
 def _rectangles_between(top: Column, bottom: Column, sides: Column) -> Column:
@@ -132,11 +131,11 @@ def _cross(h: Column, v: Column) -> Column:
     return v["pos"].between(h["lo"], h["hi"]) & h["pos"].between(v["lo"], v["hi"])
 
 
-@cache
+@built_once
 def _tables() -> Column:
     def of_strips(strips: Column) -> Column:
         def gathered(members: Column) -> Column:
-            return F.flatten(F.transform(F.sort_array(members), lambda i: F.get(strips, i)))
+            return flat_map(F.sort_array(members), lambda i: F.get(strips, i))
 
         def sortable(cells: Column) -> Column:
             return record(y0=F.array_min(cells["y0"]), x0=F.array_min(cells["x0"]), cells=cells)

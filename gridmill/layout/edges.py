@@ -1,16 +1,16 @@
 """From drawn segments to clean horizontal and vertical rules.
 
 An edge has an ``axis`` (``h`` or ``v``), its position ``pos`` across that axis and its extent from
-``lo`` to ``hi`` along it. Tolerances may be columns, so that one job can try several.
+``lo`` to ``hi`` along it. A rule also has the number of the ``line`` it was snapped to. Tolerances
+may be columns, so that one job can try several.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, map_runs, record, runs
+from gridmill.functions.arrays import bind, flat_map, map_runs, record, runs
 from gridmill.functions.geometry import is_finite
+from gridmill.functions.reuse import built_once
 from gridmill.options import DetectionSettings
 from gridmill.schemas import CORNERS, PAGE_KEY
 
@@ -44,7 +44,7 @@ def edges_by_page(segments: DataFrame) -> DataFrame:
 
 def snap_edges(pages: DataFrame, tolerance: Column | float = DetectionSettings.snap_tolerance) -> DataFrame:
     """Add ``clusters``: the chains of parallel ``edges`` at most ``tolerance`` apart, each with their mean ``pos``."""
-    return pages.withColumn("tolerance", F.lit(tolerance)).withColumn("clusters", _clusters()).drop("tolerance")
+    return pages.withColumn("clusters", _clusters(tolerance))
 
 
 def join_edges(
@@ -53,7 +53,7 @@ def join_edges(
     min_length: float = DetectionSettings.edge_min_length,
 ) -> DataFrame:
     """Add ``rules``: each cluster's edges fused across gaps up to ``tolerance``, if then at least ``min_length``."""
-    return pages.withColumn("tolerance", F.lit(tolerance)).withColumn("rules", _rules(min_length)).drop("tolerance")
+    return pages.withColumn("rules", _rules(tolerance, min_length))
 
 
 def list_snapped_edges(pages: DataFrame) -> DataFrame:
@@ -79,15 +79,15 @@ def _by_axis(pages: DataFrame, items: str) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _edge_of_row() -> Column:
     return as_edge(F.struct(*CORNERS))
 
 
-@cache
-def _clusters() -> Column:
+@built_once
+def _clusters(tolerance: Column | float) -> Column:
     def apart(previous: Column, edge: Column) -> Column:
-        return (edge["pos"] - previous["pos"] > F.col("tolerance")) | (edge["axis"] != previous["axis"])
+        return (edge["pos"] - previous["pos"] > tolerance) | (edge["axis"] != previous["axis"])
 
     def cluster(edges: Column) -> Column:
         mean = F.aggregate(edges["pos"], F.lit(0.0), lambda so_far, pos: so_far + pos) / F.size(edges)
@@ -96,8 +96,8 @@ def _clusters() -> Column:
     return F.transform(runs("edges", apart), cluster)
 
 
-@cache
-def _rules(min_length: float) -> Column:
+@built_once
+def _rules(tolerance: Column | float, min_length: float) -> Column:
     """With starts and ends sorted apart, a gap lies before the i-th start if i edges end well before it."""
 
     def fused(cluster: Column, line: Column) -> Column:
@@ -108,9 +108,9 @@ def _rules(min_length: float) -> Column:
                 extent = {"lo": F.get(starts, first), "hi": F.get(ends, last)}
                 return record(axis=cluster["axis"], line=line, pos=cluster["pos"], **extent, n_pieces=last - first + 1)
 
-            return map_runs(starts, lambda lo, i: lo - F.get(ends, i - 1) > F.col("tolerance"), rule)
+            return map_runs(starts, lambda lo, i: lo - F.get(ends, i - 1) > tolerance, rule)
 
         edges = cluster["edges"]
         return bind(record(lo=F.sort_array(edges["lo"]), hi=F.sort_array(edges["hi"])), between_gaps)
 
-    return F.filter(F.flatten(F.transform("clusters", fused)), lambda rule: rule["hi"] - rule["lo"] >= min_length)
+    return F.filter(flat_map("clusters", fused), lambda rule: rule["hi"] - rule["lo"] >= min_length)

@@ -1,12 +1,11 @@
 """Table detection from end to end."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, or_empty, record, sorted_set
 from gridmill.functions.geometry import enclosing_box
+from gridmill.functions.reuse import built_once
 from gridmill.layout import words as text
 from gridmill.layout.cells import find_cells, group_cells
 from gridmill.layout.edges import as_edge, edges_by_page, join_edges, snap_edges
@@ -82,18 +81,18 @@ def table_captions(
     return with_ruled_tables(pages, settings).select(*PAGE_KEY, F.inline(bind(loose, captions)))
 
 
-@cache
+@built_once
 def placed_words() -> Column:
     """A page's ``words``, each with the cell of its ``tables`` that it lies in."""
     return text.place_words(F.col("words"), F.col("tables"))
 
 
-@cache
+@built_once
 def _sorted_marks() -> dict[str, Column]:
     return {"edges": sorted_set(F.transform("marks", as_edge)), "words": sorted_set(F.transform("marks", text.as_word))}
 
 
-@cache
+@built_once
 def _ruled_fragments(tolerance: float) -> Column:
     def fragments(texts: Column) -> Column:
         def fragment(table: Column) -> Column:
@@ -109,7 +108,7 @@ def _ruled_fragments(tolerance: float) -> Column:
     return bind(text.cell_texts(placed_words(), tolerance), fragments)
 
 
-@cache
+@built_once
 def _unruled_fragments(tolerance: float) -> Column:
     def fragments(words: Column) -> Column:
         whole_page = record(

@@ -4,13 +4,12 @@ The expressions here take arrays that belong to one page: its words, sorted from
 ``words_by_page`` gathers them, and its tables as ``group_cells`` finds them.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, record, runs
 from gridmill.functions.geometry import is_finite
+from gridmill.functions.reuse import built_once
 from gridmill.schemas import CORNERS, PAGE_KEY
 
 
@@ -110,7 +109,7 @@ def unruled_grid(words: Column, tolerance: float) -> Column:
     return bind(_column_lefts(words, tolerance), with_columns)
 
 
-@cache
+@built_once
 def _word_of_row() -> Column:
     return as_word(F.struct(*CORNERS, "word"))
 

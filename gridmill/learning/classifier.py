@@ -1,4 +1,4 @@
-"""Training, judging, saving and applying a classifier, for all supervised jobs alike."""
+"""Training, evaluating, saving and applying a classifier, for all supervised jobs alike."""
 
 import logging
 from collections.abc import Sequence

@@ -1,12 +1,11 @@
 """Learning from tables with headers what their gaming columns look like, to label tables without."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, count_where, record, total
 from gridmill.functions.numbers import parse_amount
+from gridmill.functions.reuse import built_once
 from gridmill.learning.classifier import Classifier
 from gridmill.operators.fragments import column_values, explode_positions
 from gridmill.options import GAMING_MARKERS
@@ -40,7 +39,7 @@ def learn_column_labels(tables: DataFrame, folder: str) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _column_features() -> Column:
     """Per column, its own profile and how it differs from its neighbours.
 

@@ -1,12 +1,11 @@
 """Learning from people's verdicts what role each raw grid row plays."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, or_empty, record, unpack
 from gridmill.functions.geometry import near_top
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import filled
 from gridmill.functions.titles import TOTAL_WORDS
 from gridmill.learning.classifier import Classifier
@@ -59,7 +58,7 @@ def header_examples(cleaned: DataFrame) -> DataFrame:
 
 
 def learn_header_rows(cleaned: DataFrame, reviews: DataFrame, folder: str) -> DataFrame:
-    """Judge whether each fragment's first row is a header, beside the verdict of the fixed rule.
+    """Decide whether each fragment's first row is a header, beside the verdict of the fixed rule.
 
     The model, saved in ``folder`` with its held-out quality, is used only if it agrees with the
     reviews at least as often as the rule and a constant answer do; otherwise the best of those is.
@@ -103,7 +102,7 @@ def _row_profile(row: Column) -> Column:
     return bind(filled(row), describe)
 
 
-@cache
+@built_once
 def _row_features() -> Column:
     def in_context(rows: Column) -> Column:
         def n_values(i: Column) -> Column:
@@ -119,7 +118,7 @@ def _row_features() -> Column:
     return bind("cell_rows", in_context)
 
 
-@cache
+@built_once
 def _header_features() -> Column:
     def of_grid(rows: Column) -> Column:
         def with_rule(rule: Column) -> Column:

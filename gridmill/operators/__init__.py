@@ -2,6 +2,5 @@
 
 A fragment arrives as one row holding its whole grid, so every repair pass is an array expression
 over ``cell_rows``: passes chain with ``DataFrame.transform``, need no shuffle, and run unchanged on
-streams. Building such an expression takes thousands of calls into the JVM, which is why the larger
-ones are cached.
+streams.
 """

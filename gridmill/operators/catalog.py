@@ -14,7 +14,7 @@ from gridmill.workspace import materialize
 
 
 def table_catalog(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
-    """One entry per fragment: where it was found, its size as decoded, and its shape after repair."""
+    """One entry per distinct fragment: where it was found, its size as decoded, and its shape after repair."""
     tables = repair_tables(fragments.withColumn("n_raw_rows", F.size("cell_rows")), options)
     return tables.selectExpr(
         *FRAGMENT_KEY,
@@ -25,7 +25,7 @@ def table_catalog(fragments: DataFrame, options: RepairOptions = RepairOptions()
         "labels",
         "size(labels) AS n_cols",
         "bigint(size(records)) AS n_records",
-    )
+    ).dropDuplicates(FRAGMENT_KEY)
 
 
 def fragment_sizes(raw_tables: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Cleaning the cells of a grid, and finding the cells that repair treats specially."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import count_where
 from gridmill.functions.labels import clean_labels
 from gridmill.functions.numbers import is_number
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import clean_cell, is_blank, normalize_space
 from gridmill.functions.titles import has_numbered_title, is_title
 from gridmill.operators.fragments import grid_cells, grid_rows, to_records
@@ -48,6 +47,6 @@ def title_cells(cleaned: DataFrame) -> DataFrame:
     ).withColumn("numbered", has_numbered_title(F.col("normalized")))
 
 
-@cache
+@built_once
 def _cleaned_grid() -> Column:
     return F.transform("cell_rows", lambda row: F.transform(row, clean_cell))

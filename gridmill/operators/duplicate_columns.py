@@ -1,12 +1,11 @@
 """Columns that a decoder split in two under one label, found through the marker header."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, first_where, or_empty, record, unpack
 from gridmill.functions.labels import lower_labels
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import is_blank
 from gridmill.operators.fragments import grid_rows
 from gridmill.options import GAMING_MARKERS
@@ -62,7 +61,7 @@ def duplicate_columns(rows: Column, markers: Markers) -> Column:
     return bind(lower_labels(or_empty(header)), repeats)
 
 
-@cache
+@built_once
 def _without_duplicates(markers: Markers) -> Column:
     def narrowed(rows: Column) -> Column:
         def without(positions: Column) -> Column:

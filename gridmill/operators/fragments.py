@@ -23,6 +23,17 @@ def accepted_fragments(raw_tables: DataFrame) -> DataFrame:
     return as_fragments(raw_tables.where(is_fragment()).dropDuplicates(FRAGMENT_KEY))
 
 
+def fragments_with_repeats(raw_tables: DataFrame) -> DataFrame:
+    """The fragments, some perhaps several times, for work whose result is much smaller than a grid.
+
+    Removing the repeats from that result instead spares the shuffle of all grids. Only an input with
+    too few splits to keep every core busy is shuffled anyway, to spread the work.
+    """
+    if raw_tables.rdd.getNumPartitions() <= 2 * raw_tables.sparkSession.sparkContext.defaultParallelism:
+        return accepted_fragments(raw_tables)
+    return as_fragments(raw_tables.where(is_fragment()))
+
+
 def as_fragments(tables: DataFrame) -> DataFrame:
     """Prepare tables known to be sound and distinct: null grids and null rows become empty ones."""
     complete = F.when(F.forall("cell_rows", F.isnotnull), F.col("cell_rows"))

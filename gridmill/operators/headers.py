@@ -1,13 +1,12 @@
 """Deciding whether a grid starts with a header, and turning grids into labelled records."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, count_where, or_empty, record, resized, unpack
 from gridmill.functions.labels import column_names, default_labels, positional_labels, unique_labels
 from gridmill.functions.numbers import is_number
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import filled
 from gridmill.operators.fragments import grid_width, to_records
 from gridmill.schemas import FRAGMENT_KEY
@@ -48,8 +47,7 @@ def promote_header(cleaned: DataFrame, mode: Column | str = "auto") -> DataFrame
     ``mode`` is ``auto``, ``first`` or anything else for no header; a column sets it per fragment.
     Blank and absent labels are named after their position.
     """
-    padded = pad_rows(cleaned).withColumn("header_mode", F.lit(mode))
-    return padded.select("*", unpack(_labelled_table())).drop("cell_rows", "header_mode")
+    return pad_rows(cleaned).select(F.expr("* EXCEPT (cell_rows)"), unpack(_labelled_table(mode)))
 
 
 def first_row_tables(fragments: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def first_row_names(cleaned: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _header_verdict() -> Column:
     def verdict(rows: Column) -> Column:
         return record(
@@ -84,7 +82,7 @@ def _header_verdict() -> Column:
     return bind("cell_rows", verdict)
 
 
-@cache
+@built_once
 def _padded_grid() -> Column:
     def padded(rows: Column) -> Column:
         def to(width: Column) -> Column:
@@ -96,17 +94,13 @@ def _padded_grid() -> Column:
     return bind("cell_rows", padded)
 
 
-@cache
-def _labelled_table() -> Column:
-    def table(has_header: bool, labels: Column, records: Column) -> Column:
-        return record(has_header=has_header, labels=labels, records=records)
-
+@built_once
+def _labelled_table(mode: Column | str) -> Column:
     def labelled(rows: Column) -> Column:
-        mode = F.col("header_mode")
-        has_header = F.when(mode == "auto", starts_with_header(rows)).when(mode == "first", F.size(rows) > 0)
-        return F.when(has_header, table(True, default_labels(F.get(rows, 0)), _body(rows))).otherwise(
-            table(False, positional_labels(grid_width(rows)), rows)
-        )
+        headed = record(has_header=True, labels=default_labels(F.get(rows, 0)), records=_body(rows))
+        headless = record(has_header=False, labels=positional_labels(grid_width(rows)), records=rows)
+        wanted = (F.lit(mode) == "first") | ((F.lit(mode) == "auto") & starts_with_header(rows))
+        return F.when(wanted & (F.size(rows) > 0), headed).otherwise(headless)
 
     return bind("cell_rows", labelled)
 

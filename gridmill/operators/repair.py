@@ -1,7 +1,5 @@
 """The full repair: every pass in order, from a decoded grid to labelled records."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from gridmill.operators.duplicate_columns import drop_duplicate_columns, duplica
 from gridmill.operators.headers import promote_header
 from gridmill.operators.wrapping import merge_wrapped_rows
 from gridmill.options import RepairOptions
+from gridmill.schemas import FRAGMENT_KEY
 
 
 def repair_tables(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
@@ -25,7 +24,7 @@ def repair_tables(fragments: DataFrame, options: RepairOptions = RepairOptions()
 
 def repair_each(fragments: DataFrame, header: Column, merge_wrapped: Column) -> DataFrame:
     """Like ``repair_tables``, with the header mode and the merging of rows chosen per fragment."""
-    grids = repair_grids(fragments, replace(RepairOptions(), merge_wrapped_rows=False))
+    grids = repair_grids(fragments, RepairOptions(merge_wrapped_rows=False))
     return promote_header(merge_wrapped_rows(grids, only_if=merge_wrapped), header)
 
 
@@ -46,7 +45,10 @@ def repair_grids(fragments: DataFrame, options: RepairOptions = RepairOptions())
 
 
 def repair_audit(fragments: DataFrame) -> DataFrame:
-    """Account per document for the rows that each pass of the default repair adds or removes."""
+    """Account per document for the rows that each pass of the default repair adds or removes.
+
+    Repeated fragments count once.
+    """
     height = F.size("cell_rows")
     duplicates = F.size(bind("cell_rows", lambda rows: duplicate_columns(rows, RepairOptions.markers)))
     measured = (
@@ -63,13 +65,15 @@ def repair_audit(fragments: DataFrame) -> DataFrame:
         .withColumn("after_merging", height)
         .transform(promote_header)
     )
-    return measured.groupBy("doc_id").agg(
-        F.expr("sum(at_start) AS raw_rows"),
-        F.expr("sum(after_blank_runs - at_start) AS added_after_blank_run"),
-        F.expr("sum(after_titles - after_blank_runs) AS added_titles"),
-        F.expr("sum(after_numbers - after_titles) AS added_numeric"),
-        F.expr("sum(duplicates) AS dropped_columns"),
-        F.expr("sum(after_numbers - after_merging) AS absorbed_rows"),
-        F.expr("count_if(has_header) AS header_rows"),
-        F.expr("sum(size(records)) AS n_records"),
-    )
+    counts = {
+        "raw_rows": "at_start",
+        "added_after_blank_run": "after_blank_runs - at_start",
+        "added_titles": "after_titles - after_blank_runs",
+        "added_numeric": "after_numbers - after_titles",
+        "dropped_columns": "duplicates",
+        "absorbed_rows": "after_numbers - after_merging",
+        "header_rows": "int(has_header)",
+        "n_records": "size(records)",
+    }
+    per_fragment = measured.selectExpr(*FRAGMENT_KEY, *(f"{count} AS {name}" for name, count in counts.items()))
+    return per_fragment.distinct().groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in counts))

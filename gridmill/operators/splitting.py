@@ -6,13 +6,13 @@ the pieces gives the new grid, and ``trace_pieces`` shows which row came from wh
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, first_result, record, runs, unpack
+from gridmill.functions.arrays import bind, first_result, flat_map, record, runs, unpack
 from gridmill.functions.numbers import NUMBER_TOKEN
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import SPACE, is_blank, normalize_space
 from gridmill.functions.titles import NUMERAL, is_title_row, longest_title_ending, shortest_title_ending, text_before
 from gridmill.operators.title_dictionary import glued_title, known_titles
@@ -64,7 +64,7 @@ def trace_pieces(cleaned: DataFrame, pieces: Column, *keep: str) -> DataFrame:
     def traced(piece: Column, source: Column) -> Column:
         return F.transform(piece, lambda row: record(source_idx=source, cells=row))
 
-    rows = F.posexplode(F.flatten(F.transform(pieces, traced))).alias("row_idx", "row")
+    rows = F.posexplode(flat_map(pieces, traced)).alias("row_idx", "row")
     return cleaned.select(*FRAGMENT_KEY, *keep, rows).select(
         *FRAGMENT_KEY, "row_idx", "row.source_idx", *keep, "row.cells"
     )
@@ -78,11 +78,11 @@ def blank_run_length(cleaned: DataFrame) -> DataFrame:
 
     # A stretch ends with its first non-blank row, so a row's place in it counts the blanks above.
     stretches = runs(F.transform("cell_rows", _starts_blank), lambda previous_blank, _: ~previous_blank)
-    rows = F.posexplode(F.flatten(F.transform(stretches, numbered))).alias("row_idx", "row")
+    rows = F.posexplode(flat_map(stretches, numbered)).alias("row_idx", "row")
     return cleaned.select(*FRAGMENT_KEY, rows).select(*FRAGMENT_KEY, "row_idx", "row.*")
 
 
-@cache
+@built_once
 def blank_run_pieces(min_run: int) -> Column:
     """The pieces of ``split_titles_after_blank_run``."""
 
@@ -99,19 +99,19 @@ def blank_run_pieces(min_run: int) -> Column:
     return bind("cell_rows", pieces)
 
 
-@cache
+@built_once
 def embedded_title_pieces() -> Column:
     """The pieces of ``split_embedded_titles``."""
     return bind("cell_rows", lambda rows: bind(known_titles(rows), lambda titles: _title_pieces(rows, titles)))
 
 
-@cache
+@built_once
 def pattern_title_pieces() -> Column:
     """The pieces of ``split_pattern_titles``."""
     return bind("cell_rows", lambda rows: _title_pieces(rows, F.array().cast("array<string>")))
 
 
-@cache
+@built_once
 def numeric_suffix_pieces() -> Column:
     """The pieces of ``split_numeric_suffix``."""
 
@@ -123,6 +123,8 @@ def numeric_suffix_pieces() -> Column:
 
 
 def _title_pieces(rows: Column, titles: Column) -> Column:
+    """Cut each row's leftmost glued title. Its new row is left out if the row above already is that title."""
+
     def cell_cut(cell: Column, column: Column) -> Column:
         known = bind(glued_title(cell, titles), lambda title: _title_cut(cell, column, title))
         numbered = F.when(cell.rlike(_MAY_END_IN_NUMERAL), _numbered_title_cut(cell, column, longest_title_ending))
@@ -149,7 +151,7 @@ def _title_pieces(rows: Column, titles: Column) -> Column:
     return bind(F.transform(rows, row_cut), pieces)
 
 
-@cache
+@built_once
 def _stable_pieces() -> Column:
     def shed(cut: Column) -> Column:
         """The numbers that lead the moved text, then the rest of it."""

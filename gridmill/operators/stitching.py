@@ -1,13 +1,13 @@
 """Joining the fragments of a table that runs over several pages into one *logical table*."""
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridmill.functions.geometry import PAGE_MARGIN, near_bottom, near_top
 from gridmill.functions.labels import lower_labels, row_matches_header
+from gridmill.functions.reuse import built_once
 from gridmill.operators.blocks import BLOCK_KEY, from_previous_page, running_totals
 from gridmill.operators.fragments import explode_positions, to_records
 from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY, RECORD_KEY
@@ -30,18 +30,26 @@ def chain_tables(
 ) -> DataFrame:
     """Compute the repaired ``tables`` once and place each in its logical table; see ``chain_outlines``.
 
-    The measures in ``sums`` and ``latest`` are taken of each fragment's records. That happens up front,
-    with and without a header that may get dropped, so that carrying them along reads no records.
+    ``sums`` and ``latest`` are measures of each fragment's records, to be carried along its logical table.
     """
     sums, latest = sums or {}, latest or {}
+    outlines = materialize(with_measures(with_outline(tables, margin), {**sums, **latest}))
+    carried = ({name: measured(name) for name in names} for names in (sums, latest))
+    return chain_outlines(outlines, only_if, *carried)
+
+
+def with_measures(outlined: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """Take measures of each fragment's records before linking, so that later steps need not read those.
+
+    Whether a repeated header gets dropped is not known yet, so such a fragment is measured both ways.
+    """
     versions = F.expr("if(repeats_header, array(records, slice(records, 2, size(records))), array(records))")
-    measured = {f"own_{name}": F.transform(versions, measure) for name, measure in {**sums, **latest}.items()}
+    return outlined.withColumns({f"own_{name}": F.transform(versions, measure) for name, measure in measures.items()})
 
-    def applicable(names: Iterable[str]) -> dict[str, Column]:
-        return {name: F.get(f"own_{name}", "n_dropped") for name in names}
 
-    outlines = materialize(with_outline(tables, margin).withColumns(measured))
-    return chain_outlines(outlines, only_if, applicable(sums), applicable(latest)).drop(*measured)
+def measured(name: str) -> Column:
+    """After linking, the value of one of the ``with_measures`` for the records that remain."""
+    return F.get(f"own_{name}", "n_dropped")
 
 
 def with_outline(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
@@ -52,6 +60,12 @@ def with_outline(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
     return tables.withColumns(_outline_columns(margin))
 
 
+def table_outlines(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
+    """Repaired fragments reduced to their key, ``has_header``, ``labels`` and outline. Repeats count once."""
+    described = [*FRAGMENT_KEY, "has_header", "labels", *_outline_columns(margin)]
+    return with_outline(tables, margin).select(described).distinct()
+
+
 def link_continuations(outlines: DataFrame, only_if: Column | None = None) -> DataFrame:
     """Add ``continues``: whether a fragment goes on with the last table of the page before.
 
@@ -138,15 +152,12 @@ def logical_tables(chained: DataFrame) -> DataFrame:
     return sizes.select(*LOGICAL_TABLE_KEY, *extent, "labels", "n_fragments", "n_records", "n_headers_dropped")
 
 
-def inherit_labels(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
+def inherit_labels(outlines: DataFrame) -> DataFrame:
     """Give continuation pages that print no header the labels of the table they continue.
 
     Without labels to compare, a continuation is recognised by its position and its width.
     """
-    outlines = materialize(
-        with_outline(tables, margin).select(*FRAGMENT_KEY, "has_header", "labels", "near_top", "near_bottom")
-    )
-    linked = from_previous_page(outlines, F.expr("if(near_bottom, size(labels), NULL)"), "open_width")
+    linked = from_previous_page(materialize(outlines), F.expr("if(near_bottom, size(labels), NULL)"), "open_width")
     chained = running_totals(
         linked,
         latest={"header": F.expr("if(has_header, struct(page, labels), NULL)")},
@@ -166,7 +177,7 @@ def repeated_header_rows(tables: DataFrame) -> DataFrame:
     return repeats.select(*RECORD_KEY, "cells")
 
 
-@cache
+@built_once
 def _outline_columns(margin: float) -> dict[str, Column]:
     bbox, page_height = F.col("bbox"), F.col("page_height")
     return {

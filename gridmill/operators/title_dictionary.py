@@ -1,11 +1,10 @@
 """Titles that stand alone in a row, and the cells that have one glued to their end."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, first_where, record, runs, unpack
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import SPACE, filled, is_blank
 from gridmill.functions.titles import ends_with_title, follows_space, text_before
 from gridmill.operators.blocks import join_by_document
@@ -74,12 +73,12 @@ def _cells_with_titles(cleaned: DataFrame) -> DataFrame:
     return rows.select(*FRAGMENT_KEY, "row_idx", F.inline(_matched_cells()))
 
 
-@cache
+@built_once
 def _grid_with_titles() -> Column:
     return bind("cell_rows", lambda rows: record(cell_rows=rows, titles=known_titles(rows)))
 
 
-@cache
+@built_once
 def _matched_cells() -> Column:
     def matched(cell: Column, i: Column) -> Column:
         return record(col_idx=i, cell=cell, title=glued_title(cell, F.col("titles")))
@@ -87,7 +86,7 @@ def _matched_cells() -> Column:
     return F.transform("cells", matched)
 
 
-@cache
+@built_once
 def _dictionary_entries() -> Column:
     def entry(repeats: Column, i: Column) -> Column:
         title = F.get(repeats, 0)["title"]

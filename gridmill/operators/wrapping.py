@@ -1,11 +1,10 @@
 """Folding the lines of a wrapped row, which decoders report as rows of their own, back together."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, map_runs, record
+from gridmill.functions.reuse import built_once
 from gridmill.functions.text import blank_to_null, filled, is_blank
 from gridmill.functions.titles import is_title
 from gridmill.options import RepairOptions
@@ -32,7 +31,7 @@ def trace_wrapped_rows(cleaned: DataFrame, max_cells: int = RepairOptions.max_wr
     return anchors.select(*FRAGMENT_KEY, "row_idx", "anchor.*")
 
 
-@cache
+@built_once
 def _anchors(max_cells: int) -> Column:
     """The rows that remain, as ``source_idx``, ``n_absorbed`` and ``cells``.
 
@@ -41,10 +40,10 @@ def _anchors(max_cells: int) -> Column:
     """
 
     def remains(row: Column, _: Column) -> Column:
-        def judge(values: Column) -> Column:
+        def stands_alone(values: Column) -> Column:
             return (F.size(values) > max_cells) | ((F.size(values) == 1) & is_title(F.get(values, 0)))
 
-        return bind(filled(row), judge)
+        return bind(filled(row), stands_alone)
 
     def anchors(rows: Column) -> Column:
         def fold(first: Column, last: Column) -> Column:

@@ -12,7 +12,7 @@ from gridmill.operators.fragments import as_fragments, is_fragment, rejection
 from gridmill.operators.repair import repair_tables
 from gridmill.operators.stitching import with_outline
 from gridmill.options import DetectionSettings, RepairOptions
-from gridmill.plans.extraction import Decoder, extract_tables
+from gridmill.plans.extraction import Decoder, extraction_outcomes, is_finding
 from gridmill.sinks import csv_files
 from gridmill.sinks.files import write_files
 from gridmill.sources.backends import Settings
@@ -64,7 +64,7 @@ def export_documents(
     stamp = run_stamp(started_at or datetime.now(UTC))
     if Folder.at(files.sparkSession, output_folder).exists(stamp):
         raise FileExistsError(f"another run already uses {stamp} in {output_folder}")
-    folder = f"{output_folder}/{stamp}"
+    folder = f"{output_folder.rstrip('/')}/{stamp}"
     manifest, unreadable = write_document_csvs(files, folder, options)
     quarantine = write_table(unreadable, f"{folder}/quarantine")
     return ExportRun(folder, write_table(manifest, f"{folder}/manifest"), quarantine)
@@ -73,16 +73,16 @@ def export_documents(
 def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -> tuple[DataFrame, DataFrame]:
     """Extract, repair and write the tables of PDFs; gives the manifest and the unreadable files.
 
-    Failed files pass through repair as empty grids, so one pass over the PDFs serves every output.
+    Failed and tableless files pass through repair as empty grids, so one reading of the PDFs serves
+    every output.
     """
-    extracted = as_fragments(extract_tables(files, options.decoder, options.settings, options.pages))
-    tables = repair_tables(extracted, options.repair)
+    outcomes = extraction_outcomes(files, options.decoder, options.settings, options.pages)
+    tables = repair_tables(as_fragments(outcomes), options.repair)
     rendered = materialize(csv_files.render_records(with_outline(tables) if options.merge_across_pages else tables))
 
-    with_outcome = rendered.select("doc_id").distinct()
-    without_tables = files.where(is_pdf_name()).select("doc_id").join(with_outcome, "doc_id", "anti")
+    without_tables = rendered.groupBy("doc_id").agg(F.bool_or(is_finding()).alias("found")).where("NOT found")
     parts = csv_files.table_and_combined_files(rendered.where(is_fragment()), options.merge_across_pages)
     manifest = write_files(parts.unionByName(csv_files.empty_combined_files(without_tables)), folder)
 
     reason = F.coalesce("decode_error", rejection()).alias("reason")
-    return manifest, rendered.where(~is_fragment()).select("doc_id", reason).distinct()
+    return manifest, rendered.where(is_finding() & ~is_fragment()).select("doc_id", reason).distinct()

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import record, total
@@ -35,6 +35,13 @@ def extract_tables(
         settings: ``DetectionSettings``, or keyword settings that go to the decoder unchanged.
         pages: a page spec such as ``1, 3-4``; all pages by default.
     """
+    return extraction_outcomes(files, decoder, settings, pages).where(is_finding())
+
+
+def extraction_outcomes(
+    files: DataFrame, decoder: Decoder, settings: DetectionSettings | Settings | None, pages: str | None
+) -> DataFrame:
+    """The rows of ``extract_tables``, and empty rows for what has no table, so that every PDF has a row."""
     keywords = vars(settings) if isinstance(settings, DetectionSettings) else dict(settings or {})
     ranges = _checked_ranges(files.sparkSession, pages)
     if callable(decoder) or decoder in BACKENDS:
@@ -42,12 +49,15 @@ def extract_tables(
     if decoder not in STRATEGIES:
         raise ValueError(f"decoder must be one of {[*STRATEGIES, *BACKENDS]} or a function, not {decoder!r}")
 
-    failed = F.isnotnull("decode_error")
-    unpacked = unpack_pages(files)
-    if pages is not None:
-        unpacked = unpacked.where(reduce(or_, (F.col("page").between(*span) for span in ranges), failed))
-    found = detect_tables_outer(geometry_of_marks(with_marks(unpacked)), DetectionSettings(**keywords), decoder)
-    return as_raw_tables(found.where(F.isnotnull("table_no") | failed))
+    selected = reduce(or_, (F.col("page").between(*span) for span in ranges))
+    unpacked = unpack_pages(files).withColumn("content", F.when(selected, F.col("content")))
+    geometry = geometry_of_marks(with_marks(unpacked))
+    return as_raw_tables(detect_tables_outer(geometry, DetectionSettings(**keywords), decoder))
+
+
+def is_finding() -> Column:
+    """Whether a row of ``extraction_outcomes`` is a table or a failure."""
+    return F.expr("table_no IS NOT NULL OR decode_error IS NOT NULL")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """The starting points that the queries share."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.layout.tables import page_geometry
 from gridmill.operators.cleaning import clean_cells
-from gridmill.operators.fragments import accepted_fragments
+from gridmill.operators.fragments import accepted_fragments, fragments_with_repeats
 from gridmill.operators.repair import repair_tables
+from gridmill.operators.stitching import table_outlines
 from gridmill.sources.tables import read_table
 from gridmill.workspace import new_folder
 
@@ -29,6 +31,21 @@ def repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_tables(fragments(spark, data_dir))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fragments, perhaps with repeats, for queries that remove those from their small results."""
+    return fragments_with_repeats(read_table(spark, data_dir, "raw_tables"))
+
+
+def findings(spark: SparkSession, data_dir: str, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The few rows that ``search`` finds in each cleaned fragment, once each."""
+    return search(clean_cells(deliveries(spark, data_dir))).distinct()
+
+
+def outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels, size and position of every repaired fragment, without its records."""
+    return table_outlines(repair_tables(deliveries(spark, data_dir)))
+
+
 def register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of documents sent to the decoder."""
     return read_table(spark, data_dir, "report_docs")

@@ -6,7 +6,7 @@ from gridmill.operators import cleaning, combining, duplicate_columns, headers,
 from gridmill.operators import title_dictionary as titles
 from gridmill.operators.fragments import grid_rows, to_records
 from gridmill.options import RepairOptions
-from gridmill.queries.inputs import cleaned, fragments
+from gridmill.queries.inputs import cleaned, findings, fragments
 
 
 def explode_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def split_titles_after_blank_run(spark: SparkSession, data_dir: str) -> DataFram
 
 def title_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that stand alone in a row of each table, longest first."""
-    return titles.title_dictionary(cleaned(spark, data_dir))
+    return findings(spark, data_dir, titles.title_dictionary)
 
 
 def match_title_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that have one of their table's own titles glued to their end."""
-    return titles.match_title_suffix(cleaned(spark, data_dir))
+    return findings(spark, data_dir, titles.match_title_suffix)
 
 
 def match_document_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def split_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_marker_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header row of each gaming table, found by its three marker labels wherever it stands."""
-    return duplicate_columns.find_marker_header(cleaned(spark, data_dir))
+    return findings(spark, data_dir, duplicate_columns.find_marker_header)
 
 
 def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values lost when doubled columns are dropped, so that someone can check them."""
-    return duplicate_columns.dropped_values(cleaned(spark, data_dir))
+    return findings(spark, data_dir, duplicate_columns.dropped_values)
 
 
 def merge_wrapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def pad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, whether its first row is a header."""
-    return headers.detect_header(cleaned(spark, data_dir))
+    return findings(spark, data_dir, headers.detect_header)
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmill.operators import catalog, cleaning, combining, headers, profiles, repair, stitching, validation
 from gridmill.operators.fragments import is_fragment, rejected_rows, to_records
-from gridmill.queries.inputs import fragments, output_folder, register, repaired
+from gridmill.queries.inputs import deliveries, fragments, outlines, output_folder, register, repaired
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.sources.tables import read_table
 from gridmill.workspace import materialize, write_table
@@ -59,12 +59,12 @@ def validate_fragments(spark: SparkSession, data_dir: str, output: str | None =
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the rows that each repair pass added or removed."""
-    return repair.repair_audit(fragments(spark, data_dir))
+    return repair.repair_audit(deliveries(spark, data_dir))
 
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per extracted table, with its origin, position, labels and size."""
-    return catalog.table_catalog(fragments(spark, data_dir))
+    return catalog.table_catalog(deliveries(spark, data_dir))
 
 
 def table_widths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +84,12 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header lines that were printed again and ended up among the records."""
-    return stitching.repeated_header_rows(repaired(spark, data_dir))
+    return stitching.repeated_header_rows(repair.repair_tables(deliveries(spark, data_dir))).distinct()
 
 
 def link_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, whether it continues the last table of the page before."""
-    linked = stitching.link_continuations(stitching.with_outline(repaired(spark, data_dir)))
+    linked = stitching.link_continuations(outlines(spark, data_dir))
     return linked.select(*FRAGMENT_KEY, "near_top", "near_bottom", "continues")
 
 
@@ -100,13 +100,12 @@ def stitch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logical_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of each document after stitching, with their page ranges and sizes."""
-    outlines = materialize(stitching.with_outline(repaired(spark, data_dir)).drop("records"))
-    return stitching.logical_tables(stitching.chain_outlines(outlines))
+    return stitching.logical_tables(stitching.chain_outlines(materialize(outlines(spark, data_dir))))
 
 
 def inherit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's labels, taken from the table it continues where it prints no header."""
-    return stitching.inherit_labels(repaired(spark, data_dir))
+    return stitching.inherit_labels(outlines(spark, data_dir))
 
 
 def combine_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

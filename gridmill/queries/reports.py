@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.analysis import amounts, columns, gaming, headers, sampling, sections
-from gridmill.queries.inputs import cleaned, register, repaired
+from gridmill.operators.cleaning import clean_cells
+from gridmill.queries.inputs import deliveries, outlines, register, repaired
 from gridmill.sources.tables import read_table
 
 
@@ -44,17 +45,17 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that occur in the corpus, and how much data lies under each."""
-    return headers.schema_census(repaired(spark, data_dir))
+    return headers.schema_census(outlines(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that appear or disappear from one month's reports of a sender to the next."""
-    return headers.schema_drift(repaired(spark, data_dir), register(spark, data_dir))
+    return headers.schema_drift(outlines(spark, data_dir), register(spark, data_dir))
 
 
 def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's family: the tables whose headers differ from it by one column at a time."""
-    return headers.schema_families(repaired(spark, data_dir))
+    return headers.schema_families(outlines(spark, data_dir))
 
 
 def section_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +70,10 @@ def fill_spanned_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The section titles that are common across the corpus, as the start of a shared dictionary."""
-    return sections.frequent_titles(cleaned(spark, data_dir))
+    return sections.frequent_titles(clean_cells(deliveries(spark, data_dir)))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, balanced sample of the tables that nobody has checked yet."""
     reviews = read_table(spark, data_dir, "row_reviews")
-    return sampling.review_sample(repaired(spark, data_dir), register(spark, data_dir), reviews)
+    return sampling.review_sample(outlines(spark, data_dir), register(spark, data_dir), reviews)

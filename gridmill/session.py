@@ -4,16 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every operator makes large expressions slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Repair and detection cost much CPU per byte, so even small files and shuffles are worth spreading.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Recording the Python call site of every operator makes large expressions slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late they are, so their state must not be bound to the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +29,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "gridmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; ``settings`` override the recommended ones."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. What ``settings`` or the cluster's configuration choose beats what is recommended."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    context = spark.sparkContext
+    recommended = dict(RECOMMENDED_SETTINGS)
+    if context.master.startswith("local"):
+        recommended["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    chosen = {*dict(context.getConf().getAll()), *(settings or {})}
+    for name in recommended.keys() - chosen:
+        spark.conf.set(name, recommended[name])
+    return spark

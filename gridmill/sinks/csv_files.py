@@ -4,14 +4,13 @@ Files are UTF-8 with a line feed after every line. A file that can span a whole
 in pieces of one page block each.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.csv_text import trailing_fields
 from gridmill.functions.labels import positional_labels
 from gridmill.functions.naming import combined_file_name, table_file_name
+from gridmill.functions.reuse import built_once
 from gridmill.operators.blocks import BLOCK_KEY, page_block, per_block
 from gridmill.operators.combining import document_widths
 from gridmill.operators.stitching import chain_outlines
@@ -125,6 +124,6 @@ def _labelled_header() -> Column:
     return F.concat(F.lit("page,row_number"), trailing_fields("labels"), F.lit("\n"))
 
 
-@cache
+@built_once
 def _rendered() -> Column:
     return F.transform("records", trailing_fields)

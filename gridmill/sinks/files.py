@@ -24,41 +24,12 @@ def write_files(parts: DataFrame, location: str) -> DataFrame:
     one place; its stored pieces are then copied end to end. Files appear whole or not at all.
     """
     folder = Folder.at(parts.sparkSession, location)
-    described = [name for name in parts.columns if name not in ("text", "n_records", "part")]
-
     with folder.temporary_subfolder() as drafts:
-
-        @F.arrow_udf("bigint")
-        def store(paths: pa.Array, contents: pa.Array) -> pa.Array:
-            return pa.array(
-                [folder.write(path.as_py(), [text.as_buffer()], drafts) for path, text in zip(paths, contents)]
-            )
-
-        @F.arrow_udf("bigint")
-        def assemble(paths: pa.Array, pieces: pa.Array) -> pa.Array:
-            files = zip(paths.to_pylist(), pieces.to_pylist())
-            return pa.array([folder.write(path, map(folder.read, names), drafts) for path, names in files])
-
-        piece_path = F.concat_ws("/", F.lit(drafts), F.sha2("path", 256), F.col("part").cast("string"))
-        stored, n_pieces = materialize_counting(
-            parts.withColumn("path", document_path())
-            .withColumn("stored_at", F.when(F.isnull("part"), F.col("path")).otherwise(piece_path))
-            .withColumn("size_bytes", store.asNondeterministic()("stored_at", F.col("text").cast("binary")))
-            .drop("text"),
-            F.isnotnull("part"),
-        )
-        manifest = stored.where("part IS NULL").drop("part", "stored_at")
+        stored, n_pieces = materialize_counting(_store(parts, folder, drafts), F.isnotnull("part"))
+        whole = stored.where("part IS NULL").drop("part", "stored_at")
         if not n_pieces:
-            return manifest
-        in_order = F.sort_array(F.collect_list(F.struct("part", "stored_at")))["stored_at"]
-        assembled = (
-            stored.where("part IS NOT NULL")
-            .groupBy(*described, "path")
-            .agg(F.sum("n_records").alias("n_records"), in_order.alias("pieces"))
-            .transform(spread, "path")
-            .withColumn("size_bytes", assemble.asNondeterministic()("path", "pieces"))
-        )
-        return manifest.unionByName(materialize(assembled.drop("pieces")))
+            return whole
+        return whole.unionByName(materialize(_assemble(stored.where("part IS NOT NULL"), folder, drafts)))
 
 
 def with_text(manifest: DataFrame, location: str, name: str = "csv_text") -> DataFrame:
@@ -77,3 +48,35 @@ def document_path() -> Column:
     name = F.replace("file_name", F.lit("\0"), F.lit("_"))
     name = F.when(F.octet_length(name) > _LONGEST_NAME, F.right(name, F.lit(_LONGEST_NAME // 4))).otherwise(name)
     return F.concat_ws("/", F.substring(digest, 1, 3), F.substring(digest, 4, 29), name)
+
+
+def _store(parts: DataFrame, folder: Folder, drafts: str) -> DataFrame:
+    """Write whole files at their ``path`` and pieces under ``drafts``, noting where in ``stored_at``."""
+
+    @F.arrow_udf("bigint")
+    def store(paths: pa.Array, contents: pa.Array) -> pa.Array:
+        files = zip(paths.to_pylist(), contents)
+        return pa.array([folder.write(path, [content.as_buffer()], drafts) for path, content in files])
+
+    piece_path = F.concat_ws("/", F.lit(drafts), F.sha2("path", 256), F.col("part").cast("string"))
+    return (
+        parts.withColumn("path", document_path())
+        .withColumn("stored_at", F.when(F.isnull("part"), F.col("path")).otherwise(piece_path))
+        .withColumn("size_bytes", store.asNondeterministic()("stored_at", F.col("text").cast("binary")))
+        .drop("text")
+    )
+
+
+def _assemble(pieces: DataFrame, folder: Folder, drafts: str) -> DataFrame:
+    """Copy the stored pieces of each file to its ``path``, one piece in memory at a time."""
+
+    @F.arrow_udf("bigint")
+    def assemble(paths: pa.Array, sources: pa.Array) -> pa.Array:
+        files = zip(paths.to_pylist(), sources.to_pylist())
+        return pa.array([folder.write(path, map(folder.read, names), drafts) for path, names in files])
+
+    of_the_file = pieces.drop("part", "stored_at", "n_records", "size_bytes").columns
+    in_order = F.sort_array(F.collect_list(F.struct("part", "stored_at")))["stored_at"]
+    files = pieces.groupBy(of_the_file).agg(F.sum("n_records").alias("n_records"), in_order.alias("sources"))
+    size = assemble.asNondeterministic()("path", "sources")
+    return spread(files, "path").withColumn("size_bytes", size).drop("sources")

@@ -75,7 +75,7 @@ def installed_backends() -> list[str]:
 def run_backend(
     files: DataFrame, backend: Backend, settings: Settings, page_ranges: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """One row per table that a backend finds, numbered from 1 per page, or one ``decode_error`` per bad file."""
+    """One row per table that a backend finds, numbered from 1 per page; for other files see ``decode_each``."""
 
     def wanted(page: int) -> bool:
         return any(first <= page <= last for first, last in page_ranges)

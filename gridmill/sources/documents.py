@@ -41,7 +41,8 @@ def decode_each(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], col
     """Run ``decode`` over every file named like a PDF, on the executors.
 
     ``decode`` yields rows with the given ``columns``. The result adds ``doc_id`` and ``decode_error``.
-    A file that is ruled out, or on which ``decode`` fails at any point, gives one row holding only these two.
+    A file that is ruled out, or on which ``decode`` fails at any point, gives one row holding only these two;
+    one for which it yields nothing gives a row holding only ``doc_id``.
     """
     schema = StructType.fromDDL(f"doc_id string, {columns}, decode_error string")
     arrow_schema = to_arrow_schema(schema)
@@ -49,9 +50,8 @@ def decode_each(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], col
     def decode_file(doc_id: str, file_bytes: bytes | None, error: str | None) -> pa.RecordBatch:
         if error is None:
             try:
-                return pa.RecordBatch.from_pylist(
-                    [{"doc_id": doc_id, **row} for row in decode(file_bytes)], arrow_schema
-                )
+                rows = list(decode(file_bytes)) or [{}]
+                return pa.RecordBatch.from_pylist([{"doc_id": doc_id, **row} for row in rows], arrow_schema)
             except (ImportError, MemoryError):
                 # These are faults of the executor, not of the file.
                 raise

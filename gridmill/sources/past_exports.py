@@ -124,9 +124,9 @@ def _file_records(files: DataFrame, leading: Sequence[str]) -> DataFrame:
 
         return bind(csv_fields(first_record(text)), with_header)
 
-    judged = files.select("file_path", "stem", unpack(bind(without_byte_order_mark(F.col("csv_text")), verdict)))
+    rated = files.select("file_path", "stem", unpack(bind(without_byte_order_mark(F.col("csv_text")), verdict)))
     sound = F.isnull("file_reason")
-    return judged.select(
+    return rated.select(
         "file_path",
         "stem",
         "file_reason",

@@ -9,12 +9,12 @@ file does not hold up one task. For other PDFs see ``gridmill.sources.backends``
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, record
+from gridmill.functions.arrays import bind, flat_map, record
+from gridmill.functions.reuse import built_once
 from gridmill.operators.fragments import explode_positions
 from gridmill.schemas import PAGE_KEY
 from gridmill.sources.documents import decode_each
@@ -34,7 +34,7 @@ _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code
 
 
 def unpack_pages(files: DataFrame) -> DataFrame:
-    """One row per page with its ``page_height`` and ``content``, or one ``decode_error`` per bad file."""
+    """One row per page with its ``page_height`` and ``content``; for bad files see ``decode_each``."""
     return decode_each(files, _pages, "page int, page_height double, content string")
 
 
@@ -49,13 +49,13 @@ def decode_pages(unpacked: DataFrame) -> DataFrame:
     return marks.selectExpr(*PAGE_KEY, "position + 1 AS item_no", "page_height", "mark.*")
 
 
-@cache
+@built_once
 def _marks() -> Column:
     def marks(command: Column) -> Column:
         return bind(F.split(command, " ", 8), lambda part: F.when(part[0] == "BT", _words(part)).otherwise(_line(part)))
 
     commands = F.regexp_extract_all("content", F.lit(r"[^\r\n][^\n]*(?<!\r)"), 0)
-    return F.flatten(F.transform(commands, marks))
+    return flat_map(commands, marks)
 
 
 def _line(part: Column) -> Column:

@@ -1,11 +1,10 @@
 """Corrections that replace or withdraw a whole document, delivered as JSON decoder dumps."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, or_empty, record, total, unpack
+from gridmill.functions.reuse import built_once
 from gridmill.operators.fragments import as_raw_tables
 from gridmill.schemas import BOX, GRID
 from gridmill.workspace import spread
@@ -63,7 +62,7 @@ def reissued_tables(reissues: DataFrame) -> DataFrame:
     return spread(as_raw_tables(tables, "reissue_id"), "doc_id", "page")
 
 
-@cache
+@built_once
 def _verdict() -> Column:
     kind = F.col("change_kind")
 
@@ -71,7 +70,7 @@ def _verdict() -> Column:
         """Page and table number in one value, null if either is."""
         return F.concat(fragment["page"].cast("string"), F.lit(" "), fragment["table_no"].cast("string"))
 
-    def judge(fragments: Column) -> Column:
+    def rated(fragments: Column) -> Column:
         keys = F.transform(fragments, key)
         status = (
             F.when(kind == "withdraw", "ok")
@@ -82,7 +81,7 @@ def _verdict() -> Column:
         )
         return bind(status, lambda found: record(status=found, fragments=F.when(found == "ok", fragments)))
 
-    return bind(F.when(kind == "replace", _parse_payload(F.col("payload"))), judge)
+    return bind(F.when(kind == "replace", _parse_payload(F.col("payload"))), rated)
 
 
 def _parse_payload(payload: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The learned jobs, judged on documents they were not trained on and on corpora with a planted answer."""
+"""The learned jobs, measured on documents they were not trained on and on corpora with a planted answer."""
 
 import random
 from collections import Counter

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from gridmill.cli import QUERIES
-from gridmill.queries import sql
+from gridmill.queries import inputs, sql
 from gridmill.schemas import INPUT_TABLES
 from tests.compare import assert_same, rows_of
 from tests.expected import documents, exports, geometry, passes, records, reissues, reports
@@ -58,6 +58,21 @@ def test_query_gives_the_expected_rows(spark, corpus, name):
         assert_same(found, run_sql(name, corpus.folder))
 
 
+@pytest.fixture
+def many_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    "name", ["title_dictionary", "repair_audit", "table_catalog", "repeated_header_rows", "link_continuations"]
+)
+def test_a_large_input_has_its_repeats_removed_after_the_work(spark, awkward, many_splits, name):
+    assert inputs.deliveries(spark, awkward.folder).count() > len(awkward.fragments)
+    assert_same(rows_of(QUERIES[name](spark, awkward.folder)), EXPECTED[name](awkward))
+
+
 @pytest.mark.parametrize(
     "name",
     ["combine_tables", "to_named_table", "load_combined_csvs", "upsert_reissues", "cluster_page_layouts"],
