@@ -8,18 +8,46 @@ from importlib.resources import files
 
 from gridmill.functions.text import SPACE
 
+# The full repair has no file of its own: each of these takes the rows of the one before for ``clean_cells``.
+REPAIR_PASSES = (
+    "split_titles_after_blank_run",
+    "split_embedded_titles",
+    "split_numeric_suffix",
+    "drop_duplicate_columns",
+    "merge_wrapped_rows",
+    "promote_header",
+)
 
-def statement(name: str) -> str:
-    """The self-contained statement of a file, with the files it builds on as common table expressions."""
-    steps: dict[str, str] = {}
+
+def is_stated(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name == "repair_tables" or (files(__name__) / f"{name}.sql").is_file()
+
+
+def statement(name: str, cleaned_rows: str | None = None) -> str:
+    """A self-contained statement, with those it builds on as common table expressions.
+
+    ``cleaned_rows`` is a statement to stand in for ``clean_cells``.
+    """
+    steps = {"clean_cells": cleaned_rows} if cleaned_rows else {}
 
     def add(step: str) -> None:
+        if step == "repair_tables":
+            steps[step] = _repair()
+            return
         text = (files(__name__) / f"{step}.sql").read_text(encoding="utf-8").replace("{SPACE}", SPACE)
         for used in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-            if used not in steps and (files(__name__) / f"{used}.sql").is_file():
+            if used not in steps and is_stated(used):
                 add(used)
         steps[step] = text
 
     add(name)
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}\n"
+
+
+def _repair() -> str:
+    rows = None
+    for name in REPAIR_PASSES:
+        rows = statement(name, rows)
+    return rows

@@ -1,6 +1,7 @@
-SELECT doc_id, page, table_no, n_cols, coalesce(texts, 0)::INTEGER AS n_text,
-       coalesce(texts > 0 AND (n_rows = 1 OR (texts >= n_cols // 2 AND numbers > 0)), false) AS has_header
-FROM table_widths
+SELECT doc_id, page, table_no, coalesce(width, 0) AS n_cols, coalesce(texts, 0)::INTEGER AS n_text,
+       coalesce(texts > 0 AND (height = 1 OR (texts >= width // 2 AND numbers > 0)), false) AS has_header
+FROM fragments
+LEFT JOIN grid_sizes USING (doc_id, page, table_no)
 LEFT JOIN (
     SELECT doc_id, page, table_no,
            count(*) FILTER (row_idx = 0 AND number_cells.cell IS NULL) AS texts,

@@ -1,2 +1,2 @@
-SELECT doc_id, page, table_no, row_idx, list_resize(cells, n_cols) AS cells
-FROM clean_cells JOIN table_widths USING (doc_id, page, table_no)
+SELECT doc_id, page, table_no, row_idx, list_resize(cells, width) AS cells
+FROM clean_cells JOIN grid_sizes USING (doc_id, page, table_no)

@@ -1,7 +1,6 @@
 """Every query with a fixed result against its brute-force version, and against its SQL if it has any."""
 
 import inspect
-from importlib.resources import files
 
 import duckdb
 import pytest
@@ -54,7 +53,7 @@ def test_query_gives_the_expected_rows(spark, corpus, name):
 
     assert found
     assert_same(found, EXPECTED[name](corpus))
-    if (files(sql) / f"{name}.sql").is_file():
+    if sql.is_stated(name):
         assert_same(found, run_sql(name, corpus.folder))
 
 
