@@ -8,6 +8,7 @@ from gridmill.functions.titles import is_total_row, row_title
 from gridmill.operators.stitching import chain_tables, rows_above, stitched_records
 from gridmill.operators.title_dictionary import stand_alone_titles
 from gridmill.schemas import LOGICAL_TABLE_KEY
+from gridmill.workspace import materialize
 
 
 def section_records(tables: DataFrame) -> DataFrame:
@@ -63,5 +64,6 @@ def frequent_titles(cleaned: DataFrame, min_share: float = 0.004) -> DataFrame:
 
     Counts are summed within each task before the shuffle, which makes exact ones cheap enough.
     """
-    counts = stand_alone_titles(cleaned).distinct().groupBy("title").agg(F.count("*").alias("approx_count"))
+    occurrences = stand_alone_titles(cleaned).distinct()
+    counts = materialize(occurrences.groupBy("title").agg(F.expr("count(*) AS approx_count")))
     return counts.where(F.col("approx_count") >= counts.agg(F.sum("approx_count")).scalar() * min_share)

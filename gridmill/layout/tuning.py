@@ -41,18 +41,21 @@ def tolerance_sweep(
 ) -> DataFrame:
     """Count each document's rules, cells and tables under every pair of tolerances.
 
-    The tolerances travel as columns, so the ``edges`` of the pages are read once and each snapping
-    serves all the join tolerances.
+    The tolerances travel as columns, so the ``edges`` of the pages are read once. On a cleanly drawn
+    page most pairs give the same rules, whose cells and tables are then found only once.
     """
-    trials = (
+    trial = ["snap_tolerance", "join_tolerance"]
+    outcomes = (
         pages.withColumn("snap_tolerance", F.explode(F.lit(sorted(set(snap_tolerances)))))
         .transform(snap_edges, F.col("snap_tolerance"))
         .withColumn("join_tolerance", F.explode(F.lit(sorted(set(join_tolerances)))))
         .transform(join_edges, F.col("join_tolerance"), settings.edge_min_length)
+        .groupBy(*PAGE_KEY, "rules")
+        .agg(F.collect_list(F.struct(*trial)).alias("trials"))
         .transform(find_cells, settings.intersection_tolerance)
         .transform(group_cells)
     )
-    sizes = trials.selectExpr("*", "size(rules) AS n_edges", "size(cells) AS n_cells", "size(tables) AS n_tables")
-    return sizes.groupBy("doc_id", "snap_tolerance", "join_tolerance").agg(
-        *(F.sum(count).alias(count) for count in ("n_edges", "n_cells", "n_tables"))
-    )
+    counted = {"n_edges": "rules", "n_cells": "cells", "n_tables": "tables"}
+    sizes = outcomes.select("doc_id", "trials", *(F.size(items).alias(name) for name, items in counted.items()))
+    by_trial = sizes.select("*", F.inline("trials")).groupBy("doc_id", *trial)
+    return by_trial.agg(*(F.sum(name).alias(name) for name in counted))

@@ -2,7 +2,7 @@
 
 Two labels of one report series are synonyms if their columns hold the same kinds of values, they
 stand in the same place among the other columns, and senders use one *instead of* the other: labels
-that are printed side by side, like coin-in and coin-out, never are.
+that are printed side by side, like coin-in and coin-out, are never matched to each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ _SHAPE_STEPS = ((r"\p{L}+", "a"), (r"\p{Nd}", "9"), (r"^[-−(]?[$£€]? ?|\)$"
 def match_label_synonyms(
     tables: DataFrame, register: DataFrame, min_similarity: float = 0.75, min_share: float = 0.05, min_docs: int = 2
 ) -> DataFrame:
-    """Map every label of a report series to the ``canonical_label`` under which its columns can be combined.
+    """Map every worded label of a report series to the ``canonical_label`` that its columns can go by.
 
     A label is matched to the most similar *established* label that more senders use; the most used
     label of each resulting group is its canonical one. A label is established if it is in at least
@@ -40,14 +40,15 @@ def match_label_synonyms(
 
     Args:
         tables: repaired fragments; only those with a printed header are used.
-        register: the ``series`` and ``sender_id`` of the documents.
+        register: the ``series`` and ``sender_id`` of the documents. Those without one are in series ``unknown``.
         min_similarity: labels less alike than this stay their own canonical label.
-        min_share: see above.
-        min_docs: labels in fewer documents are taken for misread data rows and left out.
+        min_share: the share of a series' tables that makes a label established.
+        min_docs: labels in fewer documents give too little evidence and stay their own canonical label.
     """
     columns = _described_columns(tables, register)
-    labels = _label_usage(columns, min_share, min_docs)
-    best = materialize(_best_matches(columns, labels).where(F.col("similarity") >= min_similarity))
+    labels = _label_usage(columns, min_share)
+    matches = _best_matches(columns, labels.where(F.col("n_docs") >= min_docs))
+    best = materialize(matches.where(F.col("similarity") >= min_similarity))
     roots = connected_components(best.select("usage", "match_usage")).withColumnRenamed("node", "usage")
     return (
         labels.join(roots, "usage", "left")
@@ -70,8 +71,8 @@ def _described_columns(tables: DataFrame, register: DataFrame) -> DataFrame:
     # A header that holds an amount is most likely a data row that passed for one.
     trusted = tables.where(F.expr("has_header AND size(records) > 0") & ~F.exists("labels", is_amount))
     headed = materialize(trusted.select(*PAGE_KEY, names.alias("names"), shapes.alias("shapes")))
-    senders = register.select("doc_id", "series", "sender_id").dropna()
-    columns = join_by_document(headed, senders, "inner").selectExpr("*", "posexplode(names) AS (position, label)")
+    sourced = join_by_document(headed, register.select("doc_id", "series", "sender_id")).fillna({"series": "unknown"})
+    columns = sourced.selectExpr("*", "posexplode(names) AS (position, label)")
     return materialize(
         columns.selectExpr(
             "* EXCEPT (shapes)",
@@ -95,7 +96,7 @@ def _typical_shape(values: Column) -> Column:
     return F.coalesce(F.array_max(counted)["shape"], F.lit(""))
 
 
-def _label_usage(columns: DataFrame, min_share: float, min_docs: int) -> DataFrame:
+def _label_usage(columns: DataFrame, min_share: float) -> DataFrame:
     """Each label's use; ``usage`` identifies it and sorts the most used first."""
     counts = (
         columns.where(~is_positional(F.col("label")) & F.col("label").rlike(r"\p{L}"))
@@ -110,8 +111,7 @@ def _label_usage(columns: DataFrame, min_share: float, min_docs: int) -> DataFra
         columns.where("position = 0").groupBy("series").agg(F.count("*").alias("series_size")).hint("rebalance")
     )
     return materialize(
-        counts.where(F.col("n_docs") >= min_docs)
-        .join(series_sizes, "series")
+        counts.join(series_sizes, "series")
         .withColumn("established", F.col("n_tables") >= F.col("series_size") * min_share)
         .selectExpr("*", "struct(-n_senders AS senders, -n_tables AS tables, series, label) AS usage")
     )

@@ -165,6 +165,11 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_chosen_session_settings_beat_the_recommended_ones(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "s3a://b/c/"})
