@@ -12,6 +12,6 @@ WITH cuts AS (
 SELECT doc_id, page, table_no,
        row_number() OVER (PARTITION BY doc_id, page, table_no ORDER BY source_idx, is_new)::INTEGER - 1 AS row_idx,
        source_idx,
-       list_transform(cells, lambda cell, i: if(is_new, if(i = 1, cut.moves, NULL), if(i = col_idx + 1, cut.stays, cell)))
-           AS cells
+       list_transform(cells, lambda cell, i:
+           if(is_new, if(i = 1, cut.moves, NULL), if(i = col_idx + 1, cut.stays, cell))) AS cells
 FROM pieces
