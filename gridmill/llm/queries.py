@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.llm import mixing, packing, token_counts
+from gridmill.llm import embedding_dedup, language_model, minhash, mixing, packing, quality, token_counts
 
 # Weights dealt in turn to the sources in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -55,3 +55,30 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """The number of unigram tokens of each document."""
     vocabulary = token_counts.load_unigram_vocabulary(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label with a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main counts, whether the rules learnt from the labels keep it, and else which one rejects it."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(docs, quality.learn_quality_rules(docs, read_table(spark, data_dir, "labels")))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the corpus; the rest is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).eqNullSafe(0)
+    scores = language_model.score_documents(docs, language_model.train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80% of their four-word shingles."""
+    settings = minhash.MinHashSettings(shingle_words=4)
+    return minhash.near_duplicate_texts(read_table(spark, data_dir, "documents"), settings)
