@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
@@ -18,7 +18,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Object stores show a file only once it is complete, and need no folders to be made first.
+# Object stores need no folders to be made first.
 _OBJECT_STORES = ("s3", "gcs")
 
 
@@ -60,19 +60,22 @@ class Folder:
         with self._filesystem.open_input_file(self._full(path)) as source:
             return source.read()
 
+    def open(self, path: str, compression: str | None = None) -> NativeFile:
+        """A file as a stream, for content that is too large to hold."""
+        return self._filesystem.open_input_stream(self._full(path), compression=compression)
+
     def write(self, path: str, chunks: Iterable[bytes], drafts: str) -> int:
         """Write a file so that it is never seen in part, and return its size.
 
-        Where that takes a rename, the file is first written in the subfolder ``drafts``. Retried and
-        speculative tasks can therefore write the same path without harm.
+        It is written under a new name in the subfolder ``drafts`` and moved only when ``chunks`` has ended well.
+        Retried and speculative tasks can therefore write the same path without harm.
         """
-        target = self._full(path)
-        if self._filesystem.type_name in _OBJECT_STORES:
-            return self._write(target, chunks)
-        draft = self._full(f"{drafts}/{uuid4().hex}")
-        for file in (draft, target):
-            self._filesystem.create_dir(posixpath.dirname(file))
-        size = self._write(draft, chunks)
+        target, draft = self._full(path), self._full(f"{drafts}/{uuid4().hex}")
+        if self._filesystem.type_name not in _OBJECT_STORES:
+            for file in (draft, target):
+                self._filesystem.create_dir(posixpath.dirname(file))
+        with self._filesystem.open_output_stream(draft, compression=None) as sink:
+            size = sum(sink.write(chunk) for chunk in chunks)
         self._filesystem.move(draft, target)
         return size
 
@@ -86,10 +89,6 @@ class Folder:
         finally:
             self._filesystem.delete_dir(self._full(name))
 
-    def _write(self, file: str, chunks: Iterable[bytes]) -> int:
-        with self._filesystem.open_output_stream(file, compression=None) as sink:
-            return sum(sink.write(chunk) for chunk in chunks)
-
     def _full(self, path: str) -> str:
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the folder")
