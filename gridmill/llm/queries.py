@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.llm import embedding_dedup, language_model, minhash, mixing, packing, quality, token_counts
+from gridmill.llm import (
+    embedding_dedup,
+    html_extraction,
+    language_model,
+    minhash,
+    mixing,
+    packing,
+    quality,
+    token_counts,
+    warc,
+)
+from gridmill.workspace import new_folder
 
 # Weights dealt in turn to the sources in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -82,3 +93,16 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 80% of their four-word shingles."""
     settings = minhash.MinHashSettings(shingle_words=4)
     return minhash.near_duplicate_texts(read_table(spark, data_dir, "documents"), settings)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC files into ``output``, or a new working folder, and list the records read back."""
+    folder = output or new_folder(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
