@@ -152,7 +152,7 @@ class _TreeBuilder:
             self._end_block()
             while self._open[-1].tag in ("p", *_ENDS.get(tag, "").split()):
                 self._close()
-        elif not marks or attributes.endswith("/"):
+        elif not (marks or self._depths[tag]) or attributes.endswith("/"):
             return
         if len(self._open) < _MAX_DEPTH:
             self._open.append(_Element(tag, label, bool(marks)))

@@ -17,9 +17,9 @@ from gridmill.workspace import materialize
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A passage is a licence statement only if it holds one of these.
-_CUE = r"(?i)licen[cs]|permission|public domain|rights reserved"
+_CUE = r"(?i)licen[cs]|permission|public\W+domain|rights\W+reserved"
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+"
+_SENTENCE_BREAK = r"(?<=[.!?])\s++(?!\d)"
 _TERM = r"\p{L}[\p{L}\p{N}]*|\p{N}+(?:\.\p{N}+)?"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
 
@@ -32,28 +32,29 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row of ``files`` (``doc_id``, ``path``, ``text``), its ``license`` and how that was found.
 
-    ``origin`` is ``license_file`` or ``notice`` if the file itself has a sentence, line or paragraph whose cosine
-    ``similarity`` with a template reaches ``min_similarity``. Otherwise it is ``inherited`` from the licence files in
-    the folder ``inherited_from``, or ``none``. Several licences are joined by ``AND`` in alphabetical order, and a
-    reservation of rights counts only where no licence is granted.
+    ``origin`` is ``license_file`` or ``notice`` if a line, sentence or paragraph of the file, or the whole of a
+    licence file, has a cosine ``similarity`` of at least ``min_similarity`` with a template. Otherwise it is
+    ``inherited`` from the licence files in the folder ``inherited_from``, or ``none``. Several licences are joined by
+    ``AND`` in alphabetical order, and a reservation of rights counts only where no licence is granted.
 
     Texts of any length are searched whole, and a null or empty one names no licence. A passage that fits two
     licences equally well takes the first by name. A null path inherits nothing. Repeated rows and rows without a
     ``doc_id`` are treated like any other, and no files give no rows.
     """
     path = F.regexp_replace(F.col("path").cast("string"), r"^(?:\.?/)+|(?<=/)/+", "")
+    is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     rows = files.select(
         "doc_id",
         "path",
         F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
-        F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
-        _passages(text_or_empty()).alias("passages"),
+        is_license_file.alias("is_license_file"),
+        _statements(text_or_empty(), is_license_file).alias("statements"),
     )
     # The numbers are stable because they are read back from storage.
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     matches = _match(rows, *_term_weights(files.sparkSession, templates)).where(F.col("similarity") >= min_similarity)
     own = matches.groupBy("row").agg(F.collect_set("license").alias("named"), F.max("similarity").alias("similarity"))
-    rows = materialize(rows.drop("passages").join(own, "row", "left"))
+    rows = materialize(rows.drop("statements").join(own, "row", "left"))
 
     inherits = F.col("named").isNull()
     origin = (
@@ -71,18 +72,23 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column) -> Column:
-    """The distinct paragraphs, lines and sentences that hold a cue. A sentence may be wrapped or end with its line."""
+def _statements(text: Column, is_license_file: Column) -> Column:
+    """The stretches of a text that hold a cue, each as a list of the passages that it can be read as.
 
-    def parts(passages: Column, boundary: str) -> Column:
-        pieces = F.flatten(F.transform(passages, lambda passage: F.split(passage, boundary)))
+    A sentence may be wrapped or may really end with a line, so it is read both whole and line by line.
+    """
+
+    def cued(pieces: Column) -> Column:
         return F.filter(pieces, lambda piece: piece.rlike(_CUE))
 
     def within(paragraph: Column) -> Column:
-        whole = F.array(paragraph)
-        return F.concat(whole, *(parts(whole, cut) for cut in ("\n", _SENTENCE_BREAK, f"\n|{_SENTENCE_BREAK}")))
+        def readings(sentence: Column) -> Column:
+            return F.array_union(F.array(sentence), cued(F.split(sentence, "\n")))
+
+        return F.array_append(F.transform(cued(F.split(paragraph, _SENTENCE_BREAK)), readings), F.array(paragraph))
 
-    return F.array_distinct(F.flatten(F.transform(parts(F.array(text), _PARAGRAPH_BREAK), within)))
+    whole = F.transform(cued(F.array(F.when(is_license_file, text))), lambda passage: F.array(passage))
+    return F.concat(whole, F.flatten(F.transform(cued(F.split(text, _PARAGRAPH_BREAK)), within)))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -118,17 +124,24 @@ def _term_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -
 
 
 def _match(rows: DataFrame, index: DataFrame, unknown_idf: Column) -> DataFrame:
-    """For each passage of each ``row``, the nearest ``license`` and its ``similarity``, in one shuffle by row."""
-    passages = rows.select("row", F.posexplode("passages").alias("number", "passage")).repartition("row")
-    weighted = _term_frequencies(passages, "row", "number").join(F.broadcast(index), "term", "left")
-    weighted = weighted.withColumn("weight", F.col("tf") * F.coalesce("idf", unknown_idf))
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("row", "number")))
-    products = weighted.withColumn("share", F.col("weight") / norm).select("row", "number", "share", F.inline("postings"))
-    cosines = products.groupBy("row", "number", "template", "license").agg(
-        F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("similarity")
+    """For each statement of each ``row``, the nearest ``license`` and its ``similarity``, in one shuffle by row."""
+    place = ["row", "statement", "reading"]
+    statements = rows.select("row", F.posexplode("statements").alias("statement", "passages")).repartition("row")
+    passages = statements.select("row", "statement", F.posexplode("passages").alias("reading", "passage"))
+    weight = F.col("tf") * F.coalesce("idf", unknown_idf)
+    share = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(place)))
+    nearest = (
+        _term_frequencies(passages, *place)
+        .join(F.broadcast(index), "term", "left")
+        .withColumn("share", share)
+        .select(*place, "share", F.inline("postings"))
+        .groupBy(*place, "template", "license")
+        .agg(F.expr("round(sum(share * unit), 9) AS similarity"))
+        .groupBy(place)
+        .agg(F.expr("min_by(license, (-similarity, license)) AS license"), F.max("similarity").alias("similarity"))
     )
-    nearest = F.min_by("license", F.struct(-F.col("similarity"), "license")).alias("license")
-    return cosines.groupBy("row", "number").agg(nearest, F.max("similarity").alias("similarity"))
+    best = F.max("similarity").over(Window.partitionBy("row", "statement"))
+    return nearest.withColumn("best", best).where("similarity = best")
 
 
 def _nearest_declarations(rows: DataFrame) -> DataFrame:

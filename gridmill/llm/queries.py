@@ -100,7 +100,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     folder = output or new_folder(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_warc(spark, folder, with_payloads=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

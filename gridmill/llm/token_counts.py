@@ -28,7 +28,7 @@ def load_unigram_vocabulary(model_file: str) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model with their natural log probabilities.
 
     A BPE model holds whole-numbered merge ranks instead, which are turned into probabilities by Zipf's law.
-    Counts are then those of a unigram tokenizer with the same pieces, and lie a little below the BPE's own.
+    Counts are then those of a unigram tokenizer with the same pieces: close to the BPE's own, but not equal.
     """
     model = SentencePieceProcessor(model_file=model_file)
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
