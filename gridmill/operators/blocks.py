@@ -6,15 +6,18 @@ and only one small row per block passes from block to block. Page numbers are 32
 the number of those rows for any document.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmill.functions.arrays import total
+
 PAGES_PER_BLOCK = 256
 BLOCK_KEY = ["doc_id", "block"]
 
 _ORDER = ["page", "table_no"]
+_SALTS = 4096
 
 
 def page_block(page: str = "page") -> Column:
@@ -22,6 +25,11 @@ def page_block(page: str = "page") -> Column:
     return F.expr(f"coalesce(floor(({page}) / {PAGES_PER_BLOCK}), 0)")
 
 
+def page_salt() -> Column:
+    """One of ``_SALTS`` values by document and page, for a key that is common across documents."""
+    return F.pmod(F.xxhash64("doc_id", "page"), F.lit(_SALTS))
+
+
 def per_block(per_document: DataFrame, pages: DataFrame, key: str = "doc_id") -> DataFrame:
     """Copy each document's row once for every ``block`` in which the document has rows of ``pages``."""
     return pages.select(key, page_block().alias("block")).distinct().join(per_document, key)
@@ -39,6 +47,44 @@ def join_by_document(
     return rows.withColumn("block", page_block()).join(copies, [key, "block"], how).drop("block")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """Join rows to a table with few rows per ``key``, spreading each key's rows by their ``salt``.
+
+    A row of ``lookup`` is copied only for the salts that occur with its key. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("salt", salt)
+    copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
+
+
+def number_rows(fragments: DataFrame, n_rows: Column, maxima: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each fragment once, with the ``rows_before`` it in its document and the document's ``maxima``.
+
+    Grids are shuffled a single time, by block, and their repeats are removed there. Everything that concerns
+    the whole document comes from one summary row per block, for which ``fragments`` is read a second time.
+    """
+    maxima = maxima or {}
+    blocks = fragments.withColumn("block", page_block())
+    size = total(F.collect_set(F.struct(*_ORDER, n_rows.alias("n"))), lambda fragment: fragment["n"])
+    summaries = blocks.groupBy(BLOCK_KEY).agg(size.alias("size"), *(F.max(v).alias(name) for name, v in maxima.items()))
+    in_document = Window.partitionBy("doc_id")
+    summaries = summaries.select(
+        *BLOCK_KEY,
+        (F.sum("size").over(in_document.orderBy("block")) - F.col("size")).alias("rows_before"),
+        *(F.max(name).over(in_document).alias(name) for name in maxima),
+    )
+
+    in_block, place = Window.partitionBy(BLOCK_KEY).orderBy(_ORDER), F.struct(*_ORDER)
+    return (
+        blocks.withColumn("is_repeat", F.lag(place).over(in_block).eqNullSafe(place))
+        .where("NOT is_repeat")
+        .withColumn("earlier", F.sum(n_rows).over(in_block) - n_rows)
+        .join(summaries, BLOCK_KEY)
+        .withColumn("rows_before", F.expr("rows_before + earlier"))
+        .drop("block", "is_repeat", "earlier")
+    )
+
+
 def from_previous_page(fragments: DataFrame, value: Column, name: str) -> DataFrame:
     """Give the first fragment of each page the ``value`` of the last fragment of the page before.
 

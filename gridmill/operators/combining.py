@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmill.functions.arrays import resized
 from gridmill.functions.labels import column_names
 from gridmill.functions.text import blank_to_null
-from gridmill.operators.blocks import join_by_document, running_totals
+from gridmill.operators.blocks import number_rows
 from gridmill.operators.fragments import grid_rows, to_records
 from gridmill.schemas import FRAGMENT_KEY, RECORD_KEY
 
@@ -17,8 +17,8 @@ GAMING_COLUMNS = {"game_theme": ["game theme"], "coin_in": ["coin-in"], "coin_ou
 
 
 def document_order(fragments: DataFrame) -> DataFrame:
-    """One row per grid row, with ``seq`` numbering the rows of each document by page, table and row."""
-    numbered = running_totals(fragments.select(*FRAGMENT_KEY, "cell_rows"), {"rows_before": F.size("cell_rows")})
+    """One row per grid row, with ``seq`` numbering each document's rows by page, table and row. Repeats count once."""
+    numbered = number_rows(fragments.select(*FRAGMENT_KEY, "cell_rows"), F.size("cell_rows"))
     return grid_rows(numbered, "rows_before").selectExpr(
         *FRAGMENT_KEY, "row_idx", "rows_before + row_idx + 1 AS seq", "cells"
     )
@@ -34,10 +34,9 @@ def document_widths(tables: DataFrame) -> DataFrame:
 def combine_tables(tables: DataFrame) -> DataFrame:
     """Stack the records of repaired tables by column position, padded to their document's width.
 
-    ``tables`` is read several times, so materialize it first.
+    ``tables`` is read twice, so materialize it first.
     """
-    widened = join_by_document(tables, document_widths(tables).select("doc_id", "n_cols"))
-    numbered = running_totals(widened, {"rows_before": F.size("records")})
+    numbered = number_rows(tables, F.size("records"), maxima={"n_cols": F.size("labels")})
     return to_records(numbered, "rows_before", "n_cols").select(
         *RECORD_KEY,
         F.expr("rows_before + row_number AS seq"),
@@ -58,11 +57,14 @@ def flat_table(tables: DataFrame) -> DataFrame:
     return align_by_position(records, width)
 
 
-def align_by_label(tables: DataFrame, columns: Mapping[str, Sequence[str]] = GAMING_COLUMNS) -> DataFrame:
+def align_by_label(
+    tables: DataFrame, columns: Mapping[str, Sequence[str]] = GAMING_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The records of all tables that have the wanted columns, wherever these stand.
 
     ``columns`` maps each output name to the lower-case labels it may be printed under. Where a table
-    has several of them the leftmost counts. Blank cells become null.
+    has several of them the leftmost counts. Blank cells become null. ``keep`` names further columns of
+    the tables or of their records.
     """
 
     def position(spellings: Sequence[str]) -> Column:
@@ -71,7 +73,8 @@ def align_by_label(tables: DataFrame, columns: Mapping[str, Sequence[str]] = GAM
     found = F.array(*map(position, columns.values())).cast("array<int>")
     complete = tables.withColumn("found", found).where("array_min(found) > 0")
     values = (blank_to_null(F.expr(f"element_at(cells, found[{i}])")).alias(name) for i, name in enumerate(columns))
-    return to_records(complete, "found").select(*RECORD_KEY, *values)
+    records = to_records(complete, "found", *(name for name in keep if name not in ("labels", "cells")))
+    return records.select(*RECORD_KEY, *values, *keep)
 
 
 def commonest_labels(tables: DataFrame) -> list[str]:

@@ -26,11 +26,8 @@ def accepted_fragments(raw_tables: DataFrame) -> DataFrame:
 def fragments_with_repeats(raw_tables: DataFrame) -> DataFrame:
     """The fragments, some perhaps several times, for work whose result is much smaller than a grid.
 
-    Removing the repeats from that result instead spares the shuffle of all grids. Only an input with
-    too few splits to keep every core busy is shuffled anyway, to spread the work.
+    Removing the repeats from that result instead spares the shuffle of all grids.
     """
-    if raw_tables.rdd.getNumPartitions() <= 2 * raw_tables.sparkSession.sparkContext.defaultParallelism:
-        return accepted_fragments(raw_tables)
     return as_fragments(raw_tables.where(is_fragment()))
 
 

@@ -7,7 +7,7 @@ from gridmill.functions.arrays import bind, first_where, record, runs, unpack
 from gridmill.functions.reuse import built_once
 from gridmill.functions.text import SPACE, filled, is_blank
 from gridmill.functions.titles import ends_with_title, follows_space, text_before
-from gridmill.operators.blocks import join_by_document
+from gridmill.operators.blocks import join_by_document, page_block, salted_join
 from gridmill.operators.fragments import grid_rows
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.workspace import materialize
@@ -60,7 +60,7 @@ def match_document_titles(cleaned: DataFrame) -> DataFrame:
     )
     match = F.struct(text_before(cell, F.col("title")).alias("prefix"), "title", "title_page")
     return (
-        endings.join(titles, ["doc_id", "title"])
+        salted_join(materialize(endings), titles, ["doc_id", "title"], page_block())
         .groupBy(_CELL_KEY)
         .agg(F.max_by(match, F.length("title")).alias("longest"))
         .select(*_CELL_KEY, "longest.*")

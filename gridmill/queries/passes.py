@@ -6,12 +6,12 @@ from gridmill.operators import cleaning, combining, duplicate_columns, headers,
 from gridmill.operators import title_dictionary as titles
 from gridmill.operators.fragments import grid_rows, to_records
 from gridmill.options import RepairOptions
-from gridmill.queries.inputs import cleaned, findings, fragments
+from gridmill.queries.inputs import cleaned, deliveries, findings, fragments
 
 
 def explode_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid row verbatim, with its page, its table and its place in the document."""
-    return combining.document_order(fragments(spark, data_dir))
+    return combining.document_order(deliveries(spark, data_dir))
 
 
 def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:

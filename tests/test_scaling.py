@@ -41,6 +41,12 @@ def test_only_block_summaries_are_ever_ordered_by_document(plan_of, name):
     assert all("block" in partitioning or order == "block" for partitioning, order in windows)
 
 
+@pytest.mark.parametrize(("name", "grid"), [("explode_tables", "cell_rows"), ("combine_tables", "records")])
+def test_numbering_rows_shuffles_the_grids_once(plan_of, name, grid):
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(name, "formatted"))
+    assert sum(f"{grid}#" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("name", ["match_document_titles", "frequent_titles", "validate_fragments"])
 def test_no_join_pairs_every_row_with_every_other(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
