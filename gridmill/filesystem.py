@@ -4,10 +4,12 @@ Spark's readers skip empty files and names that start with ``_``, and its writer
 file names. Reports and exports need neither, so they go through Arrow's file systems instead.
 """
 
+import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyarrow import NativeFile, fs
@@ -46,10 +48,25 @@ class Folder:
         """The folder at a URI or a plain path."""
         return cls(qualified(spark, location))
 
-    def entries(self, path: str = "", recursive: bool = False) -> list[tuple[str, bool]]:
-        """The relative path of everything in a subfolder, and whether it is a folder itself."""
-        found = self._filesystem.get_file_info(fs.FileSelector(self._full(path), recursive=recursive))
-        return [(entry.path[len(self._root) + 1 :], entry.type == fs.FileType.Directory) for entry in found]
+    def subfolder(self, path: str) -> "Folder":
+        """The folder at a relative path."""
+        return self._rooted_at(self._full(path))
+
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return self._rooted_at(posixpath.dirname(self._root))
+
+    def entries(self, path: str = "") -> Iterator[tuple[str, bool]]:
+        """The relative path of everything in a subfolder, and whether it is a folder itself.
+
+        A local or mounted folder is read as the entries are used. Arrow fetches those of other stores at once.
+        """
+        if self._filesystem.type_name == "local":
+            with os.scandir(self._full(path)) as found:
+                yield from ((posixpath.join(path, entry.name), entry.is_dir()) for entry in found)
+        else:
+            found = self._filesystem.get_file_info(fs.FileSelector(self._full(path)))
+            yield from ((posixpath.join(path, entry.base_name), entry.type == fs.FileType.Directory) for entry in found)
 
     def exists(self, path: str = "") -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -64,21 +81,28 @@ class Folder:
         """A file as a stream, for content that is too large to hold."""
         return self._filesystem.open_input_stream(self._full(path), compression=compression)
 
-    def write(self, path: str, chunks: Iterable[bytes], drafts: str) -> int:
+    def write(self, path: str, chunks: Iterable[bytes], drafts: "Folder", replace: bool = True) -> int:
         """Write a file so that it is never seen in part, and return its size.
 
-        It is written under a new name in the subfolder ``drafts`` and moved only when ``chunks`` has ended well.
-        Retried and speculative tasks can therefore write the same path without harm.
+        It is written under a new name in ``drafts``, which must be on the same file system, and moved only when
+        ``chunks`` has ended well. Retried and speculative tasks can therefore write the same path without harm.
+        Without ``replace`` an existing file is a ``FileExistsError``; see ``_claim``.
         """
-        target, draft = self._full(path), self._full(f"{drafts}/{uuid4().hex}")
+        target, draft = self._full(path), drafts._full(uuid4().hex)
         if self._filesystem.type_name not in _OBJECT_STORES:
             for file in (draft, target):
                 self._filesystem.create_dir(posixpath.dirname(file))
         with self._filesystem.open_output_stream(draft, compression=None) as sink:
             size = sum(sink.write(chunk) for chunk in chunks)
-        self._filesystem.move(draft, target)
+        (self._filesystem.move if replace else self._claim)(draft, target)
         return size
 
+    @contextmanager
+    def drafts(self) -> Iterator["Folder"]:
+        """A ``temporary_subfolder`` for the drafts of ``write``."""
+        with self.temporary_subfolder() as name:
+            yield self.subfolder(name)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new hidden subfolder, give its name, and remove it again afterwards."""
@@ -89,6 +113,21 @@ class Folder:
         finally:
             self._filesystem.delete_dir(self._full(name))
 
+    def _claim(self, draft: str, target: str) -> None:
+        """Move a draft unless the target exists. A hard link makes that one step; other stores are asked just before."""
+        if self._filesystem.type_name == "local":
+            os.link(draft, target)
+            self._filesystem.delete_file(draft)
+        elif self._filesystem.get_file_info(target).type == fs.FileType.NotFound:
+            self._filesystem.move(draft, target)
+        else:
+            raise FileExistsError(target)
+
+    def _rooted_at(self, root: str) -> "Folder":
+        other = copy(self)
+        other._root = root.rstrip("/")
+        return other
+
     def _full(self, path: str) -> str:
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the folder")

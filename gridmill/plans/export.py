@@ -16,8 +16,7 @@ from gridmill.plans.extraction import Decoder, extraction_outcomes, is_finding
 from gridmill.sinks import csv_files
 from gridmill.sinks.files import write_files
 from gridmill.sources.backends import Settings
-from gridmill.sources.documents import is_pdf_name
-from gridmill.sources.folder import list_files, read_files
+from gridmill.sources.folder import read_pdfs
 from gridmill.workspace import materialize, write_table
 
 
@@ -43,14 +42,22 @@ class ExportRun:
     manifest: DataFrame
     quarantine: DataFrame
 
+    @property
+    def name(self) -> str:
+        """The name of the run folder."""
+        return self.folder.rpartition("/")[2]
+
 
 def export_corpus(
-    spark: SparkSession, input_folder: str, output_folder: str, options: ExportOptions = ExportOptions()
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    options: ExportOptions = ExportOptions(),
+    inventory: DataFrame | None = None,
 ) -> ExportRun:
-    """Export every PDF in ``input_folder`` and its subfolders; see ``export_documents``."""
+    """Export every PDF in ``input_folder`` and its subfolders; see ``export_documents`` and ``read_pdfs``."""
     started_at = datetime.now(UTC)
-    files = read_files(list_files(spark, input_folder).where(is_pdf_name()), input_folder)
-    return export_documents(files, output_folder, options, started_at)
+    return export_documents(read_pdfs(spark, input_folder, inventory), output_folder, options, started_at)
 
 
 def export_documents(
@@ -61,15 +68,20 @@ def export_documents(
     Beside the CSV files it holds two Parquet tables: ``quarantine`` lists the unreadable documents with
     the reason, and ``manifest``, which is written last, lists every file with its document.
     """
-    stamp = run_stamp(started_at or datetime.now(UTC))
-    if Folder.at(files.sparkSession, output_folder).exists(stamp):
-        raise FileExistsError(f"another run already uses {stamp} in {output_folder}")
-    folder = f"{output_folder.rstrip('/')}/{stamp}"
+    folder = new_run_folder(files.sparkSession, output_folder, started_at)
     manifest, unreadable = write_document_csvs(files, folder, options)
     quarantine = write_table(unreadable, f"{folder}/quarantine")
     return ExportRun(folder, write_table(manifest, f"{folder}/manifest"), quarantine)
 
 
+def new_run_folder(spark: SparkSession, output_folder: str, started_at: datetime | None = None) -> str:
+    """The path of ``outputs_YYYYMMDD_HHMMSS`` in ``output_folder`` for a run that starts now or at ``started_at``."""
+    stamp = run_stamp(started_at or datetime.now(UTC))
+    if Folder.at(spark, output_folder).exists(stamp):
+        raise FileExistsError(f"another run already uses {stamp} in {output_folder}")
+    return f"{output_folder.rstrip('/')}/{stamp}"
+
+
 def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -> tuple[DataFrame, DataFrame]:
     """Extract, repair and write the tables of PDFs; gives the manifest and the unreadable files.
 
@@ -82,7 +94,8 @@ def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -
 
     without_tables = rendered.groupBy("doc_id").agg(F.bool_or(is_finding()).alias("found")).where("NOT found")
     parts = csv_files.table_and_combined_files(rendered.where(is_fragment()), options.merge_across_pages)
-    manifest = write_files(parts.unionByName(csv_files.empty_combined_files(without_tables)), folder)
+    parts = parts.unionByName(csv_files.empty_combined_files(without_tables))
+    manifest = write_files(parts, folder, drafts_beside=True)
 
     reason = F.coalesce("decode_error", rejection()).alias("reason")
     return manifest, rendered.where(is_finding() & ~is_fragment()).select("doc_id", reason).distinct()

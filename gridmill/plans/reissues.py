@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators.blocks import join_by_document
+from gridmill.operators.blocks import join_by_document, page_block
 from gridmill.operators.fragments import as_fragments, to_records
 from gridmill.operators.repair import repair_tables
 from gridmill.options import RepairOptions
@@ -26,13 +26,18 @@ class PublishedRecords:
         versions: the reissue in force for each document. It outlasts a withdrawal, so an older
             reissue that arrives later cannot bring the document back.
         quarantine: the rejected reissues.
+
+    Documents are hashed into ``buckets``, which are read and compacted separately. Choose enough of them for one
+    to be rewritten at ease; the number is fixed when the tables are first written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, options: RepairOptions = RepairOptions()):
+    def __init__(self, spark: SparkSession, location: str, options: RepairOptions = RepairOptions(), buckets: int = 8):
         self._spark = spark
         self._options = options
-        self.records = StoredTable(spark, f"{location}/records", _RECORDS, ["doc_id"], max_parts=None)
-        self.versions = StoredTable(spark, f"{location}/versions", _VERSIONS, ["doc_id"])
+        self.records = StoredTable(
+            spark, f"{location}/records", _RECORDS, ["doc_id"], buckets=buckets, salt=page_block()
+        )
+        self.versions = StoredTable(spark, f"{location}/versions", _VERSIONS, ["doc_id"], buckets=buckets)
         rejected = f"{INPUT_TABLES['report_reissues']}, status string"
         self.quarantine = StoredTable(spark, f"{location}/quarantine", rejected, ["reissue_id"])
 
@@ -60,11 +65,18 @@ class PublishedRecords:
                 self.versions.replace(_with_sizes(winners, tables))
 
     def _not_yet_in_force(self, latest: DataFrame) -> DataFrame:
-        in_force = self.versions.read().selectExpr("doc_id", "struct(issued_at, reissue_id) AS in_force")
+        in_force = self.versions.read(around=latest).selectExpr("doc_id", "struct(issued_at, reissue_id) AS in_force")
         newer = "in_force IS NULL OR struct(issued_at, reissue_id) > in_force"
         return latest.join(in_force, "doc_id", "left").where(newer).drop("in_force")
 
 
+def current_fragments(fragments: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Each document's fragments in its latest version, with the ``reissue_id`` they came from, if any."""
+    winners = materialize(latest_reissues(check_reissues(reissues)))
+    untouched = join_by_document(fragments, winners.select("doc_id"), "anti")
+    return untouched.unionByName(as_fragments(reissued_tables(winners)), allowMissingColumns=True)
+
+
 def reissue_diff(fragments: DataFrame, reissues: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
     """The records that each document's latest reissue has ``added``, ``removed`` or ``changed``.
 

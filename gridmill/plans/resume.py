@@ -17,7 +17,8 @@ class ResumableExport:
     """Writes table and combined CSV files into one run folder, in waves of whole documents.
 
     A wave's documents enter the ledger in one commit, after all their files are complete. A new start
-    skips the documents in the ledger and redoes the others, so a stop costs at most one wave.
+    skips the documents in the ledger and redoes the others, so a stop costs at most one wave. Unfinished
+    files never lie in the run folder: a start that is killed leaves them in a ``_scratch-`` folder next to it.
     """
 
     def __init__(self, spark: SparkSession, run_folder: str, options: RepairOptions = RepairOptions()):
@@ -40,7 +41,7 @@ class ResumableExport:
         with scratch_scope(self._spark):
             for wave in _split_into_waves(pending, waves)[:stop_after]:
                 rendered = materialize(render_records(repair_tables(wave, self._options)))
-                manifest = write_files(table_and_combined_files(rendered), self._run_folder)
+                manifest = write_files(table_and_combined_files(rendered), self._run_folder, drafts_beside=True)
                 self._ledger.append(manifest.withColumn("attempt", F.lit(attempt)))
 
 

@@ -18,7 +18,10 @@ RECOMMENDED_SETTINGS = {
     # Repair and detection cost much CPU per byte, so even small files and shuffles are worth spreading.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # The streams accept rows however late they are, so their state must not be bound to the heap.
+}
+
+# The streams accept rows however late they are, so their state must not be bound to the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,7 +37,7 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
 
     context = spark.sparkContext
-    recommended = dict(RECOMMENDED_SETTINGS)
+    recommended = RECOMMENDED_SETTINGS | STATE_STORE_SETTINGS
     if context.master.startswith("local"):
         recommended["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     chosen = {*dict(context.getConf().getAll()), *(settings or {})}

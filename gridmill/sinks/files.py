@@ -5,15 +5,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.filesystem import Folder
-from gridmill.sources.folder import file_bytes
+from gridmill.sources.folder import read_file
 from gridmill.workspace import materialize, materialize_counting, spread
 
-# Most file systems allow names of 255 bytes; a character takes at most four.
-_LONGEST_NAME = 255
+# Most file systems allow names of 255 bytes. A character takes at most four, so this many fit after a hash.
+LONGEST_NAME = 255
+_NAME_PART = 56
 
 
-def write_files(parts: DataFrame, location: str) -> DataFrame:
-    """Write files under ``location`` and return their manifest.
+def write_files(
+    parts: DataFrame, location: str, path: Column | None = None, drafts_beside: bool = False
+) -> DataFrame:
+    """Write files under ``location``, by default at their ``document_path``, and return their manifest.
 
     ``parts`` has one row per piece of a file: ``doc_id``, ``file_name``, the piece's ``text`` and
     ``n_records``, and its position ``part``, which is null if the piece is the whole file. Further
@@ -21,12 +24,15 @@ def write_files(parts: DataFrame, location: str) -> DataFrame:
     one row per file, and adds the relative ``path`` and ``size_bytes``.
 
     A piece is written by the task that holds it, so the rows of a large file are never shuffled to
-    one place; its stored pieces are then copied end to end. Files appear whole or not at all.
+    one place; its stored pieces are then copied end to end. Files appear whole or not at all. Pieces and
+    drafts lie in a hidden folder that a killed job leaves behind; ``drafts_beside`` puts that folder next
+    to ``location`` instead of into it.
     """
     folder = Folder.at(parts.sparkSession, location)
-    with folder.temporary_subfolder() as drafts:
-        stored, n_pieces = materialize_counting(_store(parts, folder, drafts), F.isnotnull("part"))
-        whole = stored.where("part IS NULL").drop("part", "stored_at")
+    placed = parts.withColumn("path", document_path() if path is None else path)
+    with (folder.parent() if drafts_beside else folder).drafts() as drafts:
+        stored, n_pieces = materialize_counting(_store(placed, folder, drafts), F.isnotnull("part"))
+        whole = stored.where("part IS NULL").drop("part", "piece")
         if not n_pieces:
             return whole
         return whole.unionByName(materialize(_assemble(stored.where("part IS NOT NULL"), folder, drafts)))
@@ -34,49 +40,55 @@ def write_files(parts: DataFrame, location: str) -> DataFrame:
 
 def with_text(manifest: DataFrame, location: str, name: str = "csv_text") -> DataFrame:
     """Add the whole content of each file of a manifest, as read back from ``location``."""
-    content = file_bytes(Folder.at(manifest.sparkSession, location), "path")
-    return spread(manifest, "path").withColumn(name, content.cast("string"))
+    files = spread(manifest, "path").withColumn("read", read_file(Folder.at(manifest.sparkSession, location), "path"))
+    text = F.expr("ifnull(string(read.file_bytes), raise_error(concat(path, ': ', read.read_error)))")
+    return files.withColumn(name, text).drop("read")
 
 
 def document_path() -> Column:
     """Where ``file_name`` goes: into a folder of its own document, named by a hash of ``doc_id``.
 
-    Documents whose paths give equal file names therefore never overwrite each other. A name that is
-    too long for a file system keeps only its end, which tells the files of one document apart.
+    Documents whose paths give equal file names therefore never overwrite each other. A name that is too long
+    for a file system starts in the folders above the file, so the path without its slashes always ends in the
+    whole name. Only a NUL character, which no file system takes, is changed, into ``_``.
     """
     digest = F.sha2("doc_id", 256)
     name = F.replace("file_name", F.lit("\0"), F.lit("_"))
-    name = F.when(F.octet_length(name) > _LONGEST_NAME, F.right(name, F.lit(_LONGEST_NAME // 4))).otherwise(name)
-    return F.concat_ws("/", F.substring(digest, 1, 3), F.substring(digest, 4, 29), name)
+    overhang = F.length(name) % _NAME_PART
+    starts = F.sequence(overhang + 1, F.length(name), F.lit(_NAME_PART))
+    spelt_out = F.concat_ws("/", F.left(name, overhang), F.transform(starts, lambda i: F.substring(name, i, _NAME_PART)))
+    below = F.when(F.octet_length(name) > LONGEST_NAME, spelt_out).otherwise(F.concat(F.lit("/"), name))
+    return F.concat(F.substring(digest, 1, 3), F.lit("/"), F.substring(digest, 4, 29), below)
 
 
-def _store(parts: DataFrame, folder: Folder, drafts: str) -> DataFrame:
-    """Write whole files at their ``path`` and pieces under ``drafts``, noting where in ``stored_at``."""
+def _store(parts: DataFrame, folder: Folder, drafts: Folder) -> DataFrame:
+    """Write whole files at their ``path``, and the others in ``drafts`` under the name ``piece``."""
 
     @F.arrow_udf("bigint")
-    def store(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        files = zip(paths.to_pylist(), contents)
-        return pa.array([folder.write(path, [content.as_buffer()], drafts) for path, content in files])
+    def store(paths: pa.Array, pieces: pa.Array, contents: pa.Array) -> pa.Array:
+        files = zip(paths.to_pylist(), pieces.to_pylist(), contents)
+        return pa.array(
+            (drafts if piece else folder).write(piece or path, [content.as_buffer()], drafts)
+            for path, piece, content in files
+        )
 
-    piece_path = F.concat_ws("/", F.lit(drafts), F.sha2("path", 256), F.col("part").cast("string"))
     return (
-        parts.withColumn("path", document_path())
-        .withColumn("stored_at", F.when(F.isnull("part"), F.col("path")).otherwise(piece_path))
-        .withColumn("size_bytes", store.asNondeterministic()("stored_at", F.col("text").cast("binary")))
+        parts.withColumn("piece", F.concat(F.sha2("path", 256), F.lit("/"), F.col("part").cast("string")))
+        .withColumn("size_bytes", store.asNondeterministic()("path", "piece", F.col("text").cast("binary")))
         .drop("text")
     )
 
 
-def _assemble(pieces: DataFrame, folder: Folder, drafts: str) -> DataFrame:
+def _assemble(pieces: DataFrame, folder: Folder, drafts: Folder) -> DataFrame:
     """Copy the stored pieces of each file to its ``path``, one piece in memory at a time."""
 
     @F.arrow_udf("bigint")
     def assemble(paths: pa.Array, sources: pa.Array) -> pa.Array:
         files = zip(paths.to_pylist(), sources.to_pylist())
-        return pa.array([folder.write(path, map(folder.read, names), drafts) for path, names in files])
+        return pa.array([folder.write(path, map(drafts.read, names), drafts) for path, names in files])
 
-    of_the_file = pieces.drop("part", "stored_at", "n_records", "size_bytes").columns
-    in_order = F.sort_array(F.collect_list(F.struct("part", "stored_at")))["stored_at"]
+    of_the_file = pieces.drop("part", "piece", "n_records", "size_bytes").columns
+    in_order = F.sort_array(F.collect_list(F.struct("part", "piece")))["piece"]
     files = pieces.groupBy(of_the_file).agg(F.sum("n_records").alias("n_records"), in_order.alias("sources"))
     size = assemble.asNondeterministic()("path", "sources")
     return spread(files, "path").withColumn("size_bytes", size).drop("sources")

@@ -1,14 +1,20 @@
 """A Parquet table that takes appends and keyed replacements atomically, with no table format installed."""
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmill.filesystem import Folder
+from gridmill.operators.blocks import salted_join
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table first. Nothing of the refused change is visible, so it can be tried again."""
 
 
 class StoredTable:
@@ -16,16 +22,24 @@ class StoredTable:
 
     A change writes new parts and then one commit file, so a reader sees all of it or none, and a
     crash leaves only parts that nobody reads. Replacing costs as much as the change, not the table:
-    the replaced keys are stored, and hide older rows until ``compact`` rewrites them. No file is ever
-    modified or removed. There must be one writer at a time.
+    the replaced keys are stored, and hide older rows until those are rewritten. No file is ever
+    modified or removed. Of two overlapping changes the later to finish raises ``ConcurrentWriteError``.
 
-    A change that names a stream's ``batch_id`` is skipped if that batch was already committed. The
-    table compacts itself when it has more than ``max_parts`` parts; pass ``None`` for a large table
-    whose rewriting should be scheduled.
+    Rows lie in ``buckets`` by the hash of their key; a table keeps the number it was created with. A bucket
+    is rewritten once more than ``max_parts`` changes have touched it, so a read meets only recently replaced
+    keys. ``salt`` splits the rows of a large key while they are checked against those. A change that names a
+    stream's ``batch_id`` is skipped if that batch was already committed.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, key: Sequence[str] = (), max_parts: int | None = 100
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        key: Sequence[str] = (),
+        max_parts: int = 32,
+        buckets: int = 1,
+        salt: Column | None = None,
     ):
         self._spark = spark
         self._location = location
@@ -34,17 +48,15 @@ class StoredTable:
         self._columns = self._stored_schema.names[:-1]
         self._key = list(key)
         self._max_parts = max_parts
+        self._buckets = buckets
+        self._salt = salt
 
-    def read(self) -> DataFrame:
-        """The table's rows as of its latest commit."""
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of its latest commit, or only the buckets in which the keys of ``around`` would lie."""
         state = self._state()
-        rows = self._scan(state["rows"])
-        if state["replaced"]:
-            replaced = self._scan(state["replaced"]).select(*self._key, "_commit").alias("replaced")
-            same_key = [F.col(f"rows.{name}") == F.col(f"replaced.{name}") for name in self._key]
-            # Both sides are plain scans, so adaptive execution can split a key that has many rows.
-            rows = rows.alias("rows").join(replaced, [*same_key, F.expr("rows._commit < replaced._commit")], "anti")
-        return rows.select(self._columns)
+        if around is None:
+            return self._rows(state, range(state["buckets"]))
+        return self._rows(state, {row[0] for row in around.select(self._bucket(state)).distinct().collect()})
 
     def is_new(self) -> bool:
         """Whether nothing was ever committed."""
@@ -52,13 +64,12 @@ class StoredTable:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the change of a stream's batch is already in the table."""
-        return batch_id is not None and batch_id <= self._state()["batch"]
+        return self._next_state(batch_id) is None
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        if not self.has_batch(batch_id):
-            state = self._next_state(batch_id)
-            state["rows"].append(self._write_part(rows.select(self._columns), state))
+        if state := self._next_state(batch_id):
+            state["rows"] += self._write_parts(rows.select(self._columns), state)
             self._commit(state)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
@@ -66,38 +77,71 @@ class StoredTable:
 
         Leave ``keys`` out if ``rows`` has exactly one row for each key to be replaced.
         """
-        if not self.has_batch(batch_id):
-            state = self._next_state(batch_id)
-            part = self._write_part(rows.select(self._columns), state)
+        if state := self._next_state(batch_id):
+            parts = self._write_parts(rows.select(self._columns), state)
             if state["rows"]:
-                state["replaced"].append(part if keys is None else self._write_part(keys.select(self._key), state))
-            state["rows"].append(part)
+                state["replaced"] += parts if keys is None else self._write_parts(keys.select(self._key), state)
+            state["rows"] += parts
             self._commit(state)
 
-    def compact(self) -> None:
-        """Rewrite the table as one part. Parts that the latest commit does not list can then be expired."""
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Rewrite some or all buckets as one part each. Parts that the latest commit omits can then be expired."""
         state = self._next_state(None)
-        self._commit(state | {"rows": [self._write_part(self.read(), state)], "replaced": []})
+        buckets = range(state["buckets"]) if buckets is None else buckets
+        rewritten = self._write_parts(self._rows(state, buckets), state)
+        for kind in ("rows", "replaced"):
+            state[kind] = [part for part in state[kind] if _bucket_of(part) not in buckets]
+        self._commit(state | {"rows": state["rows"] + rewritten})
+
+    def _rows(self, state: dict, buckets: Collection[int]) -> DataFrame:
+        live, replaced = ([part for part in state[kind] if _bucket_of(part) in buckets] for kind in ("rows", "replaced"))
+        rows = self._scan(live)
+        if replaced:
+            latest = self._scan(replaced).groupBy(self._key).agg(F.max("_commit").alias("_replaced"))
+            if self._salt is None:
+                rows = rows.join(latest, self._key, "left")
+            else:
+                rows = salted_join(rows, latest, self._key, self._salt, "left")
+            rows = rows.where("_commit >= ifnull(_replaced, 0)")
+        return rows.select(self._columns)
 
     def _state(self) -> dict:
         commits = self._folder.entries("commits") if self._folder.exists("commits") else []
-        if not commits:
-            return {"commit": 0, "batch": -1, "rows": [], "replaced": []}
-        return json.loads(self._folder.read(max(path for path, _ in commits)))
+        if latest := max(commits, default=None):
+            return json.loads(self._folder.read(latest[0]))
+        return {"commit": 0, "batch": -1, "buckets": self._buckets, "rows": [], "replaced": []}
 
-    def _next_state(self, batch_id: int | None) -> dict:
+    def _next_state(self, batch_id: int | None) -> dict | None:
+        """The state that a change starts from; none if its batch is already committed."""
         state = self._state()
+        if batch_id is not None and batch_id <= state["batch"]:
+            return None
         return state | {"commit": state["commit"] + 1, "batch": state["batch"] if batch_id is None else batch_id}
 
-    def _write_part(self, rows: DataFrame, state: dict) -> str:
-        part = f"parts/{uuid4().hex}"
-        rows.withColumn("_commit", F.lit(state["commit"]).cast("bigint")).write.parquet(f"{self._location}/{part}")
-        return part
+    def _bucket(self, state: dict) -> Column:
+        key = [F.col(name).cast(self._stored_schema[name].dataType) for name in self._key]
+        return F.pmod(F.hash(F.lit(0), *key), F.lit(state["buckets"]))
+
+    def _write_parts(self, rows: DataFrame, state: dict) -> list[str]:
+        """Write one part for each bucket that has rows."""
+        change = f"parts/{uuid4().hex}"
+        stamped = rows.withColumns({"_commit": F.lit(state["commit"]).cast("bigint"), "_bucket": self._bucket(state)})
+        stamped.write.parquet(f"{self._location}/{change}", partitionBy="_bucket")
+        return sorted(path for path, is_folder in self._folder.entries(change) if is_folder and "=" in path)
 
     def _commit(self, state: dict) -> None:
-        self._folder.write(f"commits/{state['commit']:012d}.json", [json.dumps(state).encode()], drafts="drafts")
-        if self._max_parts and len(state["rows"]) > self._max_parts:
-            self.compact()
+        path, drafts = f"commits/{state['commit']:012d}.json", self._folder.subfolder("drafts")
+        try:
+            self._folder.write(path, [json.dumps(state).encode()], drafts, replace=False)
+        except FileExistsError:
+            raise ConcurrentWriteError(f"another writer made commit {state['commit']} of {self._location}") from None
+        changes = Counter(map(_bucket_of, state["rows"])) | Counter(map(_bucket_of, state["replaced"]))
+        if overdue := {bucket for bucket, count in changes.items() if count > self._max_parts}:
+            self.compact(overdue)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._location}/{part}" for part in parts))
+
+
+def _bucket_of(part: str) -> int:
+    return int(part.rpartition("=")[2])

@@ -14,11 +14,13 @@ def is_pdf_name() -> Column:
     return F.col("doc_id").rlike(r"(?i)\.pdf\z")
 
 
-def document_status() -> Column:
-    """``ok``, or the first reason against decoding: ignored, empty, not_pdf, truncated or encrypted."""
+def document_status(files: DataFrame) -> Column:
+    """``ok``, or the first reason against decoding: ignored, a ``read_error``, empty, not_pdf, truncated, encrypted."""
     content = F.col("file_bytes")
+    read_error = F.col("read_error") if "read_error" in files.columns else F.lit(None)
     return (
         F.when(~is_pdf_name(), "ignored")
+        .when(read_error.isNotNull(), read_error)
         .when(content.isNull() | (F.length(content) == 0), "empty")
         .when(~F.startswith(content, F.lit(b"%PDF-")), "not_pdf")
         .when(~F.contains(F.substring(content, -1024, 1024), F.lit(b"%%EOF")), "truncated")
@@ -33,7 +35,7 @@ def scan_documents(files: DataFrame) -> DataFrame:
         "doc_id",
         F.length("file_bytes").cast("bigint").alias("size_bytes"),
         F.sha2("file_bytes", 256).alias("sha256"),
-        document_status().alias("status"),
+        document_status(files).alias("status"),
     )
 
 
@@ -68,7 +70,7 @@ def decode_each(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], col
 
 def _screened(files: DataFrame) -> DataFrame:
     """The files named like PDFs, each with the ``error`` that rules out decoding it, if any."""
-    rated = files.where(is_pdf_name()).select("doc_id", "file_bytes", document_status().alias("status"))
+    rated = files.where(is_pdf_name()).select("doc_id", "file_bytes", document_status(files).alias("status"))
     return rated.selectExpr(
         "doc_id", "if(status = 'ok', file_bytes, NULL) AS file_bytes", "nullif(status, 'ok') AS error"
     )

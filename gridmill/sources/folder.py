@@ -4,18 +4,22 @@ Unlike Spark's ``binaryFile`` source these account for every file, including emp
 whose name starts with ``_`` or holds a colon.
 """
 
-import json
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import StructType
 
-from gridmill.filesystem import Folder, qualified
-from gridmill.workspace import materialize_counting, spread
+from gridmill.filesystem import Folder
+from gridmill.sources.documents import is_pdf_name
+from gridmill.workspace import materialize_counting, scratch_scope, spread
+
+FILES_PER_BATCH = 100_000
+LISTING_BATCH = 10_000
+_READ_ATTEMPTS = 3
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -23,34 +27,30 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     return read_files(list_files(spark, location), location)
 
 
-def read_files(listing: DataFrame, location: str) -> DataFrame:
-    """Add ``file_bytes`` to a list of ``doc_id`` values, which are paths relative to ``location``."""
-    content = file_bytes(Folder.at(listing.sparkSession, location), "doc_id")
-    return spread(listing, "doc_id").withColumn("file_bytes", content)
+def read_pdfs(spark: SparkSession, location: str, inventory: DataFrame | None = None) -> DataFrame:
+    """The files of a folder that are named like PDFs.
 
+    An ``inventory`` of their ``doc_id`` values, such as an object store's own report, spares listing the folder.
+    """
+    listing = list_files(spark, location) if inventory is None else inventory.select("doc_id").distinct()
+    return read_files(listing.where(is_pdf_name()), location)
 
-def watch_folder(spark: SparkSession, location: str, state: str) -> DataFrame:
-    """The files of a folder as a stream, each once, whatever their modification time.
 
-    Files must be moved into the folder whole. ``state`` is a lasting folder, outside ``location``, in
-    which the stream remembers what it has seen; keep it with the stream's checkpoint.
-    """
-    spark.dataSource.register(_ArrivalsSource)
-    arrivals = spark.readStream.format(_ArrivalsSource.name()).load(
-        folder=qualified(spark, location), state=qualified(spark, state)
-    )
-    return read_files(arrivals, location)
+def read_files(listing: DataFrame, location: str) -> DataFrame:
+    """Add ``file_bytes`` and ``read_error`` to ``doc_id`` values, which are paths relative to ``location``."""
+    content = read_file(Folder.at(listing.sparkSession, location), "doc_id")
+    return spread(listing, "doc_id").withColumn("read", content).select(*listing.columns, "read.*")
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``doc_id`` of every file. Tasks list the subfolders, one level of the tree per job."""
+    """The ``doc_id`` of every file. Tasks list the subfolders in bounded batches, one level of the tree per job."""
     folder = Folder.at(spark, location)
     entry_type = pa.struct([("path", pa.string()), ("is_folder", pa.bool_())])
 
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_struct_array(pa.array(folder.entries(path), entry_type))
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in folder.entries(path))
+        for some in batched(entries, LISTING_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, entry_type))
 
     levels = []
     pending, n_pending = spark.sql("SELECT '' AS path"), 1
@@ -62,68 +62,56 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return reduce(lambda above, below: above.union(below), levels).where("NOT is_folder").selectExpr("path AS doc_id")
 
 
-def file_bytes(folder: Folder, path: Column | str) -> Column:
-    """The content of the file at a relative path; null if it has vanished since it was listed."""
+def read_file(folder: Folder, path: Column | str) -> Column:
+    """The ``file_bytes`` at a relative path, or else as ``read_error`` that it has ``vanished`` or is ``unreadable``."""
+    outcome_type = pa.struct([("file_bytes", pa.binary()), ("read_error", pa.string())])
 
-    def content(name: str) -> bytes | None:
-        try:
-            return folder.read(name)
-        except FileNotFoundError:
-            return None
+    def outcome(name: str) -> tuple[bytes | None, str | None]:
+        for _ in range(_READ_ATTEMPTS):
+            try:
+                return folder.read(name), None
+            except FileNotFoundError:
+                return None, "vanished"
+            except OSError as fault:
+                error = f"unreadable: {fault}"
+        return None, error
 
     # Handing back one file at a time bounds the memory, however many paths a batch holds.
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("file_bytes binary, read_error string")
+    def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
-            yield from (pa.array([content(name)], pa.binary()) for name in paths.to_pylist())
-
-    return read_files.asNondeterministic()(path)
-
-
-class _ArrivalsSource(DataSource):
-    """The paths that appear in a folder."""
+            yield from (pa.array([outcome(name)], outcome_type) for name in paths.to_pylist())
 
-    @classmethod
-    def name(cls) -> str:
-        return "gridmill_arrivals"
+    return read_each.asNondeterministic()(path)
 
-    def schema(self) -> str:
-        return "doc_id string"
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _ArrivalsReader(Folder(self.options["folder"]), Folder(self.options["state"]))
+class Arrivals:
+    """The files that have appeared in a drop folder, each once, whatever their modification time.
 
+    They are kept as a Parquet table in ``state``, a lasting folder outside ``location``, with ``files_per_batch``
+    paths in each of its files. Files must be moved into the drop folder whole.
+    """
 
-class _ArrivalsReader(DataSourceStreamReader):
-    """Stores the new paths of each look at the folder as a numbered listing; an offset counts listings."""
-
-    def __init__(self, folder: Folder, state: Folder):
-        self._folder = folder
+    def __init__(self, spark: SparkSession, location: str, state: str, files_per_batch: int = FILES_PER_BATCH):
+        self._spark = spark
+        self._location = location
         self._state = state
-        self._listings = 0
-        self._seen: set[str] = set()
-
-    def initialOffset(self) -> dict:
-        return {"listings": 0}
-
-    def latestOffset(self) -> dict:
-        while self._state.exists(f"{self._listings}.json"):
-            self._remember(self._listing(self._listings))
-        present = {path for path, is_folder in self._folder.entries(recursive=True) if not is_folder}
-        if arrived := sorted(present - self._seen):
-            self._state.write(f"{self._listings}.json", [json.dumps(arrived).encode()], drafts="drafts")
-            self._remember(arrived)
-        return {"listings": self._listings}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(number) for number in range(start["listings"], end["listings"])]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
-        return ((path,) for path in self._listing(partition.value))
-
-    def _listing(self, number: int) -> list[str]:
-        return json.loads(self._state.read(f"{number}.json"))
-
-    def _remember(self, paths: list[str]) -> None:
-        self._seen.update(paths)
-        self._listings += 1
+        self._files_per_batch = files_per_batch
+
+    def look(self) -> None:
+        """List the folder on the executors and add the paths that the table lacks."""
+        is_first = not Folder.at(self._spark, self._state).exists()
+        with scratch_scope(self._spark):
+            new = list_files(self._spark, self._location)
+            if not is_first:
+                seen = self._spark.read.schema(new.schema).parquet(self._state, recursiveFileLookup=True)
+                new = new.join(seen, "doc_id", "anti")
+            new, n_new = materialize_counting(new, F.lit(True))
+            if n_new or is_first:
+                batches = max(-(-n_new // self._files_per_batch), 1)
+                new.repartition(batches).write.parquet(f"{self._state}/{uuid4().hex}")
+
+    def stream(self) -> DataFrame:
+        """The ``doc_id`` of the arrivals as a stream, which works off a backlog batch by batch. ``look`` first."""
+        reader = self._spark.readStream.schema("doc_id string").options(maxFilesPerTrigger=1, maxFileAge="36500d")
+        return reader.parquet(self._state, recursiveFileLookup=True)

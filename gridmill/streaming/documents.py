@@ -5,14 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmill.filesystem import Folder
 from gridmill.options import RepairOptions
 from gridmill.plans.export import ExportOptions, write_document_csvs
 from gridmill.plans.reissues import PublishedRecords
 from gridmill.sinks.csv_files import MANIFEST
 from gridmill.sinks.stored_table import StoredTable
-from gridmill.sources.folder import watch_folder
-from gridmill.streaming.job import StreamJob, await_all
+from gridmill.sources.documents import is_pdf_name
+from gridmill.sources.folder import FILES_PER_BATCH, Arrivals, read_files
+from gridmill.streaming.job import StreamJob
 
 
 class ExportStream(StreamJob):
@@ -37,13 +37,17 @@ class ExportStream(StreamJob):
         """The unreadable documents seen so far, with the reason."""
         return StoredTable(self.spark, f"{self.location}/quarantine", "doc_id string, reason string")
 
-    def watch(self, drop_folder: str, options: ExportOptions = ExportOptions()) -> list[StreamingQuery]:
-        """Start on the files that are, or later appear, in a folder and its subfolders."""
-        files = watch_folder(self.spark, drop_folder, f"{self.location}/checkpoints/seen")
-        if not self.interval and Folder.at(self.spark, self.location).exists("checkpoints"):
-            # Spark gives a Python source one batch per start, which after a crash goes to the replay.
-            await_all(self.start(files, options))
-        return self.start(files, options)
+    def watch(
+        self, drop_folder: str, options: ExportOptions = ExportOptions(), files_per_batch: int = FILES_PER_BATCH
+    ) -> list[StreamingQuery]:
+        """Start on the files that are in a folder and its subfolders or, given an ``interval``, appear there later."""
+        arrivals = Arrivals(self.spark, drop_folder, f"{self.location}/arrivals", files_per_batch)
+        arrivals.look()
+        queries = self.start(read_files(arrivals.stream().where(is_pdf_name()), drop_folder), options)
+        if self.interval:
+            ticks = self.spark.readStream.format("rate").load()
+            queries += self._for_each_batch(ticks, lambda *_: arrivals.look(), name="looks")
+        return queries
 
     def start(self, files: DataFrame, options: ExportOptions = ExportOptions()) -> list[StreamingQuery]:
         """Start on any stream that delivers each ``doc_id`` once, with its ``file_bytes``."""

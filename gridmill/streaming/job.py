@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridmill.session import STATE_STORE_SETTINGS
 from gridmill.workspace import new_folder, scratch_scope
 
 
@@ -21,18 +22,31 @@ class StreamJob:
         self.location = location
         self.interval = interval
 
-    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.location}/checkpoints/{name}")
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start one of the job's queries. Its state goes to RocksDB unless the session has chosen a store."""
+        writer = writer.option("checkpointLocation", f"{self.location}/checkpoints/{name}")
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        unset = [setting for setting in STATE_STORE_SETTINGS if self.spark.conf.get(setting, None) is None]
+        for setting in unset:
+            self.spark.conf.set(setting, STATE_STORE_SETTINGS[setting])
+        try:
+            return writer.start()
+        finally:
+            for setting in unset:
+                self.spark.conf.unset(setting)
 
     def _for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+        name: str = "batches",
     ) -> list[StreamingQuery]:
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 apply(batch, batch_id)
 
-        return [self._writer(stream, "batches").outputMode(output_mode).foreachBatch(apply_and_tidy).start()]
+        return [self._start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy), name)]
 
     def _settled(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once, and read it back in the job's own session.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmill.functions.arrays import bind
-from gridmill.operators.blocks import page_block
+from gridmill.operators.blocks import BLOCK_KEY, page_block, per_block
 from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.fragments import as_fragments, is_fragment
 from gridmill.operators.headers import starts_with_header
@@ -61,27 +61,22 @@ class OverdueStream(StreamJob):
     """Matches registered documents with decoder results, whichever comes first, against a deadline."""
 
     def start(
-        self, register: DataFrame, raw_tables: DataFrame, allowed: timedelta = timedelta(hours=24), salts: int = 16
+        self, register: DataFrame, raw_tables: DataFrame, allowed: timedelta = timedelta(hours=24)
     ) -> list[StreamingQuery]:
         """Start on streams of ``report_docs`` and ``raw_tables`` rows.
 
-        A document's results are spread over ``salts`` join keys, and its registration is sent to each,
-        so that a very long document does not fill one state store. Keep ``salts`` across restarts.
+        Results are joined by page block, so that a very long document does not fill one state store, and a
+        registration is copied only to the blocks that its document has.
         """
-        deadlines = register.select(
-            "doc_id",
-            (F.unix_micros("registered_at") + allowed // _MICROSECOND).alias("deadline"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        )
+        due = register.select("doc_id", (F.unix_micros("registered_at") + allowed // _MICROSECOND).alias("deadline"))
+        deadlines = per_block(due, raw_tables)
         results = raw_tables.select(
             *FRAGMENT_KEY,
-            F.pmod(F.hash("page", "table_no"), F.lit(salts)).alias("salt"),
+            page_block().alias("block"),
             F.when(is_fragment(), F.unix_micros("extracted_at")).alias("decoded_at"),
             F.isnotnull("decode_error").alias("failed"),
         ).dropDuplicates(FRAGMENT_KEY)
-        matched = results.join(deadlines, ["doc_id", "salt"]).selectExpr(
-            "doc_id", "decoded_at <= deadline AS on_time", "failed"
-        )
+        matched = results.join(deadlines, BLOCK_KEY).selectExpr("doc_id", "decoded_at <= deadline AS on_time", "failed")
         registered = register.selectExpr("doc_id", "boolean(NULL) AS on_time", "false AS failed")
         return self._for_each_batch(matched.unionByName(registered), self._tally)
 

@@ -21,7 +21,10 @@ class RepairStream(StreamJob):
             "records": to_records(repair_tables(accepted_fragments(raw_tables), options)),
             "quarantine": rejected_rows(raw_tables),
         }
-        return [self._writer(rows, name).start(f"{self.location}/{name}", "parquet") for name, rows in outputs.items()]
+        return [
+            self._start(rows.writeStream.format("parquet").option("path", f"{self.location}/{name}"), name)
+            for name, rows in outputs.items()
+        ]
 
     def records(self) -> DataFrame:
         """The records appended so far."""

@@ -11,7 +11,7 @@ from gridmill.filesystem import Folder
 from gridmill.queries import exports, records
 from gridmill.sinks.catalog import save_as_table
 from gridmill.sinks.files import with_text, write_files
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.stored_table import ConcurrentWriteError, StoredTable
 from gridmill.sources.past_exports import load_table_csvs
 from gridmill.workspace import materialize, scratch_scope, shared_root, write_table
 from tests.builders.tables import fragment, frame, write_corpus
@@ -41,6 +41,17 @@ def test_pieces_are_joined_in_order_and_equal_names_kept_apart(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["f.csv", "f.csv"]
 
 
+def test_a_name_too_long_for_one_file_is_spelt_out_by_its_path(spark, tmp_path):
+    names = ["n" * 251 + ".csv", "folder09_" * 33 + ".csv", ".." + "😀" * 108 + ".csv", "é" * 164 + ".csv"]
+    schema = "doc_id string, file_name string, part bigint, n_records bigint, text string"
+
+    write_files(spark.createDataFrame([("a", name, None, 0, name) for name in names], schema), str(tmp_path))
+
+    on_disk = {path.read_text(): path for path in tmp_path.rglob("*") if path.is_file()}
+    assert set(on_disk) == set(names) and on_disk[names[0]].name == names[0]
+    assert all("".join(path.parts).endswith(name) for name, path in on_disk.items())
+
+
 def test_a_file_whose_writing_fails_never_appears(spark, tmp_path):
     def chunks():
         yield b"half"
@@ -48,9 +59,9 @@ def test_a_file_whose_writing_fails_never_appears(spark, tmp_path):
 
     folder = Folder.at(spark, str(tmp_path))
     with pytest.raises(OSError):
-        folder.write("out/f.csv", chunks(), "drafts")
+        folder.write("out/f.csv", chunks(), folder.subfolder("drafts"))
     with pytest.raises(ValueError):
-        folder.write("../f.csv", [b""], "drafts")
+        folder.write("../f.csv", [b""], folder.subfolder("drafts"))
     assert not folder.exists("out/f.csv")
 
 
@@ -134,6 +145,35 @@ def test_a_stored_table_keeps_its_number_of_parts_bounded(spark, tmp_path):
     assert table.has_batch(2)
 
 
+def test_only_the_buckets_that_changes_touch_are_read_and_rewritten(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], max_parts=2, buckets=4, salt=F.col("value") % 2)
+    first = [(key, value) for key in "abcdefgh" for value in (1, 2)]
+    table.append(pairs(spark, *first))
+    untouched = set(table.read().inputFiles()) - set(table.read(around=pairs(spark, ("a", 0))).inputFiles())
+
+    for _ in range(3):
+        table.replace(pairs(spark), keys=pairs(spark, ("a", 0)))
+
+    reopened = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
+    assert_rows(reopened.read(), first[2:])
+    assert untouched and untouched <= set(reopened.read().inputFiles())
+    assert spark.read.parquet(*reopened.read().inputFiles()).where("key = 'a'").isEmpty()
+
+
+def test_the_later_of_two_overlapping_writers_is_refused(spark, tmp_path, monkeypatch):
+    slow, quick = (StoredTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
+    commit = slow._commit
+
+    def overtaken(state):
+        quick.append(pairs(spark, ("quick", 1)))
+        commit(state)
+
+    monkeypatch.setattr(slow, "_commit", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        slow.append(pairs(spark, ("slow", 2)))
+    assert_rows(quick.read(), [("quick", 1)])
+
+
 def test_a_stored_table_ignores_failed_changes_and_replayed_batches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
     table.append(pairs(spark, ("a", 1)), batch_id=0)

@@ -1,11 +1,13 @@
 """The streaming jobs, fed out of order, restarted between batches, and made to replay one."""
 
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from gridmill.operators.blocks import PAGES_PER_BLOCK
+from gridmill.session import STATE_STORE_SETTINGS
 from gridmill.sinks.files import with_text
 from gridmill.sources.tables import stream_table
 from gridmill.streaming.documents import ExportStream, ReissueStream
@@ -13,6 +15,7 @@ from gridmill.streaming.job import await_all
 from gridmill.streaming.monitoring import DailyIntakeStream, OverdueStream
 from gridmill.streaming.stitching import StitchStream
 from gridmill.streaming.tables import RepairStream
+from tests.builders import pdf
 from tests.builders.tables import arrow_table, fragment, write_files
 from tests.compare import assert_rows
 from tests.expected import streams as expected
@@ -95,8 +98,36 @@ def test_a_watched_folder_exports_every_document_once(spark, awkward, tmp_path):
     for arriving in (files[::2], files[1::2]):
         forget_last_commit(tmp_path / "job")
         job = ExportStream(spark, f"{tmp_path}/job")
-        await_all(job.watch(write_files(tmp_path / "drop", dict(arriving))))
+        await_all(job.watch(write_files(tmp_path / "drop", dict(arriving)), files_per_batch=4))
 
+    assert len(list(tmp_path.glob("job/checkpoints/batches/commits/[0-9]"))) > 2
     written = with_text(job.manifest.read(), job.csv_folder).drop("path", "size_bytes")
     assert_rows(written, expected.stream_export_corpus(awkward))
     assert_rows(job.quarantine.read().select("doc_id"), zip(set(awkward.pdfs) - set(awkward.extracted)))
+
+
+def test_a_running_watcher_finds_files_that_come_later(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    job = ExportStream(spark, f"{tmp_path}/job", interval="2 seconds")
+    queries = job.watch(f"{tmp_path}/drop")
+    try:
+        Path(write_files(tmp_path, {"late.pdf": pdf.pdf([[]])}), "late.pdf").rename(tmp_path / "drop" / "late.pdf")
+        deadline = time.monotonic() + 180
+        while job.manifest.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(1)
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(job.manifest.read().select("file_name"), [("late_combined.csv",)])
+
+
+def test_state_is_kept_on_disk_even_if_the_session_chose_no_store(spark, tmp_path):
+    for setting in STATE_STORE_SETTINGS:
+        spark.conf.unset(setting)
+    try:
+        deliver_and_run(spark, RepairStream, tmp_path, raw_tables=[fragment([["1"]])])
+        assert not any(spark.conf.get(setting, None) for setting in STATE_STORE_SETTINGS)
+    finally:
+        for setting, value in STATE_STORE_SETTINGS.items():
+            spark.conf.set(setting, value)
+    assert "RocksDB" in (tmp_path / "job/checkpoints/records/offsets/0").read_text()
