@@ -76,7 +76,7 @@ def write_warc(
     ordered = range_sort(rows.unionByName(notices, allowMissingColumns=True), bounds, "page_id", "url", "payload")
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    with folder.temporary_subfolder() as drafts:
+    with folder.drafts() as drafts:
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files = _RollingFiles(_page_records(batches, date, min_revisit_bytes), date, max_file_bytes)
@@ -179,7 +179,7 @@ class _RollingFiles:
         self._files = 0
         self.waiting = next(records, None)
 
-    def write_next(self, folder: Folder, drafts: str) -> dict:
+    def write_next(self, folder: Folder, drafts: Folder) -> dict:
         """Write one file and return its row of the manifest."""
         name = f"pages-{self.waiting.shard:05d}-{self._files:05d}.warc.gz"
         first_id = last_id = self.waiting.page_id
