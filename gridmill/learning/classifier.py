@@ -17,9 +17,9 @@ logger = logging.getLogger(__name__)
 HELD_OUT_SHARE = 0.2
 
 
-def is_held_out() -> Column:
-    """Whether a row's document is kept from training. Tables of one document are too alike to be split."""
-    return F.crc32(F.col("doc_id").cast("binary")) < HELD_OUT_SHARE * 2**32
+def _lot() -> Column:
+    """A number from 0 to 1 that decides whether a document is held out. Its tables are too alike to be split."""
+    return F.crc32(F.col("doc_id").cast("binary")) / 2**32
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Classifier:
 
     Attributes:
         classes: the possible answers.
-        folder: where the ``model`` and its ``quality`` report are saved.
+        folder: where the ``model``, the ``split`` of its documents and its ``quality`` report are saved.
         max_depth: how many questions the tree may ask.
         balanced: give every class the same total weight, however rare it is.
     """
@@ -50,19 +50,24 @@ class Classifier:
         return scored
 
     def train(self, examples: DataFrame) -> bool:
-        """Fit on the documents that are not held out and save the model; false if there is nothing to learn from."""
-        known = examples.where("known IS NOT NULL").withColumn("held_out", is_held_out())
-        sizes = known.groupBy("held_out", "known").count().collect()
-        if not sizes:
+        """Fit on the documents that are not held out and save the model; false if there is nothing to learn from.
+
+        The document with the highest lot is never held out, so that there always is one to learn from.
+        """
+        known = examples.where("known IS NOT NULL")
+        highest_lot = known.agg(F.max(_lot())).first()[0]
+        if highest_lot is None:
             return False
-        # A corpus so small that all its documents are held out has to learn from those.
-        side = min(row["held_out"] for row in sizes)
-        counts = {row["known"]: row["count"] for row in sizes if row["held_out"] == side}
+        held_out_below = min(HELD_OUT_SHARE, highest_lot)
+        split = examples.sparkSession.range(1, numPartitions=1).select(F.lit(held_out_below).alias("held_out_below"))
+        split.write.parquet(f"{self.folder}/split")
+        known = known.where(_lot() >= held_out_below)
+        counts = dict(known.groupBy("known").count().collect())
         weights = [max(counts.values()) / counts.get(name, 1) if self.balanced else 1.0 for name in self.classes]
 
         index = F.array_position(F.lit(list(self.classes)), F.col("known")).cast("int") - 1
         n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-        training = known.where(F.col("held_out") == side).select(
+        training = known.select(
             array_to_vector(F.col("features")).alias("vector"),
             index.cast("double").alias("label", metadata=n_classes),
             F.get(F.lit(weights), index).alias("weight"),
@@ -90,7 +95,8 @@ class Classifier:
 
     def report(self, scored: DataFrame) -> DataFrame:
         """Save and log, per class, how many examples of held-out documents were predicted rightly."""
-        held_out = scored.where(F.isnotnull("known") & is_held_out())
+        held_out_below = scored.sparkSession.read.parquet(f"{self.folder}/split").first()[0]
+        held_out = scored.where(F.isnotnull("known") & (_lot() < held_out_below))
         quality = held_out.groupBy("known").agg(
             F.expr("count(*) AS n_examples"), F.expr("count_if(predicted = known) AS n_right")
         )

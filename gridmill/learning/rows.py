@@ -1,5 +1,7 @@
 """Learning from people's verdicts what role each raw grid row plays."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,15 @@ from gridmill.operators.headers import starts_with_header
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 ROLES = ("data", "header", "title", "wrap", "total", "blank")
 
 _ROW_KEY = [*FRAGMENT_KEY, "row_idx"]
 
+# The ways to get the probability of a header. Of those that agree equally well with the reviews, the first is taken.
+_HEADER_CONTENDERS = {"model": "probabilities[0]", "rule": "double(rule_header)", "always": "1D", "never": "0D"}
+
 # A row's values are joined by line feeds, and the matches of each pattern in that text are counted.
 _ROW_PATTERNS = {
     "words without digits": r"(?md)^[^\p{Nd}\n]++$",
@@ -60,30 +67,45 @@ def header_examples(cleaned: DataFrame) -> DataFrame:
 def learn_header_rows(cleaned: DataFrame, reviews: DataFrame, folder: str) -> DataFrame:
     """Decide whether each fragment's first row is a header, beside the verdict of the fixed rule.
 
-    The model, saved in ``folder`` with its held-out quality, is used only if it agrees with the
-    reviews at least as often as the rule and a constant answer do; otherwise the best of those is.
+    The model is used only if it agrees with all reviews at least as often as the rule and a constant answer do;
+    otherwise the best of those is. ``folder`` gets the ``model``, the ``contenders`` with the one ``chosen``, and
+    that one's ``quality`` on held-out documents, which had no say in training but one in this choice.
     """
     first_rows = reviewed_roles(reviews.where("row_idx = 0")).selectExpr(
         *FRAGMENT_KEY, "if(known = 'header', known, 'other') AS known"
     )
     examples = materialize(header_examples(cleaned).join(first_rows, FRAGMENT_KEY, "left"))
-    scored = Classifier(("header", "other"), folder, max_depth=6).learn(examples)
-    probability = "double(rule_header)"
-    if scored is not None:
-        contenders = ["probabilities[0]", probability, "1D", "0D"]
-        agreement = scored.selectExpr(
-            *(f"count_if(({answer} >= 0.5) = (known = 'header'))" for answer in contenders)
-        ).first()
-        examples, probability = scored, contenders[agreement.index(max(agreement))]
-    return examples.selectExpr(
-        *FRAGMENT_KEY,
-        "known = 'header' AS reviewed_header",
-        "rule_header",
-        f"{probability} AS probability",
-        f"{probability} >= 0.5 AS predicted_header",
+    classifier = _header_classifier(folder)
+    is_trained, agreement = classifier.train(examples), {"rule": 0}
+    if is_trained:
+        counts = (f"count_if(({p} >= 0.5) = (known = 'header')) AS {name}" for name, p in _HEADER_CONTENDERS.items())
+        agreement = classifier.apply(examples).selectExpr(*counts).first().asDict()
+    chosen = max(agreement, key=agreement.get)
+    logger.info("headers are decided by the contender %r; agreement with the reviews: %s", chosen, agreement)
+    contenders = (record(name=name, n_agreeing=count, chosen=name == chosen) for name, count in agreement.items())
+    saved = cleaned.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*contenders)))
+    saved.write.parquet(f"{folder}/contenders")
+
+    verdicts = predict_headers(examples, folder)
+    if is_trained:
+        classifier.report(verdicts.withColumn("predicted", F.expr("if(predicted_header, 'header', 'other')")))
+    return verdicts.selectExpr(
+        *FRAGMENT_KEY, "known = 'header' AS reviewed_header", "rule_header", "probability", "predicted_header"
     )
 
 
+def predict_headers(examples: DataFrame, folder: str) -> DataFrame:
+    """Add ``probability`` and ``predicted_header`` to ``header_examples``, by what ``learn_header_rows`` saved."""
+    chosen = examples.sparkSession.read.parquet(f"{folder}/contenders").where("chosen").first()["name"]
+    scored = _header_classifier(folder).apply(examples) if chosen == "model" else examples
+    probability = _HEADER_CONTENDERS[chosen]
+    return scored.selectExpr(*examples.columns, f"{probability} AS probability", "probability >= 0.5 AS predicted_header")
+
+
+def _header_classifier(folder: str) -> Classifier:
+    return Classifier(("header", "other"), folder, max_depth=6)
+
+
 def _row_profile(row: Column) -> Column:
     """Counts that describe one cleaned row."""
 

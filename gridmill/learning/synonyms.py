@@ -1,62 +1,87 @@
 """Learning which differently spelled labels mean the same column.
 
-Two labels of one report series are synonyms if their columns hold the same kinds of values, they
-stand in the same place among the other columns, and senders use one *instead of* the other: labels
-that are printed side by side, like coin-in and coin-out, are never matched to each other.
+Two labels of one report series are synonyms if their columns hold the same kinds of values, they stand in
+the same place in the same kind of table, and senders use one *instead of* the other. Labels that are printed
+side by side, like coin-in and coin-out, are never matched, nor are labels that set a shared word apart, like
+``gross win`` and ``net win``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.analysis.components import connected_components
-from gridmill.functions.arrays import record, runs
+from gridmill.functions.arrays import bind, flat_map, record, runs
 from gridmill.functions.labels import is_positional
 from gridmill.functions.numbers import is_amount
 from gridmill.functions.text import normalize_space
-from gridmill.operators.blocks import join_by_document
+from gridmill.operators.blocks import join_by_document, salted_join
 from gridmill.operators.fragments import column_values
 from gridmill.schemas import PAGE_KEY
 from gridmill.workspace import materialize
 
 _LABEL = ["series", "label"]
-
-# How much each kind of evidence counts in a similarity. The three aspects are compared as
-# distributions; spelling adds a bonus, since true synonyms are often spelled nothing alike.
-_ASPECT_WEIGHTS = {"values": 0.5, "left": 0.25, "right": 0.25}
-_SPELLING_BONUS = 0.25
-
-# From a value to its shape: words and digits become symbols, signs go, and thousands are not counted.
-_SHAPE_STEPS = ((r"\p{L}+", "a"), (r"\p{Nd}", "9"), (r"^[-−(]?[$£€]? ?|\)$", ""), (r"(?<!9)9++(?:,999)++", "9,9"))
+_PAIR = [*_LABEL, "other"]
+
+# What is compared of two labels, each as a distribution over the texts that an expression lists for a column.
+_ASPECTS = {
+    "shapes": "column.shapes",
+    "tokens": "column.tokens",
+    "beside": "array_remove(array_compact(columns.label), label)",
+    "topic": "array_compact(columns.word)",
+    "left": "array(if(position = 0, 'edge', get(columns, position - 1).shape))",
+    "right": "array(if(position = size(columns) - 1, 'edge', get(columns, position + 1).shape))",
+}
+
+# A weighted geometric mean, so no agreement makes up for a complete mismatch elsewhere. Headers that are
+# worded differently throughout can still be known for the same kind of table by its commonest words.
+_SIMILARITY = (
+    "pow(shapes, 0.35) * pow(tokens, 0.15) * pow(greatest(beside, topic * topic), 0.35) * pow((left + right) / 2, 0.15)"
+)
+
+# From a value to its shape: words and digits become symbols, signs go, and number formats are made alike.
+_SHAPE_STEPS = (
+    (r"\p{L}+", "a"),
+    (r"\p{Nd}", "9"),
+    (r"^[-−(]?[$£€]? ?|\)$|(?<=9)[,.](?=999(?!9))", ""),
+    (r"9{4,}", "9999"),
+    (r"(?<=9),(?=9)", "."),
+)
 
 
 def match_label_synonyms(
-    tables: DataFrame, register: DataFrame, min_similarity: float = 0.75, min_share: float = 0.05, min_docs: int = 2
+    tables: DataFrame, register: DataFrame, min_similarity: float = 0.7, rivals: int = 16
 ) -> DataFrame:
     """Map every worded label of a report series to the ``canonical_label`` that its columns can go by.
 
-    A label is matched to the most similar *established* label that more senders use; the most used
-    label of each resulting group is its canonical one. A label is established if it is in at least
-    ``min_share`` of the series' tables, so a series has few of them and labels are never all paired.
+    A label is matched to the most similar label that is used more, and by some other sender; the most used
+    label of each resulting group is its canonical one. A label that heads no values, or stands only in headers
+    that hold an amount and so are most likely data rows, gives no evidence and is its own canonical label.
 
     Args:
         tables: repaired fragments; only those with a printed header are used.
         register: the ``series`` and ``sender_id`` of the documents. Those without one are in series ``unknown``.
-        min_similarity: labels less alike than this stay their own canonical label.
-        min_share: the share of a series' tables that makes a label established.
-        min_docs: labels in fewer documents give too little evidence and stay their own canonical label.
+        min_similarity: labels less alike than this are not matched.
+        rivals: labels are never all paired. Each is compared with this many of the most used labels in every
+            setting it occurs in, a setting being a shape of values beside one other label or word. So a label
+            that is rare overall is still a target in the kind of table where it is usual.
     """
     columns = _described_columns(tables, register)
-    labels = _label_usage(columns, min_share)
-    matches = _best_matches(columns, labels.where(F.col("n_docs") >= min_docs))
-    best = materialize(matches.where(F.col("similarity") >= min_similarity))
-    roots = connected_components(best.select("usage", "match_usage")).withColumnRenamed("node", "usage")
+    labels = _label_usage(columns)
+    evidence = columns.where("trusted AND column.shape IS NOT NULL")
+    scored = _similarities(_candidates(evidence, labels, rivals), _profiles(evidence))
+    best = materialize(
+        scored.where(F.col("similarity") >= min_similarity)
+        .groupBy("usage")
+        .agg(F.expr("min_by(match, (-similarity, match)) AS match"), F.expr("max(similarity) AS similarity"))
+    )
+    roots = connected_components(best.select("usage", "match")).withColumnRenamed("node", "usage")
     return (
         labels.join(roots, "usage", "left")
         .join(best, "usage", "left")
         .selectExpr(
             *_LABEL,
             "ifnull(root.label, label) AS canonical_label",
-            "match_usage.label AS matched_label",
+            "match.label AS matched_label",
             "similarity",
             "n_senders",
             "n_tables",
@@ -65,89 +90,111 @@ def match_label_synonyms(
 
 
 def _described_columns(tables: DataFrame, register: DataFrame) -> DataFrame:
-    """One row per labelled column, with the typical shape of its values and of its neighbours' values."""
-    names = F.transform("labels", lambda label: normalize_space(F.lower(label)))
-    shapes = F.transform("labels", lambda _, i: _typical_shape(column_values("records", i)))
-    # A header that holds an amount is most likely a data row that passed for one.
-    trusted = tables.where(F.expr("has_header AND size(records) > 0") & ~F.exists("labels", is_amount))
-    headed = materialize(trusted.select(*PAGE_KEY, names.alias("names"), shapes.alias("shapes")))
-    sourced = join_by_document(headed, register.select("doc_id", "series", "sender_id")).fillna({"series": "unknown"})
-    columns = sourced.selectExpr("*", "posexplode(names) AS (position, label)")
-    return materialize(
-        columns.selectExpr(
-            "* EXCEPT (shapes)",
-            "shapes[position] AS values",
-            "ifnull(get(shapes, position - 1), 'edge') AS left",
-            "ifnull(get(shapes, position + 1), 'edge') AS right",
-        )
+    """One row per worded ``label`` of a header, with its ``column`` and ``position`` among all ``columns``."""
+    described = F.transform("labels", lambda label, i: bind(column_values("records", i), lambda v: _describe(label, v)))
+    headed = tables.where("has_header").select(
+        *PAGE_KEY, described.alias("columns"), (~F.exists("labels", is_amount)).alias("trusted")
+    )
+    sourced = join_by_document(materialize(headed), register.select("doc_id", "series", "sender_id"))
+    return (
+        materialize(sourced.fillna({"series": "unknown"}))
+        .selectExpr("*", "posexplode(columns) AS (position, column)")
+        .withColumn("label", F.col("column.label"))
+        .where("label IS NOT NULL")
     )
 
 
-def _typical_shape(values: Column) -> Column:
-    """The commonest shape among values: ``a a`` for two words, ``a-999`` for a code, ``9,9.99`` for money."""
+def _describe(label: Column, values: Column) -> Column:
+    """A column's worded ``label``, its values' ``shapes`` and ``tokens``, and its commonest ``shape`` and ``word``.
+
+    Shapes are like ``a a`` for two words or ``9999.99`` for money. Tokens are words, or how many digits a number has.
+    """
 
     def shape(value: Column) -> Column:
         for pattern, symbol in _SHAPE_STEPS:
             value = F.regexp_replace(value, pattern, symbol)
         return value
 
-    groups = runs(F.sort_array(F.transform(values, shape)), lambda previous, current: previous != current)
-    counted = F.transform(groups, lambda same: record(count=F.size(same), shape=F.get(same, 0)))
-    return F.coalesce(F.array_max(counted)["shape"], F.lit(""))
+    def magnitude(value: Column) -> Column:
+        return F.length(F.replace(F.regexp_extract(value, r"\d[\d,]*", 0), F.lit(","))).cast("string")
+
+    def described(parts: Column) -> Column:
+        numbers = F.transform(F.filter(values, lambda value: ~value.rlike(r"\p{L}{2}")), magnitude)
+        return record(
+            label=F.when(label.rlike(r"\p{L}") & ~is_positional(F.lower(label)), normalize_space(F.lower(label))),
+            shapes=parts["shapes"],
+            tokens=F.concat(parts["words"], numbers),
+            shape=_commonest(parts["shapes"]),
+            word=_commonest(parts["words"]),
+        )
 
+    words = flat_map(values, lambda value: F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}{2,}"), 0))
+    return bind(record(shapes=F.transform(values, shape), words=words), described)
 
-def _label_usage(columns: DataFrame, min_share: float) -> DataFrame:
-    """Each label's use; ``usage`` identifies it and sorts the most used first."""
-    counts = (
-        columns.where(~is_positional(F.col("label")) & F.col("label").rlike(r"\p{L}"))
-        .groupBy(_LABEL)
-        .agg(
-            F.expr("count(DISTINCT sender_id) AS n_senders"),
-            F.expr("count(DISTINCT doc_id) AS n_docs"),
-            F.expr("count(*) AS n_tables"),
-        )
-    )
-    series_sizes = (
-        columns.where("position = 0").groupBy("series").agg(F.count("*").alias("series_size")).hint("rebalance")
-    )
-    return materialize(
-        counts.join(series_sizes, "series")
-        .withColumn("established", F.col("n_tables") >= F.col("series_size") * min_share)
-        .selectExpr("*", "struct(-n_senders AS senders, -n_tables AS tables, series, label) AS usage")
-    )
+
+def _commonest(texts: Column) -> Column:
+    groups = runs(F.sort_array(texts), lambda previous, current: previous != current)
+    return F.array_max(F.transform(groups, lambda same: record(count=F.size(same), text=F.get(same, 0))))["text"]
 
 
-def _best_matches(columns: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each label's ``usage``, the most similar established and more used ``match_usage``."""
-    aspects = list(_ASPECT_WEIGHTS)
-    weight = F.element_at(
-        F.create_map(*(F.lit(part) for item in _ASPECT_WEIGHTS.items() for part in item)), F.col("aspect")
+def _label_usage(columns: DataFrame) -> DataFrame:
+    """Each label's use. ``usage`` identifies it, sorts the most used first and names its sender if it has just one."""
+    by_sender = columns.groupBy(*_LABEL, "sender_id").count()
+    counts = by_sender.groupBy(_LABEL).agg(
+        F.expr("count(sender_id) AS n_senders"), F.expr("sum(count) AS n_tables"), F.expr("min(sender_id) AS sender")
     )
-    # With square roots of shares, the dot product of two profiles is their Bhattacharyya coefficient.
-    profiles = (
-        columns.unpivot(_LABEL, aspects, "aspect", "shape")
-        .groupBy(*_LABEL, "aspect", "shape")
-        .count()
-        .join(labels, _LABEL)
-        .withColumn("loading", F.sqrt(weight * F.col("count") / F.col("n_tables")))
+    usage = "struct(-n_senders AS senders, -n_tables AS tables, series, label, if(n_senders = 1, sender, NULL) AS sole)"
+    return materialize(counts.withColumn("usage", F.expr(usage)))
+
+
+def _profiles(columns: DataFrame) -> DataFrame:
+    """The ``share`` that each ``feature`` has in each ``aspect`` of a label."""
+    lists = ", ".join(f"'{aspect}', {features}" for aspect, features in _ASPECTS.items())
+    features = (
+        columns.selectExpr(*_LABEL, f"explode(map({lists})) AS (aspect, features)")
+        .selectExpr(*_LABEL, "aspect", "explode(features) AS feature")
+        .dropna()
     )
-    established = profiles.where("established").selectExpr(
-        "series", "aspect", "shape", "usage AS match_usage", "loading AS match_loading"
+    counts = materialize(features.groupBy(features.columns).count())
+    totals = counts.groupBy(*_LABEL, "aspect").agg(F.sum("count").alias("total"))
+    shares = salted_join(counts, totals, [*_LABEL, "aspect"], _salt("feature"))
+    return materialize(shares.selectExpr(*features.columns, "count / total AS share"))
+
+
+def _candidates(columns: DataFrame, labels: DataFrame, rivals: int) -> DataFrame:
+    """Each label's ``usage`` with every ``match`` that it may stand in for, whose label is ``other``."""
+    setting = ["series", "shape", "company"]
+    company = f"explode(concat({_ASPECTS['beside']}, {_ASPECTS['topic']})) AS company"
+    placed = columns.selectExpr(*_LABEL, "column.shape", company).distinct()
+    placed = materialize(placed.join(labels.select(*_LABEL, "usage"), _LABEL))
+    leaders = placed.withColumn("rank", F.row_number().over(Window.partitionBy(setting).orderBy("usage")))
+    leaders = leaders.where(F.col("rank") <= rivals).selectExpr(*setting, "label AS other", "usage AS match")
+
+    own, others = (F.split(name, r"[^\p{L}\p{N}%]+") for name in ("label", "other"))
+    set_apart = (
+        F.exists(F.zip_with(own, others, lambda a, b: a.eqNullSafe(b) & (a != "")), lambda same: same)
+        & (F.size(F.array_except(own, others)) > 0)
+        & (F.size(F.array_except(others, own)) > 0)
     )
-    alike = (
-        profiles.join(established, ["series", "aspect", "shape"])
-        .where("match_usage < usage")
-        .groupBy(*_LABEL, F.col("match_usage.label").alias("other"), "usage", "match_usage")
-        .agg(F.expr("sum(loading * match_loading) AS overlap"))
+    pairs = salted_join(placed, leaders, setting, _salt("label")).where(
+        "match < usage AND (match.senders < -1 OR match.sole != usage.sole)"
     )
-    side_by_side = columns.selectExpr(*_LABEL, "explode(names) AS other").distinct()
-    spelling = "1 - levenshtein(label, other) / greatest(length(label), length(other))"
+    return materialize(pairs.select(*_PAIR, "usage", "match").distinct().where(~set_apart))
+
+
+def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``similarity`` of labels that are never printed side by side, from Bhattacharyya coefficients."""
+    side_by_side = profiles.where("aspect = 'beside'").selectExpr(*_LABEL, "feature AS other")
+    own = materialize(salted_join(profiles, pairs.join(side_by_side, _PAIR, "anti"), _LABEL, _salt("feature")))
+    theirs = profiles.withColumnsRenamed({"label": "other", "share": "other_share"})
+    overlaps = (F.expr(f"sum(if(aspect = '{name}', sqrt(share * other_share), 0))").alias(name) for name in _ASPECTS)
     return (
-        alike.join(side_by_side, [*_LABEL, "other"], "anti")
-        .selectExpr("*", f"round(overlap + (1 - overlap) * {_SPELLING_BONUS} * ({spelling}), 6) AS similarity")
-        .groupBy("usage")
-        .agg(
-            F.expr("min_by(match_usage, (-similarity, match_usage)) AS match_usage"),
-            F.expr("max(similarity) AS similarity"),
-        )
+        salted_join(own, theirs, ["series", "other", "aspect", "feature"], _salt("label"))
+        .groupBy("usage", "match")
+        .agg(*overlaps)
+        .withColumn("similarity", F.expr(f"round({_SIMILARITY}, 6)"))
     )
+
+
+def _salt(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(256))

@@ -1,17 +1,19 @@
 """The learned jobs, measured on documents they were not trained on and on corpora with a planted answer."""
 
 import random
+import re
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 from gridmill.learning.classifier import HELD_OUT_SHARE, Classifier
-from gridmill.learning.rows import ROLES, row_examples
+from gridmill.learning.rows import ROLES, header_examples, predict_headers, row_examples
 from gridmill.queries import inputs, models
 from gridmill.schemas import CORNERS
 from tests.builders.tables import NOON, fragment, write_corpus
 from tests.compare import assert_rows, assert_same, rows_of
-from tests.expected import grids
-from tests.expected.corpus import grouped
+from tests.expected import cells, grids
+from tests.expected.corpus import Corpus, grouped
 
 
 def held_out(rows):
@@ -73,7 +75,23 @@ def test_a_model_that_agrees_less_with_the_reviews_than_a_constant_is_not_used(s
     reviews = [first_row | {"review_id": i, "doc_id": name, "row_role": roles[name]} for i, name in enumerate(roles)]
     data = write_corpus(tmp_path, raw_tables=[fragment([["7"]], doc_id=name) for name in roles], row_reviews=reviews)
 
-    assert_rows(models.learn_header_rows(spark, data).select("predicted_header"), [(True,)] * len(roles))
+    verdicts = models.learn_header_rows(spark, data, f"{tmp_path}/saved").drop("reviewed_header")
+
+    assert_rows(verdicts.select("predicted_header"), [(True,)] * len(roles))
+    reloaded = predict_headers(header_examples(inputs.cleaned(spark, data)), f"{tmp_path}/saved")
+    assert_rows(reloaded.select(verdicts.columns), rows_of(verdicts))
+    assert_rows(spark.read.parquet(f"{tmp_path}/saved/quality"), [("header", len(unseen), len(unseen))])
+
+
+def test_quality_never_counts_a_document_that_was_trained_on(spark, tmp_path):
+    names = sorted((doc_id for (doc_id,) in held_out((f"{i}.pdf",) for i in range(40))), key=lambda n: crc32(n.encode()))
+    first_row = {"page": 1, "table_no": 1, "row_idx": 0, "reviewed_at": NOON}
+    roles = dict(zip(names, ["title", "total"]))
+    reviews = [first_row | {"review_id": i, "doc_id": name, "row_role": roles[name]} for i, name in enumerate(roles)]
+    data = write_corpus(tmp_path, raw_tables=[fragment([["7"]], doc_id=name) for name in roles], row_reviews=reviews)
+
+    assert_rows(models.learn_row_roles(spark, data, f"{tmp_path}/saved").select("predicted_role"), [("total",)] * 2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/saved/quality"), [("title", 1, 0)])
 
 
 def test_the_header_model_beats_the_rule_on_held_out_documents(spark, sample):
@@ -129,6 +147,34 @@ def test_labels_used_instead_of_each_other_are_synonyms_but_look_alike_neighbour
     assert_rows(found, [(label.lower(), meaning.lower()) for label, meaning in zip(common + rare, common * 2)])
 
 
+def test_synonyms_in_realistic_reports_agree_with_what_people_judged(spark, sample):
+    corpus = Corpus(Path(sample.folder).with_name("sf0.1"))
+    rows = rows_of(models.match_label_synonyms(spark, corpus.folder))
+    meaning = {(series, label): canonical for series, label, canonical, *_ in rows}
+
+    printed = {
+        (corpus.registered(item.doc_id, "series") or "unknown", cells.normalize(label.lower()))
+        for item in corpus.headed
+        for label in item.table.labels
+        if any(map(str.isalpha, label)) and not re.fullmatch(r"col_\d+", label.lower())
+    }
+    assert_same([row[:2] for row in rows], printed)
+    together = [("net win", "win"), ("plays", "games played"), ("denomination", "denom"), ("machine", "asset")]
+    apart = [("invoice no", "asset"), ("service", "game theme"), ("coin-in", "coin-out")]
+    assert [pair for pair in together + apart if meaning["slots", pair[0]] == meaning["slots", pair[1]]] == together
+    counts = [(key[0], canonical) for key, canonical in meaning.items() if re.fullmatch(r"\w+ count", key[1])]
+    assert len(set(counts)) == len(counts) > 30
+
+    reviews = corpus.table("label_reviews")
+    reviews = grouped(reviews, lambda row: (row["series"], *sorted(cells.fold([row["label_a"], row["label_b"]]))))
+    judged = Counter(
+        (2 * sum(row["same_meaning"] is True for row in own) > len(own), meaning[series, a] == meaning[series, b])
+        for (series, a, b), own in reviews.items()
+        if len(own) >= 3 and (series, a) in meaning and (series, b) in meaning
+    )
+    assert judged[True, True] > 20 * judged[False, True] and judged[True, True] > 2 * judged[True, False]
+
+
 def test_planted_page_layouts_are_found_with_the_settings_they_need(spark, tmp_path):
     def rules(crack):
         pieces = [(0, 100), (100 + crack, 200)]
