@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.text import blank_to_null
+from gridmill.functions.labels import row_matches_header
+from gridmill.functions.text import blank_to_null, is_blank
 from gridmill.functions.titles import is_total_row, row_title
 from gridmill.operators.stitching import chain_tables, rows_above, stitched_records
 from gridmill.operators.title_dictionary import stand_alone_titles
 from gridmill.schemas import LOGICAL_TABLE_KEY
 from gridmill.workspace import materialize
 
+_STRAY_MARK = r"^[\p{Ll}\p{P}\p{S}]{1,2}\z"
+
 
 def section_records(tables: DataFrame) -> DataFrame:
     """Every stitched record that is no title, with the ``section`` it stands under on whatever page."""
@@ -37,24 +40,32 @@ def section_records(tables: DataFrame) -> DataFrame:
 def fill_spanned_cells(tables: DataFrame) -> DataFrame:
     """Every stitched record, with a first cell that spans several rows repeated in each of them.
 
-    A blank first cell takes the nearest value above it, on whatever page, unless a title or a total
-    lies between. ``filled`` tells whether it did.
+    A blank first cell takes the nearest key above it, on whatever page, unless a title or a total lies
+    between. ``filled`` tells whether it did. A repeated header, and a stray mark of at most two lower-case
+    letters or signs such as ``_`` or ``cr``, is no key: it stays as it is, and the span goes on below it.
     """
 
     def handed_down(row: Column) -> Column:
-        """What a row leaves for those below: its first cell, ``''`` to end a span, or null to go on."""
-        return F.when(row_title(row).isNotNull() | is_total_row(row), "").otherwise(blank_to_null(F.get(row, 0)))
+        """What a row leaves for those below: its key, ``''`` to end a span, or null to go on."""
+        first = blank_to_null(F.get(row, 0))
+        return (
+            F.when(row_matches_header(row, F.col("labels")), None)
+            .when(row_title(row).isNotNull() | is_total_row(row), "")
+            .when(~first.rlike(_STRAY_MARK), first)
+        )
 
     def last_handed_down(records: Column) -> Column:
         return F.try_element_at(F.array_compact(F.transform(records, handed_down)), F.lit(-1))
 
     chained = chain_tables(tables, latest={"span_before": last_handed_down})
-    rows = stitched_records(chained, "span_before", "block").withColumn("own", handed_down(F.col("cells")))
+    rows = stitched_records(chained, "span_before", "block").withColumns(
+        {"own": handed_down(F.col("cells")), "starts_blank": is_blank(F.get("cells", 0))}
+    )
     spanned = rows.withColumn("span", F.coalesce(F.last("own", ignorenulls=True).over(rows_above()), "span_before"))
     return spanned.selectExpr(
         *LOGICAL_TABLE_KEY,
         "logical_row",
-        "own IS NULL AND ifnull(span, '') != '' AS filled",
+        "starts_blank AND own IS NULL AND ifnull(span, '') != '' AS filled",
         "if(filled, array_prepend(slice(cells, 2, size(cells)), span), cells) AS cells",
     )
 

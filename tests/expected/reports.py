@@ -1,6 +1,7 @@
 """The rows that the exact reports should return."""
 
 import re
+import unicodedata
 from collections import defaultdict
 from decimal import Decimal
 
@@ -126,5 +127,8 @@ def fill_spanned_cells(corpus):
         for logical_row, (_, _, row) in enumerate(chain.rows, 1):
             first, values = cells.at(row, 0) or "", cells.values(row)
             interrupts = first.lower() in ("total", "subtotal") or (len(values) == 1 and cells.title_like(values[0]))
-            span = None if interrupts else first or span
-            yield *chain.key, logical_row, bool(span and not first), [span, *row[1:]] if span else row
+            is_stray = len(first) <= 2 and all(re.match("Ll|P|S", unicodedata.category(mark)) for mark in first)
+            if cells.fold(row) != cells.fold(chain.labels):
+                span = None if interrupts else span if is_stray else first
+            filled = bool(span and not first)
+            yield *chain.key, logical_row, filled, [span, *row[1:]] if filled else row
