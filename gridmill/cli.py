@@ -9,14 +9,15 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.layout.tables import STRATEGIES
-from gridmill.options import HEADER_MODES, DetectionSettings, RepairOptions
+from gridmill.options import AXIS_STRATEGIES, HEADER_MODES, DetectionSettings, RepairOptions
 from gridmill.plans.export import ExportOptions, export_corpus
+from gridmill.plans.records import extract_clean_records, extract_raw_records
 from gridmill.plans.resume import ResumableExport
 from gridmill.queries import documents, exports, geometry, inputs, models, passes, records, reissues, reports
 from gridmill.session import build_session
 from gridmill.sources.backends import BACKENDS
 from gridmill.sources.documents import scan_documents
-from gridmill.sources.folder import read_folder
+from gridmill.sources.folder import FILES_PER_BATCH, read_folder
 from gridmill.sources.tables import stream_table
 from gridmill.streaming.documents import ExportStream, ReissueStream
 from gridmill.streaming.job import await_all
@@ -41,6 +42,8 @@ STREAMS = {
     "reissues": (ReissueStream, ["report_reissues"]),
 }
 
+RECORD_JOBS = {"raw": extract_raw_records, "clean": extract_clean_records}
+
 _REPAIR_SWITCHES = [field.name for field in fields(RepairOptions) if field.type is bool]
 
 
@@ -54,15 +57,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write one CSV per table and one per document for a folder of PDFs."""
+    options, inventory = _export_options(arguments), _inventory(spark, arguments)
     with scratch_scope(spark):
-        run = export_corpus(spark, arguments.input, arguments.output, _export_options(arguments))
+        run = export_corpus(spark, arguments.input, arguments.output, options, inventory)
     print(f"{run.folder}: {run.manifest.count()} files written, {run.quarantine.count()} documents quarantined")
 
 
+def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the untouched or lightly cleaned rows of a folder of PDFs to the table OUTPUT/records."""
+    job = RECORD_JOBS[arguments.name]
+    run = job(spark, arguments.input, arguments.output, _inventory(spark, arguments), **_decoding(arguments))
+    print(f"{run.n_tables} tables, {run.records.count()} records, {run.quarantine.count()} documents quarantined")
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export the PDFs that are new in a drop folder, each exactly once."""
     job = ExportStream(spark, arguments.output, arguments.interval)
-    await_all(job.watch(arguments.input, _export_options(arguments)))
+    await_all(job.watch(arguments.input, _export_options(arguments), arguments.files_per_batch))
 
 
 def _scan(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,11 +108,19 @@ def _repair_options(arguments: argparse.Namespace) -> RepairOptions:
     return RepairOptions(header=arguments.header, **dict.fromkeys(arguments.skip, False))
 
 
-def _export_options(arguments: argparse.Namespace) -> ExportOptions:
+def _decoding(arguments: argparse.Namespace) -> dict:
     given = {field.name: getattr(arguments, field.name) for field in fields(DetectionSettings)}
     settings = {name: value for name, value in given.items() if value is not None}
+    return {"decoder": arguments.decoder, "settings": settings, "pages": arguments.pages}
+
+
+def _export_options(arguments: argparse.Namespace) -> ExportOptions:
     repair = _repair_options(arguments)
-    return ExportOptions(arguments.decoder, settings, arguments.pages, repair, arguments.merge_across_pages)
+    return ExportOptions(**_decoding(arguments), repair=repair, merge_across_pages=arguments.merge_across_pages)
+
+
+def _inventory(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(arguments.inventory) if arguments.inventory else None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,7 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     decoding.add_argument("--pages", help="pages to read, such as '1, 3-4'")
     decoding.add_argument("--merge-across-pages", action="store_true", help="one file per page-spanning table")
     for field in fields(DetectionSettings):
-        decoding.add_argument(f"--{field.name.replace('_', '-')}", type=float, metavar="POINTS")
+        kind = {"type": float, "metavar": "POINTS"} if field.type is float else {"choices": AXIS_STRATEGIES}
+        decoding.add_argument(f"--{field.name.replace('_', '-')}", **kind)
+
+    listing = argparse.ArgumentParser(add_help=False)
+    listing.add_argument("--inventory", help="a Parquet table whose doc_id lists the files, to spare listing INPUT")
 
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
@@ -134,11 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_export, decoding, repair)
-    command(_watch, decoding, repair, streaming)
+    command(_export, decoding, repair, listing)
+    command(_extract, decoding, listing, names=list(RECORD_JOBS))
+    command(_watch, decoding, repair, streaming).add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     command(_scan)
     query = command(_query, names=list(QUERIES))
-    query.add_argument("--table-name", help="the catalog table that save_as_table replaces")
+    query.add_argument("--table-name", help="the catalog table that the query replaces")
     query.add_argument("--labels", nargs="+", help="the header that to_named_table publishes")
     command(_stream, streaming, names=list(STREAMS)).add_argument("--files-per-batch", type=int)
     resume = command(_resume, repair)

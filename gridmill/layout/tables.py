@@ -16,6 +16,9 @@ from gridmill.schemas import PAGE_KEY
 # pages where ``lines`` finds nothing.
 STRATEGIES = ("lines", "text", "auto")
 
+# The ``strategy`` of a fragment that was found with rules along one axis only.
+_HALF_RULED = {"h": "ruled_rows", "v": "ruled_columns"}
+
 # How far above a table, in points, its caption is looked for.
 CAPTION_HEIGHT = 20.0
 
@@ -38,8 +41,7 @@ def geometry_of_marks(pages: DataFrame) -> DataFrame:
 
 def with_ruled_tables(pages: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Take pages with ``edges`` through every step up to their ``tables``."""
-    rules = join_edges(snap_edges(pages, settings.snap_tolerance), settings.join_tolerance, settings.edge_min_length)
-    return group_cells(find_cells(rules, settings.intersection_tolerance))
+    return group_cells(find_cells(_with_rules(pages, settings), settings.intersection_tolerance))
 
 
 def detect_tables(
@@ -53,13 +55,25 @@ def detect_tables_outer(pages: DataFrame, settings: DetectionSettings, strategy:
     """Like ``detect_tables``, but a page without tables keeps one row, with a null ``table_no``."""
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    kept = pages.drop("edges", "words").columns
-    if strategy == "text":
-        return pages.select(*kept, F.inline_outer(_unruled_fragments(settings.text_tolerance)))
-    found = _ruled_fragments(settings.text_tolerance)
+    kept, tolerance = pages.drop("edges", "words").columns, settings.text_tolerance
+    chosen = {"h": settings.horizontal_strategy, "v": settings.vertical_strategy}
+    ruled_axes = [axis for axis, own in chosen.items() if (own or strategy) != "text"]
+    if not ruled_axes:
+        return pages.select(*kept, F.inline_outer(_unruled_fragments(tolerance)))
+    if len(ruled_axes) == 1:
+        pages, found = _with_rules(pages, settings), _half_ruled_fragments(*ruled_axes, tolerance)
+    else:
+        pages, found = with_ruled_tables(pages, settings), F.when(F.size("tables") > 0, _ruled_fragments(tolerance))
     if strategy == "auto":
-        found = F.when(F.size("tables") > 0, found).otherwise(_unruled_fragments(settings.text_tolerance))
-    return with_ruled_tables(pages, settings).select(*kept, F.inline_outer(found))
+        found = F.coalesce(found, _unruled_fragments(tolerance))
+    return pages.select(*kept, F.inline_outer(found))
+
+
+def detect_tables_by_axis(pages: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """What each page gives with rules for one ``ruled_axis`` and gaps for the other, for both axes in one pass."""
+    found = (or_empty(_half_ruled_fragments(axis, settings.text_tolerance)) for axis in _HALF_RULED)
+    fragments = _with_rules(pages, settings).select(*PAGE_KEY, F.inline(F.concat(*found)))
+    return fragments.withColumn("ruled_axis", F.when(F.col("strategy") == _HALF_RULED["h"], "h").otherwise("v"))
 
 
 def table_captions(
@@ -87,6 +101,10 @@ def placed_words() -> Column:
     return text.place_words(F.col("words"), F.col("tables"))
 
 
+def _with_rules(pages: DataFrame, settings: DetectionSettings) -> DataFrame:
+    return join_edges(snap_edges(pages, settings.snap_tolerance), settings.join_tolerance, settings.edge_min_length)
+
+
 @built_once
 def _sorted_marks() -> dict[str, Column]:
     return {"edges": sorted_set(F.transform("marks", as_edge)), "words": sorted_set(F.transform("marks", text.as_word))}
@@ -117,3 +135,13 @@ def _unruled_fragments(tolerance: float) -> Column:
         return F.when(F.size(words) > 0, F.array(whole_page))
 
     return bind(text.upright("words"), fragments)
+
+
+@built_once
+def _half_ruled_fragments(axis: str, tolerance: float) -> Column:
+    def fragments(banded: Column) -> Column:
+        grid = text.half_ruled_grid(banded, axis, tolerance)
+        table = record(table_no=1, strategy=_HALF_RULED[axis], bbox=enclosing_box(banded), cell_rows=grid)
+        return F.when(F.size(banded) > 0, F.array(table))
+
+    return bind(text.between_rules(text.upright("words"), F.col("rules"), axis), fragments)

@@ -109,6 +109,51 @@ def unruled_grid(words: Column, tolerance: float) -> Column:
     return bind(_column_lefts(words, tolerance), with_columns)
 
 
+def between_rules(words: Column, rules: Column, axis: str) -> Column:
+    """The words whose centre faces a rule of ``axis`` on both sides, with the position of the nearest before as ``band``.
+
+    A rule through the centre counts as before it.
+    """
+    along, across = ("x", "y") if axis == "h" else ("y", "x")
+
+    def among(parallel: Column) -> Column:
+        def band(centre: Column) -> Column:
+            def nearest(facing: Column) -> Column:
+                before = F.filter(facing, lambda pos: pos <= centre[across])
+                return F.when(F.array_max(facing) > centre[across], F.array_max(before))
+
+            return bind(F.filter(parallel, lambda rule: centre[along].between(rule["lo"], rule["hi"]))["pos"], nearest)
+
+        banded = F.transform(words, lambda word: word.withField("band", bind(_centre(word), band)))
+        return F.filter(banded, lambda word: word["band"].isNotNull())
+
+    return bind(F.filter(rules, lambda rule: rule["axis"] == axis), among)
+
+
+def half_ruled_grid(banded: Column, axis: str, tolerance: float) -> Column:
+    """The grid of the words ``between_rules``: bands along ``axis``, and gaps in the other direction."""
+
+    def split_by(words: Column, starts: Column, side: str) -> Column:
+        def within(start: Column, k: Column) -> Column:
+            end = F.coalesce(F.get(starts, k + 1), F.lit(float("inf")))
+            return F.filter(words, lambda word: (start <= word[side]) & (word[side] < end))
+
+        return F.transform(starts, within)
+
+    def grid(rows: Column, columns: Column, side: str) -> Column:
+        def grid_row(words: Column) -> Column:
+            return F.transform(split_by(words, columns, side), lambda cell: read_text(cell, tolerance))
+
+        return F.transform(rows, grid_row)
+
+    def with_bands(bands: Column) -> Column:
+        if axis == "h":
+            return bind(_column_lefts(banded, tolerance), lambda lefts: grid(split_by(banded, bands, "band"), lefts, "x0"))
+        return grid(_text_rows(banded, tolerance), bands, "band")
+
+    return bind(F.sort_array(F.array_distinct(banded["band"])), with_bands)
+
+
 @built_once
 def _word_of_row() -> Column:
     return as_word(F.struct(*CORNERS, "word"))
@@ -129,7 +174,11 @@ def _lines(words: Column, tolerance: float) -> Column:
     def from_left(line: Column) -> Column:
         return F.sort_array(F.transform(line, lambda word: record(x0=word["x0"], word=word["word"])))
 
-    return F.transform(runs(words, lambda above, word: word["y0"] - above["y0"] > tolerance), from_left)
+    return F.transform(_text_rows(words, tolerance), from_left)
+
+
+def _text_rows(words: Column, tolerance: float) -> Column:
+    return runs(words, lambda above, word: word["y0"] - above["y0"] > tolerance)
 
 
 def _centre(word: Column) -> Column:

@@ -50,10 +50,15 @@ def promote_header(cleaned: DataFrame, mode: Column | str = "auto") -> DataFrame
     return pad_rows(cleaned).select(F.expr("* EXCEPT (cell_rows)"), unpack(_labelled_table(mode)))
 
 
-def first_row_tables(fragments: DataFrame) -> DataFrame:
-    """The raw job: every later row as a record under row 0 verbatim, with tables indexed from 0."""
+def first_row_records(fragments: DataFrame) -> DataFrame:
+    """Every later row as a record under row 0 verbatim."""
     split = bind("cell_rows", lambda rows: record(labels=F.get(rows, 0), records=_body(rows)))
-    records = to_records(pad_rows(fragments).select(*FRAGMENT_KEY, unpack(split)))
+    return to_records(pad_rows(fragments).select(*FRAGMENT_KEY, unpack(split)))
+
+
+def first_row_tables(fragments: DataFrame) -> DataFrame:
+    """The raw job: the ``first_row_records``, with tables indexed from 0."""
+    records = first_row_records(fragments)
     return records.selectExpr("doc_id", "page", "table_no - 1 AS table_index", "row_number", "labels", "cells")
 
 

@@ -153,18 +153,24 @@ def logical_tables(chained: DataFrame) -> DataFrame:
 
 
 def inherit_labels(outlines: DataFrame) -> DataFrame:
+    """Each fragment's key with the ``inherited``, ``labels`` and ``header_page`` of ``with_inherited_labels``."""
+    return with_inherited_labels(materialize(outlines)).select(*FRAGMENT_KEY, "inherited", "labels", "header_page")
+
+
+def with_inherited_labels(outlines: DataFrame) -> DataFrame:
     """Give continuation pages that print no header the labels of the table they continue.
 
-    Without labels to compare, a continuation is recognised by its position and its width.
+    Without labels to compare, a continuation is recognised by its position and its width. ``outlines`` is read
+    twice, so materialize it first.
     """
-    linked = from_previous_page(materialize(outlines), F.expr("if(near_bottom, size(labels), NULL)"), "open_width")
+    linked = from_previous_page(outlines, F.expr("if(near_bottom, size(labels), NULL)"), "open_width")
     chained = running_totals(
         linked,
         latest={"header": F.expr("if(has_header, struct(page, labels), NULL)")},
         restart=F.expr("has_header OR NOT (near_top AND open_width <=> size(labels))"),
     )
     return chained.selectExpr(
-        *FRAGMENT_KEY,
+        *outlines.drop("labels").columns,
         "header IS NOT NULL AS inherited",
         "ifnull(header.labels, labels) AS labels",
         "if(has_header, page, header.page) AS header_page",

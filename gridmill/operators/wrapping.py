@@ -19,7 +19,7 @@ def merge_wrapped_rows(
     A row stays on its own if it is a lone title or has a value beyond the end of the row above.
     ``only_if`` restricts the pass to the fragments for which it holds.
     """
-    merged = _anchors(max_cells)["cells"]
+    merged = anchors(max_cells)["cells"]
     if only_if is not None:
         merged = F.when(only_if, merged).otherwise(F.col("cell_rows"))
     return cleaned.withColumn("cell_rows", merged)
@@ -27,12 +27,12 @@ def merge_wrapped_rows(
 
 def trace_wrapped_rows(cleaned: DataFrame, max_cells: int = RepairOptions.max_wrapped_cells) -> DataFrame:
     """One row per row that ``merge_wrapped_rows`` leaves, with its origin and how many rows it absorbed."""
-    anchors = cleaned.select(*FRAGMENT_KEY, F.posexplode(_anchors(max_cells)).alias("row_idx", "anchor"))
-    return anchors.select(*FRAGMENT_KEY, "row_idx", "anchor.*")
+    remaining = cleaned.select(*FRAGMENT_KEY, F.posexplode(anchors(max_cells)).alias("row_idx", "anchor"))
+    return remaining.select(*FRAGMENT_KEY, "row_idx", "anchor.*")
 
 
 @built_once
-def _anchors(max_cells: int) -> Column:
+def anchors(max_cells: int) -> Column:
     """The rows that remain, as ``source_idx``, ``n_absorbed`` and ``cells``.
 
     Most rows can be told to remain by their own content. Only the few between two such rows depend
@@ -45,7 +45,7 @@ def _anchors(max_cells: int) -> Column:
 
         return bind(filled(row), stands_alone)
 
-    def anchors(rows: Column) -> Column:
+    def of_grid(rows: Column) -> Column:
         def fold(first: Column, last: Column) -> Column:
             start = F.array(_anchor(first, F.lit(0), F.get(rows, first)))
             folded = F.aggregate(F.sequence(first + 1, last), start, lambda done, i: _take_row(done, F.get(rows, i), i))
@@ -53,12 +53,12 @@ def _anchors(max_cells: int) -> Column:
 
         return F.flatten(map_runs(rows, remains, fold))
 
-    return bind("cell_rows", anchors)
+    return bind("cell_rows", of_grid)
 
 
-def _take_row(anchors: Column, row: Column, row_idx: Column) -> Column:
+def _take_row(earlier: Column, row: Column, row_idx: Column) -> Column:
     """Absorb a sparse row into the latest anchor, unless it has a value beyond that anchor's end."""
-    latest = F.element_at(anchors, -1)
+    latest = F.element_at(earlier, -1)
 
     def joined(above: Column, i: Column) -> Column:
         below = F.get(row, i)
@@ -66,8 +66,8 @@ def _take_row(anchors: Column, row: Column, row_idx: Column) -> Column:
 
     fits = F.forall(F.slice(row, F.size(latest["cells"]) + 1, F.size(row)), is_blank)
     grown = _anchor(latest["source_idx"], latest["n_absorbed"] + 1, F.transform(latest["cells"], joined))
-    absorbed = F.array_append(F.slice(anchors, 1, F.size(anchors) - 1), grown)
-    return F.when(fits, absorbed).otherwise(F.array_append(anchors, _anchor(row_idx, F.lit(0), row)))
+    absorbed = F.array_append(F.slice(earlier, 1, F.size(earlier) - 1), grown)
+    return F.when(fits, absorbed).otherwise(F.array_append(earlier, _anchor(row_idx, F.lit(0), row)))
 
 
 def _anchor(source_idx: Column, n_absorbed: Column, cells: Column) -> Column:

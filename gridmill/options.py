@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 HEADER_MODES = ("auto", "first", "none")
+AXIS_STRATEGIES = ("lines", "text")
 
 # The labels that together identify the header row of a gaming report.
 GAMING_MARKERS = ("game theme", "coin-in", "coin-out")
@@ -47,7 +48,7 @@ class RepairOptions:
 
 @dataclass(frozen=True)
 class DetectionSettings:
-    """Distances, in points, that steer table detection from page geometry.
+    """What steers table detection from page geometry. Distances are in points.
 
     Attributes:
         snap_tolerance: parallel rules at most this far apart count as one.
@@ -55,6 +56,8 @@ class DetectionSettings:
         edge_min_length: shorter rules are dropped after fusing.
         intersection_tolerance: a rule that stops this short of another still crosses it.
         text_tolerance: words this close share a line or, without rules, a column.
+        vertical_strategy: take columns from drawn ``lines`` or from the gaps in the ``text``.
+        horizontal_strategy: the same for rows. An axis without one follows the decoder's strategy.
     """
 
     snap_tolerance: float = 3.0
@@ -62,8 +65,17 @@ class DetectionSettings:
     edge_min_length: float = 3.0
     intersection_tolerance: float = 3.0
     text_tolerance: float = 3.0
+    vertical_strategy: str | None = None
+    horizontal_strategy: str | None = None
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if not value >= 0:
+            if name.endswith("_strategy"):
+                if value not in (None, *AXIS_STRATEGIES):
+                    raise ValueError(f"{name} must be one of {AXIS_STRATEGIES}, not {value!r}")
+            elif not value >= 0:
                 raise ValueError(f"{name} must be a distance of 0 or more, not {value!r}")
+
+    def as_keywords(self) -> dict[str, float | str]:
+        """The settings that have a value, as third-party decoders take them."""
+        return {name: value for name, value in vars(self).items() if value is not None}

@@ -1,19 +1,15 @@
 """From PDF files to raw tables, with the decoder of one's choice."""
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import record, total
 from gridmill.functions.page_specs import EVERY_PAGE, page_ranges
-from gridmill.functions.text import filled, normalize_space
 from gridmill.layout.tables import STRATEGIES, detect_tables_outer, geometry_of_marks
-from gridmill.operators.fragments import as_fragments, as_raw_tables, is_fragment
+from gridmill.operators.fragments import as_raw_tables
 from gridmill.options import DetectionSettings
-from gridmill.schemas import PAGE_KEY
 from gridmill.sources.backends import BACKENDS, Backend, Settings, run_backend
 from gridmill.sources.pdf import unpack_pages, with_marks
 
@@ -42,7 +38,7 @@ def extraction_outcomes(
     files: DataFrame, decoder: Decoder, settings: DetectionSettings | Settings | None, pages: str | None
 ) -> DataFrame:
     """The rows of ``extract_tables``, and empty rows for what has no table, so that every PDF has a row."""
-    keywords = vars(settings) if isinstance(settings, DetectionSettings) else dict(settings or {})
+    keywords = settings.as_keywords() if isinstance(settings, DetectionSettings) else dict(settings or {})
     ranges = _checked_ranges(files.sparkSession, pages)
     if callable(decoder) or decoder in BACKENDS:
         return as_raw_tables(run_backend(files, BACKENDS.get(decoder, decoder), keywords, ranges))
@@ -65,58 +61,6 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("decode_error IS NOT NULL").selectExpr("doc_id", "decode_error AS reason")
 
 
-def extract_with_backends(
-    files: DataFrame, decoders: Mapping[str, Decoder], settings: Settings | None = None, pages: str | None = None
-) -> DataFrame:
-    """``extract_tables`` with each of several decoders, told apart by the column ``backend``."""
-    runs = (
-        extract_tables(files, decoder, settings, pages).withColumn("backend", F.lit(name))
-        for name, decoder in decoders.items()
-    )
-    return reduce(lambda earlier, run: earlier.unionByName(run), runs)
-
-
-def compare_backends(extracted: DataFrame, backends: list[str]) -> DataFrame:
-    """One row per backend and page on which any of them found a table, from ``extract_with_backends``.
-
-    ``n_agreeing`` counts the backends with the same tables as this one, ignoring blank cells and the
-    kind of white space. ``disagreement`` is the coarsest way in which the page's backends differ:
-    ``tables``, ``rows`` or ``values`` for their number, ``text``, or null if they all agree.
-    """
-    values = F.transform("cell_rows", lambda row: filled(F.transform(row, normalize_space)))
-    tables = as_fragments(extracted.where(is_fragment())).select(*PAGE_KEY, "table_no", "backend", values.alias("rows"))
-    findings = tables.groupBy(*PAGE_KEY, "backend").agg(
-        record(
-            n_tables=F.count("*"),
-            n_rows=F.sum(F.size("rows")),
-            n_values=F.sum(total("rows", F.size)),
-            digest=F.bit_xor(F.xxhash64("table_no", F.to_json("rows"))),
-        ).alias("finding")
-    )
-    pages = findings.groupBy(PAGE_KEY).agg(F.expr("map_from_entries(collect_list((backend, finding))) AS found"))
-    nothing = F.expr("struct(0L AS n_tables, 0L AS n_rows, 0L AS n_values, 0L AS digest)")
-    every = F.transform(
-        F.lit(backends), lambda name: F.coalesce(F.try_element_at("found", name), nothing).withField("backend", name)
-    )
-    measures = {"tables": "n_tables", "rows": "n_rows", "values": "n_values", "text": "digest"}
-    disagreement = F.coalesce(
-        *(F.when(F.expr(f"size(array_distinct(every.{field})) > 1"), kind) for kind, field in measures.items())
-    )
-    return (
-        pages.withColumn("every", every)
-        .select(*PAGE_KEY, "every", disagreement.alias("disagreement"), F.inline("every"))
-        .selectExpr(
-            *PAGE_KEY,
-            "backend",
-            "n_tables",
-            "n_rows",
-            "n_values",
-            "size(filter(every, other -> other.digest = digest)) AS n_agreeing",
-            "disagreement",
-        )
-    )
-
-
 def _checked_ranges(spark: SparkSession, pages: str | None) -> list[tuple[int, int]]:
     if pages is None:
         return [EVERY_PAGE]

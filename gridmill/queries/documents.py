@@ -6,7 +6,6 @@ from gridmill.plans import extraction
 from gridmill.queries.inputs import output_folder
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.sources import documents, pdf
-from gridmill.sources.backends import installed_backends
 from gridmill.sources.tables import read_table
 from gridmill.workspace import materialize, write_table
 
@@ -30,20 +29,5 @@ def extract_tables(spark: SparkSession, data_dir: str, output: str | None = None
     return stored.selectExpr(*FRAGMENT_KEY, "bbox.*", "page_height", "cell_rows", "decode_error IS NOT NULL AS failed")
 
 
-def extract_with_backends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables and labels that each installed third-party decoder finds, beside the two built-in ones."""
-    extracted = extraction.extract_with_backends(_files(spark, data_dir), {name: name for name in _decoders()})
-    return extracted.selectExpr("backend", "* EXCEPT (backend, extracted_at)")
-
-
-def compare_backends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page and available decoder, what it found and how that disagrees with the others."""
-    return extraction.compare_backends(extract_with_backends(spark, data_dir), _decoders())
-
-
-def _decoders() -> list[str]:
-    return ["lines", "text", *installed_backends()]
-
-
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_files")

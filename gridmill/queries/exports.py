@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmill.operators import catalog, combining
 from gridmill.operators.headers import first_row_tables
 from gridmill.operators.stitching import chain_outlines, with_outline
+from gridmill.plans import flat_export
 from gridmill.queries.inputs import fragments, output_folder, repaired
 from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY
 from gridmill.sinks import catalog as catalog_sink
@@ -41,6 +43,13 @@ def write_stitched_csvs(spark: SparkSession, data_dir: str, output: str | None =
     return _written(files, output).select(*LOGICAL_TABLE_KEY, "file_name", "n_records", "csv_text")
 
 
+def export_flat_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write both kinds of CSV file side by side into a new run folder, and list the files as read back."""
+    run = flat_export.export_flat_folder(read_table(spark, data_dir, "raw_tables"), output_folder(spark, output))
+    written = with_text(run.manifest, run.folder).withColumn("run_folder", F.lit(run.name))
+    return written.select("doc_id", "file_name", "at_top", "path", "n_records", "csv_text", "run_folder")
+
+
 def save_as_table(
     spark: SparkSession, data_dir: str, output: str | None = None, name: str = "extracted_records"
 ) -> DataFrame:

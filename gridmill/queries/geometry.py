@@ -48,6 +48,11 @@ def detect_unruled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_rows(tables.detect_tables(worded, strategy="text")).drop("table_no")
 
 
+def detect_tables_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's table with rows from rules and columns from gaps (``h``), and the other way round (``v``)."""
+    return grid_rows(tables.detect_tables_by_axis(pages(spark, data_dir)), "ruled_axis").drop("table_no")
+
+
 def layout_to_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repaired records from a page's rules or else its white space. The grids go to ``raw_tables.parquet``."""
     detected = tables.detect_tables(pages(spark, data_dir), strategy="auto")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import catalog, cleaning, combining, headers, profiles, repair, stitching, validation
+from gridmill.operators import catalog, cleaning, combining, headers, lineage, profiles, repair, stitching, validation
 from gridmill.operators.fragments import is_fragment, rejected_rows, to_records
 from gridmill.queries.inputs import deliveries, fragments, outlines, output_folder, register, repaired
 from gridmill.schemas import FRAGMENT_KEY
@@ -62,6 +62,11 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_audit(deliveries(spark, data_dir))
 
 
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repaired record and header with the decoded rows it was made from, to check a doubtful value."""
+    return lineage.record_lineage(fragments(spark, data_dir))
+
+
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per extracted table, with its origin, position, labels and size."""
     return catalog.table_catalog(deliveries(spark, data_dir))

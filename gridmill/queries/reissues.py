@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmill.plans import gaming_facts
 from gridmill.plans import reissues as plans
-from gridmill.queries.inputs import fragments, output_folder
+from gridmill.queries.inputs import fragments, output_folder, register
 from gridmill.sources.reissues import check_reissues, reissue_summary, reissued_tables, rejected_reissues
 from gridmill.sources.tables import read_table
 from gridmill.workspace import materialize
@@ -32,5 +33,13 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.reissue_diff(fragments(spark, data_dir), _reissues(spark, data_dir))
 
 
+def publish_gaming_facts(
+    spark: SparkSession, data_dir: str, output: str | None = None, name: str = "gaming_facts"
+) -> DataFrame:
+    """Replace the catalog table ``name`` by the typed gaming results of all documents in their current version."""
+    inputs = (fragments(spark, data_dir), _reissues(spark, data_dir), register(spark, data_dir))
+    return gaming_facts.publish_gaming_facts(*inputs, name, output_folder(spark, output))
+
+
 def _reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_reissues")

@@ -8,7 +8,6 @@ are optional and must be installed on the executors.
 import io
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from importlib.util import find_spec
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,11 +66,6 @@ def tabula_tables(file_bytes: bytes, settings: Settings, wanted: PageFilter) ->
 BACKENDS: dict[str, Backend] = {"pymupdf": pymupdf_tables, "pdfplumber": pdfplumber_tables, "tabula": tabula_tables}
 
 
-def installed_backends() -> list[str]:
-    """The names of the ``BACKENDS`` whose library can be imported here."""
-    return [name for name in BACKENDS if find_spec(name)]
-
-
 def run_backend(
     files: DataFrame, backend: Backend, settings: Settings, page_ranges: Sequence[tuple[int, int]]
 ) -> DataFrame:

@@ -52,6 +52,11 @@ def detect_unruled_tables(corpus):
     return [(*key, i, row) for key, page in corpus.pages.items() for i, row in enumerate(page.unruled())]
 
 
+def detect_tables_by_axis(corpus):
+    for key, page in corpus.pages.items():
+        yield from ((*key, axis, i, row) for axis in "hv" for i, row in enumerate(page.half_ruled(axis)))
+
+
 def layout_to_records(corpus):
     for key, page in corpus.pages.items():
         strategy = "lines" if page.tables else "text"

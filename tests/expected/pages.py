@@ -124,6 +124,17 @@ class Page:
         columns = [set(column) for column in chains(words, lambda w: w.x0, lambda w: w.x1, 3)]
         return [[" ".join(word.text for word in line if word in column) for column in columns] for line in lines(words)]
 
+    def half_ruled(self, axis):
+        bands = {}
+        for word in (word for word in self.words if word.x0 <= word.x1):
+            along, across = centre(word) if axis == "h" else centre(word)[::-1]
+            facing = [rule.pos for rule in self.rules if rule.axis == axis and rule.lo <= along <= rule.hi]
+            if facing and min(facing) <= across < max(facing):
+                bands.setdefault(max(pos for pos in facing if pos <= across), set()).add(word)
+        ruled, kept = [bands[pos] for pos in sorted(bands)], set().union(*bands.values())
+        rows, columns = (ruled, chains(kept, lambda w: w.x0, lambda w: w.x1, 3)) if axis == "h" else (lines(kept), ruled)
+        return [[text(set(row) & set(column)) for column in columns] for row in rows]
+
     def caption_words(self, table):
         x0, y0, x1, _ = box(table)
         return [

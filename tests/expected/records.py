@@ -157,3 +157,15 @@ def align_by_label(corpus):
         lowered = [label.lower() for label in labels]
         if set(lowered) >= set(grids.MARKERS):
             yield *key, *(row[lowered.index(marker)] or None for marker in grids.MARKERS)
+
+
+def record_lineage(corpus):
+    splits = (grids.after_blank_run, lambda grid: grids.embedded_titles(grid, grids.titles(grid)), grids.numeric_suffix)
+    for fragment in corpus.fragments:
+        traced, table = list(enumerate(fragment.grid)), fragment.table
+        for split in splits:
+            traced = [(traced[i][0], row) for i, row in split(grids.rows_of(traced))]
+        anchors = grids.unwrapped(grids.without_twins(grids.rows_of(traced)))
+        for number, (first, n_absorbed, _) in enumerate(anchors, 1 - table.has_header):
+            sources = sorted({source for source, _ in traced[first : first + n_absorbed + 1]})
+            yield *fragment.key, number, [table.labels, *table.records][number], sources, [fragment.raw[i] for i in sources]

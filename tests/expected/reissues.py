@@ -1,5 +1,7 @@
 """The rows that the queries on corrected documents should return."""
 
+from tests.expected import cells
+from tests.expected.grids import MARKERS
 from tests.expected.records import repair_tables
 
 
@@ -24,3 +26,26 @@ def reissue_diff(corpus):
             yield *key, "added" if key not in old else "removed" if key not in new else "changed", old.get(
                 key
             ), new.get(key)
+
+
+def publish_gaming_facts(corpus):
+    current = {doc_id: (None, fragments) for doc_id, fragments in corpus.documents.items()}
+    current |= {doc_id: (row["reissue_id"], fragments) for doc_id, (row, fragments) in corpus.winners.items()}
+    for doc_id, (reissue_id, fragments) in current.items():
+        context = (reissue_id, corpus.registered(doc_id, "sender_id"), corpus.registered(doc_id, "report_month"))
+        previous = header = labels = section = None
+        for fragment in sorted(fragments, key=lambda item: item.key):
+            follows, table = fragment.follows(previous), fragment.table
+            header = table.labels if table.has_header else header if follows and len(labels) == len(table.labels) else None
+            section = section if follows and labels == cells.fold(header or table.labels) else None
+            previous, labels = fragment, cells.fold(header or table.labels)
+            for number, row in enumerate(table.records, 1):
+                values = cells.values(row)
+                if len(values) == 1 and cells.title_like(values[0]):
+                    section = cells.normalize(values[0])
+                elif set(labels) >= set(MARKERS) and (row[0] or "").lower() not in ("total", "subtotal"):
+                    theme, *printed = (row[labels.index(marker)] for marker in MARKERS)
+                    coin_in, coin_out = map(cells.amount, printed)
+                    if theme and None not in (coin_in, coin_out):
+                        theme = cells.normalize(theme.lower())
+                        yield *fragment.key, number, *context, section, theme, coin_in, coin_out, coin_in - coin_out

@@ -60,3 +60,9 @@ def test_stream(spark, tmp_path):
     shutil.copy(f"{data}/raw_tables.parquet", tmp_path / "raw_tables")
     main(["stream", "repair", str(tmp_path), f"{tmp_path}/out"])
     assert_rows(RepairStream(spark, f"{tmp_path}/out").records().select("cells"), [(["1", "2"],)])
+
+
+def test_extract(spark, drop, tmp_path, capsys):
+    main(["extract", "raw", drop, f"{tmp_path}/out", "--vertical-strategy", "text"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/records"), [("a.pdf", 1, 0, 1, *ROWS)])
+    assert "1 tables, 1 records, 1 documents quarantined" in capsys.readouterr().out

@@ -7,17 +7,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridmill.plans.extraction import compare_backends, extract_tables, extract_with_backends, unreadable_files
-from gridmill.queries import documents as queries
-from gridmill.sources import backends
+from gridmill.plans.extraction import extract_tables, unreadable_files
+from gridmill.sources import backends, folder
 from gridmill.sources.backends import DecodedTable
 from gridmill.sources.documents import scan_documents
-from gridmill.sources.folder import read_folder
+from gridmill.sources.folder import read_files, read_folder
 from gridmill.sources.pdf import unpack_pages
 from gridmill.sources.tables import read_table
 from tests.builders import pdf
 from tests.builders.tables import frame, write_files
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, rows_of
 
 ROWS = [["Item", "Qty"], ["bolt", "3"]]
 
@@ -26,7 +25,8 @@ def files_of(spark, contents):
     return frame(spark, "report_files", [{"doc_id": name, "file_bytes": data} for name, data in contents.items()])
 
 
-def test_a_folder_scan_skips_no_file(spark, tmp_path):
+def test_a_folder_scan_skips_no_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "LISTING_BATCH", 2)
     sound = pdf.pdf([[]])
     contents = {"a.pdf": sound, "_b.PDF": sound, "x/.y/re: 100% #2?.pdf": sound, "x/empty.pdf": b"", "x/n.txt.gz": b"?"}
     write_files(tmp_path / "drop 50%", contents)
@@ -38,6 +38,15 @@ def test_a_folder_scan_skips_no_file(spark, tmp_path):
     assert_rows(scanned, zip(contents, map(len, contents.values()), statuses))
 
 
+def test_files_that_vanish_or_cannot_be_opened_get_their_own_reasons(spark, tmp_path):
+    (tmp_path / "folder.pdf").mkdir()
+    files = read_files(files_of(spark, {"gone.pdf": None, "folder.pdf": None}).select("doc_id"), str(tmp_path))
+
+    for reasons in (scan_documents(files).select("doc_id", "status"), unreadable_files(unpack_pages(files))):
+        found = {doc_id: reason.partition(":")[0] for doc_id, reason in rows_of(reasons)}
+        assert found == {"gone.pdf": "vanished", "folder.pdf": "unreadable"}
+
+
 def test_each_unreadable_file_gets_its_reason(spark, awkward):
     unreadable = unreadable_files(unpack_pages(read_table(spark, awkward.folder, "report_files")))
     assert {doc_id: reason.partition(":")[0] for doc_id, reason in rows_of(unreadable)} == {
@@ -140,26 +149,16 @@ def test_the_adapters_translate_what_their_libraries_return(monkeypatch):
     }
 
 
-def test_comparison_names_the_coarsest_disagreement_of_each_page(spark):
-    table = pdf.ruled_table(ROWS)
-    pages = [
-        table,
-        pdf.ruled_table(ROWS, ruled=False),
-        [*table, pdf.text(55, 700, "foot")],
-        [*table, pdf.text(500, 65, "*")],
-    ]
-    extracted = extract_with_backends(files_of(spark, {"a.pdf": pdf.pdf(pages)}), {"ruled": "lines", "gaps": "text"})
-
-    compared = compare_backends(extracted, ["ruled", "gaps"]).where("backend = 'ruled'")
-
-    expected = [(1, 1, 2, None), (2, 0, 1, "tables"), (3, 1, 1, "rows"), (4, 1, 1, "values")]
-    assert_rows(compared.select("page", "n_tables", "n_agreeing", "disagreement"), expected)
-
+def test_each_axis_takes_its_own_strategy(spark):
+    words = [pdf.text(55, 65, "Item"), pdf.text(205, 65, "Qty"), pdf.text(55, 85, "hex"), pdf.text(55, 97, "bolt")]
+    words += [pdf.text(205, 85, "3"), pdf.text(55, 700, "foot")]
+    across, down = [pdf.line(50, y, 350, y) for y in (50, 70, 110)], [pdf.line(x, 50, x, 110) for x in (50, 200, 350)]
+    files = files_of(spark, {"a.pdf": pdf.pdf([across + words, down + words])})
 
-def test_the_backend_queries_cover_every_table_of_a_corpus(spark, sample):
-    tables = [(*item.key, item.raw) for fragments in sample.extracted.values() for item in fragments]
-    extracted = queries.extract_with_backends(spark, sample.folder).where("backend = 'lines' AND page IS NOT NULL")
-    compared = queries.compare_backends(spark, sample.folder).where("backend = 'lines' AND n_tables > 0")
+    def found(**settings):
+        return extract_tables(files, settings=settings).select("page", "cell_rows")
 
-    assert_rows(extracted.select("doc_id", "page", "table_no", "cell_rows"), tables)
-    assert_same(rows_of(compared.select("doc_id", "page")), {table[:2] for table in tables})
+    assert_rows(found(), [])
+    assert_rows(found(vertical_strategy="text"), [(1, [["Item", "Qty"], ["hex\nbolt", "3"]])])
+    by_line = [["Item", "Qty"], ["hex", "3"], ["bolt", ""]]
+    assert_rows(found(vertical_strategy="lines", horizontal_strategy="text"), [(2, by_line)])

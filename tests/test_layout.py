@@ -6,7 +6,7 @@ import pytest
 
 from gridmill import DetectionSettings
 from gridmill.layout.cells import list_cells, list_tables
-from gridmill.layout.tables import detect_tables, page_geometry, with_ruled_tables
+from gridmill.layout.tables import detect_tables, detect_tables_by_axis, page_geometry, with_ruled_tables
 from gridmill.schemas import CORNERS
 from tests.builders.tables import frame
 from tests.compare import assert_rows
@@ -65,8 +65,17 @@ def test_a_wider_join_tolerance_closes_broken_rules(spark):
     assert_rows(found(DetectionSettings(join_tolerance=8)), [("lines", [["a b"], ["c"]])])
 
 
+def test_rules_along_one_axis_keep_only_the_words_between_them(spark):
+    rules = [(0, 0, 100, 0), (0, 25, 100, 25), (0, 60, 50, 60), (0, 90, 50, 90)]
+    words = [(5, 5, "a"), (70, 5, "b"), (5, 20, "on"), (5, 40, "rule"), (70, 40, "open below"), (200, 5, "beside")]
+    found = detect_tables_by_axis(page_of(spark, rules, words)).select("ruled_axis", "cell_rows")
+    assert_rows(found, [("h", [["a", "b"], ["on\nrule", ""]])])
+
+
 def test_invalid_settings_are_refused(spark):
     with pytest.raises(ValueError):
         DetectionSettings(snap_tolerance=-1)
+    with pytest.raises(ValueError):
+        DetectionSettings(vertical_strategy="auto")
     with pytest.raises(ValueError):
         detect_tables(page_of(spark, []), strategy="guess")

@@ -1,20 +1,27 @@
 """The jobs of several steps: exporting a folder, resuming an export, and merging reissues."""
 
 import re
+from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from gridmill import RepairOptions
+from gridmill.filesystem import Folder
 from gridmill.plans.export import ExportOptions, export_corpus, export_documents
+from gridmill.plans.records import extract_clean_records, extract_raw_records
 from gridmill.plans.reissues import PublishedRecords
 from gridmill.plans.resume import ResumableExport
+from gridmill.queries import exports, reissues
 from gridmill.queries.inputs import fragments
+from gridmill.sinks import files
 from gridmill.sinks.files import with_text
 from gridmill.sinks.stored_table import StoredTable
 from tests.builders import pdf
-from tests.builders.tables import NOON, frame, write_files
-from tests.compare import assert_rows, rows_of
+from tests.builders.tables import NOON, fragment, frame, write_corpus, write_files
+from tests.compare import assert_rows, assert_same, rows_of
 from tests.expected.exports import exported_files
 from tests.expected.reissues import upsert_reissues
 
@@ -46,11 +53,11 @@ def test_export_options_reach_decoding_repair_and_stitching(spark, tmp_path):
     def page(number):
         return [pdf.text(50, 50, "1    2"), pdf.text(50, 780, f"p    {number}")]
 
-    files = frame(spark, "report_files", [{"doc_id": "a.pdf", "file_bytes": pdf.pdf([page(n) for n in (1, 2, 3)])}])
+    pdfs = frame(spark, "report_files", [{"doc_id": "a.pdf", "file_bytes": pdf.pdf([page(n) for n in (1, 2, 3)])}])
     repair = RepairOptions(header="first", merge_wrapped_rows=False)
     options = ExportOptions(decoder="text", pages="2-3", repair=repair, merge_across_pages=True)
 
-    run = export_documents(files, str(tmp_path), options, NOON)
+    run = export_documents(pdfs, str(tmp_path), options, NOON)
 
     assert run.folder == f"{tmp_path}/outputs_20250301_120000"
     assert dict(rows_of(with_text(run.manifest, run.folder).select("file_name", "csv_text"))) == {
@@ -58,7 +65,7 @@ def test_export_options_reach_decoding_repair_and_stitching(spark, tmp_path):
         "a_combined.csv": "table,page,row_number,col_1,col_2\n1,2,1,p,2\n1,3,1,p,3\n",
     }
     with pytest.raises(FileExistsError):
-        export_documents(files, str(tmp_path), options, NOON)
+        export_documents(pdfs, str(tmp_path), options, NOON)
 
 
 def test_a_resumed_export_equals_one_that_never_stopped(spark, awkward, tmp_path, monkeypatch):
@@ -84,6 +91,67 @@ def test_a_resumed_export_equals_one_that_never_stopped(spark, awkward, tmp_path
     assert snapshot(tmp_path) == complete
 
 
+def test_a_killed_export_leaves_nothing_unfinished_in_its_run_folder(spark, awkward, tmp_path, monkeypatch):
+    export = ResumableExport(spark, f"{tmp_path}/run")
+    # Like a killed process, this start has written the pieces of long files and never gets to tidy up.
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Folder, "temporary_subfolder", lambda _: nullcontext(f"_scratch-{uuid4().hex}"))
+        patch.setattr(files, "_assemble", fail)
+        export.run(fragments(spark, awkward.folder), waves=1)
+    left_behind = {path: stat for path, stat in snapshot(tmp_path).items() if path.startswith("_scratch-")}
+
+    export.run(fragments(spark, awkward.folder), waves=1)
+
+    on_disk = [path for path in snapshot(tmp_path / "run") if not path.startswith("finished/")]
+    assert_rows(export.finished_files().select("path"), zip(on_disk))
+    written = with_text(export.finished_files(), f"{tmp_path}/run")
+    assert_rows(written.select(FILE_COLUMNS), exported_files(awkward.documents))
+    assert left_behind and left_behind.items() <= snapshot(tmp_path).items()
+
+
+def test_a_flat_export_sets_apart_only_clashing_and_overlong_names(spark, corpus, tmp_path):
+    rows = rows_of(exports.export_flat_folder(spark, corpus.folder, str(tmp_path)))
+
+    expected = list(exported_files(corpus.documents))
+    claims = Counter(name for _, name, *_ in expected)
+    at_top = {name: count == 1 and len(name.encode()) <= 255 for name, count in claims.items()}
+    assert max(claims.values()) > 1 and max(map(len, claims)) > 255
+    assert_same([(*row[:3], *row[4:6]) for row in rows], [(*row[:2], at_top[row[1]], *row[3:]) for row in expected])
+    (run_folder,) = tmp_path.iterdir()
+    assert {row[6] for row in rows} == {run_folder.name} and re.fullmatch(r"outputs_\d{8}_\d{6}", run_folder.name)
+    on_disk = [path for path in snapshot(run_folder) if not path.startswith(("manifest/", "quarantine/"))]
+    assert sorted(row[3] for row in rows) == sorted(on_disk)
+    assert all((path == name) == top and path.replace("/", "").endswith(name) for _, name, top, path, *_ in rows)
+
+
+def test_the_raw_and_the_light_job_take_a_folder_to_one_table(spark, tmp_path):
+    wrapped = [*pdf.ruled_table([["Net", ""], ["7 _", "x"]]), pdf.text(55, 69, "Win", size=4)]
+    pages = [wrapped + pdf.ruled_table([["Header", "only"]], top=300)]
+    drop = write_files(tmp_path / "drop", {"x/a.pdf": pdf.pdf(pages), "bad.pdf": b"?", "note.txt": b"?"})
+
+    raw = extract_raw_records(spark, drop, f"{tmp_path}/raw")
+    light = extract_clean_records(spark, drop, f"{tmp_path}/light", inventory=raw.records)
+
+    assert_rows(raw.records, [("x/a.pdf", 1, 0, 1, ["Net\nWin", ""], ["7 _", "x"])])
+    assert_rows(spark.read.parquet(f"{tmp_path}/light/records"), [("x/a.pdf", 1, 1, 1, ["Net Win", ""], ["7 _", "x"])])
+    assert_rows(raw.quarantine, [("bad.pdf", "not_pdf")])
+    assert raw.n_tables == 2 and light.quarantine.isEmpty()
+
+
+def test_gaming_facts_go_on_over_headerless_pages_and_replace_the_earlier_ones(spark, tmp_path):
+    header = ["Game Theme", "Coin-In", "Coin-Out"]
+    first = [header, ["Keno", "10", "4"], ["Aft Salon", None, None]]
+    second = [["7", "1", "1"], ["Big  WHEEL", "$1,000.50", "(2)"], header, ["Bingo", "n/a", "1"], ["Total", "9", "9"]]
+
+    for number, tables in enumerate([[fragment(first, doc_id="old.pdf")], [fragment(first), fragment(second, 2)]]):
+        data = write_corpus(tmp_path / str(number), raw_tables=tables)
+        reissues.publish_gaming_facts(spark, data, str(tmp_path), "facts")
+
+    facts = spark.table("facts").select("page", "section", "theme", "net_win")
+    assert_rows(facts, [(1, None, "keno", 6), (2, "Aft Salon", "7", 0), (2, "Aft Salon", "big wheel", 1002.5)])
+    assert_rows(spark.table("facts_quarantine").select("reason", "cells"), [("no_coin_in", second[3])])
+
+
 def test_reissues_merge_to_one_result_despite_order_repeats_and_a_crash(spark, awkward, tmp_path, monkeypatch):
     newest_first = sorted(awkward.table("report_reissues"), key=lambda row: row["issued_at"], reverse=True)
     newer, older = (frame(spark, "report_reissues", rows) for rows in (newest_first[:45], newest_first[35:]))

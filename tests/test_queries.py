@@ -23,8 +23,7 @@ OPEN_ENDED = {
     "approx_amount_quantiles",
     "approx_column_cardinality",
     "cluster_page_layouts",
-    "compare_backends",
-    "extract_with_backends",
+    "export_flat_folder",
     "frequent_titles",
     "learn_column_labels",
     "learn_header_rows",
@@ -57,24 +56,22 @@ def test_query_gives_the_expected_rows(spark, corpus, name):
         assert_same(found, run_sql(name, corpus.folder))
 
 
-@pytest.fixture
-def many_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.parametrize(
-    "name", ["title_dictionary", "repair_audit", "table_catalog", "repeated_header_rows", "link_continuations"]
-)
-def test_a_large_input_has_its_repeats_removed_after_the_work(spark, awkward, many_splits, name):
-    assert inputs.deliveries(spark, awkward.folder).count() > len(awkward.fragments)
-    assert_same(rows_of(QUERIES[name](spark, awkward.folder)), EXPECTED[name](awkward))
+def test_queries_that_remove_repeats_after_their_work_are_given_repeats(spark, corpus):
+    assert inputs.deliveries(spark, corpus.folder).count() > len(corpus.fragments)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["combine_tables", "to_named_table", "load_combined_csvs", "upsert_reissues", "cluster_page_layouts"],
+    [
+        "cluster_page_layouts",
+        "combine_tables",
+        "export_flat_folder",
+        "load_combined_csvs",
+        "match_label_synonyms",
+        "publish_gaming_facts",
+        "to_named_table",
+        "upsert_reissues",
+    ],
 )
 def test_queries_that_first_measure_their_input_accept_an_empty_one(spark, empty, name):
     assert QUERIES[name](spark, empty.folder).isEmpty()

@@ -164,3 +164,17 @@ def test_side_outputs_account_for_what_the_records_leave_out(spark, tmp_path):
     quarantine, accepted = written(records.validate_fragments, "quarantine", "accepted")
     assert_rows(quarantine, set_aside)
     assert_rows(accepted.select("page"), [(1,), (2,)])
+
+
+def test_lineage_follows_split_and_merged_rows(spark, tmp_path):
+    grid = [["No", "Name", "Sum"], ["1", "Lucky", "10 Aft Salon"], ["2", "Keno", "20"], [_, "T-900", _], ["", _, _]]
+    found = records.record_lineage(spark, write_corpus(tmp_path, raw_tables=[fragment(grid)]))
+    assert_rows(
+        found.select("row_number", "cells", "source_rows", "raw_rows"),
+        [
+            (0, grid[0], [0], grid[:1]),
+            (1, ["1", "Lucky", "10"], [1], grid[1:2]),
+            (2, ["Aft Salon", _, _], [1], grid[1:2]),
+            (3, ["2", "Keno T-900", "20"], [2, 3, 4], grid[2:]),
+        ],
+    )
