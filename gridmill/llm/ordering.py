@@ -4,9 +4,13 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmill.llm.skew import group_facts, join_groups
+from gridmill.workspace import materialize
+
 MAX_SHARDS = 50_000
 _SAMPLES_PER_SHARD = 32
 _LOWEST_KEY = -(2**63)
@@ -38,6 +42,23 @@ def running_totals(
     return ranged.join(offsets, keys).withColumns(summed).drop("key_range")
 
 
+def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` and each row's ``position``, from 0, in the order in which the table was written.
+
+    A scan mixes up the files of a sorted table, so the order is taken from their names and the rows' places in
+    them. A table that is not read from Parquet is stored first.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+        rows = table.select(*columns, origin["file_path"].alias("file"), origin["row_index"].alias("place"))
+    except AnalysisException:
+        rows = materialize(table.select(*columns))
+        rows = rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS place")
+    first = F.sum("group_size").over(Window.orderBy(F.length("file"), "file")) - F.col("group_size")
+    files = group_facts(rows, "file").withColumn("first", first)
+    return join_groups(rows, files, "file", "place").select(*columns, F.expr("first + place AS position"))
+
+
 def shard_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
     """For rows of an integer key and a size, the keys that end shards of about ``shard_bytes``, the last excepted.
 

@@ -5,13 +5,15 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridmill.llm import words
-from gridmill.llm.ordering import range_sort, running_totals, shard_bounds
+from gridmill.llm.ordering import in_stored_order, range_sort, running_totals, shard_bounds
 from gridmill.llm.skew import group_facts, join_groups
+from gridmill.workspace import materialize
 from tests.compare import assert_rows, rows_of
 from tests.llm.inputs import words_of
 
@@ -91,3 +93,9 @@ def test_shards_are_even_ordered_and_independent_of_partitioning(spark):
     assert found == sorted(found) and all(shard == partition for _, shard, partition in found)
     rows_per_shard = np.bincount([shard for _, shard, _ in found])
     assert len(rows_per_shard) == 10 and 1000 < rows_per_shard.min() and rows_per_shard.max() < 3200
+
+
+@pytest.mark.parametrize("store", [materialize, lambda rows: rows], ids=["stored", "not stored"])
+def test_the_order_of_a_sorted_table_is_recovered(spark, store):
+    rows = spark.range(900, 0, -1, numPartitions=12).withColumns({"_metadata": F.lit(1), "file": F.lit("extra")})
+    assert_rows(in_stored_order(store(rows), "id"), [(900 - i, i) for i in range(900)])
