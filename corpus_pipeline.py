@@ -5,10 +5,10 @@ back by more than a stage. Nulls, empty and long texts, repeated rows and empty
 docstring of each stage's operator says, and further columns pass unchanged through all stages but the last.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.llm import minhash, mixing, quality
+from gridmill.llm.ordering import in_stored_order
 from gridmill.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_table
 from gridmill.workspace import materialize
 
@@ -29,12 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 4096 tokens, with their token ids.
-
-    A table has no order, so rows are packed in a fixed shuffled one that keeps the repeats of a document apart.
-    """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return packed_pieces(docs.select("doc_id", "text", F.xxhash64("doc_id", copy).alias("turn")), order="turn")
+    """The pieces of all rows, with their token ids, in sequences of 4096 tokens that keep the order of the mix."""
+    return packed_pieces(in_stored_order(docs, "doc_id", "text"), order="position")
 
 
 STAGES = [
