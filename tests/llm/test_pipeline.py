@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from gridmill.llm.mixing import mix_sources
 from gridmill.workspace import materialize
 from tests.compare import rows_of
 from tests.llm.inputs import ODD_TEXTS, edited, frame, prose, words_of, write_tables
@@ -31,8 +32,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for source, weight in {"a": 1, "b": 2, None: 3}.items():
         taken = sum(len(words_of(text)) for _, text, own in mixed.elements() if own == source)
         assert abs(taken - 120 * 200 * weight / 6) < 200
-    first_pieces = [piece for piece in outputs[3] if piece[1] == 0]
-    assert Counter(piece[0] for piece in first_pieces) == Counter(doc[0] for doc in mixed.elements())
+    first_pieces = sorted((piece for piece in outputs[3] if piece[1] == 0), key=lambda piece: piece[5:7])
+    schedule = mix_sources(frame(spark, "documents", clean), (1, 2, 3)).schedule.orderBy("position")
+    assert [piece[:1] for piece in first_pieces] == rows_of(schedule.select("doc_id"))
     assert sum(piece[2] for piece in outputs[3]) == sum(piece[4] for piece in first_pieces)
 
 
