@@ -113,4 +113,6 @@ def _prune(tests: list[Threshold], statistics: Mapping[str, np.ndarray], wanted:
         covered = rows & rule.covers(statistics)
         return (wanted[covered].sum() + 1) / (covered.sum() + 2)
 
-    return max((Rule(tuple(tests[:count])) for count in range(1, len(tests) + 1)), key=precision)
+    best = max((Rule(tuple(tests[:count])) for count in range(1, len(tests) + 1)), key=precision)
+    # Of two tests of one statistic in one direction, the later is the stricter.
+    return Rule(tuple({(test.statistic, test.above): test for test in best.tests}.values()))

@@ -85,9 +85,9 @@ def text_statistics(counts: Column) -> dict[str, Column]:
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> list[Rule]:
     """Learn rules that reject the ``docs`` (``doc_id``, ``text``) which ``labels`` (``doc_id``, ``quality``) rate 0.
 
-    At most ``max_examples`` labelled documents, chosen by the hash of their id, are measured and collected. Null
-    labels and labels of unknown documents are ignored. A document counts once, as poor only if all its labels say
-    so. Without examples of both kinds there are no rules.
+    At most ``max_examples`` labelled documents, chosen by the hash of their id, are measured; those that the
+    ``BASE_RULES`` leave are collected as examples. Null labels and labels of unknown documents are ignored. A document
+    counts once, as poor only if all its labels say so. Without examples of both kinds there are no rules.
     """
     verdicts = labels.select("doc_id", (F.col("quality").cast("int") == 0).alias("poor")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.bool_and("poor").alias("poor"))
@@ -99,7 +99,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, max_examples: int
     measured = measured.groupBy("doc_id", "poor").agg(F.max("counts").alias("counts"))
     statistics = text_statistics(F.col("counts"))
     columns = [value.alias(name) for name, value in statistics.items()]
-    examples = measured.select(shuffled[0].alias("draw"), "poor", *columns).toArrow().sort_by("draw")
+    undecided = measured.where(first_matching_rule(BASE_RULES, statistics).isNull())
+    examples = undecided.select(shuffled[0].alias("draw"), "poor", *columns).toArrow().sort_by("draw")
     return learn_rules({name: examples[name].to_numpy() for name in statistics}, examples["poor"].to_numpy())
 
 
