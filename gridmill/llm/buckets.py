@@ -29,8 +29,7 @@ def distinct_items(items: DataFrame) -> DataFrame:
 def shared_buckets(items: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per ``node`` and ``place`` in its ``keys`` that another node has too, with that bucket's aggregates."""
     entries = items.select(*items.drop("keys").columns, F.posexplode("keys").alias("place", "key"))
-    buckets = group_facts(entries, "key", *aggregates).where("group_size > 1")
-    return join_groups(entries, buckets, "key", "node").drop("group_size")
+    return join_groups(entries, group_facts(entries, "key", *aggregates), "key", "node", min_size=2).drop("group_size")
 
 
 def block_of(blocks: Column | str) -> Column:

@@ -232,8 +232,8 @@ def _verify(members: DataFrame, candidates: DataFrame, settings: MinHashSettings
     """
     sized = members.join(candidates.select("node", "size"), "node")
     needed = F.greatest(F.count("*") / settings.block_texts, F.sum("size") / _BLOCK_SHINGLES)
-    groups = group_facts(sized, "pivot", F.least(F.ceil(needed), F.count("*")).alias("blocks")).where("group_size > 1")
-    placed = join_groups(members, groups, "pivot", "node").withColumn("block", block_of("blocks"))
+    groups = group_facts(sized, "pivot", F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+    placed = join_groups(members, groups, "pivot", "node", min_size=2).withColumn("block", block_of("blocks"))
     placed = materialize(placed.select("pivot", "blocks", "block", "node"))
 
     with_pivots = placed.union(placed.withColumn("node", F.col("pivot"))).distinct()

@@ -19,14 +19,18 @@ def group_facts(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("group_size"), *aggregates)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, row_id: str, how: str = "inner", min_size: int = 1
+) -> DataFrame:
     """Join ``rows`` with ``groups``, which has one row per ``key`` and the ``group_size`` of ``group_facts``.
 
     A group of more than one slice of the rows is salted by ``row_id`` into as many parts as it has slices.
-    Only the keys of such groups are broadcast, and there cannot be more of them than ``slice_count``.
+    Only the keys of such groups are broadcast, and there cannot be more of them than ``slice_count``. Groups
+    of fewer than ``min_size`` rows match nothing.
     """
     observation = Observation()
-    groups = materialize(groups.observe(observation, F.sum("group_size").alias("rows")))
+    groups = groups.observe(observation, F.sum("group_size").alias("rows"))
+    groups = materialize(groups.where(F.col("group_size") >= min_size))
     slice_rows = max((observation.get["rows"] or 0) / slice_count(rows), _SMALLEST_SLICE)
     parts = F.ceil(F.col("group_size") / slice_rows)
 

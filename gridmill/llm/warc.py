@@ -126,8 +126,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 def _revisit_notices(index: DataFrame) -> DataFrame:
     """For each page whose payload a lesser page has too, the ``original``: that page's id and URL."""
-    groups = group_facts(index, "digest", F.min(F.struct("page_id", "url")).alias("original")).where("group_size > 1")
-    copies = join_groups(index.select("page_id", "digest"), groups, "digest", "page_id")
+    groups = group_facts(index, "digest", F.min(F.struct("page_id", "url")).alias("original"))
+    copies = join_groups(index.select("page_id", "digest"), groups, "digest", "page_id", min_size=2)
     return copies.where("page_id != original.page_id").select("page_id", "digest", "original")
 
 
