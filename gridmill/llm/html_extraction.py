@@ -12,6 +12,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,10 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # Elements that may hold a whole article, as opposed to being a part of one.
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _ARTICLE_PARTS = frozenset([TEXT, "blockquote", "h1", "h2", "h3", "p", "pre"])
+
+# The share of its parent's varying text that makes a child the slot.
 _SLOT_SHARE = 0.6
+_SHARE_WITH_HEADLINE = 0.4
 
 # A template keeps this many children at either end of a long list. The page's nodes between them match nothing
 # and so count as content.
@@ -77,7 +81,8 @@ def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: flo
 
     @F.arrow_udf("int")
     def slot_of(templates: pa.Array, all_tallies: pa.Array, all_constants: pa.Array) -> pa.Array:
-        return pa.array(map(_slot_number, *(c.to_pylist() for c in (templates, all_tallies, all_constants))), pa.int32())
+        slots = map(_slot_number, templates.to_pylist(), all_tallies.to_pylist(), all_constants.to_pylist())
+        return pa.array(slots, pa.int32())
 
     return (
         hosts.join(tallies, "host")
@@ -94,7 +99,10 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         load = lru_cache(_CACHED_TEMPLATES)(_load)
         for chunk in chunks(batches, "html"):
             rows = zip(*(chunk[name].to_pylist() for name in ("html", "template", "slot", "constants")))
-            texts = [_main_text(parse_page(html), template and load(template), *wrapper) for html, template, *wrapper in rows]
+            texts = [
+                _main_text(parse_page(html), template and load(template), slot, constants)
+                for html, template, slot, constants in rows
+            ]
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     wrapped = join_groups(_with_hosts(pages), wrappers, "host", "page_id", "left").drop("host", "group_size")
@@ -103,40 +111,65 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def content_slot(root: Node, sizes: Mapping[int, int], constants: set[int]) -> Node:
-    """The node that holds the article, given each node's amount of text and the constant nodes, all by ``id``.
-
-    The search goes down into the child that is marked as the article, or else holds most of the varying text,
-    unless that would leave a heading, a paragraph or another section of the article behind.
-    """
-    varying, marked, titled = {}, {}, {}
+    """The innermost node that holds the article, given each node's amount of text and the constant nodes by ``id``."""
+    weights = {}
     for node in reversed(root.walk()):
-        key, children = id(node), [id(child) for child in node.children]
-        fixed = sum(sizes.get(child, 0) - varying[child] for child in children)
-        varying[key] = 0 if key in constants else sizes.get(key, 0) - fixed
-        marked[key] = varying[key] if node.tag in ("article", "main") else sum(marked[child] for child in children)
-        titled[key] = varying[key] > 0 and (node.tag == "h1" or any(titled[child] for child in children))
-
-    slot = root
-    while slot.tag != "article" and slot.children:
-        is_marked = any(marked[id(child)] for child in slot.children)
-        weights = marked if is_marked else varying
-        best = max(slot.children, key=lambda child: (weights[id(child)] > 0 and is_marked and titled[id(child)], weights[id(child)]))
-        others = [child for child in slot.children if child is not best and weights[id(child)]]
-        if is_marked:
-            splits_article = not titled[id(best)] and any(child.label == best.label for child in others)
-        else:
-            splits_article = varying[id(best)] < _SLOT_SHARE * varying[id(slot)] or any(
-                child.label == best.label or child.tag in _ARTICLE_PARTS or titled[id(child)] for child in others
-            )
-        if splits_article or best.tag not in _CONTAINERS or not weights[id(best)]:
+        children = [weights[id(child)] for child in node.children]
+        fixed = sum(sizes.get(id(child.node), 0) - child.varying for child in children)
+        varying = 0 if id(node) in constants else sizes.get(id(node), 0) - fixed
+        marked = varying if node.tag in ("article", "main") else sum(child.marked for child in children)
+        headline = varying if node.tag == "h1" else sum(child.headline for child in children)
+        weights[id(node)] = _Weight(node, varying, marked, headline)
+
+    slot = weights[id(root)]
+    while slot.node.tag != "article":
+        children = [weights[id(child)] for child in slot.node.children if weights[id(child)].varying]
+        inner = _marked_child(children) if any(child.marked for child in children) else _dominant_child(slot, children)
+        if not inner:
             break
-        slot = best
-    return slot
+        slot = inner
+    return slot.node
+
+
+class _Weight(NamedTuple):
+    """How much ``varying`` text a node holds, and how much of that is ``marked`` as an article or is a ``headline``."""
+
+    node: Node
+    varying: int
+    marked: int
+    headline: int
+
+
+def _marked_child(children: list[_Weight]) -> _Weight | None:
+    """The child with the marked article, unless it is just one of several alike."""
+    marked = [child for child in children if child.marked]
+    best = max(marked, key=lambda child: (child.headline > 0, child.marked))
+    return best if best.headline or sum(child.node.label == best.node.label for child in marked) == 1 else None
+
+
+def _dominant_child(parent: _Weight, children: list[_Weight]) -> _Weight | None:
+    """The child with most of the varying text, unless the headline, a paragraph or a like section lies beside it."""
+    heavy = [
+        child
+        for child in children
+        if child.node.tag in _CONTAINERS
+        and child.varying - child.headline >= parent.varying * (_SHARE_WITH_HEADLINE if child.headline else _SLOT_SHARE)
+    ]
+    best = max(heavy, key=lambda child: child.headline, default=None)
+    if not best:
+        return None
+    # Layouts are often made of nameless boxes, so among those only mere paragraphs count as alike.
+    is_box = best.node.label in ("div", "td", "tr") and best.node.children[0].label != TEXT
+    for child in children:
+        is_alike = child.node.label == best.node.label and not is_box
+        if child is not best and (child.headline or child.node.tag in _ARTICLE_PARTS or is_alike):
+            return None
+    return best
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
-    host = F.nullif(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)), F.lit(""))
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html"), host.alias("host"))
+    host = F.nullif(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)), F.lit("")).alias("host")
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html"), host)
 
 
 def _nested(node: Node) -> list:
@@ -173,7 +206,7 @@ def _skeletons(pages: DataFrame) -> DataFrame:
 
 
 def _votes(aligned: DataFrame) -> DataFrame:
-    """For each template ``node``, the summed ``size`` of the page nodes matched with it and how many are the ``same``."""
+    """For each template ``node``, the ``size`` of all page nodes matched with it and how many are the ``same``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(_CACHED_TEMPLATES)(_load)
@@ -189,7 +222,8 @@ def _votes(aligned: DataFrame) -> DataFrame:
                         tally[1] += found.digest == node.digest
             yield pa.record_batch([*zip(*tallies), *zip(*tallies.values())], names=["host", "node", "size", "same"])
 
-    return aligned.select("host", "template", "skeleton").mapInArrow(vote, "host string, node long, size long, same long")
+    pages = aligned.select("host", "template", "skeleton")
+    return pages.mapInArrow(vote, "host string, node long, size long, same long")
 
 
 def _slot_number(template: str, tallies: list[dict], constants: list[int]) -> int:
