@@ -92,7 +92,7 @@ def _statements(text: Column, is_license_file: Column) -> Column:
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The dampened frequency ``tf`` of each ``term`` of each ``passage``. Spellings of a word or version are one term."""
+    """The dampened frequency ``tf`` of each ``term`` of each ``passage``, with variant spellings made alike."""
     text = F.regexp_replace(F.regexp_replace(F.lower("passage"), r"\blicen[cs]ed?\b", "license"), r"(?<=\d)\.0\b", "")
     terms = passages.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
@@ -111,7 +111,8 @@ def _term_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -
         raise ValueError(f"there must be templates, of at most {_MAX_TEMPLATE_CHARS} characters together")
     names, texts = (F.lit(list(column)) for column in zip(*wordings))
     listed = spark.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(names, texts)).alias("template", "pair"))
-    terms = _term_frequencies(listed.select("template", "pair.*").toDF("template", "license", "passage"), "template", "license")
+    listed = listed.select("template", "pair.*").toDF("template", "license", "passage")
+    terms = _term_frequencies(listed, "template", "license")
 
     def idf(n_licenses: Column) -> Column:
         return F.ln((len(templates) + 1) / (n_licenses + 0.5))
@@ -153,7 +154,8 @@ def _nearest_declarations(rows: DataFrame) -> DataFrame:
     folders = materialize(group_facts(rows.dropna(subset="folder"), "folder"))
     prefixes = "transform(sequence(0, size(split(folder, '/'))), depth -> substring_index(folder, '/', depth))"
     lineage = folders.select("folder", F.explode(F.array_distinct(F.expr(prefixes))).alias("ancestor"))
-    found = join_groups(lineage, group_facts(lineage, "ancestor").join(declared, "ancestor", "left"), "ancestor", "folder")
+    ancestors = group_facts(lineage, "ancestor").join(declared, "ancestor", "left")
+    found = join_groups(lineage, ancestors, "ancestor", "folder")
     deepest = F.max_by(F.struct("ancestor", "named", "similarity"), F.length("ancestor")).alias("nearest")
     return folders.join(found.dropna(subset="named").groupBy("folder").agg(deepest), "folder", "left")
 

@@ -72,8 +72,8 @@ def shard_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
     if shards <= 1:
         return np.empty(0, np.int64)
     chance = F.col("size") * (_SAMPLES_PER_SHARD * shards / total)
-    sample = sizes.where(uniform("key") < chance).groupBy("key").agg(F.sum(F.greatest(chance, F.lit(1))).alias("weight"))
-    sample = sample.dropna().toArrow().sort_by("key")
+    weight = F.sum(F.greatest(chance, F.lit(1))).alias("weight")
+    sample = sizes.where(uniform("key") < chance).groupBy("key").agg(weight).dropna().toArrow().sort_by("key")
     if not len(sample):
         return np.empty(0, np.int64)
     reached = np.cumsum(sample["weight"].to_numpy())

@@ -105,7 +105,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, max_examples: int
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the rule it is ``rejected_by``.
+    """For every row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``rejected_by``.
 
     A null or empty text has no words and fails the ``BASE_RULES``. Texts of any length are measured whole, a
     statistic equal to a threshold passes it, repeated rows and rows without a ``doc_id`` are judged like any

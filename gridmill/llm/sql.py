@@ -50,9 +50,9 @@ WITH payloads AS (
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes,
-       array_to_string(
-           list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[5 * i + 1 : 5 * i + 5])::INT + 1]), ''
-       ) AS payload_digest,
+       array_to_string(list_transform(
+           range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[5 * i + 1 : 5 * i + 5])::INT + 1]
+       ), '') AS payload_digest,
        if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
 FROM payloads
 """

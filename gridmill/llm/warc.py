@@ -118,7 +118,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
     records = materialize(records)
     revisits = records.where("record_type = 'revisit'").select("page_id", "url", "payload_digest")
     responses = records.where("record_type = 'response'")
-    payloads = group_facts(revisits, "payload_digest").join(responses.select("payload_digest", "payload"), "payload_digest")
+    payloads = responses.select("payload_digest", "payload")
+    payloads = group_facts(revisits, "payload_digest").join(payloads, "payload_digest")
     columns = ("page_id", "url", "string(payload) AS html")
     resolved = join_groups(revisits, payloads, "payload_digest", "page_id")
     return responses.selectExpr(*columns).union(resolved.selectExpr(*columns))

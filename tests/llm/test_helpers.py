@@ -80,7 +80,8 @@ def test_running_totals_carry_over_ranges_within_each_group(spark):
 
     found = running_totals(rows, ["g"], F.floor(F.col("i") / 30), ["i"], {"total": F.col("value")})
 
-    assert_rows(found.select("i", "total"), [row for g in (0, 1) for row in zip(range(g, 200, 2), accumulate(values[g::2]))])
+    expected = [row for g in (0, 1) for row in zip(range(g, 200, 2), accumulate(values[g::2]))]
+    assert_rows(found.select("i", "total"), expected)
 
 
 def test_shards_are_even_ordered_and_independent_of_partitioning(spark):

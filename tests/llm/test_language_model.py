@@ -47,7 +47,8 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths(hmm):
 
 
 def test_a_step_sums_the_counts_of_all_partitions(spark, hmm):
-    sequences = spark.createDataFrame([(np.array(symbols, SYMBOL).tobytes(),) for symbols in SEQUENCES * 40], "symbols binary")
+    packed = [(np.array(symbols, SYMBOL).tobytes(),) for symbols in SEQUENCES * 40]
+    sequences = spark.createDataFrame(packed, "symbols binary")
 
     stepped = baum_welch_step(sequences.repartition(7), hmm)
 
@@ -86,7 +87,8 @@ def test_on_the_sample_the_baseline_matches_its_sql_and_is_beaten_on_held_out_te
     held_out = [zlib.crc32(str(doc[0]).encode()) % 10 == 0 for doc in documents]
     table = arrow_table("documents", documents).append_column("held_out", pa.array(held_out))
     assert [row[1] for row in found] == held_out
-    assert np.allclose([(row[0], *row[2:6]) for row in found], sorted(run_sql(sql.UNIGRAM_SCORES, documents=table)), 1e-9)
+    expected = sorted(run_sql(sql.UNIGRAM_SCORES, documents=table))
+    assert np.allclose([(row[0], *row[2:6]) for row in found], expected, rtol=1e-9)
     gains = [(score - base) / n_tokens for _, unseen, n_tokens, _, _, base, score in found if unseen]
     assert np.median(gains) > 0.15 and np.mean(np.array(gains) > 0) > 0.9
 

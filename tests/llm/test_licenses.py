@@ -65,16 +65,16 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_by_name(spark):
     texts = ["red license fox fox cub", "license fox"]
 
     def unit(text):
-        users = Counter({"license": 2, "fox": 2})
-        weights = {t: (1 + math.log(n)) * math.log(3 / (max(users[t], 1) + 0.5)) for t, n in Counter(text.split()).items()}
+        users, counts = {"license": 2, "fox": 2}, Counter(text.split())
+        weights = {term: (1 + math.log(n)) * math.log(3 / (users.get(term, 1) + 0.5)) for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def cosine(text, name):
         return sum(weight * unit(*templates[name]).get(term, 0) for term, weight in unit(text).items())
 
     files = frame(spark, "files", [(i, "f", text) for i, text in enumerate(texts)])
-    found = sorted(rows_of(scan_licenses(files, templates, min_similarity=0.01).select("doc_id", "license", "similarity")))
-    assert found == [(i, name, pytest.approx(cosine(texts[i], name))) for i, name in enumerate("ba")]
+    found = scan_licenses(files, templates, min_similarity=0.01).select("doc_id", "license", "similarity")
+    assert sorted(rows_of(found)) == [(i, name, pytest.approx(cosine(texts[i], name))) for i, name in enumerate("ba")]
 
 
 def test_exactly_the_notices_in_the_sample_are_found(spark, documents):

@@ -22,7 +22,8 @@ LIMITS = {"max_file_bytes": 8000, "shard_bytes": 60_000}
 def pages():
     rng = random.Random(6)
     # The last made-up page imitates the framing of a record.
-    htmls = [*(prose(rng, 150) for _ in range(90)), *["<p>same</p>"] * 50, *ODD_TEXTS, prose(rng, 9000), "\r\n\r\nWARC/1.1\r\n"]
+    htmls = [*(prose(rng, 150) for _ in range(90)), *["<p>same</p>"] * 50, *ODD_TEXTS]
+    htmls += [prose(rng, 9000), "\r\n\r\nWARC/1.1\r\n"]
     rng.shuffle(htmls)
     return [(3 * i - 30, f"https://example.org/{i}?q=%C3%A9#top", html) for i, html in enumerate(htmls)]
 
@@ -58,7 +59,8 @@ def test_files_are_ordered_rolled_and_listed(pages, archive):
         content, (info, *records) = (folder / name).read_bytes(), records_in(folder / name)
         own = [int(headers["Page-ID"]) for headers, _ in records]
         assert info[0]["WARC-Filename"] == name and (size <= LIMITS["max_file_bytes"] or n_records == 1)
-        assert (n_records, size, checksum, first, last) == (len(own), len(content), sha256(content).hexdigest(), own[0], own[-1])
+        assert (n_records, first, last) == (len(own), own[0], own[-1])
+        assert (size, checksum) == (len(content), sha256(content).hexdigest())
         ids += own
     assert ids == [page[0] for page in pages]
 
@@ -78,7 +80,7 @@ def test_records_carry_their_lengths_digests_and_references(archive):
             assert original["WARC-Target-URI"] == headers["WARC-Refers-To-Target-URI"]
 
 
-def test_a_stopped_job_commits_nothing_and_its_rerun_writes_the_same_bytes(spark, pages, archive, tmp_path, monkeypatch):
+def test_a_stopped_job_commits_nothing_and_is_redone_byte_for_byte(spark, pages, archive, tmp_path, monkeypatch):
     def stop_before_the_commit(manifest, path):
         manifest.collect()
         raise RuntimeError("stopped")
@@ -95,8 +97,9 @@ def test_a_stopped_job_commits_nothing_and_its_rerun_writes_the_same_bytes(spark
 
 
 def test_odd_urls_repeated_rows_and_small_payloads(spark, tmp_path):
-    rows = [(1, None, "long"), (1, None, "long"), (1, "a", "else"), (2, "x\r\ny é", "long"), (3, "", "s"), (4, "b", "s")]
-    write_warc(frame(spark, "pages", [*rows, (None, "c", "no id")]), str(tmp_path), min_revisit_bytes=2)
+    rows = [(1, None, "long"), (1, None, "long"), (1, "a", "else"), (2, "x\r\ny é", "long")]
+    rows += [(3, "", "s"), (4, "b", "s"), (None, "c", "no id")]
+    write_warc(frame(spark, "pages", rows), str(tmp_path), min_revisit_bytes=2)
 
     found = read_warc(spark, str(tmp_path)).select("page_id", "url", "refers_to", "payload_bytes")
 
@@ -105,7 +108,8 @@ def test_odd_urls_repeated_rows_and_small_payloads(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("damage", "complaint"), [((rb"first", b"First"), "damaged record"), ((rb"(?s)(?<=first\r\n\r\n).*", b""), "number of")]
+    ("damage", "complaint"),
+    [((rb"first", b"First"), "damaged record"), ((rb"(?s)(?<=first\r\n\r\n).*", b""), "number of")],
 )
 def test_a_damaged_file_fails_the_reader(spark, tmp_path, damage, complaint):
     write_warc(frame(spark, "pages", [(1, "a", "first"), (2, "b", "second")]), str(tmp_path))
