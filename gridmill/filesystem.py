@@ -114,7 +114,7 @@ class Folder:
             self._filesystem.delete_dir(self._full(name))
 
     def _claim(self, draft: str, target: str) -> None:
-        """Move a draft unless the target exists. A hard link makes that one step; other stores are asked just before."""
+        """Move a draft unless the target exists. A hard link makes that one step; other stores are asked first."""
         if self._filesystem.type_name == "local":
             os.link(draft, target)
             self._filesystem.delete_file(draft)

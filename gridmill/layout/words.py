@@ -110,9 +110,9 @@ def unruled_grid(words: Column, tolerance: float) -> Column:
 
 
 def between_rules(words: Column, rules: Column, axis: str) -> Column:
-    """The words whose centre faces a rule of ``axis`` on both sides, with the position of the nearest before as ``band``.
+    """The words whose centre faces a rule of ``axis`` on both sides.
 
-    A rule through the centre counts as before it.
+    Their ``band`` is the position of the nearest such rule before them. A rule through the centre counts as before it.
     """
     along, across = ("x", "y") if axis == "h" else ("y", "x")
 
@@ -148,7 +148,8 @@ def half_ruled_grid(banded: Column, axis: str, tolerance: float) -> Column:
 
     def with_bands(bands: Column) -> Column:
         if axis == "h":
-            return bind(_column_lefts(banded, tolerance), lambda lefts: grid(split_by(banded, bands, "band"), lefts, "x0"))
+            rows = split_by(banded, bands, "band")
+            return bind(_column_lefts(banded, tolerance), lambda lefts: grid(rows, lefts, "x0"))
         return grid(_text_rows(banded, tolerance), bands, "band")
 
     return bind(F.sort_array(F.array_distinct(banded["band"])), with_bands)

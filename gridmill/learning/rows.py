@@ -98,8 +98,8 @@ def predict_headers(examples: DataFrame, folder: str) -> DataFrame:
     """Add ``probability`` and ``predicted_header`` to ``header_examples``, by what ``learn_header_rows`` saved."""
     chosen = examples.sparkSession.read.parquet(f"{folder}/contenders").where("chosen").first()["name"]
     scored = _header_classifier(folder).apply(examples) if chosen == "model" else examples
-    probability = _HEADER_CONTENDERS[chosen]
-    return scored.selectExpr(*examples.columns, f"{probability} AS probability", "probability >= 0.5 AS predicted_header")
+    probability = f"{_HEADER_CONTENDERS[chosen]} AS probability"
+    return scored.selectExpr(*examples.columns, probability, "probability >= 0.5 AS predicted_header")
 
 
 def _header_classifier(folder: str) -> Classifier:

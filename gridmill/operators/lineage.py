@@ -20,9 +20,8 @@ def record_lineage(fragments: DataFrame) -> DataFrame:
     into it, in rising order, and ``raw_rows`` are those rows verbatim. The positions travel beside the grid through
     the same expressions that repair it, so nothing is joined or shuffled.
     """
-    grids = clean_cells(
-        fragments.selectExpr(*FRAGMENT_KEY, "cell_rows AS raw", "cell_rows", "transform(cell_rows, (_, i) -> i) AS sources")
-    )
+    positions = F.transform("cell_rows", lambda _, i: i)
+    grids = clean_cells(fragments.withColumns({"raw": F.col("cell_rows"), "sources": positions}))
     for pieces in (
         splitting.blank_run_pieces(RepairOptions.min_blank_run),
         splitting.embedded_title_pieces(),

@@ -36,9 +36,9 @@ def export_flat_folder(
     contested = parts.groupBy("file_name").agg(F.expr("min(doc_id) != max(doc_id) AS clashes")).where("clashes")
     clashing = materialize(parts.select(piece).join(contested.hint("rebalance"), "file_name"))
     fits = (F.octet_length("file_name") <= LONGEST_NAME) & ~F.col("file_name").contains("\0")
-    placed = parts.join(clashing, piece, "left").withColumn("at_top", fits & F.isnull("clashes")).drop("slot", "clashes")
+    placed = parts.join(clashing, piece, "left").withColumn("at_top", fits & F.isnull("clashes"))
 
     path = F.when(F.col("at_top"), F.col("file_name")).otherwise(F.concat(F.lit(f"{SET_APART}/"), document_path()))
-    manifest = write_files(placed, folder, path, drafts_beside=True)
+    manifest = write_files(placed.drop("slot", "clashes"), folder, path, drafts_beside=True)
     quarantine = write_table(rejected_rows(raw_tables), f"{folder}/quarantine")
     return ExportRun(folder, write_table(manifest, f"{folder}/manifest"), quarantine)

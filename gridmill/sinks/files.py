@@ -56,7 +56,8 @@ def document_path() -> Column:
     name = F.replace("file_name", F.lit("\0"), F.lit("_"))
     overhang = F.length(name) % _NAME_PART
     starts = F.sequence(overhang + 1, F.length(name), F.lit(_NAME_PART))
-    spelt_out = F.concat_ws("/", F.left(name, overhang), F.transform(starts, lambda i: F.substring(name, i, _NAME_PART)))
+    whole_parts = F.transform(starts, lambda start: F.substring(name, start, _NAME_PART))
+    spelt_out = F.concat_ws("/", F.left(name, overhang), whole_parts)
     below = F.when(F.octet_length(name) > LONGEST_NAME, spelt_out).otherwise(F.concat(F.lit("/"), name))
     return F.concat(F.substring(digest, 1, 3), F.lit("/"), F.substring(digest, 4, 29), below)
 

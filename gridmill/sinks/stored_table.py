@@ -94,9 +94,8 @@ class StoredTable:
         self._commit(state | {"rows": state["rows"] + rewritten})
 
     def _rows(self, state: dict, buckets: Collection[int]) -> DataFrame:
-        live, replaced = ([part for part in state[kind] if _bucket_of(part) in buckets] for kind in ("rows", "replaced"))
-        rows = self._scan(live)
-        if replaced:
+        rows = self._scan([part for part in state["rows"] if _bucket_of(part) in buckets])
+        if replaced := [part for part in state["replaced"] if _bucket_of(part) in buckets]:
             latest = self._scan(replaced).groupBy(self._key).agg(F.max("_commit").alias("_replaced"))
             if self._salt is None:
                 rows = rows.join(latest, self._key, "left")

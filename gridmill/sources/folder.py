@@ -63,7 +63,7 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_file(folder: Folder, path: Column | str) -> Column:
-    """The ``file_bytes`` at a relative path, or else as ``read_error`` that it has ``vanished`` or is ``unreadable``."""
+    """The ``file_bytes`` at a relative path, or else the ``read_error`` ``vanished`` or ``unreadable``."""
     outcome_type = pa.struct([("file_bytes", pa.binary()), ("read_error", pa.string())])
 
     def outcome(name: str) -> tuple[bytes | None, str | None]:

@@ -132,7 +132,8 @@ class Page:
             if facing and min(facing) <= across < max(facing):
                 bands.setdefault(max(pos for pos in facing if pos <= across), set()).add(word)
         ruled, kept = [bands[pos] for pos in sorted(bands)], set().union(*bands.values())
-        rows, columns = (ruled, chains(kept, lambda w: w.x0, lambda w: w.x1, 3)) if axis == "h" else (lines(kept), ruled)
+        rows = ruled if axis == "h" else lines(kept)
+        columns = ruled if axis == "v" else chains(kept, lambda w: w.x0, lambda w: w.x1, 3)
         return [[text(set(row) & set(column)) for column in columns] for row in rows]
 
     def caption_words(self, table):

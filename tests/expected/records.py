@@ -168,4 +168,5 @@ def record_lineage(corpus):
         anchors = grids.unwrapped(grids.without_twins(grids.rows_of(traced)))
         for number, (first, n_absorbed, _) in enumerate(anchors, 1 - table.has_header):
             sources = sorted({source for source, _ in traced[first : first + n_absorbed + 1]})
-            yield *fragment.key, number, [table.labels, *table.records][number], sources, [fragment.raw[i] for i in sources]
+            row = [table.labels, *table.records][number]
+            yield *fragment.key, number, row, sources, [fragment.raw[i] for i in sources]

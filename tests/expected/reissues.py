@@ -36,7 +36,8 @@ def publish_gaming_facts(corpus):
         previous = header = labels = section = None
         for fragment in sorted(fragments, key=lambda item: item.key):
             follows, table = fragment.follows(previous), fragment.table
-            header = table.labels if table.has_header else header if follows and len(labels) == len(table.labels) else None
+            fits = follows and len(labels) == len(table.labels)
+            header = table.labels if table.has_header else header if fits else None
             section = section if follows and labels == cells.fold(header or table.labels) else None
             previous, labels = fragment, cells.fold(header or table.labels)
             for number, row in enumerate(table.records, 1):

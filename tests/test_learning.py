@@ -84,7 +84,8 @@ def test_a_model_that_agrees_less_with_the_reviews_than_a_constant_is_not_used(s
 
 
 def test_quality_never_counts_a_document_that_was_trained_on(spark, tmp_path):
-    names = sorted((doc_id for (doc_id,) in held_out((f"{i}.pdf",) for i in range(40))), key=lambda n: crc32(n.encode()))
+    names = [doc_id for (doc_id,) in held_out((f"{i}.pdf",) for i in range(40))]
+    names.sort(key=lambda name: crc32(name.encode()))
     first_row = {"page": 1, "table_no": 1, "row_idx": 0, "reviewed_at": NOON}
     roles = dict(zip(names, ["title", "total"]))
     reviews = [first_row | {"review_id": i, "doc_id": name, "row_role": roles[name]} for i, name in enumerate(roles)]
