@@ -8,10 +8,13 @@ Documents are range-sorted into shards, and a task packs its shard in runs of a
 The cuts are optimal within a run, and closing a run costs less than one sequence of padding.
 """
 
+import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,8 @@ from gridmill.workspace import materialize
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 _WORDS_PER_CALL = 512
-_PROBE = "It's  one\tline,\nand 2 more."
+_PROBE = " It's  one\tline,\r\nand\x0b2\x0cmore.\n\n"
+_BREAK = re.compile(rf"{SENTENCE_END.removesuffix('$')}(?= )|\n+")
 
 
 @dataclass(frozen=True)
@@ -70,8 +74,8 @@ def pack_documents(
     integers, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Sequence ids rise with the order
     but have gaps. The result depends only on the rows and the arguments.
 
-    ``tokenizer_file`` is a file of the ``tokenizers`` library whose tokenizer drops white space, so that each
-    distinct word needs encoding only once. It is read on the machine that submits the job.
+    ``tokenizer_file`` is a file of the ``tokenizers`` library, and is read on the machine that submits the job. A
+    tokenizer that drops white space is several times faster, since each distinct word needs encoding only once.
 
     A null or empty text is ``end_id`` alone, and a long one spans as many sequences as it needs. Every row is
     packed, so a repeated row is packed again. A null order comes first, ties go by ``doc_id`` and text, a null
@@ -79,9 +83,7 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_separable_words(definition)
-    encoder = per_worker(docs.sparkSession, _word_encoder, definition)
+    encoder = per_worker(docs.sparkSession, _encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     key = (F.col(order) if isinstance(order, str) else order).cast("long")
     rows = docs.select(key.alias("key"), F.col("doc_id").cast("long"), text_or_empty())
@@ -90,7 +92,7 @@ def pack_documents(
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = 0
         for run in chunks(batches, "text", run_bytes):
-            tokens, doc_offsets, sentence_ends = _token_stream(run["text"], encoder(), end_id)
+            tokens, doc_offsets, sentence_ends = _with_end_markers(encoder()(run["text"]), end_id)
             places, penalties = cut_places(doc_offsets, sentence_ends, length, costs)
             cuts = np.array(best_cuts(places.tolist(), penalties.tolist(), length))
             yield _pieces(run["doc_id"], tokens, doc_offsets, cuts, (run["shard"][0].as_py() << 32) + sequences)
@@ -99,6 +101,14 @@ def pack_documents(
     return range_sort(rows, bounds, "key", "doc_id", "text").mapInArrow(pack_shard, PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 4096) -> DataFrame:
+    """For each ``sequence_id`` of ``pack_documents``, its ``ids`` padded to ``length`` and its pieces' ``offsets``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little")))
+    return pieces.groupBy("sequence_id").agg(padded.alias("ids"), in_order["offset"].alias("offsets"))
+
+
 def cut_places(
     doc_offsets: np.ndarray, sentence_ends: np.ndarray, length: int, costs: CutCosts
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -141,37 +151,36 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> l
     return [places[index] for index in reversed(chosen)]
 
 
-def _plain_tokenizer(definition: str) -> Tokenizer:
+class _Stream(NamedTuple):
+    """The ids of some texts end to end, the offsets of the texts, and where their sentences and lines end."""
+
+    tokens: np.ndarray
+    offsets: np.ndarray
+    breaks: np.ndarray
+
+
+def _encoder(definition: str) -> Callable[[pa.Array], _Stream]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
-
-
-def _require_separable_words(definition: str) -> None:
-    tokenizer = _plain_tokenizer(definition)
     by_word = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    if by_word.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError("packing needs a tokenizer that drops the white space between words")
-
-
-def _word_encoder(definition: str) -> WordMemo:
-    tokenizer = _plain_tokenizer(definition)
+    if by_word.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        return partial(_encode_by_word, WordMemo(partial(_encode_words, tokenizer)))
+    return partial(_encode_whole, tokenizer)
 
-    def encode(words: list[str]) -> pa.Array:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return pa.ListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
 
-    return WordMemo(encode)
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> _Stream:
+    tokens, offsets, breaks = [], [0], []
+    for text in texts.to_pylist():
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        starts = [start for start, _ in encoding.offsets]
+        breaks.append(offsets[-1] + np.searchsorted(starts, [match.end() for match in _BREAK.finditer(text)]))
+        tokens.append(np.array(encoding.ids, np.uint32))
+        offsets.append(offsets[-1] + len(starts))
+    return _Stream(np.concatenate(tokens), np.array(offsets), np.concatenate(breaks))
 
 
-def _token_stream(texts: pa.Array, encode: WordMemo, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, the offsets of the documents, and where sentences and lines end."""
+def _encode_by_word(encode: WordMemo, texts: pa.Array) -> _Stream:
     lines = pc.split_pattern(texts, "\n")
     words = split_words(lines.flatten())
     encoded = encode(words.vocabulary)
@@ -180,12 +189,26 @@ def _token_stream(texts: pa.Array, encode: WordMemo, end_id: int) -> tuple[np.nd
 
     word_offsets = offsets_of(lengths)
     line_offsets = word_offsets[words.offsets]
-    text_ends = line_offsets[np.cumsum(lines.value_lengths().to_numpy())]
     closing = as_numpy(pc.match_substring_regex(words.vocabulary, SENTENCE_END))[words.ids]
-    breaks = np.concatenate([word_offsets[1:][closing], line_offsets])
+    text_offsets = line_offsets[offsets_of(lines.value_lengths().to_numpy())]
+    return _Stream(tokens, text_offsets, np.concatenate([word_offsets[1:][closing], line_offsets]))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    ids, counts = [], np.zeros(len(words), np.int64)
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+    return pa.ListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
+
 
-    doc_offsets = np.append(0, text_ends + np.arange(1, len(texts) + 1))
-    return np.insert(tokens, text_ends, end_id), doc_offsets, breaks + np.searchsorted(text_ends, breaks)
+def _with_end_markers(stream: _Stream, end_id: int) -> _Stream:
+    tokens, offsets, breaks = stream
+    ends = offsets[1:]
+    moved = breaks + np.searchsorted(ends, breaks)
+    return _Stream(np.insert(tokens, ends, end_id), offsets + np.arange(len(offsets)), moved)
 
 
 def _pieces(

@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate
 
 import numpy as np
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gridmill.llm import queries
-from gridmill.llm.packing import CutCosts, best_cuts, pack_documents
+from gridmill.llm.packing import CutCosts, assemble_sequences, best_cuts, pack_documents
 from tests.compare import rows_of
 from tests.llm.inputs import ODD_TEXTS, frame, prose
 
@@ -105,6 +105,17 @@ def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(frame(spark, "documents", []), vocabulary, 2).isEmpty()
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="white space"):
-        pack_documents(frame(spark, "documents", []), queries.tokenizer_file("byte_bpe_50k.json"), 2)
+def test_sequences_of_a_tokenizer_that_keeps_white_space_decode_to_whole_sentences(spark):
+    file, end = queries.tokenizer_file("byte_bpe_50k.json"), 50256
+    docs = frame(spark, "documents", [(1, "One  two three. Four five\nsix seven eight nine."), (2, None), (3, "Ten")])
+
+    sequences = assemble_sequences(pack_documents(docs, file, end, length=7), pad_id=0, length=7)
+
+    decode = partial(Tokenizer.from_file(file).decode, skip_special_tokens=False)
+    found = [(decode(np.frombuffer(ids, "<u4").tolist()), offsets) for _, ids, offsets in sorted(rows_of(sequences))]
+    assert [(text.replace("<|endoftext|>", "$"), offsets) for text, offsets in found] == [
+        ("One  two three.!!", [0]),
+        (" Four five\n!!!!", [0]),
+        ("six seven eight nine.$$", [0, 6]),
+        ("Ten$!!!!!", [0]),
+    ]
