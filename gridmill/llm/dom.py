@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No character has such a number, and Python refuses to convert the longest ones.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Deeper elements are flattened into their ancestor, as browsers do; their text stays.
 _MAX_DEPTH = 128
@@ -132,7 +134,7 @@ class _TreeBuilder:
         self._run, self._link_size, self._in_link = [], 0, False
 
     def add_text(self, markup: str) -> None:
-        self._run.append(unescape(markup))
+        self._run.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", markup)))
         if self._in_link:
             self._link_size += len(self._run[-1])
 

@@ -226,10 +226,20 @@ def _votes(aligned: DataFrame) -> DataFrame:
     return pages.mapInArrow(vote, "host string, node long, size long, same long")
 
 
+def _boilerplate(template: list[Node], constants: list[int]) -> list[Node]:
+    """The constant nodes, but for those of an article whose headline is constant: its pages are edits of one text."""
+    fixed = {id(template[number]): template[number] for number in constants}
+    for article in (node.walk() for node in template if fixed and node.tag == "article"):
+        if any(node.tag == "h1" and id(node) in fixed for node in article):
+            for node in article:
+                fixed.pop(id(node), None)
+    return list(fixed.values())
+
+
 def _slot_number(template: str, tallies: list[dict], constants: list[int]) -> int:
     nodes = _load(template)
     sizes = {id(nodes[tally["node"]]): tally["size"] for tally in tallies}
-    slot = content_slot(nodes[0], sizes, {id(nodes[number]) for number in constants})
+    slot = content_slot(nodes[0], sizes, set(map(id, _boilerplate(nodes, constants))))
     return next(number for number, node in enumerate(nodes) if node is slot)
 
 
@@ -238,7 +248,7 @@ def _main_text(page: Node, template: list[Node] | None, slot: int | None, consta
     if template:
         matched = {id(node): found for node, found in match_trees(template[0], page)}
         content = matched.get(id(template[slot]))
-        pairs = ((template[number], matched.get(id(template[number]))) for number in constants)
+        pairs = ((node, matched.get(id(node))) for node in _boilerplate(template, constants))
         fixed = {id(found) for node, found in pairs if found and found.digest == node.digest}
     content = content or content_slot(page, {id(node): node.size for node in page.walk()}, fixed)
     return "\n\n".join(_blocks(content, fixed, in_article=content.tag == "article"))
