@@ -13,6 +13,8 @@ from gridmill.analysis.components import connected_components
 from gridmill.llm.skew import group_facts, join_groups
 from gridmill.workspace import materialize
 
+_BITMAP_WORDS = 1 << 21
+
 
 def mix_bits(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of the SplitMix64 generator."""
@@ -32,6 +34,19 @@ def shared_buckets(items: DataFrame, *aggregates: Column) -> DataFrame:
     return join_groups(entries, group_facts(entries, "key", *aggregates), "key", "node", min_size=2).drop("group_size")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is ``wanted``, and a few more, without shuffling them.
+
+    A bitmap of fixed size over the nodes' hashes is broadcast. With very many wanted nodes it fills up and merely
+    stops saving anything.
+    """
+    slot = F.xxhash64("node")
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(_BITMAP_WORDS)), F.pmod(slot, F.lit(64)).cast("int")
+    set_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    bitmap = wanted.groupBy(word.alias("word")).agg(set_bits)
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "semi")
+
+
 def block_of(blocks: Column | str) -> Column:
     """Which of so many blocks a ``node`` belongs to."""
     return F.pmod(F.xxhash64("node"), blocks)

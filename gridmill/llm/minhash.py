@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gridmill.llm.buckets import block_of, component_roots, distinct_items, mix_bits, shared_buckets, with_components
+from gridmill.llm.buckets import (
+    block_of,
+    component_roots,
+    distinct_items,
+    mix_bits,
+    possibly_among,
+    shared_buckets,
+    with_components,
+)
 from gridmill.llm.skew import group_facts, join_groups
 from gridmill.llm.words import as_numpy, chunks, number_rows, offsets_of, split_words, text_or_empty
 from gridmill.workspace import materialize, materialize_counting
@@ -149,7 +157,8 @@ def _classify(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     banded = sketches.join(distinct, "node", "semi").select("node", "keys")
     members = materialize(shared_buckets(banded, F.min("node").alias("pivot")).select("pivot", "node").distinct())
     wanted = items.join(members.select("node").distinct(), "node", "semi").select("node", "digest", "size")
-    candidates = materialize(texts.join(wanted, ["node", "digest"]).dropDuplicates(["node", "digest"]).drop("digest"))
+    candidates = possibly_among(texts, members).join(wanted, ["node", "digest"])
+    candidates = materialize(candidates.dropDuplicates(["node", "digest"]).drop("digest"))
 
     links = _verify(_thin_crowds(members, candidates, settings), candidates, settings)
     return with_components(items, distinct, links)
