@@ -23,9 +23,10 @@ def mix_bits(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """One row per ``fingerprint`` of ``items``, with the least ``node`` that has it and their number."""
-    return materialize(group_facts(items.dropna(subset="fingerprint"), "fingerprint", F.min("node").alias("node")))
+def distinct_items(items: DataFrame, *shared: str) -> DataFrame:
+    """One row per ``fingerprint``, with the number of its items, their least ``node`` and their ``shared`` columns."""
+    values = (F.min("node").alias("node"), *(F.first(name).alias(name) for name in shared))
+    return materialize(group_facts(items.dropna(subset="fingerprint"), "fingerprint", *values))
 
 
 def shared_buckets(items: DataFrame, *aggregates: Column) -> DataFrame:

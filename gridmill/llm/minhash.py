@@ -150,18 +150,18 @@ def _texts(docs: DataFrame, *more) -> DataFrame:
 def _classify(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = _texts(docs, text_or_empty())
     sketches = _sketch(texts, settings).groupBy("node").agg(F.max(F.struct("digest", "size", "keys")).alias("sketch"))
-    sketches = materialize(sketches.select("node", "sketch.*"))
-    items = sketches.drop("keys").withColumn("fingerprint", F.when(F.col("size") > 0, F.col("digest")))
-    distinct = distinct_items(items)
+    items = materialize(sketches.select("node", "sketch.*"))
+    items = items.withColumn("fingerprint", F.when(F.col("size") > 0, F.col("digest")))
+    distinct = distinct_items(items, "keys")
 
-    banded = sketches.join(distinct, "node", "semi").select("node", "keys")
-    members = materialize(shared_buckets(banded, F.min("node").alias("pivot")).select("pivot", "node").distinct())
+    entries = shared_buckets(distinct.select("node", "keys"), F.min("node").alias("pivot"))
+    members = materialize(entries.select("pivot", "node").distinct())
     wanted = items.join(members.select("node").distinct(), "node", "semi").select("node", "digest", "size")
     candidates = possibly_among(texts, members).join(wanted, ["node", "digest"])
     candidates = materialize(candidates.dropDuplicates(["node", "digest"]).drop("digest"))
 
     links = _verify(_thin_crowds(members, candidates, settings), candidates, settings)
-    return with_components(items, distinct, links)
+    return with_components(items.drop("keys"), distinct.drop("keys"), links)
 
 
 def _sketch(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -192,7 +192,8 @@ def _thin_crowds(members: DataFrame, candidates: DataFrame, settings: MinHashSet
     if not n_crowded:
         return uncrowded
 
-    crowd = materialize(candidates.join(members.where(is_crowded).select("node").distinct(), "node", "semi"))
+    crowded = members.where(is_crowded).select("node")
+    crowd = materialize(possibly_among(candidates, crowded).join(crowded.distinct(), "node", "semi"))
     # Of many edits of one original, the most typical is linked with most of the others.
     most_typical = F.max_by("node", F.struct("typicality", "node")).alias("pivot")
     entries = shared_buckets(materialize(_rarest_shingles(crowd, settings)), most_typical, F.min("size").alias("least"))
@@ -228,7 +229,8 @@ def _rarest_shingles(crowd: DataFrame, settings: MinHashSettings) -> DataFrame:
                 rarest = np.argsort(frequency, kind="stable")[: len(hashes) * (100 - settings.percent) // 100 + 1]
                 typicality.append(float(np.log1p(frequency[rarest]).mean()))
                 keys.append(hashes[rarest].view(np.int64))
-            yield pa.record_batch({"node": chunk["node"], "size": chunk["size"], "typicality": typicality, "keys": keys})
+            columns = {"node": chunk["node"], "size": chunk["size"], "typicality": typicality, "keys": keys}
+            yield pa.record_batch(columns)
 
     return crowd.mapInArrow(choose, "node long, size long, typicality double, keys array<long>")
 
@@ -260,7 +262,7 @@ def _verify(members: DataFrame, candidates: DataFrame, settings: MinHashSettings
     hosts = join_groups(placed, visited, "pivot", "node").select(
         "pivot", "block", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "node"
     )
-    second = _link_tiles(visitors.union(hosts), candidates, settings)
+    second = _link_tiles(visitors.union(hosts), possibly_among(candidates, placed.where("blocks > 1")), settings)
     return first.select("node", "root").union(second.select("node", "root"))
 
 
