@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gridmill.functions.arrays import count_where
 from gridmill.functions.numbers import AMOUNT_TYPE, amount_value, is_amount, sum_amounts
 from gridmill.functions.titles import is_total_row
-from gridmill.operators.blocks import page_salt, salted_join
+from gridmill.operators.blocks import hash_salt, salted_join
 from gridmill.operators.fragments import labelled_cells
 from gridmill.operators.stitching import chain_tables, rows_above, stitched_records
-from gridmill.schemas import LOGICAL_TABLE_KEY, PAGE_KEY, RECORD_KEY
-from gridmill.workspace import materialize_counting
+from gridmill.schemas import LOGICAL_TABLE_KEY, RECORD_KEY
+from gridmill.workspace import materialize, materialize_counting
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
@@ -61,7 +61,7 @@ def approx_amount_quantiles(
     Every estimate is one of the label's amounts, with a rank that is off by about ``1 / accuracy`` of
     their number at most. Only one sketch per label and task is shuffled.
     """
-    amounts = amounts.selectExpr("lower(label) AS label", "amount", *PAGE_KEY)
+    amounts = amounts.selectExpr("lower(label) AS label", "amount")
     sketched = amounts.groupBy("label").agg(
         F.expr("count(*) AS n_amounts"),
         F.expr("min(amount) AS min_amount"),
@@ -84,10 +84,10 @@ def _restore_digits(summary: DataFrame, amounts: DataFrame, shares: list[float])
     """
     targets = summary.select("label", "n_amounts", F.posexplode("estimates").alias("slot", "estimate"))
     candidates = (
-        salted_join(amounts, targets, ["label"], page_salt())
+        salted_join(materialize(amounts.groupBy("label", "amount").count()), targets, ["label"], hash_salt("amount"))
         .where("double(amount) <= estimate")
         .groupBy("label", "slot", "n_amounts", F.expr("if(double(amount) = estimate, amount, NULL) AS amount"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     rank = F.sum("count").over(Window.partitionBy("label", "slot").orderBy("amount"))
     chosen = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmill.analysis.components import connected_components
 from gridmill.functions.labels import is_positional, lower_labels
-from gridmill.operators.blocks import page_salt, salted_join
+from gridmill.operators.blocks import hash_salt, salted_join
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.workspace import materialize
 
@@ -75,6 +75,6 @@ def schema_families(outlines: DataFrame, min_labels: int = MIN_FAMILY_LABELS) ->
     families = (
         placed.groupBy("family").agg(F.min("first").alias("head"), F.count("*").alias("n_sets")).hint("rebalance")
     )
-    return salted_join(members, placed.join(families, "family"), ["label_set"], page_salt()).selectExpr(
+    return salted_join(members, placed.join(families, "family"), ["label_set"], hash_salt(*FRAGMENT_KEY)).selectExpr(
         *FRAGMENT_KEY, *(f"head.{name} AS family_{name}" for name in FRAGMENT_KEY), "n_sets"
     )

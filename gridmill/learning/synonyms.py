@@ -14,7 +14,7 @@ from gridmill.functions.arrays import bind, flat_map, record, runs
 from gridmill.functions.labels import is_positional
 from gridmill.functions.numbers import is_amount
 from gridmill.functions.text import normalize_space
-from gridmill.operators.blocks import join_by_document, salted_join
+from gridmill.operators.blocks import hash_salt, join_by_document, salted_join
 from gridmill.operators.fragments import column_values
 from gridmill.schemas import PAGE_KEY
 from gridmill.workspace import materialize
@@ -157,7 +157,7 @@ def _profiles(columns: DataFrame) -> DataFrame:
     )
     counts = materialize(features.groupBy(features.columns).count())
     totals = counts.groupBy(*_LABEL, "aspect").agg(F.sum("count").alias("total"))
-    shares = salted_join(counts, totals, [*_LABEL, "aspect"], _salt("feature"))
+    shares = salted_join(counts, totals, [*_LABEL, "aspect"], hash_salt("feature"))
     return materialize(shares.selectExpr(*features.columns, "count / total AS share"))
 
 
@@ -176,7 +176,7 @@ def _candidates(columns: DataFrame, labels: DataFrame, rivals: int) -> DataFrame
         & (F.size(F.array_except(own, others)) > 0)
         & (F.size(F.array_except(others, own)) > 0)
     )
-    pairs = salted_join(placed, leaders, setting, _salt("label")).where(
+    pairs = salted_join(placed, leaders, setting, hash_salt("label")).where(
         "match < usage AND (match.senders < -1 OR match.sole != usage.sole)"
     )
     return materialize(pairs.select(*_PAIR, "usage", "match").distinct().where(~set_apart))
@@ -185,16 +185,12 @@ def _candidates(columns: DataFrame, labels: DataFrame, rivals: int) -> DataFrame
 def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the ``similarity`` of labels that are never printed side by side, from Bhattacharyya coefficients."""
     side_by_side = profiles.where("aspect = 'beside'").selectExpr(*_LABEL, "feature AS other")
-    own = materialize(salted_join(profiles, pairs.join(side_by_side, _PAIR, "anti"), _LABEL, _salt("feature")))
+    own = materialize(salted_join(profiles, pairs.join(side_by_side, _PAIR, "anti"), _LABEL, hash_salt("feature")))
     theirs = profiles.withColumnsRenamed({"label": "other", "share": "other_share"})
     overlaps = (F.expr(f"sum(if(aspect = '{name}', sqrt(share * other_share), 0))").alias(name) for name in _ASPECTS)
     return (
-        salted_join(own, theirs, ["series", "other", "aspect", "feature"], _salt("label"))
+        salted_join(own, theirs, ["series", "other", "aspect", "feature"], hash_salt("label"))
         .groupBy("usage", "match")
         .agg(*overlaps)
         .withColumn("similarity", F.expr(f"round({_SIMILARITY}, 6)"))
     )
-
-
-def _salt(column: str) -> Column:
-    return F.pmod(F.hash(column), F.lit(256))

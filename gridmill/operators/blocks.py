@@ -17,7 +17,7 @@ PAGES_PER_BLOCK = 256
 BLOCK_KEY = ["doc_id", "block"]
 
 _ORDER = ["page", "table_no"]
-_SALTS = 4096
+_SALTS = 1024
 
 
 def page_block(page: str = "page") -> Column:
@@ -25,9 +25,9 @@ def page_block(page: str = "page") -> Column:
     return F.expr(f"coalesce(floor(({page}) / {PAGES_PER_BLOCK}), 0)")
 
 
-def page_salt() -> Column:
-    """One of ``_SALTS`` values by document and page, for a key that is common across documents."""
-    return F.pmod(F.xxhash64("doc_id", "page"), F.lit(_SALTS))
+def hash_salt(*columns: str) -> Column:
+    """One of ``_SALTS`` values by the hash of some columns, for a key that is common across documents."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
 
 
 def per_block(per_document: DataFrame, pages: DataFrame, key: str = "doc_id") -> DataFrame:
