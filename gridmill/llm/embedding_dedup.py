@@ -5,25 +5,30 @@ signed axis nearest to it. A table's key joins several hashes, and a vector also
 missed most narrowly. See Andoni et al., *Practical and Optimal LSH for Angular Distance* (2015).
 
 Equal vectors are hashed and compared once. Large neighbourhoods are cut into blocks and every pair of
-blocks is one unit of work, so nothing is capped and no task holds more than two blocks.
+blocks is one unit of work, so nothing is capped and no task holds more than two blocks. Vectors within
+half the linking angle of one centre form a *core*: by the triangle inequality they are all linked, so a
+large group of near copies is counted without comparing its pairs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.llm.buckets import block_of, component_roots, distinct_items, mix_bits, shared_buckets, with_components
 from gridmill.llm.skew import group_facts, join_groups
+from gridmill.llm.words import as_numpy
 from gridmill.workspace import materialize
 
 _ROTATION_ROUNDS = 3
 # Shorter vectors are padded to this length, where the rotations mix well.
 _LEAST_DIMENSIONS = 64
 _COMPONENTS_AT_ONCE = 1 << 16
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class CrossPolytopeSettings:
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: CrossPolytopeSettings = CrossPolytopeSettings()) -> DataFrame:
-    """For each ``vec_id`` of ``vectors`` (``vec_id``, ``embedding``, ``label``): ``n_links``, ``component_id``, ``kept``.
+    """For each ``vec_id``, given its ``embedding`` and ``label``: ``n_links``, ``component_id`` and ``kept``.
 
     Only vectors of equal label and length are compared, in double precision. ``n_links`` counts the other vectors
     linked directly, ``component_id`` is the least ``vec_id`` that links reach, and that vector is the one ``kept``.
@@ -68,7 +73,9 @@ def near_duplicate_vectors(vectors: DataFrame, settings: CrossPolytopeSettings =
 
     originals = items.drop("fingerprint").join(distinct.selectExpr("node", "group_size AS copies"), "node")
     entries = shared_buckets(materialize(_hash(originals, settings)), F.min("node").alias("pivot"))
-    found = materialize(_verify(materialize(entries.select("pivot", "node").distinct()), originals, settings))
+    members = materialize(entries.select("pivot", "node").distinct())
+    candidates = materialize(_with_cores(members, originals, settings))
+    found = materialize(_verify(members, candidates, settings).unionByName(_links_within_cores(candidates)))
 
     counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classes = with_components(items.select("node", "fingerprint"), counted, found.select("node", "root"))
@@ -142,26 +149,63 @@ def _hash(originals: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
     return hashed.selectExpr("node", "transform(keys, key -> xxhash64(label, length, key)) AS keys")
 
 
-def _verify(members: DataFrame, originals: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
-    """For each ``node`` and pair of blocks in which it has ``links``, their number and a ``root`` they lead to."""
+def _with_cores(members: DataFrame, originals: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
+    """The ``originals`` that have neighbours, with their ``pivots``, and as ``core`` the least if it is that close."""
+    pivots = members.groupBy("node").agg(F.collect_list("pivot").alias("pivots"), F.min("pivot").alias("core"))
+    centres = originals.selectExpr("node AS core", "label AS core_label", "vector AS centre")
+    centres = group_facts(pivots, "core").join(centres, "core")
+    centred = join_groups(originals.join(pivots, "node"), centres, "core", "node", "left", settings.block_vectors)
+
+    def dot(first: str, second: str) -> Column:
+        products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    cosine = F.try_divide(dot("vector", "centre"), F.sqrt(dot("vector", "vector") * dot("centre", "centre")))
+    is_close = cosine.between(math.cos(math.acos(settings.cosine) / 2) + _ROUNDING, 1 + _ROUNDING)
+    core = F.when((F.col("label") == F.col("core_label")) & is_close, F.col("core"))
+    return centred.select(*originals.columns, "pivots", core.alias("core"))
+
+
+def _links_within_cores(candidates: DataFrame) -> DataFrame:
+    inside = candidates.dropna(subset="core").select("node", "copies", "core")
+    weighed = join_groups(inside, group_facts(inside, "core", F.sum("copies").alias("weight")), "core", "node")
+    return weighed.selectExpr("node", "weight - copies AS links", "core AS root")
+
+
+def _verify(members: DataFrame, candidates: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
+    """For each ``node`` and pair of blocks, its ``links`` outside its own core and a ``root`` that they lead to."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-        blocks, nodes = tile["block"].to_numpy(), tile["node"].to_numpy()
+        blocks, nodes, cores = tile["block"].to_numpy(), tile["node"].to_numpy(), tile["core"].fill_null(0).to_numpy()
+        in_core = as_numpy(tile["core"].is_valid())
         wanted = nodes[:, None] != nodes if tile["low"][0] == tile["high"][0] else blocks[:, None] != blocks
-        linked = wanted & _similar(tile["vector"], tile["label"], settings.cosine) & ~_share_any(tile["earlier"])
+        wanted &= ~(_share_any(tile["earlier"]) | (cores[:, None] == cores) & in_core[:, None] & in_core)
+        linked = wanted & _similar(tile["vector"], tile["label"], settings.cosine)
         links = linked @ tile["copies"].to_numpy()
         return pa.table({"node": nodes, "links": links, "root": nodes[component_roots(linked)]}).filter(links > 0)
 
-    pivots = members.groupBy("node").agg(F.collect_list("pivot").alias("pivots"))
-    groups = group_facts(members, "pivot", F.ceil(F.count("*") / settings.block_vectors).alias("blocks"))
-    placed = join_groups(members, groups, "pivot", "node").withColumn("block", block_of("blocks"))
+    # A neighbourhood's largest core gets the last blocks, which need not meet each other.
+    sizes = members.join(candidates.select("node", "core"), "node").groupBy("pivot", "core").count()
+    main = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
+    n_main = F.coalesce(main["count"], F.lit(0))
+    groups = sizes.groupBy("pivot").agg(
+        F.sum("count").alias("group_size"),
+        main["core"].alias("main"),
+        F.ceil(n_main / settings.block_vectors).alias("main_blocks"),
+        F.ceil((F.sum("count") - n_main) / settings.block_vectors).alias("loose_blocks"),
+    )
+    in_main, n_loose = F.col("core") == F.col("main"), F.col("loose_blocks")
+    partners = F.when(in_main, n_loose).otherwise(n_loose + F.col("main_blocks"))
     tiles = (
-        placed.join(originals.join(pivots, "node"), "node")
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        join_groups(members, groups, "pivot", "node")
+        .where(n_loose > 0)
+        .join(candidates, "node")
+        .withColumn("block", F.when(in_main, n_loose + block_of("main_blocks")).otherwise(block_of(n_loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(
             *("pivot", "least(block, other) AS low", "greatest(block, other) AS high"),
-            *("block", "node", "label", "vector", "copies"),
+            *("block", "node", "label", "vector", "copies", "core"),
             # A pair that meets in several neighbourhoods counts only in that of its least pivot.
             "filter(pivots, other_pivot -> other_pivot < pivot) AS earlier",
         )

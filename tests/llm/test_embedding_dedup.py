@@ -43,8 +43,11 @@ def test_links_and_components_equal_those_of_all_pairs(spark, without_broadcasts
     rng = np.random.default_rng(2)
     lone, centre = units(rng, 120), units(rng, 1)
     crowd = turned(rng, centre.repeat(150, axis=0), 0.99)
+    closeness = np.repeat([0.9999, 0.9995, 0.996, 0.981], [200, 160, 20, 20])
+    tight = turned(rng, units(rng, 2).repeat(200, axis=0), closeness[:, None])
     chain = [[np.cos(0.15 * step), np.sin(0.15 * step)] for step in range(12)]
-    close = np.vstack([lone, turned(rng, lone[:40], 0.9805), turned(rng, lone[40:80], 0.9795), crowd, centre.repeat(60, 0)])
+    borderline = [turned(rng, lone[:40], 0.9805), turned(rng, lone[40:80], 0.9795)]
+    close = np.vstack([lone, *borderline, crowd, tight, centre.repeat(60, 0)])
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(vector, 1) for vector in [*close.tolist(), *chain, *unusable, [3e38, 3e38], [1e-44, 1e-44]]]
     rows += [(lone[0].tolist(), label) for label in (2, None, None)]
