@@ -43,8 +43,9 @@ class Mix:
         """The rows of the documents that were mixed, once per copy and range-sorted in the order of the mix."""
         places = self.schedule.select("doc_id", "position")
         rows = docs.select("doc_id", F.struct("*").alias("document"))
-        # A range sort reads its input twice, which after this join's shuffle costs no second scan.
-        return rows.join(places, "doc_id").orderBy("position").select("document.*")
+        # The schedule grows with the corpus, so it is never broadcast. The range sort reads its input twice, which
+        # after this join's shuffle costs no second scan.
+        return rows.join(places.hint("shuffle_hash"), "doc_id").orderBy("position").select("document.*")
 
 
 def mix_sources(
