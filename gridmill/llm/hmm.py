@@ -16,7 +16,7 @@ from gridmill.llm.words import CHUNK_BYTES, chunks, offsets_of, ranges
 
 SYMBOL = np.dtype("<u2")
 
-_TOKENS_AT_ONCE = 1 << 19
+_TOKENS_AT_ONCE = 1 << 18
 
 # Added to every expected count, so that nothing is impossible.
 _PSEUDO_COUNT = 0.1

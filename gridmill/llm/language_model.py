@@ -46,8 +46,8 @@ class Lexicon(NamedTuple):
         """The symbol of each token."""
         symbols = pc.index_in(vocabulary, value_set=self.frequent).fill_null(-1).to_numpy() + _CLASSES
         rare = symbols < _CLASSES
-        endings = pc.utf8_slice_codeunits(vocabulary.filter(rare), -_ENDING_LENGTH).cast(pa.binary()).dictionary_encode()
-        classes = np.array([zlib.crc32(ending) % _CLASSES for ending in as_numpy(endings.dictionary)], int)
+        endings = pc.utf8_slice_codeunits(vocabulary.filter(rare), -_ENDING_LENGTH).dictionary_encode()
+        classes = np.array([zlib.crc32(ending.encode()) % _CLASSES for ending in as_numpy(endings.dictionary)], int)
         symbols[rare] = classes[endings.indices.to_numpy()]
         return symbols.astype(SYMBOL)
 
@@ -128,7 +128,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", 4 * CHUNK_BYTES):
+        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
             tokens = _tokens(chunk["text"])
             yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.ids)})
 
@@ -185,7 +185,7 @@ def _score_symbols(rows: DataFrame, model: LanguageModel) -> DataFrame:
         smoothed_total = lexicon.tokens.sum() + SMOOTHING * (lexicon.types.sum() + 1)
         base = np.log10((lexicon.tokens * is_frequent + SMOOTHING) / smoothed_total)
         within_class = ~is_frequent * np.log10(SMOOTHING / (lexicon.tokens + SMOOTHING * (lexicon.types + 1)))
-        for chunk in chunks(batches, "text", 4 * CHUNK_BYTES):
+        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
             tokens = _tokens(chunk["text"])
             symbols = lexicon.symbols(tokens.vocabulary)[tokens.ids]
             yield pa.record_batch(
