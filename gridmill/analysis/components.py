@@ -2,35 +2,38 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., *Connected Components
 in MapReduce and Beyond* (2014). Its number of steps grows with the logarithm of a chain's length,
-and the number of edges never grows.
+and the number of edges never grows. Every component ends as a star, so the edges of hubs are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmill.hot_keys import HotKeys
 from gridmill.workspace import materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For an edge list of two columns, every ``node`` but the least of its component, with that least ``root``."""
     pairs = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-    edges, unsettled = materialize_counting(pairs.distinct(), F.lit(True))
+    edges, n_edges = materialize_counting(pairs.distinct(), F.lit(True))
+    unsettled = n_edges
     while unsettled:
-        edges, unsettled = materialize_counting(_small_star(_large_star(edges)), F.col("moved"))
+        hubs = HotKeys.among(edges.selectExpr("explode(array(node, neighbour)) AS node"), "node", 2 * n_edges)
+        edges, unsettled = materialize_counting(_small_star(_large_star(edges, hubs), hubs), F.col("moved"))
     return edges.selectExpr("node", "neighbour AS root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Reattach each node's greater neighbours to the least node around it."""
-    upward = edges.selectExpr("neighbour AS node", "node AS neighbour")
-    return upward.join(_least_neighbour(edges), "node", "left").selectExpr(
-        "neighbour AS node", "ifnull(lowest, node) AS neighbour", "lowest IS NOT NULL AS moved"
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Reattach each node from its ``former`` lesser neighbour to the least node around that one."""
+    least = _least_neighbour(edges).withColumnRenamed("node", "former")
+    return hubs.join(edges.selectExpr("node", "neighbour AS former"), least, "former", "node", "left").selectExpr(
+        "node", "former", "ifnull(lowest, former) AS neighbour", "lowest IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of these."""
-    attached = edges.join(_least_neighbour(edges), "node").selectExpr(
+    attached = hubs.join(edges, _least_neighbour(edges), "node", "former").selectExpr(
         "if(neighbour = lowest, node, neighbour) AS node",
         "lowest AS neighbour",
         "moved OR neighbour != lowest AS moved",
@@ -39,5 +42,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    # Rebalancing detaches this from the join that follows, so adaptive execution may split a hub's edges.
-    return edges.groupBy("node").agg(F.min("neighbour").alias("lowest")).hint("rebalance")
+    return edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
