@@ -3,7 +3,7 @@
 A text's tokens are its words, with A to Z in lower case, and one end token. The hidden states emit frequent
 words directly and any other word as the class of its ending, within which it has its smoothed share. So
 every word of the corpus keeps its exact count, while the model and all that is broadcast stay bounded:
-frequent words are looked up inside tasks and only the rare ones, which make no hot keys, are joined.
+frequent words are looked up inside tasks and only the rare ones are joined.
 """
 
 import zlib
@@ -14,9 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridmill.hot_keys import HotKeys
 from gridmill.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step, initial_model
 from gridmill.llm.words import CHUNK_BYTES, Words, as_numpy, chunks, offsets_of, run_sums, split_words, text_or_empty
 from gridmill.workspace import materialize
@@ -101,11 +102,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows and rows without a ``doc_id`` are scored like any other, and no documents give no rows.
     """
     rows = _score_symbols(docs.select(F.col("doc_id").cast("long"), text_or_empty()), model)
+    listed = Observation()
+    rows = rows.observe(listed, F.sum(F.size("rare_words")).alias("words"))
     # The numbers are stable because they are read back from storage.
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    # A word that is rare in training may be in every text to be scored, but is listed only once for each.
-    rare = rows.select("row", F.inline("rare_words")).join(model.rare_counts.hint("shuffle_hash"), "word")
+    # A word that is rare in training may be in every text to be scored.
+    rare = rows.select("row", F.inline("rare_words"))
+    rare = HotKeys.among(rare, "word", listed.get["words"] or 0).join(rare, model.rare_counts, "word", "row")
     gain = F.col("uses") * F.log10(1 + F.col("count") / SMOOTHING)
     seen = rare.groupBy("row").agg(F.sum("uses").alias("n_seen"), F.sum(gain).alias("gain"))
     return (

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmill.hot_keys import slice_count
 from gridmill.llm.ordering import running_totals, uniform
-from gridmill.llm.skew import group_facts, join_groups, slice_count
+from gridmill.llm.skew import group_facts, join_groups
 from gridmill.llm.words import WORD, text_or_empty
 from gridmill.workspace import materialize
 

@@ -3,16 +3,9 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridmill.hot_keys import SMALLEST_SLICE, slice_count
 from gridmill.workspace import materialize
 
-_SLICES_PER_PARTITION = 4
-_SMALLEST_SLICE = 32
-
-
-def slice_count(frame: DataFrame) -> int:
-    """Into how many slices to cut a table so that hashing spreads them evenly over the shuffle partitions."""
-    return _SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def group_facts(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per ``key`` with its ``group_size`` and any further aggregates, combined before the shuffle."""
@@ -31,7 +24,7 @@ def join_groups(
     observation = Observation()
     groups = groups.observe(observation, F.sum("group_size").alias("rows"))
     groups = materialize(groups.where(F.col("group_size") >= min_size))
-    slice_rows = max((observation.get["rows"] or 0) / slice_count(rows), _SMALLEST_SLICE)
+    slice_rows = max((observation.get["rows"] or 0) / slice_count(rows), SMALLEST_SLICE)
     parts = F.ceil(F.col("group_size") / slice_rows)
 
     hot = groups.where(parts > 1).select(key, parts.alias("salts"))

@@ -81,6 +81,16 @@ def test_scores_are_exact_for_frequent_rare_and_unseen_words(spark, without_broa
         assert scores == pytest.approx([len(tokens), np.count_nonzero(seen), counts.total(), base, score], rel=1e-9)
 
 
+def test_a_word_that_is_rare_in_training_may_fill_the_scored_texts(spark):
+    model = train_language_model(frame(spark, "documents", [(0, "seldom " + "often " * 9)]), states=2, iterations=1)
+    docs = frame(spark, "documents", [(i, "seldom unseen seldom often") for i in range(2000)])
+
+    found = rows_of(score_documents(docs, model).select("doc_id", "n_tokens", "n_known", "base_score"))
+
+    base = np.log10((np.array([1, 0, 1, 9, 1]) + 0.1) / (11 + 0.1 * 4)).sum()
+    assert np.allclose(sorted(found), [(i, 5, 4, base) for i in range(2000)], rtol=1e-9)
+
+
 def test_on_the_sample_the_baseline_matches_its_sql_and_is_beaten_on_held_out_text(spark, sample, documents):
     found = sorted(rows_of(queries.score_documents(spark, sample.folder)))
 
