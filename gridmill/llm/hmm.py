@@ -5,6 +5,7 @@ many sequences at once, so each step is one matrix product.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.llm.words import CHUNK_BYTES, chunks, offsets_of, ranges
+from gridmill.llm.words import CHUNK_BYTES, chunks, offsets_of, ranges, run_sums
 
 SYMBOL = np.dtype("<u2")
 
 _TOKENS_AT_ONCE = 1 << 18
+_TOKENS_IN_CACHE = 1 << 13
+# Forward values may shrink by this many powers of ten between two scalings; a double has room for three times that.
+_SAFE_DIGITS = 100
 
 # Added to every expected count, so that nothing is impossible.
 _PSEUDO_COUNT = 0.1
@@ -34,43 +38,76 @@ class HiddenMarkovModel(NamedTuple):
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability, over all state paths, of each sequence ``symbols[offsets[i]:offsets[i + 1]]``."""
-        result = np.zeros(len(offsets) - 1)
+        trellis = _Trellis(self, offsets)
+        result = run_sums(np.log10(trellis.peaks)[symbols], offsets)
         for members, stacked, steps in _side_by_side(symbols, offsets):
-            _, scales = self._forward(self.emission[stacked], steps)
-            widths = np.diff(steps)
-            result[members] = np.bincount(ranges(np.zeros_like(widths), widths), np.log10(scales[:, 0]), len(members))
+            result[members] += trellis.run_forward(stacked, steps)
         return result
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How often each start, transition and emission is expected to be used, stacked in that order."""
         start, transition, emission = (np.zeros(table.shape) for table in self)
+        trellis, cells = _Trellis(self, offsets), np.arange(emission.size).reshape(emission.shape)
         for _, stacked, steps in _side_by_side(symbols, offsets):
-            onward = self.emission[stacked]
-            forward, scales = self._forward(onward, steps)
-            onward /= scales
-            backward, reverse = np.ones_like(forward), np.ascontiguousarray(self.transition.T)
-            for earlier, first, last in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
-                onward[first:last] *= backward[first:last]
-                np.dot(onward[first:last], reverse, out=backward[earlier : earlier + last - first])
-            predecessors = ranges(np.array(steps[:-2], int), np.diff(steps)[1:])
-            transition += self.transition * (forward[predecessors].T @ onward[steps[1] :])
-
-            backward *= forward
-            start += backward[: steps[1]].sum(axis=0)
-            for state, weights in enumerate(backward.T):
-                emission[:, state] += np.bincount(stacked, weights, len(emission))
+            trellis.run_forward(stacked, steps)
+            transitions, posteriors = trellis.run_backward(steps)
+            transition += transitions
+            start += posteriors[: steps[1]].sum(axis=0)
+            for first in range(0, len(stacked), _TOKENS_IN_CACHE):
+                part = slice(first, first + _TOKENS_IN_CACHE)
+                np.add.at(emission.ravel(), cells.take(stacked[part], axis=0).ravel(), posteriors[part].ravel())
         return np.vstack([start, transition, emission])
 
-    def _forward(self, emitted: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the distribution of its state and its own probability, given the tokens before it."""
-        forward, scales, ones = np.empty_like(emitted), np.empty((len(emitted), 1)), np.ones((len(self.start), 1))
-        forward[: steps[1]] = self.start
-        for first, last, following in zip(steps, steps[1:], [*steps[2:], steps[-1]]):
-            current = forward[first:last]
+
+class _Trellis:
+    """The forward and backward recursions over one bundle of ``_side_by_side`` after another, in the same memory.
+
+    Emissions are taken relative to each symbol's ``peaks``. A step can then shrink the forward values by no more
+    than the least transition, which tells how many steps may pass before they have to be scaled again.
+    """
+
+    def __init__(self, model: HiddenMarkovModel, offsets: np.ndarray):
+        self._model, self.peaks = model, model.emission.max(axis=1)
+        self._relative = model.emission / self.peaks[:, None]
+        least = max(min(model.start.min(), model.transition.min(), 0.1), 10.0**-_SAFE_DIGITS)
+        self._interval = max(int(_SAFE_DIGITS / -np.log10(least)), 1)
+        capacity = min(offsets[-1], _TOKENS_AT_ONCE + np.diff(offsets).max(initial=0))
+        self._emitted, self._forward = np.empty((2, capacity, len(model.start)))
+        self._final_sums = np.empty(0)
+
+    def run_forward(self, stacked: np.ndarray, steps: list[int]) -> np.ndarray:
+        """The log10 likelihood of each sequence, without the peaks of its symbols."""
+        emitted, forward, transition = self._emitted, self._forward, self._model.transition
+        np.take(self._relative, stacked, axis=0, out=emitted[: len(stacked)], mode="clip")
+        log_scales, current = np.zeros(steps[1]), forward[: steps[1]]
+        np.multiply(self._model.start, emitted[: steps[1]], out=current)
+        for time, (first, last) in enumerate(pairwise(steps[1:]), 1):
+            current = current[: last - first].dot(transition, forward[first:last])
+            if time % self._interval == 0:
+                # Folded into the emissions, the scale also keeps the backward values in range.
+                scale = current.sum(axis=1)
+                emitted[first:last] /= scale[:, None]
+                log_scales[: last - first] += np.log10(scale)
             current *= emitted[first:last]
-            current /= np.dot(current, ones, out=scales[first:last])
-            np.dot(current[: following - last], self.transition, out=forward[last:following])
-        return forward, scales
+
+        members = np.arange(steps[1])
+        lengths = np.searchsorted(-np.diff(steps), -members)
+        self._final_sums = forward[np.array(steps)[lengths - 1] + members].sum(axis=1)
+        return log_scales + np.log10(self._final_sums)
+
+    def run_backward(self, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """After ``run_forward``, the expected transitions and each token's distribution of states."""
+        onward, forward, transition = self._emitted, self._forward, self._model.transition
+        backward = np.repeat(1 / self._final_sums[:, None], len(transition), axis=1)
+        reverse, pairs = np.ascontiguousarray(transition.T), np.zeros(transition.shape)
+        for earlier, first, last in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
+            current, ahead = backward[: last - first], onward[first:last]
+            ahead *= current
+            forward[first:last] *= current
+            pairs += forward[earlier : earlier + last - first].T.dot(ahead)
+            ahead.dot(reverse, current)
+        forward[: steps[1]] *= backward
+        return transition * pairs, forward[: steps[-1]]
 
 
 def initial_model(symbol_counts: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:

@@ -46,6 +46,29 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths(hmm):
     assert np.allclose(hmm.expected_counts(*FLAT), counts)
 
 
+@pytest.mark.parametrize("switch", [0.2, 1e-9, 1e-60])
+def test_long_unlikely_sequences_agree_with_recursions_on_logarithms(switch):
+    transition = np.array([[1 - switch, switch], [switch, 1 - switch]])
+    model = HiddenMarkovModel(np.array([0.3, 0.7]), transition, np.array([[0.5, 1e-80], [1e-80, 0.9], [0.5, 0.1]]))
+    offsets = offsets_of([700, 0, 1, 100, 101, 700])
+    symbols = np.random.default_rng(1).integers(3, size=offsets[-1]).astype(SYMBOL)
+
+    start, step, emission = map(np.log, model)
+    likelihoods, emitted = np.zeros(6), np.zeros((3, 2))
+    for i in np.flatnonzero(np.diff(offsets)):
+        own = symbols[offsets[i] : offsets[i + 1]]
+        forward, backward = [start + emission[own[0]]], [np.zeros(2)]
+        for ahead, behind in zip(own[1:], own[:0:-1]):
+            forward.append(np.logaddexp.reduce(forward[-1][:, None] + step) + emission[ahead])
+            backward.append(np.logaddexp.reduce(step + emission[behind] + backward[-1], axis=1))
+        likelihoods[i] = np.logaddexp.reduce(forward[-1])
+        np.add.at(emitted, own, np.exp(np.add(forward, backward[::-1]) - likelihoods[i]))
+
+    counts = model.expected_counts(symbols, offsets)
+    assert np.allclose(model.log10_likelihoods(symbols, offsets), likelihoods / np.log(10), rtol=1e-10)
+    assert np.allclose(counts[3:], emitted) and np.allclose([counts[0].sum(), counts[1:3].sum()], [5, len(symbols) - 5])
+
+
 def test_a_step_sums_the_counts_of_all_partitions(spark, hmm):
     packed = [(np.array(symbols, SYMBOL).tobytes(),) for symbols in SEQUENCES * 40]
     sequences = spark.createDataFrame(packed, "symbols binary")
