@@ -49,6 +49,10 @@ INPUT_TABLES = {
         "review_id bigint, doc_id string, page int, table_no int, row_idx int, row_role string, "
         "reviewed_at timestamp"
     ),
+    "label_reviews": (
+        "review_id bigint, series string, label_a string, label_b string, same_meaning boolean, "
+        "reviewed_at timestamp"
+    ),
     "report_files": "doc_id string, modified_at timestamp, file_bytes binary",
     "page_words": f"{_PLACED_BOX}, word string",
     "page_segments": _PLACED_BOX,

@@ -8,9 +8,10 @@ from zlib import crc32
 
 from gridmill.learning.classifier import HELD_OUT_SHARE, Classifier
 from gridmill.learning.rows import ROLES, header_examples, predict_headers, row_examples
+from gridmill.learning.synonym_audit import audit_synonyms
 from gridmill.queries import inputs, models
 from gridmill.schemas import CORNERS
-from tests.builders.tables import NOON, fragment, write_corpus
+from tests.builders.tables import NOON, fragment, frame, write_corpus
 from tests.compare import assert_rows, assert_same, rows_of
 from tests.expected import cells, grids
 from tests.expected.corpus import Corpus, grouped
@@ -176,6 +177,33 @@ def test_synonyms_in_realistic_reports_agree_with_what_people_judged(spark, samp
     assert judged[True, True] > 20 * judged[False, True] and judged[True, True] > 2 * judged[True, False]
 
 
+def test_the_audit_sets_each_reviewed_pair_against_its_majority(spark):
+    meanings = [("s", "win", "win"), ("s", "net win", "win"), ("s", "tax", "win"), ("s", "gain", "gain")]
+    mapping = spark.createDataFrame(meanings, "series string, label string, canonical_label string")
+    # Made-up reviews, with repeats, gaps and a mistyped label.
+    answers = [
+        *[(1, "s", "WIN ", "net  win", True), (2, "s", "net win", "win", True)],
+        *[(3, "s", "win", "net win", False)] * 3,
+        *[(4, "s", "tax", "win", False), (5, "s", "win", "gain", True), (6, "s", "gain", "tax", False)],
+        *[(7, "s", "tax", "net win", True), (8, "s", "tax", "net win", False), (9, "s", "win", "wim", True)],
+        *[(10, None, "tax", "win", True), (11, "s", None, "win", True), (12, "s", "tax", "win", None)],
+        (13, "s", "win", "Win", True),
+    ]
+    names = ("review_id", "series", "label_a", "label_b", "same_meaning")
+    reviews = frame(spark, "label_reviews", [dict(zip(names, answer)) for answer in answers])
+
+    expected = [
+        ("s", "net win", "win", 2, 1, True, "confirmed"),
+        ("s", "tax", "win", 0, 1, True, "wrongly_matched"),
+        ("s", "gain", "win", 1, 0, False, "missed"),
+        ("s", "gain", "tax", 0, 1, False, "rightly_apart"),
+        ("s", "net win", "tax", 1, 1, True, "undecided"),
+        ("s", "wim", "win", 1, 0, None, "unknown_label"),
+    ]
+    assert_rows(audit_synonyms(mapping, reviews), expected)
+    assert audit_synonyms(mapping, frame(spark, "label_reviews", [])).isEmpty()
+
+
 def test_planted_page_layouts_are_found_with_the_settings_they_need(spark, tmp_path):
     def rules(crack):
         pieces = [(0, 100), (100 + crack, 200)]

@@ -22,6 +22,7 @@ EXPECTED = {
 OPEN_ENDED = {
     "approx_amount_quantiles",
     "approx_column_cardinality",
+    "audit_label_synonyms",
     "cluster_page_layouts",
     "export_flat_folder",
     "frequent_titles",
