@@ -14,10 +14,11 @@ from gridmill.functions.arrays import bind, flat_map, record, runs
 from gridmill.functions.labels import is_positional
 from gridmill.functions.numbers import is_amount
 from gridmill.functions.text import normalize_space
+from gridmill.hot_keys import HotKeys
 from gridmill.operators.blocks import hash_salt, join_by_document, salted_join
 from gridmill.operators.fragments import column_values
 from gridmill.schemas import PAGE_KEY
-from gridmill.workspace import materialize
+from gridmill.workspace import materialize, materialize_counting
 
 _LABEL = ["series", "label"]
 _PAIR = [*_LABEL, "other"]
@@ -38,6 +39,10 @@ _SIMILARITY = (
     "pow(shapes, 0.35) * pow(tokens, 0.15) * pow(greatest(beside, topic * topic), 0.35) * pow((left + right) / 2, 0.15)"
 )
 
+# What a label contributes to that mean at most, if only the share ``rest`` of one aspect can agree with another's.
+_REACH = "pow(if(aspect = 'topic', rest, sqrt(rest)), 0.35)"
+_ROUNDING = 1e-6
+
 # From a value to its shape: words and digits become symbols, signs go, and number formats are made alike.
 _SHAPE_STEPS = (
     (r"\p{L}+", "a"),
@@ -48,9 +53,7 @@ _SHAPE_STEPS = (
 )
 
 
-def match_label_synonyms(
-    tables: DataFrame, register: DataFrame, min_similarity: float = 0.7, rivals: int = 16
-) -> DataFrame:
+def match_label_synonyms(tables: DataFrame, register: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Map every worded label of a report series to the ``canonical_label`` that its columns can go by.
 
     A label is matched to the most similar label that is used more, and by some other sender; the most used
@@ -60,15 +63,14 @@ def match_label_synonyms(
     Args:
         tables: repaired fragments; only those with a printed header are used.
         register: the ``series`` and ``sender_id`` of the documents. Those without one are in series ``unknown``.
-        min_similarity: labels less alike than this are not matched.
-        rivals: labels are never all paired. Each is compared with this many of the most used labels in every
-            setting it occurs in, a setting being a shape of values beside one other label or word. So a label
-            that is rare overall is still a target in the kind of table where it is usual.
+        min_similarity: labels less alike than this are not matched. Every pair that can reach it is compared,
+            however little its labels are used.
     """
     columns = _described_columns(tables, register)
     labels = _label_usage(columns)
     evidence = columns.where("trusted AND column.shape IS NOT NULL")
-    scored = _similarities(_candidates(evidence, labels, rivals), _profiles(evidence))
+    profiles = _profiles(evidence)
+    scored = _similarities(_candidates(profiles, labels, min_similarity - _ROUNDING), profiles)
     best = materialize(
         scored.where(F.col("similarity") >= min_similarity)
         .groupBy("usage")
@@ -161,14 +163,33 @@ def _profiles(columns: DataFrame) -> DataFrame:
     return materialize(shares.selectExpr(*features.columns, "count / total AS share"))
 
 
-def _candidates(columns: DataFrame, labels: DataFrame, rivals: int) -> DataFrame:
+def _settings(profiles: DataFrame, floor: float) -> DataFrame:
+    """Each ``setting``, a shape of values with one other label or word, in which a label can ``reach`` the ``floor``.
+
+    This is a prefix filter. All labels order an aspect's features alike, the rarest first. Two labels agree only
+    from their first common feature on, so by the Cauchy-Schwarz inequality their coefficient is at most the root of
+    the product of the shares that both have left there. In the setting made of their first common shape and
+    company, the product of their reaches therefore bounds their similarity.
+    """
+    feature = ["series", "aspect", "feature"]
+    telling = profiles.where("aspect IN ('shapes', 'beside', 'topic')")
+    counted = salted_join(telling, telling.groupBy(feature).count(), feature, hash_salt("label"))
+    commonest_first = Window.partitionBy(*_LABEL, "aspect").orderBy(F.desc("count"), "feature")
+    reaches = counted.withColumn("rest", F.sum("share").over(commonest_first)).withColumn("reach", F.expr(_REACH))
+    prefixes = materialize(reaches.where(F.col("reach") >= floor).select("label", *feature, "reach"))
+    shapes = prefixes.where("aspect = 'shapes'").selectExpr(*_LABEL, "feature AS shape", "reach AS shape_reach")
+    return (
+        salted_join(prefixes.where("aspect != 'shapes'"), shapes, _LABEL, hash_salt("feature"))
+        .selectExpr(*_LABEL, "struct(series, shape, aspect, feature) AS setting", "reach * shape_reach AS reach")
+        .where(F.col("reach") >= floor)
+    )
+
+
+def _candidates(profiles: DataFrame, labels: DataFrame, floor: float) -> DataFrame:
     """Each label's ``usage`` with every ``match`` that it may stand in for, whose label is ``other``."""
-    setting = ["series", "shape", "company"]
-    company = f"explode(concat({_ASPECTS['beside']}, {_ASPECTS['topic']})) AS company"
-    placed = columns.selectExpr(*_LABEL, "column.shape", company).distinct()
-    placed = materialize(placed.join(labels.select(*_LABEL, "usage"), _LABEL))
-    leaders = placed.withColumn("rank", F.row_number().over(Window.partitionBy(setting).orderBy("usage")))
-    leaders = leaders.where(F.col("rank") <= rivals).selectExpr(*setting, "label AS other", "usage AS match")
+    placed = _settings(profiles, floor).join(labels.select(*_LABEL, "usage"), _LABEL)
+    placed, n_placed = materialize_counting(placed, F.lit(True))
+    targets = placed.selectExpr("setting", "label AS other", "usage AS match", "reach AS other_reach")
 
     own, others = (F.split(name, r"[^\p{L}\p{N}%]+") for name in ("label", "other"))
     set_apart = (
@@ -176,8 +197,11 @@ def _candidates(columns: DataFrame, labels: DataFrame, rivals: int) -> DataFrame
         & (F.size(F.array_except(own, others)) > 0)
         & (F.size(F.array_except(others, own)) > 0)
     )
-    pairs = salted_join(placed, leaders, setting, hash_salt("label")).where(
-        "match < usage AND (match.senders < -1 OR match.sole != usage.sole)"
+    pairs = (
+        HotKeys.among(placed, "setting", n_placed)
+        .join(placed, targets, "setting", "label")
+        .where(F.col("reach") * F.col("other_reach") >= floor)
+        .where("match < usage AND (match.senders < -1 OR match.sole != usage.sole)")
     )
     return materialize(pairs.select(*_PAIR, "usage", "match").distinct().where(~set_apart))
 

@@ -149,6 +149,35 @@ def test_labels_used_instead_of_each_other_are_synonyms_but_look_alike_neighbour
     assert_rows(found, [(label.lower(), meaning.lower()) for label, meaning in zip(common + rare, common * 2)])
 
 
+def synonyms_among(spark, folder, grids):
+    """Each label's canonical label, when every grid comes from a sender of its own."""
+    docs = [{"doc_id": str(i), "sender_id": i, "series": "slots", "registered_at": NOON} for i in range(len(grids))]
+    tables = [fragment(grid, doc_id=str(i)) for i, grid in enumerate(grids)]
+    found = models.match_label_synonyms(spark, write_corpus(folder, raw_tables=tables, report_docs=docs))
+    return dict(rows_of(found.select("label", "canonical_label")))
+
+
+def test_the_least_used_labels_of_a_wide_table_are_synonyms_too(spark, tmp_path):
+    meters = [f"meter {letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = [[f"{1000 + 50 * row + column:,.2f}" for column in range(21)] for row in range(3)]
+    grids = [[[*meters, last], *rows] for last in ("wagered", "wagered", "staked")]
+
+    expected = {label: label for label in [*meters, "wagered"]} | {"staked": "wagered"}
+    assert synonyms_among(spark, tmp_path, grids) == expected
+
+
+def test_synonyms_need_not_share_their_commonest_shape(spark, tmp_path):
+    def grid(label, amounts):
+        rows = ([str(10_001 + i), "Amber Lantern", amount, "7.5%"] for i, amount in enumerate(amounts))
+        return [["Asset", "Game Theme", label, "Hold %"], *rows]
+
+    small, large = ["910.00", "920.00", "930.00"], ["1,010.00", "1,020.00", "1,030.00"]
+    grids = [grid("Wagered", small + large[:2])] * 2 + [grid("Staked", small[:2] + large)]
+
+    expected = {label: label for label in ["asset", "game theme", "wagered", "hold %"]} | {"staked": "wagered"}
+    assert synonyms_among(spark, tmp_path, grids) == expected
+
+
 def test_synonyms_in_realistic_reports_agree_with_what_people_judged(spark, sample):
     corpus = Corpus(Path(sample.folder).with_name("sf0.1"))
     rows = rows_of(models.match_label_synonyms(spark, corpus.folder))
