@@ -1,5 +1,8 @@
 """What common licences look like in files: their short notices and the key passages of their texts."""
 
+# Names of licences that are everyday words too: "mit" is German for "with".
+HOMOGRAPHS = ("mit",)
+
 # Public wording of each licence, by SPDX identifier.
 TEMPLATES = {
     "MIT": (

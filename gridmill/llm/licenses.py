@@ -1,23 +1,24 @@
 """Tell the licence of every file in a tree, with built-in Spark functions only.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors. A file
+All passages that could match a template are compared with it by the cosine of sparse TF-IDF vectors. A file
 that names no licence itself inherits that of the licence files in the nearest folder above it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmill.llm.license_templates import TEMPLATES
+from gridmill.functions.arrays import bind
+from gridmill.llm.license_templates import HOMOGRAPHS, TEMPLATES
 from gridmill.llm.skew import group_facts, join_groups
 from gridmill.llm.words import text_or_empty
 from gridmill.workspace import materialize
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# A passage is a licence statement only if it holds one of these.
-_CUE = r"(?i)licen[cs]|permission|public\W+domain|rights\W+reserved"
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s++(?!\d)"
 _TERM = r"\p{L}[\p{L}\p{N}]*|\p{N}+(?:\.\p{N}+)?"
@@ -25,6 +26,7 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|
 
 # The weights of the templates' terms are broadcast.
 _MAX_TEMPLATE_CHARS = 10_000_000
+_ROUNDING = 1e-9
 
 
 def scan_licenses(
@@ -35,12 +37,14 @@ def scan_licenses(
     ``origin`` is ``license_file`` or ``notice`` if a line, sentence or paragraph of the file, or the whole of a
     licence file, has a cosine ``similarity`` of at least ``min_similarity`` with a template. Otherwise it is
     ``inherited`` from the licence files in the folder ``inherited_from``, or ``none``. Several licences are joined by
-    ``AND`` in alphabetical order, and a reservation of rights counts only where no licence is granted.
+    ``AND`` in alphabetical order, and a reservation of rights counts only where no licence is granted. A name that
+    is an everyday word too, like ``mit``, needs a second term of the template, unless it makes up a licence file.
 
     Texts of any length are searched whole, and a null or empty one names no licence. A passage that fits two
     licences equally well takes the first by name. A null path inherits nothing. Repeated rows and rows without a
     ``doc_id`` are treated like any other, and no files give no rows.
     """
+    index, unknown_idf = _term_weights(files.sparkSession, templates)
     path = F.regexp_replace(F.col("path").cast("string"), r"^(?:\.?/)+|(?<=/)/+", "")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     rows = files.select(
@@ -48,11 +52,11 @@ def scan_licenses(
         "path",
         F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
         is_license_file.alias("is_license_file"),
-        _statements(text_or_empty(), is_license_file).alias("statements"),
+        _statements(text_or_empty(), is_license_file, _Bounds(index, min_similarity)).alias("statements"),
     )
     # The numbers are stable because they are read back from storage.
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    matches = _match(rows, *_term_weights(files.sparkSession, templates)).where(F.col("similarity") >= min_similarity)
+    matches = _match(rows, index, unknown_idf).where(F.col("similarity") >= min_similarity)
     own = matches.groupBy("row").agg(F.collect_set("license").alias("named"), F.max("similarity").alias("similarity"))
     rows = materialize(rows.drop("statements").join(own, "row", "left"))
 
@@ -72,29 +76,78 @@ def scan_licenses(
     )
 
 
-def _statements(text: Column, is_license_file: Column) -> Column:
-    """The stretches of a text that hold a cue, each as a list of the passages that it can be read as.
+class _Bounds:
+    """Two upper bounds on a passage's cosine. They rule out only passages that cannot reach ``min_similarity``."""
+
+    def __init__(self, index: DataFrame, min_similarity: float):
+        self._floor = max(min_similarity - _ROUNDING, 0)
+        weakest_first = Window.partitionBy("template").orderBy(F.col("unit") * F.length("term"), "term")
+        is_cue = F.sum(F.col("unit") * F.col("unit")).over(weakest_first) >= self._floor**2
+        terms = index.select("term", F.inline("postings")).select("term", is_cue).distinct().collect()
+        self._vocabulary = sorted({term for term, _ in terms})
+        cues = sorted(term + (r"(?!\p{L})" if term[0].isalpha() else "") for term, cue in terms if cue)
+        # Grouping by the first character spares trying every cue at every word.
+        groups = (f"{first}(?:{'|'.join(cue[1:] for cue in same)})" for first, same in groupby(cues, lambda c: c[0]))
+        self._cue = rf"(?<![a-z])(?:{'|'.join(groups)})"
+
+    def has_cue(self, passage: Column) -> Column:
+        """Whether the passage holds a term without which neither it nor any part of it could match.
+
+        A cosine is at most the length of that part of the template's unit vector whose terms the passage has. So
+        each template gives cues until the rest is too short, heavy and long terms first, which prose seldom has.
+        """
+        return _normalized(passage).rlike(self._cue)
+
+    def is_dense(self, passage: Column) -> Column:
+        """Whether the terms that templates know can make up enough of the passage's own vector.
+
+        An unknown term has the highest IDF, and a term that occurs n times has a squared ``tf`` of at most 4n / e.
+        """
+
+        def check(terms: Column) -> Column:
+            def outweighs(unknown: Column) -> Column:
+                known = (F.size(terms) - F.size(unknown)) * (4 / math.e)
+                return known >= (known + F.size(F.array_distinct(unknown))) * self._floor**2
+
+            return bind(F.filter(terms, lambda term: ~term.isin(self._vocabulary)), outweighs)
+
+        return bind(_terms(passage), check)
+
+
+def _statements(text: Column, is_license_file: Column, bounds: _Bounds) -> Column:
+    """The stretches of a text that hold a cue, each as a list of the passages by which it could match.
 
     A sentence may be wrapped or may really end with a line, so it is read both whole and line by line.
     """
 
     def cued(pieces: Column) -> Column:
-        return F.filter(pieces, lambda piece: piece.rlike(_CUE))
+        return F.filter(pieces, bounds.has_cue)
 
     def within(paragraph: Column) -> Column:
         def readings(sentence: Column) -> Column:
-            return F.array_union(F.array(sentence), cued(F.split(sentence, "\n")))
+            lines = F.when(sentence.contains("\n"), cued(F.split(sentence, "\n"))).otherwise(F.array())
+            return F.array_union(F.array(sentence), lines)
 
         return F.array_append(F.transform(cued(F.split(paragraph, _SENTENCE_BREAK)), readings), F.array(paragraph))
 
     whole = F.transform(cued(F.array(F.when(is_license_file, text))), lambda passage: F.array(passage))
-    return F.concat(whole, F.flatten(F.transform(cued(F.split(text, _PARAGRAPH_BREAK)), within)))
+    statements = F.concat(whole, F.flatten(F.transform(cued(F.split(text, _PARAGRAPH_BREAK)), within)))
+    return F.transform(statements, lambda passages: F.filter(passages, bounds.is_dense))
+
+
+def _normalized(passage: Column) -> Column:
+    """A passage in lower case, with variant spellings made alike. Patterns that start with plain text run faster."""
+    text = F.regexp_replace(F.lower(passage), r"licen(?<=\blicen)[cs]ed?\b", "license")
+    return F.regexp_replace(text, r"\.0(?<=\d\.0)\b", "")
+
+
+def _terms(passage: Column) -> Column:
+    return F.regexp_extract_all(_normalized(passage), F.lit(_TERM), 0)
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The dampened frequency ``tf`` of each ``term`` of each ``passage``, with variant spellings made alike."""
-    text = F.regexp_replace(F.regexp_replace(F.lower("passage"), r"\blicen[cs]ed?\b", "license"), r"(?<=\d)\.0\b", "")
-    terms = passages.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term"))
+    """The dampened frequency ``tf`` of each ``term`` of each ``passage``."""
+    terms = passages.select(*keys, F.explode(_terms(F.col("passage"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
@@ -126,18 +179,21 @@ def _term_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -
 
 def _match(rows: DataFrame, index: DataFrame, unknown_idf: Column) -> DataFrame:
     """For each statement of each ``row``, the nearest ``license`` and its ``similarity``, in one shuffle by row."""
-    place = ["row", "statement", "reading"]
-    statements = rows.select("row", F.posexplode("statements").alias("statement", "passages")).repartition("row")
-    passages = statements.select("row", "statement", F.posexplode("passages").alias("reading", "passage"))
+    place = ["row", "statement", "is_whole_file", "reading"]
+    statements = rows.select("row", "is_license_file", F.posexplode("statements").alias("statement", "passages"))
+    statements = statements.withColumn("is_whole_file", F.expr("is_license_file AND statement = 0"))
+    passages = statements.select(*place[:-1], F.posexplode("passages").alias("reading", "passage")).repartition("row")
+    is_telling = F.bool_or(F.col("is_whole_file") | ~F.col("term").isin(*HOMOGRAPHS)).alias("is_telling")
     weight = F.col("tf") * F.coalesce("idf", unknown_idf)
     share = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(place)))
     nearest = (
         _term_frequencies(passages, *place)
         .join(F.broadcast(index), "term", "left")
         .withColumn("share", share)
-        .select(*place, "share", F.inline("postings"))
+        .select(*place, "term", "share", F.inline("postings"))
         .groupBy(*place, "template", "license")
-        .agg(F.expr("round(sum(share * unit), 9) AS similarity"))
+        .agg(F.expr("round(sum(share * unit), 9) AS similarity"), is_telling)
+        .where("is_telling")
         .groupBy(place)
         .agg(F.expr("min_by(license, (-similarity, license)) AS license"), F.max("similarity").alias("similarity"))
     )

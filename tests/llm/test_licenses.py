@@ -4,6 +4,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -77,6 +78,32 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_by_name(spark):
     assert sorted(rows_of(found)) == [(i, name, pytest.approx(cosine(texts[i], name))) for i, name in enumerate("ba")]
 
 
+def test_a_notice_need_not_speak_of_a_licence(spark):
+    tree = [
+        ("LICENSE", "Released under the MIT License.", "MIT", "license_file"),
+        ("essay.txt", "Some words. Released under CC BY-SA 4.0.", "CC-BY-SA-4.0", "notice"),
+        ("data/COPYING", "CC0 1.0 Universal", "CC0-1.0", "license_file"),
+        ("data/table.csv", "a,b", "CC0-1.0", "inherited"),
+        ("tool/LICENSE", "MIT\n", "MIT", "license_file"),
+        ("data/card.yaml", "license: mit", "MIT", "notice"),
+        ("data/german.txt", "Mit oder ohne Zucker? Mit.", "CC0-1.0", "inherited"),
+    ]
+    found = scan_licenses(frame(spark, "files", [(i, *file[:2]) for i, file in enumerate(tree)]))
+    assert_rows(found.select("path", "license", "origin"), [(path, *rest) for path, _, *rest in tree])
+
+
+@pytest.mark.parametrize(("min_similarity", "fewest"), [(0.5, 1), (0.75, 3), (1.0, 4)])
+def test_every_passage_near_enough_to_a_given_template_is_found(spark, min_similarity, fewest):
+    # The four words weigh the same, so n of them have a cosine of sqrt(n / 4).
+    words = ["take", "it", "and", "enjoy"]
+    passages = [chosen for n in range(1, 5) for chosen in combinations(words, n)]
+    files = frame(spark, "files", [(i, "f", " ".join(passage)) for i, passage in enumerate(passages)])
+
+    found = scan_licenses(files, {"gift": [" ".join(words)]}, min_similarity=min_similarity).dropna(subset="license")
+
+    assert_rows(found.select("doc_id"), [(i,) for i, passage in enumerate(passages) if len(passage) >= fewest])
+
+
 def test_exactly_the_notices_in_the_sample_are_found(spark, documents):
     files = frame(spark, "files", [(doc_id, f"{source}/{doc_id}", text) for doc_id, text, source in documents])
     found = scan_licenses(files).dropna(subset="license").select("doc_id", "license")
