@@ -4,7 +4,7 @@ Unlike Spark's ``binaryFile`` source these account for every file, including emp
 whose name starts with ``_`` or holds a colon.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
 from uuid import uuid4
@@ -32,8 +32,11 @@ def read_pdfs(spark: SparkSession, location: str, inventory: DataFrame | None =
 
     An ``inventory`` of their ``doc_id`` values, such as an object store's own report, spares listing the folder.
     """
-    listing = list_files(spark, location) if inventory is None else inventory.select("doc_id").distinct()
-    return read_files(listing.where(is_pdf_name()), location)
+    return read_files(_listing(spark, location, inventory).where(is_pdf_name()), location)
+
+
+def _listing(spark: SparkSession, location: str, inventory: DataFrame | None) -> DataFrame:
+    return list_files(spark, location) if inventory is None else inventory.select("doc_id").dropna().distinct()
 
 
 def read_files(listing: DataFrame, location: str) -> DataFrame:
@@ -90,19 +93,29 @@ class Arrivals:
 
     They are kept as a Parquet table in ``state``, a lasting folder outside ``location``, with ``files_per_batch``
     paths in each of its files. Files must be moved into the drop folder whole.
+
+    ``inventory`` is called at every look for the current ``doc_id`` values, which spares listing the folder.
     """
 
-    def __init__(self, spark: SparkSession, location: str, state: str, files_per_batch: int = FILES_PER_BATCH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        state: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        inventory: Callable[[], DataFrame] | None = None,
+    ):
         self._spark = spark
         self._location = location
         self._state = state
         self._files_per_batch = files_per_batch
+        self._inventory = inventory
 
     def look(self) -> None:
-        """List the folder on the executors and add the paths that the table lacks."""
+        """List the folder on the executors, or read its inventory, and add the paths that the table lacks."""
         is_first = not Folder.at(self._spark, self._state).exists()
         with scratch_scope(self._spark):
-            new = list_files(self._spark, self._location)
+            new = _listing(self._spark, self._location, self._inventory() if self._inventory else None)
             if not is_first:
                 seen = self._spark.read.schema(new.schema).parquet(self._state, recursiveFileLookup=True)
                 new = new.join(seen, "doc_id", "anti")

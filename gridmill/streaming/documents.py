@@ -1,5 +1,6 @@
 """Exporting PDFs and applying reissues as they arrive."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -38,10 +39,17 @@ class ExportStream(StreamJob):
         return StoredTable(self.spark, f"{self.location}/quarantine", "doc_id string, reason string")
 
     def watch(
-        self, drop_folder: str, options: ExportOptions = ExportOptions(), files_per_batch: int = FILES_PER_BATCH
+        self,
+        drop_folder: str,
+        options: ExportOptions = ExportOptions(),
+        files_per_batch: int = FILES_PER_BATCH,
+        inventory: Callable[[], DataFrame] | None = None,
     ) -> list[StreamingQuery]:
-        """Start on the files that are in a folder and its subfolders or, given an ``interval``, appear there later."""
-        arrivals = Arrivals(self.spark, drop_folder, f"{self.location}/arrivals", files_per_batch)
+        """Start on the files that are in a folder and its subfolders or, given an ``interval``, appear there later.
+
+        ``inventory`` is as for ``Arrivals``.
+        """
+        arrivals = Arrivals(self.spark, drop_folder, f"{self.location}/arrivals", files_per_batch, inventory)
         arrivals.look()
         queries = self.start(read_files(arrivals.stream().where(is_pdf_name()), drop_folder), options)
         if self.interval:
