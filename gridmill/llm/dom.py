@@ -92,20 +92,24 @@ def match_trees(template: Node, page: Node) -> list[tuple[Node, Node]]:
 
     Only nodes of equal label match. A pair with equal text counts double, so fixed text finds its like.
     """
-    return _match(template, page)[1]
+    digests, ceilings = {node.digest for node in page.walk()}, {}
+    for node in reversed(template.walk()):
+        ceilings[id(node)] = 1 + (node.digest in digests) + sum([ceilings[id(child)] for child in node.children])
+    return _match(template, page, ceilings)[1]
 
 
-def _match(first: Node, second: Node) -> tuple[int, list[tuple[Node, Node]]]:
+def _match(first: Node, second: Node, ceilings: dict[int, int]) -> tuple[int, list[tuple[Node, Node]]]:
+    """A best matching and its weight. A subtree is tried only where its ceiling, the most it can weigh, would gain."""
     weight, pairs = 1 + (first.digest == second.digest), [(first, second)]
     # Each cell holds the best weight for two runs of children, and a chain of the matchings that reach it.
     above = [(0, None)] * (len(second.children) + 1)
     for child in first.children:
-        row = [above[0]]
+        row, ceiling = [above[0]], ceilings[id(child)]
         for other, diagonal, best in zip(second.children, above, above[1:]):
             if row[-1][0] > best[0]:
                 best = row[-1]
-            if child.label == other.label:
-                gain, matched = _match(child, other)
+            if diagonal[0] + ceiling > best[0] and child.label == other.label:
+                gain, matched = _match(child, other, ceilings)
                 if diagonal[0] + gain > best[0]:
                     best = (diagonal[0] + gain, (matched, diagonal[1]))
             row.append(best)

@@ -33,9 +33,6 @@ _ARTICLE_PARTS = frozenset([TEXT, "blockquote", "h1", "h2", "h3", "p", "pre"])
 _SLOT_SHARE = 0.6
 _SHARE_WITH_HEADLINE = 0.4
 
-# A template keeps this many children at either end of a long list. The page's nodes between them match nothing
-# and so count as content.
-_TEMPLATE_CHILDREN = 32
 _CACHED_TEMPLATES = 1024
 
 
@@ -176,16 +173,14 @@ def _nested(node: Node) -> list:
     return [node.label, node.digest, node.size, *map(_nested, node.children)]
 
 
-def _tree(nested: list, kept: int | None = None) -> Node:
+def _tree(nested: list) -> Node:
     label, digest, size, *children = nested
-    if kept and len(children) > 2 * kept:
-        children = children[:kept] + children[-kept:]
-    return Node(label, digest, size, tuple([_tree(child, kept) for child in children]))
+    return Node(label, digest, size, tuple([_tree(child) for child in children]))
 
 
 def _load(template: str) -> list[Node]:
     """The nodes of a template by their numbers."""
-    return _tree(json.loads(template), _TEMPLATE_CHILDREN).walk()
+    return _tree(json.loads(template)).walk()
 
 
 def _skeletons(pages: DataFrame) -> DataFrame:
