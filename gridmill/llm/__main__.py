@@ -17,8 +17,11 @@ JOBS = {
     "near_duplicate_texts": queries.near_duplicate_texts,
     "near_duplicate_vectors": queries.near_duplicate_vectors,
     "pack_documents": lambda spark, data: queries.packed_pieces(queries.read_table(spark, data, "documents")),
+    "repair_conversations": queries.repair_conversations,
     "scan_licenses": lambda spark, data: licenses.scan_licenses(queries.read_table(spark, data, "files")),
     "score_documents": queries.score_documents,
+    "search_documents": queries.search_documents,
+    "top_k_vectors": queries.top_k_vectors,
 }
 
 

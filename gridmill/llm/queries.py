@@ -1,8 +1,9 @@
 """Each operator with production settings over the whole tables of a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``quality``),
-``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``) as
-``<name>.parquet``. Vocabulary files lie in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
+``pages`` (``page_id``, ``url``, ``html``), ``embeddings`` (``vec_id``, ``embedding``, ``label``), ``benchmark``
+(``item_id``, ``text``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) as ``<name>.parquet``.
+Vocabulary files lie in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
 """
 
 import os
@@ -11,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.llm import (
+    conversations,
     embedding_dedup,
     html_extraction,
     language_model,
+    lexical_search,
     minhash,
     mixing,
     packing,
     quality,
     token_counts,
+    vector_search,
     warc,
 )
 from gridmill.workspace import new_folder
@@ -106,3 +110,21 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page as plain text."""
     return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def top_k_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
+    quantized = vector_search.quantize("embedding", 64).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized)
+    return vector_search.top_k_vectors(vectors.where("vec_id % 20 = 0"), vectors, 20, exclude_self=True)
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which is where to look for leaked test data."""
+    items, docs = (read_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return lexical_search.search_documents(items, docs, 10, lexical_search.Bm25(k1_tenths=8, b_percent=75))
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's messages after the cheapest edits that make users and assistants take turns."""
+    return conversations.repair_conversations(read_table(spark, data_dir, "conversations"))

@@ -2,6 +2,7 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = _WORDS.replace("text", "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_TERMS = _LOWER_WORDS.replace(r"\x20\x09-\x0D", r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F")
 
 TEXT_COMPONENTS = f"""
 WITH RECURSIVE
@@ -86,3 +87,36 @@ SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
        sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, n
 """
+
+HIGHEST_INNER_PRODUCTS = """
+WITH usable AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum(list_transform(list_zip(q.v, c.v), lambda pair: pair[1] * pair[2])), 0)::BIGINT AS score
+    FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+BEST_DOCUMENTS = f"""
+WITH counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents)
+                GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+totals AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, totals GROUP BY term, n_docs
+),
+scored AS (
+    SELECT item_id, doc_id,
+           sum(w * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -16,12 +16,16 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
     "files": "doc_id long, path string, text string",
+    "vectors": "vec_id long, embedding array<long>",
+    "benchmark": "item_id long, text string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "a.b", "block", "count", "counts", "digest", "document", "folder", "host", "kept", "key", "keys", "node", "payload",
     "pivot", "position", "queue", "row", "salt", "score", "shard", "size", "turn", "vector", "word", "x",
+    "border", "fault", "floor", "id", "length", "rank", "segment", "terms", "tile",
 )
 
 ODD_TEXTS = (None, "", " \t\n\x0b\x0c\r", "one", " Ünï cödé 😀 İ\x00x\r\n\r\nend. ", "x" * 20_000)
@@ -61,7 +65,7 @@ def arrow_table(name, rows):
 def frame(spark, name, rows, partitions=3):
     """Tuples as a DataFrame that also has all the ``CLASHING`` columns."""
     table = spark.createDataFrame(arrow_table(name, rows)).repartition(partitions)
-    return table.select("*", *(F.lit("extra").alias(column) for column in CLASHING))
+    return table.select("*", *(F.lit("extra").alias(column) for column in CLASHING if column not in table.columns))
 
 
 def write_tables(folder, **tables):
