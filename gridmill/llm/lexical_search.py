@@ -38,7 +38,7 @@ _POSTINGS_PER_STEP = 1 << 18
 
 @dataclass(frozen=True)
 class Bm25:
-    """BM25 in fixed point, with ``k1`` in tenths and ``b`` in hundredths. The constant factor ``k1 + 1`` is left out."""
+    """BM25 in fixed point, with ``k1`` in tenths and ``b`` in hundredths, less its constant factor ``k1 + 1``."""
 
     k1_tenths: int = 12
     b_percent: int = 75

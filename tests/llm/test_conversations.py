@@ -105,12 +105,12 @@ def test_the_sample_comes_out_sound_with_its_texts(spark, sample):
         assert all(message["text"] == texts.get((conv_id, message["turn"]), "") for message in own)
 
 
-@pytest.mark.parametrize("length, audit", [(20_000, "KR" * 10_000), (20_001, "KI" + "KR" * 10_000)], ids=["even", "odd"])
-def test_a_tie_that_only_the_last_turn_settles_is_carried_over_many_tasks(spark, length, audit):
+@pytest.mark.parametrize("length, opening", [(20_000, ""), (20_001, "KI")])
+def test_a_tie_that_only_the_last_turn_settles_is_carried_over_many_tasks(spark, length, opening):
     monologue = frame(spark, "conversations", [(1, turn, "user", f"Line {turn}.") for turn in range(length)])
     repaired = repair_conversations(monologue)
     assert repaired.select("segment").distinct().count() == 5
-    assert_rows(audit_conversations(repaired).select("audit", "illegal"), [(audit, length - 1)])
+    assert_rows(audit_conversations(repaired).select("audit", "illegal"), [(opening + "KR" * 10_000, length - 1)])
 
 
 def test_moves_are_handed_out_once_the_survivors_coalesce():

@@ -24,7 +24,8 @@ def best_documents(items, docs, k, k1, b):
 
     def score(wanted, counts):
         m = 100 - b + b * counts.total() * n_docs // n_terms
-        weights = ((math.floor(1000 * math.log((2 * n_docs + 2) / (2 * frequencies[t] + 1))), counts[t]) for t in wanted)
+        odds = (((2 * n_docs + 2) / (2 * frequencies[term] + 1), counts[term]) for term in wanted)
+        weights = ((math.floor(1000 * math.log(ratio)), tf) for ratio, tf in odds)
         return sum(weight * (10**9 * tf // (1000 * tf + k1 * m)) for weight, tf in weights if tf)
 
     for item_id in {item_id for item_id, _ in items} - {None}:
@@ -62,6 +63,8 @@ def test_a_term_of_every_document_weighs_nothing_and_items_may_have_any_ids(spar
     assert_rows(search_documents(items, docs, 3).drop("score"), [("second", 1, 7)])
 
 
-@pytest.mark.parametrize("items, docs", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "!")], [(1, "a")]), ([(1, "a")], [(1,)])])
+@pytest.mark.parametrize(
+    "items, docs", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "!")], [(1, "a")]), ([(1, "a")], [(1, None)])]
+)
 def test_nothing_to_search_or_nothing_to_search_for(spark, items, docs):
     assert search_documents(frame(spark, "benchmark", items), frame(spark, "documents", docs), 3).isEmpty()

@@ -50,7 +50,8 @@ def vectors():
 @pytest.mark.parametrize("options", [{"exclude_self": True}, {"exclude_self": False, "block_components": 3500}])
 def test_results_equal_scoring_every_pair_in_one_wave_and_in_several(spark, vectors, metric, options):
     asking = [row for row in vectors if not (row[0] or 0) % 10]
-    found = top_k_vectors(frame(spark, "vectors", asking), frame(spark, "vectors", vectors), 7, metric=metric, **options)
+    tables = (frame(spark, "vectors", rows) for rows in (asking, vectors))
+    found = top_k_vectors(*tables, 7, metric=metric, **options)
     assert_rows(found, nearest(asking, vectors, 7, metric, options["exclude_self"]))
 
 
