@@ -15,13 +15,34 @@ REPAIR_PASSES = (
     "split_numeric_suffix",
     "drop_duplicate_columns",
     "merge_wrapped_rows",
-    "promote_header",
 )
 
+# Names for what other files give when they are run on the grids that these passes leave.
+AFTER_REPAIR = {"repair_tables": "promote_header", "repaired_tables": "labelled_grids"}
+
+_BODY = r"(?:[$£€] ?)?(?:[0-9]{1,18}|[0-9]{1,3}(?:,[0-9]{3}){1,5})(?:\.[0-9]{1,4})?"
+
+# What files write in braces: ``cell`` cleaned, as an amount and in Unicode's full lower case, and white space.
+SHORTHANDS = {
+    "CLEAN": (
+        "regexp_replace(replace(replace(replace(cell, chr(10) || '_ _', ''), chr(10) || '_', ''), chr(10), ' '), "
+        f"'^{SPACE}+|{SPACE}+$', '', 'g')"
+    ),
+    "AMOUNT": (
+        rf"if(regexp_full_match(cell, '[-−]?{_BODY}|\({_BODY}\)'), "
+        "regexp_replace(regexp_replace(cell, '^[(−]', '-'), '[^-0-9.]', '', 'g'), NULL)::DECIMAL(22, 4)"
+    ),
+    "LOWER": (
+        "lower(regexp_replace(replace(cell, 'İ', 'i' || chr(775)), "
+        r"'([\p{Lu}\p{Ll}])Σ([^\p{Lu}\p{Ll}]|$)', '\1ς\2', 'g'))"
+    ),
+    "SPACE": SPACE,
+}
+
 
 def is_stated(name: str) -> bool:
     """Whether there is a statement of this name."""
-    return name == "repair_tables" or (files(__name__) / f"{name}.sql").is_file()
+    return name in AFTER_REPAIR or (files(__name__) / f"{name}.sql").is_file()
 
 
 def statement(name: str, cleaned_rows: str | None = None) -> str:
@@ -32,10 +53,11 @@ def statement(name: str, cleaned_rows: str | None = None) -> str:
     steps = {"clean_cells": cleaned_rows} if cleaned_rows else {}
 
     def add(step: str) -> None:
-        if step == "repair_tables":
-            steps[step] = _repair()
+        if step in AFTER_REPAIR:
+            steps[step] = statement(AFTER_REPAIR[step], _repaired_grids())
             return
-        text = (files(__name__) / f"{step}.sql").read_text(encoding="utf-8").replace("{SPACE}", SPACE)
+        text = (files(__name__) / f"{step}.sql").read_text(encoding="utf-8")
+        text = re.sub(r"{([A-Z]{3,})}", lambda name: SHORTHANDS[name[1]], text)
         for used in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             if used not in steps and is_stated(used):
                 add(used)
@@ -46,7 +68,7 @@ def statement(name: str, cleaned_rows: str | None = None) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}\n"
 
 
-def _repair() -> str:
+def _repaired_grids() -> str:
     rows = None
     for name in REPAIR_PASSES:
         rows = statement(name, rows)

@@ -3,8 +3,6 @@ SELECT doc_id, page, table_no, row_idx, cleaned AS cells,
        len(list_filter(cleaned, lambda cell: coalesce(cell, '') = ''))::INTEGER AS n_blank
 FROM (
     SELECT doc_id, page, table_no, row_idx, cells AS raw,
-           list_transform(cells, lambda cell: regexp_replace(
-               replace(replace(replace(cell, chr(10) || '_ _', ''), chr(10) || '_', ''), chr(10), ' '),
-               '^{SPACE}+|{SPACE}+$', '', 'g')) AS cleaned
+           list_transform(cells, lambda cell: {CLEAN}) AS cleaned
     FROM explode_tables
 )
