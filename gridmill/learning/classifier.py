@@ -22,6 +22,11 @@ def _lot() -> Column:
     return F.crc32(F.col("doc_id").cast("binary")) / 2**32
 
 
+def is_held_out() -> Column:
+    """Whether a row's document is one of the ``HELD_OUT_SHARE``."""
+    return _lot() < HELD_OUT_SHARE
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A decision tree over examples with ``doc_id``, numeric ``features`` and, if known, a class ``known``.

@@ -13,13 +13,12 @@ from gridmill.functions.titles import TOTAL_WORDS
 from gridmill.learning.classifier import Classifier
 from gridmill.operators.fragments import explode_positions, grid_width
 from gridmill.operators.headers import starts_with_header
+from gridmill.operators.row_roles import ROLES
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-ROLES = ("data", "header", "title", "wrap", "total", "blank")
-
 _ROW_KEY = [*FRAGMENT_KEY, "row_idx"]
 
 # The ways to get the probability of a header. Of those that agree equally well with the reviews, the first is taken.

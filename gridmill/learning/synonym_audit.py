@@ -15,11 +15,12 @@ def audit_synonyms(mapping: DataFrame, reviews: DataFrame) -> DataFrame:
 
     By the majority of ``n_same`` and ``n_different``, a pair is ``confirmed``, ``wrongly_matched``, ``missed`` or
     ``rightly_apart``. It is ``undecided`` on a tie, and ``unknown_label`` if the mapping lacks one of its labels.
-
-    Labels are compared in lower case, with white space normalised and in either order. A repeated review counts
-    once. Reviews that lack a series, a label or an answer, or that compare a label with itself, are left out.
     """
-    votes = materialize(_votes(reviews))
+    return audit_votes(mapping, materialize(pair_votes(reviews)))
+
+
+def audit_votes(mapping: DataFrame, votes: DataFrame) -> DataFrame:
+    """Like ``audit_synonyms`` for stored ``pair_votes``."""
     sides = votes.withColumn("label", F.explode(F.array("label_a", "label_b")))
     meanings = mapping.select("series", "label", "canonical_label")
     agree = F.when(F.count("canonical_label") == 2, F.min("canonical_label") == F.max("canonical_label"))
@@ -38,7 +39,12 @@ def audit_synonyms(mapping: DataFrame, reviews: DataFrame) -> DataFrame:
     return pairs.withColumn("outcome", outcome)
 
 
-def _votes(reviews: DataFrame) -> DataFrame:
+def pair_votes(reviews: DataFrame) -> DataFrame:
+    """The ``n_same`` and ``n_different`` votes on each pair of labels of a series, with ``label_a`` the lesser.
+
+    Labels are compared in lower case, with white space normalised and in either order. A repeated review counts
+    once. Reviews that lack a series, a label or an answer, or that compare a label with itself, are left out.
+    """
     labels = [normalize_space(F.lower(name)) for name in ("label_a", "label_b")]
     return (
         reviews.select("review_id", *_PAIR, "same_meaning")

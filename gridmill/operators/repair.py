@@ -8,6 +8,7 @@ from gridmill.operators import splitting
 from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.duplicate_columns import drop_duplicate_columns, duplicate_columns
 from gridmill.operators.headers import promote_header
+from gridmill.operators.row_roles import merge_rows_by_role
 from gridmill.operators.wrapping import merge_wrapped_rows
 from gridmill.options import RepairOptions
 from gridmill.schemas import FRAGMENT_KEY
@@ -31,6 +32,8 @@ def repair_each(fragments: DataFrame, header: Column, merge_wrapped: Column) ->
 def repair_grids(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
     """Run the passes that ``options`` asks for over ``cell_rows``, stopping short of the header."""
     grids = clean_cells(fragments)
+    if options.merge_wrapped_rows and options.role_model:
+        grids = merge_rows_by_role(grids, options.role_model)
     if options.split_titles_after_blank_run:
         grids = splitting.split_titles_after_blank_run(grids, options.min_blank_run)
     if options.split_embedded_titles:
@@ -39,7 +42,7 @@ def repair_grids(fragments: DataFrame, options: RepairOptions = RepairOptions())
         grids = splitting.split_numeric_suffix(grids)
     if options.drop_duplicate_columns:
         grids = drop_duplicate_columns(grids, options.markers)
-    if options.merge_wrapped_rows:
+    if options.merge_wrapped_rows and not options.role_model:
         grids = merge_wrapped_rows(grids, options.max_wrapped_cells)
     return grids
 

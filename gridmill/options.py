@@ -1,6 +1,10 @@
 """The settings a user can choose for table detection and table repair."""
 
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
+
+if TYPE_CHECKING:
+    from gridmill.operators.row_roles import RoleModel
 
 HEADER_MODES = ("auto", "first", "none")
 AXIS_STRATEGIES = ("lines", "text")
@@ -24,6 +28,8 @@ class RepairOptions:
         min_blank_run: how many blank first cells in a row make a run.
         max_wrapped_cells: the most values a row can hold and still be a continuation.
         markers: lower-case labels that together identify the marker header.
+        role_model: learned roles by which wrapped rows are folded instead of by the fixed rule. They describe
+            rows as decoded, so this happens before anything is split.
     """
 
     header: str = "auto"
@@ -35,6 +41,7 @@ class RepairOptions:
     min_blank_run: int = 2
     max_wrapped_cells: int = 2
     markers: tuple[str, ...] = GAMING_MARKERS
+    role_model: "RoleModel | None" = None
 
     def __post_init__(self) -> None:
         if self.header not in HEADER_MODES:
@@ -58,6 +65,8 @@ class DetectionSettings:
         text_tolerance: words this close share a line or, without rules, a column.
         vertical_strategy: take columns from drawn ``lines`` or from the gaps in the ``text``.
         horizontal_strategy: the same for rows. An axis without one follows the decoder's strategy.
+        region_gap_y: white space higher than this parts two regions of a page.
+        region_gap_x: so does white space wider than this.
     """
 
     snap_tolerance: float = 3.0
@@ -67,6 +76,8 @@ class DetectionSettings:
     text_tolerance: float = 3.0
     vertical_strategy: str | None = None
     horizontal_strategy: str | None = None
+    region_gap_y: float = 20.0
+    region_gap_x: float = 30.0
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -77,5 +88,6 @@ class DetectionSettings:
                 raise ValueError(f"{name} must be a distance of 0 or more, not {value!r}")
 
     def as_keywords(self) -> dict[str, float | str]:
-        """The settings that have a value, as third-party decoders take them."""
-        return {name: value for name, value in vars(self).items() if value is not None}
+        """The settings that have a value, as third-party decoders take them. Those know no gaps between regions."""
+        unset = {name: getattr(DetectionSettings, name) for name in ("region_gap_y", "region_gap_x")}
+        return {name: value for name, value in vars(self).items() if value != unset.get(name)}
