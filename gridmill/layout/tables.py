@@ -9,12 +9,13 @@ from gridmill.functions.reuse import built_once
 from gridmill.layout import words as text
 from gridmill.layout.cells import find_cells, group_cells
 from gridmill.layout.edges import as_edge, edges_by_page, join_edges, snap_edges
+from gridmill.layout.regions import numbered_regions
 from gridmill.options import DetectionSettings
 from gridmill.schemas import PAGE_KEY
 
 # ``lines`` follows drawn rules, ``text`` the gaps between words, and ``auto`` takes ``text`` on the
-# pages where ``lines`` finds nothing.
-STRATEGIES = ("lines", "text", "auto")
+# pages where ``lines`` finds nothing. ``regions`` first cuts the page at its wide gaps, and leaves out prose.
+STRATEGIES = ("lines", "text", "auto", "regions")
 
 # The ``strategy`` of a fragment that was found with rules along one axis only.
 _HALF_RULED = {"h": "ruled_rows", "v": "ruled_columns"}
@@ -56,6 +57,8 @@ def detect_tables_outer(pages: DataFrame, settings: DetectionSettings, strategy:
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
     kept, tolerance = pages.drop("edges", "words").columns, settings.text_tolerance
+    if strategy == "regions":
+        return pages.select(*kept, F.inline_outer(_region_fragments(settings)))
     chosen = {"h": settings.horizontal_strategy, "v": settings.vertical_strategy}
     ruled_axes = [axis for axis, own in chosen.items() if (own or strategy) != "text"]
     if not ruled_axes:
@@ -137,6 +140,14 @@ def _unruled_fragments(tolerance: float) -> Column:
     return bind(text.upright("words"), fragments)
 
 
+@built_once
+def _region_fragments(settings: DetectionSettings) -> Column:
+    def fragment(table: Column) -> Column:
+        return record(table_no=table["table_no"], strategy="regions", bbox=table["bbox"], cell_rows=table["cell_rows"])
+
+    return F.transform(F.filter(numbered_regions(settings), lambda region: region["is_table"]), fragment)
+
+
 @built_once
 def _half_ruled_fragments(axis: str, tolerance: float) -> Column:
     def fragments(banded: Column) -> Column:

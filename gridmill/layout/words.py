@@ -106,7 +106,12 @@ def unruled_grid(words: Column, tolerance: float) -> Column:
 
         return F.transform(_lines(words, tolerance), grid_row)
 
-    return bind(_column_lefts(words, tolerance), with_columns)
+    return bind(_starts(words, "x", tolerance), with_columns)
+
+
+def cut_at_gaps(words: Column, axis: str, gap: float) -> Column:
+    """Words cut into parts, from the left or the top, wherever over ``gap`` of white space runs across an axis."""
+    return _split_by(words, _starts(words, axis, gap), f"{axis}0")
 
 
 def between_rules(words: Column, rules: Column, axis: str) -> Column:
@@ -133,23 +138,16 @@ def between_rules(words: Column, rules: Column, axis: str) -> Column:
 def half_ruled_grid(banded: Column, axis: str, tolerance: float) -> Column:
     """The grid of the words ``between_rules``: bands along ``axis``, and gaps in the other direction."""
 
-    def split_by(words: Column, starts: Column, side: str) -> Column:
-        def within(start: Column, k: Column) -> Column:
-            end = F.coalesce(F.get(starts, k + 1), F.lit(float("inf")))
-            return F.filter(words, lambda word: (start <= word[side]) & (word[side] < end))
-
-        return F.transform(starts, within)
-
     def grid(rows: Column, columns: Column, side: str) -> Column:
         def grid_row(words: Column) -> Column:
-            return F.transform(split_by(words, columns, side), lambda cell: read_text(cell, tolerance))
+            return F.transform(_split_by(words, columns, side), lambda cell: read_text(cell, tolerance))
 
         return F.transform(rows, grid_row)
 
     def with_bands(bands: Column) -> Column:
         if axis == "h":
-            rows = split_by(banded, bands, "band")
-            return bind(_column_lefts(banded, tolerance), lambda lefts: grid(rows, lefts, "x0"))
+            rows = _split_by(banded, bands, "band")
+            return bind(_starts(banded, "x", tolerance), lambda lefts: grid(rows, lefts, "x0"))
         return grid(_text_rows(banded, tolerance), bands, "band")
 
     return bind(F.sort_array(F.array_distinct(banded["band"])), with_bands)
@@ -160,13 +158,26 @@ def _word_of_row() -> Column:
     return as_word(F.struct(*CORNERS, "word"))
 
 
-def _column_lefts(words: Column, tolerance: float) -> Column:
-    """Where each column starts. The i-th word from the left opens one if i words end well before it."""
+def _starts(words: Column, axis: str, gap: float) -> Column:
+    """Where each column or band starts. The i-th word along the axis opens one if i words end well before it."""
 
     def after_gaps(ends: Column) -> Column:
-        return F.filter(F.sort_array(words["x0"]), lambda x0, i: (i == 0) | (x0 - F.get(ends, i - 1) > tolerance))
+        return F.filter(F.sort_array(words[f"{axis}0"]), lambda start, i: (i == 0) | (start - F.get(ends, i - 1) > gap))
+
+    return bind(F.sort_array(words[f"{axis}1"]), after_gaps)
+
+
+def _split_by(words: Column, starts: Column, side: str) -> Column:
+    def parts(borders: Column) -> Column:
+        def within(start: Column, k: Column) -> Column:
+            def up_to(end: Column) -> Column:
+                return F.filter(words, lambda word: (start <= word[side]) & (word[side] < end))
+
+            return bind(F.coalesce(F.get(borders, k + 1), F.lit(float("inf"))), up_to)
+
+        return F.transform(borders, within)
 
-    return bind(F.sort_array(words["x1"]), after_gaps)
+    return bind(starts, parts)
 
 
 def _lines(words: Column, tolerance: float) -> Column:

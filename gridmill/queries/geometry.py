@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmill.layout import cells, edges, tables, tuning
+from gridmill.layout import cells, edges, regions, tables, tuning
+from gridmill.layout import header_paths as spans
 from gridmill.layout.words import words_by_page
 from gridmill.operators.fragments import as_raw_tables, grid_rows, to_records
 from gridmill.operators.repair import repair_tables
+from gridmill.operators.stitching import stitch_pages
+from gridmill.options import DetectionSettings
 from gridmill.queries.inputs import output_folder, pages
-from gridmill.schemas import RECORD_KEY
+from gridmill.schemas import PAGE_KEY, RECORD_KEY
 from gridmill.sources.tables import read_table
-from gridmill.workspace import write_table
+from gridmill.workspace import materialize, write_table
 
 
 def ruling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,25 @@ def detect_unruled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_rows(tables.detect_tables(worded, strategy="text")).drop("table_no")
 
 
+def extract_page_regions(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: DetectionSettings = DetectionSettings()
+) -> DataFrame:
+    """Every page cut along its white space into regions with their own grids. Tables go to ``raw_tables.parquet``."""
+    found = materialize(regions.page_regions(words_by_page(read_table(spark, data_dir, "page_words")), settings))
+    as_raw_tables(found.where("is_table")).write.parquet(f"{output_folder(spark, output)}/raw_tables.parquet")
+    return found.select(*PAGE_KEY, "region_no", "path", "bbox.*", "n_words", "is_table", "cell_rows")
+
+
+def header_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of a ruled table with all the labels above it, from the banner down to its own."""
+    return spans.header_paths(spans.headed_tables(pages(spark, data_dir)))
+
+
+def stitch_by_header_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ruled tables under their full label paths, merged across the pages that repeat that header."""
+    return stitch_pages(spans.headed_tables(pages(spark, data_dir)))
+
+
 def detect_tables_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's table with rows from rules and columns from gaps (``h``), and the other way round (``v``)."""
     return grid_rows(tables.detect_tables_by_axis(pages(spark, data_dir)), "ruled_axis").drop("table_no")

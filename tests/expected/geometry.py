@@ -2,8 +2,8 @@
 
 from itertools import product
 
-from tests.expected import grids, pages
-from tests.expected.corpus import grouped
+from tests.expected import cells, grids, pages
+from tests.expected.corpus import SIDES, Fragment, chains, grouped
 
 
 def _tables(corpus):
@@ -52,6 +52,33 @@ def detect_unruled_tables(corpus):
     return [(*key, i, row) for key, page in corpus.pages.items() for i, row in enumerate(page.unruled())]
 
 
+def extract_page_regions(corpus, **gaps):
+    for key, page in corpus.pages.items():
+        proper = [word for word in page.words if word.x0 <= word.x1 and word.y0 <= word.y1]
+        for number, (path, words) in enumerate(pages.regions(proper, **gaps), 1):
+            grid = pages.unruled(words)
+            yield *key, number, path, *pages.box(words), len(words), min(len(grid), len(grid[0])) > 1, grid
+
+
+def header_paths(corpus):
+    for key, table, page in _tables(corpus):
+        n_rows, above = page.header(table)
+        for i, path in enumerate(map(cells.values, grids.cleaned(above))):
+            yield *key, i, n_rows, path, " / ".join(path) or f"col_{i + 1}"
+
+
+def stitch_by_header_paths(corpus):
+    columns, fragments = grouped(header_paths(corpus), lambda row: row[:3]), []
+    heights = {(row["doc_id"], row["page"]): row["page_height"] for row in corpus.table("page_segments")}
+    for key, table, page in sorted(_tables(corpus), key=lambda found: found[0]):
+        place = dict(zip(("doc_id", "page", "table_no"), key), page_height=heights[key[:2]])
+        fragments.append(Fragment(place | {"bbox": dict(zip(SIDES, pages.box(table)))}))
+        records = grids.cleaned(page.grid(table))[columns[key][0][4] :]
+        fragments[-1].table = grids.Table(True, [column[-1] for column in columns[key]], records)
+    documents = grouped(fragments, lambda fragment: fragment.doc_id).values()
+    return [row for own in documents for chain in chains(own) for row in chain.records()]
+
+
 def detect_tables_by_axis(corpus):
     for key, page in corpus.pages.items():
         yield from ((*key, axis, i, row) for axis in "hv" for i, row in enumerate(page.half_ruled(axis)))

@@ -97,6 +97,20 @@ def text(words):
     return "\n".join(" ".join(word.text for word in line) for line in lines(words))
 
 
+def unruled(words):
+    columns = [set(column) for column in chains(words, lambda w: w.x0, lambda w: w.x1, 3)]
+    return [[" ".join(word.text for word in line if word in column) for column in columns] for line in lines(words)]
+
+
+def regions(words, gap_y=20, gap_x=30, path=()):
+    """The path and words of every final region, in order."""
+    parts = chains(words, lambda w: w.y0, lambda w: w.y1, gap_y)
+    parts = parts if len(parts) > 1 else chains(words, lambda w: w.x0, lambda w: w.x1, gap_x)
+    if len(parts) == 1:
+        return [(path, words)]
+    return [leaf for i, part in enumerate(parts) for leaf in regions(part, gap_y, gap_x, (*path, i))]
+
+
 class Page:
     def __init__(self, segments, words):
         self.segments = segments
@@ -120,9 +134,15 @@ class Page:
         ]
 
     def unruled(self):
-        words = [word for word in self.words if word.x0 <= word.x1]
-        columns = [set(column) for column in chains(words, lambda w: w.x0, lambda w: w.x1, 3)]
-        return [[" ".join(word.text for word in line if word in column) for column in columns] for line in lines(words)]
+        return unruled([word for word in self.words if word.x0 <= word.x1])
+
+    def header(self, table):
+        """The number of header rows, and the cells above each column."""
+        xs, ys = sorted({cell.x0 for cell in table}), sorted({cell.y0 for cell in table})
+        spanning = {cell.y0 for cell in table if sum(cell.x0 <= x < cell.x1 for x in xs) > 1}
+        last = next((y for y in ys if y not in spanning), ys[0])
+        top = sorted((cell for cell in table if cell.y0 <= last), key=lambda cell: (cell.y0, cell.x0))
+        return ys.index(last) + 1, [[text(self.words_in.get(c, [])) for c in top if c.x0 <= x < c.x1] for x in xs]
 
     def half_ruled(self, axis):
         bands = {}
