@@ -5,7 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.operators import catalog, cleaning, combining, headers, lineage, profiles, repair, stitching, validation
+from gridmill.operators import (
+    alignment,
+    catalog,
+    cleaning,
+    combining,
+    headers,
+    lineage,
+    profiles,
+    repair,
+    stitching,
+    validation,
+)
 from gridmill.operators.fragments import is_fragment, rejected_rows, to_records
 from gridmill.queries.inputs import deliveries, fragments, outlines, output_folder, register, repaired
 from gridmill.schemas import FRAGMENT_KEY
@@ -103,6 +114,16 @@ def stitch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitching.stitch_pages(repaired(spark, data_dir))
 
 
+def stitch_shifted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired records under the labels of their table's first page, even where a page lost or gained a column."""
+    return alignment.stitch_shifted_columns(alignment.align_fragments(repaired(spark, data_dir)))
+
+
+def column_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuation pages that lost or gained columns, with the labels concerned and the values left over."""
+    return alignment.column_shifts(alignment.align_fragments(repaired(spark, data_dir)))
+
+
 def logical_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of each document after stitching, with their page ranges and sizes."""
     return stitching.logical_tables(stitching.chain_outlines(materialize(outlines(spark, data_dir))))
