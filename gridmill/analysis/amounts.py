@@ -36,9 +36,20 @@ def reconcile_totals(tables: DataFrame) -> DataFrame:
     Totals are followed across page breaks. Each row is tagged with the number of totals above it in
     its logical table, which turns the check into a plain aggregation however long the table is.
     """
+    return compare_totals(total_spans(tables))
+
+
+def total_spans(tables: DataFrame) -> DataFrame:
+    """The stitched records, with whether each ``is_total`` and its ``span``: the number of totals above it."""
     chained = chain_tables(tables, sums={"totals_before": lambda records: count_where(records, is_total_row)})
     rows = stitched_records(chained, "totals_before", "block").withColumn("is_total", is_total_row(F.col("cells")))
-    cells = rows.withColumn("span", F.col("totals_before") + F.count_if("is_total").over(rows_above())).select(
+    span = F.col("totals_before") + F.count_if("is_total").over(rows_above())
+    return rows.withColumn("span", span).drop("totals_before", "block")
+
+
+def compare_totals(spans: DataFrame) -> DataFrame:
+    """Like ``reconcile_totals`` for the rows of ``total_spans``."""
+    cells = spans.select(
         *LOGICAL_TABLE_KEY, "logical_row", "span", "is_total", F.posexplode("cells").alias("col_idx", "cell")
     )
     amounts = cells.where(is_amount(F.col("cell"))).withColumn("amount", amount_value(F.col("cell")))

@@ -11,6 +11,7 @@ from gridmill.workspace import materialize
 
 # The labels under which reports print coin-in minus coin-out.
 WIN_LABELS = ("win", "net win")
+WIN_COLUMNS = {**GAMING_COLUMNS, "printed": WIN_LABELS}
 
 # Ranking works within bands of net win, this many for each factor of e.
 _BANDS_PER_E = 256
@@ -46,7 +47,7 @@ def theme_performance(tables: DataFrame, register: DataFrame) -> DataFrame:
 
 def check_net_win(tables: DataFrame) -> DataFrame:
     """Set every printed win beside coin-in minus coin-out; where they differ, a cell was misread or shifted."""
-    aligned = align_by_label(tables, {**GAMING_COLUMNS, "printed": WIN_LABELS})
+    aligned = align_by_label(tables, WIN_COLUMNS)
     coin_in, coin_out, printed = F.col("coin_in"), F.col("coin_out"), F.col("printed")
     checked = aligned.where(is_amount(coin_in) & is_amount(coin_out) & is_amount(printed)).select(
         *RECORD_KEY,

@@ -66,15 +66,19 @@ def align_by_label(
     has several of them the leftmost counts. Blank cells become null. ``keep`` names further columns of
     the tables or of their records.
     """
+    complete = tables.withColumn("found", label_positions(columns)).where("array_min(found) > 0")
+    values = (blank_to_null(F.expr(f"element_at(cells, found[{i}])")).alias(name) for i, name in enumerate(columns))
+    records = to_records(complete, "found", *(name for name in keep if name not in ("labels", "cells")))
+    return records.select(*RECORD_KEY, *values, *keep)
+
+
+def label_positions(columns: Mapping[str, Sequence[str]]) -> Column:
+    """Where each of the ``columns`` of ``align_by_label`` stands among ``labels``, from 1; 0 if it is absent."""
 
     def position(spellings: Sequence[str]) -> Column:
         return F.array_position(F.transform("labels", lambda label: F.lower(label).isin(*spellings)), True)
 
-    found = F.array(*map(position, columns.values())).cast("array<int>")
-    complete = tables.withColumn("found", found).where("array_min(found) > 0")
-    values = (blank_to_null(F.expr(f"element_at(cells, found[{i}])")).alias(name) for i, name in enumerate(columns))
-    records = to_records(complete, "found", *(name for name in keep if name not in ("labels", "cells")))
-    return records.select(*RECORD_KEY, *values, *keep)
+    return F.array(*map(position, columns.values())).cast("array<int>")
 
 
 def commonest_labels(tables: DataFrame) -> list[str]:

@@ -2,9 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmill.analysis import amounts, columns, gaming, headers, sampling, sections
+from gridmill.analysis import (
+    amounts,
+    columns,
+    gaming,
+    headers,
+    misread_amounts,
+    misread_titles,
+    periods,
+    sampling,
+    sections,
+)
 from gridmill.operators.cleaning import clean_cells
-from gridmill.queries.inputs import deliveries, outlines, register, repaired
+from gridmill.plans import checked_reports
+from gridmill.queries.inputs import cleaned, deliveries, outlines, output_folder, register, repaired
 from gridmill.sources.tables import read_table
 
 
@@ -18,6 +29,24 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.reconcile_totals(repaired(spark, data_dir))
 
 
+def locate_misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sums do not add up, the one cell and value that explain it, or that several or none do."""
+    return misread_amounts.locate_misread_amounts(repaired(spark, data_dir))
+
+
+def publish_checked_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, name: str = "checked_records"
+) -> DataFrame:
+    """Each document's audit. Sound ones replace the catalog table ``name``, and the others ``<name>_quarantine``."""
+    raw_tables = read_table(spark, data_dir, "raw_tables")
+    return checked_reports.publish_checked_reports(raw_tables, name, output_folder(spark, output))
+
+
+def unpivot_period_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of tables with one column per year or day, as one long typed series."""
+    return periods.unpivot_period_tables(repaired(spark, data_dir))
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of the amounts under each label, to spot misread or shifted values."""
     return amounts.approx_amount_quantiles(parse_amounts(spark, data_dir))
@@ -73,6 +102,11 @@ def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.frequent_titles(clean_cells(deliveries(spark, data_dir)))
 
 
+def match_misread_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts and endings of cells that miss a known title or marker label by one or two characters."""
+    return misread_titles.match_misread_titles(cleaned(spark, data_dir))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, balanced sample of the tables that nobody has checked yet."""
     reviews = read_table(spark, data_dir, "row_reviews")

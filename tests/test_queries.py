@@ -9,11 +9,11 @@ from gridmill.cli import QUERIES
 from gridmill.queries import inputs, sql
 from gridmill.schemas import INPUT_TABLES
 from tests.compare import assert_same, rows_of
-from tests.expected import documents, exports, geometry, passes, records, reissues, reports
+from tests.expected import alignment, audits, documents, exports, geometry, passes, records, reissues, reports
 
 EXPECTED = {
     name: function
-    for module in (documents, geometry, passes, records, exports, reissues, reports)
+    for module in (documents, geometry, passes, records, exports, reissues, reports, alignment, audits)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if name in QUERIES
 }
@@ -26,10 +26,13 @@ OPEN_ENDED = {
     "cluster_page_layouts",
     "export_flat_folder",
     "frequent_titles",
+    "group_reviewed_labels",
     "learn_column_labels",
     "learn_header_rows",
     "learn_row_roles",
     "match_label_synonyms",
+    "merge_rows_by_role",
+    "repair_by_role",
     "review_sample",
     "to_named_table",
     "unique_labels",
@@ -67,8 +70,12 @@ def test_queries_that_remove_repeats_after_their_work_are_given_repeats(spark, c
         "cluster_page_layouts",
         "combine_tables",
         "export_flat_folder",
+        "group_reviewed_labels",
         "load_combined_csvs",
         "match_label_synonyms",
+        "match_misread_titles",
+        "merge_rows_by_role",
+        "publish_checked_reports",
         "publish_gaming_facts",
         "to_named_table",
         "upsert_reissues",
