@@ -5,14 +5,18 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.layout.tables import STRATEGIES
+from gridmill.learning.role_sequences import load_role_model
 from gridmill.options import AXIS_STRATEGIES, HEADER_MODES, DetectionSettings, RepairOptions
 from gridmill.plans.export import ExportOptions, export_corpus
+from gridmill.plans.extraction import checked_ranges
 from gridmill.plans.records import extract_clean_records, extract_raw_records
 from gridmill.plans.resume import ResumableExport
+from gridmill.plans.selected_pages import read_selected_pages
 from gridmill.queries import documents, exports, geometry, inputs, models, passes, records, reissues, reports
 from gridmill.session import build_session
 from gridmill.sources.backends import BACKENDS
@@ -57,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write one CSV per table and one per document for a folder of PDFs."""
-    options, inventory = _export_options(arguments), _inventory(spark, arguments)
+    options, inventory = _export_options(spark, arguments), _inventory(spark, arguments)
     with scratch_scope(spark):
         run = export_corpus(spark, arguments.input, arguments.output, options, inventory)
     print(f"{run.folder}: {run.manifest.count()} files written, {run.quarantine.count()} documents quarantined")
@@ -73,18 +77,29 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export the PDFs that are new in a drop folder, each exactly once."""
     job = ExportStream(spark, arguments.output, arguments.interval)
-    await_all(job.watch(arguments.input, _export_options(arguments), arguments.files_per_batch))
+    inventory = partial(_inventory, spark, arguments) if arguments.inventory else None
+    await_all(job.watch(arguments.input, _export_options(spark, arguments), arguments.files_per_batch, inventory))
 
 
 def _scan(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List a drop folder, telling which files are worth decoding and why the others are not."""
     with scratch_scope(spark):
-        scan_documents(read_folder(spark, arguments.input)).write.parquet(arguments.output)
+        files = read_folder(spark, arguments.input, _inventory(spark, arguments))
+        scan_documents(files).write.parquet(arguments.output)
+
+
+def _pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the words of some pages of a folder of PDFs to the table OUTPUT/pages, decoding no other page."""
+    checked_ranges(spark, arguments.pages)
+    profile = spark.sql("SELECT 0L AS profile_id, :pages AS page_spec", {"pages": arguments.pages})
+    with scratch_scope(spark):
+        pages = read_selected_pages(spark, arguments.input, profile, arguments.output, _inventory(spark, arguments))
+        pages.drop("profile_id").write.parquet(f"{arguments.output}/pages")
 
 
 def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export a data folder's decoded tables as CSV, continuing where an earlier start stopped."""
-    export = ResumableExport(spark, arguments.output, _repair_options(arguments))
+    export = ResumableExport(spark, arguments.output, _repair_options(spark, arguments))
     export.run(inputs.fragments(spark, arguments.input), arguments.waves, arguments.stop_after)
 
 
@@ -92,6 +107,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder and write its rows to OUTPUT/result."""
     query = QUERIES[arguments.name]
     offered = {"output": arguments.output, "name": arguments.table_name, "labels": arguments.labels}
+    offered["settings"] = DetectionSettings(region_gap_y=arguments.region_gap_y, region_gap_x=arguments.region_gap_x)
     taken = {name: value for name, value in offered.items() if value and name in inspect.signature(query).parameters}
     with scratch_scope(spark):
         query(spark, arguments.input, **taken).write.parquet(f"{arguments.output}/result")
@@ -104,8 +120,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     await_all(job_type(spark, arguments.output, arguments.interval).start(*streams))
 
 
-def _repair_options(arguments: argparse.Namespace) -> RepairOptions:
-    return RepairOptions(header=arguments.header, **dict.fromkeys(arguments.skip, False))
+def _repair_options(spark: SparkSession, arguments: argparse.Namespace) -> RepairOptions:
+    model = load_role_model(spark, arguments.role_model) if arguments.role_model else None
+    return RepairOptions(header=arguments.header, role_model=model, **dict.fromkeys(arguments.skip, False))
 
 
 def _decoding(arguments: argparse.Namespace) -> dict:
@@ -114,8 +131,8 @@ def _decoding(arguments: argparse.Namespace) -> dict:
     return {"decoder": arguments.decoder, "settings": settings, "pages": arguments.pages}
 
 
-def _export_options(arguments: argparse.Namespace) -> ExportOptions:
-    repair = _repair_options(arguments)
+def _export_options(spark: SparkSession, arguments: argparse.Namespace) -> ExportOptions:
+    repair = _repair_options(spark, arguments)
     return ExportOptions(**_decoding(arguments), repair=repair, merge_across_pages=arguments.merge_across_pages)
 
 
@@ -127,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     repair = argparse.ArgumentParser(add_help=False)
     repair.add_argument("--header", choices=HEADER_MODES, default=RepairOptions.header)
     repair.add_argument("--skip", nargs="+", choices=_REPAIR_SWITCHES, default=[], help="repair passes to leave out")
+    repair.add_argument("--role-model", metavar="FOLDER", help="fold rows by what the query merge_rows_by_role saved")
 
     decoding = argparse.ArgumentParser(add_help=False)
     decoding.add_argument("--decoder", choices=[*STRATEGIES, *BACKENDS], default=ExportOptions.decoder)
@@ -159,11 +177,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_export, decoding, repair, listing)
     command(_extract, decoding, listing, names=list(RECORD_JOBS))
-    command(_watch, decoding, repair, streaming).add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    command(_scan)
+    watch = command(_watch, decoding, repair, streaming, listing)
+    watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    command(_scan, listing)
+    command(_pages, listing).add_argument("--pages", default="all", help="pages to read, such as '1, 3-4'")
     query = command(_query, names=list(QUERIES))
     query.add_argument("--table-name", help="the catalog table that the query replaces")
     query.add_argument("--labels", nargs="+", help="the header that to_named_table publishes")
+    for axis in "yx":
+        default = getattr(DetectionSettings, f"region_gap_{axis}")
+        query.add_argument(f"--region-gap-{axis}", type=float, default=default, help="for extract_page_regions")
     command(_stream, streaming, names=list(STREAMS)).add_argument("--files-per-batch", type=int)
     resume = command(_resume, repair)
     resume.add_argument("--waves", type=int, default=8, help="how many times progress is recorded")

@@ -74,9 +74,13 @@ class Folder:
 
     def read(self, path: str) -> bytes:
         """The content of a file."""
-        with self._filesystem.open_input_file(self._full(path)) as source:
+        with self.open_seekable(path) as source:
             return source.read()
 
+    def open_seekable(self, path: str) -> NativeFile:
+        """A file of which only some ranges are needed."""
+        return self._filesystem.open_input_file(self._full(path))
+
     def open(self, path: str, compression: str | None = None) -> NativeFile:
         """A file as a stream, for content that is too large to hold."""
         return self._filesystem.open_input_stream(self._full(path), compression=compression)

@@ -1,8 +1,5 @@
 """From PDF files to raw tables, with the decoder of one's choice."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +36,13 @@ def extraction_outcomes(
 ) -> DataFrame:
     """The rows of ``extract_tables``, and empty rows for what has no table, so that every PDF has a row."""
     keywords = settings.as_keywords() if isinstance(settings, DetectionSettings) else dict(settings or {})
-    ranges = _checked_ranges(files.sparkSession, pages)
+    ranges = checked_ranges(files.sparkSession, pages)
     if callable(decoder) or decoder in BACKENDS:
         return as_raw_tables(run_backend(files, BACKENDS.get(decoder, decoder), keywords, ranges))
     if decoder not in STRATEGIES:
         raise ValueError(f"decoder must be one of {[*STRATEGIES, *BACKENDS]} or a function, not {decoder!r}")
 
-    selected = reduce(or_, (F.col("page").between(*span) for span in ranges))
-    unpacked = unpack_pages(files).withColumn("content", F.when(selected, F.col("content")))
-    geometry = geometry_of_marks(with_marks(unpacked))
+    geometry = geometry_of_marks(with_marks(unpack_pages(files, ranges)))
     return as_raw_tables(detect_tables_outer(geometry, DetectionSettings(**keywords), decoder))
 
 
@@ -61,7 +56,8 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("decode_error IS NOT NULL").selectExpr("doc_id", "decode_error AS reason")
 
 
-def _checked_ranges(spark: SparkSession, pages: str | None) -> list[tuple[int, int]]:
+def checked_ranges(spark: SparkSession, pages: str | None) -> list[tuple[int, int]]:
+    """The inclusive ranges of a page spec. Raises if it is invalid."""
     if pages is None:
         return [EVERY_PAGE]
     ranges = spark.sql("VALUES (0)").select(page_ranges(F.lit(pages))).first()[0]

@@ -22,20 +22,22 @@ LISTING_BATCH = 10_000
 _READ_ATTEMPTS = 3
 
 
-def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every file in a folder and its subfolders. Files are opened only if their bytes are used."""
-    return read_files(list_files(spark, location), location)
+def read_folder(spark: SparkSession, location: str, inventory: DataFrame | None = None) -> DataFrame:
+    """Every file of a ``file_listing``. Files are opened only if their bytes are used."""
+    return read_files(file_listing(spark, location, inventory), location)
 
 
 def read_pdfs(spark: SparkSession, location: str, inventory: DataFrame | None = None) -> DataFrame:
-    """The files of a folder that are named like PDFs.
+    """The files of a ``file_listing`` that are named like PDFs."""
+    return read_files(file_listing(spark, location, inventory).where(is_pdf_name()), location)
 
-    An ``inventory`` of their ``doc_id`` values, such as an object store's own report, spares listing the folder.
-    """
-    return read_files(_listing(spark, location, inventory).where(is_pdf_name()), location)
 
+def file_listing(spark: SparkSession, location: str, inventory: DataFrame | None = None) -> DataFrame:
+    """The ``doc_id`` of every file in a folder and its subfolders.
 
-def _listing(spark: SparkSession, location: str, inventory: DataFrame | None) -> DataFrame:
+    An ``inventory`` of these values, such as an object store's own report, spares listing the folder, in which
+    each directory is the work of one task.
+    """
     return list_files(spark, location) if inventory is None else inventory.select("doc_id").dropna().distinct()
 
 
@@ -67,6 +69,11 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
 def read_file(folder: Folder, path: Column | str) -> Column:
     """The ``file_bytes`` at a relative path, or else the ``read_error`` ``vanished`` or ``unreadable``."""
+    return file_reader(folder).asNondeterministic()(path)
+
+
+def file_reader(folder: Folder) -> Callable[[Column | str], Column]:
+    """``read_file`` as a deterministic function, which filters can pass but Catalyst may call more than once."""
     outcome_type = pa.struct([("file_bytes", pa.binary()), ("read_error", pa.string())])
 
     def outcome(name: str) -> tuple[bytes | None, str | None]:
@@ -85,7 +92,7 @@ def read_file(folder: Folder, path: Column | str) -> Column:
         for paths in batches:
             yield from (pa.array([outcome(name)], outcome_type) for name in paths.to_pylist())
 
-    return read_each.asNondeterministic()(path)
+    return read_each
 
 
 class Arrivals:
@@ -115,7 +122,7 @@ class Arrivals:
         """List the folder on the executors, or read its inventory, and add the paths that the table lacks."""
         is_first = not Folder.at(self._spark, self._state).exists()
         with scratch_scope(self._spark):
-            new = _listing(self._spark, self._location, self._inventory() if self._inventory else None)
+            new = file_listing(self._spark, self._location, self._inventory() if self._inventory else None)
             if not is_first:
                 seen = self._spark.read.schema(new.schema).parquet(self._state, recursiveFileLookup=True)
                 new = new.join(seen, "doc_id", "anti")

@@ -8,18 +8,23 @@ file does not hold up one task. For other PDFs see ``gridmill.sources.backends``
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, flat_map, record
+from gridmill.functions.page_specs import EVERY_PAGE
 from gridmill.functions.reuse import built_once
 from gridmill.operators.fragments import explode_positions
 from gridmill.schemas import PAGE_KEY
 from gridmill.sources.documents import decode_each
 from gridmill.workspace import spread
 
+# What reading a damaged file or page raises.
+FORMAT_ERRORS = (ValueError, OverflowError)
+
 # The width of every Courier character, in font sizes.
 _CHARACTER_WIDTH = 0.6
 
@@ -33,14 +38,17 @@ _OBJECT = re.compile(r"(?P<number>\d+) \d+ obj(?P<entries>.*?)(?:stream\r?\n|end
 _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
 
 
-def unpack_pages(files: DataFrame) -> DataFrame:
-    """One row per page with its ``page_height`` and ``content``; for bad files see ``decode_each``."""
-    return decode_each(files, _pages, "page int, page_height double, content string")
+def unpack_pages(files: DataFrame, ranges: Sequence[tuple[int, int]] = (EVERY_PAGE,)) -> DataFrame:
+    """One row per page in ``ranges`` with its ``page_height`` and ``content``; for bad files see ``decode_each``.
+
+    Other pages are not inflated, so damage to them does no harm.
+    """
+    return decode_each(files, partial(_pages, ranges=ranges), "page int, page_height double, content string")
 
 
 def with_marks(unpacked: DataFrame) -> DataFrame:
     """Replace each page's ``content`` by ``marks``: its lines (``word`` is null) and words in drawing order."""
-    return spread(unpacked, *PAGE_KEY).withColumn("marks", _marks()).drop("content")
+    return spread(unpacked, *PAGE_KEY).withColumn("marks", marks()).drop("content")
 
 
 def decode_pages(unpacked: DataFrame) -> DataFrame:
@@ -50,12 +58,14 @@ def decode_pages(unpacked: DataFrame) -> DataFrame:
 
 
 @built_once
-def _marks() -> Column:
-    def marks(command: Column) -> Column:
+def marks() -> Column:
+    """The lines and words that a page's ``content`` draws, given its ``page_height``."""
+
+    def drawn(command: Column) -> Column:
         return bind(F.split(command, " ", 8), lambda part: F.when(part[0] == "BT", _words(part)).otherwise(_line(part)))
 
     commands = F.regexp_extract_all("content", F.lit(r"[^\r\n][^\n]*(?<!\r)"), 0)
-    return flat_map(commands, marks)
+    return flat_map(commands, drawn)
 
 
 def _line(part: Column) -> Column:
@@ -101,8 +111,34 @@ def _unescaped(shown: Column) -> Column:
     return F.when(shown.rlike(r"[\\\x80-\x9f]"), recoded).otherwise(shown)
 
 
-def _pages(data: bytes) -> Iterator[dict]:
-    """The pages of one file, in page-tree order. Raises if the file is not of the supported form."""
+def _pages(data: bytes, ranges: Sequence[tuple[int, int]]) -> Iterator[dict]:
+    for place in locate_pages(data):
+        if any(first <= place["page"] <= last for first, last in ranges):
+            try:
+                if "decode_error" in place:
+                    raise ValueError(place["decode_error"])
+                body = data[place["start"] : place["start"] + place["length"]]
+                yield place | {"content": page_content(body, place["deflated"])}
+            except FORMAT_ERRORS as fault:
+                raise ValueError(f"page {place['page']} has {fault}") from None
+
+
+def page_content(body: bytes, deflated: bool) -> str:
+    """The commands of a page's content stream. Raises if it is damaged or not of the supported form."""
+    try:
+        content = (zlib.decompress(body) if deflated else body).decode("latin-1")
+    except zlib.error as fault:
+        raise ValueError(f"a garbled stream ({fault})") from None
+    if not _CONTENT.fullmatch(content + "\n"):
+        raise ValueError("an unknown command")
+    return content
+
+
+def locate_pages(data: bytes) -> list[dict]:
+    """Each ``page`` of a file, with its height and where its content lies or else with a ``decode_error``.
+
+    Raises if the page tree cannot be read.
+    """
     text = data.decode("latin-1")
     table_at = int(_find(r"startxref\s+(\d+)", text[text.rfind("startxref") :], "cross-reference table"))
     table, _, trailer = text[table_at:].partition("trailer")
@@ -115,22 +151,26 @@ def _pages(data: bytes) -> Iterator[dict]:
     def dictionary(number: str) -> re.Match:
         found = _OBJECT.match(text, offsets.get(int(number), len(text)))
         if not found or found["number"] != number:
-            raise ValueError(f"object {number} is missing")
+            raise ValueError(f"no object {number}")
         return found
 
     def follow(owner: str, name: str) -> re.Match:
         return dictionary(_find(rf"/{name}\s+(\d+) \d+ R", owner, name))
 
+    def place(kid: str) -> dict:
+        try:
+            page = dictionary(kid)["entries"]
+            _, bottom, _, top = map(float, _find(r"/MediaBox\s*\[([^]]*)]", page, "MediaBox").split())
+            stream = follow(page, "Contents")
+            length = min(int(_find(r"/Length\s+(\d+)", stream["entries"], "Length")), len(data) - stream.end())
+        except FORMAT_ERRORS as fault:
+            return {"decode_error": str(fault)}
+        deflated = "/FlateDecode" in stream["entries"]
+        return {"page_height": top - bottom, "start": stream.end(), "length": length, "deflated": deflated}
+
     tree = follow(follow(trailer, "Root")["entries"], "Pages")["entries"]
-    for page_no, kid in enumerate(re.findall(r"(\d+) \d+ R", _find(r"/Kids\s*\[([^]]*)]", tree, "page list")), 1):
-        page = dictionary(kid)["entries"]
-        _, bottom, _, top = map(float, _find(r"/MediaBox\s*\[([^]]*)]", page, "MediaBox").split())
-        stream = follow(page, "Contents")
-        body = data[stream.end() : stream.end() + int(_find(r"/Length\s+(\d+)", stream["entries"], "Length"))]
-        content = (zlib.decompress(body) if "/FlateDecode" in stream["entries"] else body).decode("latin-1")
-        if not _CONTENT.fullmatch(content + "\n"):
-            raise ValueError(f"page {page_no} has an unknown command")
-        yield {"page": page_no, "page_height": top - bottom, "content": content}
+    kids = re.findall(r"(\d+) \d+ R", _find(r"/Kids\s*\[([^]]*)]", tree, "page list"))
+    return [{"page": number, "n_pages": len(kids), **place(kid)} for number, kid in enumerate(kids, 1)]
 
 
 def _find(pattern: str, text: str, what: str) -> str:

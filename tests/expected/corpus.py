@@ -162,7 +162,11 @@ class Corpus:
 
     @cached_property
     def pdfs(self):
-        """The pages of every file named like a PDF; ``None`` for an unreadable one."""
+        """The pages of every file named like a PDF; ``None`` for one of which any part is unreadable."""
+        return {doc_id: None if None in (own or []) else own for doc_id, own in self.single_pages.items()}
+
+    @cached_property
+    def single_pages(self):
         rated = [(row, formats.file_status(row["doc_id"], row["file_bytes"])) for row in self.table("report_files")]
         return {
             row["doc_id"]: formats.pdf_pages(row["file_bytes"]) if status == "ok" else None

@@ -3,6 +3,7 @@
 from hashlib import sha256
 
 from tests.expected.formats import file_status
+from tests.expected.records import selects
 
 
 def scan_documents(corpus):
@@ -21,3 +22,18 @@ def decode_pages(corpus):
 def extract_tables(corpus):
     tables = [(*f.key, *f.box, f.height, f.raw, False) for fragments in corpus.extracted.values() for f in fragments]
     return tables + [(doc_id, *[None] * 8, True) for doc_id, pdf in corpus.pdfs.items() if pdf is None]
+
+
+def read_selected_pages(corpus):
+    def contents(height, marks):
+        words = [mark[4] for mark in marks if mark[4] is not None]
+        axes = [[value for mark in marks for value in mark[i:4:2]] for i in (0, 1)]
+        box = [pick(values, default=None) for pick in (min, max) for values in axes]
+        return False, height, len(marks) - len(words), words, *box
+
+    for doc_id, pdf in corpus.single_pages.items():
+        for number, page in enumerate(pdf or [], 1):
+            found = contents(*page) if page else (True, *[None] * 7)
+            for profile in corpus.table("parse_profiles"):
+                if selects(profile["page_spec"], number):
+                    yield profile["profile_id"], doc_id, number, len(pdf), *found

@@ -56,7 +56,7 @@ def file_status(doc_id, content):
 
 
 def pdf_pages(content):
-    """Each page's height and marks, found by searching for objects; ``None`` if a page is garbled."""
+    """Each page's height and marks, found by searching for objects; ``None`` for a page that is garbled."""
 
     def find(number):
         return content[content.index(b"\n" + number + b" 0 obj") :]
@@ -70,7 +70,7 @@ def pdf_pages(content):
             commands = (zlib.decompress(stream) if b"Flate" in entries else stream).split(b"\n")
             pages.append((height, [mark for command in commands if command for mark in _marks(command, height)]))
         except (zlib.error, ValueError):
-            return None
+            pages.append(None)
     return pages
 
 

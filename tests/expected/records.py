@@ -37,17 +37,19 @@ def repair_by_profile(corpus):
             yield from chain.records()
 
 
-def select_pages(corpus):
-    def selects(spec, page):
-        items = [re.fullmatch("([0-9]{1,9})(?:-([0-9]{1,9}))?", item) for item in spec.split(",")]
-        spans = [(int(item[1]), int(item[2] or item[1])) for item in items if item]
-        valid = all(items) and all(1 <= first <= last for first, last in spans)
-        return spec.lower() == "all" or (valid and any(first <= page <= last for first, last in spans))
+def selects(spec, page):
+    spec = "all" if spec is None else spec.replace(" ", "")
+    items = [re.fullmatch("([0-9]{1,9})(?:-([0-9]{1,9}))?", item) for item in spec.split(",")]
+    spans = [(int(item[1]), int(item[2] or item[1])) for item in items if item]
+    valid = all(items) and all(1 <= first <= last for first, last in spans)
+    return spec.lower() == "all" or (valid and any(first <= page <= last for first, last in spans))
+
 
+def select_pages(corpus):
     return [
         (*f.key, len(f.raw))
         for f in corpus.fragments
-        if selects(corpus.option(f.doc_id, "page_spec", "all").replace(" ", ""), f.page)
+        if selects(corpus.option(f.doc_id, "page_spec", None), f.page)
     ]
 
 
