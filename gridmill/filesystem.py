@@ -85,12 +85,11 @@ class Folder:
         """A file as a stream, for content that is too large to hold."""
         return self._filesystem.open_input_stream(self._full(path), compression=compression)
 
-    def write(self, path: str, chunks: Iterable[bytes], drafts: "Folder", replace: bool = True) -> int:
+    def write(self, path: str, chunks: Iterable[bytes], drafts: "Folder") -> int:
         """Write a file so that it is never seen in part, and return its size.
 
         It is written under a new name in ``drafts``, which must be on the same file system, and moved only when
         ``chunks`` has ended well. Retried and speculative tasks can therefore write the same path without harm.
-        Without ``replace`` an existing file is a ``FileExistsError``; see ``_claim``.
         """
         target, draft = self._full(path), drafts._full(uuid4().hex)
         if self._filesystem.type_name not in _OBJECT_STORES:
@@ -98,9 +97,23 @@ class Folder:
                 self._filesystem.create_dir(posixpath.dirname(file))
         with self._filesystem.open_output_stream(draft, compression=None) as sink:
             size = sum(sink.write(chunk) for chunk in chunks)
-        (self._filesystem.move if replace else self._claim)(draft, target)
+        self._filesystem.move(draft, target)
         return size
 
+    def create(self, path: str) -> None:
+        """Make a subfolder and those above it, unless they exist."""
+        self._filesystem.create_dir(self._full(path))
+
+    def move(self, path: str, target: str) -> None:
+        """Rename a subfolder. An existing ``target`` is an error."""
+        if self.exists(target):
+            raise FileExistsError(self._full(target))
+        self._filesystem.move(self._full(path), self._full(target))
+
+    def remove(self, path: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._filesystem.delete_dir(self._full(path))
+
     @contextmanager
     def drafts(self) -> Iterator["Folder"]:
         """A ``temporary_subfolder`` for the drafts of ``write``."""
@@ -111,21 +124,11 @@ class Folder:
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new hidden subfolder, give its name, and remove it again afterwards."""
         name = f"_scratch-{uuid4().hex}"
-        self._filesystem.create_dir(self._full(name))
+        self.create(name)
         try:
             yield name
         finally:
-            self._filesystem.delete_dir(self._full(name))
-
-    def _claim(self, draft: str, target: str) -> None:
-        """Move a draft unless the target exists. A hard link makes that one step; other stores are asked first."""
-        if self._filesystem.type_name == "local":
-            os.link(draft, target)
-            self._filesystem.delete_file(draft)
-        elif self._filesystem.get_file_info(target).type == fs.FileType.NotFound:
-            self._filesystem.move(draft, target)
-        else:
-            raise FileExistsError(target)
+            self.remove(name)
 
     def _rooted_at(self, root: str) -> "Folder":
         other = copy(self)

@@ -8,7 +8,7 @@ from gridmill.operators.fragments import as_fragments, to_records
 from gridmill.operators.repair import repair_tables
 from gridmill.options import RepairOptions
 from gridmill.schemas import FRAGMENT_KEY, INPUT_TABLES, RECORDS
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.parquet_folders import VersionedPartitions
 from gridmill.sources.reissues import check_reissues, latest_reissues, reissued_tables, rejected_reissues
 from gridmill.workspace import materialize, materialize_counting, scratch_scope
 
@@ -27,31 +27,31 @@ class PublishedRecords:
             reissue that arrives later cannot bring the document back.
         quarantine: the rejected reissues.
 
-    Documents are hashed into ``buckets``, which are read and compacted separately. Choose enough of them for one
-    to be rewritten at ease; the number is fixed when the tables are first written.
+    Documents are hashed into ``partitions``, and a merge rewrites those that it touches. Choose many more than a
+    merge has documents if the table is large; the number is fixed when the tables are first written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, options: RepairOptions = RepairOptions(), buckets: int = 8):
+    def __init__(
+        self, spark: SparkSession, location: str, options: RepairOptions = RepairOptions(), partitions: int = 8
+    ):
         self._spark = spark
         self._options = options
-        self.records = StoredTable(
-            spark, f"{location}/records", _RECORDS, ["doc_id"], buckets=buckets, salt=page_block()
-        )
-        self.versions = StoredTable(spark, f"{location}/versions", _VERSIONS, ["doc_id"], buckets=buckets)
         rejected = f"{INPUT_TABLES['report_reissues']}, status string"
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", rejected, ["reissue_id"])
+        self.records = VersionedPartitions(spark, f"{location}/records", _RECORDS, ["doc_id"], partitions, page_block())
+        self.versions = VersionedPartitions(spark, f"{location}/versions", _VERSIONS, ["doc_id"], partitions)
+        self.quarantine = VersionedPartitions(spark, f"{location}/quarantine", rejected, ["reissue_id"], partitions)
 
     def publish(self, fragments: DataFrame) -> None:
         """Fill a new table with the records of the documents as first extracted."""
         if not self.records.is_new():
             raise ValueError("records were already published here; merge reissues to change them")
         records = to_records(repair_tables(fragments, self._options))
-        self.records.append(records.withColumn("reissue_id", F.expr("bigint(NULL)")))
+        self.records.replace(records.withColumn("reissue_id", F.expr("bigint(NULL)")))
 
     def merge(self, reissues: DataFrame) -> None:
         """Apply each document's latest accepted reissue, unless a later one is in force.
 
-        All records of a document change in one commit. ``versions`` is committed last, so a merge
+        All records of a document change in one step. ``versions`` is written last, so a merge
         that was cut short is completed by running it again; order and repeats do not matter.
         """
         with scratch_scope(self._spark):

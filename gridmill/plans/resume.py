@@ -9,14 +9,14 @@ from gridmill.options import RepairOptions
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.sinks.csv_files import MANIFEST, render_records, table_and_combined_files
 from gridmill.sinks.files import write_files
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.parquet_folders import BatchFolders
 from gridmill.workspace import materialize, scratch_scope
 
 
 class ResumableExport:
     """Writes table and combined CSV files into one run folder, in waves of whole documents.
 
-    A wave's documents enter the ledger in one commit, after all their files are complete. A new start
+    A wave's documents enter the ledger in one step, after all their files are complete. A new start
     skips the documents in the ledger and redoes the others, so a stop costs at most one wave. Unfinished
     files never lie in the run folder: a start that is killed leaves them in a ``_scratch-`` folder next to it.
     """
@@ -25,7 +25,7 @@ class ResumableExport:
         self._spark = spark
         self._run_folder = run_folder
         self._options = options
-        self._ledger = StoredTable(spark, f"{run_folder}/finished", f"{MANIFEST}, attempt int")
+        self._ledger = BatchFolders(spark, f"{run_folder}/finished", f"{MANIFEST}, attempt int")
 
     def finished_files(self) -> DataFrame:
         """The manifest of all finished documents; ``attempt`` counts the starts that finished any."""
@@ -33,16 +33,16 @@ class ResumableExport:
 
     def run(self, fragments: DataFrame, waves: int = 8, stop_after: int | None = None) -> None:
         """Export the unfinished documents in up to ``waves`` waves, or only the first ``stop_after`` of them."""
-        pending, attempt = fragments.select(*FRAGMENT_KEY, "cell_rows"), 1
-        if not self._ledger.is_new():
-            finished = self.finished_files().where("kind = 'combined'")
+        pending = fragments.select(*FRAGMENT_KEY, "cell_rows")
+        finished = self.finished_files().where("kind = 'combined'")
+        attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
+        if attempt > 1:
             pending = join_by_document(pending, finished.select("doc_id"), "anti")
-            attempt = finished.agg(F.max("attempt")).first()[0] + 1
         with scratch_scope(self._spark):
-            for wave in _split_into_waves(pending, waves)[:stop_after]:
+            for number, wave in enumerate(_split_into_waves(pending, waves)[:stop_after]):
                 rendered = materialize(render_records(repair_tables(wave, self._options)))
                 manifest = write_files(table_and_combined_files(rendered), self._run_folder, drafts_beside=True)
-                self._ledger.append(manifest.withColumn("attempt", F.lit(attempt)))
+                self._ledger.append(manifest.withColumn("attempt", F.lit(attempt)), f"{attempt}-{number}")
 
 
 def _split_into_waves(fragments: DataFrame, waves: int) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from gridmill.options import RepairOptions
 from gridmill.plans.export import ExportOptions, write_document_csvs
 from gridmill.plans.reissues import PublishedRecords
 from gridmill.sinks.csv_files import MANIFEST
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.parquet_folders import BatchFolders
 from gridmill.sources.documents import is_pdf_name
 from gridmill.sources.folder import FILES_PER_BATCH, Arrivals, read_files
 from gridmill.streaming.job import StreamJob
@@ -29,14 +29,14 @@ class ExportStream(StreamJob):
         return f"{self.location}/csv"
 
     @cached_property
-    def manifest(self) -> StoredTable:
+    def manifest(self) -> BatchFolders:
         """The files written so far."""
-        return StoredTable(self.spark, f"{self.location}/manifest", MANIFEST)
+        return BatchFolders(self.spark, f"{self.location}/manifest", MANIFEST)
 
     @cached_property
-    def quarantine(self) -> StoredTable:
+    def quarantine(self) -> BatchFolders:
         """The unreadable documents seen so far, with the reason."""
-        return StoredTable(self.spark, f"{self.location}/quarantine", "doc_id string, reason string")
+        return BatchFolders(self.spark, f"{self.location}/quarantine", "doc_id string, reason string")
 
     def watch(
         self,
@@ -74,7 +74,7 @@ class ReissueStream(StreamJob):
 
     def start(self, reissues: DataFrame, options: RepairOptions = RepairOptions()) -> list[StreamingQuery]:
         """Start on a stream of ``report_reissues`` rows. Merging is idempotent, so replays do no harm."""
-        published = PublishedRecords(self.spark, self.location, options)
+        published = PublishedRecords(self.spark, self.location, options, self.partitions)
         return self._for_each_batch(reissues, lambda batch, _: published.merge(batch))
 
     def published(self) -> PublishedRecords:

@@ -15,12 +15,15 @@ class StreamJob:
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without one it takes what has
     arrived and ends. Decoded pages can come days late and none may be lost, so no job sets a
     watermark. State holds keys, counts and labels, never grids.
+
+    Results that are replaced by document lie in ``partitions``, of which a batch rewrites those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, interval: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, interval: str | None = None, partitions: int = 8):
         self.spark = spark
         self.location = location
         self.interval = interval
+        self.partitions = partitions
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start one of the job's queries. Its state goes to RocksDB unless the session has chosen a store."""

@@ -13,7 +13,7 @@ from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.fragments import as_fragments, is_fragment
 from gridmill.operators.headers import starts_with_header
 from gridmill.schemas import FRAGMENT_KEY
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.parquet_folders import BatchFolders, VersionedPartitions
 from gridmill.streaming.job import StreamJob
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -45,16 +45,16 @@ class DailyIntakeStream(StreamJob):
             .groupBy("intake_day")
             .agg(*(F.expr(f"sum(ifnull({name}, 0)) AS {name}") for name in _DAILY_COUNTS))
         )
-        return self._for_each_batch(days, lambda changed, _: self._figures.replace(changed), "update")
+        return self._for_each_batch(days, lambda changed, _: self._figures.replace(self._settled(changed)), "update")
 
     def figures(self) -> DataFrame:
         """One row per day on which anything arrived."""
         return self._figures.read()
 
     @cached_property
-    def _figures(self) -> StoredTable:
+    def _figures(self) -> VersionedPartitions:
         schema = ", ".join(["intake_day date", *(f"{name} bigint" for name in _DAILY_COUNTS)])
-        return StoredTable(self.spark, f"{self.location}/figures", schema, ["intake_day"])
+        return VersionedPartitions(self.spark, f"{self.location}/figures", schema, ["intake_day"])
 
 
 class OverdueStream(StreamJob):
@@ -102,7 +102,7 @@ class OverdueStream(StreamJob):
         self._tallies.append(self._settled(tallies), batch_id)
 
     @cached_property
-    def _tallies(self) -> StoredTable:
-        return StoredTable(
+    def _tallies(self) -> BatchFolders:
+        return BatchFolders(
             self.spark, f"{self.location}/tallies", "doc_id string, n_on_time bigint, n_late bigint, failed boolean"
         )

@@ -3,7 +3,7 @@
 A late fragment can extend a table, join two, or part two that seemed linked. The stream's state holds
 the outlines of each page block, and a batch links anew only the blocks that it touches, into *spans*
 of linked fragments. A span inside its block is a finished entry. The at most two spans on a block's
-borders are also stored apart, and joined with those of the document's other blocks. The work of a
+borders are also stored apart, and joined with those of the document's other blocks. The linking of a
 batch thus follows its own size, not that of the documents it adds to.
 """
 
@@ -20,7 +20,7 @@ from gridmill.operators.fragments import as_fragments, is_fragment
 from gridmill.operators.repair import repair_tables
 from gridmill.operators.stitching import with_outline
 from gridmill.options import RepairOptions
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.parquet_folders import VersionedPartitions
 from gridmill.streaming.job import StreamJob
 
 _ENTRY = "first_page int, first_table_no int, last_page int, labels array<string>, n_fragments int, n_records bigint"
@@ -47,7 +47,7 @@ class StitchStream(StreamJob):
         """One row per logical table, identified by its first fragment."""
         return self._entries.read().drop("scope")
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, batch: DataFrame, _: int) -> None:
         blocks = self._settled(batch)
         scoped = blocks.selectExpr("doc_id", "string(block) AS scope", "spans")
         entries = scoped.selectExpr("doc_id", "scope", "inline(spans)").where("NOT on_border")
@@ -55,21 +55,22 @@ class StitchStream(StreamJob):
 
         borders = blocks.withColumn("spans", F.expr("filter(spans, span -> span.on_border)")).where("size(spans) > 0")
         if not borders.isEmpty():
-            self._borders.replace(borders, batch_id=batch_id)
+            self._borders.replace(borders)
             documents = borders.select("doc_id", F.lit(_BORDERS).alias("scope")).distinct()
-            joined = _join_across_blocks(self._borders.read().join(documents, "doc_id"))
+            joined = _join_across_blocks(self._borders.read(around=borders).join(documents, "doc_id"))
             entries, outdated = entries.unionByName(joined, allowMissingColumns=True), outdated.union(documents)
-        self._entries.replace(entries, outdated, batch_id)
+        self._entries.replace(entries, outdated)
 
     @cached_property
-    def _entries(self) -> StoredTable:
+    def _entries(self) -> VersionedPartitions:
         schema = f"doc_id string, {_ENTRY}, scope string"
-        return StoredTable(self.spark, f"{self.location}/logical_tables", schema, ["doc_id", "scope"])
+        location = f"{self.location}/logical_tables"
+        return VersionedPartitions(self.spark, location, schema, ["doc_id", "scope"], self.partitions)
 
     @cached_property
-    def _borders(self) -> StoredTable:
+    def _borders(self) -> VersionedPartitions:
         schema = f"doc_id string, block bigint, spans array<{_SPAN}>"
-        return StoredTable(self.spark, f"{self.location}/borders", schema, BLOCK_KEY)
+        return VersionedPartitions(self.spark, f"{self.location}/borders", schema, BLOCK_KEY, self.partitions)
 
 
 def _continues(previous: Column, span: Column) -> Column:

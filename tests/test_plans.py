@@ -18,7 +18,7 @@ from gridmill.queries import exports, reissues
 from gridmill.queries.inputs import fragments
 from gridmill.sinks import files
 from gridmill.sinks.files import with_text
-from gridmill.sinks.stored_table import StoredTable
+from gridmill.sinks.parquet_folders import BatchFolders
 from tests.builders import pdf
 from tests.builders.tables import NOON, fragment, frame, write_corpus, write_files
 from tests.compare import assert_rows, assert_same, rows_of
@@ -77,7 +77,7 @@ def test_a_resumed_export_equals_one_that_never_stopped(spark, awkward, tmp_path
     start(waves=2, stop_after=1)
     finished_first = snapshot(tmp_path, "*.csv")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(StoredTable, "append", fail)
+        patch.setattr(BatchFolders, "append", fail)
         start(waves=2)
     finished = start(waves=1)
     complete = snapshot(tmp_path)

@@ -1,4 +1,4 @@
-"""Named files, catalog tables, stored tables and working folders."""
+"""Named files, catalog tables, changing tables and working folders."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +11,7 @@ from gridmill.filesystem import Folder
 from gridmill.queries import exports, records
 from gridmill.sinks.catalog import save_as_table
 from gridmill.sinks.files import with_text, write_files
-from gridmill.sinks.stored_table import ConcurrentWriteError, StoredTable
+from gridmill.sinks.parquet_folders import BatchFolders, VersionedPartitions
 from gridmill.sources.past_exports import load_table_csvs
 from gridmill.workspace import materialize, scratch_scope, shared_root, write_table
 from tests.builders.tables import fragment, frame, write_corpus
@@ -119,72 +119,58 @@ def test_flat_tables_have_real_columns(spark, tmp_path):
     assert_rows(combined, [("a.pdf", 1, 1, 1, *cells), *short_rows])
 
 
-def test_a_stored_table_appends_replaces_and_compacts(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
+def test_rows_are_replaced_by_key_while_an_earlier_reader_goes_on(spark, tmp_path):
+    table = VersionedPartitions(spark, str(tmp_path), PAIRS, ["key"])
     assert table.is_new() and table.read().isEmpty()
 
-    table.append(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+    table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     before = table.read()
     table.replace(pairs(spark, ("a", 5), ("a", 6)), keys=pairs(spark, ("a", 0), ("b", 0)))
     table.replace(pairs(spark, ("c", 7), ("d", 8)))
-    table.append(pairs(spark, ("b", 9)))
 
-    final = [("a", 5), ("a", 6), ("b", 9), ("c", 7), ("d", 8)]
-    assert_rows(table.read(), final)
-    table.compact()
-    assert_rows(StoredTable(spark, str(tmp_path), PAIRS, ["key"]).read(), final)
+    reopened = VersionedPartitions(spark, str(tmp_path), PAIRS, ["key"])
+    assert_rows(reopened.read(), [("a", 5), ("a", 6), ("c", 7), ("d", 8)])
     assert before.count() == 4
 
 
-def test_a_stored_table_keeps_its_number_of_parts_bounded(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], max_parts=2)
-    for value in range(3):
-        table.replace(pairs(spark, ("a", value)), batch_id=value)
-    assert_rows(table.read(), [("a", 2)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    assert table.has_batch(2)
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
+    for values in (range(2), range(2, 5)):
+        table = VersionedPartitions(spark, str(tmp_path), PAIRS, ["key"], kept_versions=1)
+        for value in values:
+            table.replace(pairs(spark, ("a", value)))
+    assert_rows(table.read(), [("a", 4)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows").select("version", "value"), [(0, 0), (1, 1), (4, 4)])
 
 
-def test_only_the_buckets_that_changes_touch_are_read_and_rewritten(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], max_parts=2, buckets=4, salt=F.col("value") % 2)
+def test_only_the_partitions_that_a_change_touches_are_rewritten_even_to_nothing(spark, tmp_path):
     first = [(key, value) for key in "abcdefgh" for value in (1, 2)]
-    table.append(pairs(spark, *first))
-    untouched = set(table.read().inputFiles()) - set(table.read(around=pairs(spark, ("a", 0))).inputFiles())
+    VersionedPartitions(spark, str(tmp_path), PAIRS, ["key"], partitions=4).replace(pairs(spark, *first))
+    table = VersionedPartitions(spark, str(tmp_path), PAIRS, ["key"], salt=F.col("value") % 2)
+    touched = table.read(around=pairs(spark, ("a", 0)))
+    untouched = set(table.read().inputFiles()) - set(touched.inputFiles())
 
-    for _ in range(3):
-        table.replace(pairs(spark), keys=pairs(spark, ("a", 0)))
+    table.replace(pairs(spark), keys=touched)
 
-    reopened = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
-    assert_rows(reopened.read(), first[2:])
-    assert untouched and untouched <= set(reopened.read().inputFiles())
-    assert spark.read.parquet(*reopened.read().inputFiles()).where("key = 'a'").isEmpty()
+    assert_rows(table.read(), set(first) - set(rows_of(touched)))
+    assert untouched and untouched == set(table.read().inputFiles())
 
 
-def test_the_later_of_two_overlapping_writers_is_refused(spark, tmp_path, monkeypatch):
-    slow, quick = (StoredTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
-    commit = slow._commit
+def test_failed_changes_and_replayed_batches_leave_no_trace(spark, tmp_path):
+    batches = BatchFolders(spark, f"{tmp_path}/batches", PAIRS)
+    keyed = VersionedPartitions(spark, f"{tmp_path}/keyed", PAIRS, ["key"])
+    assert batches.read().isEmpty()
+    for _ in range(2):
+        batches.append(pairs(spark, ("a", 1)), 0)
+        keyed.replace(pairs(spark, ("a", 1)))
 
-    def overtaken(state):
-        quick.append(pairs(spark, ("quick", 1)))
-        commit(state)
+    doomed = pairs(spark, ("a", 2)).withColumn("value", F.raise_error("executor lost").cast("int"))
+    for change in (lambda: batches.append(doomed, 1), lambda: keyed.replace(doomed)):
+        with pytest.raises(Exception, match="executor lost"):
+            change()
 
-    monkeypatch.setattr(slow, "_commit", overtaken)
-    with pytest.raises(ConcurrentWriteError):
-        slow.append(pairs(spark, ("slow", 2)))
-    assert_rows(quick.read(), [("quick", 1)])
-
-
-def test_a_stored_table_ignores_failed_changes_and_replayed_batches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
-    table.append(pairs(spark, ("a", 1)), batch_id=0)
-    table.append(pairs(spark, ("a", 1)), batch_id=0)
-
-    doomed = pairs(spark, ("a", 2)).withColumn("key", F.raise_error("executor lost").cast("string"))
-    with pytest.raises(Exception, match="executor lost"):
-        table.replace(pairs(spark, ("a", 2)), keys=doomed, batch_id=1)
-
-    assert_rows(table.read(), [("a", 1)])
-    assert not table.has_batch(1)
+    for rows in (batches.read(), spark.read.parquet(f"{tmp_path}/batches").drop("batch"), keyed.read()):
+        assert_rows(rows, [("a", 1)])
+    assert batches.has_batch(0) and not batches.has_batch(1)
 
 
 def test_writing_never_removes_what_a_path_already_holds(spark, tmp_path):
