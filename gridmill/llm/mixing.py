@@ -3,8 +3,8 @@
 Each source queues its documents in shuffled order, and again in a new order for every repeat. A queued
 copy finishes at the virtual time "words of its source so far, divided by the source's target". Sorting
 all copies by that time interleaves the sources so that every stretch of the mix has the target
-proportions, and the mix ends where the budget is spent. See Demers, Keshav and Shenker, *Analysis and
-Simulation of a Fair Queueing Algorithm* (1989).
+proportions. The budget is spent at virtual time 1, where the copy that each source has in service is cut.
+See Demers, Keshav and Shenker, *Analysis and Simulation of a Fair Queueing Algorithm* (1989).
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,7 +28,7 @@ class Mix:
 
     ``sizes`` has every document's ``doc_id``, ``source``, ``size``, ``source_size`` and source ``target``.
     ``schedule`` has every copy that the mix takes: ``position`` (from 1), ``doc_id``, ``source``, ``epoch``
-    (from 0), ``size`` and ``finish_time``.
+    (from 0), ``size``, the words ``taken`` and ``finish_time``.
     """
 
     sizes: DataFrame
@@ -36,17 +36,22 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Every document with the words ``taken`` from it and its number of ``copies``, which may be 0."""
-        counts = self.schedule.groupBy("doc_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+        counts = self.schedule.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.count("*").alias("copies"))
         report = self.sizes.join(counts, "doc_id", "left").fillna(0, ["taken", "copies"])
         return report.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of the documents that were mixed, once per copy and range-sorted in the order of the mix."""
-        places = self.schedule.select("doc_id", "position")
-        rows = docs.select("doc_id", F.struct("*").alias("document"))
+        """The rows of the documents that were mixed, once per copy and range-sorted in the order of the mix.
+
+        The ``text`` of a source's last copy ends after the words taken, and its ``n_chars``, if any, is adjusted.
+        """
         # The schedule grows with the corpus, so it is never broadcast. The range sort reads its input twice, which
         # after this join's shuffle costs no second scan.
-        return rows.join(places.hint("shuffle_hash"), "doc_id").orderBy("position").select("document.*")
+        places = self.schedule.select("doc_id", "position", "size", "taken").hint("shuffle_hash")
+        rows = docs.select("doc_id", F.struct("*").alias("document"))
+        whole = rows.join(places.where("taken = size"), "doc_id")
+        cut = _shortened(rows.join(places.where("taken < size"), "doc_id"))
+        return whole.unionByName(cut).orderBy("position").select("document.*")
 
 
 def mix_sources(
@@ -56,8 +61,8 @@ def mix_sources(
 
     ``weights`` either maps sources to weights, with 0 for those it omits, or lists weights that are dealt in
     turn to the sources in code point order. No target exceeds ``max_repeats`` times its source; the excess is
-    shared among the others by weight. Documents are taken whole, so a source misses its target by less than
-    its longest document, and the mix never exceeds the budget. It depends only on the rows and the ``seed``.
+    shared among the others by weight. Every source meets its target to within one word, however long its texts
+    are, because its last copy is cut there; all others are whole. The mix depends only on the rows and the ``seed``.
 
     Null is a source of its own, the last one. A null or blank text has size 0 and is never taken. Rows that
     share a ``doc_id`` are one document of their summed size and their least source, and rows without one are
@@ -101,11 +106,16 @@ def _targets(sources: DataFrame, budget_share: float, max_repeats: int) -> DataF
     full = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     emptying = Window.orderBy(F.try_divide(limit, "weight").desc_nulls_first(), F.desc("queue"))
     open_weight = F.sum("weight").over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    levels = sources.withColumn("budget", F.sum("source_size").over(everything) * float(budget_share)).withColumn(
+    budget = F.floor(F.sum("source_size").over(everything) * float(budget_share))
+    levels = sources.withColumn("budget", budget).withColumn(
         "level", F.coalesce(F.try_divide(F.col("budget") - full, open_weight), F.lit(0.0))
     )
     target = F.least(limit.cast("double"), F.max("level").over(everything) * F.col("weight"))
-    return levels.select("queue", "group_size", "source_size", "budget", target.alias("target"))
+    targets = levels.select("queue", "group_size", "source_size", "budget", target.alias("target"))
+    # Rounding the running sum gives each source a whole number of words, and all together the budget.
+    in_order = Window.orderBy("queue")
+    rounded = targets.withColumn("so_far", F.round(F.sum("target").over(in_order)).cast("long"))
+    return rounded.withColumn("quota", F.col("so_far") - F.lag("so_far", default=0).over(in_order)).drop("so_far")
 
 
 def _queue_copies(sizes: DataFrame, max_repeats: int, seed: int) -> DataFrame:
@@ -118,15 +128,31 @@ def _queue_copies(sizes: DataFrame, max_repeats: int, seed: int) -> DataFrame:
     )
     key_range = F.floor(F.col("turn") * slice_count(sizes))
     queued = running_totals(copies, ["queue"], key_range, ["turn", "doc_id", "epoch"], {"served": F.col("size")})
-    return queued.where("served - size < target").selectExpr(
-        "doc_id", "source", "queue", "epoch", "size", "budget", "served / target AS finish_time"
+    return queued.where("served - size < quota").selectExpr(
+        *("doc_id", "source", "queue", "epoch", "size", "budget"),
+        "least(size, quota - served + size) AS taken",
+        "least(served, quota) / quota AS finish_time",
     )
 
 
 def _serve(copies: DataFrame) -> DataFrame:
     """Order all copies by finish time and stop at the budget."""
     # Words are served at a steady rate of virtual time, so equal spans of it make even ranges.
-    key_range = F.floor(F.least("finish_time", F.lit(1.0)) * slice_count(copies))
-    totals = {"position": F.lit(1), "spent": F.col("size")}
+    key_range = F.floor(F.col("finish_time") * slice_count(copies))
+    totals = {"position": F.lit(1), "spent": F.col("taken")}
     served = running_totals(copies, [], key_range, ["finish_time", "queue", "doc_id", "epoch"], totals)
-    return served.where("spent <= budget").select("position", "doc_id", "source", "epoch", "size", "finish_time")
+    served = served.where("spent <= budget")
+    return served.select("position", "doc_id", "source", "epoch", "size", "taken", "finish_time")
+
+
+def _shortened(copies: DataFrame) -> DataFrame:
+    """Cut each copy's ``document`` to the words ``taken``. If it has several rows, they give theirs by text."""
+    rows = copies.withColumn("text", F.col("document.text")).withColumn("text", text_or_empty())
+    earlier = Window.partitionBy("doc_id").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+    n_words = F.regexp_count("text", F.lit(WORD))
+    rows = rows.withColumn("wanted", F.least(F.col("taken") - F.zeroifnull(F.sum(n_words).over(earlier)), n_words))
+    text = F.regexp_substr("text", F.format_string(rf"^(?:\s*+{WORD}+){{%d}}+", "wanted"))
+    document = F.col("document").withField("text", text)
+    if "n_chars" in (fields := copies.schema["document"].dataType).names:
+        document = document.withField("n_chars", F.length(text).try_cast(fields["n_chars"].dataType))
+    return rows.where("wanted > 0").withColumn("document", document).select(copies.columns)
