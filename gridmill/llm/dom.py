@@ -1,16 +1,22 @@
 """Web pages as trees of blocks, and the alignment of two such trees.
 
-Inline markup is dissolved. Elements that declare themselves to be menus, adverts, forms and the like are
-left out at once, because they may vary from page to page just as an article does.
+Inline markup is dissolved, and controls and hidden elements are left out. Every other block stays in the tree;
+what its tag and names suggest is only noted as its ``mark``. Nothing here recurses, so a page may have any depth.
 """
 
 import re
 from collections import Counter
+from collections.abc import Generator
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
 TEXT = "#text"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# An element is declared to be no part of the article by its tag or a whole name, like ``cookie-bar``. It is merely
+# suspect if such a word is part of another name, like ``related-work``.
+UNMARKED, SUSPECT, DECLARED, _UNSEEN = range(4)
 
 # Elements that start a new block of text, and elements that have no content.
 _BLOCKS = frozenset(
@@ -22,14 +28,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # The open elements that each start tag ends without an end tag.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Tags, roles and words in a class or id that mark an element as no part of the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
+# Elements that show no running text.
+_CONTROLS = frozenset("button object select svg template".split())
+# Tags, and words in a class, id or role, for what surrounds an article.
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
     "menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say where or in what shape something stands.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form global inner item left links list main outer page "
+    "panel posts primary right secondary section site slot stories top unit wrap wrapper".split()
+)
 # Classes such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
@@ -39,13 +52,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# No character has such a number, and Python refuses to convert the longest ones.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
-# Deeper elements are flattened into their ancestor, as browsers do; their text stays.
-_MAX_DEPTH = 128
-# A main heading with this much text beside it is a story, whatever the element around it is called.
-_STORY_SIZE = 400
+# Python refuses to convert the longest numbers, and eight digits are enough to tell that no character has one.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_WORD_CHARACTER = re.compile(r"\w")
 
 
 class Node(NamedTuple):
@@ -56,6 +65,7 @@ class Node(NamedTuple):
     size: int
     children: tuple["Node", ...] = ()
     text: str = ""
+    mark: int = UNMARKED
 
     @property
     def tag(self) -> str:
@@ -95,11 +105,25 @@ def match_trees(template: Node, page: Node) -> list[tuple[Node, Node]]:
     digests, ceilings = {node.digest for node in page.walk()}, {}
     for node in reversed(template.walk()):
         ceilings[id(node)] = 1 + (node.digest in digests) + sum([ceilings[id(child)] for child in node.children])
-    return _match(template, page, ceilings)[1]
+    pending, result = [_match(template, page, ceilings)], None
+    while pending:
+        try:
+            pending.append(_match(*pending[-1].send(result), ceilings))
+            result = None
+        except StopIteration as finished:
+            pending.pop()
+            result = finished.value
+    return result[1]
+
 
+_Matching = tuple[int, list[tuple[Node, Node]]]
 
-def _match(first: Node, second: Node, ceilings: dict[int, int]) -> tuple[int, list[tuple[Node, Node]]]:
-    """A best matching and its weight. A subtree is tried only where its ceiling, the most it can weigh, would gain."""
+
+def _match(first: Node, second: Node, ceilings: dict[int, int]) -> Generator[tuple[Node, Node], _Matching, _Matching]:
+    """A best matching and its weight. It yields the pairs of children whose own best matchings it needs.
+
+    A subtree is tried only where its ceiling, the most it can weigh, would gain.
+    """
     weight, pairs = 1 + (first.digest == second.digest), [(first, second)]
     # Each cell holds the best weight for two runs of children, and a chain of the matchings that reach it.
     above = [(0, None)] * (len(second.children) + 1)
@@ -109,7 +133,10 @@ def _match(first: Node, second: Node, ceilings: dict[int, int]) -> tuple[int, li
             if row[-1][0] > best[0]:
                 best = row[-1]
             if diagonal[0] + ceiling > best[0] and child.label == other.label:
-                gain, matched = _match(child, other, ceilings)
+                if child.children:
+                    gain, matched = yield child, other
+                else:
+                    gain, matched = 1 + (child.digest == other.digest), [(child, other)]
                 if diagonal[0] + gain > best[0]:
                     best = (diagonal[0] + gain, (matched, diagonal[1]))
             row.append(best)
@@ -121,26 +148,29 @@ def _match(first: Node, second: Node, ceilings: dict[int, int]) -> tuple[int, li
     return weight + gain, pairs
 
 
-class _Element:
-    """An element that is still open."""
+class _Element(NamedTuple):
+    """An element that is still open. The text before an inline one waits in it and goes on after it."""
 
-    __slots__ = ("children", "has_heading", "is_furniture", "is_story", "label", "tag", "text_before")
-
-    def __init__(self, tag: str, label: str, is_furniture: bool):
-        self.tag, self.label, self.is_furniture = tag, label, is_furniture
-        self.children, self.has_heading, self.is_story = [], tag == "h1", tag == "main"
-        self.text_before = []
+    tag: str
+    label: str
+    mark: int
+    children: list[Node]
+    text_before: list[str]
 
 
 class _TreeBuilder:
     def __init__(self):
-        self._open, self._depths = [_Element("", "body", False)], Counter()
-        self._run, self._link_size, self._in_link = [], 0, False
+        self._open, self._depths = [_Element("", "body", UNMARKED, [], [])], Counter()
+        self._run, self._link_size = [], 0
+        self._in_link = self._in_code = self._has_own_words = False
 
     def add_text(self, markup: str) -> None:
-        self._run.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", markup)))
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", markup)) if "&" in markup else markup
+        self._run.append(text)
         if self._in_link:
-            self._link_size += len(self._run[-1])
+            self._link_size += len(text)
+        elif _WORD_CHARACTER.search(text):
+            self._has_own_words = True
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
@@ -150,25 +180,26 @@ class _TreeBuilder:
                 self._end_block()
             return
         self._in_link |= tag == "a" and "href" in attributes
-        label, marks = _describe(tag, attributes)
-        if self._depths["article"]:
-            # An article's own header holds its headline.
-            marks -= {"header"}
+        self._in_code |= tag in ("code", "pre")
+        label, mark = _describe(tag, attributes, self._depths["article"] > 0)
         if tag in _BLOCKS:
             self._end_block()
             while self._open[-1].tag in ("p", *_ENDS.get(tag, "").split()):
                 self._close()
-        elif not (marks or self._depths[tag]) or attributes.endswith("/"):
+        elif attributes.endswith("/"):
             return
-        if len(self._open) < _MAX_DEPTH:
-            self._open.append(_Element(tag, label, bool(marks)))
-            self._depths[tag] += 1
-            if tag not in _BLOCKS:
-                # The text before inline furniture waits in the element and goes on after it.
-                self._open[-1].text_before, self._run = self._run, []
+        elif mark == _UNSEEN or self._depths[tag] or (mark == DECLARED and not self._in_code):
+            # In a code sample, names such as "comment" say what the code is.
+            mark = _UNSEEN
+        else:
+            return
+        self._open.append(_Element(tag, label, mark, [], self._run))
+        self._depths[tag] += 1
+        self._run = []
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a"
+        self._in_code &= tag not in ("code", "pre")
         if self._depths[tag]:
             while self._close() != tag:
                 pass
@@ -184,22 +215,18 @@ class _TreeBuilder:
     def _end_block(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                size = max(len(text) - self._link_size, 0)
+                only_links = self._link_size and not self._has_own_words
+                size = 0 if only_links else max(len(text) - self._link_size, 0)
                 self._open[-1].children.append(Node(TEXT, crc32(text.encode()), size, (), text))
-            self._run, self._link_size = [], 0
+            self._run, self._link_size, self._has_own_words = [], 0, False
 
     def _close(self) -> str:
         self._end_block()
         element = self._open.pop()
         self._depths[element.tag] -= 1
         self._run = element.text_before
-        if element.children:
-            node, parent = _branch(element), self._open[-1]
-            element.is_story |= element.has_heading and (element.tag == "article" or node.size >= _STORY_SIZE)
-            if element.is_story or not element.is_furniture:
-                parent.children.append(node)
-                parent.has_heading |= element.has_heading
-                parent.is_story |= element.is_story
+        if element.children and element.mark != _UNSEEN:
+            self._open[-1].children.append(_branch(element))
         return element.tag
 
 
@@ -207,19 +234,29 @@ def _branch(element: _Element) -> Node:
     digest = size = 0
     for child in element.children:
         digest, size = crc32(child.digest.to_bytes(4), digest), size + child.size
-    return Node(element.label, digest, size, tuple(element.children))
+    return Node(element.label, digest, size, tuple(element.children), "", element.mark)
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """An element's label, made of its tag and first class or id without digits, and what marks it as furniture."""
-    marks = {tag} & _FURNITURE_TAGS
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
+    """An element's label, made of its tag and first class or id without digits, and its mark."""
     if not attributes:
-        return tag, marks
+        return _by_names(tag, "", in_article)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values[name] for name in ("class", "id", "role") if name in values))
-    # The id of a heading repeats the heading's own words.
-    if tag not in ("h1", "h2", "h3", "h4", "h5", "h6"):
-        marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        marks.add("hidden")
-    return ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]]), marks
+        return tag, _UNSEEN
+    return _by_names(tag, " ".join([values[name] for name in ("class", "id", "role") if name in values]), in_article)
+
+
+def _by_names(tag: str, listed: str, in_article: bool) -> tuple[str, int]:
+    # An article's own header holds its headline.
+    is_declared = tag in _FURNITURE_TAGS and not (in_article and tag == "header")
+    mark = _UNSEEN if tag in _CONTROLS else DECLARED if is_declared else UNMARKED
+    if not listed:
+        return tag, mark
+    names = re.sub(r"\d+", "", _DESCRIPTIVE_CLASS.sub("", listed)).split()
+    # The id of a heading repeats the heading's own words.
+    for name in [] if tag in HEADINGS else names:
+        words = set(re.findall("[a-z]+", name))
+        if telling := (words & _FURNITURE_WORDS) - {"header" if in_article else ""}:
+            mark = max(mark, DECLARED if words - telling <= _LAYOUT_WORDS else SUSPECT)
+    return ".".join([tag, *names[:1]]), mark

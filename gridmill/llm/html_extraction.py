@@ -1,38 +1,29 @@
 """Extract the main text of web pages by inducing a wrapper for each host.
 
-One page of a host's commonest shape serves as its template, and every page of the host is aligned with it by
-simple tree matching. Template nodes whose text nearly all pages repeat are constant. The node that gathers
-the text which varies is the content slot. A page's main text is what it holds in that slot, less the
-constant nodes.
+One page of a host's commonest shape serves as its template, and the full tree of every story of the host is
+aligned with it by simple tree matching. What the stories hold at each template node decides its role, as
+``wrappers`` describes: constant nodes are template, and the node that gathers the varying text is the content slot.
 
 Induction shuffles only skeletons, which are trees without their text, and no task sees all pages of a host.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.llm.dom import TEXT, Node, match_trees, parse_page
+from gridmill.llm.dom import HEADINGS, Node, match_trees, parse_page
 from gridmill.llm.skew import join_groups
 from gridmill.llm.words import chunks, text_or_empty
+from gridmill.llm.wrappers import Evidence, assign_roles, main_text
 from gridmill.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
-# Elements that may hold a whole article, as opposed to being a part of one.
-_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_ARTICLE_PARTS = frozenset([TEXT, "blockquote", "h1", "h2", "h3", "p", "pre"])
-
-# The share of its parent's varying text that makes a child the slot.
-_SLOT_SHARE = 0.6
-_SHARE_WITH_HEADLINE = 0.4
-
 _CACHED_TEMPLATES = 1024
 
 
@@ -40,24 +31,23 @@ def extract_main_text(pages: DataFrame, *, min_pages: int = 3, constant_share: f
     """For every row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by
-    an empty line. Text is constant if at least ``min_pages`` different pages of a host, and ``constant_share`` of
-    them, have it in the same place. A page without a host, or one that does not fit its host's template, is its
+    an empty line. Text is constant if at least ``min_pages`` different stories of a host, and ``constant_share``
+    of them, have it in the same place. A page without a host, or one that does not fit its host's template, is its
     own template.
 
-    Null or empty html gives an empty text, and pages of any length or depth are read whole. Pages with equal text
-    count once towards what is constant. Repeated rows and rows without a ``page_id`` are extracted like any
-    other, and no pages give no rows.
+    Null or empty html gives an empty text, and pages of any length or depth are read whole. Pages with equal
+    headings and an equal longest block, or with equal text, are one story and vote once. Of equally common shapes,
+    the one whose smallest page has more nodes gives the template, and then the one with the greater skeleton.
+    Repeated rows and rows without a ``page_id`` are extracted like any other, and no pages give no rows.
     """
     return apply_wrappers(pages, induce_wrappers(pages, min_pages=min_pages, constant_share=constant_share))
 
 
 def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: float = 0.8) -> DataFrame:
-    """For each ``host``: its pages as ``group_size``, its ``template``, and the ``slot`` and ``constants`` in that.
-
-    The template is nested JSON, and its nodes are numbered from 0 in page order.
-    """
-    skeletons = _skeletons(_with_hosts(pages).dropna(subset="host"))
-    variants = materialize(skeletons.groupBy(skeletons.columns).agg(F.count("*").alias("pages")))
+    """For each ``host``: its pages as ``group_size``, its ``template`` as JSON, and its nodes' ``roles``."""
+    stories = _skeletons(_with_hosts(pages).dropna(subset="host")).groupBy("host", "story")
+    variants = stories.agg(F.count("*").alias("pages"), F.min(F.struct("nodes", "shape", "skeleton")).alias("least"))
+    variants = materialize(variants.select("host", "pages", "least.*"))
 
     # The smallest page of a shape shows its template with the least content around it.
     shapes = variants.groupBy("host", "shape").agg(
@@ -71,22 +61,16 @@ def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: flo
     hosts = materialize(hosts)
 
     votes = _votes(join_groups(variants.select("host", "skeleton"), hosts, "host", "skeleton"))
-    tallies = votes.groupBy("host", "node").agg(F.sum("size").alias("size"), F.sum("same").alias("same"))
-    tallies = tallies.groupBy("host").agg(F.collect_list(F.struct("node", "size", "same")).alias("tallies"))
+    tallies = votes.groupBy("host", "node").agg(*(F.sum(name).alias(name) for name in ("size", "found", "same")))
+    tallies = tallies.groupBy("host").agg(F.collect_list(F.struct("node", "size", "found", "same")).alias("tallies"))
     needed = F.greatest(F.lit(min_pages), F.col("group_size") * constant_share)
-    constants = F.sort_array(F.filter("tallies", lambda tally: tally["same"] >= needed)["node"])
-
-    @F.arrow_udf("int")
-    def slot_of(templates: pa.Array, all_tallies: pa.Array, all_constants: pa.Array) -> pa.Array:
-        slots = map(_slot_number, templates.to_pylist(), all_tallies.to_pylist(), all_constants.to_pylist())
-        return pa.array(slots, pa.int32())
-
-    return (
-        hosts.join(tallies, "host")
-        .withColumn("constants", constants)
-        .withColumn("slot", slot_of("template", "tallies", "constants"))
-        .selectExpr("host", "pages AS group_size", "template", "slot", "constants")
-    )
+
+    @F.arrow_udf("string")
+    def roles_of(templates: pa.Array, all_tallies: pa.Array, quorums: pa.Array) -> pa.Array:
+        return pa.array(map(_roles, templates.to_pylist(), all_tallies.to_pylist(), quorums.to_pylist()), pa.string())
+
+    roles = roles_of("template", "tallies", needed).alias("roles")
+    return hosts.join(tallies, "host").select("host", F.col("pages").alias("group_size"), "template", roles)
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -95,11 +79,8 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(_CACHED_TEMPLATES)(_load)
         for chunk in chunks(batches, "html"):
-            rows = zip(*(chunk[name].to_pylist() for name in ("html", "template", "slot", "constants")))
-            texts = [
-                _main_text(parse_page(html), template and load(template), slot, constants)
-                for html, template, slot, constants in rows
-            ]
+            rows = zip(*(chunk[name].to_pylist() for name in ("html", "template", "roles")))
+            texts = [main_text(parse_page(html), template and load(template), roles) for html, template, roles in rows]
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     wrapped = join_groups(_with_hosts(pages), wrappers, "host", "page_id", "left").drop("host", "group_size")
@@ -107,150 +88,72 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def content_slot(root: Node, sizes: Mapping[int, int], constants: set[int]) -> Node:
-    """The innermost node that holds the article, given each node's amount of text and the constant nodes by ``id``."""
-    weights = {}
-    for node in reversed(root.walk()):
-        children = [weights[id(child)] for child in node.children]
-        fixed = sum(sizes.get(id(child.node), 0) - child.varying for child in children)
-        varying = 0 if id(node) in constants else sizes.get(id(node), 0) - fixed
-        marked = varying if node.tag in ("article", "main") else sum(child.marked for child in children)
-        headline = varying if node.tag == "h1" else sum(child.headline for child in children)
-        weights[id(node)] = _Weight(node, varying, marked, headline)
-
-    slot = weights[id(root)]
-    while slot.node.tag != "article":
-        children = [weights[id(child)] for child in slot.node.children if weights[id(child)].varying]
-        inner = _marked_child(children) if any(child.marked for child in children) else _dominant_child(slot, children)
-        if not inner:
-            break
-        slot = inner
-    return slot.node
-
-
-class _Weight(NamedTuple):
-    """How much ``varying`` text a node holds, and how much of that is ``marked`` as an article or is a ``headline``."""
-
-    node: Node
-    varying: int
-    marked: int
-    headline: int
-
-
-def _marked_child(children: list[_Weight]) -> _Weight | None:
-    """The child with the marked article, unless it is just one of several alike."""
-    marked = [child for child in children if child.marked]
-    best = max(marked, key=lambda child: (child.headline > 0, child.marked))
-    return best if best.headline or sum(child.node.label == best.node.label for child in marked) == 1 else None
-
-
-def _dominant_child(parent: _Weight, children: list[_Weight]) -> _Weight | None:
-    """The child with most of the varying text, unless the headline, a paragraph or a like section lies beside it."""
-    heavy = [
-        child
-        for child in children
-        if child.node.tag in _CONTAINERS
-        and child.varying - child.headline >= parent.varying * (_SHARE_WITH_HEADLINE if child.headline else _SLOT_SHARE)
-    ]
-    best = max(heavy, key=lambda child: child.headline, default=None)
-    if not best:
-        return None
-    # Layouts are often made of nameless boxes, so among those only mere paragraphs count as alike.
-    is_box = best.node.label in ("div", "td", "tr") and best.node.children[0].label != TEXT
-    for child in children:
-        is_alike = child.node.label == best.node.label and not is_box
-        if child is not best and (child.headline or child.node.tag in _ARTICLE_PARTS or is_alike):
-            return None
-    return best
-
-
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)), F.lit("")).alias("host")
     return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html"), host)
 
 
-def _nested(node: Node) -> list:
-    return [node.label, node.digest, node.size, *map(_nested, node.children)]
+def _dump(nodes: list[Node]) -> str:
+    flat = [[node.label, node.digest, node.size, len(node.children), node.mark] for node in nodes]
+    return json.dumps(flat, separators=(",", ":"))
 
 
-def _tree(nested: list) -> Node:
-    label, digest, size, *children = nested
-    return Node(label, digest, size, tuple([_tree(child) for child in children]))
+def _load(skeleton: str) -> list[Node]:
+    """The nodes of a skeleton in page order."""
+    nodes, orphans = [], []
+    for label, digest, size, n_children, mark in reversed(json.loads(skeleton)):
+        orphans.append(Node(label, digest, size, tuple([orphans.pop() for _ in range(n_children)]), "", mark))
+        nodes.append(orphans[-1])
+    return nodes[::-1]
 
 
-def _load(template: str) -> list[Node]:
-    """The nodes of a template by their numbers."""
-    return _tree(json.loads(template)).walk()
+def _story(nodes: list[Node]) -> str:
+    """What stays the same when one story is served again with another date, counter or advert."""
+    headings = [node.digest for node in nodes if node.tag in HEADINGS]
+    return str([*headings, max(nodes, key=lambda node: len(node.text)).digest if headings else nodes[0].digest])
 
 
 def _skeletons(pages: DataFrame) -> DataFrame:
-    """Each page's ``skeleton``, its number of ``nodes``, and as its ``shape`` a hash of which labels lie in which."""
+    """Each page's ``skeleton``, its number of ``nodes``, and hashes of its ``story`` and of its labels' ``shape``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
             rows = []
             for html in chunk["html"].to_pylist():
                 nodes = parse_page(html).walk()
-                shape = sorted({f"{node.label}>{child.label}" for node in nodes for child in node.children})
-                skeleton = json.dumps(_nested(nodes[0]), separators=(",", ":"))
-                rows.append({"skeleton": skeleton, "nodes": len(nodes), "shape": " ".join(shape)})
+                shape = " ".join(sorted({f"{node.label}>{child.label}" for node in nodes for child in node.children}))
+                rows.append({"skeleton": _dump(nodes), "nodes": len(nodes), "shape": shape, "story": _story(nodes)})
             yield pa.RecordBatch.from_pylist(rows).append_column("host", chunk["host"])
 
-    parsed = pages.select("host", "html").mapInArrow(parse, "skeleton string, nodes long, shape string, host string")
-    return parsed.withColumn("shape", F.xxhash64("shape"))
+    columns = "skeleton string, nodes long, shape string, story string, host string"
+    parsed = pages.select("host", "html").mapInArrow(parse, columns)
+    return parsed.withColumns({name: F.xxhash64(name) for name in ("shape", "story")})
 
 
 def _votes(aligned: DataFrame) -> DataFrame:
-    """For each template ``node``, the ``size`` of all page nodes matched with it and how many are the ``same``."""
+    """For each template ``node``, how many page nodes were ``found`` for it, their ``size``, and the ``same`` ones."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(_CACHED_TEMPLATES)(_load)
         for chunk in chunks(batches, "skeleton"):
-            tallies = defaultdict(lambda: [0, 0])
+            tallies = defaultdict(lambda: [0, 0, 0])
             for host, template, skeleton in zip(*chunk.to_pydict().values()):
                 nodes = load(template)
-                matched = {id(node): found for node, found in match_trees(nodes[0], _tree(json.loads(skeleton)))}
+                matched = {id(node): found for node, found in match_trees(nodes[0], _load(skeleton)[0])}
                 for number, node in enumerate(nodes):
                     if found := matched.get(id(node)):
                         tally = tallies[host, number]
                         tally[0] += found.size
-                        tally[1] += found.digest == node.digest
-            yield pa.record_batch([*zip(*tallies), *zip(*tallies.values())], names=["host", "node", "size", "same"])
+                        tally[1] += 1
+                        tally[2] += found.digest == node.digest
+            columns = [*zip(*tallies), *zip(*tallies.values())]
+            yield pa.record_batch(columns, names=["host", "node", "size", "found", "same"])
 
     pages = aligned.select("host", "template", "skeleton")
-    return pages.mapInArrow(vote, "host string, node long, size long, same long")
-
-
-def _boilerplate(template: list[Node], constants: list[int]) -> list[Node]:
-    """The constant nodes, but for those of an article whose headline is constant: its pages are edits of one text."""
-    fixed = {id(template[number]): template[number] for number in constants}
-    for article in (node.walk() for node in template if fixed and node.tag == "article"):
-        if any(node.tag == "h1" and id(node) in fixed for node in article):
-            for node in article:
-                fixed.pop(id(node), None)
-    return list(fixed.values())
+    return pages.mapInArrow(vote, "host string, node long, size long, found long, same long")
 
 
-def _slot_number(template: str, tallies: list[dict], constants: list[int]) -> int:
+def _roles(template: str, tallies: list[dict], quorum: float) -> str:
     nodes = _load(template)
-    sizes = {id(nodes[tally["node"]]): tally["size"] for tally in tallies}
-    slot = content_slot(nodes[0], sizes, set(map(id, _boilerplate(nodes, constants))))
-    return next(number for number, node in enumerate(nodes) if node is slot)
-
-
-def _main_text(page: Node, template: list[Node] | None, slot: int | None, constants: list[int] | None) -> str:
-    content, fixed = None, set()
-    if template:
-        matched = {id(node): found for node, found in match_trees(template[0], page)}
-        content = matched.get(id(template[slot]))
-        pairs = ((node, matched.get(id(node))) for node in _boilerplate(template, constants))
-        fixed = {id(found) for node, found in pairs if found and found.digest == node.digest}
-    content = content or content_slot(page, {id(node): node.size for node in page.walk()}, fixed)
-    return "\n\n".join(_blocks(content, fixed, in_article=content.tag == "article"))
-
-
-def _blocks(node: Node, fixed: set[int], in_article: bool) -> Iterator[str]:
-    """The texts below a node. Outside a marked article, an element with nothing but links is a menu."""
-    for child in node.children:
-        if id(child) not in fixed and (in_article or child.size or child.tag in _ARTICLE_PARTS):
-            yield from [child.text] if child.text else _blocks(child, fixed, in_article or child.tag == "article")
+    seen = {own["node"]: Evidence(own["size"], own["found"] >= quorum, own["same"] >= quorum) for own in tallies}
+    return assign_roles(nodes, [seen.get(number, Evidence(0)) for number in range(len(nodes))])
