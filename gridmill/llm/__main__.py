@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from gridmill.llm import licenses, queries
+from gridmill.llm import queries
 from gridmill.session import build_session
 from gridmill.workspace import scratch_scope
 
@@ -18,7 +18,7 @@ JOBS = {
     "near_duplicate_vectors": queries.near_duplicate_vectors,
     "pack_documents": lambda spark, data: queries.packed_pieces(queries.read_table(spark, data, "documents")),
     "repair_conversations": queries.repair_conversations,
-    "scan_licenses": lambda spark, data: licenses.scan_licenses(queries.read_table(spark, data, "files")),
+    "scan_licenses": queries.scan_licenses,
     "score_documents": queries.score_documents,
     "search_documents": queries.search_documents,
     "top_k_vectors": queries.top_k_vectors,

@@ -1,7 +1,60 @@
-"""What common licences look like in files: their short notices and the key passages of their texts."""
+"""What common licences look like in files: their titles, their short notices and their operative clauses.
+
+A licence has several *wordings*, any of which names it. Blank lines part a wording into clauses, all of which a
+file has to hold.
+"""
+
+UNKNOWN = "unknown"
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# Words that turn a notice into its opposite or into that of a sister licence.
+DECISIVE_WORDS = (
+    "not", "never", "lesser", "library", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike",
+)
+
+# The public wording of the clauses that BSD licences are made of.
+_BSD_BASE = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n\n"
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.\n\n"
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement:"
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+    "The name of the author may not be used to endorse or promote products derived from this software without "
+    "specific prior written permission.",
+)
+
+
+def _gnu(title: str, version: str, date: str, *kinds_of_work: str) -> tuple[str, ...]:
+    grant = (
+        f"is free software; you can redistribute it and/or modify it under the terms of the {title} as published by "
+        f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+    )
+    notice = f"This work is licensed under the {title}, version {version}."
+    return notice, f"{title} Version {version}, {date}", *(f"This {kind} {grant}" for kind in kinds_of_work)
+
+
+def _free_documentation(version: str, date: str) -> tuple[str, ...]:
+    grant = (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        f"Documentation License, Version {version} or any later version published by the Free Software Foundation;"
+    )
+    return *_gnu("GNU Free Documentation License", version, date), grant
+
+
+def _creative_commons(code: str, title: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {title} 4.0 International License.",
+    )
 
-# Names of licences that are everyday words too: "mit" is German for "with".
-HOMOGRAPHS = ("mit",)
 
 # Public wording of each licence, by SPDX identifier.
 TEMPLATES = {
@@ -18,63 +71,58 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD_BASE),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
+        *(f"{_BSD_BASE}\n\n{clause}" for clause in _BSD_ENDORSEMENT),
+    ),
+    "BSD-4-Clause": tuple(f"{_BSD_BASE}\n\n{_BSD_ADVERTISING}\n\n{clause}" for clause in _BSD_ENDORSEMENT),
+    "Zlib": (
+        "Released under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions:",
     ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
+    "Artistic-1.0": (
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package, while "
+        "giving the users of the package the right to use and distribute the Package in a more-or-less customary "
+        "fashion, plus the right to make reasonable modifications.",
+    ),
+    "MPL-1.1": (
+        "Mozilla Public License Version 1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License.",
+    ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "LGPL-3.0": (
-        "This work is licensed under the GNU Lesser General Public License, version 3.",
-        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
-        "your option) any later version.",
-    ),
-    "AGPL-3.0": (
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
-        "your option) any later version.",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989", "program"),
+    "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991", "program", "library"),
+    "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007", "program", "library"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991", "library"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999", "program", "library"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007", "program", "library"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007", "program"),
+    "GFDL-1.2": _free_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _free_documentation("1.3", "3 November 2008"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
+    "LicenseRef-Proprietary": (
+        "Proprietary and confidential.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+    ),
+    ALL_RIGHTS_RESERVED: ("All rights reserved.",),
 }

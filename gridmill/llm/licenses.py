@@ -1,32 +1,21 @@
 """Tell the licence of every file in a tree, with built-in Spark functions only.
 
-All passages that could match a template are compared with it by the cosine of sparse TF-IDF vectors. A file
-that names no licence itself inherits that of the licence files in the nearest folder above it.
+Headers, notices and licence files are compared with templates by ``license_matching``. A file that names no
+licence itself inherits that of the licence files in the nearest folder above it, by joins on its path.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind
-from gridmill.llm.license_templates import HOMOGRAPHS, TEMPLATES
+from gridmill.llm.license_matching import Extent, TemplateIndex
+from gridmill.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, UNKNOWN
 from gridmill.llm.skew import group_facts, join_groups
 from gridmill.llm.words import text_or_empty
 from gridmill.workspace import materialize
 
-ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
-
-_PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s++(?!\d)"
-_TERM = r"\p{L}[\p{L}\p{N}]*|\p{N}+(?:\.\p{N}+)?"
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
-
-# The weights of the templates' terms are broadcast.
-_MAX_TEMPLATE_CHARS = 10_000_000
-_ROUNDING = 1e-9
+_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser|lib))?$"
 
 
 def scan_licenses(
@@ -34,17 +23,25 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row of ``files`` (``doc_id``, ``path``, ``text``), its ``license`` and how that was found.
 
-    ``origin`` is ``license_file`` or ``notice`` if a line, sentence or paragraph of the file, or the whole of a
-    licence file, has a cosine ``similarity`` of at least ``min_similarity`` with a template. Otherwise it is
-    ``inherited`` from the licence files in the folder ``inherited_from``, or ``none``. Several licences are joined by
-    ``AND`` in alphabetical order, and a reservation of rights counts only where no licence is granted. A name that
-    is an everyday word too, like ``mit``, needs a second term of the template, unless it makes up a licence file.
+    A file holds a wording of ``templates`` if each of its clauses has a cosine ``similarity`` of at least
+    ``min_similarity`` with a line, sentence or paragraph. A clause counts for the longest wording that it completes,
+    so three BSD clauses are not also two. ``origin`` is one of:
+
+    - ``license_file``. If the whole file matches, that decides; single lines count only if no longer passage
+      matches. One that matches nothing is ``unknown``, and so are the files below it.
+    - ``notice``, for any other file that names a licence. A notice for a version or variant that has no template is
+      ``unknown``. That, and then a reservation of rights, counts only where no licence is granted.
+    - ``inherited`` from the licence files in the folder ``inherited_from``, the nearest that has any.
+    - ``none``.
+
+    Several licences are joined by ``AND`` in code point order. A name of one word, like ``mit``, needs a second
+    term of the template, unless it makes up a licence file.
 
     Texts of any length are searched whole, and a null or empty one names no licence. A passage that fits two
     licences equally well takes the first by name. A null path inherits nothing. Repeated rows and rows without a
     ``doc_id`` are treated like any other, and no files give no rows.
     """
-    index, unknown_idf = _term_weights(files.sparkSession, templates)
+    index = TemplateIndex(files.sparkSession, templates, min_similarity)
     path = F.regexp_replace(F.col("path").cast("string"), r"^(?:\.?/)+|(?<=/)/+", "")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     rows = files.select(
@@ -52,13 +49,13 @@ def scan_licenses(
         "path",
         F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
         is_license_file.alias("is_license_file"),
-        _statements(text_or_empty(), is_license_file, _Bounds(index, min_similarity)).alias("statements"),
+        index.statements(text_or_empty(), is_license_file).alias("statements"),
     )
     # The numbers are stable because they are read back from storage.
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    matches = _match(rows, index, unknown_idf).where(F.col("similarity") >= min_similarity)
-    own = matches.groupBy("row").agg(F.collect_set("license").alias("named"), F.max("similarity").alias("similarity"))
-    rows = materialize(rows.drop("statements").join(own, "row", "left"))
+    rows = rows.drop("statements").join(_strongest(_findings(index.nearest_templates(rows))), "row", "left")
+    named = F.coalesce("named", F.when(F.col("is_license_file"), F.array(F.lit(UNKNOWN))))
+    rows = materialize(rows.withColumn("named", named))
 
     inherits = F.col("named").isNull()
     origin = (
@@ -71,138 +68,43 @@ def scan_licenses(
         "path",
         _expression(F.coalesce("named", "nearest.named")).alias("license"),
         origin.alias("origin"),
-        F.coalesce("similarity", "nearest.similarity").alias("similarity"),
+        F.when(inherits, F.col("nearest.similarity")).otherwise(F.col("similarity")).alias("similarity"),
         F.when(inherits, F.col("nearest.ancestor")).alias("inherited_from"),
     )
 
 
-class _Bounds:
-    """Two upper bounds on a passage's cosine. They rule out only passages that cannot reach ``min_similarity``."""
-
-    def __init__(self, index: DataFrame, min_similarity: float):
-        self._floor = max(min_similarity - _ROUNDING, 0)
-        weakest_first = Window.partitionBy("template").orderBy(F.col("unit") * F.length("term"), "term")
-        is_cue = F.sum(F.col("unit") * F.col("unit")).over(weakest_first) >= self._floor**2
-        terms = index.select("term", F.inline("postings")).select("term", is_cue).distinct().collect()
-        self._vocabulary = sorted({term for term, _ in terms})
-        cues = sorted(term + (r"(?!\p{L})" if term[0].isalpha() else "") for term, cue in terms if cue)
-        # Grouping by the first character spares trying every cue at every word.
-        groups = (f"{first}(?:{'|'.join(cue[1:] for cue in same)})" for first, same in groupby(cues, lambda c: c[0]))
-        self._cue = rf"(?<![a-z])(?:{'|'.join(groups)})"
-
-    def has_cue(self, passage: Column) -> Column:
-        """Whether the passage holds a term without which neither it nor any part of it could match.
-
-        A cosine is at most the length of that part of the template's unit vector whose terms the passage has. So
-        each template gives cues until the rest is too short, heavy and long terms first, which prose seldom has.
-        """
-        return _normalized(passage).rlike(self._cue)
-
-    def is_dense(self, passage: Column) -> Column:
-        """Whether the terms that templates know can make up enough of the passage's own vector.
-
-        An unknown term has the highest IDF, and a term that occurs n times has a squared ``tf`` of at most 4n / e.
-        """
-
-        def check(terms: Column) -> Column:
-            def outweighs(unknown: Column) -> Column:
-                known = (F.size(terms) - F.size(unknown)) * (4 / math.e)
-                return known >= (known + F.size(F.array_distinct(unknown))) * self._floor**2
-
-            return bind(F.filter(terms, lambda term: ~term.isin(self._vocabulary)), outweighs)
-
-        return bind(_terms(passage), check)
-
-
-def _statements(text: Column, is_license_file: Column, bounds: _Bounds) -> Column:
-    """The stretches of a text that hold a cue, each as a list of the passages by which it could match.
-
-    A sentence may be wrapped or may really end with a line, so it is read both whole and line by line.
-    """
-
-    def cued(pieces: Column) -> Column:
-        return F.filter(pieces, bounds.has_cue)
-
-    def within(paragraph: Column) -> Column:
-        def readings(sentence: Column) -> Column:
-            lines = F.when(sentence.contains("\n"), cued(F.split(sentence, "\n"))).otherwise(F.array())
-            return F.array_union(F.array(sentence), lines)
-
-        return F.array_append(F.transform(cued(F.split(paragraph, _SENTENCE_BREAK)), readings), F.array(paragraph))
-
-    whole = F.transform(cued(F.array(F.when(is_license_file, text))), lambda passage: F.array(passage))
-    statements = F.concat(whole, F.flatten(F.transform(cued(F.split(text, _PARAGRAPH_BREAK)), within)))
-    return F.transform(statements, lambda passages: F.filter(passages, bounds.is_dense))
-
-
-def _normalized(passage: Column) -> Column:
-    """A passage in lower case, with variant spellings made alike. Patterns that start with plain text run faster."""
-    text = F.regexp_replace(F.lower(passage), r"licen(?<=\blicen)[cs]ed?\b", "license")
-    return F.regexp_replace(text, r"\.0(?<=\d\.0)\b", "")
-
-
-def _terms(passage: Column) -> Column:
-    return F.regexp_extract_all(_normalized(passage), F.lit(_TERM), 0)
-
-
-def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The dampened frequency ``tf`` of each ``term`` of each ``passage``."""
-    terms = passages.select(*keys, F.explode(_terms(F.col("passage"))).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
-
-
-def _term_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, Column]:
-    """An inverted index of the templates as unit vectors, and the IDF of a term that none of them has.
-
-    A term's IDF falls with the number of licences that use it. Taking it from the scanned files instead would
-    make the name of a licence worth less, the more of them it covers.
-    """
-    wordings = [
-        (name, wording) for name, texts in templates.items() for wording in (*texts, f"SPDX-License-Identifier: {name}")
-    ]
-    if not 0 < sum(len(wording) for _, wording in wordings) <= _MAX_TEMPLATE_CHARS:
-        raise ValueError(f"there must be templates, of at most {_MAX_TEMPLATE_CHARS} characters together")
-    names, texts = (F.lit(list(column)) for column in zip(*wordings))
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(names, texts)).alias("template", "pair"))
-    listed = listed.select("template", "pair.*").toDF("template", "license", "passage")
-    terms = _term_frequencies(listed, "template", "license")
-
-    def idf(n_licenses: Column) -> Column:
-        return F.ln((len(templates) + 1) / (n_licenses + 0.5))
-
-    terms = terms.withColumn("idf", idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
-    weight = F.col("tf") * F.col("idf")
-    terms = terms.withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-    index = terms.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
-    return index, idf(F.lit(1))
-
-
-def _match(rows: DataFrame, index: DataFrame, unknown_idf: Column) -> DataFrame:
-    """For each statement of each ``row``, the nearest ``license`` and its ``similarity``, in one shuffle by row."""
-    place = ["row", "statement", "is_whole_file", "reading"]
-    statements = rows.select("row", "is_license_file", F.posexplode("statements").alias("statement", "passages"))
-    statements = statements.withColumn("is_whole_file", F.expr("is_license_file AND statement = 0"))
-    passages = statements.select(*place[:-1], F.posexplode("passages").alias("reading", "passage")).repartition("row")
-    is_telling = F.bool_or(F.col("is_whole_file") | ~F.col("term").isin(*HOMOGRAPHS)).alias("is_telling")
-    weight = F.col("tf") * F.coalesce("idf", unknown_idf)
-    share = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(place)))
-    nearest = (
-        _term_frequencies(passages, *place)
-        .join(F.broadcast(index), "term", "left")
-        .withColumn("share", share)
-        .select(*place, "term", "share", F.inline("postings"))
-        .groupBy(*place, "template", "license")
-        .agg(F.expr("round(sum(share * unit), 9) AS similarity"), is_telling)
-        .where("is_telling")
-        .groupBy(place)
-        .agg(F.expr("min_by(license, (-similarity, license)) AS license"), F.max("similarity").alias("similarity"))
+def _findings(matches: DataFrame) -> DataFrame:
+    """For each statement, the ``license`` of the longest wording that it helps to complete."""
+    clauses_held = F.size(F.collect_set("template").over(Window.partitionBy("row", "license", "wording")))
+    finding = F.struct(
+        (-F.col("n_clauses")).alias("brevity"),
+        F.when(F.col("agrees"), F.col("license")).otherwise(UNKNOWN).alias("license"),
+        "extent",
+        "similarity",
+    )
+    complete = matches.withColumn("clauses_held", clauses_held).where("clauses_held = n_clauses")
+    chosen = complete.groupBy("row", "is_license_file", "statement").agg(F.min(finding).alias("finding"))
+    return chosen.select("row", "is_license_file", "finding.*")
+
+
+def _strongest(findings: DataFrame) -> DataFrame:
+    """The licences ``named`` by each row's strongest kind of finding, and the highest ``similarity`` of these."""
+    in_license_file, name = F.col("is_license_file"), F.col("license")
+    weakness = (
+        F.when(name == ALL_RIGHTS_RESERVED, len(Extent) + 1)
+        .when(name == UNKNOWN, len(Extent))
+        .when(in_license_file, F.col("extent"))
+        .otherwise(int(Extent.PASSAGE))
     )
-    best = F.max("similarity").over(Window.partitionBy("row", "statement"))
-    return nearest.withColumn("best", best).where("similarity = best")
+    # Many licences open by reserving all rights, so that says nothing about a licence file that goes on.
+    is_preamble = in_license_file & (name == ALL_RIGHTS_RESERVED) & (F.col("extent") != int(Extent.FILE))
+    ranked = findings.where(~is_preamble).withColumn("rank", F.rank().over(Window.partitionBy("row").orderBy(weakness)))
+    strongest = ranked.where("rank = 1").groupBy("row")
+    return strongest.agg(F.collect_set("license").alias("named"), F.max("similarity").alias("similarity"))
 
 
 def _nearest_declarations(rows: DataFrame) -> DataFrame:
-    """Each ``folder`` with its number of files and the ``nearest`` folder, itself or above, whose licence is known."""
+    """Each ``folder`` with its number of files and the ``nearest`` folder, itself or above, that has a licence file."""
     declared = rows.where("is_license_file").select("folder", F.explode("named").alias("license"), "similarity")
     declared = declared.groupBy(F.col("folder").alias("ancestor")).agg(
         F.collect_set("license").alias("named"), F.max("similarity").alias("similarity")

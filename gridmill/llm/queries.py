@@ -2,13 +2,14 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``quality``),
 ``pages`` (``page_id``, ``url``, ``html``), ``embeddings`` (``vec_id``, ``embedding``, ``label``), ``benchmark``
-(``item_id``, ``text``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) as ``<name>.parquet``.
+(``item_id``, ``text``), ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) and ``files`` (``doc_id``,
+``path``, ``text``) as ``<name>.parquet``, as far as a job reads them.
 Vocabulary files lie in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
 """
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.llm import (
@@ -17,6 +18,7 @@ from gridmill.llm import (
     html_extraction,
     language_model,
     lexical_search,
+    licenses,
     minhash,
     mixing,
     packing,
@@ -53,7 +55,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()
 
 
-def packed_pieces(docs: DataFrame, order: Column | str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, order: str | None = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of 4096 tokens, with their ``ids`` and a checksum of these."""
     vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.pack_documents(docs, vocabulary, END_OF_DOCUMENT, order=order)
@@ -72,6 +74,11 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each of the ``files`` names or inherits."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group among those of its label with a cosine of at least 0.98."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))

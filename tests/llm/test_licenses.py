@@ -1,17 +1,25 @@
-"""Licence scans on a made-up tree of files."""
+"""Licence scans on made-up trees of files and on real licence texts, and against scoring everything."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
-from gridmill.llm.license_templates import TEMPLATES
-from gridmill.llm.licenses import ALL_RIGHTS_RESERVED, scan_licenses
+from gridmill.llm import queries
+from gridmill.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, UNKNOWN
+from gridmill.llm.licenses import scan_licenses
 from tests.compare import assert_rows, rows_of
-from tests.llm.inputs import ODD_TEXTS, frame
+from tests.llm import plain_licenses
+from tests.llm.inputs import ODD_TEXTS, frame, prose, write_tables
+
+# Where Debian keeps licence texts, and the identifiers of those whose file name is none.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
 
 MIT_FILE = f"MIT License\n\nCopyright (c) 2020 Example. All rights reserved.\n\n{textwrap.fill(TEMPLATES['MIT'][1])}\n"
 GPL_HEADER = textwrap.indent(textwrap.fill(TEMPLATES["GPL-2.0"][2]), "# ") + "\n#\n# Written at night.\nimport os\n"
@@ -24,6 +32,19 @@ NOTICES = {
     "All rights reserved.": ALL_RIGHTS_RESERVED,
 }
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
+
+def wrapped(text, width=70):
+    return "\n\n".join(textwrap.fill(paragraph, width) for paragraph in text.split("\n\n"))
+
+
+def bsd_text(n_clauses):
+    grant, *clauses = TEMPLATES[f"BSD-{n_clauses}-Clause"][-1].split("\n\n")
+    parts = [grant, *(f"{number}. {clause}" for number, clause in enumerate(clauses, 1))]
+    return "Copyright (c) 2020 Example\nAll rights reserved.\n\n" + "\n".join(map(textwrap.fill, parts))
+
+
 # Path, text, licence, origin and the folder inherited from.
 TREE = [
     ("LICENSE", MIT_FILE, "MIT", "license_file", None),
@@ -34,7 +55,18 @@ TREE = [
     ("lib/LICENSE-APACHE", TEMPLATES["Apache-2.0"][2], "Apache-2.0", "license_file", None),
     ("lib/Licence.md", "SPDX-License-Identifier: ISC", "ISC", "license_file", None),
     ("./lib//x/y.c", "int x;", "Apache-2.0 AND ISC", "inherited", "lib"),
-    ("lib/x/COPYING", "Ask me.", "Apache-2.0 AND ISC", "inherited", "lib"),
+    ("lib/y/COPYING", "Copyright Example. All rights reserved. Ask me.", UNKNOWN, "license_file", None),
+    ("lib/y/z/secret.c", "int s;", UNKNOWN, "inherited", "lib/y"),
+    ("blank/LICENSE", None, UNKNOWN, "license_file", None),
+    ("closed/LICENSE", "All rights reserved.", ALL_RIGHTS_RESERVED, "license_file", None),
+    ("vendor/LICENSE", "Proprietary and confidential. You may not copy it.", PROPRIETARY, "license_file", None),
+    ("vendor/code.c", "int v;", PROPRIETARY, "inherited", "vendor"),
+    *((f"bsd{n}/LICENSE", bsd_text(n), f"BSD-{n}-Clause", "license_file", None) for n in (2, 3, 4)),
+    *((f"bsd{n}.c", textwrap.indent(bsd_text(n), " * "), f"BSD-{n}-Clause", "notice", None) for n in (2, 3, 4)),
+    ("old.py", "Licensed under the Apache License, Version 1.1.", UNKNOWN, "notice", None),
+    ("new.py", "Licensed under the Apache License v2.0", "Apache-2.0", "notice", None),
+    ("denied.py", "Not released under the MIT License.", UNKNOWN, "notice", None),
+    ("variant.txt", "Licensed under CC BY-NC-ND 4.0.", UNKNOWN, "notice", None),
     ("library/z.c", "int z;", "MIT", "inherited", ""),
     ("tools/license.py", "# SPDX-License-Identifier: MPL-2.0\nx = 1", "MPL-2.0", "notice", None),
     ("tools/talk.txt", "Mit der Bahn. My driving license was under the mat.", "MIT", "inherited", ""),
@@ -57,10 +89,46 @@ def test_files_take_their_own_licence_or_that_of_the_nearest_folder(spark, witho
 
 def test_every_template_is_nearest_to_its_own_licence(spark):
     wordings = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
-    files = frame(spark, "files", [(i, f"{i}.txt", textwrap.fill(text)) for i, (_, text) in enumerate(wordings)])
+    files = frame(spark, "files", [(i, f"{i}.txt", wrapped(text)) for i, (_, text) in enumerate(wordings)])
     assert_rows(scan_licenses(files).select("doc_id", "license"), enumerate(name for name, _ in wordings))
 
 
+def test_a_random_tree_equals_scoring_every_passage_against_every_template(spark, tmp_path):
+    rng, wordings = random.Random(4), [text for texts in TEMPLATES.values() for text in texts]
+
+    def garbled(text):
+        changes = ["", "2", "not", "lesser", "frobnitz", "mit", "license"]
+        words = (rng.choice(changes) if rng.random() < 0.12 else word for word in text.split(" "))
+        return wrapped(" ".join(words), rng.choice([30, 70, 500]))
+
+    def file(doc_id):
+        name = rng.choice([f"LICENSE-{doc_id}", *[f"{doc_id}.txt"] * 5])
+        parts = [garbled(rng.choice(wordings)) if rng.random() < 0.4 else prose(rng, 9) for _ in range(doc_id % 4)]
+        path = "/".join([*rng.choices("abc", k=rng.randint(1, 5)), name])
+        return doc_id, path, rng.choice(["\n\n", "\n"]).join(parts)
+
+    files = [file(doc_id) for doc_id in range(500)]
+
+    found = sorted(rows_of(queries.scan_licenses(spark, write_tables(tmp_path, files=files))))
+
+    expected = plain_licenses.scan(files, TEMPLATES, 0.75)
+    assert len({row[2] for row in expected}) > 30 and len({row[3] for row in expected}) >= 3
+    assert found == [(*row[:4], pytest.approx(row[4]), row[5]) for row in expected]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+@pytest.mark.parametrize("as_templates", [False, True], ids=["built-in templates", "whole texts as templates"])
+def test_real_licence_files_get_their_own_licence_and_no_other(spark, as_templates):
+    paths = [path for path in SYSTEM_LICENSES.iterdir() if not path.is_symlink()]
+    texts = {SYSTEM_NAMES.get(p.name, re.sub(r"(?<=-\d)$", ".0", p.name)): p.read_text() for p in paths}
+    texts = {name: text for name, text in texts.items() if name in TEMPLATES}
+    files = frame(spark, "files", [(1, f"{name}/LICENSE", f"Our tool\n\n{text}") for name, text in texts.items()])
+
+    found = scan_licenses(files, {name: [text] for name, text in texts.items()} if as_templates else TEMPLATES)
+
+    assert_rows(found.select("path", "license"), [(f"{name}/LICENSE", name) for name in texts])
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_by_name(spark):
     templates = {"b": ["red license red fox"], "a": ["blue license blue fox"]}
     texts = ["red license fox fox cub", "license fox"]
