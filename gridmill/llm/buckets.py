@@ -35,8 +35,8 @@ def shared_buckets(items: DataFrame, *aggregates: Column) -> DataFrame:
     return join_groups(entries, group_facts(entries, "key", *aggregates), "key", "node", min_size=2).drop("group_size")
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``node`` is ``wanted``, and a few more, without shuffling them.
+def possibly_among(rows: DataFrame, wanted: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose ``node`` is ``wanted`` and a few more, or with ``anti`` all others, without shuffling them.
 
     A bitmap of fixed size over the nodes' hashes is broadcast. With very many wanted nodes it fills up and merely
     stops saving anything.
@@ -45,7 +45,7 @@ def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     word, bit = F.pmod(F.shiftright(slot, 6), F.lit(_BITMAP_WORDS)), F.pmod(slot, F.lit(64)).cast("int")
     set_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
     bitmap = wanted.groupBy(word.alias("word")).agg(set_bits)
-    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (F.bit_get("bits", bit) == 1), how)
 
 
 def block_of(blocks: Column | str) -> Column:
@@ -64,6 +64,24 @@ def component_roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+class Forest:
+    """Which of some numbered items are connected, as links arrive one item at a time."""
+
+    def __init__(self, roots: np.ndarray):
+        self.roots = roots
+
+    def join(self, item: int, partners: np.ndarray) -> np.ndarray:
+        """Connect an item with its ``partners``, and return one of these for each tree that was apart from it."""
+        apart = partners[self.roots[partners] != self.roots[item]]
+        if not len(apart):
+            return apart
+        trees, first = np.unique(self.roots[apart], return_index=True)
+        merged = np.zeros(len(self.roots), bool)
+        merged[trees] = merged[self.roots[item]] = True
+        self.roots[merged[self.roots]] = min(trees[0], self.roots[item])
+        return apart[first]
+
+
 def with_components(items: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
     """Add to ``items`` their ``component_id``, whether they are ``kept``, and the columns of ``distinct_items``.
 

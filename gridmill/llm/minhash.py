@@ -7,7 +7,8 @@ that agree in a whole band are candidates, and every link is confirmed on the fu
 No bucket is capped. Exact copies count once. Texts in crowded neighbourhoods, which a shared passage or a
 much edited original causes, are regrouped by their rarest shingles, which separates only texts that cannot
 be similar (the prefix and position filters of Xiao et al., *Efficient Similarity Joins for Near Duplicate
-Detection*, 2008). What is still large is verified block by block.
+Detection*, 2008). What is still large is compared through ``differences``, so that no text ever has to
+travel to more than one block of its neighbourhood.
 """
 
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from gridmill.llm.buckets import (
     shared_buckets,
     with_components,
 )
+from gridmill.llm.differences import links_by_differences
 from gridmill.llm.skew import group_facts, join_groups
 from gridmill.llm.words import as_numpy, chunks, number_rows, offsets_of, split_words, text_or_empty
 from gridmill.workspace import materialize, materialize_counting
@@ -46,7 +48,8 @@ class MinHashSettings:
     """Texts are linked if they share at least ``percent`` of all their shingles of ``shingle_words`` words.
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** band_rows) ** bands``: about one in eight
-    million at 0.8. ``block_texts`` is how many texts a task compares at once, and does not affect that bound.
+    million at 0.8. A task compares ``block_texts`` texts at once, or as many as differ from a common one in
+    ``block_differences`` shingles together. Neither affects that bound.
     """
 
     shingle_words: int = 5
@@ -54,10 +57,12 @@ class MinHashSettings:
     bands: int = 40
     band_rows: int = 5
     block_texts: int = 256
+    block_differences: int = 1 << 20
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.shingle_words, self.bands, self.band_rows, self.block_texts) < 1 or not 0 < self.percent <= 100:
+        sizes = self.shingle_words, self.bands, self.band_rows, self.block_texts, self.block_differences
+        if min(sizes) < 1 or not 0 < self.percent <= 100:
             raise ValueError("percent must lie between 1 and 100, and all sizes must be positive")
 
 
@@ -76,9 +81,12 @@ def near_duplicate_texts(docs: DataFrame, settings: MinHashSettings = MinHashSet
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One unchanged row of ``docs`` for each document that ``near_duplicate_texts`` keeps."""
-    kept = _classify(docs, settings).where("kept").select("node", "digest")
-    rows = _texts(docs, F.struct("*").alias("document")).join(kept, ["node", "digest"], "semi")
-    return rows.groupBy("node", "digest").agg(F.first("document").alias("document")).select("document.*")
+    doubtful = materialize(_classify(docs, settings).where("NOT kept OR n_rows > 1").select("node", "digest", "kept"))
+    rows = _texts(docs, F.struct("*").alias("document"))
+    # Only the rows that may have to go are shuffled.
+    examined = possibly_among(rows, doubtful).join(doubtful.withColumnRenamed("digest", "chosen"), "node", "left")
+    spared = examined.where("ifnull(kept AND digest = chosen, true)").dropDuplicates(["node"])
+    return possibly_among(rows, doubtful, "anti").select("document.*").union(spared.select("document.*"))
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -149,8 +157,9 @@ def _texts(docs: DataFrame, *more) -> DataFrame:
 
 def _classify(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = _texts(docs, text_or_empty())
-    sketches = _sketch(texts, settings).groupBy("node").agg(F.max(F.struct("digest", "size", "keys")).alias("sketch"))
-    items = materialize(sketches.select("node", "sketch.*"))
+    greatest = F.max(F.struct("digest", "size", "keys")).alias("sketch")
+    sketches = _sketch(texts, settings).groupBy("node").agg(greatest, F.count("*").alias("n_rows"))
+    items = materialize(sketches.select("node", "n_rows", "sketch.*"))
     items = items.withColumn("fingerprint", F.when(F.col("size") > 0, F.col("digest")))
     distinct = distinct_items(items, "keys")
 
@@ -238,44 +247,42 @@ def _rarest_shingles(crowd: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _verify(members: DataFrame, candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links that connect exactly those members of a neighbourhood which all its similar pairs would connect.
 
-    Every block is first compared within itself and with the pivot. Members thus connected with the pivot need
-    no link among each other, so only the loose ones go on to meet the other blocks.
+    Every block is first compared within itself and with the pivot. If that leaves members of a larger
+    neighbourhood loose, their differences from the pivot propose further links, and the texts confirm these.
     """
-    sized = members.join(candidates.select("node", "size"), "node")
-    needed = F.greatest(F.count("*") / settings.block_texts, F.sum("size") / _BLOCK_SHINGLES)
-    groups = group_facts(sized, "pivot", F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    placed = join_groups(members, groups, "pivot", "node", min_size=2).withColumn("block", block_of("blocks"))
-    placed = materialize(placed.select("pivot", "blocks", "block", "node"))
-
-    with_pivots = placed.union(placed.withColumn("node", F.col("pivot"))).distinct()
-    is_loose = F.expr("blocks > 1 AND root != pivot")
-    first, n_loose = materialize_counting(_link_tiles(with_pivots, candidates, settings), is_loose)
+    is_loose = F.expr("differences IS NOT NULL AND root != pivot")
+    first, n_loose = materialize_counting(_link_blocks(members, candidates, settings), is_loose)
     if not n_loose:
         return first.select("node", "root")
-
-    loose = first.where(is_loose).select("pivot", "blocks", "node")
-    parts = group_facts(loose.join(candidates.select("node", "size"), "node"), "pivot", F.ceil(needed).alias("parts"))
-    visitors = join_groups(loose, parts, "pivot", "node").select(
-        "pivot", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), block_of("parts").alias("part"), "node"
-    )
-    visited = group_facts(placed, "pivot").join(parts.drop("group_size"), "pivot")
-    hosts = join_groups(placed, visited, "pivot", "node").select(
-        "pivot", "block", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "node"
-    )
-    second = _link_tiles(visitors.union(hosts), possibly_among(candidates, placed.where("blocks > 1")), settings)
-    return first.select("node", "root").union(second.select("node", "root"))
+    proposed = links_by_differences(first.dropna(subset="differences"), settings.percent, settings.block_differences)
+    stars = materialize(proposed.selectExpr("partner AS pivot", "node").distinct())
+    return first.union(_link_blocks(stars, candidates, settings)).select("node", "root")
 
 
-def _link_tiles(tiles: DataFrame, candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Add the ``root`` of each ``node`` among the rows equal in all other columns: the pivot if it is connected."""
+def _link_blocks(members: DataFrame, candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The ``root`` of each ``node`` within its block, which is the ``pivot`` if it is connected with that.
 
-    def link(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
-        order = np.lexsort((nodes, nodes != tile["pivot"].to_numpy()))
-        tile = tile.take(order)
-        roots = component_roots(similar_texts(tile["text"].combine_chunks(), settings))
-        return tile.drop_columns("text").append_column("root", pa.array(nodes[order][roots]))
+    In a neighbourhood of several blocks, ``differences`` are the shingles that only the node or only the pivot has.
+    """
 
-    with_texts = tiles.join(candidates.select("node", "text"), "node")
-    schema = ", ".join(f"{name} long" for name in [*tiles.columns, "root"])
-    return with_texts.groupBy(*tiles.drop("node").columns).applyInArrow(link, schema)
+    def link(block: pa.Table) -> pa.Table:
+        nodes = block["node"].to_numpy()
+        block = block.take(np.lexsort((nodes, nodes != block["pivot"].to_numpy())))
+        texts, differences = block["text"].combine_chunks(), [None] * len(block)
+        if block["blocks"][0].as_py() > 1:
+            sets = list(shingle_hashes(texts, settings.shingle_words))
+            differences = [np.setxor1d(own, sets[0], assume_unique=True).view(np.int64) for own in sets]
+        roots = block["node"].take(component_roots(similar_texts(texts, settings)))
+        linked = block.select(["pivot", "node", "size"]).append_column("root", roots)
+        return linked.append_column("differences", pa.array(differences, pa.list_(pa.int64())))[1:]
+
+    members = members.where("node != pivot")
+    sized = members.join(candidates.select("node", "size"), "node")
+    needed = F.greatest(F.count("*") / settings.block_texts, F.sum("size") / _BLOCK_SHINGLES)
+    groups = group_facts(sized, "pivot", F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+    placed = join_groups(members, groups, "pivot", "node").select(
+        "pivot", "blocks", block_of("blocks").alias("block"), F.explode(F.array("node", "pivot")).alias("member")
+    )
+    with_texts = placed.withColumnRenamed("member", "node").distinct().join(candidates, "node")
+    schema = "pivot long, node long, size long, root long, differences array<long>"
+    return with_texts.groupBy("pivot", "block").applyInArrow(link, schema)
