@@ -6,8 +6,8 @@ missed most narrowly. See Andoni et al., *Practical and Optimal LSH for Angular
 
 Equal vectors are hashed and compared once. Large neighbourhoods are cut into blocks and every pair of
 blocks is one unit of work, so nothing is capped and no task holds more than two blocks. Vectors within
-half the linking angle of one centre form a *core*: by the triangle inequality they are all linked, so a
-large group of near copies is counted without comparing its pairs.
+half the linking angle of their group's mean direction form a *core*: by the triangle inequality they are
+all linked, so a large group of near copies is counted without comparing its pairs.
 """
 
 import math
@@ -19,15 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.llm.buckets import block_of, component_roots, distinct_items, mix_bits, shared_buckets, with_components
+from gridmill.functions.arrays import bind
+from gridmill.llm.buckets import Forest, block_of, distinct_items, mix_bits, shared_buckets, with_components
 from gridmill.llm.skew import group_facts, join_groups
-from gridmill.llm.words import as_numpy
 from gridmill.workspace import materialize
 
 _ROTATION_ROUNDS = 3
 # Shorter vectors are padded to this length, where the rotations mix well.
 _LEAST_DIMENSIONS = 64
 _COMPONENTS_AT_ONCE = 1 << 16
+_BLOCK_COMPONENTS = 1 << 20
+_PAIRS_AT_ONCE = 1 << 20
+_LEAST_CORE = 32
 _ROUNDING = 1e-9
 
 
@@ -36,14 +39,15 @@ class CrossPolytopeSettings:
     """Vectors are linked if they share a probed bucket and their cosine is at least ``cosine``.
 
     With these defaults a pair at 0.98 is missed about twice in 100,000 times in 64 dimensions, and about once in
-    700 times in 1024. A lower ``cosine`` needs more ``tables`` or fewer ``hashes_per_table``.
+    700 times in 1024. A lower ``cosine`` needs more ``tables`` or fewer ``hashes_per_table``. A block holds
+    ``block_vectors`` vectors, or fewer if they are long; that changes no result.
     """
 
     cosine: float = 0.98
     tables: int = 8
     hashes_per_table: int = 4
     probes: int = 3
-    block_vectors: int = 256
+    block_vectors: int = 8192
     seed: int = 0
 
     def __post_init__(self):
@@ -61,7 +65,8 @@ def near_duplicate_vectors(vectors: DataFrame, settings: CrossPolytopeSettings =
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a null or
     non-finite component. Rows that share a ``vec_id`` are one vector, the greatest by label and components; rows
-    without one are left out. No vectors give no rows.
+    without one are left out. A cosine that equals the threshold links. Vectors of any length are compared whole.
+    No vectors give no rows.
     """
     row = F.struct(F.col("label").cast("string").alias("label"), F.col("embedding").alias("vector"))
     rows = vectors.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("node"))
@@ -150,84 +155,124 @@ def _hash(originals: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
 
 
 def _with_cores(members: DataFrame, originals: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
-    """The ``originals`` that have neighbours, with their ``pivots``, and as ``core`` the least if it is that close."""
-    pivots = members.groupBy("node").agg(F.collect_list("pivot").alias("pivots"), F.min("pivot").alias("core"))
-    centres = originals.selectExpr("node AS core", "label AS core_label", "vector AS centre")
-    centres = group_facts(pivots, "core").join(centres, "core")
-    centred = join_groups(originals.join(pivots, "node"), centres, "core", "node", "left", settings.block_vectors)
+    """The ``originals`` that have neighbours, with their ``pivots``, the least as ``home``, and whether ``in_core``.
 
-    def dot(first: str, second: str) -> Column:
-        products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    cosine = F.try_divide(dot("vector", "centre"), F.sqrt(dot("vector", "vector") * dot("centre", "centre")))
+    The centre of a home's core is the mean direction of those of its vectors that are linked with the pivot.
+    """
+    pivots = members.groupBy("node").agg(F.collect_list("pivot").alias("pivots"), F.min("pivot").alias("home"))
+    housed = materialize(originals.join(pivots, "node"))
+    homes = group_facts(housed, "home")
+    anchors = originals.select(F.col("node").alias("home"), F.col("label").alias("kind"), _unit("vector").alias("axis"))
+    unit, axis = F.col("unit"), F.col("axis")
+    cosine = F.when(F.col("label") == F.col("kind"), _dot(unit, axis))
+
+    def around(axes: DataFrame, how: str) -> DataFrame:
+        joined = join_groups(housed, homes.join(axes, "home"), "home", "node", how, _LEAST_CORE)
+        return joined.withColumn("unit", F.when(axis.isNotNull(), _unit("vector")))
+
+    near = around(anchors, "inner").where(cosine >= settings.cosine)
+    sums = near.select("home", "kind", F.posexplode(unit)).groupBy("home", "kind", "pos").agg(F.sum("col").alias("sum"))
+    mean = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean")
+    centres = sums.groupBy("home", "kind").agg(mean).select("home", "kind", _unit("mean").alias("axis"))
     is_close = cosine.between(math.cos(math.acos(settings.cosine) / 2) + _ROUNDING, 1 + _ROUNDING)
-    core = F.when((F.col("label") == F.col("core_label")) & is_close, F.col("core"))
-    return centred.select(*originals.columns, "pivots", core.alias("core"))
+    return around(centres, "left").select(*housed.columns, F.coalesce(is_close, F.lit(False)).alias("in_core"))
+
+
+def _dot(first: Column, second: Column) -> Column:
+    products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _unit(vector: str) -> Column:
+    """A vector at length 1. Its components are null if its square is too small for a double to hold precisely."""
+    square = _dot(F.col(vector), F.col(vector))
+    return bind(square, lambda own: F.transform(vector, lambda x: F.when(own > 1e-290, x / F.sqrt(own))))
 
 
 def _links_within_cores(candidates: DataFrame) -> DataFrame:
-    inside = candidates.dropna(subset="core").select("node", "copies", "core")
-    weighed = join_groups(inside, group_facts(inside, "core", F.sum("copies").alias("weight")), "core", "node")
-    return weighed.selectExpr("node", "weight - copies AS links", "core AS root")
+    inside = candidates.where("in_core").select("node", "copies", "home")
+    cores = group_facts(inside, "home", F.sum("copies").alias("weight"), F.min("node").alias("root"))
+    return join_groups(inside, cores, "home", "node").selectExpr("node", "weight - copies AS links", "root")
 
 
 def _verify(members: DataFrame, candidates: DataFrame, settings: CrossPolytopeSettings) -> DataFrame:
-    """For each ``node`` and pair of blocks, its ``links`` outside its own core and a ``root`` that they lead to."""
+    """For each ``node`` and pair of blocks, its ``links`` outside its own core and a ``root`` that they lead to.
+
+    A pair that meets in several neighbourhoods counts only in that of its least pivot. So the vectors of one home are
+    a *family* that needs no comparing in any other neighbourhood, and in the home's own that is true of its core.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-        blocks, nodes, cores = tile["block"].to_numpy(), tile["node"].to_numpy(), tile["core"].fill_null(0).to_numpy()
-        in_core = as_numpy(tile["core"].is_valid())
-        wanted = nodes[:, None] != nodes if tile["low"][0] == tile["high"][0] else blocks[:, None] != blocks
-        wanted &= ~(_share_any(tile["earlier"]) | (cores[:, None] == cores) & in_core[:, None] & in_core)
-        linked = wanted & _similar(tile["vector"], tile["label"], settings.cosine)
-        links = linked @ tile["copies"].to_numpy()
-        return pa.table({"node": nodes, "links": links, "root": nodes[component_roots(linked)]}).filter(links > 0)
-
-    # A neighbourhood's largest core gets the last blocks, which need not meet each other.
-    sizes = members.join(candidates.select("node", "core"), "node").groupBy("pivot", "core").count()
-    main = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
-    n_main = F.coalesce(main["count"], F.lit(0))
+        # Only colliding keys bring different lengths together.
+        lengths = tile["length"].to_numpy()
+        return pa.concat_tables(_count_links(tile.filter(lengths == n), settings.cosine) for n in np.unique(lengths))
+
+    def in_families(rows: DataFrame) -> DataFrame:
+        family = F.expr("if(home < pivot OR in_core, home, NULL)")
+        return rows.join(candidates, "node").withColumns({"family": family, "length": F.size("vector")})
+
+    # A neighbourhood's largest family gets the last blocks, which need not meet each other.
+    families = in_families(members).groupBy("pivot", "family")
+    sizes = families.agg(F.count("*").alias("n"), F.max("length").alias("length"))
+    main = F.max(F.when(F.isnotnull("family"), F.struct("n", "family")))
+    n_main = F.coalesce(main["n"], F.lit(0))
+    per_block = F.least(F.lit(settings.block_vectors), F.ceil(_BLOCK_COMPONENTS / F.max("length")))
     groups = sizes.groupBy("pivot").agg(
-        F.sum("count").alias("group_size"),
-        main["core"].alias("main"),
-        F.ceil(n_main / settings.block_vectors).alias("main_blocks"),
-        F.ceil((F.sum("count") - n_main) / settings.block_vectors).alias("loose_blocks"),
+        F.sum("n").alias("group_size"),
+        main["family"].alias("main"),
+        F.ceil(n_main / per_block).alias("main_blocks"),
+        F.ceil((F.sum("n") - n_main) / per_block).alias("loose_blocks"),
     )
-    in_main, n_loose = F.col("core") == F.col("main"), F.col("loose_blocks")
+    in_main, n_loose = F.col("family") == F.col("main"), F.col("loose_blocks")
     partners = F.when(in_main, n_loose).otherwise(n_loose + F.col("main_blocks"))
     tiles = (
-        join_groups(members, groups, "pivot", "node")
-        .where(n_loose > 0)
-        .join(candidates, "node")
+        in_families(join_groups(members, groups, "pivot", "node").where(n_loose > 0))
         .withColumn("block", F.when(in_main, n_loose + block_of("main_blocks")).otherwise(block_of(n_loose)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(
             *("pivot", "least(block, other) AS low", "greatest(block, other) AS high"),
-            *("block", "node", "label", "vector", "copies", "core"),
-            # A pair that meets in several neighbourhoods counts only in that of its least pivot.
+            *("block", "node", "label", "length", "vector", "copies", "family"),
             "filter(pivots, other_pivot -> other_pivot < pivot) AS earlier",
         )
     )
     return tiles.groupBy("pivot", "low", "high").applyInArrow(compare, "node long, links long, root long")
 
 
-def _similar(vectors: pa.ListArray, labels: pa.Array, cosine: float) -> np.ndarray:
-    """Which vectors of a tile have the same label and length and are close. Only colliding keys mix those."""
-    similar, lengths = np.zeros((len(vectors), len(vectors)), bool), vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = _matrix(vectors.take(rows))
-        products = matrix @ matrix.T
-        similar[np.ix_(rows, rows)] = products / np.sqrt(np.outer(products.diagonal(), products.diagonal())) >= cosine
-    label_ids = labels.dictionary_encode().indices.to_numpy()
-    return similar & (label_ids[:, None] == label_ids)
-
-
-def _share_any(lists: pa.ListArray) -> np.ndarray:
-    """Which lists have an element in common."""
-    elements = lists.flatten().dictionary_encode()
-    incidence = np.zeros((len(lists), len(elements.dictionary)), np.float32)
-    incidence[lists.value_parent_indices().to_numpy(), elements.indices.to_numpy()] = 1
-    return incidence @ incidence.T > 0
+def _count_links(tile: pa.Table, cosine: float) -> pa.Table:
+    """Compare the ``low`` block of vectors of one length with the ``high`` one, a strip of pairs at a time."""
+    rows = tile.sort_by([("block", "ascending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
+    blocks, copies, matrix = rows["block"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["vector"])
+    squares, labels = np.einsum("ij,ij->i", matrix, matrix), rows["label"].dictionary_encode().indices.to_numpy()
+    numbers, earlier = np.arange(len(rows)), _as_rows(rows["earlier"])
+    families = rows["family"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    families = np.where(families < 0, -1 - numbers, families)
+
+    n_low = np.count_nonzero(blocks == rows["low"][0].as_py())
+    first_high = np.count_nonzero(blocks < rows["high"][0].as_py())
+    links, forest, step = np.zeros(len(rows), np.int64), Forest(numbers.copy()), max(_PAIRS_AT_ONCE // len(rows), 1)
+    for start in range(0, n_low, step):
+        own, others = slice(start, min(start + step, n_low)), slice(max(start, first_high), None)
+        linked = matrix[own] @ matrix[others].T / np.sqrt(np.outer(squares[own], squares[others])) >= cosine
+        linked &= (numbers[own, None] < numbers[others]) & (labels[own, None] == labels[others])
+        linked &= (families[own, None] != families[others]) & ~_share_any(earlier, own, others)
+        links[own] += linked @ copies[others]
+        links[others] += copies[own] @ linked
+        for row in np.flatnonzero(linked.any(axis=1)):
+            forest.join(start + row, numbers[others][linked[row]])
+    return pa.table({"node": rows["node"], "links": links, "root": rows["node"].take(forest.roots)}).filter(links > 0)
+
+
+def _as_rows(lists: pa.ListArray) -> np.ndarray:
+    """The elements of each list, numbered from 1, as a row that is filled up with zeros."""
+    lengths = lists.value_lengths().to_numpy()
+    table = np.zeros((len(lists), lengths.max()), np.intp)
+    table[np.arange(table.shape[1]) < lengths[:, None]] = lists.flatten().dictionary_encode().indices.to_numpy() + 1
+    return table
+
+
+def _share_any(table: np.ndarray, own: slice, others: slice) -> np.ndarray:
+    """Which of the ``own`` rows of ``_as_rows`` have an element in common with which of the ``others``."""
+    holders = np.zeros((table.max(initial=0) + 1, own.stop - own.start), bool)
+    holders[table[own], np.arange(holders.shape[1])[:, None]] = True
+    holders[0] = False
+    return holders[table[others]].any(axis=1).T

@@ -8,6 +8,7 @@ from gridmill.llm import queries, sql
 from gridmill.llm.embedding_dedup import CrossPolytopeSettings, hadamard_transform, near_duplicate_vectors, probe_keys
 from tests.compare import assert_rows
 from tests.llm.inputs import arrow_table, frame, run_sql
+from tests.llm.measures import shuffled_bytes
 
 
 def units(rng, count, dimensions=64):
@@ -61,6 +62,30 @@ def test_links_and_components_equal_those_of_all_pairs(spark, without_broadcasts
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("cosine", [0.996, 0.99], ids=["all linked", "half linked"])
+def test_the_shuffle_grows_in_step_with_an_evenly_scattered_group(spark, cosine):
+    rng, shuffled = np.random.default_rng(3), []
+    for count in (2000, 8000):
+        vectors = turned(rng, units(rng, 1).repeat(count, axis=0), cosine).astype(np.float32)
+        table = frame(spark, "embeddings", [(i, vector, 1) for i, vector in enumerate(vectors.tolist())])
+        with shuffled_bytes(spark, shuffled):
+            found = sorted(rows_of(near_duplicate_vectors(table)))
+        exact = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+        n_links = np.concatenate([(part @ exact.T >= 0.98).sum(axis=1) - 1 for part in np.split(exact, 20)])
+        assert found == [(i, n, 0, i == 0) for i, n in enumerate(n_links)]
+    assert shuffled[1] < 6 * shuffled[0]
+
+
+def test_a_cosine_equal_to_the_threshold_links_and_long_vectors_are_compared_whole(spark):
+    long = [1.0] * 20_000
+    vectors = [[1.0, 0.0], [24.0, 7.0], [24.0, -7.001], long, [*long[1:], 2.0], [*long[1:], -900.0]]
+    table = frame(spark, "embeddings", [(i, vector, 1) for i, vector in enumerate(vectors)])
+
+    found = near_duplicate_vectors(table, CrossPolytopeSettings(cosine=24 / 25, hashes_per_table=1))
+
+    assert_rows(found.drop("kept"), [(0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 1, 3), (4, 1, 3), (5, 0, 5)])
+
+
 def test_the_sample_matches_its_sql(spark, sample):
     expected = run_sql(sql.VECTOR_COMPONENTS, embeddings=pq.read_table(f"{sample.folder}/embeddings.parquet"))
     assert_rows(queries.near_duplicate_vectors(spark, sample.folder), expected)
