@@ -1,4 +1,4 @@
-"""A hidden Markov model over integer symbols, trained by Baum-Welch with counts summed across partitions.
+"""A hidden Markov model over integer symbols: exact likelihoods, and the expected counts of Baum-Welch.
 
 The recursions are the scaled ones of Rabiner, *A Tutorial on Hidden Markov Models* (1989). A task advances
 many sequences at once, so each step is one matrix product.
@@ -9,25 +9,14 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridmill.llm.words import CHUNK_BYTES, chunks, offsets_of, ranges, run_sums
-
-SYMBOL = np.dtype("<u2")
+from gridmill.llm.words import offsets_of, ranges, run_sums
 
 _TOKENS_AT_ONCE = 1 << 18
 _TOKENS_IN_CACHE = 1 << 13
 # Forward values may shrink by this many powers of ten between two scalings; a double has room for three times that.
 _SAFE_DIGITS = 100
 
-# Added to every expected count, so that nothing is impossible.
-_PSEUDO_COUNT = 0.1
-# States start out long-lived and unlike each other, so that few passes make them pick up language and topic.
-_INITIAL_STAY = 0.98
-_INITIAL_SPREAD = 1.0
-
 
 class HiddenMarkovModel(NamedTuple):
     """Probabilities ``start[state]``, ``transition[state, next state]`` and ``emission[symbol, state]``."""
@@ -47,7 +36,7 @@ class HiddenMarkovModel(NamedTuple):
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How often each start, transition and emission is expected to be used, stacked in that order."""
         start, transition, emission = (np.zeros(table.shape) for table in self)
-        trellis, cells = _Trellis(self, offsets), np.arange(emission.size).reshape(emission.shape)
+        trellis, states = _Trellis(self, offsets), np.arange(len(start))
         for _, stacked, steps in _side_by_side(symbols, offsets):
             trellis.run_forward(stacked, steps)
             transitions, posteriors = trellis.run_backward(steps)
@@ -55,7 +44,8 @@ class HiddenMarkovModel(NamedTuple):
             start += posteriors[: steps[1]].sum(axis=0)
             for first in range(0, len(stacked), _TOKENS_IN_CACHE):
                 part = slice(first, first + _TOKENS_IN_CACHE)
-                np.add.at(emission.ravel(), cells.take(stacked[part], axis=0).ravel(), posteriors[part].ravel())
+                cells = stacked[part, None] * len(states) + states
+                np.add.at(emission.ravel(), cells.ravel(), posteriors[part].ravel())
         return np.vstack([start, transition, emission])
 
 
@@ -110,45 +100,6 @@ class _Trellis:
         return transition * pairs, forward[: steps[-1]]
 
 
-def initial_model(symbol_counts: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
-    """A model whose states each emit a random distortion of the overall distribution of symbols."""
-    noise = np.random.RandomState(seed).normal(0, _INITIAL_SPREAD, (len(symbol_counts), states))
-    shares = np.exp(noise) / np.exp(noise).sum(axis=1, keepdims=True)
-    emission = (symbol_counts[:, None] + _PSEUDO_COUNT) * shares
-    transition = _INITIAL_STAY * np.eye(states) + (1 - _INITIAL_STAY) / states
-    return HiddenMarkovModel(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
-
-
-def baum_welch_step(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """Re-estimate a model from all ``sequences``, whose ``symbols`` are packed as ``SYMBOL``.
-
-    Each partition emits one row of counts per state and symbol, and only their sums are collected.
-    """
-    states, n_rows = len(model.start), 1 + len(model.start) + len(model.emission)
-    names = [f"state_{state}" for state in range(states)]
-    shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_rows, states))
-        for chunk in chunks(batches, "symbols", 4 * CHUNK_BYTES):
-            packed = chunk["symbols"].to_pylist()
-            offsets = offsets_of([len(sequence) // SYMBOL.itemsize for sequence in packed])
-            totals += HiddenMarkovModel(*shared.value).expected_counts(np.frombuffer(b"".join(packed), SYMBOL), offsets)
-        used = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([used, *totals[used].T], names=["row", *names])
-
-    partial = sequences.mapInArrow(count, ", ".join(["row long", *(f"{name} double" for name in names)]))
-    summed = partial.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    shared.destroy()
-
-    counts = np.full((n_rows, states), _PSEUDO_COUNT)
-    counts[summed["row"].to_numpy()] += np.column_stack([summed[name].to_numpy() for name in names])
-    start, transition, emission = counts[0], counts[1 : 1 + states], counts[1 + states :]
-    return HiddenMarkovModel(
-        start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0)
-    )
-
-
 def _side_by_side(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
     """Bundles of sequences of similar length: which they are, their symbols, and where each step's symbols start.
 

@@ -1,65 +1,91 @@
 """Score texts with a hidden Markov language model, beside a smoothed unigram model as the baseline.
 
-A text's tokens are its words, with A to Z in lower case, and one end token. The hidden states emit frequent
-words directly and any other word as the class of its ending, within which it has its smoothed share. So
-every word of the corpus keeps its exact count, while the model and all that is broadcast stay bounded:
-frequent words are looked up inside tasks and only the rare ones are joined.
+A text's tokens are its words, with A to Z in lower case, and one end token. The hidden states emit every word that
+was seen often enough directly, and any other as the class of its ending, within which it has its smoothed share.
+The words' emissions are a table that grows with the corpus and is never collected: ``word_blocks`` carries its rows
+to the texts, and the Baum-Welch counts back.
 """
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.hot_keys import HotKeys
-from gridmill.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step, initial_model
-from gridmill.llm.words import CHUNK_BYTES, Words, as_numpy, chunks, offsets_of, run_sums, split_words, text_or_empty
-from gridmill.workspace import materialize
+from gridmill.llm.hmm import HiddenMarkovModel
+from gridmill.llm.ordering import uniform
+from gridmill.llm.word_blocks import SUMMANDS, WordBlocks, discarding_shuffles, summands
+from gridmill.llm.words import Words, as_numpy, split_words, text_or_empty
+from gridmill.workspace import materialize, new_folder, scratch_scope, write_table
 
+# Added to every count, observed or expected, so that nothing is impossible.
 SMOOTHING = 0.1
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
 
-_CLASSES = 1024
+CLASSES = 1024
+BLOCK_BYTES = 16 << 20
+
 _ENDING_LENGTH = 3
-_MAX_SYMBOLS = 1 << 16
-_FREQUENT_BYTES = 4 << 20
+# States start out long-lived and unlike each other, so that few passes make them pick up language and topic.
+_INITIAL_STAY = 0.98
 
 
-class Lexicon(NamedTuple):
-    """The symbols of a model: first the classes of rare words, then the ``frequent`` tokens.
+@dataclass(frozen=True)
+class States:
+    """The part of a model whose size does not depend on the corpus.
 
-    ``tokens`` and ``types`` count for each symbol all, and the distinct, training tokens that it stands for.
+    For each class of rare words, its training ``class_tokens`` and distinct ``class_types``, and how often each state
+    is expected to have emitted it. ``totals`` sums each state's smoothed expected emissions of all kinds.
     """
 
-    frequent: pa.Array
-    tokens: np.ndarray
-    types: np.ndarray
-
-    def symbols(self, vocabulary: pa.Array) -> np.ndarray:
-        """The symbol of each token."""
-        symbols = pc.index_in(vocabulary, value_set=self.frequent).fill_null(-1).to_numpy() + _CLASSES
-        rare = symbols < _CLASSES
-        endings = pc.utf8_slice_codeunits(vocabulary.filter(rare), -_ENDING_LENGTH).dictionary_encode()
-        classes = np.array([zlib.crc32(ending.encode()) % _CLASSES for ending in as_numpy(endings.dictionary)], int)
-        symbols[rare] = classes[endings.indices.to_numpy()]
-        return symbols.astype(SYMBOL)
+    start: np.ndarray
+    transition: np.ndarray
+    class_tokens: np.ndarray
+    class_types: np.ndarray
+    class_expected: np.ndarray
+    totals: np.ndarray
+    n_tokens: int
+    n_types: int
+
+    @property
+    def record(self) -> np.dtype:
+        """What a task is told of a word."""
+        return np.dtype([("symbol", "<i8"), ("count", "<i8"), ("expected", "<f4", self.start.shape)])
+
+    def look_up(self, words: pa.Array, known: pa.Table) -> np.ndarray:
+        """Each word's record by some rows of ``LanguageModel.words``. One without a symbol gets that of its class."""
+        # The last record stands for the unseen words.
+        table, is_own = np.zeros(len(known) + 1, self.record), np.flatnonzero(known["symbol"].is_valid())
+        table["count"][:-1], table["symbol"][is_own] = known["count"], known["symbol"].drop_null()
+        table["expected"][is_own] = pc.list_flatten(known["expected"]).to_numpy().reshape(-1, len(self.start))
+        records = table[pc.index_in(words, value_set=known["word"].combine_chunks()).fill_null(-1).to_numpy()]
+        is_rare = records["symbol"] < CLASSES
+        records["symbol"][is_rare] = ending_classes(words.filter(is_rare))
+        return records
+
+    def restricted_to(self, words: np.ndarray) -> tuple[HiddenMarkovModel, np.ndarray]:
+        """For the records of some words, a model of the classes and just these, and the symbol of each in it."""
+        is_own = words["symbol"] >= CLASSES
+        emission = (np.vstack([self.class_expected, words["expected"][is_own]]) + SMOOTHING) / self.totals
+        symbols = np.where(is_own, CLASSES - 1 + np.cumsum(is_own), words["symbol"]).astype(np.uint32)
+        return HiddenMarkovModel(self.start, self.transition, emission), symbols
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``rare_counts`` has the ``count`` of every ``word`` that the lexicon does not list."""
+    """A trained model.
 
-    lexicon: Lexicon
-    hmm: HiddenMarkovModel
-    rare_counts: DataFrame
+    ``words`` has the ``count`` of every training ``word``. Those that the states emit directly also have a
+    ``symbol`` and how often each state is ``expected`` to have emitted them.
+    """
+
+    states: States
+    words: DataFrame
 
 
 def train_language_model(
@@ -67,31 +93,32 @@ def train_language_model(
     *,
     states: int = 8,
     iterations: int = 3,
-    max_words: int = _MAX_SYMBOLS - _CLASSES,
     min_count: int = 4,
     seed: int = 0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> LanguageModel:
     """Count the tokens of every ``text`` of ``docs`` and run ``iterations`` Baum-Welch passes over all of them.
 
-    Up to ``max_words`` tokens that occur ``min_count`` times get a symbol of their own; equally frequent ones
-    are treated alike. A null text is empty and a repeated row counts again. No documents give a model that
-    knows no token.
+    Every token that occurs ``min_count`` times gets emissions of its own, however many there are. A task works on
+    ``block_bytes`` of text at a time, which changes the model only by rounding. A null text is empty and a repeated
+    row counts again. No documents give a model that knows no token.
     """
-    if states < 1 or not 0 <= max_words <= _MAX_SYMBOLS - _CLASSES:
-        raise ValueError(f"states must be positive, and max_words at most {_MAX_SYMBOLS - _CLASSES}")
-    texts = docs.select(text_or_empty())
-    counts = materialize(_count_tokens(texts))
-    is_frequent = F.col("count") >= _least_frequent_count(counts, max_words, min_count)
-    lexicon = _lexicon(counts.where(is_frequent), counts.where(~is_frequent))
-
-    sequences = materialize(_encode(texts, lexicon))
-    hmm = initial_model(lexicon.tokens, states, seed)
-    for _ in range(iterations):
-        hmm = baum_welch_step(sequences, hmm)
-    return LanguageModel(lexicon, hmm, counts.where(~is_frequent))
-
-
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    if states < 1:
+        raise ValueError("states must be positive")
+    spark = docs.sparkSession
+    folder = new_folder(spark, "language-model")
+    with scratch_scope(spark), discarding_shuffles(spark):
+        texts = docs.select(F.lit(None).cast("long").alias("doc_id"), text_or_empty())
+        blocks = WordBlocks.of(texts, _tokens, block_bytes)
+        counts = materialize(blocks.counts())
+        rare = counts.where(F.col("count") < min_count)
+        model = _initial_model(counts.where(F.col("count") >= min_count), rare, states, seed)
+        for _ in range(iterations):
+            model = _baum_welch_pass(blocks, model)
+        return replace(model, words=write_table(model.words.unionByName(rare, allowMissingColumns=True), folder))
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``score`` is the exact log10 probability of the whole ``text`` under the model, in which the unseen words of a
@@ -101,27 +128,32 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone, and scaling keeps texts of any length from underflowing. Repeated
     rows and rows without a ``doc_id`` are scored like any other, and no documents give no rows.
     """
-    rows = _score_symbols(docs.select(F.col("doc_id").cast("long"), text_or_empty()), model)
-    listed = Observation()
-    rows = rows.observe(listed, F.sum(F.size("rare_words")).alias("words"))
-    # The numbers are stable because they are read back from storage.
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-
-    # A word that is rare in training may be in every text to be scored.
-    rare = rows.select("row", F.inline("rare_words"))
-    rare = HotKeys.among(rare, "word", listed.get["words"] or 0).join(rare, model.rare_counts, "word", "row")
-    gain = F.col("uses") * F.log10(1 + F.col("count") / SMOOTHING)
-    seen = rare.groupBy("row").agg(F.sum("uses").alias("n_seen"), F.sum(gain).alias("gain"))
-    return (
-        rows.drop("rare_words")
-        .join(seen, "row", "left")
-        .fillna(0, ["n_seen", "gain"])
-        .selectExpr(
-            *("doc_id", "n_tokens", "n_frequent + n_seen AS n_known"),
-            f"{model.lexicon.tokens.sum()}L AS train_tokens",
-            *("base_score + gain AS base_score", "score + gain AS score"),
-        )
-    )
+    states = model.states
+
+    def score(doc_ids: pa.ChunkedArray, texts: Words) -> pa.Table:
+        hmm, symbols = states.restricted_to(texts.vocabulary)
+        smoothed = texts.vocabulary["count"] + SMOOTHING
+        class_sizes = states.class_tokens + SMOOTHING * (states.class_types + 1)
+        shares = np.where(symbols < CLASSES, smoothed / class_sizes.take(symbols, mode="clip"), 1)
+        columns = {
+            "doc_id": doc_ids,
+            "n_tokens": texts.lengths,
+            "n_known": texts.totals(texts.vocabulary["count"] > 0),
+            "train_tokens": np.full(len(doc_ids), states.n_tokens),
+            "base_score": texts.totals(np.log10(smoothed / (states.n_tokens + SMOOTHING * (states.n_types + 1)))),
+            "score": hmm.log10_likelihoods(symbols[texts.ids], texts.offsets) + texts.totals(np.log10(shares)),
+        }
+        return pa.table(columns)
+
+    blocks = WordBlocks.of(docs.select(F.col("doc_id").cast("long"), text_or_empty()), _tokens, block_bytes)
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.map_with(model.words, states.look_up, states.record, score, schema)
+
+
+def ending_classes(words: pa.Array) -> np.ndarray:
+    """The class that each word falls into if it is rare."""
+    endings = pc.utf8_slice_codeunits(words, -_ENDING_LENGTH).cast(pa.binary()).dictionary_encode()
+    return np.fromiter(map(zlib.crc32, as_numpy(endings.dictionary)), np.int64)[endings.indices.to_numpy()] % CLASSES
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -130,88 +162,59 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(with_end, np.insert(ids, offsets[1:], len(vocabulary)), offsets + np.arange(len(offsets)))
 
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
-            tokens = _tokens(chunk["text"])
-            yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.ids)})
+def _initial_model(frequent: DataFrame, rare: DataFrame, n_states: int, seed: int) -> LanguageModel:
+    """A model whose states each emit a random distortion of the overall distribution of tokens."""
+    ending_class = F.crc32(F.right("word", F.lit(_ENDING_LENGTH)).cast("binary")) % CLASSES
+    tokens, types = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+    for number, n_tokens, n_types in rare.groupBy(ending_class).agg(F.sum("count"), F.count("*")).collect():
+        tokens[number], types[number] = n_tokens, n_types
+    class_expected = tokens[:, None] * np.random.RandomState(seed).exponential(1 / n_states, (CLASSES, n_states))
+
+    shares = (-F.log1p(-uniform("word", F.lit(state), F.lit(seed))) / n_states for state in range(n_states))
+    expected = F.array(*(F.col("count") * share for share in shares)).cast("array<float>")
+    # The symbols are stable because they are read back from storage.
+    symbol = CLASSES + F.monotonically_increasing_id()
+    words = materialize(frequent.withColumns({"symbol": symbol, "expected": expected}))
+    n_tokens, n_types = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+    states = States(
+        start=np.full(n_states, 1 / n_states),
+        transition=_INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states,
+        class_tokens=tokens,
+        class_types=types,
+        class_expected=class_expected,
+        totals=_totals(class_expected, words),
+        n_tokens=n_tokens + int(tokens.sum()),
+        n_types=n_types + int(types.sum()),
+    )
+    return LanguageModel(states, words)
 
-    return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
+def _baum_welch_pass(blocks: WordBlocks, model: LanguageModel) -> LanguageModel:
+    """Re-estimate a model from the expected counts of all blocks. Only those of ``States`` are collected."""
+    states, n_shards = model.states, blocks.n_shards
+    # The counts of the start and of each state's transitions have the keys below those of the symbols.
+    fixed_keys = np.arange(-1 - len(states.start), CLASSES)
 
-def _least_frequent_count(counts: DataFrame, max_words: int, min_count: int) -> int:
-    """The count from which on there are at most ``max_words`` tokens of at most ``_FREQUENT_BYTES`` together."""
-    # Sixteen levels for each doubling of a 64-bit count make at most 1024 rows.
-    levels = counts.groupBy(F.floor(16 * F.log2("count"))).agg(
-        F.max("count").alias("top"), F.count("*").alias("words"), F.sum(F.octet_length("word")).alias("size")
-    )
-    words = size = 0
-    for level in sorted(levels.collect(), reverse=True):
-        words, size = words + level["words"], size + level["size"]
-        if words > max_words or size > _FREQUENT_BYTES:
-            return max(level["top"] + 1, min_count)
-    return min_count
-
-
-def _lexicon(frequent: DataFrame, rare: DataFrame) -> Lexicon:
-    ending_class = F.crc32(F.right("word", F.lit(_ENDING_LENGTH)).cast("binary")) % _CLASSES
-    tokens, types = np.zeros(_CLASSES, np.int64), np.zeros(_CLASSES, np.int64)
-    for symbol, n_tokens, n_types in rare.groupBy(ending_class).agg(F.sum("count"), F.count("*")).collect():
-        tokens[symbol], types[symbol] = n_tokens, n_types
-    listed = frequent.toArrow().sort_by("word")
-    return Lexicon(
-        listed["word"].cast(pa.string()).combine_chunks(),
-        np.append(tokens, listed["count"].to_numpy()),
-        np.append(types, np.ones(len(listed), np.int64)),
-    )
+    def count(_: pa.ChunkedArray, texts: Words) -> pa.Table:
+        (hmm, symbols), keys = states.restricted_to(texts.vocabulary), texts.vocabulary["symbol"]
+        counts = hmm.expected_counts(symbols[texts.ids], texts.offsets)
+        return summands(np.append(fixed_keys, keys[keys >= CLASSES]), counts, n_shards)
+
+    sums = blocks.sum_by_key(blocks.map_with(model.words, states.look_up, states.record, count, SUMMANDS))
+    sums = materialize(sums.toDF("symbol", "expected"))
+    words = materialize(model.words.drop("expected").join(sums, "symbol"))
+
+    fixed = np.zeros((len(fixed_keys), len(states.start)))
+    for key, expected in sums.where(F.col("symbol") < CLASSES).collect():
+        fixed[key - fixed_keys[0]] = expected
+    moves, class_expected = fixed[:-CLASSES] + SMOOTHING, fixed[-CLASSES:]
+    moves /= moves.sum(axis=1, keepdims=True)
+    totals = _totals(class_expected, words)
+    states = replace(states, start=moves[0], transition=moves[1:], class_expected=class_expected, totals=totals)
+    return LanguageModel(states, words)
 
 
-def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each text as packed ``symbols``, which are a third of its size and need no splitting in later passes."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(lexicon))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
-            tokens = _tokens(chunk["text"])
-            symbols = Lexicon(*shared.value).symbols(tokens.vocabulary)[tokens.ids]
-            yield pa.record_batch({"symbols": [part.tobytes() for part in np.split(symbols, tokens.offsets[1:-1])]})
-
-    return texts.mapInArrow(encode, "symbols binary")
-
-
-def _score_symbols(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Both scores as if no rare word had been seen in training, and the ``rare_words`` to correct them by."""
-    shared = rows.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.hmm)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, hmm = Lexicon(*shared.value[0]), HiddenMarkovModel(*shared.value[1])
-        is_frequent = np.arange(len(lexicon.tokens)) >= _CLASSES
-        smoothed_total = lexicon.tokens.sum() + SMOOTHING * (lexicon.types.sum() + 1)
-        base = np.log10((lexicon.tokens * is_frequent + SMOOTHING) / smoothed_total)
-        within_class = ~is_frequent * np.log10(SMOOTHING / (lexicon.tokens + SMOOTHING * (lexicon.types + 1)))
-        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
-            tokens = _tokens(chunk["text"])
-            symbols = lexicon.symbols(tokens.vocabulary)[tokens.ids]
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": tokens.lengths,
-                    "n_frequent": run_sums(symbols >= _CLASSES, tokens.offsets),
-                    "base_score": run_sums(base[symbols], tokens.offsets),
-                    "score": hmm.log10_likelihoods(symbols, tokens.offsets)
-                    + run_sums(within_class[symbols], tokens.offsets),
-                    "rare_words": _word_uses(tokens, np.flatnonzero(symbols < _CLASSES)),
-                }
-            )
-
-    scores = "doc_id long, n_tokens long, n_frequent long, base_score double, score double"
-    return rows.mapInArrow(score, f"{scores}, rare_words array<struct<word: string, uses: long>>")
-
-
-def _word_uses(tokens: Words, places: np.ndarray) -> pa.ListArray:
-    """For each text, the distinct tokens at the given ``places`` and how often each stands there."""
-    size, offsets = len(tokens.vocabulary), np.searchsorted(places, tokens.offsets)
-    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    entries, uses = np.unique(owners * size + tokens.ids[places], return_counts=True)
-    values = pa.StructArray.from_arrays([tokens.vocabulary.take(entries % size), uses], ["word", "uses"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(entries // size, minlength=len(offsets) - 1)), values)
+def _totals(class_expected: np.ndarray, words: DataFrame) -> np.ndarray:
+    sums = (F.zeroifnull(F.sum(F.col("expected")[state] + SMOOTHING)) for state in range(class_expected.shape[1]))
+    return np.array(words.agg(*sums).first()) + (class_expected + SMOOTHING).sum(axis=0)

@@ -79,7 +79,7 @@ def as_numpy(values: pa.Array) -> np.ndarray:
 class Words(NamedTuple):
     """Text ``i`` consists of ``ids[offsets[i]:offsets[i + 1]]``, which are positions in ``vocabulary``."""
 
-    vocabulary: pa.Array
+    vocabulary: pa.Array | np.ndarray
     ids: np.ndarray
     offsets: np.ndarray
 

@@ -10,14 +10,14 @@ import pyarrow as pa
 import pytest
 
 from gridmill.llm import queries, sql
-from gridmill.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step
-from gridmill.llm.language_model import END, score_documents, train_language_model
+from gridmill.llm.hmm import HiddenMarkovModel
+from gridmill.llm.language_model import CLASSES, END, score_documents, train_language_model
 from gridmill.llm.words import offsets_of
 from tests.compare import rows_of
 from tests.llm.inputs import ODD_TEXTS, arrow_table, frame, lower_words, prose, run_sql
 
 SEQUENCES = [[0, 1, 3], [2], [], [3, 3, 0, 1, 2], [1, 0, 0]]
-FLAT = np.array(sum(SEQUENCES, []), SYMBOL), offsets_of(list(map(len, SEQUENCES)))
+FLAT = np.array(sum(SEQUENCES, [])), offsets_of(list(map(len, SEQUENCES)))
 
 
 @pytest.fixture
@@ -51,7 +51,7 @@ def test_long_unlikely_sequences_agree_with_recursions_on_logarithms(switch):
     transition = np.array([[1 - switch, switch], [switch, 1 - switch]])
     model = HiddenMarkovModel(np.array([0.3, 0.7]), transition, np.array([[0.5, 1e-80], [1e-80, 0.9], [0.5, 0.1]]))
     offsets = offsets_of([700, 0, 1, 100, 101, 700])
-    symbols = np.random.default_rng(1).integers(3, size=offsets[-1]).astype(SYMBOL)
+    symbols = np.random.default_rng(1).integers(3, size=offsets[-1])
 
     start, step, emission = map(np.log, model)
     likelihoods, emitted = np.zeros(6), np.zeros((3, 2))
@@ -69,16 +69,38 @@ def test_long_unlikely_sequences_agree_with_recursions_on_logarithms(switch):
     assert np.allclose(counts[3:], emitted) and np.allclose([counts[0].sum(), counts[1:3].sum()], [5, len(symbols) - 5])
 
 
-def test_a_step_sums_the_counts_of_all_partitions(spark, hmm):
-    packed = [(np.array(symbols, SYMBOL).tobytes(),) for symbols in SEQUENCES * 40]
-    sequences = spark.createDataFrame(packed, "symbols binary")
+def in_one_piece(model):
+    """A model with all its emissions in memory, and the symbol of any token in it."""
+    states, words = model.states, sorted(rows_of(model.words.dropna().select("word", "expected")))
+    own = {word: CLASSES + number for number, (word, _) in enumerate(words)}
+    emitted = np.vstack([states.class_expected, [expected for _, expected in words]]) + 0.1
 
-    stepped = baum_welch_step(sequences.repartition(7), hmm)
+    def symbol(token):
+        return own.get(token) or zlib.crc32(token[-3:].encode()) % CLASSES
 
-    emitted = 40 * hmm.expected_counts(*FLAT)[4:] + 0.1
-    assert np.allclose(stepped.emission, emitted / emitted.sum(axis=0))
-    assert np.allclose(stepped.transition.sum(axis=1), 1)
-    assert stepped.log10_likelihoods(*FLAT).sum() > hmm.log10_likelihoods(*FLAT).sum()
+    return HiddenMarkovModel(states.start, states.transition, emitted / emitted.sum(axis=0)), symbol
+
+
+def test_a_pass_over_many_blocks_equals_one_in_memory_and_gives_each_of_many_words_its_emissions(spark):
+    rng = random.Random(6)
+    words = [*(f"w{number}" for number in range(70_000) for _ in range(2)), *prose(rng, 20_000).split()]
+    rng.shuffle(words)
+    texts = [words[start : start + 200] for start in range(0, len(words), 200)]
+    docs = frame(spark, "documents", enumerate(map(" ".join, texts)))
+
+    (before, symbol), (after, _) = (
+        in_one_piece(train_language_model(docs, states=3, iterations=passes, min_count=2, block_bytes=150_000))
+        for passes in (0, 1)
+    )
+
+    symbols = np.array([symbol(token) for text in texts for token in (*text, END)])
+    flat = symbols, offsets_of([len(text) + 1 for text in texts])
+    start, transition, emitted = np.split(before.expected_counts(*flat) + 0.1, [1, 4])
+    assert len(emitted) > CLASSES + 70_000
+    assert np.allclose(after.emission, emitted / emitted.sum(axis=0), rtol=1e-5, atol=0)
+    assert np.allclose(after.transition, transition / transition.sum(axis=1, keepdims=True))
+    assert np.allclose(after.start, start / start.sum())
+    assert after.log10_likelihoods(*flat).sum() > before.log10_likelihoods(*flat).sum()
 
 
 def test_scores_are_exact_for_frequent_rare_and_unseen_words(spark, without_broadcasts):
@@ -86,20 +108,21 @@ def test_scores_are_exact_for_frequent_rare_and_unseen_words(spark, without_broa
     training = [*(prose(rng, 80).title() for _ in range(60)), *ODD_TEXTS]
     docs = [*enumerate([*training[50:], prose(rng, 20_000), "Never SEEN seen"]), (0, training[50]), (None, "ba de")]
 
-    model = train_language_model(frame(spark, "documents", enumerate(training)), states=3, iterations=2, max_words=25)
-    found = rows_of(score_documents(frame(spark, "documents", docs), model))
+    model = train_language_model(frame(spark, "documents", enumerate(training)), states=3, iterations=2)
+    found = rows_of(score_documents(frame(spark, "documents", docs), model, block_bytes=30_000))
 
-    lexicon, hmm = model.lexicon, model.hmm
-    counts = Counter(token for text in training for token in [*lower_words(text), END])
-    assert 0 < len(lexicon.frequent) <= 25 and len(found) == len(docs)
+    hmm, symbol = in_one_piece(model)
+    counts, class_sizes = Counter(token for text in training for token in [*lower_words(text), END]), Counter()
+    for token, count in counts.items():
+        class_sizes[symbol(token)] += count + 0.1
+    assert len(hmm.emission) - CLASSES == sum(count >= 4 for count in counts.values()) and len(found) == len(docs)
     for doc_id, *scores in found:
         tokens = [*lower_words(dict(docs)[doc_id]), END]
-        seen, symbols = np.array([counts[token] for token in tokens]), lexicon.symbols(pa.array(tokens))
-        shares = (seen + 0.1) / (lexicon.tokens[symbols] + 0.1 * (lexicon.types[symbols] + 1))
-        score, belief = np.log10(shares[~np.isin(tokens, lexicon.frequent.to_pylist())]).sum(), hmm.start
-        for symbol in symbols:
-            joint = belief * hmm.emission[symbol]
-            score, belief = score + np.log10(joint.sum()), joint / joint.sum() @ hmm.transition
+        seen, score, belief = np.array([counts[token] for token in tokens]), 0, hmm.start
+        for token, count in zip(tokens, seen):
+            joint = belief * hmm.emission[symbol(token)]
+            share = (count + 0.1) / (class_sizes[symbol(token)] + 0.1) if count < 4 else 1
+            score, belief = score + np.log10(joint.sum() * share), joint / joint.sum() @ hmm.transition
         base = np.log10((seen + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))).sum()
         assert scores == pytest.approx([len(tokens), np.count_nonzero(seen), counts.total(), base, score], rel=1e-9)
 
