@@ -8,7 +8,6 @@ docstring of each stage's operator says, and further columns pass unchanged thro
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.llm import minhash, mixing, quality
-from gridmill.llm.ordering import in_stored_order
 from gridmill.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_table
 from gridmill.workspace import materialize
 
@@ -30,7 +29,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, with their token ids, in sequences of 4096 tokens that keep the order of the mix."""
-    return packed_pieces(in_stored_order(docs, "doc_id", "text"), order="position")
+    return packed_pieces(docs, order=None)
 
 
 STAGES = [

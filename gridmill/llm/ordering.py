@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.llm.skew import group_facts, join_groups
 from gridmill.workspace import materialize
 
 MAX_SHARDS = 50_000
@@ -46,7 +45,8 @@ def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
     """Some ``columns`` and each row's ``position``, from 0, in the order in which the table was written.
 
     A scan mixes up the files of a sorted table, so the order is taken from their names and the rows' places in
-    them. A table that is not read from Parquet is stored first.
+    them. The rows are not shuffled. Two numbers per file are broadcast, which is less than the listing of the
+    files that the driver holds anyway. A table that is not read from Parquet is stored first.
     """
     try:
         origin = table.metadataColumn("_metadata")
@@ -54,9 +54,11 @@ def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
     except AnalysisException:
         rows = materialize(table.select(*columns))
         rows = rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS place")
-    first = F.sum("group_size").over(Window.orderBy(F.length("file"), "file")) - F.col("group_size")
-    files = group_facts(rows, "file").withColumn("first", first)
-    return join_groups(rows, files, "file", "place").select(*columns, F.expr("first + place AS position"))
+    first = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    digest = F.unhex(F.md5("file"))
+    files = rows.groupBy("file").count().select(digest.alias("file_digest"), first.alias("first"))
+    placed = rows.join(F.broadcast(files), digest == F.col("file_digest"))
+    return placed.select(*columns, F.expr("first + place AS position"))
 
 
 def shard_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:

@@ -4,8 +4,8 @@ The tokens of consecutive documents form one stream. A sequence may end after a
 after a sentence or line for a penalty, and inside a very long sentence for a greater one. The cuts that
 minimise padding plus penalties are found in linear time with a monotone queue.
 
-Documents are range-sorted into shards, and a task packs its shard in runs of a few megabytes of text.
-The cuts are optimal within a run, and closing a run costs less than one sequence of padding.
+Documents are range-sorted into shards, unless they are stored in order already, and a task packs them in runs
+of a few megabytes of text. The cuts are optimal within a run, and closing one costs less than a sequence of padding.
 """
 
 import re
@@ -13,6 +13,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridmill.llm.ordering import range_sort, shard_bounds
+from gridmill.llm.ordering import in_stored_order, range_sort, shard_bounds
 from gridmill.llm.words import (
     CHUNK_BYTES,
     SENTENCE_END,
@@ -41,6 +42,8 @@ from gridmill.workspace import materialize
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 _WORDS_PER_CALL = 512
+_SEQUENCES_PER_SHARD = 1 << 32
+_SEQUENCES_PER_ROW = 1 << 24
 _PROBE = " It's  one\tline,\r\nand\x0b2\x0cmore.\n\n"
 _BREAK = re.compile(rf"{SENTENCE_END.removesuffix('$')}(?= )|\n+")
 
@@ -63,7 +66,7 @@ def pack_documents(
     end_id: int,
     *,
     length: int = 4096,
-    order: Column | str = "doc_id",
+    order: Column | str | None = "doc_id",
     costs: CutCosts = CutCosts(),
     run_bytes: int = 2 * CHUNK_BYTES,
 ) -> DataFrame:
@@ -72,7 +75,8 @@ def pack_documents(
     A document is its token ids followed by ``end_id``. The result has one row per piece of a document in a
     sequence: ``doc_id``, ``start`` in the document, ``length``, the ``ids`` as little-endian unsigned 32-bit
     integers, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Sequence ids rise with the order
-    but have gaps. The result depends only on the rows and the arguments.
+    but have gaps. The result depends only on the rows and the arguments. Without an ``order``, a Parquet table is
+    packed as it was written, with no shuffle; then the ends of its files and splits also end runs.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library, and is read on the machine that submits the job. A
     tokenizer that drops white space is several times faster, since each distinct word needs encoding only once.
@@ -85,19 +89,30 @@ def pack_documents(
         raise ValueError("length must be at least 1")
     encoder = per_worker(docs.sparkSession, _encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    key = (F.col(order) if isinstance(order, str) else order).cast("long")
-    rows = docs.select(key.alias("key"), F.col("doc_id").cast("long"), text_or_empty())
-    bounds = shard_bounds(materialize(rows.select("key", (F.octet_length("text") + 1).alias("size"))), 2 * run_bytes)
-
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = 0
+    def pack(batches: Iterator[pa.RecordBatch], origin: str, spacing: int) -> Iterator[pa.RecordBatch]:
+        """Pack consecutive rows into sequences numbered from ``spacing`` times the first row's ``origin``."""
+        sequence_id = None
         for run in chunks(batches, "text", run_bytes):
+            sequence_id = run[origin][0].as_py() * spacing if sequence_id is None else sequence_id
             tokens, doc_offsets, sentence_ends = _with_end_markers(encoder()(run["text"]), end_id)
             places, penalties = cut_places(doc_offsets, sentence_ends, length, costs)
             cuts = np.array(best_cuts(places.tolist(), penalties.tolist(), length))
-            yield _pieces(run["doc_id"], tokens, doc_offsets, cuts, (run["shard"][0].as_py() << 32) + sequences)
-            sequences += len(cuts) - 1
+            yield _pieces(run["doc_id"], tokens, doc_offsets, cuts, sequence_id)
+            sequence_id += len(cuts) - 1
+            if sequence_id > (run[origin][-1].as_py() + 1) * spacing:
+                raise ValueError("too many sequences to number: use a greater length")
+
+    def pack_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            yield from pack(stretch, "position", _SEQUENCES_PER_ROW)
 
+    columns = F.col("doc_id").cast("long"), text_or_empty()
+    if order is None:
+        return in_stored_order(docs, "doc_id", "text").select("position", *columns).mapInArrow(pack_stored, PIECES)
+
+    rows = docs.select((F.col(order) if isinstance(order, str) else order).cast("long").alias("key"), *columns)
+    bounds = shard_bounds(materialize(rows.select("key", (F.octet_length("text") + 1).alias("size"))), 2 * run_bytes)
+    pack_shard = partial(pack, origin="shard", spacing=_SEQUENCES_PER_SHARD)
     return range_sort(rows, bounds, "key", "doc_id", "text").mapInArrow(pack_shard, PIECES)
 
 
@@ -151,6 +166,20 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> l
     return [places[index] for index in reversed(chosen)]
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The rows of a partition, parted wherever a ``position`` does not follow the one before."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        n_rows = 0
+        for batch in batches:
+            lead = batch["position"].to_numpy() - np.arange(n_rows, n_rows + len(batch))
+            n_rows += len(batch)
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(lead)) + 1), len(batch)]):
+                yield lead[start], batch[start:stop]
+
+    return ((part for _, part in same) for _, same in groupby(numbered(), lambda item: item[0]))
+
+
 class _Stream(NamedTuple):
     """The ids of some texts end to end, the offsets of the texts, and where their sentences and lines end."""
 

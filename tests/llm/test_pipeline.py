@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from gridmill.llm.mixing import mix_sources
 from gridmill.workspace import materialize
@@ -38,6 +40,32 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(piece[2] for piece in outputs[3]) == sum(piece[4] for piece in first_pieces)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name):
+    rng = random.Random(11)
+    sound = [(10, prose(rng, 20_000), "a"), (11, prose(rng, 60), None), (None, prose(rng, 60), "a")]
+    odd = [(i, text, ["a", None][i % 2]) for i, text in enumerate(ODD_TEXTS)]
+    rows = [*sound, *odd, sound[1], *odd[:4]]
+    docs = frame(spark, "documents", rows)
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_tables(tmp_path, labels=[]))
+
+    found = rows_of(result)
+    assert name == "packing" or result.columns == docs.columns
+    if name == "quality_rules":
+        assert Counter(row[:3] for row in found) == Counter([*sound, sound[1]])
+    elif name == "minhash_near_dedup":
+        assert Counter(row[:3] for row in found) == Counter([*sound[:2], *odd])
+    elif name == "mix_sources":
+        given = Counter(source for doc_id, text, source in rows if doc_id is not None for _ in words_of(text))
+        taken = Counter(source for _, text, source, *_ in found for _ in words_of(text))
+        assert taken == {None: 3 * given[None], "a": given["a"] - 2 * given[None]}
+    else:
+        assert Counter(piece[0] for piece in found if piece[1] == 0) == Counter(row[0] for row in rows)
+        assert sum(piece[2] for piece in found) == sum(piece[4] for piece in found if piece[1] == 0)
+        assert len({piece[5:7] for piece in found}) == len(found)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[]))
     assert packed.isEmpty() and "ids" in packed.columns
