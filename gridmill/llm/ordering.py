@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmill.workspace import materialize
 
+AMPLE_SHARDS = 256
 MAX_SHARDS = 50_000
 _SAMPLES_PER_SHARD = 32
 _LOWEST_KEY = -(2**63)
@@ -61,16 +62,16 @@ def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
     return placed.select(*columns, F.expr("first + place AS position"))
 
 
-def shard_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+def shard_bounds(sizes: DataFrame, shard_bytes: int, grow_to: int | None = None) -> np.ndarray:
     """For rows of an integer key and a size, the keys that end shards of about ``shard_bytes``, the last excepted.
 
-    Shards grow beyond that size rather than exceed ``MAX_SHARDS``, which also bounds the sample of keys that
-    is collected. Keys are sampled by their hash, so unlike those of ``repartitionByRange`` the bounds depend
-    on nothing but the rows.
+    Once there are ``AMPLE_SHARDS``, they grow up to ``grow_to`` bytes before they become more. They grow beyond any
+    size rather than exceed ``MAX_SHARDS``, which also bounds the sample of keys that is collected. Keys are sampled
+    by their hash, so unlike those of ``repartitionByRange`` the bounds depend on nothing but the rows.
     """
     sizes = sizes.toDF("key", "size")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = min(-(-total // shard_bytes), MAX_SHARDS)
+    shards = min(-(-total // shard_bytes), max(-(-total // (grow_to or shard_bytes)), AMPLE_SHARDS), MAX_SHARDS)
     if shards <= 1:
         return np.empty(0, np.int64)
     chance = F.col("size") * (_SAMPLES_PER_SHARD * shards / total)

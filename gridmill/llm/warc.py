@@ -39,6 +39,8 @@ _NO_URL = "urn:gridmill:no-url"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HEADER_BYTES = 512
 _GZIP_FORMAT = 31
+# Pages shrink to a half or a quarter, so a shard of this many times a file's size fills a few files.
+_FULL_SHARD = 16
 
 
 def write_warc(
@@ -54,7 +56,8 @@ def write_warc(
 
     The payload is the html in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``, the least
     ``page_id`` is a response and the others are revisits of it. A file exceeds ``max_file_bytes`` only if a single
-    record does. ``location`` must not hold an archive yet.
+    record does. A task writes ``shard_bytes`` of a small input, and as much of a large one as fills a few files.
+    ``location`` must not hold an archive yet.
 
     Null html is empty. Characters that no URL may hold are percent-encoded, and a null URL is read back as null.
     Each repeated row is a record of its own, rows without a ``page_id`` are left out, and no pages give an empty
@@ -72,7 +75,8 @@ def write_warc(
 
     # What a page revisits travels as a row of its own, sorted just before the page, so payloads are shuffled once.
     notices = _revisit_notices(index.where(F.col("size") >= min_revisit_bytes))
-    bounds = shard_bounds(index.select("page_id", F.col("size") + _HEADER_BYTES), shard_bytes)
+    sizes = index.select("page_id", F.col("size") + _HEADER_BYTES)
+    bounds = shard_bounds(sizes, shard_bytes, grow_to=_FULL_SHARD * max_file_bytes)
     ordered = range_sort(rows.unionByName(notices, allowMissingColumns=True), bounds, "page_id", "url", "payload")
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -100,3 +100,9 @@ def test_shards_are_even_ordered_and_independent_of_partitioning(spark):
 def test_the_order_of_a_sorted_table_is_recovered(spark, store):
     rows = spark.range(900, 0, -1, numPartitions=12).withColumns({"_metadata": F.lit(1), "file": F.lit("extra")})
     assert_rows(in_stored_order(store(rows), "id"), [(900 - i, i) for i in range(900)])
+
+
+@pytest.mark.parametrize(("row_bytes", "n_shards"), [(1, 100), (10, 256), (100, 500)])
+def test_shards_grow_once_there_are_ample_and_multiply_again_once_they_are_full(spark, row_bytes, n_shards):
+    sizes = spark.range(100_000).selectExpr("id", str(row_bytes))
+    assert len(shard_bounds(sizes, 1000, grow_to=20_000)) + 1 == n_shards
