@@ -1,6 +1,8 @@
 """Text statistics against SQL, and learnt rules against planted rules and held-out labels."""
 
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -17,6 +19,54 @@ def counting(count, prefix="w"):
     return " ".join(f"{prefix}{i}" for i in range(count))
 
 
+def exhaustive_rules(rows):
+    """Sequential covering over ``(statistics, wanted)`` that tries every threshold and every pruning, row by row."""
+
+    def covered(tests, among):
+        return [row for row in among if all(test.holds(row[0]) for test in tests)]
+
+    def hits(among):
+        return sum(wanted for _, wanted in among)
+
+    def smoothed_precision(among):
+        return (hits(among) + 1) / (len(among) + 2)
+
+    def gain(test, among):
+        left = covered([test], among)
+        return round(hits(left) and hits(left) * math.log2(hits(left) / len(left) / (hits(among) / len(among))), 9)
+
+    def options(among):
+        for name in among[0][0]:
+            values = sorted({statistics[name] for statistics, _ in among})
+            for above in (True, False):
+                gaps = list(pairwise(values[::-1] if above else values))
+                a, b = max(gaps, key=lambda gap: gain(Threshold(name, above, sum(gap) / 2), among))
+                test = Threshold(name, above, (a + b) / 2)
+                yield gain(test, among), abs(a - b) / (values[-1] - values[0]), test
+
+    while True:
+        pruning = [row for kind in (True, False) for row in [row for row in rows if row[1] == kind][2::3]]
+        growing, tests = [row for row in rows if row not in pruning], []
+        while 0 < hits(growing) < len(growing) and (best := max(options(growing)))[0] > 0:
+            tests, growing = [*tests, best[2]], covered(best[2:], growing)
+        beginnings = [tests[:count] for count in range(1, len(tests) + 1)]
+        rule = max(beginnings, key=lambda own: smoothed_precision(covered(own, pruning)), default=None)
+        parts = [covered(rule, rows), covered(rule, pruning)] if rule else [[]]
+        if hits(parts[0]) < 3 or not all(part and hits(part) >= 0.8 * len(part) for part in parts):
+            return
+        yield Rule(tuple({test[:2]: test for test in rule}.values()))
+        rows = [row for row in rows if row not in parts[0]]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_growing_and_pruning_equal_an_exhaustive_search(seed):
+    rng = np.random.default_rng(seed)
+    columns = {"a": rng.random(150), "b": rng.random(150).round(2), "c": rng.random(150)}
+    wanted = ((columns["a"] > 0.5) & (columns["b"] < 0.5) | (columns["c"] > 0.85)) ^ (rng.random(150) < 0.04)
+    rows = [({name: values[i] for name, values in columns.items()}, bool(wanted[i])) for i in range(150)]
+    assert learn_rules(columns, wanted) == list(exhaustive_rules(rows)) != []
+
+
 def test_planted_rules_are_recovered_from_noisy_labels():
     rng = np.random.default_rng(0)
     seen, unseen = ({name: rng.random(3000) for name in ("a", "b", "c", "noise")} for _ in range(2))
