@@ -201,8 +201,8 @@ def _baum_welch_pass(blocks: WordBlocks, model: LanguageModel) -> LanguageModel:
         counts = hmm.expected_counts(symbols[texts.ids], texts.offsets)
         return summands(np.append(fixed_keys, keys[keys >= CLASSES]), counts, n_shards)
 
-    sums = blocks.sum_by_key(blocks.map_with(model.words, states.look_up, states.record, count, SUMMANDS))
-    sums = materialize(sums.toDF("symbol", "expected"))
+    partial_counts = blocks.map_with(model.words, states.look_up, states.record, count, SUMMANDS)
+    sums = materialize(blocks.sum_by_key(partial_counts, len(states.start)).toDF("symbol", "expected"))
     words = materialize(model.words.drop("expected").join(sums, "symbol"))
 
     fixed = np.zeros((len(fixed_keys), len(states.start)))

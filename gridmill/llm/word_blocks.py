@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,21 +87,20 @@ class WordBlocks:
             return asked.drop_columns("words").append_column("records", records)
 
         def apply(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            records, ids = _unpacked(answers.sort_by("shard")["records"], record), _unpacked(texts["ids"], _ID)
-            lengths = pc.binary_length(texts["ids"]).to_numpy() // _ID.itemsize
-            return work(texts["doc_id"], Words(records, ids, offsets_of(lengths)))
+            records, _ = _unpacked(answers.sort_by("shard")["records"], record)
+            return work(texts["doc_id"], Words(records, *_unpacked(texts["ids"], _ID)))
 
         sharded = table.withColumn("shard", (F.crc32(F.col("word").cast("binary")) % self.n_shards).cast("int"))
         asked, known = (self._by_shard(rows) for rows in (self.words.drop("uses"), sharded))
         answers = asked.cogroup(known).applyInArrow(answer, "origin int, block int, shard int, records binary")
         return self._by_block(self.texts).cogroup(self._by_block(answers)).applyInArrow(apply, schema)
 
-    def sum_by_key(self, messages: DataFrame) -> DataFrame:
-        """For each ``key`` in the messages of ``summands``, the ``sums`` of its rows."""
+    def sum_by_key(self, messages: DataFrame, width: int) -> DataFrame:
+        """For each ``key`` in the messages of ``summands``, the ``sums`` of its rows of ``width`` numbers."""
 
         def add(received: pa.Table) -> pa.Table:
-            keys = pa.array(_unpacked(received["keys"], _KEY)).dictionary_encode()
-            values = _unpacked(received["values"], _VALUE).reshape(len(keys), -1)
+            keys = pa.array(_unpacked(received["keys"], _KEY)[0]).dictionary_encode()
+            values, _ = _unpacked(received["values"], np.dtype((_VALUE, (width,))))
             sums = np.column_stack([np.bincount(keys.indices, column) for column in values.T]).astype(_VALUE)
             lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
             return pa.table({"key": keys.dictionary, "sums": lists})
@@ -154,10 +154,18 @@ def _dealt(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes of each run of rows."""
-    buffers = [None, pa.py_buffer(offsets * values.strides[0]), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
-
-
-def _unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    """Each run of rows as its length and its compressed bytes, with like bytes of all rows side by side."""
+    rows, codec = values.reshape(len(values), -1).view(np.uint8), pa.Codec("zstd", 1)
+    runs = (rows[start:stop] for start, stop in pairwise(offsets.tolist()))
+    return pa.array([len(run).to_bytes(4) + codec.compress(run.T.tobytes(), asbytes=True) for run in runs], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, row: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of some ``_packed`` runs end to end, and the offsets of the runs."""
+    runs, codec = column.to_pylist(), pa.Codec("zstd")
+    offsets = offsets_of([int.from_bytes(run[:4]) for run in runs])
+    rows = np.empty((offsets[-1], row.itemsize), np.uint8)
+    for run, (start, stop) in zip(runs, pairwise(offsets.tolist())):
+        planes = codec.decompress(run[4:], (stop - start) * row.itemsize, asbytes=True)
+        rows[start:stop] = np.frombuffer(planes, np.uint8).reshape(row.itemsize, -1).T
+    return np.frombuffer(rows, row), offsets
