@@ -14,7 +14,7 @@ from gridmill.analysis.gaming import WIN_COLUMNS
 from gridmill.functions.arrays import bind, record, unpack
 from gridmill.functions.numbers import parse_amount
 from gridmill.functions.reuse import built_once
-from gridmill.operators.blocks import hash_salt, salted_join
+from gridmill.operators.blocks import hash_salt, page_block, salted_join
 from gridmill.operators.combining import label_positions
 from gridmill.schemas import LOGICAL_TABLE_KEY
 from gridmill.workspace import materialize
@@ -45,7 +45,40 @@ def locate_misread_amounts(tables: DataFrame) -> DataFrame:
     A column is checked where the total holds an amount, and a row if it has two of its three amounts. Any other
     cell counts as 0.
     """
-    blocks = materialize(_blocks(total_spans(tables)))
+    return _findings(total_spans(tables)).drop("span", "alone")
+
+
+def correct_amounts(tables: DataFrame) -> DataFrame:
+    """Every ``amount`` of the stitched tables, with what ``locate_misread_amounts`` names put right.
+
+    Its ``standing`` is ``corrected`` for such a cell, even one that was blank, ``doubtful`` throughout a block that
+    no single cell mends, and else ``as_printed``. The printed text stays in ``cell``.
+    """
+    rows = materialize(total_spans(tables).select(*_SPAN, "logical_row", "page", "is_total", "labels", "cells"))
+    finding = F.struct("status", "logical_row", "col_idx", "corrected")
+    findings = materialize(_findings(rows).select(*_SPAN, "alone", finding.alias("finding")))
+    of_rows = findings.where("alone IS NOT NULL").toDF(*_SPAN, "logical_row", "own_finding")
+    # One total may cover most of a ledger, so its rows are spread by page block.
+    judged = salted_join(rows, findings.where("alone IS NULL").drop("alone"), _SPAN, page_block(), "left")
+    cells = judged.join(of_rows, [*_SPAN, "logical_row"], "left").selectExpr(
+        *LOGICAL_TABLE_KEY, "logical_row", "labels", "ifnull(finding, own_finding) AS it", "posexplode(cells)"
+    )
+    is_named = F.expr("it.logical_row = logical_row AND it.col_idx = pos")
+    standing = F.when(is_named, "corrected").when(F.col("it.status") != "located", "doubtful").otherwise("as_printed")
+    return cells.select(
+        *LOGICAL_TABLE_KEY,
+        "logical_row",
+        F.col("pos").alias("col_idx"),
+        F.get("labels", "pos").alias("label"),
+        F.col("col").alias("cell"),
+        F.when(is_named, F.col("it.corrected")).otherwise(parse_amount(F.col("col"))).alias("amount"),
+        standing.alias("standing"),
+    ).where("amount IS NOT NULL")
+
+
+def _findings(rows: DataFrame) -> DataFrame:
+    """The rows of ``locate_misread_amounts`` with their ``span`` and, for a single row, its number as ``alone``."""
+    blocks = materialize(_blocks(rows))
     totals = blocks.where("has_total AND alone IS NULL")
     single_rows = blocks.where("alone IS NOT NULL")
     uncovered = salted_join(single_rows, totals.select(_SPAN), _SPAN, hash_salt("alone"), "anti")
@@ -55,7 +88,8 @@ def locate_misread_amounts(tables: DataFrame) -> DataFrame:
         "if(n_candidates = 1, candidates[0], NULL) AS it",
     )
     return located.selectExpr(
-        *LOGICAL_TABLE_KEY,
+        *_SPAN,
+        "alone",
         "last_row",
         "n_broken",
         "n_candidates",

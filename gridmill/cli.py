@@ -9,17 +9,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmill.layout.tables import STRATEGIES
 from gridmill.learning.role_sequences import load_role_model
 from gridmill.options import AXIS_STRATEGIES, HEADER_MODES, DetectionSettings, RepairOptions
 from gridmill.plans.export import ExportOptions, export_corpus
-from gridmill.plans.extraction import checked_ranges
+from gridmill.plans.extraction import DECODERS, checked_ranges
 from gridmill.plans.records import extract_clean_records, extract_raw_records
 from gridmill.plans.resume import ResumableExport
 from gridmill.plans.selected_pages import read_selected_pages
 from gridmill.queries import documents, exports, geometry, inputs, models, passes, records, reissues, reports
 from gridmill.session import build_session
-from gridmill.sources.backends import BACKENDS
 from gridmill.sources.documents import scan_documents
 from gridmill.sources.folder import FILES_PER_BATCH, read_folder
 from gridmill.sources.tables import stream_table
@@ -122,7 +120,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _repair_options(spark: SparkSession, arguments: argparse.Namespace) -> RepairOptions:
     model = load_role_model(spark, arguments.role_model) if arguments.role_model else None
-    return RepairOptions(header=arguments.header, role_model=model, **dict.fromkeys(arguments.skip, False))
+    skipped = dict.fromkeys(arguments.skip, False)
+    return RepairOptions(header=arguments.header, max_misread=arguments.max_misread, role_model=model, **skipped)
 
 
 def _decoding(arguments: argparse.Namespace) -> dict:
@@ -132,8 +131,8 @@ def _decoding(arguments: argparse.Namespace) -> dict:
 
 
 def _export_options(spark: SparkSession, arguments: argparse.Namespace) -> ExportOptions:
-    repair = _repair_options(spark, arguments)
-    return ExportOptions(**_decoding(arguments), repair=repair, merge_across_pages=arguments.merge_across_pages)
+    merging = {"merge_across_pages": arguments.merge_across_pages, "align_columns": arguments.align_columns}
+    return ExportOptions(**_decoding(arguments), repair=_repair_options(spark, arguments), **merging)
 
 
 def _inventory(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
@@ -144,12 +143,14 @@ def _parser() -> argparse.ArgumentParser:
     repair = argparse.ArgumentParser(add_help=False)
     repair.add_argument("--header", choices=HEADER_MODES, default=RepairOptions.header)
     repair.add_argument("--skip", nargs="+", choices=_REPAIR_SWITCHES, default=[], help="repair passes to leave out")
+    repair.add_argument("--max-misread", type=int, default=0, metavar="EDITS", help="mend titles and marker labels")
     repair.add_argument("--role-model", metavar="FOLDER", help="fold rows by what the query merge_rows_by_role saved")
 
     decoding = argparse.ArgumentParser(add_help=False)
-    decoding.add_argument("--decoder", choices=[*STRATEGIES, *BACKENDS], default=ExportOptions.decoder)
+    decoding.add_argument("--decoder", choices=DECODERS, default=ExportOptions.decoder)
     decoding.add_argument("--pages", help="pages to read, such as '1, 3-4'")
     decoding.add_argument("--merge-across-pages", action="store_true", help="one file per page-spanning table")
+    decoding.add_argument("--align-columns", action="store_true", help="the same, even if a page's columns shift")
     for field in fields(DetectionSettings):
         kind = {"type": float, "metavar": "POINTS"} if field.type is float else {"choices": AXIS_STRATEGIES}
         decoding.add_argument(f"--{field.name.replace('_', '-')}", **kind)

@@ -15,7 +15,7 @@ from gridmill.functions.text import clean_cell, filled
 from gridmill.layout.tables import placed_words, with_ruled_tables
 from gridmill.layout.words import cell_texts, ruled_grid
 from gridmill.options import DetectionSettings
-from gridmill.schemas import FRAGMENT_KEY, PAGE_KEY
+from gridmill.schemas import FRAGMENT_KEY
 
 PATH_SEPARATOR = " / "
 
@@ -27,8 +27,13 @@ def headed_tables(pages: DataFrame, settings: DetectionSettings = DetectionSetti
     it is the top row. The tables are shaped like repaired ones, with the joined paths as ``labels`` and the cleaned
     rows below the header as ``records``, so they can be stitched, combined and exported like those.
     """
+    return headed_tables_outer(pages, settings).where("table_no IS NOT NULL")
+
+
+def headed_tables_outer(pages: DataFrame, settings: DetectionSettings) -> DataFrame:
+    """Like ``headed_tables``, but a page without tables keeps one row, with a null ``table_no``."""
     found = F.inline_outer(_headed_tables(settings.text_tolerance))
-    return with_ruled_tables(pages, settings).select(*PAGE_KEY, "page_height", found).where("table_no IS NOT NULL")
+    return with_ruled_tables(pages, settings).select(*pages.drop("edges", "words").columns, found)
 
 
 def header_paths(tables: DataFrame) -> DataFrame:

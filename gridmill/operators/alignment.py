@@ -14,13 +14,15 @@ from gridmill.functions.geometry import PAGE_MARGIN
 from gridmill.functions.labels import is_positional, lower_labels
 from gridmill.functions.reuse import built_once
 from gridmill.functions.sequences import best_alignment
-from gridmill.operators.blocks import from_previous_page, running_totals
+from gridmill.functions.text import blank_to_null
+from gridmill.operators.blocks import from_previous_page, page_block, running_totals, salted_join
 from gridmill.operators.fragments import column_values, to_records
 from gridmill.operators.stitching import with_outline
-from gridmill.schemas import FRAGMENT_KEY, RECORD_KEY
+from gridmill.schemas import FRAGMENT_KEY, LOGICAL_TABLE_KEY, RECORD_KEY
 from gridmill.workspace import materialize
 
 HEAD_KEY = ["head_page", "head_table_no"]
+UNPLACED = "unplaced"
 
 # More than the cells of any fragment can overlap, so that one pair of equal labels outweighs all shapes.
 _LABEL_GAIN = 2**32
@@ -32,9 +34,10 @@ def align_fragments(tables: DataFrame, max_shift: int = 2, margin: float = PAGE_
     A fragment at the top of its page follows one at the bottom of the page before if both have columns, their widths
     differ by at most ``max_shift``, and it has no header or shares over half its labels with the other.
 
-    The result has the ``HEAD_KEY``, the head's ``labels``, the fragment's ``own_labels`` and ``records``, and for each
-    head column its position in the fragment, or null, as ``source_cols``. Pairs keep their order. They first have
-    as many equal printed labels as possible, then as many values of equal shape, and then lie furthest left.
+    The result has the chain's number as ``logical_table``, the ``HEAD_KEY``, the head's ``labels``, the fragment's
+    ``own_labels`` and ``records``, and for each head column its position in the fragment, or null, as ``source_cols``.
+    Pairs keep their order. They first have as many equal printed labels as possible, then as many values of equal
+    shape, and then lie furthest left.
     """
     outlined = with_outline(tables, margin).withColumn("profiles", F.when(F.col("near_bottom"), _profiles()))
     outlined = outlined.select(*FRAGMENT_KEY, "has_header", "labels", "records", "near_top", "near_bottom", "profiles")
@@ -48,7 +51,8 @@ def align_fragments(tables: DataFrame, max_shift: int = 2, margin: float = PAGE_
     chained = running_totals(
         linked.withColumn("starts", ~follows.eqNullSafe(True)), latest={"head": F.when(starts, itself)}, restart=starts
     )
-    return chained.select(*FRAGMENT_KEY, F.col("labels").alias("own_labels"), "records", unpack(_placement()))
+    own = F.col("run").cast("int").alias("logical_table"), F.col("labels").alias("own_labels"), "records"
+    return chained.select(*FRAGMENT_KEY, *own, unpack(_placement()))
 
 
 def stitch_shifted_columns(aligned: DataFrame) -> DataFrame:
@@ -63,6 +67,29 @@ def stitch_shifted_columns(aligned: DataFrame) -> DataFrame:
     )
 
 
+def aligned_tables(aligned: DataFrame) -> DataFrame:
+    """The fragments of ``align_fragments`` with their ``records`` in the head's columns, ready to be written.
+
+    No value is lost. If any of a chain has no place, the whole chain gets a last column ``UNPLACED``, which lists
+    such values as ``label: value``.
+    """
+
+    def unplaced(row: Column) -> Column:
+        noted = F.zip_with("own_labels", row, lambda label, cell: F.concat(label, F.lit(": "), blank_to_null(cell)))
+        return F.nullif(F.array_join(_unpaired(noted), "; "), F.lit(""))
+
+    def placed(row: Column) -> Column:
+        return F.array_append(F.transform("source_cols", lambda position: F.get(row, position)), unplaced(row))
+
+    moved = aligned.withColumn("records", F.transform("records", placed)).drop("own_labels", "source_cols")
+    moved = materialize(moved.selectExpr("*", "exists(records, row -> element_at(row, -1) IS NOT NULL) AS overflows"))
+    overflowing = moved.where("overflows").select(*LOGICAL_TABLE_KEY, "overflows").distinct()
+    chains = salted_join(moved.drop("overflows"), overflowing, LOGICAL_TABLE_KEY, page_block(), "left")
+    labels = F.when(F.col("overflows"), F.array_append("labels", UNPLACED)).otherwise(F.col("labels"))
+    records = F.transform("records", lambda row: F.slice(row, 1, F.size("labels")))
+    return chains.withColumn("labels", labels).withColumn("records", records)
+
+
 def column_shifts(aligned: DataFrame) -> DataFrame:
     """The fragments of ``align_fragments`` that ``lost`` or ``gained`` labels, and how many values have no place."""
     return aligned.select(

@@ -1,5 +1,7 @@
 """The full repair: every pass in order, from a decoded grid to labelled records."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from gridmill.operators import splitting
 from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.duplicate_columns import drop_duplicate_columns, duplicate_columns
 from gridmill.operators.headers import promote_header
+from gridmill.operators.respelling import respell_grids
 from gridmill.operators.row_roles import merge_rows_by_role
 from gridmill.operators.wrapping import merge_wrapped_rows
 from gridmill.options import RepairOptions
@@ -23,6 +26,13 @@ def repair_tables(fragments: DataFrame, options: RepairOptions = RepairOptions()
     return promote_header(repair_grids(fragments, options), options.header)
 
 
+def repair_bodies(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
+    """Like ``repair_tables`` for grids whose decoder has moved the header out, into ``decoder_labels``."""
+    tables = repair_tables(fragments, replace(options, header="none", drop_duplicate_columns=False))
+    given = F.col("decoder_labels")
+    return tables.withColumns({"has_header": given.isNotNull(), "labels": F.coalesce(given, "labels")})
+
+
 def repair_each(fragments: DataFrame, header: Column, merge_wrapped: Column) -> DataFrame:
     """Like ``repair_tables``, with the header mode and the merging of rows chosen per fragment."""
     grids = repair_grids(fragments, RepairOptions(merge_wrapped_rows=False))
@@ -34,6 +44,8 @@ def repair_grids(fragments: DataFrame, options: RepairOptions = RepairOptions())
     grids = clean_cells(fragments)
     if options.merge_wrapped_rows and options.role_model:
         grids = merge_rows_by_role(grids, options.role_model)
+    if options.max_misread:
+        grids = respell_grids(grids, options.max_misread, options.markers)
     if options.split_titles_after_blank_run:
         grids = splitting.split_titles_after_blank_run(grids, options.min_blank_run)
     if options.split_embedded_titles:

@@ -27,6 +27,7 @@ class RepairOptions:
         drop_duplicate_columns: drop columns whose label repeats in the marker header.
         min_blank_run: how many blank first cells in a row make a run.
         max_wrapped_cells: the most values a row can hold and still be a continuation.
+        max_misread: by how many edits a glued title or a marker label may be misread and still be mended.
         markers: lower-case labels that together identify the marker header.
         role_model: learned roles by which wrapped rows are folded instead of by the fixed rule. They describe
             rows as decoded, so this happens before anything is split.
@@ -40,14 +41,15 @@ class RepairOptions:
     drop_duplicate_columns: bool = True
     min_blank_run: int = 2
     max_wrapped_cells: int = 2
+    max_misread: int = 0
     markers: tuple[str, ...] = GAMING_MARKERS
     role_model: "RoleModel | None" = None
 
     def __post_init__(self) -> None:
         if self.header not in HEADER_MODES:
             raise ValueError(f"header must be one of {HEADER_MODES}, not {self.header!r}")
-        if self.min_blank_run < 0 or self.max_wrapped_cells < 0:
-            raise ValueError("min_blank_run and max_wrapped_cells cannot be negative")
+        if min(self.min_blank_run, self.max_wrapped_cells, self.max_misread) < 0:
+            raise ValueError("min_blank_run, max_wrapped_cells and max_misread cannot be negative")
         if not self.markers:
             raise ValueError("markers needs at least one label")
         object.__setattr__(self, "markers", tuple(marker.lower() for marker in self.markers))

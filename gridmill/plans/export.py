@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from gridmill.filesystem import Folder
 from gridmill.functions.naming import run_stamp
 from gridmill.operators.fragments import as_fragments, is_fragment, rejection
-from gridmill.operators.repair import repair_tables
+from gridmill.operators.repair import repair_bodies, repair_tables
 from gridmill.operators.stitching import with_outline
 from gridmill.options import DetectionSettings, RepairOptions
-from gridmill.plans.extraction import Decoder, extraction_outcomes, is_finding
+from gridmill.plans.extraction import HEADER_PATHS, Decoder, extraction_outcomes, is_finding
 from gridmill.sinks import csv_files
 from gridmill.sinks.files import write_files
 from gridmill.sources.backends import Settings
@@ -25,6 +25,7 @@ class ExportOptions:
     """How documents are decoded (see ``extract_tables``) and repaired on their way to CSV.
 
     With ``merge_across_pages`` a table that runs over several pages gets one file instead of one per page.
+    ``align_columns`` does that too, and also for pages that lost or gained a column.
     """
 
     decoder: Decoder = "lines"
@@ -32,6 +33,7 @@ class ExportOptions:
     pages: str | None = None
     repair: RepairOptions = RepairOptions()
     merge_across_pages: bool = False
+    align_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -89,11 +91,18 @@ def write_document_csvs(files: DataFrame, folder: str, options: ExportOptions) -
     every output.
     """
     outcomes = extraction_outcomes(files, options.decoder, options.settings, options.pages)
-    tables = repair_tables(as_fragments(outcomes), options.repair)
-    rendered = materialize(csv_files.render_records(with_outline(tables) if options.merge_across_pages else tables))
+    repair = repair_bodies if options.decoder == HEADER_PATHS else repair_tables
+    tables = repair(as_fragments(outcomes), options.repair)
+    if options.align_columns:
+        tables = materialize(tables)
+        rendered = csv_files.render_records(tables)
+        aligned = csv_files.aligned_files(tables.where(is_fragment()))
+        parts = csv_files.with_combined_files(aligned, rendered.where(is_fragment()))
+    else:
+        rendered = materialize(csv_files.render_records(with_outline(tables) if options.merge_across_pages else tables))
+        parts = csv_files.table_and_combined_files(rendered.where(is_fragment()), options.merge_across_pages)
 
     without_tables = rendered.groupBy("doc_id").agg(F.bool_or(is_finding()).alias("found")).where("NOT found")
-    parts = csv_files.table_and_combined_files(rendered.where(is_fragment()), options.merge_across_pages)
     parts = parts.unionByName(csv_files.empty_combined_files(without_tables))
     manifest = write_files(parts, folder, drafts_beside=True)
 

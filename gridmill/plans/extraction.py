@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.functions.page_specs import EVERY_PAGE, page_ranges
+from gridmill.layout.header_paths import headed_tables_outer
 from gridmill.layout.tables import STRATEGIES, detect_tables_outer, geometry_of_marks
 from gridmill.operators.fragments import as_raw_tables
 from gridmill.options import DetectionSettings
@@ -12,6 +13,9 @@ from gridmill.sources.pdf import unpack_pages, with_marks
 
 Decoder = str | Backend
 
+HEADER_PATHS = "header_paths"
+DECODERS = (*STRATEGIES, HEADER_PATHS, *BACKENDS)
+
 
 def extract_tables(
     files: DataFrame,
@@ -23,8 +27,8 @@ def extract_tables(
 
     Args:
         files: ``doc_id`` and ``file_bytes``. Files not named like PDFs are ignored.
-        decoder: a built-in strategy (``lines``, ``text`` or ``auto``), the name of one of the
-            third-party ``BACKENDS``, or a backend function.
+        decoder: one of the built-in ``STRATEGIES``, the name of one of the third-party ``BACKENDS``, or a backend
+            function. ``header_paths`` is like ``lines``, but turns the rows of each header into ``decoder_labels``.
         settings: ``DetectionSettings``, or keyword settings that go to the decoder unchanged.
         pages: a page spec such as ``1, 3-4``; all pages by default.
     """
@@ -39,10 +43,13 @@ def extraction_outcomes(
     ranges = checked_ranges(files.sparkSession, pages)
     if callable(decoder) or decoder in BACKENDS:
         return as_raw_tables(run_backend(files, BACKENDS.get(decoder, decoder), keywords, ranges))
-    if decoder not in STRATEGIES:
-        raise ValueError(f"decoder must be one of {[*STRATEGIES, *BACKENDS]} or a function, not {decoder!r}")
+    if decoder not in DECODERS:
+        raise ValueError(f"decoder must be one of {DECODERS} or a function, not {decoder!r}")
 
     geometry = geometry_of_marks(with_marks(unpack_pages(files, ranges)))
+    if decoder == HEADER_PATHS:
+        headed = headed_tables_outer(geometry, DetectionSettings(**keywords))
+        return as_raw_tables(headed.withColumnsRenamed({"labels": "decoder_labels", "records": "cell_rows"}))
     return as_raw_tables(detect_tables_outer(geometry, DetectionSettings(**keywords), decoder))
 
 

@@ -43,6 +43,12 @@ def write_stitched_csvs(spark: SparkSession, data_dir: str, output: str | None =
     return _written(files, output).select(*LOGICAL_TABLE_KEY, "file_name", "n_records", "csv_text")
 
 
+def write_aligned_csvs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like ``write_stitched_csvs``, with headerless pages and those that lost or gained a column in the same file."""
+    files = csv_files.aligned_files(repaired(spark, data_dir))
+    return _written(files, output).select(*LOGICAL_TABLE_KEY, "file_name", "n_records", "csv_text")
+
+
 def export_flat_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write both kinds of CSV file side by side into a new run folder, and list the files as read back."""
     run = flat_export.export_flat_folder(read_table(spark, data_dir, "raw_tables"), output_folder(spark, output))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmill.operators import cleaning, combining, duplicate_columns, headers, splitting, wrapping
+from gridmill.operators import cleaning, combining, duplicate_columns, headers, respelling, splitting, wrapping
 from gridmill.operators import title_dictionary as titles
 from gridmill.operators.fragments import grid_rows, to_records
 from gridmill.options import RepairOptions
@@ -112,3 +112,8 @@ def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each table's first row, made distinct so that they can serve as column names."""
     return headers.first_row_names(cleaned(spark, data_dir))
+
+
+def respelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells with a glued title or a marker label that is misread by up to two edits, and their mended text."""
+    return findings(spark, data_dir, respelling.respelled_cells)

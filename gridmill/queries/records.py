@@ -18,6 +18,7 @@ from gridmill.operators import (
     validation,
 )
 from gridmill.operators.fragments import is_fragment, rejected_rows, to_records
+from gridmill.options import RepairOptions
 from gridmill.queries.inputs import deliveries, fragments, outlines, output_folder, register, repaired
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.sources.tables import read_table
@@ -151,3 +152,8 @@ def _checked_profiles(spark: SparkSession, data_dir: str, output: str | None, op
     problems = profiles.profile_problems(table).where(F.col("option") == option)
     problems.write.parquet(f"{output_folder(spark, output)}/profile_problems")
     return table
+
+
+def repair_misread_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the full repair, after titles and marker labels that are misread by up to two edits are mended."""
+    return to_records(repair.repair_tables(fragments(spark, data_dir), RepairOptions(max_misread=2)))

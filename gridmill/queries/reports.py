@@ -34,6 +34,11 @@ def locate_misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return misread_amounts.locate_misread_amounts(repaired(spark, data_dir))
 
 
+def correct_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All amounts of the stitched tables, with located slips put right and those in unclear blocks marked doubtful."""
+    return misread_amounts.correct_amounts(repaired(spark, data_dir))
+
+
 def publish_checked_reports(
     spark: SparkSession, data_dir: str, output: str | None = None, name: str = "checked_records"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from gridmill.functions.csv_text import trailing_fields
 from gridmill.functions.labels import positional_labels
 from gridmill.functions.naming import combined_file_name, table_file_name
 from gridmill.functions.reuse import built_once
+from gridmill.operators.alignment import align_fragments, aligned_tables
 from gridmill.operators.blocks import BLOCK_KEY, page_block, per_block
 from gridmill.operators.combining import document_widths
 from gridmill.operators.stitching import chain_outlines
@@ -28,6 +29,11 @@ def render_records(tables: DataFrame) -> DataFrame:
 def table_and_combined_files(rendered: DataFrame, merge_across_pages: bool = False) -> DataFrame:
     """A file per table and one per document. Merging across pages needs fragments ``with_outline``."""
     tables = stitched_files(chain_outlines(rendered)) if merge_across_pages else table_files(rendered)
+    return with_combined_files(tables, rendered)
+
+
+def with_combined_files(tables: DataFrame, rendered: DataFrame) -> DataFrame:
+    """Some files of ``tables``, and the ``combined_files`` of the ``rendered`` fragments."""
     shared = ["doc_id", "file_name", "kind", "part", "n_records", "text"]
     return tables.select(shared).union(combined_files(rendered).select(shared))
 
@@ -90,6 +96,14 @@ def stitched_files(chained: DataFrame) -> DataFrame:
     )
 
 
+def aligned_files(tables: DataFrame) -> DataFrame:
+    """Like ``stitched_files`` for repaired fragments, whose later pages may also have lost or gained a column."""
+    chained = render_records(aligned_tables(align_fragments(tables))).withColumns(
+        {"block": page_block(), "n_dropped": F.lit(0), "n_records": F.size("rendered")}
+    )
+    return stitched_files(chained.withColumnsRenamed({"head_page": "first_page", "head_table_no": "first_table_no"}))
+
+
 def _gather(fragments: DataFrame, lines: Column, *file_columns: str) -> DataFrame:
     """Put together, in order, the lines that one page block gives to one file."""
     in_order = F.sort_array(F.collect_list(F.struct("page", "table_no", "lines")))["lines"]

@@ -6,7 +6,8 @@ from functools import cache
 from itertools import combinations
 from math import inf
 
-from tests.expected import cells
+from tests.expected import cells, formats
+from tests.expected.corpus import grouped
 
 
 def _columns(table):
@@ -77,3 +78,19 @@ def column_shifts(corpus):
         unplaced = cells.values([row[i] for row in fragment.table.records for i in extra])
         if lost or extra:
             yield *fragment.key, *head.key[1:], lost, [fragment.table.labels[i] for i in extra], len(unplaced)
+
+
+def write_aligned_csvs(corpus):
+    numbers = Counter()
+    for head, members in grouped(_aligned(corpus), lambda member: member[1]).items():
+        lines = [
+            [fragment.page, number, *(None if i is None else row[i] for i in sources), "; ".join(unplaced) or None]
+            for fragment, _, sources, extra in members
+            for number, row in enumerate(fragment.table.records, 1)
+            for unplaced in [[f"{fragment.table.labels[i]}: {row[i]}" for i in extra if cells.values([row[i]])]]
+        ]
+        header = ["page", "row_number", *head.table.labels, *["unplaced"] * any(line[-1] for line in lines)]
+        name = f"{formats.stem(head.doc_id)}_page_{head.page}_table_{head.table_no}.csv"
+        numbers[head.doc_id] += 1
+        text = formats.csv_text([header, *(line[: len(header)] for line in lines)])
+        yield head.doc_id, numbers[head.doc_id], name, len(lines), text

@@ -36,6 +36,48 @@ def match_misread_titles(corpus):
             yield ending, count, ending in terms, len(near), near[0][3], near[0][0]
 
 
+def _respelled(grid):
+    def near(text, term):
+        return distance(text, term) <= min(2, len(term) // 4)
+
+    def numerals(text):
+        return [word for word in text.split(" ") if re.fullmatch(r"\d+|[IVX]+", word)]
+
+    def marker(cell):
+        text = cells.normalize((cell or "").lower())
+        return min(((distance(text, term), term) for term in grids.MARKERS if near(text, term)), default=[None])[-1]
+
+    def with_title(cell):
+        if not cell or any(cell.endswith(title) and cell.removesuffix(title)[-1:].isspace() for title in titles):
+            return cell
+        words = cells.normalize(cell).split(" ")
+        tried = [
+            (distance(ending, term), -len(title), title, len(ending), " ".join([*words[:i], title]))
+            for title in titles
+            for i in range(1, len(words))
+            for ending, term in [(" ".join(words[i:]), cells.normalize(title))]
+            if near(ending, term) and numerals(ending) == numerals(term)
+        ]
+        return min(tried, default=[cell])[-1]
+
+    titles = [title for title in grids.titles(grid) if len(title) >= 7 and any(map(str.isalpha, title))]
+    for row in grid:
+        if set(found := list(map(marker, row))) >= set(grids.MARKERS):
+            yield [own if own and own != cell.lower() else cell for cell, own in zip(row, found)]
+        else:
+            yield list(map(with_title, row)) if len(cells.values(row)) > 1 else row
+
+
+def respelled_cells(corpus):
+    for fragment in corpus.fragments:
+        for row_idx, rows in enumerate(zip(fragment.grid, _respelled(fragment.grid))):
+            yield from ((*fragment.key, row_idx, i, old, new) for i, (old, new) in enumerate(zip(*rows)) if old != new)
+
+
+def repair_misread_tables(corpus):
+    return [row for item in corpus.fragments for row in item.records(grids.repaired(list(_respelled(item.grid))))]
+
+
 def _blocks(chain):
     """Each block's rows by their number, and whether its last is a total."""
     rows = {}
@@ -71,6 +113,19 @@ def locate_misread_amounts(corpus):
                 yield *chain.key, last, len(broken), len(found), status, *named[0]
 
 
+def correct_amounts(corpus):
+    findings = {row[:3]: row[5:] for row in locate_misread_amounts(corpus)}
+    for chain in corpus.chains:
+        for rows, _ in _blocks(chain):
+            status, *place, _, corrected = findings.get((*chain.key, max(rows)), ["located", None, None])
+            for r, (c, label) in product(rows, enumerate(chain.labels)):
+                if [r, c] == place:
+                    yield *chain.key, r, c, label, rows[r][c], corrected, "corrected"
+                elif (amount := cells.amount(rows[r][c])) is not None:
+                    standing = "as_printed" if status == "located" else "doubtful"
+                    yield *chain.key, r, c, label, rows[r][c], amount, standing
+
+
 def publish_checked_reports(corpus):
     failed = Counter(row["doc_id"] for row in corpus.deliveries)
     failed.subtract(fragment.doc_id for fragment in corpus.fragments)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from gridmill.analysis.edit_join import HEAD_LENGTH, edit_distance_join, within_reach
-from gridmill.queries import reports
+from gridmill.queries import passes, records, reports
 from tests.builders.tables import fragment, write_corpus
 from tests.compare import assert_rows, assert_same, rows_of
 from tests.expected import audits
@@ -60,6 +60,28 @@ def test_ties_between_terms_go_to_markers_then_to_common_titles(spark, tmp_path)
     assert_rows(found, expected)
 
 
+def test_mended_titles_are_split_off_and_mended_markers_reveal_a_doubled_column(spark, tmp_path):
+    grid = [
+        ["Game Thme", "Coin-ln", "COIN-IN", "Coin-Out"],
+        [None, "Ocean Salon", None, None],
+        ["1", "Keno 0cean  Salon _", "x", "5"],
+        ["2", "Keno Ocean\xa0Salon _", "x", "6"],
+        [None, "Upper Deck II", None, None],
+        ["3", "Keno Ocean Saloon", "x", "7"],
+        ["4", "7s Upper Deck III", "x", "8"],
+        ["Coin-ln", "a", "b", "9"],
+    ]
+    corpus = Corpus(write_corpus(tmp_path, raw_tables=[fragment(grid)]))
+
+    mended = [(0, 0, "game theme"), (0, 1, "coin-in"), (3, 1, "Keno Ocean Salon"), (5, 1, "Keno Ocean Salon")]
+    expected = [("a.pdf", 1, 1, row, column, grid[row][column], text) for row, column, text in mended]
+    assert_rows(passes.respelled_cells(spark, corpus.folder), expected)
+    assert_same(run_sql("respelled_cells", corpus.folder), expected)
+    found = rows_of(records.repair_misread_tables(spark, corpus.folder).select("labels", "cells"))
+    assert {tuple(labels) for labels, _ in found} == {("game theme", "coin-in", "Coin-Out")}
+    assert {("2", "Keno", "6"), ("3", "Keno", "7")} < {tuple(cells) for _, cells in found}
+
+
 def test_a_planted_slip_is_named_with_its_value_or_admitted_to_be_unclear(spark, tmp_path):
     cases = {
         "sound": (misread(), None),
@@ -96,6 +118,9 @@ def test_random_slips_across_pages_equal_trying_every_cell(spark, tmp_path):
 
     assert_same(found, audits.locate_misread_amounts(corpus))
     assert_same(found, run_sql("locate_misread_amounts", corpus.folder))
+    corrected = rows_of(reports.correct_amounts(spark, corpus.folder))
+    assert_same(corrected, audits.correct_amounts(corpus))
+    assert_same(corrected, run_sql("correct_amounts", corpus.folder))
     outcomes = Counter((min(row[3], 2), row[5]) for row in found)
     assert min(outcomes[kind] for kind in [(1, "located"), (2, "located"), (1, "ambiguous"), (2, "unexplained")]) > 5
 

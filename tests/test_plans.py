@@ -68,6 +68,29 @@ def test_export_options_reach_decoding_repair_and_stitching(spark, tmp_path):
         export_documents(pdfs, str(tmp_path), options, NOON)
 
 
+def test_an_export_reads_headers_of_two_rows_and_aligns_pages_whose_columns_shift(spark, tmp_path):
+    def page(top, labels, row):
+        right = 50 + 150 * len(labels)
+        banner = [pdf.line(50, top, right, top), *(pdf.line(x, top, x, top + 20) for x in (50, right))]
+        return [*banner, pdf.text(55, top + 15, "Fees"), *pdf.ruled_table([labels, row], top + 20)]
+
+    first = page(720, ["Item", "2024", "2025"], ["Fan", "1", "2"])
+    second = page(20, ["Item", "2025", "Note"], ["Cog", "4", "x"])
+    contents = {"a.pdf": pdf.pdf([first, second]), "blank.pdf": pdf.pdf([[]]), "broken.pdf": b"%PDF-"}
+    pdfs = frame(spark, "report_files", [{"doc_id": name, "file_bytes": data} for name, data in contents.items()])
+
+    run = export_documents(pdfs, str(tmp_path), ExportOptions(decoder="header_paths", align_columns=True), NOON)
+
+    assert dict(rows_of(with_text(run.manifest, run.folder).select("file_name", "csv_text"))) == {
+        "a_page_1_table_1.csv": (
+            "page,row_number,Fees / Item,Fees / 2024,Fees / 2025,unplaced\n1,1,Fan,1,2,\n2,1,Cog,,4,Fees / Note: x\n"
+        ),
+        "a_combined.csv": "table,page,row_number,col_1,col_2,col_3\n1,1,1,Fan,1,2\n1,2,1,Cog,4,x\n",
+        "blank_combined.csv": "\n",
+    }
+    assert_rows(run.quarantine.select("doc_id"), [("broken.pdf",)])
+
+
 def test_a_resumed_export_equals_one_that_never_stopped(spark, awkward, tmp_path, monkeypatch):
     def start(**limits):
         export = ResumableExport(spark, str(tmp_path))
