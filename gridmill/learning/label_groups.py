@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridmill.analysis.clustering import correlation_clusters
 from gridmill.learning.classifier import HELD_OUT_SHARE
-from gridmill.learning.synonym_audit import audit_votes, pair_votes
+from gridmill.learning.synonym_audit import audit_votes, pair_quality, pair_votes
 from gridmill.operators.blocks import hash_salt, salted_join
 from gridmill.workspace import materialize, write_table
 
@@ -31,7 +31,7 @@ def group_reviewed_labels(reviews: DataFrame, folder: str) -> DataFrame:
     groups = _groups(votes.withColumn("trial", F.expr("explode(if(held_out, array(false), array(false, true)))")))
 
     trial = groups.where("trial").withColumnRenamed("group_label", "canonical_label")
-    quality = write_table(_quality(audit_votes(trial, votes.where("held_out"))), f"{folder}/quality")
+    quality = write_table(pair_quality(audit_votes(trial, votes.where("held_out"))), f"{folder}/quality")
     logger.info("held-out pairs: %s", quality.first().asDict())
     return groups.where("NOT trial").drop("trial")
 
@@ -46,14 +46,3 @@ def _groups(votes: DataFrame) -> DataFrame:
     members = materialize(labels.withColumn("node", node("label")).join(correlation_clusters(edges), "node"))
     names = members.groupBy("group").agg(F.min("label").alias("group_label"), F.count("*").alias("n_labels"))
     return materialize(salted_join(members, names, ["group"], hash_salt("node")).drop("group", "node"))
-
-
-def _quality(audited: DataFrame) -> DataFrame:
-    """Pairs with a label that the trial never saw count as kept apart, and ``n_unseen`` says how many were the same."""
-    return audited.where("n_same != n_different").selectExpr(
-        "count(*) AS n_pairs",
-        "count_if(n_same > n_different) AS n_synonyms",
-        "count_if(n_same > n_different AND matched IS NULL) AS n_unseen",
-        "try_divide(count_if(outcome = 'confirmed'), count_if(matched)) AS precision",
-        "try_divide(count_if(outcome = 'confirmed'), count_if(n_same > n_different)) AS recall",
-    )

@@ -1,5 +1,8 @@
 """Holding a mapping of synonymous labels against people's reviews, before tables are combined by it."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,25 @@ def audit_votes(mapping: DataFrame, votes: DataFrame) -> DataFrame:
     return pairs.withColumn("outcome", outcome)
 
 
+def pair_quality(audited: DataFrame, least_margins: Sequence[int] = (1,)) -> DataFrame:
+    """For each ``least_margin``, the ``precision`` and ``recall`` on the audited pairs won by so many votes.
+
+    Pairs with a label that the mapping lacks count as kept apart, and ``n_unseen`` says how many were the same.
+    """
+
+    def won_by(margin: int) -> DataFrame:
+        return audited.where(f"abs(n_same - n_different) >= {margin}").selectExpr(
+            "count(*) AS n_pairs",
+            "count_if(n_same > n_different) AS n_synonyms",
+            "count_if(n_same > n_different AND matched IS NULL) AS n_unseen",
+            "try_divide(count_if(outcome = 'confirmed'), count_if(matched)) AS precision",
+            "try_divide(count_if(outcome = 'confirmed'), count_if(n_same > n_different)) AS recall",
+            f"{margin} AS least_margin",
+        )
+
+    return reduce(DataFrame.union, map(won_by, least_margins))
+
+
 def pair_votes(reviews: DataFrame) -> DataFrame:
     """The ``n_same`` and ``n_different`` votes on each pair of labels of a series, with ``label_a`` the lesser.
 

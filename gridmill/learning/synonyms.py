@@ -6,164 +6,89 @@ side by side, like coin-in and coin-out, are never matched, nor are labels that
 ``gross win`` and ``net win``.
 """
 
+import logging
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.analysis.components import connected_components
-from gridmill.functions.arrays import bind, flat_map, record, runs
-from gridmill.functions.labels import is_positional
-from gridmill.functions.numbers import is_amount
-from gridmill.functions.text import normalize_space
 from gridmill.hot_keys import HotKeys
-from gridmill.operators.blocks import hash_salt, join_by_document, salted_join
-from gridmill.operators.fragments import column_values
-from gridmill.schemas import PAGE_KEY
-from gridmill.workspace import materialize, materialize_counting
-
-_LABEL = ["series", "label"]
-_PAIR = [*_LABEL, "other"]
-
-# What is compared of two labels, each as a distribution over the texts that an expression lists for a column.
-_ASPECTS = {
-    "shapes": "column.shapes",
-    "tokens": "column.tokens",
-    "beside": "array_remove(array_compact(columns.label), label)",
-    "topic": "array_compact(columns.word)",
-    "left": "array(if(position = 0, 'edge', get(columns, position - 1).shape))",
-    "right": "array(if(position = size(columns) - 1, 'edge', get(columns, position + 1).shape))",
-}
-
-# A weighted geometric mean, so no agreement makes up for a complete mismatch elsewhere. Headers that are
-# worded differently throughout can still be known for the same kind of table by its commonest words.
-_SIMILARITY = (
-    "pow(shapes, 0.35) * pow(tokens, 0.15) * pow(greatest(beside, topic * topic), 0.35) * pow((left + right) / 2, 0.15)"
-)
-
-# What a label contributes to that mean at most, if only the share ``rest`` of one aspect can agree with another's.
-_REACH = "pow(if(aspect = 'topic', rest, sqrt(rest)), 0.35)"
+from gridmill.learning.label_profiles import LABEL, PAIR, LabelProfiles
+from gridmill.learning.likeness import Likeness
+from gridmill.learning.synonym_audit import audit_votes, pair_quality, pair_votes
+from gridmill.operators.blocks import hash_salt, salted_join
+from gridmill.workspace import materialize, materialize_counting, write_table
+
+logger = logging.getLogger(__name__)
+
+# Five numbers are learned, so half of the reviewed pairs can be spared to judge them by.
+_HELD_OUT_SHARE = 0.5
 _ROUNDING = 1e-6
 
-# From a value to its shape: words and digits become symbols, signs go, and number formats are made alike.
-_SHAPE_STEPS = (
-    (r"\p{L}+", "a"),
-    (r"\p{Nd}", "9"),
-    (r"^[-−(]?[$£€]? ?|\)$|(?<=9)[,.](?=999(?!9))", ""),
-    (r"9{4,}", "9999"),
-    (r"(?<=9),(?=9)", "."),
-)
 
+def learn_label_synonyms(
+    profiles: LabelProfiles, reviews: DataFrame, folder: str, max_examples: int = 20_000
+) -> DataFrame:
+    """``match_label_synonyms`` by a ``Likeness`` that is fitted on at most ``max_examples`` reviewed pairs.
 
-def match_label_synonyms(tables: DataFrame, register: DataFrame, min_similarity: float = 0.7) -> DataFrame:
+    No vote decides its own pair, and half of the pairs, the same in every series, are not learned from at all. Their
+    ``precision`` and ``recall`` are saved as ``quality`` in ``folder``, and the fitted settings as ``likeness``.
+    Without reviews the settings are the default ones.
+    """
+    lot = F.crc32(F.concat_ws("\n", "label_a", "label_b").cast("binary")) / 2**32
+    votes = materialize(pair_votes(reviews).withColumn("lot", lot))
+    pairs = votes.where(F.col("lot") >= _HELD_OUT_SHARE).withColumnsRenamed({"label_a": "label", "label_b": "other"})
+    examples = materialize(_admissible(pairs, profiles).orderBy("lot", *PAIR).limit(max_examples))
+    likeness = Likeness().fitted(profiles.agreements(examples))
+    settings = {name: F.lit(value) for name, value in asdict(likeness).items()}
+    votes.sparkSession.range(1, numPartitions=1).withColumns(settings).drop("id").write.parquet(f"{folder}/likeness")
+
+    mapping = materialize(match_label_synonyms(profiles, likeness))
+    audited = audit_votes(mapping, votes.where(F.col("lot") < _HELD_OUT_SHARE))
+    for row in write_table(pair_quality(audited, least_margins=(1, 2)), f"{folder}/quality").collect():
+        logger.info("held-out pairs: %s", row.asDict())
+    return mapping
+
+
+def match_label_synonyms(profiles: LabelProfiles, likeness: Likeness = Likeness()) -> DataFrame:
     """Map every worded label of a report series to the ``canonical_label`` that its columns can go by.
 
-    A label is matched to the most similar label that is used more, and by some other sender; the most used
-    label of each resulting group is its canonical one. A label that heads no values, or stands only in headers
-    that hold an amount and so are most likely data rows, gives no evidence and is its own canonical label.
-
-    Args:
-        tables: repaired fragments; only those with a printed header are used.
-        register: the ``series`` and ``sender_id`` of the documents. Those without one are in series ``unknown``.
-        min_similarity: labels less alike than this are not matched. Every pair that can reach it is compared,
-            however little its labels are used.
+    A label is matched to the most similar label that is used more, and by some other sender; the most used label of
+    each resulting group is its canonical one. Every pair that can reach the threshold is compared, however little
+    its labels are used. A label that finds no match in its own series, where it may head only a few misfiled tables,
+    takes the one that another series found, with the ``similarity`` from there. Labels that are printed side by side
+    never share a canonical label.
     """
-    columns = _described_columns(tables, register)
-    labels = _label_usage(columns)
-    evidence = columns.where("trusted AND column.shape IS NOT NULL")
-    profiles = _profiles(evidence)
-    scored = _similarities(_candidates(profiles, labels, min_similarity - _ROUNDING), profiles)
-    best = materialize(
-        scored.where(F.col("similarity") >= min_similarity)
-        .groupBy("usage")
-        .agg(F.expr("min_by(match, (-similarity, match)) AS match"), F.expr("max(similarity) AS similarity"))
-    )
+    candidates = _candidates(profiles, likeness)
+    scored = profiles.agreements(candidates).withColumn("similarity", likeness.similarity())
+    own = materialize(_best_matches(scored.where(F.col("similarity") >= likeness.min_similarity)))
+    best = materialize(own.union(_best_matches(_borrowed(own, profiles))))
     roots = connected_components(best.select("usage", "match")).withColumnRenamed("node", "usage")
-    return (
-        labels.join(roots, "usage", "left")
-        .join(best, "usage", "left")
-        .selectExpr(
-            *_LABEL,
-            "ifnull(root.label, label) AS canonical_label",
-            "match.label AS matched_label",
-            "similarity",
-            "n_senders",
-            "n_tables",
-        )
-    )
-
-
-def _described_columns(tables: DataFrame, register: DataFrame) -> DataFrame:
-    """One row per worded ``label`` of a header, with its ``column`` and ``position`` among all ``columns``."""
-    described = F.transform("labels", lambda label, i: bind(column_values("records", i), lambda v: _describe(label, v)))
-    headed = tables.where("has_header").select(
-        *PAGE_KEY, described.alias("columns"), (~F.exists("labels", is_amount)).alias("trusted")
+    matched = best.join(roots, "usage").selectExpr(
+        "usage.series", "usage.label", "root.label AS canonical_label", "match.label AS matched_label", "similarity"
     )
-    sourced = join_by_document(materialize(headed), register.select("doc_id", "series", "sender_id"))
-    return (
-        materialize(sourced.fillna({"series": "unknown"}))
-        .selectExpr("*", "posexplode(columns) AS (position, column)")
-        .withColumn("label", F.col("column.label"))
-        .where("label IS NOT NULL")
-    )
-
-
-def _describe(label: Column, values: Column) -> Column:
-    """A column's worded ``label``, its values' ``shapes`` and ``tokens``, and its commonest ``shape`` and ``word``.
-
-    Shapes are like ``a a`` for two words or ``9999.99`` for money. Tokens are words, or how many digits a number has.
-    """
-
-    def shape(value: Column) -> Column:
-        for pattern, symbol in _SHAPE_STEPS:
-            value = F.regexp_replace(value, pattern, symbol)
-        return value
-
-    def magnitude(value: Column) -> Column:
-        return F.length(F.replace(F.regexp_extract(value, r"\d[\d,]*", 0), F.lit(","))).cast("string")
+    mapping = profiles.labels.join(_without_rivals(materialize(matched), profiles), LABEL, "left")
+    canonical = "ifnull(canonical_label, label) AS canonical_label"
+    return mapping.selectExpr(*LABEL, canonical, "matched_label", "similarity", "n_senders", "n_tables")
 
-    def described(parts: Column) -> Column:
-        numbers = F.transform(F.filter(values, lambda value: ~value.rlike(r"\p{L}{2}")), magnitude)
-        return record(
-            label=F.when(label.rlike(r"\p{L}") & ~is_positional(F.lower(label)), normalize_space(F.lower(label))),
-            shapes=parts["shapes"],
-            tokens=F.concat(parts["words"], numbers),
-            shape=_commonest(parts["shapes"]),
-            word=_commonest(parts["words"]),
-        )
 
-    words = flat_map(values, lambda value: F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}{2,}"), 0))
-    return bind(record(shapes=F.transform(values, shape), words=words), described)
+def _best_matches(pairs: DataFrame) -> DataFrame:
+    best = "min_by(match, (-similarity, match)) AS match", "max(similarity) AS similarity"
+    return pairs.groupBy("usage").agg(*map(F.expr, best))
 
 
-def _commonest(texts: Column) -> Column:
-    groups = runs(F.sort_array(texts), lambda previous, current: previous != current)
-    return F.array_max(F.transform(groups, lambda same: record(count=F.size(same), text=F.get(same, 0))))["text"]
+def _borrowed(matches: DataFrame, profiles: LabelProfiles) -> DataFrame:
+    """The ``matches`` of any series, in every other one that has both labels and no match for the less used."""
+    spellings = matches.selectExpr("usage.label", "match.label AS other", "similarity")
+    known = spellings.groupBy("label", "other").agg(F.max("similarity").alias("similarity"))
+    labels = profiles.labels.select(*LABEL, "usage")
+    pairs = known.join(labels, "label").join(labels.toDF("series", "other", "match"), ["series", "other"])
+    ordered = "greatest(usage, match) AS usage", "least(usage, match) AS match", "similarity"
+    return _admissible(pairs, profiles).selectExpr(*ordered).join(matches.select("usage"), "usage", "anti")
 
 
-def _label_usage(columns: DataFrame) -> DataFrame:
-    """Each label's use. ``usage`` identifies it, sorts the most used first and names its sender if it has just one."""
-    by_sender = columns.groupBy(*_LABEL, "sender_id").count()
-    counts = by_sender.groupBy(_LABEL).agg(
-        F.expr("count(sender_id) AS n_senders"), F.expr("sum(count) AS n_tables"), F.expr("min(sender_id) AS sender")
-    )
-    usage = "struct(-n_senders AS senders, -n_tables AS tables, series, label, if(n_senders = 1, sender, NULL) AS sole)"
-    return materialize(counts.withColumn("usage", F.expr(usage)))
-
-
-def _profiles(columns: DataFrame) -> DataFrame:
-    """The ``share`` that each ``feature`` has in each ``aspect`` of a label."""
-    lists = ", ".join(f"'{aspect}', {features}" for aspect, features in _ASPECTS.items())
-    features = (
-        columns.selectExpr(*_LABEL, f"explode(map({lists})) AS (aspect, features)")
-        .selectExpr(*_LABEL, "aspect", "explode(features) AS feature")
-        .dropna()
-    )
-    counts = materialize(features.groupBy(features.columns).count())
-    totals = counts.groupBy(*_LABEL, "aspect").agg(F.sum("count").alias("total"))
-    shares = salted_join(counts, totals, [*_LABEL, "aspect"], hash_salt("feature"))
-    return materialize(shares.selectExpr(*features.columns, "count / total AS share"))
-
-
-def _settings(profiles: DataFrame, floor: float) -> DataFrame:
+def _settings(shares: DataFrame, likeness: Likeness, floor: float) -> DataFrame:
     """Each ``setting``, a shape of values with one other label or word, in which a label can ``reach`` the ``floor``.
 
     This is a prefix filter. All labels order an aspect's features alike, the rarest first. Two labels agree only
@@ -172,49 +97,58 @@ def _settings(profiles: DataFrame, floor: float) -> DataFrame:
     company, the product of their reaches therefore bounds their similarity.
     """
     feature = ["series", "aspect", "feature"]
-    telling = profiles.where("aspect IN ('shapes', 'beside', 'topic')")
+    telling = shares.where("aspect IN ('shapes', 'beside', 'topic')")
     counted = salted_join(telling, telling.groupBy(feature).count(), feature, hash_salt("label"))
-    commonest_first = Window.partitionBy(*_LABEL, "aspect").orderBy(F.desc("count"), "feature")
-    reaches = counted.withColumn("rest", F.sum("share").over(commonest_first)).withColumn("reach", F.expr(_REACH))
+    commonest_first = Window.partitionBy(*LABEL, "aspect").orderBy(F.desc("count"), "feature")
+    reaches = counted.withColumn("reach", likeness.reach(F.col("aspect"), F.sum("share").over(commonest_first)))
     prefixes = materialize(reaches.where(F.col("reach") >= floor).select("label", *feature, "reach"))
-    shapes = prefixes.where("aspect = 'shapes'").selectExpr(*_LABEL, "feature AS shape", "reach AS shape_reach")
+    shapes = prefixes.where("aspect = 'shapes'").selectExpr(*LABEL, "feature AS shape", "reach AS shape_reach")
     return (
-        salted_join(prefixes.where("aspect != 'shapes'"), shapes, _LABEL, hash_salt("feature"))
-        .selectExpr(*_LABEL, "struct(series, shape, aspect, feature) AS setting", "reach * shape_reach AS reach")
+        salted_join(prefixes.where("aspect != 'shapes'"), shapes, LABEL, hash_salt("feature"))
+        .selectExpr(*LABEL, "struct(series, shape, aspect, feature) AS setting", "reach * shape_reach AS reach")
         .where(F.col("reach") >= floor)
     )
 
 
-def _candidates(profiles: DataFrame, labels: DataFrame, floor: float) -> DataFrame:
+def _candidates(profiles: LabelProfiles, likeness: Likeness) -> DataFrame:
     """Each label's ``usage`` with every ``match`` that it may stand in for, whose label is ``other``."""
-    placed = _settings(profiles, floor).join(labels.select(*_LABEL, "usage"), _LABEL)
+    floor = likeness.min_similarity - _ROUNDING
+    placed = _settings(profiles.shares, likeness, floor).join(profiles.labels.select(*LABEL, "usage"), LABEL)
     placed, n_placed = materialize_counting(placed, F.lit(True))
     targets = placed.selectExpr("setting", "label AS other", "usage AS match", "reach AS other_reach")
-
-    own, others = (F.split(name, r"[^\p{L}\p{N}%]+") for name in ("label", "other"))
-    set_apart = (
-        F.exists(F.zip_with(own, others, lambda a, b: a.eqNullSafe(b) & (a != "")), lambda same: same)
-        & (F.size(F.array_except(own, others)) > 0)
-        & (F.size(F.array_except(others, own)) > 0)
-    )
     pairs = (
         HotKeys.among(placed, "setting", n_placed)
         .join(placed, targets, "setting", "label")
         .where(F.col("reach") * F.col("other_reach") >= floor)
         .where("match < usage AND (match.senders < -1 OR match.sole != usage.sole)")
     )
-    return materialize(pairs.select(*_PAIR, "usage", "match").distinct().where(~set_apart))
+    return materialize(_admissible(pairs.select(*PAIR, "usage", "match").dropDuplicates(PAIR), profiles))
 
 
-def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the ``similarity`` of labels that are never printed side by side, from Bhattacharyya coefficients."""
-    side_by_side = profiles.where("aspect = 'beside'").selectExpr(*_LABEL, "feature AS other")
-    own = materialize(salted_join(profiles, pairs.join(side_by_side, _PAIR, "anti"), _LABEL, hash_salt("feature")))
-    theirs = profiles.withColumnsRenamed({"label": "other", "share": "other_share"})
-    overlaps = (F.expr(f"sum(if(aspect = '{name}', sqrt(share * other_share), 0))").alias(name) for name in _ASPECTS)
-    return (
-        salted_join(own, theirs, ["series", "other", "aspect", "feature"], hash_salt("label"))
-        .groupBy("usage", "match")
-        .agg(*overlaps)
-        .withColumn("similarity", F.expr(f"round({_SIMILARITY}, 6)"))
+def _admissible(pairs: DataFrame, profiles: LabelProfiles) -> DataFrame:
+    """The pairs of labels that are never printed side by side, and do not set a shared word apart."""
+    own, others = _words("label"), _words("other")
+    set_apart = (
+        F.exists(F.zip_with(own, others, lambda a, b: a.eqNullSafe(b)), lambda same: same)
+        & (F.size(F.array_except(own, others)) > 0)
+        & (F.size(F.array_except(others, own)) > 0)
     )
+    return pairs.join(profiles.side_by_side, PAIR, "anti").where(~set_apart)
+
+
+def _without_rivals(matched: DataFrame, profiles: LabelProfiles) -> DataFrame:
+    """Of two labels of one group that are printed side by side, drop the one with the weaker claim.
+
+    The canonical label always stays. Among the others, sharing a word with one's match counts before similarity.
+    """
+    claim = F.struct(F.arrays_overlap(_words("label"), _words("matched_label")), "similarity", "label")
+    claims = matched.select(*LABEL, "canonical_label", claim.alias("claim"))
+    neighbours = salted_join(profiles.side_by_side, claims, LABEL, hash_salt("other"))
+    rivals = claims.toDF("series", "other", "canonical_label", "rival")
+    beaten = salted_join(neighbours, rivals, rivals.columns[:-1], hash_salt("label")).where("claim < rival")
+    dropped = beaten.select(LABEL).union(neighbours.where("other = canonical_label").select(LABEL))
+    return matched.join(dropped.distinct(), LABEL, "anti")
+
+
+def _words(label: str) -> Column:
+    return F.regexp_extract_all(label, F.lit(r"[\p{L}\p{N}%]+"), 0)

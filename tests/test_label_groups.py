@@ -106,4 +106,4 @@ def test_held_out_pairs_are_foreseen_only_through_other_pairs(spark, tmp_path):
     n_same, n_lone = sum(same for *_, same in held_out), sum(a[0] == "x" for a, *_ in held_out)
     assert n_same > n_lone > 0
     quality = spark.read.parquet(f"{tmp_path}/out/quality")
-    assert_rows(quality, [(len(held_out), n_same, n_lone, 1.0, 1 - n_lone / n_same)])
+    assert_rows(quality, [(len(held_out), n_same, n_lone, 1.0, 1 - n_lone / n_same, 1)])

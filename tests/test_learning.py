@@ -3,14 +3,21 @@
 import random
 import re
 from collections import Counter
+from dataclasses import astuple
 from pathlib import Path
 from zlib import crc32
 
+import pytest
+
+from gridmill.learning import synonyms
 from gridmill.learning.classifier import HELD_OUT_SHARE, Classifier
+from gridmill.learning.label_profiles import PAIR, LabelProfiles
+from gridmill.learning.likeness import Likeness
 from gridmill.learning.rows import ROLES, header_examples, predict_headers, row_examples
 from gridmill.learning.synonym_audit import audit_synonyms
 from gridmill.queries import inputs, models
 from gridmill.schemas import CORNERS
+from gridmill.workspace import materialize
 from tests.builders.tables import NOON, fragment, frame, write_corpus
 from tests.compare import assert_rows, assert_same, rows_of
 from tests.expected import cells, grids
@@ -178,15 +185,54 @@ def test_synonyms_need_not_share_their_commonest_shape(spark, tmp_path):
     assert synonyms_among(spark, tmp_path, grids) == expected
 
 
-def test_synonyms_in_realistic_reports_agree_with_what_people_judged(spark, sample):
+def test_two_labels_printed_side_by_side_do_not_meet_in_a_third(spark, tmp_path):
+    rows = [[str(10_001 + i), "Amber Lantern", "5", "1,010.00", "1,020.00", "1,030.00"] for i in range(3)]
+    common, rare = ["Invoice", "Service", "Qty", "Rate", "Fee", "Amount"], ["Invoice", "Service", "Qty", "Rate", "Fee"]
+    grids = [[common, *rows]] * 3 + [[[*rare, "Amount Due", "Tax"], *([*row, "1,040.00"] for row in rows)]]
+
+    expected = {label.lower(): label.lower() for label in [*common, "tax"]} | {"amount due": "amount"}
+    assert synonyms_among(spark, tmp_path, grids) == expected
+
+
+def test_votes_move_the_threshold_and_weights_but_a_slip_does_not(spark):
+    rng, columns = random.Random(2), ["shapes", "tokens", "beside", "topic", "left", "right", "n_same", "n_different"]
+    # Made-up votes that go by the shapes alone, and are content with little.
+    shapes = [rng.uniform(0.05, 1) for _ in range(600)]
+    votes = [(s, *(rng.uniform(0.3, 1) for _ in range(5)), 3 * (s > 0.3), 3 * (s <= 0.3)) for s in shapes]
+
+    fitted, slipped = (
+        Likeness().fitted(spark.createDataFrame(rows, columns)) for rows in (votes, [*votes, (*[0.0] * 6, 1, 0)])
+    )
+
+    examples = spark.createDataFrame(votes, columns)
+    judged = rows_of(examples.select(fitted.similarity() >= fitted.min_similarity, examples["n_same"] > 0))
+    assert fitted.shapes > 0.8 and sum(found == same for found, same in judged) > 0.97 * len(votes)
+    assert astuple(slipped) == pytest.approx(astuple(fitted))
+
+
+def test_the_prefix_filter_loses_no_best_match_under_other_weights(spark, sample):
+    profiles = LabelProfiles.of(inputs.repaired(spark, sample.folder), inputs.register(spark, sample.folder))
+    likeness = Likeness(shapes=0.5, tokens=0.2, company=0.2, neighbours=0.1, min_similarity=0.6)
+    others = profiles.labels.selectExpr("series", "label AS other", "usage AS match")
+    pairs = profiles.labels.join(others, "series").where("match < usage")
+    pairs = materialize(synonyms._admissible(pairs.where("match.senders < -1 OR match.sole != usage.sole"), profiles))
+
+    similar = profiles.agreements(pairs).where(likeness.similarity() >= likeness.min_similarity)
+
+    expected, found = (set(rows_of(rows.select(PAIR))) for rows in (similar, synonyms._candidates(profiles, likeness)))
+    assert len(expected) > 20 and expected <= found and len(found) < pairs.count() / 2
+
+
+def test_synonyms_in_realistic_reports_agree_with_what_people_judged(spark, sample, tmp_path):
     corpus = Corpus(Path(sample.folder).with_name("sf0.1"))
-    rows = rows_of(models.match_label_synonyms(spark, corpus.folder))
+    rows = rows_of(models.match_label_synonyms(spark, corpus.folder, str(tmp_path)))
     meaning = {(series, label): canonical for series, label, canonical, *_ in rows}
 
+    tables = [(item, grids.repaired(item.raw, merge=max([0, *map(len, item.raw)]) > 2)) for item in corpus.fragments]
     printed = {
         (corpus.registered(item.doc_id, "series") or "unknown", cells.normalize(label.lower()))
-        for item in corpus.headed
-        for label in item.table.labels
+        for item, table in tables
+        for label in table.labels
         if any(map(str.isalpha, label)) and not re.fullmatch(r"col_\d+", label.lower())
     }
     assert_same([row[:2] for row in rows], printed)
@@ -203,7 +249,9 @@ def test_synonyms_in_realistic_reports_agree_with_what_people_judged(spark, samp
         for (series, a, b), own in reviews.items()
         if len(own) >= 3 and (series, a) in meaning and (series, b) in meaning
     )
-    assert judged[True, True] > 20 * judged[False, True] and judged[True, True] > 2 * judged[True, False]
+    assert judged[True, True] > 20 * judged[False, True] and judged[True, True] > 9 * judged[True, False]
+    quality = spark.read.parquet(f"{tmp_path}/quality").where("least_margin = 2").first()
+    assert quality["n_synonyms"] > 10 and min(quality["precision"], quality["recall"]) >= 0.9
 
 
 def test_the_audit_sets_each_reviewed_pair_against_its_majority(spark):

@@ -24,6 +24,7 @@ OPEN_ENDED = {
     "approx_column_cardinality",
     "audit_label_synonyms",
     "cluster_page_layouts",
+    "combine_by_meaning",
     "export_flat_folder",
     "frequent_titles",
     "group_reviewed_labels",
