@@ -2,8 +2,8 @@
 
 Texts are stored in *blocks*, each with its own numbering of its distinct words, and the vocabulary is hashed into
 *shards*. A block and a shard exchange one packed message, as the factor blocks of alternating least squares do. A
-word thus travels once per block however often it occurs, so no word is a hot key and no task holds more than about
-one block's worth of data.
+word thus travels once per block however often it occurs, so no word is a hot key, and a task holds only one block or
+one shard of the table.
 """
 
 import zlib
@@ -25,6 +25,9 @@ from gridmill.workspace import materialize
 SUMMANDS = "shard int, keys binary, values binary"
 
 _ID, _KEY, _VALUE = np.dtype("<u4"), np.dtype("<i8"), np.dtype("<f4")
+# With more shards, a message would hold only a few words.
+_AMPLE_SHARDS = 8192
+_MESSAGE_BYTES = 8 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,7 +48,7 @@ class WordBlocks:
     def of(cls, docs: DataFrame, tokenize: Callable[[pa.Array], Words], block_bytes: int) -> "WordBlocks":
         """Store ``docs`` (``doc_id``, ``text``) in blocks of about ``block_bytes``. No token may hold a space."""
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = max(n_bytes // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+        n_shards = max(min(n_bytes // block_bytes, _AMPLE_SHARDS), docs.sparkSession.sparkContext.defaultParallelism)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, chunk in enumerate(chunks(batches, "text", block_bytes)):
@@ -80,35 +83,49 @@ class WordBlocks:
 
         ``look_up`` makes the records of some words from all rows of ``table`` whose ``word`` is in their shard.
         """
+        columns = table.columns
 
-        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            words = pc.split_pattern(asked["words"].combine_chunks(), " ")
-            records = _packed(look_up(words.flatten(), known), offsets_of(words.value_lengths().to_numpy()))
-            return asked.drop_columns("words").append_column("records", records)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = []
+
+            def questions() -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    n_known = batch["words"].null_count
+                    if n_known or not known:
+                        known.append(batch.select(columns)[:n_known])
+                    yield batch.drop_columns(columns)[n_known:]
+
+            for asked in chunks(questions(), "words", _MESSAGE_BYTES):
+                words = pc.split_pattern(asked["words"], " ")
+                records = look_up(words.flatten(), pa.Table.from_batches(known))
+                packed = _packed(records, offsets_of(words.value_lengths().to_numpy()))
+                yield asked.drop_columns("words").append_column("records", packed)
 
         def apply(texts: pa.Table, answers: pa.Table) -> pa.Table:
             records, _ = _unpacked(answers.sort_by("shard")["records"], record)
             return work(texts["doc_id"], Words(records, *_unpacked(texts["ids"], _ID)))
 
+        # A shard's task first takes in its part of the table, and then the blocks' messages stream past it.
         sharded = table.withColumn("shard", (F.crc32(F.col("word").cast("binary")) % self.n_shards).cast("int"))
-        asked, known = (self._by_shard(rows) for rows in (self.words.drop("uses"), sharded))
-        answers = asked.cogroup(known).applyInArrow(answer, "origin int, block int, shard int, records binary")
+        together = self.words.drop("uses").unionByName(sharded, allowMissingColumns=True)
+        ordered = together.repartitionById(self.n_shards, "shard").sortWithinPartitions(F.isnotnull("words"))
+        answers = ordered.mapInArrow(answer, "origin int, block int, shard int, records binary")
         return self._by_block(self.texts).cogroup(self._by_block(answers)).applyInArrow(apply, schema)
 
     def sum_by_key(self, messages: DataFrame, width: int) -> DataFrame:
         """For each ``key`` in the messages of ``summands``, the ``sums`` of its rows of ``width`` numbers."""
 
-        def add(received: pa.Table) -> pa.Table:
-            keys = pa.array(_unpacked(received["keys"], _KEY)[0]).dictionary_encode()
-            values, _ = _unpacked(received["values"], np.dtype((_VALUE, (width,))))
-            sums = np.column_stack([np.bincount(keys.indices, column) for column in values.T]).astype(_VALUE)
-            lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
-            return pa.table({"key": keys.dictionary, "sums": lists})
-
-        return self._by_shard(messages).applyInArrow(add, "key long, sums array<float>")
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, sums = np.empty(0, _KEY), np.empty((0, width))
+            for received in chunks(batches, "values", _MESSAGE_BYTES):
+                numbered = pa.array(np.append(keys, _unpacked(received["keys"], _KEY)[0])).dictionary_encode()
+                values = np.vstack([sums, _unpacked(received["values"], np.dtype((_VALUE, (width,))))[0]])
+                keys, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+                sums = np.column_stack([np.bincount(places, column) for column in values.T])
+            lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * width, sums.astype(_VALUE).ravel())
+            yield pa.record_batch({"key": keys, "sums": lists})
 
-    def _by_shard(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.n_shards, "shard").groupBy("shard")
+        return messages.repartitionById(self.n_shards, "shard").mapInArrow(add, "key long, sums array<float>")
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.n_origins, "origin").groupBy("origin", "block")
@@ -160,7 +177,7 @@ def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([len(run).to_bytes(4) + codec.compress(run.T.tobytes(), asbytes=True) for run in runs], pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray, row: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(column: pa.Array | pa.ChunkedArray, row: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The rows of some ``_packed`` runs end to end, and the offsets of the runs."""
     runs, codec = column.to_pylist(), pa.Codec("zstd")
     offsets = offsets_of([int.from_bytes(run[:4]) for run in runs])
