@@ -81,9 +81,10 @@ class TemplateIndex:
         self._n_licenses, self._min_similarity = len(wordings), min_similarity
         self._templates = _template_table(spark, wordings)
         n_users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-        terms = _term_frequencies(self._templates, "template", "license").withColumn("idf", self._idf(n_users))
+        terms = _term_frequencies(self._templates, "template", "license", "name").withColumn("idf", self._idf(n_users))
         units = materialize(terms.withColumn("unit", _unit_length(F.col("tf") * F.col("idf"), "template")))
-        self._postings = units.groupBy("term", "idf").agg(F.expr("collect_list(struct(template, unit)) AS postings"))
+        posting = F.struct("template", "unit", F.array_contains("name", F.col("term")).alias("in_name"))
+        self._postings = units.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
         self._bounds = _Bounds(units, min_similarity)
 
     def statements(self, text: Column, is_license_file: Column) -> Column:
@@ -132,21 +133,23 @@ class TemplateIndex:
         weight = F.col("tf") * F.coalesce("idf", self._idf(F.lit(1)))
         agrees = "size(array_except(versions, stated)) = 0 AND (decisive IS NULL OR decisive = said)"
         # Alone, a name of one word or part of a longer one may be ordinary prose: "mit" is German for "with".
-        is_telling = """
-            size(array_except(shared, name)) > 0 AND (agrees OR size(shared) > 1)
-            OR size(name) > 1 AND size(shared) = size(name)"""
+        is_telling = "if(n_shared > n_in_name, agrees OR n_shared > 1, n_in_name = size(name) AND n_in_name > 1)"
         fit = F.struct("agrees", "similarity")
         return (
             _term_frequencies(readings, *reading)
             .join(F.broadcast(self._postings), "term", "left")
             .withColumn("share", _unit_length(weight, "row", "statement", "reading"))
-            .select(*reading, "term", "share", F.inline("postings"))
+            .select(*reading, "share", F.inline("postings"))
             .groupBy(*reading, "template")
-            .agg(F.expr("round(sum(share * unit), 9) AS similarity"), F.collect_list("term").alias("shared"))
+            .agg(
+                F.expr("round(sum(share * unit), 9) AS similarity"),
+                F.count("*").alias("n_shared"),
+                F.count_if("in_name").alias("n_in_name"),
+            )
             .where(F.col("similarity") >= self._min_similarity)
             .join(F.broadcast(self._templates.drop("text")), "template")
             .withColumn("agrees", F.expr(agrees))
-            .where(f"if(extent = {Extent.FILE}, similarity >= {SAME_TEXT}, NOT files_only AND ({is_telling}))")
+            .where(f"if(extent = {Extent.FILE}, similarity >= {SAME_TEXT}, NOT files_only AND {is_telling})")
             .withColumn("best", F.max(fit).over(Window.partitionBy("row", "statement")))
             .where(fit == F.col("best"))
         )

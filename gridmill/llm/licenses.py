@@ -53,7 +53,9 @@ def scan_licenses(
     )
     # The numbers are stable because they are read back from storage.
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    rows = rows.drop("statements").join(_strongest(_findings(index.nearest_templates(rows))), "row", "left")
+    # The findings grow with the tree and are partitioned by row already, so they are never broadcast.
+    found = _strongest(_findings(index.nearest_templates(rows))).hint("shuffle_hash")
+    rows = rows.drop("statements").join(found, "row", "left")
     named = F.coalesce("named", F.when(F.col("is_license_file"), F.array(F.lit(UNKNOWN))))
     rows = materialize(rows.withColumn("named", named))
 
