@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 # Five numbers are learned, so half of the reviewed pairs can be spared to judge them by.
 _HELD_OUT_SHARE = 0.5
+# A label is common if it heads one in so many of its series' columns, so no more than that can be.
+_MOST_COMMON = 1000
 _ROUNDING = 1e-6
 
 
@@ -55,14 +57,20 @@ def match_label_synonyms(profiles: LabelProfiles, likeness: Likeness = Likeness(
     """Map every worded label of a report series to the ``canonical_label`` that its columns can go by.
 
     A label is matched to the most similar label that is used more, and by some other sender; the most used label of
-    each resulting group is its canonical one. Every pair that can reach the threshold is compared, however little
-    its labels are used. A label that finds no match in its own series, where it may head only a few misfiled tables,
+    each resulting group is its canonical one. The series' common labels are tried first, which settles the countless
+    garbled copies of these in linear time. The labels that are left meet all others that can reach the threshold,
+    however little they are used. One that still has no match, perhaps because it heads only a few misfiled tables,
     takes the one that another series found, with the ``similarity`` from there. Labels that are printed side by side
     never share a canonical label.
     """
-    candidates = _candidates(profiles, likeness)
-    scored = profiles.agreements(candidates).withColumn("similarity", likeness.similarity())
-    own = materialize(_best_matches(scored.where(F.col("similarity") >= likeness.min_similarity)))
+
+    def matches(seekers: DataFrame, targets: DataFrame) -> DataFrame:
+        scored = profiles.agreements(index.candidates(seekers, targets)).withColumn("similarity", likeness.similarity())
+        return materialize(_best_matches(scored.where(F.col("similarity") >= likeness.min_similarity)))
+
+    index = LabelIndex(profiles, likeness)
+    first = matches(index.placed, index.placed.where("is_common"))
+    own = first.union(matches(index.placed.join(first, "usage", "anti"), index.placed.where("NOT is_common")))
     best = materialize(own.union(_best_matches(_borrowed(own, profiles))))
     roots = connected_components(best.select("usage", "match")).withColumnRenamed("node", "usage")
     matched = best.join(roots, "usage").selectExpr(
@@ -73,6 +81,29 @@ def match_label_synonyms(profiles: LabelProfiles, likeness: Likeness = Likeness(
     return mapping.selectExpr(*LABEL, canonical, "matched_label", "similarity", "n_senders", "n_tables")
 
 
+class LabelIndex:
+    """Every label ``placed`` in the settings in which it can meet a similar one; see ``_settings``."""
+
+    def __init__(self, profiles: LabelProfiles, likeness: Likeness):
+        self._profiles, self._floor = profiles, likeness.min_similarity - _ROUNDING
+        totals = profiles.labels.groupBy("series").agg(F.sum("n_tables").alias("n_columns"))
+        labels = salted_join(profiles.labels, totals, ["series"], hash_salt("label"))
+        labels = labels.selectExpr(*LABEL, "usage", f"n_tables * {_MOST_COMMON} >= n_columns AS is_common")
+        placed = _settings(profiles.shares, likeness, self._floor).join(labels, LABEL)
+        self.placed, self._n_placed = materialize_counting(placed, F.lit(True))
+
+    def candidates(self, seekers: DataFrame, targets: DataFrame) -> DataFrame:
+        """For two parts of ``placed``, each ``usage`` with every ``match``, named ``other``, that it may stand for."""
+        targets = targets.selectExpr("setting", "label AS other", "usage AS match", "reach AS other_reach")
+        pairs = (
+            HotKeys.among(seekers, "setting", self._n_placed)
+            .join(seekers, targets, "setting", "label")
+            .where(F.col("reach") * F.col("other_reach") >= self._floor)
+            .where("match < usage AND (match.senders < -1 OR match.sole != usage.sole)")
+        )
+        return materialize(_admissible(pairs.select(*PAIR, "usage", "match").distinct(), self._profiles))
+
+
 def _best_matches(pairs: DataFrame) -> DataFrame:
     best = "min_by(match, (-similarity, match)) AS match", "max(similarity) AS similarity"
     return pairs.groupBy("usage").agg(*map(F.expr, best))
@@ -110,21 +141,6 @@ def _settings(shares: DataFrame, likeness: Likeness, floor: float) -> DataFrame:
     )
 
 
-def _candidates(profiles: LabelProfiles, likeness: Likeness) -> DataFrame:
-    """Each label's ``usage`` with every ``match`` that it may stand in for, whose label is ``other``."""
-    floor = likeness.min_similarity - _ROUNDING
-    placed = _settings(profiles.shares, likeness, floor).join(profiles.labels.select(*LABEL, "usage"), LABEL)
-    placed, n_placed = materialize_counting(placed, F.lit(True))
-    targets = placed.selectExpr("setting", "label AS other", "usage AS match", "reach AS other_reach")
-    pairs = (
-        HotKeys.among(placed, "setting", n_placed)
-        .join(placed, targets, "setting", "label")
-        .where(F.col("reach") * F.col("other_reach") >= floor)
-        .where("match < usage AND (match.senders < -1 OR match.sole != usage.sole)")
-    )
-    return materialize(_admissible(pairs.select(*PAIR, "usage", "match").dropDuplicates(PAIR), profiles))
-
-
 def _admissible(pairs: DataFrame, profiles: LabelProfiles) -> DataFrame:
     """The pairs of labels that are never printed side by side, and do not set a shared word apart."""
     own, others = _words("label"), _words("other")

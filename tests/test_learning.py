@@ -217,9 +217,10 @@ def test_the_prefix_filter_loses_no_best_match_under_other_weights(spark, sample
     pairs = profiles.labels.join(others, "series").where("match < usage")
     pairs = materialize(synonyms._admissible(pairs.where("match.senders < -1 OR match.sole != usage.sole"), profiles))
 
+    index = synonyms.LabelIndex(profiles, likeness)
     similar = profiles.agreements(pairs).where(likeness.similarity() >= likeness.min_similarity)
 
-    expected, found = (set(rows_of(rows.select(PAIR))) for rows in (similar, synonyms._candidates(profiles, likeness)))
+    expected, found = (set(rows_of(rows.select(PAIR))) for rows in (similar, index.candidates(*[index.placed] * 2)))
     assert len(expected) > 20 and expected <= found and len(found) < pairs.count() / 2
 
 
