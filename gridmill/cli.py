@@ -115,7 +115,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in INPUT/<table>."""
     job_type, tables = STREAMS[arguments.name]
     streams = (stream_table(spark, f"{arguments.input}/{name}", name, arguments.files_per_batch) for name in tables)
-    await_all(job_type(spark, arguments.output, arguments.interval).start(*streams))
+    job = job_type(spark, arguments.output, arguments.interval)
+    options = [_repair_options(spark, arguments)] if "options" in inspect.signature(job.start).parameters else []
+    await_all(job.start(*streams, *options))
 
 
 def _repair_options(spark: SparkSession, arguments: argparse.Namespace) -> RepairOptions:
@@ -188,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     for axis in "yx":
         default = getattr(DetectionSettings, f"region_gap_{axis}")
         query.add_argument(f"--region-gap-{axis}", type=float, default=default, help="for extract_page_regions")
-    command(_stream, streaming, names=list(STREAMS)).add_argument("--files-per-batch", type=int)
+    command(_stream, streaming, repair, names=list(STREAMS)).add_argument("--files-per-batch", type=int)
     resume = command(_resume, repair)
     resume.add_argument("--waves", type=int, default=8, help="how many times progress is recorded")
     resume.add_argument("--stop-after", type=int, metavar="WAVES", help="leave the rest for a later start")

@@ -50,57 +50,63 @@ def respelled_cells(cleaned: DataFrame, max_edits: int = 2, markers: Markers = G
 
 @built_once
 def _respelled(max_edits: int, markers: Markers) -> Column:
-    def distance(text: Column, term: Column) -> Column:
-        allowed = F.floor(F.length(term) / _CHARACTERS_PER_EDIT)
-        return bind(F.levenshtein(text, term, max_edits), lambda edits: F.when(edits.between(0, allowed), edits))
-
-    def from_marker(cell: Column, marker: Column) -> Column:
-        return F.when(cell.rlike(r"\p{L}"), distance(normalize_space(F.lower(cell)), marker))
-
-    def as_marker(cell: Column) -> Column:
-        tried = F.transform(F.lit(list(markers)), lambda marker: record(edits=from_marker(cell, marker), text=marker))
-        return bind(_nearest(tried), lambda marker: F.when(marker != F.lower(cell), marker).otherwise(cell))
-
-    def with_title(cell: Column, titles: Column) -> Column:
-        def mended(text: Column) -> Column:
-            def attempts(title: Column) -> Column:
-                def attempt(ending: Column) -> Column:
-                    fits = (ending != text) & (_numerals(ending) == _numerals(title["normalized"]))
-                    return record(
-                        edits=F.when(fits, distance(ending, title["normalized"])),
-                        rank=F.array(title["rank"], F.length(ending)),
-                        text=F.concat_ws(" ", text_before(text, ending), title["printed"]),
-                    )
-
-                # An edit adds or removes one word at most.
-                sizes = F.sequence(F.greatest(title["n_words"] - max_edits, F.lit(1)), title["n_words"] + max_edits)
-                endings = F.transform(sizes, lambda n: F.call_function("substring_index", text, F.lit(" "), -n))
-                near = F.filter(endings, lambda ending: F.levenshtein(ending, title["normalized"], max_edits) >= 0)
-                return F.transform(near, attempt)
-
-            return _nearest(flat_map(titles, attempts))
-
-        is_open = cell.rlike(SPACE) & glued_title(cell, titles["printed"]).isNull()
-        return F.coalesce(F.when(is_open, bind(normalize_space(cell), mended)), cell)
+    def of_row(row: Column, titles: Column) -> Column:
+        def is_held(marker: Column) -> Column:
+            return F.exists(row, lambda cell: _from_marker(cell, marker, max_edits).isNotNull())
+
+        may_be_glued = (F.size(titles) > 0) & (F.size(filled(row)) > 1)
+        return (
+            F.when(F.forall(listed, is_held), F.transform(row, lambda cell: _as_marker(cell, listed, max_edits)))
+            .when(may_be_glued, F.transform(row, lambda cell: _with_title(cell, titles, max_edits)))
+            .otherwise(row)
+        )
 
     def of_grid(rows: Column) -> Column:
-        def with_titles(titles: Column) -> Column:
-            def of_row(row: Column) -> Column:
-                def is_held(marker: Column) -> Column:
-                    return F.exists(row, lambda cell: from_marker(cell, marker).isNotNull())
+        return bind(_telling_titles(rows), lambda titles: F.transform(rows, lambda row: of_row(row, titles)))
+
+    listed = F.lit(list(markers))
+    return bind("cell_rows", of_grid)
 
-                may_be_glued = (F.size(titles) > 0) & (F.size(filled(row)) > 1)
-                return (
-                    F.when(F.forall(F.lit(list(markers)), is_held), F.transform(row, as_marker))
-                    .when(may_be_glued, F.transform(row, lambda cell: with_title(cell, titles)))
-                    .otherwise(row)
-                )
 
-            return F.transform(rows, of_row)
+def _edits(text: Column, term: Column, max_edits: int) -> Column:
+    """The Levenshtein distance, or null if it is more than the term allows."""
+    allowed = F.floor(F.length(term) / _CHARACTERS_PER_EDIT)
+    return bind(F.levenshtein(text, term, max_edits), lambda edits: F.when(edits.between(0, allowed), edits))
 
-        return bind(_telling_titles(rows), with_titles)
 
-    return bind("cell_rows", of_grid)
+def _from_marker(cell: Column, marker: Column, max_edits: int) -> Column:
+    return F.when(cell.rlike(r"\p{L}"), _edits(normalize_space(F.lower(cell)), marker, max_edits))
+
+
+def _as_marker(cell: Column, markers: Column, max_edits: int) -> Column:
+    attempts = F.transform(markers, lambda marker: record(edits=_from_marker(cell, marker, max_edits), text=marker))
+    return bind(_nearest(attempts), lambda marker: F.when(marker != F.lower(cell), marker).otherwise(cell))
+
+
+def _with_title(cell: Column, titles: Column, max_edits: int) -> Column:
+    def mended(text: Column) -> Column:
+        return _nearest(flat_map(titles, lambda title: _attempts(text, title, max_edits)))
+
+    is_open = cell.rlike(SPACE) & glued_title(cell, titles["printed"]).isNull()
+    return F.coalesce(F.when(is_open, bind(normalize_space(cell), mended)), cell)
+
+
+def _attempts(text: Column, title: Column, max_edits: int) -> Column:
+    """The text with a title in place of each of its endings that comes near it."""
+
+    def attempt(ending: Column) -> Column:
+        fits = (ending != text) & (_numerals(ending) == _numerals(term))
+        return record(
+            edits=F.when(fits, _edits(ending, term, max_edits)),
+            rank=F.array(title["rank"], F.length(ending)),
+            text=F.concat_ws(" ", text_before(text, ending), title["printed"]),
+        )
+
+    # An edit adds or removes one word at most.
+    term, n_words = title["normalized"], title["n_words"]
+    sizes = F.sequence(F.greatest(n_words - max_edits, F.lit(1)), n_words + max_edits)
+    endings = F.transform(sizes, lambda size: F.call_function("substring_index", text, F.lit(" "), -size))
+    return F.transform(F.filter(endings, lambda ending: F.levenshtein(ending, term, max_edits) >= 0), attempt)
 
 
 def _telling_titles(rows: Column) -> Column:

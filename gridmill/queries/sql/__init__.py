@@ -17,8 +17,12 @@ REPAIR_PASSES = (
     "merge_wrapped_rows",
 )
 
-# Names for what other files give when they are run on the grids that these passes leave.
-AFTER_REPAIR = {"repair_tables": "promote_header", "repaired_tables": "labelled_grids"}
+# Names for what other files give when they are run before or after these passes.
+CHAINS = {
+    "repair_tables": (*REPAIR_PASSES, "promote_header"),
+    "repaired_tables": (*REPAIR_PASSES, "labelled_grids"),
+    "repair_misread_tables": ("respelled_rows", *REPAIR_PASSES, "promote_header"),
+}
 
 _BODY = r"(?:[$£€] ?)?(?:[0-9]{1,18}|[0-9]{1,3}(?:,[0-9]{3}){1,5})(?:\.[0-9]{1,4})?"
 
@@ -42,7 +46,7 @@ SHORTHANDS = {
 
 def is_stated(name: str) -> bool:
     """Whether there is a statement of this name."""
-    return name in AFTER_REPAIR or (files(__name__) / f"{name}.sql").is_file()
+    return name in CHAINS or (files(__name__) / f"{name}.sql").is_file()
 
 
 def statement(name: str, cleaned_rows: str | None = None) -> str:
@@ -53,8 +57,8 @@ def statement(name: str, cleaned_rows: str | None = None) -> str:
     steps = {"clean_cells": cleaned_rows} if cleaned_rows else {}
 
     def add(step: str) -> None:
-        if step in AFTER_REPAIR:
-            steps[step] = statement(AFTER_REPAIR[step], _repaired_grids())
+        if step in CHAINS:
+            steps[step] = _chained(CHAINS[step])
             return
         text = (files(__name__) / f"{step}.sql").read_text(encoding="utf-8")
         text = re.sub(r"{([A-Z]{3,})}", lambda name: SHORTHANDS[name[1]], text)
@@ -68,8 +72,8 @@ def statement(name: str, cleaned_rows: str | None = None) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}\n"
 
 
-def _repaired_grids() -> str:
+def _chained(names: tuple[str, ...]) -> str:
     rows = None
-    for name in REPAIR_PASSES:
+    for name in names:
         rows = statement(name, rows)
     return rows

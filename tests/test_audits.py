@@ -82,6 +82,28 @@ def test_mended_titles_are_split_off_and_mended_markers_reveal_a_doubled_column(
     assert {("2", "Keno", "6"), ("3", "Keno", "7")} < {tuple(cells) for _, cells in found}
 
 
+def test_random_slips_in_titles_and_markers_are_mended_as_by_trying_every_ending(spark, tmp_path):
+    rng, titles = random.Random(3), ["Aft Salon", "Aft Balcon", "Ocean  Deck 2", "Salón 😀 IV", "a b a b", "Atrium"]
+
+    def slipped(text):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
+            at = rng.randint(0, len(text))
+            text = text[:at] + rng.choice(["", "a", "3", "I", " ", "\xa0", "é"]) + text[at + rng.randint(0, 1) :]
+        return text
+
+    def grid():
+        own = rng.sample(titles, 3)
+        glued = [["1", slipped(f"{rng.choice(['Keno', 'a', ''])} {rng.choice(titles)}"), None] for _ in range(8)]
+        return [list(map(slipped, HEADER)), *([None, title] for title in own), *glued]
+
+    corpus = Corpus(write_corpus(tmp_path, raw_tables=[fragment(grid(), page) for page in range(300)]))
+    found = rows_of(passes.respelled_cells(spark, corpus.folder))
+
+    assert len(found) > 400
+    assert_same(found, audits.respelled_cells(corpus))
+    assert_same(found, run_sql("respelled_cells", corpus.folder))
+
+
 def test_a_planted_slip_is_named_with_its_value_or_admitted_to_be_unclear(spark, tmp_path):
     cases = {
         "sound": (misread(), None),

@@ -62,6 +62,15 @@ def test_stream(spark, tmp_path):
     assert_rows(RepairStream(spark, f"{tmp_path}/out").records().select("cells"), [(["1", "2"],)])
 
 
+def test_a_stream_takes_the_repair_options(spark, tmp_path):
+    data = write_corpus(tmp_path / "data", raw_tables=[fragment([[None, "Aft Salon"], ["1", "Keno Aft  Salon"]])])
+    (tmp_path / "raw_tables").mkdir()
+    shutil.copy(f"{data}/raw_tables.parquet", tmp_path / "raw_tables")
+    main(["stream", "repair", str(tmp_path), f"{tmp_path}/out", "--max-misread", "1", "--header", "none", *KEEP_ROWS])
+    found = RepairStream(spark, f"{tmp_path}/out").records().select("cells")
+    assert_rows(found, [([None, "Aft Salon"],), (["1", "Keno"],)])
+
+
 def test_extract(spark, drop, tmp_path, capsys):
     main(["extract", "raw", drop, f"{tmp_path}/out", "--vertical-strategy", "text"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/records"), [("a.pdf", 1, 0, 1, *ROWS)])

@@ -18,7 +18,17 @@ def plan_of(spark, sample, capsys):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-@pytest.mark.parametrize("name", ["repair_tables", "align_by_label", "parse_amounts", "repeated_header_rows"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "repair_tables",
+        "align_by_label",
+        "parse_amounts",
+        "repeated_header_rows",
+        "repair_misread_tables",
+        "respelled_cells",
+    ],
+)
 def test_repair_is_one_shuffle_and_one_evaluation_inside_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert plan.count("Exchange") == 1
