@@ -33,8 +33,11 @@ class HiddenMarkovModel(NamedTuple):
             result[members] += trellis.run_forward(stacked, steps)
         return result
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How often each start, transition and emission is expected to be used, stacked in that order."""
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, unit: float | None = None) -> np.ndarray:
+        """How often each start, transition and emission is expected to be used, stacked in that order.
+
+        With a ``unit``, what each token adds to an emission is rounded to a multiple of it.
+        """
         start, transition, emission = (np.zeros(table.shape) for table in self)
         trellis, states = _Trellis(self, offsets), np.arange(len(start))
         for _, stacked, steps in _side_by_side(symbols, offsets):
@@ -45,7 +48,8 @@ class HiddenMarkovModel(NamedTuple):
             for first in range(0, len(stacked), _TOKENS_IN_CACHE):
                 part = slice(first, first + _TOKENS_IN_CACHE)
                 cells = stacked[part, None] * len(states) + states
-                np.add.at(emission.ravel(), cells.ravel(), posteriors[part].ravel())
+                shares = np.rint(posteriors[part] / unit) * unit if unit else posteriors[part]
+                np.add.at(emission.ravel(), cells.ravel(), shares.ravel())
         return np.vstack([start, transition, emission])
 
 

@@ -27,6 +27,9 @@ SMOOTHING = 0.1
 # No word is empty, so this cannot be mistaken for one.
 END = ""
 
+# A token is shared out among the states in multiples of this. Such counts pack far smaller than arbitrary reals.
+COUNT_UNIT = 2**-10
+
 CLASSES = 1024
 BLOCK_BYTES = 16 << 20
 
@@ -171,10 +174,10 @@ def _initial_model(frequent: DataFrame, rare: DataFrame, n_states: int, seed: in
     class_expected = tokens[:, None] * np.random.RandomState(seed).exponential(1 / n_states, (CLASSES, n_states))
 
     shares = (-F.log1p(-uniform("word", F.lit(state), F.lit(seed))) / n_states for state in range(n_states))
-    expected = F.array(*(F.col("count") * share for share in shares)).cast("array<float>")
+    expected = F.array(*(F.rint(F.col("count") * share / COUNT_UNIT) * COUNT_UNIT for share in shares))
     # The symbols are stable because they are read back from storage.
     symbol = CLASSES + F.monotonically_increasing_id()
-    words = materialize(frequent.withColumns({"symbol": symbol, "expected": expected}))
+    words = materialize(frequent.withColumns({"symbol": symbol, "expected": expected.cast("array<float>")}))
     n_tokens, n_types = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     states = States(
@@ -198,7 +201,7 @@ def _baum_welch_pass(blocks: WordBlocks, model: LanguageModel) -> LanguageModel:
 
     def count(_: pa.ChunkedArray, texts: Words) -> pa.Table:
         (hmm, symbols), keys = states.restricted_to(texts.vocabulary), texts.vocabulary["symbol"]
-        counts = hmm.expected_counts(symbols[texts.ids], texts.offsets)
+        counts = hmm.expected_counts(symbols[texts.ids], texts.offsets, COUNT_UNIT)
         return summands(np.append(fixed_keys, keys[keys >= CLASSES]), counts, n_shards)
 
     partial_counts = blocks.map_with(model.words, states.look_up, states.record, count, SUMMANDS)

@@ -11,7 +11,7 @@ import pytest
 
 from gridmill.llm import queries, sql
 from gridmill.llm.hmm import HiddenMarkovModel
-from gridmill.llm.language_model import CLASSES, END, score_documents, train_language_model
+from gridmill.llm.language_model import CLASSES, COUNT_UNIT, END, score_documents, train_language_model
 from gridmill.llm.words import offsets_of
 from tests.compare import rows_of
 from tests.llm.inputs import ODD_TEXTS, arrow_table, frame, lower_words, prose, run_sql
@@ -44,6 +44,8 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths(hmm):
 
     assert np.allclose(hmm.log10_likelihoods(*FLAT), likelihoods)
     assert np.allclose(hmm.expected_counts(*FLAT), counts)
+    rounding = np.append(np.zeros(4), np.bincount(FLAT[0]) * COUNT_UNIT / 2)
+    assert (np.abs(hmm.expected_counts(*FLAT, COUNT_UNIT) - counts) <= rounding[:, None] + 1e-12).all()
 
 
 @pytest.mark.parametrize("switch", [0.2, 1e-9, 1e-60])
@@ -95,7 +97,7 @@ def test_a_pass_over_many_blocks_equals_one_in_memory_and_gives_each_of_many_wor
 
     symbols = np.array([symbol(token) for text in texts for token in (*text, END)])
     flat = symbols, offsets_of([len(text) + 1 for text in texts])
-    start, transition, emitted = np.split(before.expected_counts(*flat) + 0.1, [1, 4])
+    start, transition, emitted = np.split(before.expected_counts(*flat, COUNT_UNIT) + 0.1, [1, 4])
     assert len(emitted) > CLASSES + 70_000
     assert np.allclose(after.emission, emitted / emitted.sum(axis=0), rtol=1e-5, atol=0)
     assert np.allclose(after.transition, transition / transition.sum(axis=1, keepdims=True))
