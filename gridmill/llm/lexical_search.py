@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +63,7 @@ class Bm25:
         return 10**9 * counts // (1000 * counts + self.k1_tenths * length_factors)
 
 
-@dataclass(frozen=True)
-class ItemIndex:
+class ItemIndex(NamedTuple):
     """Term ``t`` of ``terms`` has the postings ``starts[t]:starts[t + 1]``, each an item's position and its repeats."""
 
     item_ids: pa.Array
@@ -107,11 +107,13 @@ def search_documents(
     schema = turns.selectExpr("item_id", "int(NULL) AS rank", "bigint(NULL) AS doc_id", "bigint(NULL) AS score").schema
     paths = {turn: f"{folder}/{turn}" for (turn,) in turns.select("turn").distinct().collect()}
     for turn, path in paths.items():
-        index = spark.sparkContext.broadcast(ItemIndex.of(turns.where(F.col("turn") == turn).toArrow()))
+        built = ItemIndex.of(turns.where(F.col("turn") == turn).toArrow())
+        # A plain tuple can be read by executors that have no copy of this package.
+        index = spark.sparkContext.broadcast(tuple(built))
         counts = materialize(
             texts.mapInArrow(partial(_count_terms, index), "doc_id long, length long, terms array<int>, tf array<int>")
         )
-        statistics = spark.sparkContext.broadcast(_statistics(counts, len(index.value.terms), formula))
+        statistics = spark.sparkContext.broadcast(_statistics(counts, len(built.terms), formula))
         heaps = counts.where("size(terms) > 0").mapInArrow(
             partial(_fill_heaps, index, statistics, formula, k), schema[:1].add("doc_id", "long").add("score", "long")
         )
@@ -140,7 +142,7 @@ def _in_turns(items: DataFrame, index_bytes: int) -> DataFrame:
 
 def _count_terms(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's ``length``, the indexed ``terms`` that it holds, and their counts ``tf``."""
-    indexed = index.value.terms
+    indexed = ItemIndex(*index.value).terms
     for batch in chunks(batches, "text"):
         words = split_terms(batch["text"])
         terms = pc.index_in(words.vocabulary, value_set=indexed).fill_null(-1).to_numpy()[words.ids]
@@ -163,7 +165,7 @@ def _statistics(counts: DataFrame, n_indexed: int, formula: Bm25) -> tuple[np.nd
 def _fill_heaps(
     shared_index: Broadcast, statistics: Broadcast, formula: Bm25, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index, (weights, n_docs, n_terms) = shared_index.value, statistics.value
+    index, (weights, n_docs, n_terms) = ItemIndex(*shared_index.value), statistics.value
     n_items, list_lengths = len(index.item_ids), np.diff(index.starts)
     heaps = Heaps(np.ones(n_items), k)
     for batch in batches:
