@@ -69,7 +69,8 @@ def header_paths(corpus):
 
 def stitch_by_header_paths(corpus):
     columns, fragments = grouped(header_paths(corpus), lambda row: row[:3]), []
-    heights = {(row["doc_id"], row["page"]): row["page_height"] for row in corpus.table("page_segments")}
+    marks = sorted(corpus.table("page_segments") + corpus.table("page_words"), key=lambda row: row["page_height"])
+    heights = {(row["doc_id"], row["page"]): row["page_height"] for row in marks}
     for key, table, page in sorted(_tables(corpus), key=lambda found: found[0]):
         place = dict(zip(("doc_id", "page", "table_no"), key), page_height=heights[key[:2]])
         fragments.append(Fragment(place | {"bbox": dict(zip(SIDES, pages.box(table)))}))
