@@ -26,9 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gridmill.llm.ranking import HIGHEST
+from gridmill.llm.segments import MESSAGE_ORDER, SEGMENT, cut_into_segments
 from gridmill.llm.survivors import Move, Survivors
 from gridmill.llm.words import text_or_empty
-from gridmill.workspace import materialize, materialize_counting, spread
+from gridmill.workspace import materialize, spread
 
 WHITE_SPACE = " \t\n\v\f\r"
 SENTENCE_MARKS = (".", "!", "?")
@@ -44,7 +45,6 @@ _NEXT = {
 }
 _LEGAL_PAIRS = ("su", "ua", "au")
 
-_SEGMENT = ["conv_id", "segment"]
 _TALLIES = ", ".join(f"{name} long" for name in ("first_turn", "last_turn", "n_turns", *COUNTS))
 _MESSAGES = "array<struct<turn: long, role: string, text: string>>"
 _ROWS_PER_BATCH = 512
@@ -73,7 +73,8 @@ def repair_conversations(
     A conversation usually gives one row, marked ``whole``. One that spans several segments of ``segment_turns``
     turn numbers, or has over ``part_chars`` characters, comes in rows to be read by ``segment`` and ``part``; these
     two sizes never change the repair. Each row also has its ``audit``, the edits' letters in order, its ``COUNTS``,
-    and the ``first_turn``, ``last_turn`` and ``n_turns`` of its input. Inserted messages have no ``turn``.
+    and the ``first_turn``, ``last_turn`` and ``n_turns`` of its input. Inserted messages have no ``turn``. A turn
+    that holds much of the table, null included, is spread over several segments; see ``cut_into_segments``.
 
     A message's first fault counts: ``blank`` (only white space), ``duplicate`` (its role and text came earlier) or
     ``truncated`` (it does not end in one of ``SENTENCE_MARKS``). The first two must be deleted. ``illegal`` counts the
@@ -85,9 +86,12 @@ def repair_conversations(
     """
     if segment_turns < 1 or part_chars < 1:
         raise ValueError("segment_turns and part_chars must be at least 1")
-    rows, grammar = _described(messages, segment_turns), _Grammar(costs)
+    known = messages.where(F.isnotnull("conv_id"))
+    rows = known.select("conv_id", F.col("turn").cast("long"), text_or_empty("role"), text_or_empty())
+    rows, cut = cut_into_segments(rows, segment_turns)
+    rows, grammar = _described(rows), _Grammar(costs)
     columns = f"segment long, part int, whole boolean, audit string, {_TALLIES}, messages {_MESSAGES}"
-    return _map_segments(rows, _borders(rows, grammar), partial(_repair_segment, grammar, part_chars), columns)
+    return _map_segments(rows, _borders(rows, cut, grammar), partial(_repair_segment, grammar, part_chars), columns)
 
 
 def audit_conversations(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
@@ -112,7 +116,7 @@ def audit_conversations(repaired: DataFrame, expected: DataFrame | None = None)
         return ((conv_id, *_audit(own)) for conv_id, own in groupby(rows, itemgetter("conv_id")))
 
     columns = ", ".join([*(f"{name} long" for name in ("gaps", *COUNTS)), "audit string, repaired_sha256 string"])
-    return _map_rows(spread(parts, "conv_id").sortWithinPartitions(*_SEGMENT, "part"), audit_each, columns)
+    return _map_rows(spread(parts, "conv_id").sortWithinPartitions(*SEGMENT, "part"), audit_each, columns)
 
 
 class _Message(NamedTuple):
@@ -174,34 +178,28 @@ def _due_role(state: int) -> str:
     return "assistant" if state == _AFTER_USER else "user"
 
 
-def _described(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """Each message with its ``segment``, a ``digest`` of role and text, and the ``fault`` that shows in it alone."""
-    rows = messages.where(F.isnotnull("conv_id")).select(
-        "conv_id", F.col("turn").cast("long"), text_or_empty("role"), text_or_empty()
-    )
+def _described(rows: DataFrame) -> DataFrame:
+    """Each message with a ``digest`` of role and text, and the ``fault`` that shows in it alone."""
     ending = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1)
     return rows.withColumns(
         {
-            "segment": F.coalesce(F.expr(f"turn DIV {segment_turns}"), F.lit(-HIGHEST - 1)),
             "fault": F.when(ending == "", "blank").when(~ending.isin(*SENTENCE_MARKS), "truncated"),
             "digest": F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)),
         }
     )
 
 
-def _borders(rows: DataFrame, grammar: _Grammar) -> DataFrame:
+def _borders(rows: DataFrame, cut: DataFrame | None, grammar: _Grammar) -> DataFrame:
     """The ``border`` of every segment of the conversations that have several."""
-    segments = rows.select(_SEGMENT).distinct().withColumn("n", F.count("*").over(Window.partitionBy("conv_id")))
-    cut, n_cut = materialize_counting(segments.where("n > 1").drop("n"), F.lit(True))
-    if not n_cut:
-        return cut.selectExpr(*_SEGMENT, f"struct({_START} AS entry) AS border")
-    rows = rows.join(cut, _SEGMENT, "semi")
+    if cut is None:
+        return rows.where("false").selectExpr(*SEGMENT, f"struct({_START} AS entry) AS border")
+    rows = rows.join(cut, SEGMENT, "semi")
     first_said = F.min("segment").over(Window.partitionBy("conv_id", "digest"))
-    said = rows.select(*_SEGMENT, "digest").distinct().withColumn("first_said", first_said)
-    seen = materialize(said.where("segment > first_said").groupBy(_SEGMENT).agg(F.collect_list("digest").alias("seen")))
+    said = rows.select(*SEGMENT, "digest").distinct().withColumn("first_said", first_said)
+    seen = materialize(said.where("segment > first_said").groupBy(SEGMENT).agg(F.collect_list("digest").alias("seen")))
     crossings = _map_segments(
         rows,
-        seen.selectExpr(*_SEGMENT, "struct(seen) AS border"),
+        seen.selectExpr(*SEGMENT, "struct(seen) AS border"),
         partial(_cross_segment, grammar),
         "segment long, initial string, ways array<array<long>>",
     )
@@ -210,9 +208,9 @@ def _borders(rows: DataFrame, grammar: _Grammar) -> DataFrame:
         for conv_id, own in groupby(_tuples(batches), itemgetter(0)):
             yield from ((conv_id, *leg) for leg in _route(grammar, own))
 
-    ordered = crossings.repartition("conv_id").sortWithinPartitions(_SEGMENT)
+    ordered = crossings.repartition("conv_id").sortWithinPartitions(SEGMENT)
     route = _map_rows(ordered, route_each, "segment long, entry int, exit int, initial_before string")
-    return route.join(seen, _SEGMENT, "left").select(*_SEGMENT, F.struct(*_Border._fields).alias("border"))
+    return route.join(seen, SEGMENT, "left").select(*SEGMENT, F.struct(*_Border._fields).alias("border"))
 
 
 def _cross_segment(grammar: _Grammar, messages: Iterator[_Message], _: _Border) -> Iterator[tuple]:
@@ -298,8 +296,8 @@ def _audit(parts: Iterator[dict]) -> tuple:
         counts = [count + part[name] for count, name in zip(counts, COUNTS)]
         audit.append(part["audit"])
         if part["n_turns"]:
+            n_turns += part["n_turns"] - (part["first_turn"] == last)
             first, last = part["first_turn"] if first is None else first, part["last_turn"]
-            n_turns += part["n_turns"]
         if part["lines"] is not None:
             hashed.update(separator + part["lines"])
             separator = b"\n"
@@ -317,15 +315,15 @@ def _map_segments(
     """
 
     def each_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, messages in groupby(map(_Message._make, _tuples(batches)), attrgetter(*_SEGMENT)):
+        for key, messages in groupby(map(_Message._make, _tuples(batches)), attrgetter(*SEGMENT)):
             head = next(messages)
             border = _Border(**(head.border or {}))
             marked = _mark_duplicates(messages if head.border else chain([head], messages), set(border.seen or ()))
             for result in work(marked, border):
                 yield *key, *result
 
-    together = spread(rows.unionByName(borders, allowMissingColumns=True), *_SEGMENT)
-    ordered = together.sortWithinPartitions(*_SEGMENT, "turn", "role", "text").select(*_Message._fields)
+    together = spread(rows.unionByName(borders, allowMissingColumns=True), *SEGMENT)
+    ordered = together.sortWithinPartitions(*SEGMENT, *MESSAGE_ORDER).select(*_Message._fields)
     return _map_rows(ordered, each_segment, columns)
 
 

@@ -113,6 +113,30 @@ def test_a_tie_that_only_the_last_turn_settles_is_carried_over_many_tasks(spark,
     assert_rows(audit_conversations(repaired).select("audit", "illegal"), [(opening + "KR" * 10_000, length - 1)])
 
 
+@pytest.mark.parametrize("segment_turns", [1, 4])
+def test_messages_that_share_a_turn_or_have_none_are_cut_by_position(spark, segment_turns):
+    rng = random.Random(segment_turns)
+    roles, texts = ["user", "assistant", "system", None], [*(f"Line {i}." for i in range(40)), *ODD_TEXTS]
+    rows = [(1, rng.choice([0, 0, 1, 5, 40]), rng.choice(roles), rng.choice(texts)) for _ in range(70)]
+    rows += [(2, None, rng.choice(roles), rng.choice(texts)) for _ in range(50)] + [(2, 3, "user", "Last.")]
+    rows += [(3, 7, "user", "Again.")] * 45 + [(4, turn, "user", f"Line {turn}.") for turn in (0, 1, 9)]
+
+    repaired = repair_conversations(frame(spark, "conversations", rows), segment_turns=segment_turns, part_chars=100)
+
+    assert_rows(audit_conversations(repaired), audits(rows))
+    segments = grouped(rows_of(repaired.select("conv_id", "segment", "audit")), lambda row: row[:2])
+    assert max(sum(len(part[2].replace("I", "")) for part in own) for own in segments.values()) == segment_turns
+
+
+def test_copies_of_one_message_are_spread_over_all_tasks(spark):
+    copies = spark.range(60_000).selectExpr("1 AS conv_id", "0 AS turn", "'user' AS role", "'Hello?' AS text")
+    repaired = repair_conversations(copies)
+    tasks = repaired.selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    audited = audit_conversations(repaired).select("gaps", "duplicate", "illegal", "audit")
+    assert_rows(audited, [(0, 59_999, 59_999, "K" + "D" * 59_999 + "I")])
+
+
 def test_moves_are_handed_out_once_the_survivors_coalesce():
     stay, cross = [Move(0, 0, 0, "a"), Move(1, 1, 0, "b")], [Move(0, 0, 0, "a"), Move(0, 1, 0, "c")]
     survivors = Survivors(0)
