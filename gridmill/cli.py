@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.learning.role_sequences import load_role_model
-from gridmill.options import AXIS_STRATEGIES, HEADER_MODES, DetectionSettings, RepairOptions
+from gridmill.options import AXIS_STRATEGIES, HEADER_MODES, PAGE_GAPS, DetectionSettings, RepairOptions
 from gridmill.plans.export import ExportOptions, export_corpus
 from gridmill.plans.extraction import DECODERS, checked_ranges
 from gridmill.plans.records import extract_clean_records, extract_raw_records
@@ -105,7 +105,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder and write its rows to OUTPUT/result."""
     query = QUERIES[arguments.name]
     offered = {"output": arguments.output, "name": arguments.table_name, "labels": arguments.labels}
-    offered["settings"] = DetectionSettings(region_gap_y=arguments.region_gap_y, region_gap_x=arguments.region_gap_x)
+    offered["settings"] = DetectionSettings(**{gap: getattr(arguments, gap) for gap in PAGE_GAPS})
     taken = {name: value for name, value in offered.items() if value and name in inspect.signature(query).parameters}
     with scratch_scope(spark):
         query(spark, arguments.input, **taken).write.parquet(f"{arguments.output}/result")
@@ -187,9 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, names=list(QUERIES))
     query.add_argument("--table-name", help="the catalog table that the query replaces")
     query.add_argument("--labels", nargs="+", help="the header that to_named_table publishes")
-    for axis in "yx":
-        default = getattr(DetectionSettings, f"region_gap_{axis}")
-        query.add_argument(f"--region-gap-{axis}", type=float, default=default, help="for extract_page_regions")
+    for gap in PAGE_GAPS:
+        flag, default = f"--{gap.replace('_', '-')}", getattr(DetectionSettings, gap)
+        query.add_argument(flag, type=float, default=default, help="for extract_page_regions and page_blocks")
     command(_stream, streaming, repair, names=list(STREAMS)).add_argument("--files-per-batch", type=int)
     resume = command(_resume, repair)
     resume.add_argument("--waves", type=int, default=8, help="how many times progress is recorded")

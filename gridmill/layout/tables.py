@@ -7,6 +7,7 @@ from gridmill.functions.arrays import bind, or_empty, record, sorted_set
 from gridmill.functions.geometry import enclosing_box
 from gridmill.functions.reuse import built_once
 from gridmill.layout import words as text
+from gridmill.layout.blocks import numbered_blocks
 from gridmill.layout.cells import find_cells, group_cells
 from gridmill.layout.edges import as_edge, edges_by_page, join_edges, snap_edges
 from gridmill.layout.regions import numbered_regions
@@ -15,7 +16,8 @@ from gridmill.schemas import PAGE_KEY
 
 # ``lines`` follows drawn rules, ``text`` the gaps between words, and ``auto`` takes ``text`` on the
 # pages where ``lines`` finds nothing. ``regions`` first cuts the page at its wide gaps, and leaves out prose.
-STRATEGIES = ("lines", "text", "auto", "regions")
+# ``mixed`` finds the ruled tables and then, among the words outside these, whole unruled ones.
+STRATEGIES = ("lines", "text", "auto", "regions", "mixed")
 
 # The ``strategy`` of a fragment that was found with rules along one axis only.
 _HALF_RULED = {"h": "ruled_rows", "v": "ruled_columns"}
@@ -59,6 +61,8 @@ def detect_tables_outer(pages: DataFrame, settings: DetectionSettings, strategy:
     kept, tolerance = pages.drop("edges", "words").columns, settings.text_tolerance
     if strategy == "regions":
         return pages.select(*kept, F.inline_outer(_region_fragments(settings)))
+    if strategy == "mixed":
+        return with_ruled_tables(pages, settings).select(*kept, F.inline_outer(_mixed_fragments(settings)))
     chosen = {"h": settings.horizontal_strategy, "v": settings.vertical_strategy}
     ruled_axes = [axis for axis, own in chosen.items() if (own or strategy) != "text"]
     if not ruled_axes:
@@ -115,6 +119,10 @@ def _sorted_marks() -> dict[str, Column]:
 
 @built_once
 def _ruled_fragments(tolerance: float) -> Column:
+    return _filled_tables(placed_words(), tolerance)
+
+
+def _filled_tables(placed: Column, tolerance: float) -> Column:
     def fragments(texts: Column) -> Column:
         def fragment(table: Column) -> Column:
             return record(
@@ -126,7 +134,7 @@ def _ruled_fragments(tolerance: float) -> Column:
 
         return F.transform("tables", fragment)
 
-    return bind(text.cell_texts(placed_words(), tolerance), fragments)
+    return bind(text.cell_texts(placed, tolerance), fragments)
 
 
 @built_once
@@ -148,6 +156,25 @@ def _region_fragments(settings: DetectionSettings) -> Column:
     return F.transform(F.filter(numbered_regions(settings), lambda region: region["is_table"]), fragment)
 
 
+@built_once
+def _mixed_fragments(settings: DetectionSettings) -> Column:
+    """The ruled and the unruled tables of a page, numbered together from the top and then from the left."""
+
+    def fragment(block: Column) -> Column:
+        return record(table_no=block["block_no"], strategy="text", bbox=block["bbox"], cell_rows=block["cell_rows"])
+
+    def of_both_kinds(placed: Column) -> Column:
+        loose = F.filter(placed, lambda item: item["cell_no"].isNull())["word"]
+        unruled = F.filter(numbered_blocks(loose, settings), lambda block: block["is_table"])
+        return F.concat(_filled_tables(placed, settings.text_tolerance), F.transform(unruled, fragment))
+
+    def with_place(table: Column) -> Column:
+        return record(top=table["bbox"]["y0"], left=table["bbox"]["x0"], table=table)
+
+    ordered = F.sort_array(F.transform(bind(placed_words(), of_both_kinds), with_place))["table"]
+    return F.transform(ordered, lambda table, i: table.withField("table_no", i + 1))
+
+
 @built_once
 def _half_ruled_fragments(axis: str, tolerance: float) -> Column:
     def fragments(banded: Column) -> Column:

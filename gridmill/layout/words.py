@@ -7,7 +7,7 @@ The expressions here take arrays that belong to one page: its words, sorted from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import bind, record, runs
+from gridmill.functions.arrays import bind, count_where, record, runs
 from gridmill.functions.geometry import is_finite
 from gridmill.functions.reuse import built_once
 from gridmill.schemas import CORNERS, PAGE_KEY
@@ -109,6 +109,16 @@ def unruled_grid(words: Column, tolerance: float) -> Column:
     return bind(_starts(words, "x", tolerance), with_columns)
 
 
+def column_starts(words: Column, tolerance: float) -> Column:
+    """The left side of each column of the ``unruled_grid``."""
+    return _starts(words, "x", tolerance)
+
+
+def count_lines(words: Column, tolerance: float) -> Column:
+    """The number of rows of the ``unruled_grid``."""
+    return count_where(words, lambda word, i: (i == 0) | (word["y0"] - F.get(words, i - 1)["y0"] > tolerance))
+
+
 def cut_at_gaps(words: Column, axis: str, gap: float) -> Column:
     """Words cut into parts, from the left or the top, wherever over ``gap`` of white space runs across an axis."""
     return _split_by(words, _starts(words, axis, gap), f"{axis}0")

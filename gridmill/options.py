@@ -8,6 +8,7 @@ if TYPE_CHECKING:
 
 HEADER_MODES = ("auto", "first", "none")
 AXIS_STRATEGIES = ("lines", "text")
+PAGE_GAPS = ("region_gap_y", "region_gap_x", "table_gap_y")
 
 # The labels that together identify the header row of a gaming report.
 GAMING_MARKERS = ("game theme", "coin-in", "coin-out")
@@ -69,6 +70,7 @@ class DetectionSettings:
         horizontal_strategy: the same for rows. An axis without one follows the decoder's strategy.
         region_gap_y: white space higher than this parts two regions of a page.
         region_gap_x: so does white space wider than this.
+        table_gap_y: an unruled table may go on below white space up to this high, if its columns do.
     """
 
     snap_tolerance: float = 3.0
@@ -80,6 +82,7 @@ class DetectionSettings:
     horizontal_strategy: str | None = None
     region_gap_y: float = 20.0
     region_gap_x: float = 30.0
+    table_gap_y: float = 60.0
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -91,5 +94,5 @@ class DetectionSettings:
 
     def as_keywords(self) -> dict[str, float | str]:
         """The settings that have a value, as third-party decoders take them. Those know no gaps between regions."""
-        unset = {name: getattr(DetectionSettings, name) for name in ("region_gap_y", "region_gap_x")}
+        unset = {name: getattr(DetectionSettings, name) for name in PAGE_GAPS}
         return {name: value for name, value in vars(self).items() if value != unset.get(name)}

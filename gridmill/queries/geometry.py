@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmill.layout import cells, edges, regions, tables, tuning
+from gridmill.layout import blocks, cells, edges, regions, tables, tuning
 from gridmill.layout import header_paths as spans
 from gridmill.layout.words import words_by_page
 from gridmill.operators.fragments import as_raw_tables, grid_rows, to_records
@@ -60,6 +60,24 @@ def extract_page_regions(
     return found.select(*PAGE_KEY, "region_no", "path", "bbox.*", "n_words", "is_table", "cell_rows")
 
 
+def page_blocks(spark: SparkSession, data_dir: str, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """Every page's words in blocks of prose and unruled tables, which wide gutters and blank rows do not break up."""
+    found = blocks.page_blocks(words_by_page(read_table(spark, data_dir, "page_words")), settings)
+    return found.select(*PAGE_KEY, "block_no", "bbox.*", "n_words", "is_table", "cell_rows")
+
+
+def detect_mixed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all ruled and unruled tables, however many of each share a page, and without its prose."""
+    return grid_rows(tables.detect_tables(pages(spark, data_dir), strategy="mixed"), "strategy")
+
+
+def stitch_mixed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The tables of ``detect_mixed_tables`` repaired and merged across pages. Grids go to ``raw_tables.parquet``."""
+    detected = tables.detect_tables(pages(spark, data_dir), strategy="mixed")
+    stored = write_table(as_raw_tables(detected), f"{output_folder(spark, output)}/raw_tables.parquet")
+    return stitch_pages(repair_tables(stored))
+
+
 def header_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of a ruled table with all the labels above it, from the banner down to its own."""
     return spans.header_paths(spans.headed_tables(pages(spark, data_dir)))

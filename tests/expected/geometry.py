@@ -60,6 +60,46 @@ def extract_page_regions(corpus, **gaps):
             yield *key, number, path, *pages.box(words), len(words), min(len(grid), len(grid[0])) > 1, grid
 
 
+def page_blocks(corpus, **gaps):
+    for key, page in corpus.pages.items():
+        for number, words in enumerate(pages.blocks(page.words, **gaps), 1):
+            grid = pages.unruled(words)
+            yield *key, number, *pages.box(words), len(words), pages.is_table(grid), grid
+
+
+def _mixed_tables(corpus):
+    for key, page in sorted(corpus.pages.items()):
+        found = [(pages.box(table), "lines", page.grid(table)) for table in page.tables]
+        loose = [(pages.box(own), "text", pages.unruled(own)) for own in pages.blocks(page.words_in.get(None, []))]
+        found += [block for block in loose if pages.is_table(block[2])]
+        for number, table in enumerate(sorted(found, key=lambda table: (table[0][1], table[0][0])), 1):
+            yield (*key, number), *table
+
+
+def detect_mixed_tables(corpus):
+    return [(*key, strategy, *row) for key, _, strategy, grid in _mixed_tables(corpus) for row in enumerate(grid)]
+
+
+def stitch_mixed_tables(corpus):
+    heights = _heights(corpus)
+    return _stitched(_fragment(key, box, heights, cell_rows=grid) for key, box, _, grid in _mixed_tables(corpus))
+
+
+def _heights(corpus):
+    marks = sorted(corpus.table("page_segments") + corpus.table("page_words"), key=lambda row: row["page_height"])
+    return {(row["doc_id"], row["page"]): row["page_height"] for row in marks}
+
+
+def _fragment(key, box, heights, **other):
+    place = dict(zip(("doc_id", "page", "table_no"), key), page_height=heights[key[:2]], bbox=dict(zip(SIDES, box)))
+    return Fragment(place | other)
+
+
+def _stitched(fragments):
+    documents = grouped(fragments, lambda fragment: fragment.doc_id).values()
+    return [row for own in documents for chain in chains(own) for row in chain.records()]
+
+
 def header_paths(corpus):
     for key, table, page in _tables(corpus):
         n_rows, above = page.header(table)
@@ -68,16 +108,12 @@ def header_paths(corpus):
 
 
 def stitch_by_header_paths(corpus):
-    columns, fragments = grouped(header_paths(corpus), lambda row: row[:3]), []
-    marks = sorted(corpus.table("page_segments") + corpus.table("page_words"), key=lambda row: row["page_height"])
-    heights = {(row["doc_id"], row["page"]): row["page_height"] for row in marks}
+    columns, heights, fragments = grouped(header_paths(corpus), lambda row: row[:3]), _heights(corpus), []
     for key, table, page in sorted(_tables(corpus), key=lambda found: found[0]):
-        place = dict(zip(("doc_id", "page", "table_no"), key), page_height=heights[key[:2]])
-        fragments.append(Fragment(place | {"bbox": dict(zip(SIDES, pages.box(table)))}))
+        fragments.append(_fragment(key, pages.box(table), heights))
         records = grids.cleaned(page.grid(table))[columns[key][0][4] :]
         fragments[-1].table = grids.Table(True, [column[-1] for column in columns[key]], records)
-    documents = grouped(fragments, lambda fragment: fragment.doc_id).values()
-    return [row for own in documents for chain in chains(own) for row in chain.records()]
+    return _stitched(fragments)
 
 
 def detect_tables_by_axis(corpus):

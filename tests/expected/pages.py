@@ -111,6 +111,53 @@ def regions(words, gap_y=20, gap_x=30, path=()):
     return [leaf for i, part in enumerate(parts) for leaf in regions(part, gap_y, gap_x, (*path, i))]
 
 
+def start_alike(one, other):
+    def corner(words):
+        return min((w.x0, w.text) for w in words if w.y0 - box(words)[1] <= 3)[1]
+
+    return corner(one) == corner(other) and any(map(str.isalpha, corner(one)))
+
+
+def share_lines(one, other):
+    ours, theirs = len(lines(one)), len(lines(other))
+    return 3 * (ours + theirs - len(lines(one + other))) >= 2 * min(ours, theirs)
+
+
+def share_columns(upper, lower):
+    def columns(words):
+        return [set(column) for column in chains(words, lambda w: w.x0, lambda w: w.x1, 3)]
+
+    def used(words):
+        return {i for i, column in enumerate(columns(upper + lower)) if column.intersection(words)}
+
+    larger, shared = max(upper, lower, key=len), len(used(upper) & used(lower))
+    return len(used(larger)) == len(columns(larger)) and shared > max(min(len(used(upper)), len(used(lower))) / 2, 1)
+
+
+def blocks(words, gap_y=20, gap_x=30, table_gap=60):
+    """The words of every block, in order."""
+    found, proper = [], [w for w in words if w.x0 <= w.x1 and w.y0 <= w.y1]
+    for band in chains(proper, lambda w: w.y0, lambda w: w.y1, gap_y):
+        pieces = []
+        for strip in chains(band, lambda w: w.x0, lambda w: w.x1, gap_x):
+            if not pieces or not share_lines(pieces[-1], strip) or start_alike(pieces[-1], strip):
+                pieces.append([])
+            pieces[-1] += strip
+        for piece in pieces:
+            x0, y0, x1, _ = box(piece)
+            near = [b for b in found if box(b)[0] <= x1 and x0 <= box(b)[2] and y0 - box(b)[3] <= table_gap]
+            above = min(near, key=lambda block: y0 - box(block)[3], default=None)
+            if above and share_columns(above, piece) and not start_alike(above, piece):
+                above += piece
+            else:
+                found.append(piece)
+    return found
+
+
+def is_table(grid):
+    return min(len(grid), len(grid[0])) > 1
+
+
 class Page:
     def __init__(self, segments, words):
         self.segments = segments
