@@ -42,6 +42,38 @@ def cheapest_path(costs: Column, start: Sequence[int], transitions: Sequence[Seq
     return F.aggregate(costs, record(costs=F.lit(None).cast("array<bigint>"), paths=no_paths), step, best)
 
 
+def cheapest_through(costs: Column, start: Sequence[int], transitions: Sequence[Sequence[int]]) -> Column:
+    """For each step and state of ``cheapest_path``, the cost of the cheapest whole path that is in that state then.
+
+    This is the forward-backward algorithm with minima for sums: one sweep from either end.
+    """
+
+    def sweep(steps: Column, first: Sequence[int], ways_in: Sequence[Sequence[int]]) -> Column:
+        """What it costs to arrive in each state at each step; ``ways_in[b][a]`` is the cost from ``a`` to ``b``."""
+
+        def onward(spent: Column) -> Column:
+            return F.array(*(F.least(*(spent[before] + cost for before, cost in enumerate(own))) for own in ways_in))
+
+        def step(arrivals: Column, own: Column) -> Column:
+            spent = F.zip_with(F.element_at(arrivals, -1), own, lambda so_far, cost: so_far + cost)
+            return F.array_append(arrivals, bind(spent, onward))
+
+        return F.aggregate(steps, F.array(F.lit(list(first)).cast("array<bigint>")), step)
+
+    def of_steps(steps: Column) -> Column:
+        def summed(sweeps: Column) -> Column:
+            def at(own: Column, i: Column) -> Column:
+                before, after = F.get(sweeps["forward"], i), F.get(sweeps["backward"], F.size(steps) - 1 - i)
+                return F.transform(own, lambda cost, state: F.get(before, state) + cost + F.get(after, state))
+
+            return F.transform(steps, at)
+
+        forward = sweep(steps, start, list(zip(*transitions)))
+        return bind(record(forward=forward, backward=sweep(F.reverse(steps), [0] * len(start), transitions)), summed)
+
+    return bind(costs, of_steps)
+
+
 def best_alignment(left: Column, right: Column, gain: Callable[[Column, Column], Column]) -> Column:
     """For each element of ``left``, the position of its partner in ``right``, or null.
 

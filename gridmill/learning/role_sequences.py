@@ -16,7 +16,7 @@ from gridmill.functions.arrays import bind, record, unpack
 from gridmill.learning.classifier import is_held_out
 from gridmill.learning.rows import reviewed_roles
 from gridmill.operators import row_roles, wrapping
-from gridmill.operators.row_roles import ABSORBED_ROLES, ROLES, TRAITS, Costs, RoleModel
+from gridmill.operators.row_roles import ABSORBED_ROLES, COSTS_PER_NAT, ROLES, TRAITS, Costs, RoleModel
 from gridmill.options import RepairOptions
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.workspace import materialize, write_table
@@ -29,7 +29,6 @@ _FIRST_ROW = len(ROLES)
 
 # What is added to every count, so that nothing is impossible merely because nobody has reviewed it yet.
 _PRIOR_COUNT = 0.1
-_COSTS_PER_NAT = 1000
 
 
 def merge_rows_by_role(cleaned: DataFrame, reviews: DataFrame, folder: str) -> DataFrame:
@@ -42,6 +41,22 @@ def merge_rows_by_role(cleaned: DataFrame, reviews: DataFrame, folder: str) -> D
     return wrapping.trace_wrapped_rows(cleaned).selectExpr("* EXCEPT (cells)", "'data' AS role", "cells")
 
 
+def doubtful_folds(cleaned: DataFrame, reviews: DataFrame, folder: str, max_odds: float) -> DataFrame:
+    """The rows of ``fold_odds`` that are worth a person's look, with their ``reviewed_role`` and the ``reason``.
+
+    A row is ``unsure`` if nobody has reviewed it and its odds are at most ``max_odds``. It is ``disputed`` if they
+    are higher and yet its review would handle it the other way, which suggests that the review is wrong. The
+    model is learned into ``folder``. Without any reviewed row, all odds are even.
+    """
+    model = learn_role_model(cleaned, reviews, folder) or RoleModel.uninformed()
+    weighed = row_roles.fold_odds(cleaned.join(_verdicts(reviews), FRAGMENT_KEY, "left"), model, "verdicts")
+    rows = weighed.withColumn("reviewed_role", F.try_element_at("verdicts", "row_idx")).drop("verdicts")
+    disagree = F.col("reviewed_role").isin(*ABSORBED_ROLES) != F.col("role").isin(*ABSORBED_ROLES)
+    is_sure = F.col("odds") > max_odds
+    reason = F.when(is_sure & disagree, "disputed").when(~is_sure & F.isnull("reviewed_role"), "unsure")
+    return rows.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
 def learn_role_model(cleaned: DataFrame, reviews: DataFrame, folder: str) -> RoleModel | None:
     """Save a ``model`` of all reviews and its ``quality`` in ``folder``, and return what ``load_role_model`` does.
 
@@ -62,10 +77,15 @@ def load_role_model(spark: SparkSession, folder: str) -> RoleModel | None:
     return _from_counts(spark.read.parquet(f"{folder}/model"))
 
 
-def _reviewed_grids(cleaned: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The grids that have reviews, with their ``verdicts`` as a map from row to role."""
+def _verdicts(reviews: DataFrame) -> DataFrame:
+    """Each reviewed fragment's ``verdicts`` as a map from row to role."""
     verdicts = F.map_from_entries(F.collect_list(F.struct("row_idx", "known"))).alias("verdicts")
-    reviewed = cleaned.join(reviewed_roles(reviews).groupBy(FRAGMENT_KEY).agg(verdicts), FRAGMENT_KEY)
+    return reviewed_roles(reviews).groupBy(FRAGMENT_KEY).agg(verdicts)
+
+
+def _reviewed_grids(cleaned: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The grids that have reviews, with the ``verdicts`` on rows that exist."""
+    reviewed = cleaned.join(_verdicts(reviews), FRAGMENT_KEY)
     existing = F.map_filter("verdicts", lambda row_idx, _: row_idx.between(0, F.size("cell_rows") - 1))
     return materialize(reviewed.select("cell_rows", existing.alias("verdicts"), is_held_out().alias("held_out")))
 
@@ -103,7 +123,7 @@ def _from_counts(table: DataFrame) -> RoleModel | None:
 
 def _costs(counts: Sequence[float]) -> Costs:
     total = sum(counts)
-    return tuple(round(_COSTS_PER_NAT * math.log(total / count)) for count in counts)
+    return tuple(round(COSTS_PER_NAT * math.log(total / count)) for count in counts)
 
 
 def _quality(grids: DataFrame, model: RoleModel | None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, count_where, items_between, map_runs, record, resized
 from gridmill.functions.reuse import built_once
-from gridmill.functions.sequences import cheapest_path
+from gridmill.functions.sequences import cheapest_path, cheapest_through
 from gridmill.functions.text import blank_to_null, filled, is_blank
 from gridmill.functions.titles import NUMERAL, TOTAL_WORDS
 from gridmill.operators.fragments import column_values, explode_positions, grid_width
@@ -49,6 +49,7 @@ TRAITS = {
 }
 
 Costs = tuple[int, ...]
+COSTS_PER_NAT = 1000
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,12 @@ class RoleModel:
     transitions: tuple[Costs, ...]
     emissions: tuple[tuple[Costs, ...], ...]
 
+    @classmethod
+    def uninformed(cls) -> "RoleModel":
+        """The model to which all sequences of roles are equally likely."""
+        even = (0,) * len(ROLES)
+        return cls(even, (even,) * len(ROLES), tuple((even,) * n_levels for n_levels in TRAITS.values()))
+
 
 def merge_rows_by_role(cleaned: DataFrame, model: RoleModel) -> DataFrame:
     """Fold every wrapped or blank row but a grid's first into the row above, which grows to hold all its text."""
@@ -78,6 +85,17 @@ def trace_rows_by_role(cleaned: DataFrame, model: RoleModel) -> DataFrame:
     return remaining.select(*FRAGMENT_KEY, "row_idx", "anchor.*")
 
 
+def fold_odds(cleaned: DataFrame, model: RoleModel, *keep: str) -> DataFrame:
+    """How sure ``merge_rows_by_role`` is about folding or keeping each row below a grid's first.
+
+    The grid's likeliest reading gives the row its ``role``. That reading is ``odds`` times as likely as the best one
+    which handles the row the other way, and there the row has its ``rival_role``. ``cells_above`` is the row before.
+    """
+    weighed = cleaned.withColumn("weighed", _weighed_rows(model))
+    rows = explode_positions(weighed, "weighed", "row_idx", "verdict", *FRAGMENT_KEY, *keep)
+    return rows.where("row_idx > 0").select(*FRAGMENT_KEY, "row_idx", "verdict.*", *keep)
+
+
 @built_once
 def anchors(model: RoleModel) -> Column:
     """The rows of ``cell_rows`` that remain, as ``source_idx``, ``n_absorbed``, ``role`` and ``cells``."""
@@ -98,6 +116,11 @@ def anchors(model: RoleModel) -> Column:
 
 def likeliest_roles(rows: Column, model: RoleModel) -> Column:
     """The likeliest sequence of ``ROLES`` for the rows of a cleaned grid."""
+    return F.transform(cheapest_path(role_costs(rows, model), model.start, model.transitions), _role_name)
+
+
+def role_costs(rows: Column, model: RoleModel) -> Column:
+    """For each row of a cleaned grid, what its traits cost under each of the ``ROLES``."""
 
     def row_costs(levels: Column) -> Column:
         def summed(parts: Column) -> Column:
@@ -105,8 +128,7 @@ def likeliest_roles(rows: Column, model: RoleModel) -> Column:
 
         return bind(F.array(*(F.get(_table(costs), levels[i]) for i, costs in enumerate(model.emissions))), summed)
 
-    path = cheapest_path(F.transform(row_traits(rows), row_costs), model.start, model.transitions)
-    return F.transform(path, lambda role: F.get(F.lit(list(ROLES)), role))
+    return F.transform(row_traits(rows), row_costs)
 
 
 def row_traits(rows: Column) -> Column:
@@ -131,6 +153,37 @@ def row_traits(rows: Column) -> Column:
     return bind(grid_width(rows), lambda width: F.transform(rows, lambda row: of_row(row, width)))
 
 
+@built_once
+def _weighed_rows(model: RoleModel) -> Column:
+    absorbed = [ROLES.index(role) for role in ABSORBED_ROLES]
+
+    def weighed(state: Column, prices: Column) -> Column:
+        def if_opposite(price: Column, other: Column) -> Column:
+            return F.when(other.isin(absorbed) != state.isin(absorbed), record(price=price, state=other))
+
+        def against(rival: Column) -> Column:
+            odds = F.exp((rival["price"] - F.get(prices, state)) / COSTS_PER_NAT)
+            return record(role=_role_name(state), rival_role=_role_name(rival["state"]), odds=odds)
+
+        return bind(F.array_min(F.transform(prices, if_opposite)), against)
+
+    def decoded(costs: Column) -> Column:
+        chain = model.start, model.transitions
+        return F.zip_with(cheapest_path(costs, *chain), cheapest_through(costs, *chain), weighed)
+
+    def of_grid(rows: Column) -> Column:
+        def with_cells(verdict: Column, i: Column) -> Column:
+            return verdict.withField("cells_above", F.get(rows, i - 1)).withField("cells", F.get(rows, i))
+
+        return F.transform(bind(role_costs(rows, model), decoded), with_cells)
+
+    return bind("cell_rows", of_grid)
+
+
+def _role_name(state: Column) -> Column:
+    return F.get(F.lit(list(ROLES)), state)
+
+
 def _kind(value: Column) -> Column:
     kind = F.when(value.isNull(), 0)
     for number, pattern in enumerate(_KINDS.values(), 1):

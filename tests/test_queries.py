@@ -25,6 +25,7 @@ OPEN_ENDED = {
     "audit_label_synonyms",
     "cluster_page_layouts",
     "combine_by_meaning",
+    "doubtful_folds",
     "export_flat_folder",
     "frequent_titles",
     "group_reviewed_labels",
@@ -70,6 +71,7 @@ def test_queries_that_remove_repeats_after_their_work_are_given_repeats(spark, c
     [
         "cluster_page_layouts",
         "combine_tables",
+        "doubtful_folds",
         "export_flat_folder",
         "group_reviewed_labels",
         "load_combined_csvs",

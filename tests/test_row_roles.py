@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gridmill.functions.sequences import cheapest_path
-from gridmill.learning.role_sequences import load_role_model
+from gridmill.functions.sequences import cheapest_path, cheapest_through
+from gridmill.learning.role_sequences import learn_role_model, load_role_model
 from gridmill.operators.repair import repair_tables
-from gridmill.operators.row_roles import ABSORBED_ROLES, ROLES
+from gridmill.operators.row_roles import ABSORBED_ROLES, COSTS_PER_NAT, ROLES, fold_odds, role_costs
 from gridmill.options import RepairOptions
 from gridmill.queries import inputs, models
+from gridmill.schemas import FRAGMENT_KEY
+from gridmill.sources.tables import read_table
 from tests.builders.tables import NOON, fragment, write_corpus
 from tests.compare import assert_rows, assert_same, rows_of
 from tests.expected import cells, grids, records
@@ -41,15 +43,20 @@ def test_the_decoder_equals_exhaustive_search_with_and_without_ties(spark, highe
 
     (start,), transitions, cases = costs(1), costs(4), [costs(i % 7) for i in range(140)]
 
+    def price(steps, path):
+        moves = [start[state] for state in path[:1]] + [transitions[a][b] for a, b in pairwise(path)]
+        return sum(moves) + sum(own[state] for own, state in zip(steps, path))
+
     def best(steps):
-        def price(path):
-            moves = [start[state] for state in path[:1]] + [transitions[a][b] for a, b in pairwise(path)]
-            return sum(moves) + sum(own[state] for own, state in zip(steps, path)), path[::-1]
+        return min(product(range(4), repeat=len(steps)), key=lambda path: (price(steps, path), path[::-1]))
 
-        return min(product(range(4), repeat=len(steps)), key=price)
+    def through(steps):
+        prices = {path: price(steps, path) for path in product(range(4), repeat=len(steps))}
+        return [[min(prices[p] for p in prices if p[i] == state) for state in range(4)] for i in range(len(steps))]
 
     table = spark.createDataFrame(enumerate(cases), "case int, costs array<array<int>>")
-    assert_rows(table.select("case", cheapest_path(F.col("costs"), start, transitions)), enumerate(map(best, cases)))
+    for decode, search in ((cheapest_path, best), (cheapest_through, through)):
+        assert_rows(table.select("case", decode(F.col("costs"), start, transitions)), enumerate(map(search, cases)))
 
 
 def test_every_row_is_in_one_anchor_and_no_text_is_lost(spark, corpus):
@@ -111,6 +118,40 @@ def test_the_role_above_tells_a_wrapped_word_from_a_title_and_the_saved_model_re
     assert_rows(again.select("labels", "records"), [(unseen[0], expected)])
 
 
+def test_the_odds_of_a_fold_are_those_of_the_best_reading_against_the_best_opposite_one(spark, sample, tmp_path):
+    cleaned = inputs.cleaned(spark, sample.folder)
+    model = learn_role_model(cleaned, read_table(spark, sample.folder, "row_reviews"), str(tmp_path))
+    short = cleaned.withColumn("cell_rows", F.slice("cell_rows", 2, 3))
+
+    def weighed(key, rows, costs):
+        def price(path):
+            moves = model.start[path[0]] + sum(model.transitions[a][b] for a, b in pairwise(path))
+            return moves + sum(own[state] for own, state in zip(costs, path))
+
+        for i in range(1, len(rows)):
+            paths = list(product(range(len(ROLES)), repeat=len(rows)))
+            best = min(paths, key=lambda path: (price(path), path[::-1]))
+            opposite = (p for p in paths if (ROLES[p[i]] in ABSORBED_ROLES) != (ROLES[best[i]] in ABSORBED_ROLES))
+            cost, rival = min((price(path), path[i]) for path in opposite)
+            yield *key, i, ROLES[best[i]], ROLES[rival], cost - price(best), rows[i - 1], rows[i]
+
+    given = rows_of(short.select(*FRAGMENT_KEY, "cell_rows", role_costs(F.col("cell_rows"), model)))
+    found = fold_odds(short, model).withColumn("odds", F.round(F.log("odds") * COSTS_PER_NAT))
+    assert_rows(found, (row for *key, rows, costs in given for row in weighed(key, rows, costs)))
+
+
+def test_narrow_decisions_and_a_wrong_review_are_put_before_people(spark, tmp_path):
+    record = ["Amber reel", "1.50"]
+    taught = [[("data", record), (role, ["Deluxe", None]), ("data", record)] for role in ("wrap", "title") * 20]
+    slip = [("data", record), ("wrap", record)]
+    data = reviewed_corpus(tmp_path, [*taught, taught[0], slip], [[record, ["Heavy", None], record]])
+
+    found = models.doubtful_folds(spark, data).select("doc_id", "role", "cells", "reviewed_role", "reason")
+
+    unsure = ("new.pdf", "wrap", ["Heavy", None], None, "unsure")
+    assert_rows(found, [unsure, ("41.pdf", "data", record, "wrap", "disputed")])
+
+
 def test_without_reviewed_rows_the_fixed_rule_is_used(spark, awkward, tmp_path):
     misplaced = [review for review in awkward.table("row_reviews") if review["row_idx"] == 99]
     data = write_corpus(tmp_path, raw_tables=awkward.table("raw_tables"), row_reviews=misplaced)
@@ -118,3 +159,5 @@ def test_without_reviewed_rows_the_fixed_rule_is_used(spark, awkward, tmp_path):
     expected = [(*key, i, *own[:2], "data", own[2]) for key, i, own in anchors]
     assert_rows(models.merge_rows_by_role(spark, data), expected)
     assert_rows(models.repair_by_role(spark, data), records.repair_tables(awkward))
+    later_rows = [(*item.key, i, "unsure") for item in awkward.fragments for i in range(1, len(item.grid))]
+    assert_rows(models.doubtful_folds(spark, data).select(*FRAGMENT_KEY, "row_idx", "reason"), later_rows)
