@@ -20,6 +20,7 @@ from tests.compare import assert_rows, assert_same, rows_of
 from tests.expected import cells, grids, records
 from tests.expected.corpus import Corpus, grouped
 from tests.test_learning import held_out, latest_roles
+from tests.test_queries import run_sql
 
 
 def reviewed_corpus(folder, reviewed, unreviewed):
@@ -74,6 +75,7 @@ def test_every_row_is_in_one_anchor_and_no_text_is_lost(spark, corpus):
     expected = [row for item in corpus.fragments if item.raw for row in folded(item, [a[4] for a in anchors[item.key]])]
     assert_same([(*row[:6], row[7]) for row in found], expected)
     assert all(role in ROLES and (not row_idx or role not in ABSORBED_ROLES) for *_, row_idx, _, _, role, _ in found)
+    assert_same(found, run_sql("merge_rows_by_role", corpus.folder))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -158,6 +160,7 @@ def test_without_reviewed_rows_the_fixed_rule_is_used(spark, awkward, tmp_path):
     anchors = ((item.key, *entry) for item in awkward.fragments for entry in enumerate(grids.unwrapped(item.grid)))
     expected = [(*key, i, *own[:2], "data", own[2]) for key, i, own in anchors]
     assert_rows(models.merge_rows_by_role(spark, data), expected)
+    assert_same(run_sql("merge_rows_by_role", data), expected)
     assert_rows(models.repair_by_role(spark, data), records.repair_tables(awkward))
     later_rows = [(*item.key, i, "unsure") for item in awkward.fragments for i in range(1, len(item.grid))]
     assert_rows(models.doubtful_folds(spark, data).select(*FRAGMENT_KEY, "row_idx", "reason"), later_rows)
