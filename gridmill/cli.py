@@ -123,7 +123,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _repair_options(spark: SparkSession, arguments: argparse.Namespace) -> RepairOptions:
     model = load_role_model(spark, arguments.role_model) if arguments.role_model else None
     skipped = dict.fromkeys(arguments.skip, False)
-    return RepairOptions(header=arguments.header, max_misread=arguments.max_misread, role_model=model, **skipped)
+    chosen = {name: getattr(arguments, name) for name in ("header", "header_rows", "max_misread")}
+    return RepairOptions(role_model=model, **chosen, **skipped)
 
 
 def _decoding(arguments: argparse.Namespace) -> dict:
@@ -144,6 +145,7 @@ def _inventory(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
 def _parser() -> argparse.ArgumentParser:
     repair = argparse.ArgumentParser(add_help=False)
     repair.add_argument("--header", choices=HEADER_MODES, default=RepairOptions.header)
+    repair.add_argument("--header-rows", type=int, default=1, metavar="ROWS", help="allow banners and group labels")
     repair.add_argument("--skip", nargs="+", choices=_REPAIR_SWITCHES, default=[], help="repair passes to leave out")
     repair.add_argument("--max-misread", type=int, default=0, metavar="EDITS", help="mend titles and marker labels")
     repair.add_argument("--role-model", metavar="FOLDER", help="fold rows by what the query merge_rows_by_role saved")

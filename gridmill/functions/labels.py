@@ -10,6 +10,9 @@ from gridmill.functions.text import blank_to_null, clean_cell, strip
 
 PROVENANCE_COLUMNS = ("page", "row_number")
 
+# What joins the labels above a column, from the top, into one.
+PATH_SEPARATOR = " / "
+
 
 def clean_labels(labels: Column | str) -> Column:
     """Clean every label like a cell."""

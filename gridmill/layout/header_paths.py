@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind, count_where, record
-from gridmill.functions.labels import default_labels
+from gridmill.functions.labels import PATH_SEPARATOR, default_labels
 from gridmill.functions.reuse import built_once
 from gridmill.functions.text import clean_cell, filled
 from gridmill.layout.tables import placed_words, with_ruled_tables
@@ -17,8 +17,6 @@ from gridmill.layout.words import cell_texts, ruled_grid
 from gridmill.options import DetectionSettings
 from gridmill.schemas import FRAGMENT_KEY
 
-PATH_SEPARATOR = " / "
-
 
 def headed_tables(pages: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """One row per ruled table, with its ``n_header_rows`` and each column's entry in ``label_paths``.

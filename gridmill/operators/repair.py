@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.functions.arrays import bind
-from gridmill.operators import splitting
+from gridmill.operators import splitting, stacked_headers
 from gridmill.operators.cleaning import clean_cells
 from gridmill.operators.duplicate_columns import drop_duplicate_columns, duplicate_columns
 from gridmill.operators.headers import promote_header
@@ -21,14 +21,16 @@ def repair_tables(fragments: DataFrame, options: RepairOptions = RepairOptions()
     """Repair every fragment, replacing ``cell_rows`` by ``has_header``, ``labels`` and ``records``.
 
     The order of the passes matters: titles split off after a blank run feed the title dictionary,
-    and text that wrapped rows put together is not split again.
+    and text that wrapped rows put together is not split again. With several ``header_rows``, every table
+    also gets its ``banner``.
     """
-    return promote_header(repair_grids(fragments, options), options.header)
+    tables = promote_header(repair_grids(fragments, options), options.header)
+    return stacked_headers.with_label_paths(tables) if options.header_rows > 1 else tables
 
 
 def repair_bodies(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
     """Like ``repair_tables`` for grids whose decoder has moved the header out, into ``decoder_labels``."""
-    tables = repair_tables(fragments, replace(options, header="none", drop_duplicate_columns=False))
+    tables = repair_tables(fragments, replace(options, header="none", header_rows=1, drop_duplicate_columns=False))
     given = F.col("decoder_labels")
     return tables.withColumns({"has_header": given.isNotNull(), "labels": F.coalesce(given, "labels")})
 
@@ -42,6 +44,8 @@ def repair_each(fragments: DataFrame, header: Column, merge_wrapped: Column) ->
 def repair_grids(fragments: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
     """Run the passes that ``options`` asks for over ``cell_rows``, stopping short of the header."""
     grids = clean_cells(fragments)
+    if options.header_rows > 1:
+        grids = stacked_headers.lift_spanning_rows(grids, options.header_rows)
     if options.merge_wrapped_rows and options.role_model:
         grids = merge_rows_by_role(grids, options.role_model)
     if options.max_misread:
@@ -53,6 +57,8 @@ def repair_grids(fragments: DataFrame, options: RepairOptions = RepairOptions())
     if options.split_numeric_suffix:
         grids = splitting.split_numeric_suffix(grids)
     if options.drop_duplicate_columns:
+        if options.header_rows > 1:
+            grids = stacked_headers.drop_duplicate_groups(grids, options.markers)
         grids = drop_duplicate_columns(grids, options.markers)
     if options.merge_wrapped_rows and not options.role_model:
         grids = merge_wrapped_rows(grids, options.max_wrapped_cells)

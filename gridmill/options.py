@@ -10,6 +10,9 @@ HEADER_MODES = ("auto", "first", "none")
 AXIS_STRATEGIES = ("lines", "text")
 PAGE_GAPS = ("region_gap_y", "region_gap_x", "table_gap_y")
 
+# Enough rows for a banner, two levels of groups and the labels.
+STACKED_HEADER_ROWS = 4
+
 # The labels that together identify the header row of a gaming report.
 GAMING_MARKERS = ("game theme", "coin-in", "coin-out")
 
@@ -21,6 +24,8 @@ class RepairOptions:
     Attributes:
         header: ``auto`` decides per table whether row 0 is a header, ``first`` always takes it,
             ``none`` never does.
+        header_rows: the most rows that a header may have. Banners and group labels above the last one are kept
+            out of the records, and the groups become part of the labels.
         merge_wrapped_rows: fold sparse continuation rows into the row above.
         split_titles_after_blank_run: move a title off the row that ends a run of blank cells.
         split_embedded_titles: move titles that bled into data cells into rows of their own.
@@ -45,12 +50,15 @@ class RepairOptions:
     max_misread: int = 0
     markers: tuple[str, ...] = GAMING_MARKERS
     role_model: "RoleModel | None" = None
+    header_rows: int = 1
 
     def __post_init__(self) -> None:
         if self.header not in HEADER_MODES:
             raise ValueError(f"header must be one of {HEADER_MODES}, not {self.header!r}")
         if min(self.min_blank_run, self.max_wrapped_cells, self.max_misread) < 0:
             raise ValueError("min_blank_run, max_wrapped_cells and max_misread cannot be negative")
+        if self.header_rows < 1 or (self.header_rows > 1 and self.header == "none"):
+            raise ValueError("header_rows must be at least 1, and no more than that without a header")
         if not self.markers:
             raise ValueError("markers needs at least one label")
         object.__setattr__(self, "markers", tuple(marker.lower() for marker in self.markers))

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmill.operators import cleaning, combining, duplicate_columns, headers, respelling, splitting, wrapping
 from gridmill.operators import title_dictionary as titles
 from gridmill.operators.fragments import grid_rows, to_records
-from gridmill.options import RepairOptions
+from gridmill.operators.stacked_headers import lift_spanning_rows
+from gridmill.options import STACKED_HEADER_ROWS, RepairOptions
 from gridmill.queries.inputs import cleaned, deliveries, findings, fragments
+from gridmill.schemas import FRAGMENT_KEY
 
 
 def explode_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +106,16 @@ def detect_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings(spark, data_dir, headers.detect_header)
 
 
+def spanning_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables whose labels stand under a banner or under groups, with the groups above each column."""
+
+    def search(grids: DataFrame) -> DataFrame:
+        lifted = lift_spanning_rows(grids, STACKED_HEADER_ROWS).where("n_lifted > 0")
+        return lifted.select(*FRAGMENT_KEY, "n_lifted", "banner", "groups")
+
+    return findings(spark, data_dir, search)
+
+
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned table made rectangular, as numbered records under its detected or positional labels."""
     return to_records(headers.promote_header(cleaned(spark, data_dir)))

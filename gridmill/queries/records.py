@@ -17,8 +17,9 @@ from gridmill.operators import (
     stitching,
     validation,
 )
+from gridmill.operators import logical_columns as chain_columns
 from gridmill.operators.fragments import is_fragment, rejected_rows, to_records
-from gridmill.options import RepairOptions
+from gridmill.options import STACKED_HEADER_ROWS, RepairOptions
 from gridmill.queries.inputs import deliveries, fragments, outlines, output_folder, register, repaired
 from gridmill.schemas import FRAGMENT_KEY
 from gridmill.sources.tables import read_table
@@ -125,6 +126,16 @@ def column_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.column_shifts(alignment.align_fragments(repaired(spark, data_dir)))
 
 
+def logical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of each page-spanning table, even one that only later pages have, with its pages and size."""
+    return chain_columns.logical_columns(_placed_columns(spark, data_dir))
+
+
+def aligned_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repaired value under one of the ``logical_columns``, so that none is left over when columns shift."""
+    return chain_columns.aligned_values(_placed_columns(spark, data_dir))
+
+
 def logical_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of each document after stitching, with their page ranges and sizes."""
     return stitching.logical_tables(stitching.chain_outlines(materialize(outlines(spark, data_dir))))
@@ -154,6 +165,16 @@ def _checked_profiles(spark: SparkSession, data_dir: str, output: str | None, op
     return table
 
 
+def repair_stacked_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the full repair under label paths such as ``2025 / Win``, with their table's ``banner``."""
+    options = RepairOptions(header_rows=STACKED_HEADER_ROWS)
+    return to_records(repair.repair_tables(fragments(spark, data_dir), options), "banner")
+
+
 def repair_misread_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the full repair, after titles and marker labels that are misread by up to two edits are mended."""
     return to_records(repair.repair_tables(fragments(spark, data_dir), RepairOptions(max_misread=2)))
+
+
+def _placed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain_columns.place_columns(alignment.align_fragments(repaired(spark, data_dir)))

@@ -80,6 +80,34 @@ def column_shifts(corpus):
             yield *fragment.key, *head.key[1:], lost, [fragment.table.labels[i] for i in extra], len(unplaced)
 
 
+def _placed_columns(corpus):
+    for head, members in grouped(_aligned(corpus), lambda member: member[1]).items():
+        labels, known = list(head.table.labels), {}
+        for fragment, _, sources, _ in members:
+            seen, after = Counter(), None
+            for i, label in enumerate(fragment.table.labels):
+                if i in sources:
+                    place = after = sources.index(i)
+                else:
+                    unnamed = re.fullmatch("col_[0-9]+", label.lower())
+                    mark = after if unnamed else label.lower()
+                    seen[mark] += 1
+                    place = known.setdefault((mark, seen[mark]), len(labels))
+                    labels += [f"col_{place + 1}" if unnamed else label] * (place == len(labels))
+                yield head, place, labels[place], fragment, [row[i] for row in fragment.table.records]
+
+
+def logical_columns(corpus):
+    for (head, place, label), own in grouped(_placed_columns(corpus), lambda column: column[:3]).items():
+        pages, n_values = [column[3].page for column in own], sum(len(cells.values(column[4])) for column in own)
+        yield *head.key, place, label, place >= len(head.table.labels), min(pages), max(pages), len(pages), n_values
+
+
+def aligned_values(corpus):
+    for head, place, label, fragment, values in _placed_columns(corpus):
+        yield from ((*fragment.key, i, *head.key[1:], place, label, cell) for i, cell in enumerate(values, 1) if cell)
+
+
 def write_aligned_csvs(corpus):
     numbers = Counter()
     for head, members in grouped(_aligned(corpus), lambda member: member[1]).items():

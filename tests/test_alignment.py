@@ -27,6 +27,18 @@ def test_a_dropped_and_an_inserted_column_are_restored_far_from_the_header(spark
     assert_rows(shifts, [(last - 2, ["Denom"], [], 0), (last, [], ["col_4"], 2)])
 
 
+def test_a_column_that_the_first_page_lacks_is_one_column_on_all_later_pages(spark, tmp_path):
+    last = PAGES_PER_BLOCK + 2
+    grids = {1: [LABELS[:3] + LABELS[4:], ROW[:3] + ROW[4:]], last: [[*map(str.upper, LABELS), None], [*ROW, "*"]]}
+    data = write_corpus(tmp_path, raw_tables=[fragment(grids.get(i, [LABELS, ROW]), i) for i in range(1, last + 1)])
+
+    gained = records.logical_columns(spark, data).where("gained").select("col_idx", "label", "first_page", "n_pages")
+    assert_rows(gained, [(4, "Hold %", 2, last - 1), (5, "col_6", last, 1)])
+    values = records.aligned_values(spark, data).groupBy("label", "cell").count()
+    labelled = [(label, cell, last - (label == "Hold %")) for label, cell in zip(LABELS, ROW)]
+    assert_rows(values, [*labelled, ("col_6", "*", 1)])
+
+
 def test_tables_full_of_ties_and_swapped_labels_get_the_best_pairing(spark, tmp_path):
     rng = random.Random(5)
 
@@ -40,3 +52,4 @@ def test_tables_full_of_ties_and_swapped_labels_get_the_best_pairing(spark, tmp_
 
     assert len(list(alignment.column_shifts(corpus))) > 100
     assert_rows(records.stitch_shifted_columns(spark, corpus.folder), alignment.stitch_shifted_columns(corpus))
+    assert_rows(records.aligned_values(spark, corpus.folder), alignment.aligned_values(corpus))

@@ -9,11 +9,22 @@ from gridmill.cli import QUERIES
 from gridmill.queries import inputs, sql
 from gridmill.schemas import INPUT_TABLES
 from tests.compare import assert_same, rows_of
-from tests.expected import alignment, audits, documents, exports, geometry, passes, records, reissues, reports
+from tests.expected import (
+    alignment,
+    audits,
+    documents,
+    exports,
+    geometry,
+    passes,
+    records,
+    reissues,
+    reports,
+    stacked_headers,
+)
 
 EXPECTED = {
     name: function
-    for module in (documents, geometry, passes, records, exports, reissues, reports, alignment, audits)
+    for module in (documents, geometry, passes, records, exports, reissues, reports, alignment, audits, stacked_headers)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if name in QUERIES
 }
