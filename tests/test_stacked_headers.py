@@ -19,11 +19,12 @@ PATHS = ["Theme", "2024 / In", "2024 / Out", "2025 / In", "2025 / Out"]
 
 def test_banners_and_groups_give_their_paths(spark, tmp_path):
     markers = ["Game Theme", "Coin-In", "COIN-IN", "Coin-Out", "Plays"]
+    without_twin = ["Game Theme", "Cash / Coin-In", "Cash / Coin-Out", "Use / Plays"]
     headers = [
         ([["Results"], YEARS, FLOWS], "Results", PATHS),
         ([YEARS, [None, None, "Net"], FLOWS], None, [*PATHS[:2], "2024 / Net / Out", *PATHS[3:]]),
         ([["Aft", ""], [], ["Salon"], FLOWS], "Aft / Salon", ["col_1", *FLOWS[1:]]),
-        ([["", "Cash", "", "", "Use"], markers], None, [markers[0], "Cash / Coin-In", "Cash / Coin-Out", "Use / Plays"]),
+        ([["", "Cash", "", "", "Use"], markers], None, without_twin),
         ([["Salon"], ["Bingo", "KN-6", "open", "7", "F"]], None, [f"col_{i}" for i in range(1, 6)]),
     ]
     tables = [fragment([*rows, RECORD], page) for page, (rows, _, _) in enumerate(headers)]
