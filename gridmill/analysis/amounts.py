@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.functions.arrays import count_where
+from gridmill.functions.arrays import count_where, flat_map, record, runs
 from gridmill.functions.numbers import AMOUNT_TYPE, amount_value, is_amount, sum_amounts
 from gridmill.functions.titles import is_total_row
 from gridmill.operators.blocks import hash_salt, salted_join
 from gridmill.operators.fragments import labelled_cells
-from gridmill.operators.stitching import chain_tables, rows_above, stitched_records
+from gridmill.operators.stitching import chain_unsorted, stitched_records
 from gridmill.schemas import LOGICAL_TABLE_KEY, RECORD_KEY
 from gridmill.workspace import materialize, materialize_counting
 
@@ -41,10 +41,15 @@ def reconcile_totals(tables: DataFrame) -> DataFrame:
 
 def total_spans(tables: DataFrame) -> DataFrame:
     """The stitched records, with whether each ``is_total`` and its ``span``: the number of totals above it."""
-    chained = chain_tables(tables, sums={"totals_before": lambda records: count_where(records, is_total_row)})
-    rows = stitched_records(chained, "totals_before", "block").withColumn("is_total", is_total_row(F.col("cells")))
-    span = F.col("totals_before") + F.count_if("is_total").over(rows_above())
-    return rows.withColumn("span", span).drop("totals_before", "block")
+
+    def numbered(run: Column, n_totals: Column) -> Column:
+        return F.transform(run, lambda cells: record(cells=cells, span=F.col("totals_before") + n_totals))
+
+    chained = chain_unsorted(tables, sums={"totals_before": lambda records: count_where(records, is_total_row)})
+    spanned = flat_map(runs("records", lambda previous, _: is_total_row(previous)), numbered)
+    cells, span = F.col("cells.cells"), F.col("cells.span")
+    rows = stitched_records(chained.withColumn("records", spanned))
+    return rows.withColumns({"cells": cells, "is_total": is_total_row(cells), "span": span})
 
 
 def compare_totals(spans: DataFrame) -> DataFrame:

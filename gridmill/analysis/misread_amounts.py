@@ -20,18 +20,19 @@ from gridmill.schemas import LOGICAL_TABLE_KEY
 from gridmill.workspace import materialize
 
 _SPAN = [*LOGICAL_TABLE_KEY, "span"]
+_ROW = [*LOGICAL_TABLE_KEY, "logical_row"]
 
 # With these signs, the amounts of a row add up to 0.
 _ROW_CHECK = {"coin_in": 1, "coin_out": -1, "printed": -1}
 
 # A column's cells that would mend its block. Free cells lie in no row check, and the suspect in a failing one. The
-# column's ``gap`` is what its total exceeds its rows by, so the total must fall by it or another cell rise.
+# column's ``gap`` is what its total, in the last row, exceeds the others by, so it must fall by that or another rise.
 _CANDIDATES = """
     CASE WHEN n_broken = 1 AND c.gap != 0
-         THEN struct(c.n_free AS n, c.col_idx, c.free AS place, if(c.free.is_total, -c.gap, c.gap) AS change)
+         THEN struct(c.n_free AS n, c.col_idx, c.free AS logical_row, if(c.free = last_row, -c.gap, c.gap) AS change)
          WHEN n_broken_rows = 1 AND c.suspect IS NOT NULL AND CASE WHEN c.gap IS NULL THEN n_broken = 1
-              ELSE n_broken = 2 AND c.gap = if(c.suspect.is_total, -c.change, c.change) END
-         THEN struct(1 AS n, c.col_idx, c.suspect AS place, c.change) END
+              ELSE n_broken = 2 AND c.gap = if(c.suspect = last_row, -c.change, c.change) END
+         THEN struct(1 AS n, c.col_idx, c.suspect AS logical_row, c.change) END
 """
 
 
@@ -45,7 +46,21 @@ def locate_misread_amounts(tables: DataFrame) -> DataFrame:
     A column is checked where the total holds an amount, and a row if it has two of its three amounts. Any other
     cell counts as 0.
     """
-    return _findings(total_spans(tables)).drop("span", "alone")
+    rows = _stored_rows(tables)
+    findings = _findings(rows)
+    located = rows.select(*_ROW, "cells").join(findings.where("status = 'located'").hint("shuffle_hash"), _ROW)
+    cell = F.get("cells", "col_idx")
+    return located.unionByName(findings.where("status != 'located'"), allowMissingColumns=True).select(
+        *LOGICAL_TABLE_KEY,
+        "last_row",
+        "n_broken",
+        "n_candidates",
+        "status",
+        "logical_row",
+        "col_idx",
+        cell.alias("cell"),
+        _corrected(cell, F.col("change")).alias("corrected"),
+    )
 
 
 def correct_amounts(tables: DataFrame) -> DataFrame:
@@ -54,9 +69,9 @@ def correct_amounts(tables: DataFrame) -> DataFrame:
     Its ``standing`` is ``corrected`` for such a cell, even one that was blank, ``doubtful`` throughout a block that
     no single cell mends, and else ``as_printed``. The printed text stays in ``cell``.
     """
-    rows = materialize(total_spans(tables).select(*_SPAN, "logical_row", "page", "is_total", "labels", "cells"))
-    finding = F.struct("status", "logical_row", "col_idx", "corrected")
-    findings = materialize(_findings(rows).select(*_SPAN, "alone", finding.alias("finding")))
+    rows = _stored_rows(tables)
+    finding = F.struct("status", "logical_row", "col_idx", "change")
+    findings = _findings(rows).select(*_SPAN, "alone", finding.alias("finding"))
     of_rows = findings.where("alone IS NOT NULL").toDF(*_SPAN, "logical_row", "own_finding")
     # One total may cover most of a ledger, so its rows are spread by page block.
     judged = salted_join(rows, findings.where("alone IS NULL").drop("alone"), _SPAN, page_block(), "left")
@@ -65,19 +80,28 @@ def correct_amounts(tables: DataFrame) -> DataFrame:
     )
     is_named = F.expr("it.logical_row = logical_row AND it.col_idx = pos")
     standing = F.when(is_named, "corrected").when(F.col("it.status") != "located", "doubtful").otherwise("as_printed")
+    cell = F.col("col")
     return cells.select(
         *LOGICAL_TABLE_KEY,
         "logical_row",
         F.col("pos").alias("col_idx"),
         F.get("labels", "pos").alias("label"),
-        F.col("col").alias("cell"),
-        F.when(is_named, F.col("it.corrected")).otherwise(parse_amount(F.col("col"))).alias("amount"),
+        cell.alias("cell"),
+        F.when(is_named, _corrected(cell, F.col("it.change"))).otherwise(parse_amount(cell)).alias("amount"),
         standing.alias("standing"),
     ).where("amount IS NOT NULL")
 
 
+def _stored_rows(tables: DataFrame) -> DataFrame:
+    return materialize(total_spans(tables).select(*_SPAN, "logical_row", "page", "is_total", "labels", "cells"))
+
+
+def _corrected(cell: Column, change: Column) -> Column:
+    return (F.coalesce(parse_amount(cell), F.lit(0)) + change).cast("decimal(38,4)")
+
+
 def _findings(rows: DataFrame) -> DataFrame:
-    """The rows of ``locate_misread_amounts`` with their ``span`` and, for a single row, its number as ``alone``."""
+    """The failing blocks, stored. One that is ``located`` has the place of its cell and the ``change`` to its value."""
     blocks = materialize(_blocks(rows))
     totals = blocks.where("has_total AND alone IS NULL")
     single_rows = blocks.where("alone IS NOT NULL")
@@ -87,39 +111,39 @@ def _findings(rows: DataFrame) -> DataFrame:
         "aggregate(candidates.n, 0L, (a, b) -> a + b) AS n_candidates",
         "if(n_candidates = 1, candidates[0], NULL) AS it",
     )
-    return located.selectExpr(
+    findings = located.selectExpr(
         *_SPAN,
         "alone",
         "last_row",
         "n_broken",
         "n_candidates",
         "CASE n_candidates WHEN 0 THEN 'unexplained' WHEN 1 THEN 'located' ELSE 'ambiguous' END AS status",
-        "it.place.logical_row",
+        "it.logical_row",
         "it.col_idx",
-        "it.place.cell",
-        "CAST(ifnull(it.place.amount, 0) + it.change AS decimal(38,4)) AS corrected",
+        "it.change",
     )
+    return materialize(findings)
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
     """The ``candidates`` of every span.
 
     Whether a total follows a row shows only once its span is summed, so a failing row also counts ``alone``.
+    A column's summary holds numbers only: with a text or a struct in it, Spark would sort all cells to group them.
     """
-    checked = rows.select(*_SPAN, "logical_row", "is_total", "cells", unpack(_row_check())).withColumn(
+    checked = rows.select(*_SPAN, "logical_row", "is_total", unpack(_row_check())).withColumn(
         "alone", F.expr("explode(if(excess != 0, array(NULL, logical_row), array(NULL)))")
     )
-    cells = checked.selectExpr("*", "posexplode(amounts) AS (col_idx, amount)").selectExpr(
-        "*", "signs[col_idx] AS sign", "struct(logical_row, is_total, cells[col_idx] AS cell, amount) AS place"
-    )
+    cells = checked.selectExpr("*", "posexplode(amounts) AS (col_idx, amount)")
+    cells = cells.withColumn("sign", F.expr("signs[col_idx]"))
     columns = cells.groupBy(*_SPAN, "alone", "col_idx").agg(
         F.expr("max(logical_row) AS last_row"),
         F.expr("bool_or(is_total) AS has_total"),
         F.expr("count_if(excess != 0) AS n_broken_rows"),
         F.expr("max(if(is_total, amount, NULL)) - ifnull(sum(if(is_total, NULL, amount)), 0) AS gap"),
         F.expr("count_if(sign IS NULL) AS n_free"),
-        F.expr("min(if(sign IS NULL, place, NULL)) AS free"),
-        F.expr("min(if(sign * excess != 0, place, NULL)) AS suspect"),
+        F.expr("min(if(sign IS NULL, logical_row, NULL)) AS free"),
+        F.expr("min(if(sign * excess != 0, logical_row, NULL)) AS suspect"),
         F.expr("min(nullif(-sign * excess, 0)) AS change"),
     )
     summary = F.struct("col_idx", "gap", "n_free", "free", "suspect", "change")

@@ -15,6 +15,8 @@ from gridmill.workspace import materialize
 
 Measure = Callable[[Column], Column]
 
+_REMAINING_RECORDS = "if(n_dropped = 0, records, slice(records, 2, size(records)))"
+
 
 def stitch_pages(tables: DataFrame, margin: float = PAGE_MARGIN) -> DataFrame:
     """The records of repaired fragments, numbered through their logical tables."""
@@ -38,6 +40,17 @@ def chain_tables(
     return chain_outlines(outlines, only_if, *carried)
 
 
+def chain_unsorted(tables: DataFrame, sums: Mapping[str, Measure]) -> DataFrame:
+    """Like ``chain_tables`` for distinct fragments, where the result need not be partitioned by block.
+
+    Only the outlines are sorted. The records stream past them in a hash join, so no task holds its share of them.
+    """
+    outlines = materialize(with_measures(with_outline(tables), sums))
+    places = chain_outlines(outlines.drop("records"), sums={name: measured(name) for name in sums})
+    chained = outlines.select(*FRAGMENT_KEY, "records").join(places.hint("shuffle_hash"), FRAGMENT_KEY)
+    return chained.withColumn("records", F.expr(_REMAINING_RECORDS))
+
+
 def with_measures(outlined: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """Take measures of each fragment's records before linking, so that later steps need not read those.
 
@@ -82,7 +95,7 @@ def drop_repeated_header(linked: DataFrame) -> DataFrame:
     """Drop the first record of a continuation if it repeats the labels, noting it in ``n_dropped``."""
     trimmed = {"n_records": F.expr("n_records - n_dropped")}
     if "records" in linked.columns:
-        trimmed["records"] = F.expr("if(n_dropped = 0, records, slice(records, 2, size(records)))")
+        trimmed["records"] = F.expr(_REMAINING_RECORDS)
     return linked.withColumn("n_dropped", F.expr("int(continues AND repeats_header)")).withColumns(trimmed)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gridmill.cli import QUERIES
+from tests.stages import sorted_columns, stored_stages
 
 
 @pytest.fixture
@@ -70,3 +71,10 @@ def test_scans_skip_failed_rows_and_unused_columns(plan_of):
     scan = re.search("FileScan.*", plan_of("output_names"))[0]
     assert "IsNull(decode_error)" in scan
     assert "cell_rows" not in scan
+
+
+def test_misread_amounts_are_located_without_sorting_records_or_cells(spark, sample):
+    with stored_stages(spark) as stages:
+        found = QUERIES["locate_misread_amounts"](spark, sample.folder)
+        columns = sorted_columns(found, *(frame for frame, _ in stages))
+    assert "page" in columns and not columns & {"records", "cells", "amount"}
