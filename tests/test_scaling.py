@@ -78,3 +78,8 @@ def test_misread_amounts_are_located_without_sorting_records_or_cells(spark, sam
         found = QUERIES["locate_misread_amounts"](spark, sample.folder)
         columns = sorted_columns(found, *(frame for frame, _ in stages))
     assert "page" in columns and not columns & {"records", "cells", "amount"}
+
+
+def test_corrections_reach_the_records_without_sorting_them(spark, sample):
+    with stored_stages(spark):
+        assert not sorted_columns(QUERIES["correct_amounts"](spark, sample.folder))
