@@ -83,3 +83,9 @@ def test_misread_amounts_are_located_without_sorting_records_or_cells(spark, sam
 def test_corrections_reach_the_records_without_sorting_them(spark, sample):
     with stored_stages(spark):
         assert not sorted_columns(QUERIES["correct_amounts"](spark, sample.folder))
+
+
+def test_combining_by_meaning_reads_the_decoded_grids_once(spark, sample):
+    with stored_stages(spark) as stages:
+        frames = [QUERIES["combine_by_meaning"](spark, sample.folder), *(frame for frame, _ in stages)]
+    assert sum(any("raw_tables" in path for path in frame.inputFiles()) for frame in frames) == 1
