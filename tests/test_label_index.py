@@ -7,7 +7,7 @@ import pytest
 from gridmill.learning import synonyms
 from gridmill.learning.label_profiles import PAIR, LabelProfiles
 from gridmill.learning.likeness import Likeness
-from gridmill.queries import inputs
+from gridmill.queries import inputs, models
 from gridmill.workspace import materialize
 from tests.builders.tables import NOON, fragment, write_corpus
 from tests.compare import assert_rows, rows_of
@@ -72,3 +72,23 @@ def test_many_spellings_of_one_label_are_matched_without_a_row_per_pair(spark, t
     expected = {f"staked{i}": "staked0" for i in range(200)} | {label: label for label in ("game theme", "hold %")}
     assert dict(found) == expected
     assert max(table.count() for _, table in stages) <= len(expected)
+
+
+def test_auditing_many_spellings_stores_rows_in_proportion_to_them(spark, tmp_path):
+    rows, senders = [["Amber Lantern", "1,010.00", "7.5%"]] * 3, range(200)
+    votes = [("Staked7", "Staked199", True), ("Staked7", "Hold %", False)]
+    data = write_corpus(
+        tmp_path,
+        raw_tables=[fragment([["Game Theme", f"Staked{i}", "Hold %"], *rows], doc_id=str(i)) for i in senders],
+        report_docs=[{"doc_id": str(i), "sender_id": i, "series": "slots", "registered_at": NOON} for i in senders],
+        label_reviews=[
+            {"review_id": i, "series": "slots", "label_a": a, "label_b": b, "same_meaning": same, "reviewed_at": NOON}
+            for i, (a, b, same) in enumerate(votes)
+        ],
+    )
+
+    with stored_stages(spark) as stages:
+        found = models.audit_label_synonyms(spark, data).select("label_a", "label_b", "outcome")
+
+    assert_rows(found, [("staked199", "staked7", "confirmed"), ("hold %", "staked7", "rightly_apart")])
+    assert max(table.count() for _, table in stages) < 10 * len(senders)
